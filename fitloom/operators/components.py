@@ -1,0 +1,66 @@
+"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators.blocks import map_groups
+from fitloom.operators.joins import lookup_join, star_join
+from fitloom.storage import materialize, materialize_counted
+
+TASK_EDGES = 1_000_000
+
+
+def connected_components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Name each ``node`` of the undirected ``edges (a, b)`` by the lowest node of its ``component``.
+
+    Every value of the ``by`` columns is a graph of its own. While the graphs are large, each node
+    merges into the neighbour with the lowest hash, which shrinks a graph by a constant factor
+    whatever its diameter. The last ``TASK_EDGES`` edges or fewer are closed in memory.
+    """
+    return materialize(_components(edges.select(*by, "a", "b"), list(by), depth=0))
+
+
+def _components(edges: DataFrame, by: list[str], depth: int) -> DataFrame:
+    edges, count = materialize_counted(edges)
+    if count <= TASK_EDGES:
+        schema = edges.selectExpr(*by, "a AS node", "b AS component").schema
+        return map_groups(edges, by, _close_graph, schema)
+
+    ends = edges.selectExpr(*by, "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))")
+    candidates = [F.struct(F.xxhash64(F.lit(depth), end), F.col(end).alias("hub")) for end in ("node", "other")]
+    hubs = materialize(ends.groupBy(*by, "node").agg(F.min(F.least(*candidates))["hub"].alias("hub")))
+
+    renames = [(hubs.selectExpr(*by, f"node AS {end}", f"hub AS hub_{end}"), [*by, end]) for end in "ab"]
+    renamed = star_join(edges, renames, "inner").where("hub_a != hub_b")
+    contracted = renamed.selectExpr(*by, "least(hub_a, hub_b) AS a", "greatest(hub_a, hub_b) AS b").distinct()
+    merged = materialize(_components(contracted, by, depth + 1)).withColumnRenamed("node", "hub")
+
+    joined = lookup_join(hubs, merged, [*by, "hub"], "left")
+    grouped = materialize(joined.selectExpr(*by, "node", "coalesce(component, hub) AS hub"))
+    names = grouped.groupBy(*by, "hub").agg(F.min("node").alias("component"))
+    return lookup_join(grouped, names, [*by, "hub"]).select(*by, "node", "component")
+
+
+def _close_graph(table: pa.Table) -> pa.Table:
+    nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
+    keys = table.drop_columns(["a", "b"]).take(np.zeros(len(nodes), np.intp))
+    components = nodes[lowest_connected(len(nodes), *ends)]
+    return keys.append_column("node", pa.array(nodes)).append_column("component", pa.array(components))
+
+
+def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes ``0 .. size - 1`` joined by edges ``a[i] - b[i]``, the lowest node that each can reach."""
+    parent = np.arange(size)
+    while (open_edges := a != b).any():
+        a, b = a[open_edges], b[open_edges]
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        a, b = parent[a], parent[b]
+    return parent

@@ -1,0 +1,157 @@
+"""Exact density clustering (DBSCAN) of points in a plane, on a grid (Gan and Tao, 2015).
+
+Cells are so small that any two points in one are neighbours. The cores of a cell therefore share a
+cluster, and clusters are the connected components of a graph of cells, not of points. No table of
+neighbouring pairs is ever stored or shuffled.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.labels import NOISE
+from fitloom.operators.bounded import small_frame
+from fitloom.operators.components import connected_components
+from fitloom.operators.grid import CellIndex, cell_of, distinct_sites, length_of
+from fitloom.operators.groups import across_tasks
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.ranking import number_rows
+from fitloom.operators.reshape import union_all
+from fitloom.storage import materialize
+
+_COLUMNS = ("layer", "radius", "x", "y", "site", "weight")
+
+
+@dataclass(frozen=True)
+class Density:
+    """A core has at least ``min_points`` points, itself included, within ``eps``.
+
+    Unless ``inclusive``, a point at exactly ``eps`` is no neighbour.
+    """
+
+    eps: float
+    min_points: int
+    inclusive: bool = True
+
+    def __post_init__(self) -> None:
+        if not 0 < self.eps < math.inf or self.min_points < 1:
+            raise ValueError(f"eps and min_points must be positive: {self}")
+
+    @property
+    def scale(self) -> float:
+        """Cells per unit of length: the least power of two that makes a cell's diagonal shorter than eps."""
+        return 2.0 ** math.ceil(math.log2(1.4143 / self.eps))
+
+    @property
+    def radius(self) -> float:
+        """The greatest distance between neighbours, in cells."""
+        return (self.eps if self.inclusive else math.nextafter(self.eps, 0)) * self.scale
+
+
+def density_clusters(points: DataFrame, density: Density, count_neighbors: bool = False) -> DataFrame:
+    """Add ``role`` and ``cluster``, and on request ``n_neighbors``, to finite points ``(point_id, x, y)``.
+
+    Clusters are numbered from 1 by their lowest core point. A border point takes the lowest cluster
+    among its neighbouring cores, and noise takes -1.
+    """
+    sites = _classified_sites(points, [density], count_neighbors)
+    contacts = _contacts(sites)
+    components = _core_components(contacts)
+
+    numbers, _ = number_rows(components.where("node = component").select("component"), ["component"], "cluster")
+    reached = contacts.selectExpr("cx", "cy", "border", "explode(if(core, array(node), roots)) AS node")
+    named = reached.join(components, "node").groupBy("cx", "cy", "border").agg(F.min("component").alias("component"))
+    clusters = materialize(lookup_join(named, numbers, "component").drop("component"))
+
+    scaled = points.withColumns({"_x": F.col("x") * density.scale, "_y": F.col("y") * density.scale})
+    facts = sites.selectExpr("x AS _x", "y AS _y", "n_neighbors", "core", *_contact_keys())
+    labelled = lookup_join(lookup_join(scaled, facts, ["_x", "_y"]), clusters, ["cx", "cy", "border"], "left")
+    return labelled.select(
+        *points.columns,
+        *(["n_neighbors"] if count_neighbors else []),
+        F.expr("CASE WHEN core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END AS role"),
+        F.coalesce("cluster", F.lit(NOISE)).alias("cluster"),
+    )
+
+
+def density_summaries(points: DataFrame, densities: Sequence[Density]) -> DataFrame:
+    """Cluster under several settings in the same Spark jobs; count each ``setting``'s clusters and roles."""
+    sites = _classified_sites(points, densities, count_all=False)
+    contacts = _contacts(sites)
+    tallies = [
+        small_frame(points.sparkSession, [(no,) for no in range(len(densities))], "layer int"),
+        sites.selectExpr("layer", "weight AS n_points", "if(core, weight, 0) AS n_cores"),
+        contacts.where("NOT core").selectExpr("layer", "weight AS n_borders"),
+        _core_components(contacts).where("node = component").selectExpr("layer", "1L AS n_clusters"),
+    ]
+    counts = ("n_clusters", "n_cores", "n_borders")
+    summed = union_all(tallies).groupBy("layer").agg(*(F.expr(f"nvl(sum({n}), 0) AS {n}") for n in ("n_points", *counts)))
+    return summed.selectExpr("layer AS setting", *counts, "n_points - n_cores - n_borders AS n_noise")
+
+
+def cluster_members(labelled: DataFrame, cluster: int) -> DataFrame:
+    """The points of one cluster; -1 gives the noise."""
+    return labelled.where(F.col("cluster") == cluster)
+
+
+def _classified_sites(points: DataFrame, densities: Sequence[Density], count_all: bool) -> DataFrame:
+    """The sites, in one layer per setting, with ``n_neighbors`` and whether they are ``core``."""
+    layers = [
+        F.expr(f"struct({no} AS layer, {d.radius!r}d AS radius, x * {d.scale!r}d AS x, y * {d.scale!r}d AS y)")
+        for no, d in enumerate(densities)
+    ]
+    positions = across_tasks(distinct_sites(points.withColumn("layer", F.lit(0))), ["site"])
+    sites = materialize(positions.select("site", "weight", F.inline(F.array(*layers))))
+    index = CellIndex(sites)
+    needed = F.get(F.lit([density.min_points for density in densities]), F.col("layer"))
+    if count_all:
+        counted = _count_neighbors(sites, index)
+    else:
+        # A cell that alone holds enough points is all cores, and its sites need not be counted.
+        full = index.cells().where(F.col("mass") >= needed).selectExpr("layer", "cx", "cy", "mass AS n_neighbors")
+        placed = sites.selectExpr("*", f"{cell_of('x')} AS cx", f"{cell_of('y')} AS cy")
+        marked = lookup_join(placed, full, ["layer", "cx", "cy"], "left").select(*_COLUMNS, "n_neighbors")
+        sparse = marked.where("n_neighbors IS NULL").select(*_COLUMNS)
+        counted = marked.where("n_neighbors IS NOT NULL").unionByName(_count_neighbors(sparse, index))
+    return materialize(counted.withColumn("core", F.col("n_neighbors") >= needed))
+
+
+def _count_neighbors(sites: DataFrame, index: CellIndex) -> DataFrame:
+    met = index.around(sites, lambda crowded: crowded.where("far > radius"))
+    # A node that lies wholly within the radius stands in as one site at the query's own position.
+    whole = "array(struct(x AS site_x, y AS site_y, mass AS site_weight, root AS site_id))"
+    others = met.selectExpr(*_COLUMNS, f"inline(if(far <= radius, {whole}, sites))")
+    neighbors = others.where(f"{length_of('x - site_x', 'y - site_y')} <= radius")
+    return neighbors.groupBy(*_COLUMNS).agg(F.sum("site_weight").alias("n_neighbors"))
+
+
+def _contact_keys() -> list[str]:
+    """The cores of a cell act as one; any other site acts alone."""
+    return [f"{cell_of('x')} AS cx", f"{cell_of('y')} AS cy", "if(core, array(), array(site)) AS border"]
+
+
+def _contacts(sites: DataFrame) -> DataFrame:
+    """For the cores of each cell, and for each other site, the core cells in reach (at most 49 ``roots``)."""
+    keys = ["layer", "own_cx", "own_cy", "border"]
+    queries = sites.selectExpr(*_COLUMNS, "core", *_contact_keys()).withColumnsRenamed({"cx": "own_cx", "cy": "own_cy"})
+
+    def undecided(crowded: DataFrame) -> DataFrame:
+        linked = crowded.where("far <= radius").select(*keys, "root").distinct()
+        return lookup_join(crowded, materialize(linked), [*keys, "root"], "left_anti")
+
+    met = CellIndex(sites.where("core").select(*_COLUMNS)).around(queries, undecided)
+    touched = met.where(f"far <= radius OR exists(sites, s -> {length_of('x - s.site_x', 'y - s.site_y')} <= radius)")
+    grouped = touched.groupBy(*keys, "core").agg(
+        F.min("site").alias("node"), F.max("weight").alias("weight"), F.collect_set("root").alias("roots")
+    )
+    return materialize(grouped.withColumnsRenamed({"own_cx": "cx", "own_cy": "cy"}))
+
+
+def _core_components(contacts: DataFrame) -> DataFrame:
+    edges = contacts.where("core").selectExpr("layer", "node AS a", "explode(roots) AS b")
+    return connected_components(edges.where("a <= b"), ["layer"])

@@ -1,0 +1,90 @@
+"""Distance tables over points in a plane: within a radius, within a set, and between clusters."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.vectors import euclidean_distance, squared_distance
+from fitloom.operators.blocks import spread
+from fitloom.operators.grid import cell_of, cells_within
+from fitloom.operators.groups import across_tasks, tile_sides
+from fitloom.operators.joins import lookup_join, star_join
+from fitloom.operators.metrics import centroids
+from fitloom.storage import materialize
+
+TILE_POINTS = 1024
+
+
+def radius_pairs(points: DataFrame, radius: float) -> DataFrame:
+    """Every ordered pair ``(point_id, neighbor_id)`` within ``radius``, with its ``distance``.
+
+    A point is its own neighbour. One side is copied to the nearby cells along y and the other along
+    x, so that each pair meets in exactly one cell of an equi-join.
+    """
+    if not 0 < radius < math.inf:
+        raise ValueError(f"the radius must be positive, not {radius}")
+    scale = 2.0 ** -math.ceil(math.log2(radius))
+    x, y, reach = f"x * {scale!r}d", f"y * {scale!r}d", f"{radius * scale!r}d"
+    queries = spread(points.select("point_id", "x", "y"), "point_id").selectExpr(
+        "*", f"{cell_of(x)} AS cx", f"{cells_within(y, y, reach)} AS cy"
+    )
+    others = points.selectExpr(
+        "point_id AS neighbor_id", "x AS other_x", "y AS other_y", f"{cells_within(x, x, reach)} AS cx", f"{cell_of(y)} AS cy"
+    )
+    distance = euclidean_distance(["x", "y"], ["other_x", "other_y"])
+    pairs = lookup_join(queries, others, ["cx", "cy"]).where(distance <= radius)
+    return pairs.select("point_id", "neighbor_id", distance.alias("distance"))
+
+
+def distance_table(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``distance`` of every two points of a group, ``point_a`` being the lower id.
+
+    The result is quadratic in a group's size by definition; a large group is spread over many tasks.
+    """
+    pairs = _pairs(points.select(*by, "point_id", "x", "y"), by, "point_id")
+    return pairs.select(
+        F.least("point_id_a", "point_id_b").alias("point_a"),
+        F.greatest("point_id_a", "point_id_b").alias("point_b"),
+        *by,
+        "distance",
+    )
+
+
+def cluster_distances(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For every two ``label`` values of a group: least, greatest and mean distance, and merged error.
+
+    Equal points are merged first, and pairs are aggregated in the task that makes them.
+    """
+    points = materialize(points.select(*by, "label", "x", "y"))
+    sites = points.groupBy(*by, "label", "x", "y").agg(F.count("*").cast("double").alias("weight"))
+    weight = F.col("weight_a") * F.col("weight_b")
+    labels = [F.least("label_a", "label_b").alias("label_a"), F.greatest("label_a", "label_b").alias("label_b")]
+    measured = _pairs(sites, by, "label").groupBy(*by, *labels).agg(
+        F.min("distance").alias("min_distance"),
+        F.max("distance").alias("max_distance"),
+        (F.sum(weight * F.col("distance")) / F.sum(weight)).alias("mean_distance"),
+    )
+
+    clusters = centroids(points, [*by, "label"], ["x", "y"])
+    both = star_join(measured, [(_suffixed(clusters, by, end), [*by, f"label_{end}"]) for end in "ab"], "inner")
+    gap = squared_distance(["centre_x_a", "centre_y_a"], ["centre_x_b", "centre_y_b"])
+    merged_sse = F.expr("sse_a + sse_b") + F.expr("n_points_a / (n_points_a + n_points_b) * n_points_b") * gap
+    return both.select(*measured.columns, merged_sse.alias("merged_sse"))
+
+
+def _pairs(rows: DataFrame, by: Sequence[str], distinct: str) -> DataFrame:
+    """Each two rows of a group that differ in ``distinct``, once, as columns ``*_a`` and ``*_b``."""
+    keys = [*by, "tile_a", "tile_b"]
+    sides = tile_sides(rows, by, [distinct, "x", "y"], TILE_POINTS)
+    first, second = (across_tasks(_suffixed(side, keys, end), keys) for side, end in zip(sides, "ab"))
+    joined = first.join(second.hint("merge"), keys)
+    once = joined.where(f"if(tile_a = tile_b, {distinct}_a < {distinct}_b, {distinct}_a != {distinct}_b)")
+    return once.withColumn("distance", euclidean_distance(["x_a", "y_a"], ["x_b", "y_b"]))
+
+
+def _suffixed(rows: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns if name not in keys})

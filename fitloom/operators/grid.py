@@ -1,0 +1,129 @@
+"""Distance searches in a plane, written as equi-joins on grid cells.
+
+Equal coordinates are first merged into one weighted *site*. Sites are then gathered per cell, with
+their bounding box. A crowded cell is split again and again until its parts are small, so no row or
+task ever holds a dense spot whole, and a search settles most of such a spot from the boxes alone.
+
+Coordinates are in cell units. Callers scale them by a power of two, which is exact, so every
+distance compares with its radius just as it would unscaled. Each ``layer`` is a plane of its own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.reshape import union_all
+from fitloom.storage import materialize, materialize_counted
+
+LEAF_SITES = 256
+_PARTS_PER_SIDE = 4
+_BOX = ("x0", "x1", "y0", "y1")
+
+
+def cell_of(coordinate: str) -> str:
+    """SQL for the cell of a coordinate. Beyond the range of a long, each value has a cell to itself."""
+    return f"if(abs({coordinate}) < 4e18, floor({coordinate}), xxhash64({coordinate}))"
+
+
+def cells_within(low: str, high: str, radius: str) -> str:
+    """SQL that makes one row per cell within ``radius`` of a range of coordinates."""
+    reach = f"({radius}) * 1.000001d"
+    return f"explode(sequence({cell_of(f'{low} - {reach}')}, {cell_of(f'{high} + {reach}')}))"
+
+
+def length_of(dx: str, dy: str) -> str:
+    """SQL for the length of a vector. Bounds and distances share it, so that they err alike."""
+    return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"
+
+
+def distinct_sites(points: DataFrame) -> DataFrame:
+    """One row per ``layer`` and position, with its lowest point id as ``site`` and its ``weight``."""
+    return points.groupBy("layer", "x", "y").agg(F.min("point_id").alias("site"), F.count("*").alias("weight"))
+
+
+def bounding_box() -> list[Column]:
+    """The aggregates ``x0, x1, y0, y1`` over ``x`` and ``y``."""
+    return [F.expr(f"{pick}({axis}) AS {axis}{end}") for axis in "xy" for end, pick in enumerate(("min", "max"))]
+
+
+class CellIndex:
+    """Sites ``(layer, x, y, site, weight, radius)`` gathered into nodes of bounded size.
+
+    The nodes of depth 0 are the cells. A node is named by its lowest site, and ``radius`` is the
+    farthest that :meth:`around` will look in its layer.
+    """
+
+    def __init__(self, sites: DataFrame) -> None:
+        self._leaves: list[DataFrame] = []
+        self._crowded: list[DataFrame] = []
+        summary = [F.expr("min(site) AS node"), F.expr("sum(weight) AS mass"), *bounding_box()]
+        members = F.expr("collect_list(struct(x AS site_x, y AS site_y, weight AS site_weight, site AS site_id))")
+
+        keys = ["layer", "radius", "cx", "cy"]
+        placed = sites.selectExpr("*", f"{cell_of('x')} AS cx", f"{cell_of('y')} AS cy")
+        while True:
+            crowded = placed.groupBy(*keys).agg(*summary, F.count("*").alias("size")).where(f"size > {LEAF_SITES}")
+            if crowded.isEmpty():
+                self._leaves.append(materialize(placed.groupBy(*keys).agg(*summary, members.alias("sites"))))
+                return
+            crowded = materialize(crowded.drop("size"))
+            self._crowded.append(crowded)
+            marked = materialize(lookup_join(placed, crowded.withColumnRenamed("node", "crowd"), keys, "left"))
+            light = marked.where("crowd IS NULL").groupBy(*keys)
+            self._leaves.append(materialize(light.agg(*summary, members.alias("sites"))))
+
+            keys = ["layer", "parent", "cx", "cy"]
+            part = f"least(floor(({{0}} - {{0}}0) / greatest(x1 - x0, y1 - y0) * {_PARTS_PER_SIDE}), {_PARTS_PER_SIDE - 1})"
+            placed = marked.where("crowd IS NOT NULL").selectExpr(
+                "layer", "x", "y", "site", "weight", "crowd AS parent", *(f"{part.format(a)} AS c{a}" for a in "xy")
+            )
+
+    def cells(self) -> DataFrame:
+        """Every occupied cell ``(layer, cx, cy)`` with its ``node`` and ``mass``."""
+        top = [self._leaves[0], *self._crowded[:1]]
+        return union_all(nodes.select("layer", "cx", "cy", "node", "mass") for nodes in top)
+
+    def around(self, queries: DataFrame, open_nodes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Meet each query ``(layer, x, y, radius, ...)`` with the nodes within its radius.
+
+        Queries are copied along y and cells along x, so both sides grow by the width of the
+        neighbourhood instead of one side by its area. See :meth:`inside` for the result.
+        """
+        column = cells_within("y", "y", "radius")
+        aimed = queries.selectExpr("*", f"{cell_of('x')} AS cx", f"{column} AS cy")
+        row = F.expr(cells_within("x0", "x1", "radius"))
+        return self._search(aimed, lambda cells: cells.withColumn("cx", row), open_nodes)
+
+    def inside(self, queries: DataFrame, open_nodes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Meet each query with the nodes within its radius in the one cell ``(cx, cy)`` that it names.
+
+        A meeting has the query's columns, the node's ``mass``, the node of its cell (``root``), and
+        the ``near`` and ``far`` bounds on the distance to its sites. A small node lists its ``sites``.
+        A crowded one does not; ``open_nodes`` picks the meetings whose parts are to be met next.
+        """
+        return self._search(queries, lambda cells: cells, open_nodes)
+
+    def _search(self, queries: DataFrame, place: Callable, open_nodes: Callable) -> DataFrame:
+        asked = [name for name in queries.columns if name not in ("cx", "cy")]
+        near = length_of("greatest(x0 - x, x - x1, 0d)", "greatest(y0 - y, y - y1, 0d)")
+        far = length_of("greatest(x - x0, x1 - x)", "greatest(y - y0, y1 - y)")
+
+        def meet(nodes: DataFrame, depth: int, detail: str) -> DataFrame:
+            keys = ["layer", "parent"] if depth else ["layer", "cx", "cy"]
+            columns = [*keys, *_BOX, "mass", detail]
+            lookup = nodes.select(*columns) if depth else place(nodes).selectExpr(*columns, "node AS root")
+            met = lookup_join(queries, lookup, keys).where(f"{near} <= radius")
+            return met.selectExpr(*asked, "root", "mass", f"{near} AS near", f"{far} AS far", detail)
+
+        meetings = [meet(self._leaves[0], 0, "sites")]
+        for depth, crowded in enumerate(self._crowded):
+            frontier, count = materialize_counted(meet(crowded, depth, "node"))
+            if count == 0:
+                break
+            queries = open_nodes(frontier).selectExpr(*asked, "root", "node AS parent")
+            meetings += [frontier.drop("node"), meet(self._leaves[depth + 1], depth + 1, "sites")]
+        return union_all(meetings)

@@ -1,0 +1,93 @@
+"""K-means inside each of many groups of points in a plane."""
+
+from __future__ import annotations
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fitloom.functions.vectors import squared_distance
+from fitloom.operators.blocks import map_groups
+from fitloom.operators.groups import across_tasks, split_by_size
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.kmeans import nearest
+from fitloom.storage import materialize, materialize_measured
+
+TASK_POINTS = 250_000
+_SCHEMA = "point_id bigint, set_id bigint, cluster int, centre_x double, centre_y double"
+
+
+def kmeans_by_set(points: DataFrame, k: int, max_steps: int = 100) -> DataFrame:
+    """Cluster each ``set_id`` alone, starting from its first ``k`` distinct positions by ``point_id``.
+
+    A set of up to ``TASK_POINTS`` points takes all its steps in one task, after a single shuffle.
+    Larger sets stay spread out and take their steps together, one aggregate per step.
+    """
+    small, large = split_by_size(points.select("point_id", "set_id", "x", "y"), ["set_id"], TASK_POINTS)
+    cluster = partial(_cluster_set, k=k, max_steps=max_steps)
+    labelled = map_groups(across_tasks(small, ["set_id"]), ["set_id"], cluster, _SCHEMA)
+    return labelled if large is None else labelled.unionByName(_cluster_large_sets(materialize(large), k, max_steps))
+
+
+def _cluster_set(table: pa.Table, k: int, max_steps: int) -> pa.Table:
+    table = table.sort_by("point_id")
+    vectors = np.array([table["x"].to_numpy(), table["y"].to_numpy()]).T
+    firsts = np.unique(vectors[:, 0] + 1j * vectors[:, 1], return_index=True)[1]
+    centres = vectors[np.sort(firsts)[:k]]
+    labels = nearest(vectors, centres)[0]
+    for _ in range(max_steps):
+        sizes = np.bincount(labels, minlength=len(centres))[:, None]
+        sums = np.column_stack([np.bincount(labels, column, len(centres)) for column in vectors.T])
+        np.divide(sums, sizes, out=centres, where=sizes > 0)
+        previous, labels = labels, nearest(vectors, centres)[0]
+        if np.array_equal(previous, labels):
+            break
+    columns = [table["point_id"], table["set_id"], labels.astype(np.int32), centres[labels, 0], centres[labels, 1]]
+    return pa.table(columns, names=["point_id", "set_id", "cluster", "centre_x", "centre_y"])
+
+
+def _cluster_large_sets(points: DataFrame, k: int, max_steps: int) -> DataFrame:
+    # Spark applies the limit on row_number in every task before it shuffles a set together.
+    positions = points.groupBy("set_id", "x", "y").agg(F.min("point_id").alias("first_id"))
+    place = F.row_number().over(Window.partitionBy("set_id").orderBy("first_id"))
+    starts = positions.withColumn("place", place).where(F.col("place") <= k)
+    centre = F.struct((F.col("place") - 1).alias("cluster"), "x", "y")
+    state = materialize(
+        starts.groupBy("set_id").agg(
+            F.sort_array(F.collect_list(centre)).alias("centres"),
+            F.lit(None).cast("bigint").alias("assignment_hash"),
+            F.lit(True).alias("moving"),
+        )
+    )
+    for _ in range(max_steps):
+        state, found = materialize_measured(_step(points, state, k), moving=F.bool_or("moving"))
+        if not found["moving"]:
+            break
+    labelled = lookup_join(points, state, "set_id").withColumn("cluster", _nearest_centre(k))
+    own = F.get("centres", "cluster")
+    return labelled.select("point_id", "set_id", "cluster", own["x"].alias("centre_x"), own["y"].alias("centre_y"))
+
+
+def _step(points: DataFrame, state: DataFrame, k: int) -> DataFrame:
+    assigned = lookup_join(points, state.where("moving"), "set_id").withColumn("cluster", _nearest_centre(k))
+    clusters = assigned.groupBy("set_id", "cluster").agg(
+        F.avg("x").alias("x"), F.avg("y").alias("y"), F.bit_xor(F.xxhash64("point_id", "cluster")).alias("hash")
+    )
+    means = F.map_from_entries(F.collect_list(F.struct("cluster", F.struct("cluster", "x", "y"))))
+    moved = clusters.groupBy("set_id").agg(means.alias("means"), F.bit_xor("hash").alias("hash"))
+    centres = F.transform("centres", lambda old: F.coalesce(F.try_element_at("means", old["cluster"]), old))
+    return state.join(moved, "set_id", "left").select(
+        "set_id",
+        centres.alias("centres"),
+        F.col("hash").alias("assignment_hash"),
+        (F.col("moving") & ~F.col("hash").eqNullSafe(F.col("assignment_hash"))).alias("moving"),
+    )
+
+
+def _nearest_centre(k: int) -> Column:
+    centres = [F.get("centres", number) for number in range(k)]
+    distances = F.array(*(squared_distance(["x", "y"], [centre["x"], centre["y"]]) for centre in centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

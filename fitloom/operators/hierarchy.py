@@ -1,0 +1,211 @@
+"""Exact agglomerative clustering inside each of many sets of points in a plane.
+
+A set of up to ``TASK_CLUSTERS`` points is merged in one task. A larger set is first shrunk to that
+many clusters by merging all mutually nearest pairs at once, over and over, which gives the same tree
+for these linkages (Murtagh, 1983). Its costs are computed tile by tile across the cluster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fitloom.operators.blocks import PARCELS, map_groups, open_parcels, pack_parcels
+from fitloom.operators.components import connected_components, lowest_connected
+from fitloom.operators.grid import distinct_sites
+from fitloom.operators.groups import across_tasks, split_by_size, tile_sides
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.linkage import Clusters, check_linkage, member_costs, merge_order
+from fitloom.operators.ranking import first_rows, with_position
+from fitloom.operators.reshape import tagged_union, union_all
+from fitloom.operators.single_linkage import single_linkage
+from fitloom.storage import materialize, materialize_counted
+
+TASK_CLUSTERS = 3000
+TILE_SITES = 2000
+
+_TREE_SCHEMA = "set_id bigint, step int, name_a bigint, name_b bigint, n_points bigint, cost double"
+_TILE_KEYS = ["set_id", "tile_a", "tile_b"]
+
+
+def merge_trees(points: DataFrame, linkage: str) -> DataFrame:
+    """Every merge of every set of finite ``(point_id, set_id, x, y)``, by ``step``.
+
+    A cluster is named by its lowest point id. Equal costs merge in order of ``name_a``, then ``name_b``.
+    """
+    check_linkage(linkage)
+    small, large = split_by_size(points.select("point_id", "set_id", "x", "y"), ["set_id"], TASK_CLUSTERS)
+
+    def grow(table: pa.Table) -> pa.Table:
+        return _tree_table(table["set_id"][0].as_py(), _as_clusters(table.sort_by("point_id"), "point_id"), linkage)
+
+    trees = map_groups(across_tasks(small, ["set_id"]), ["set_id"], grow, _TREE_SCHEMA)
+    return trees if large is None else trees.unionByName(_large_trees(materialize(large), linkage))
+
+
+def cut_trees(points: DataFrame, trees: DataFrame, k: int) -> DataFrame:
+    """Undo the last ``k - 1`` merges of each tree, and give every point's ``cluster``, from 0 by name."""
+    trees = materialize(trees)
+    ends = trees.groupBy("set_id").agg(F.max("step").alias("last_step"))
+    kept = lookup_join(trees, ends, "set_id").where(F.col("step") <= F.col("last_step") - (k - 1))
+    names = connected_components(kept.selectExpr("set_id", "name_a AS a", "name_b AS b"), ["set_id"])
+    joined = points.join(names.withColumnRenamed("node", "point_id"), ["set_id", "point_id"], "left")
+    return number_clusters(joined.selectExpr("set_id", "point_id", "coalesce(component, point_id) AS name"), "set_id")
+
+
+def number_clusters(named: DataFrame, by: str) -> DataFrame:
+    """Replace each point's cluster ``name`` by its place among its group's few names, from 0."""
+    named = materialize(named)
+    place = F.row_number().over(Window.partitionBy(by).orderBy("name")) - 1
+    numbers = named.where("point_id = name").select(by, "name", place.alias("cluster"))
+    return lookup_join(named, materialize(numbers), [by, "name"]).drop("name")
+
+
+def agglomerate_sets(points: DataFrame, k: int, linkages: Sequence[str]) -> DataFrame:
+    """Cut each set into ``k`` clusters under every linkage, in columns ``<linkage>_cluster``.
+
+    Clusters are numbered from 0 by their lowest point id. Sets of fewer than ``k`` points give no rows.
+    """
+    for linkage in linkages:
+        check_linkage(linkage)
+    small, large = split_by_size(points.select("point_id", "set_id", "x", "y"), ["set_id"], max(TASK_CLUSTERS, k))
+    schema = "point_id bigint, set_id bigint, " + ", ".join(f"{linkage}_cluster int" for linkage in linkages)
+    cut = partial(_cut_set, k=k, linkages=linkages)
+    labelled = map_groups(across_tasks(small, ["set_id"]), ["set_id"], cut, schema)
+    if large is None:
+        return labelled
+
+    large = materialize(large)
+    stacked = tagged_union({linkage: _cut_large_sets(large, k, linkage) for linkage in linkages}, "linkage")
+    columns = [F.max(F.when(F.col("linkage") == name, F.col("cluster"))).alias(f"{name}_cluster") for name in linkages]
+    return labelled.unionByName(stacked.groupBy("point_id", "set_id").agg(*columns))
+
+
+def _cut_set(table: pa.Table, k: int, linkages: Sequence[str]) -> pa.Table:
+    table = table.sort_by("point_id")
+    clusters, labelled = _as_clusters(table, "point_id"), table.select(["point_id", "set_id"])
+    for linkage in linkages:
+        labelled = labelled.append_column(f"{linkage}_cluster", pa.array(cut_labels(clusters, k, linkage)))
+    return labelled if len(table) >= k else labelled.slice(0, 0)
+
+
+def cut_labels(clusters: Clusters, k: int, linkage: str) -> np.ndarray:
+    """Merge a bounded number of clusters down to ``k``; give each its final cluster, from 0 by name."""
+    merges = merge_order(clusters, linkage, k)
+    roots = lowest_connected(len(clusters.names), merges.a, merges.b)
+    return np.unique(roots, return_inverse=True)[1].astype(np.int32)
+
+
+def _cut_large_sets(points: DataFrame, k: int, linkage: str) -> DataFrame:
+    if linkage != "single":
+        return cut_trees(points, _large_trees(points, linkage), k)
+    named = single_linkage(points.withColumnRenamed("set_id", "layer"), k, ties_by_name=True)
+    return number_clusters(named.withColumnRenamed("layer", "set_id"), "set_id")
+
+
+def _large_trees(points: DataFrame, linkage: str) -> DataFrame:
+    sites = distinct_sites(points.withColumnRenamed("set_id", "layer")).withColumnRenamed("layer", "set_id")
+    members = materialize(sites.withColumn("name", F.col("site")))
+
+    # Copies of a position merge into its first point at no cost, one after the other.
+    copies = lookup_join(points, members, ["set_id", "x", "y"]).where("point_id != site")
+    queued = with_position(copies.select("set_id", "site", "point_id"), ["point_id"], by=["set_id", "site"])
+    merges = [queued.selectExpr("set_id", "site AS name_a", "point_id AS name_b", "position + 1 AS n_points", "0d AS cost")]
+
+    while True:
+        sizes = members.where("site = name").groupBy("set_id").count()
+        crowded, count = materialize_counted(sizes.where(F.col("count") > TASK_CLUSTERS))
+        if count == 0:
+            break
+        merges.append(materialize(_mutual_pairs(lookup_join(members, crowded, "set_id", "left_semi"), linkage)))
+        renames = merges[-1].selectExpr("set_id", "name_b AS name", "name_a")
+        renamed = lookup_join(members, renames, ["set_id", "name"], "left")
+        members = materialize(renamed.withColumn("name", F.coalesce("name_a", "name")).drop("name_a"))
+
+    def measure(table: pa.Table) -> pa.Table:
+        found = _tile_costs(table, linkage)
+        return pack_parcels([(table["set_id"][0].as_py(), 0, found)] if found else [])
+
+    tiles = map_groups(_tile_pairs(members), _TILE_KEYS, measure, PARCELS)
+    merges.append(map_groups(tiles, ["key"], partial(_finish_tree, linkage=linkage), _TREE_SCHEMA).drop("step"))
+    ordered = with_position(materialize(union_all(merges)), ["cost", "name_a", "name_b"], by=["set_id"], name="step")
+    return ordered.withColumn("step", F.col("step").cast("int"))
+
+
+def _tile_pairs(members: DataFrame) -> DataFrame:
+    first, second = tile_sides(members.drop("site"), ["set_id"], ["name"], TILE_SITES)
+    return across_tasks(tagged_union({0: first, 1: second}, "side"), _TILE_KEYS)
+
+
+def _tile_costs(table: pa.Table, linkage: str) -> tuple[Clusters, Clusters, np.ndarray] | None:
+    table = table.sort_by([(name, "ascending") for name in ("name", "x", "y")])
+    sides = [table.filter(table["side"].to_numpy() == side) for side in (0, 1)]
+    if not all(map(len, sides)):
+        return None
+    with np.errstate(over="ignore", invalid="ignore"):
+        first, second, costs = member_costs(*(_as_clusters(side, "name") for side in sides), linkage)
+    costs = np.fmin(costs, np.finfo(float).max)
+    if table["tile_a"][0] == table["tile_b"][0]:
+        costs = np.minimum(costs, costs.T)
+        np.fill_diagonal(costs, np.inf)
+    return first, second, costs
+
+
+def _mutual_pairs(members: DataFrame, linkage: str) -> DataFrame:
+    """The pairs of clusters that are each other's cheapest partner."""
+    schema = "set_id bigint, name bigint, other bigint, n_points bigint, cost double"
+    names = ["set_id", "name", "other", "n_points", "cost"]
+
+    def cheapest(table: pa.Table) -> pa.Table:
+        offers = [pa.table([np.empty(0, np.int64)] * 4 + [np.empty(0)], names=names)]
+        if found := _tile_costs(table, linkage):
+            first, second, matrix = found
+            for own, others, costs in ((first, second, matrix), (second, first, matrix.T)):
+                best = others.take(costs.argmin(axis=1))
+                set_ids = np.full(len(costs), table["set_id"][0].as_py())
+                sizes = (own.sizes + best.sizes).astype(np.int64)
+                offers.append(pa.table([set_ids, own.names, best.names, sizes, costs.min(axis=1)], names=names))
+        return pa.concat_tables(offers)
+
+    choices = first_rows(map_groups(_tile_pairs(members), _TILE_KEYS, cheapest, schema), names[:2], ["cost", "other"])
+    pairs = choices.groupBy("set_id", F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b"))
+    counted = pairs.agg(F.max("n_points").alias("n_points"), F.max("cost").alias("cost"), F.count("*").alias("votes"))
+    return counted.where("votes = 2").drop("votes")
+
+
+def _finish_tree(table: pa.Table, linkage: str) -> pa.Table:
+    """Put together the cost matrix of a set's last ``TASK_CLUSTERS`` clusters or fewer, and merge them."""
+    tiles = [found for _, _, found in open_parcels(table.to_batches())]
+    distinct = {first.names[0]: first for first, _, _ in tiles}
+    clusters = Clusters(*map(np.concatenate, zip(*distinct.values())))
+    clusters = clusters.take(np.argsort(clusters.names))
+    matrix = np.empty((len(clusters.names),) * 2)
+    for first, second, costs in tiles:
+        rows, columns = (np.searchsorted(clusters.names, side.names) for side in (first, second))
+        matrix[np.ix_(rows, columns)], matrix[np.ix_(columns, rows)] = costs, costs.T
+    return _tree_table(table["key"][0].as_py(), clusters, linkage, matrix)
+
+
+def _as_clusters(table: pa.Table, name: str) -> Clusters:
+    positions = np.column_stack([table["x"].to_numpy(), table["y"].to_numpy()])
+    weights = table["weight"].to_numpy() if "weight" in table.column_names else None
+    return Clusters.of_points(table[name].to_numpy(), positions, weights)
+
+
+def _tree_table(set_id: int, clusters: Clusters, linkage: str, costs: np.ndarray | None = None) -> pa.Table:
+    merges = merge_order(clusters, linkage, costs=costs)
+    return pa.table(
+        {
+            "set_id": np.full(len(merges.a), set_id),
+            "step": np.arange(1, len(merges.a) + 1, dtype=np.int32),
+            "name_a": clusters.names[merges.a],
+            "name_b": clusters.names[merges.b],
+            "n_points": merges.sizes.astype(np.int64),
+            "cost": merges.costs,
+        }
+    )

@@ -1,0 +1,232 @@
+"""K-means in any dimension. Several runs share every pass over the points.
+
+Spark's own estimator takes no starting centres and draws its seeds per partition. Here a start is an
+argument, and all randomness is a hash of the point ids, so a result does not depend on partitioning.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.columns import ColumnOrName, as_column
+from fitloom.functions.vectors import squared_distance
+from fitloom.operators.blocks import Blocks, map_batches, matrix_of, spread
+from fitloom.operators.splits import SEED
+
+_NARROW = 8
+
+Transform = Callable[[np.ndarray], np.ndarray]
+
+
+class Points(NamedTuple):
+    """Points with their unique integer ids: a block of a table, or the seeds of a run."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+
+
+@dataclass(frozen=True)
+class Run:
+    """One k-means run over some ``features`` of the points: where its centres are after ``steps``.
+
+    Once it has ended, ``sizes`` and ``sse`` describe the points nearest to each final centre.
+    """
+
+    centres: np.ndarray
+    max_steps: int
+    features: slice = field(default_factory=lambda: slice(None))
+    steps: int = 0
+    assignment_hash: int | None = None
+    converged: bool = False
+    sizes: np.ndarray | None = None
+    sse: np.ndarray | None = None
+
+
+def point_blocks(frame: DataFrame, key: str, vector: ColumnOrName, transform: Transform = np.asarray) -> Blocks:
+    """Cache a column of finite, equally long arrays for repeated passes."""
+    rows = spread(frame.select(F.col(key).cast("bigint").alias("id"), as_column(vector).alias("vector")), "id")
+
+    def build(batch: pa.RecordBatch) -> list[Points]:
+        return [Points(batch["id"].to_numpy(), np.asfortranarray(transform(matrix_of(batch["vector"]))))]
+
+    return Blocks(rows, build)
+
+
+def fingerprint(blocks: Blocks) -> int:
+    """A hash of all points that does not depend on their order."""
+
+    def kernel(block: Points, _: None) -> int:
+        hashes = block.ids.view(np.uint64)
+        for column in block.vectors.T:
+            hashes = _mix(hashes) ^ column.view(np.uint64)
+        return int(_mix(hashes).sum())
+
+    return (blocks.aggregate(kernel) or 0) % 2**64
+
+
+def box_start(low: Sequence[float], high: Sequence[float], k: int, draw: int = 0, seed: int = SEED) -> np.ndarray:
+    """``k`` positions drawn uniformly from a bounding box; each ``draw`` gives other ones."""
+    shares = np.random.default_rng([seed, draw]).random((k, len(low)))
+    return np.asarray(low) * (1 - shares) + np.asarray(high) * shares
+
+
+def sample_start(blocks: Blocks, k: int, seed: int = SEED) -> Points | None:
+    """``k`` different points drawn uniformly; None if there are fewer."""
+    drawn = blocks.aggregate(lambda block, _: _Earliest.of(k, _uniform(block.ids, seed), block))
+    return drawn.points if drawn is not None and len(drawn.waits) == k else None
+
+
+def plus_plus_starts(
+    blocks: Blocks, k: int, count: int = 1, seed: int = SEED, repeat_if_short: bool = False
+) -> list[Points]:
+    """``count`` independent sets of k-means++ seeds, in ``k`` passes.
+
+    The first seed is uniform and each next one is drawn in proportion to its squared distance from
+    the nearest earlier seed (Arthur and Vassilvitskii, 2007), by the earliest exponential wait.
+    Without ``k`` distinct positions there are no sets, unless seeds may repeat.
+    """
+
+    def draw(block: Points, earlier: list[Points], number: int) -> _Earliest:
+        rates = nearest(block.vectors, np.vstack([p.vectors for p in earlier]))[1] if earlier else 1.0
+        with np.errstate(divide="ignore"):
+            waits = np.log(-np.log(_uniform(block.ids, seed, number + 1, len(earlier)))) - np.log(rates)
+        return _Earliest.of(1, waits, block)
+
+    chosen: list[list[Points]] = [[] for _ in range(count)]
+    for _ in range(k):
+        drawn = blocks.aggregate(lambda block, sets: [draw(block, s, no) for no, s in enumerate(sets)], chosen)
+        if drawn is None or not (len(drawn[0].waits) or repeat_if_short):
+            return []
+        chosen = [[*seeds, winner.points if len(winner.waits) else seeds[-1]] for seeds, winner in zip(chosen, drawn)]
+    return [Points(*map(np.concatenate, zip(*seeds))) for seeds in chosen]
+
+
+def lloyd(blocks: Blocks, runs: Sequence[Run], on_step: Callable[[list[Run]], None] | None = None) -> list[Run]:
+    """Step every run until a step changes no assignment or its steps are used up.
+
+    A step gives each point its nearest centre, the lowest on ties, and moves each centre to the mean
+    of its points. A centre without points stays where it is.
+    """
+    runs = list(runs)
+    while active := {no: run for no, run in enumerate(runs) if run.sizes is None}:
+        tallies = blocks.aggregate(lambda block, sent: {no: _tally(block, run) for no, run in sent.items()}, active)
+        if tallies is None:
+            raise ValueError("k-means needs at least one point")
+        for no, run in active.items():
+            runs[no] = _advance(run, *tallies[no])
+        if on_step is not None:
+            on_step(runs)
+    return runs
+
+
+def _tally(block: Points, run: Run) -> tuple:
+    vectors, k = block.vectors[:, run.features], len(run.centres)
+    labels, squared = nearest(vectors, run.centres)
+    sums = np.column_stack([np.bincount(labels, column, k) for column in vectors.T])
+    # A sum of hashes tells whether any point changed its cluster without storing the assignments.
+    assignment_hash = int((_mix(block.ids.view(np.uint64)) * labels.astype(np.uint64)).sum())
+    return np.bincount(labels, minlength=k), sums, np.bincount(labels, squared, k), assignment_hash
+
+
+def _advance(run: Run, sizes: np.ndarray, sums: np.ndarray, sse: np.ndarray, assignment_hash: int) -> Run:
+    assignment_hash %= 2**64
+    if run.steps >= run.max_steps:
+        return replace(run, sizes=sizes, sse=sse)
+    if assignment_hash == run.assignment_hash:
+        return replace(run, steps=run.steps + 1, converged=True, sizes=sizes, sse=sse)
+    centres = np.divide(sums, sizes[:, None], out=run.centres.astype(float), where=sizes[:, None] > 0)
+    return replace(run, centres=centres, steps=run.steps + 1, assignment_hash=assignment_hash)
+
+
+def nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre, the lowest on ties, and its squared distance from it."""
+    with np.errstate(over="ignore"):
+        if vectors.shape[1] <= _NARROW:
+            return _nearest_exactly(vectors, centres)
+        # A matrix product ranks the centres quickly; rows that it cannot call are measured directly.
+        norms = np.square(centres).sum(axis=1)
+        scores = norms - 2 * vectors @ centres.T
+        labels = scores.argmin(axis=1)
+        slack = 1e-12 * (np.einsum("ij,ij->i", vectors, vectors) + norms.max())
+        close = (scores <= (scores.min(axis=1) + slack)[:, None]).sum(axis=1) != 1
+        if close.any():
+            labels[close] = _nearest_exactly(vectors[close], centres)[0]
+        return labels, np.square(vectors - centres[labels]).sum(axis=1)
+
+
+def _nearest_exactly(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    labels, least = np.zeros(len(vectors), np.intp), np.full(len(vectors), np.inf)
+    for number, centre in enumerate(centres):
+        squared = sum(np.square(column - value) for column, value in zip(vectors.T, centre))
+        labels = np.where(squared < least, number, labels)
+        least = np.minimum(least, squared)
+    return labels, least
+
+
+def cluster_column(coordinates: Sequence[ColumnOrName], centres: np.ndarray) -> Column:
+    """The number of the nearest centre, the lowest on ties, as an expression over a few columns."""
+    distances = F.array(*(squared_distance(coordinates, centre) for centre in centres))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def centre_column(cluster: ColumnOrName, centres: np.ndarray, axis: int) -> Column:
+    """One coordinate of a cluster's centre."""
+    return F.get(F.lit(centres[:, axis].tolist()), as_column(cluster))
+
+
+def seed_number(key: ColumnOrName, seeds: Points) -> Column:
+    """A point's place among the seeds, from 0; null for all other points."""
+    place = F.array_position(F.lit(seeds.ids.tolist()).cast("array<bigint>"), as_column(key))
+    return F.when(place > 0, place - 1).cast("int")
+
+
+def assign_vectors(frame: DataFrame, vector: str, centres: np.ndarray, transform: Transform = np.asarray) -> DataFrame:
+    """Replace a column of wide vectors by the nearest ``cluster`` and the ``distance`` to its centre."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, squared = nearest(transform(matrix_of(batch[vector])), centres)
+            labelled = batch.drop_columns(vector).append_column("cluster", pa.array(labels, pa.int32()))
+            yield labelled.append_column("distance", pa.array(np.sqrt(squared)))
+
+    return map_batches(frame, assign, frame.drop(vector).schema.add("cluster", "integer").add("distance", "double"))
+
+
+@dataclass(frozen=True)
+class _Earliest:
+    """The ``k`` points with the shortest finite waits; adding two keeps the shortest of both."""
+
+    k: int
+    waits: np.ndarray
+    points: Points
+
+    @staticmethod
+    def of(k: int, waits: np.ndarray, points: Points) -> _Earliest:
+        cut = np.partition(waits, k - 1)[k - 1] if len(waits) > k else np.inf
+        short = np.flatnonzero((waits <= cut) & (waits < np.inf))
+        kept = short[np.lexsort((points.ids[short], waits[short]))[:k]]
+        return _Earliest(k, waits[kept], Points(points.ids[kept], points.vectors[kept]))
+
+    def __add__(self, other: _Earliest) -> _Earliest:
+        both = Points(*map(np.concatenate, zip(self.points, other.points)))
+        return _Earliest.of(self.k, np.concatenate([self.waits, other.waits]), both)
+
+
+def _uniform(ids: np.ndarray, *stream: int) -> np.ndarray:
+    salt = np.random.SeedSequence(stream).generate_state(1, np.uint64)
+    return ((_mix(_mix(ids.view(np.uint64)) ^ salt) >> 12) + 0.5) / 2.0**52
+
+
+def _mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 scrambler (Steele, Lea and Flood, 2014)."""
+    values = values + 0x9E3779B97F4A7C15
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)

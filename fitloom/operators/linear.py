@@ -1,0 +1,175 @@
+"""Penalised linear classifiers: logistic regression and the squared-hinge support vector machine.
+
+A model minimises its penalty plus ``c`` times the summed loss, with an unpenalised intercept. Any
+number of models share each pass over the rows. Narrow matrices are solved by Newton's method, which
+needs about ten passes even for unscaled features; wide ones by L-BFGS.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import islice
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from fitloom.operators import solvers
+from fitloom.operators.blocks import arrays_of
+from fitloom.operators.design import AnyDesign, Design, RowBlock
+from fitloom.operators.slots import HeldSlots, SlotArray
+from fitloom.operators.splits import TRAIN
+
+NEWTON_WIDTH = 256
+
+# A loss maps margins to its values and its first and second derivatives.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``log(1 + exp(-margin))``."""
+    values = np.logaddexp(0, -margins)
+    slopes = np.expm1(-values)
+    return values, slopes, -slopes * (1 + slopes)
+
+
+def squared_hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``max(0, 1 - margin) ** 2``."""
+    shortfalls = np.maximum(1 - margins, 0)
+    return np.square(shortfalls), -2 * shortfalls, 2.0 * (shortfalls > 0)
+
+
+@dataclass(frozen=True)
+class LinearSetting:
+    """One model: the weight ``c`` of the loss, a cap on iterations, and the label to tell from the rest."""
+
+    c: float = 1.0
+    max_iter: int = 500
+    positive: int = 1
+
+    def __post_init__(self) -> None:
+        if self.c <= 0 or self.max_iter < 1:
+            raise ValueError(f"c and max_iter must be positive: {self}")
+
+
+@dataclass(frozen=True)
+class LinearModels:
+    """Fitted models side by side: a column of ``weights`` and one of the ``intercepts`` for each."""
+
+    settings: Sequence[LinearSetting]
+    weights: SlotArray
+    intercepts: np.ndarray
+
+    def margins(self, design: AnyDesign) -> DataFrame:
+        """Every row's key, ``split``, ``label`` and ``margins``, one per model; positive means "yes"."""
+        intercepts = self.intercepts
+
+        def scorer(block: RowBlock, weights: np.ndarray) -> dict:
+            return {"margins": arrays_of(block.times(weights) + intercepts)}
+
+        return design.score(scorer, self.weights, "margins array<double>")
+
+    def named_weights(self, names: DataFrame, model: int = 0) -> DataFrame:
+        """One model's ``weight`` for every ``feature`` of ``names (slot, feature)``, and its intercept."""
+        weights = self.weights.map(lambda values: values[:, model]).by_slot(names.sparkSession)
+        named = weights.join(names, "slot", "left")
+        return named.selectExpr("coalesce(feature, 'intercept') AS feature", "value AS weight")
+
+    def accuracies(self, design: AnyDesign, splits: Collection[str]) -> dict[str, list[float | None]]:
+        """Per split, each model's share of correct predictions; None for a split without rows."""
+        intercepts, positives = self.intercepts, np.array([setting.positive for setting in self.settings])
+
+        def kernel(block: RowBlock, weights: np.ndarray, _: None) -> tuple:
+            correct = (block.times(weights) + intercepts > 0) == (block.labels[:, None] == positives)
+            return None, {block.split: correct.sum(axis=0)}
+
+        correct = design.sweep(kernel, self.weights, None, splits)[1] or {}
+        missing = [None] * len(positives)
+        return {s: (correct[s] / design.size(s)).tolist() if s in correct else missing for s in splits}
+
+
+def fit_linear(
+    design: AnyDesign,
+    settings: Sequence[LinearSetting],
+    loss: Loss = logistic_loss,
+    penalty: str = "l2",
+    splits: Collection[str] = (TRAIN,),
+) -> LinearModels:
+    """Fit one model per setting on some splits, under half the squared weights (``l2``) or their sum (``l1``).
+
+    Settings that differ only in their iteration cap are stops along the same path, which is walked once.
+    """
+    if penalty not in ("l1", "l2"):
+        raise ValueError(f"the penalty must be 'l1' or 'l2', not {penalty!r}")
+    problems = list(dict.fromkeys((setting.c, setting.positive) for setting in settings))
+    columns = [problems.index((setting.c, setting.positive)) for setting in settings]
+    caps = np.array([setting.max_iter for setting in settings])
+    costs, positives = map(np.array, zip(*problems))
+
+    narrow = isinstance(design, Design) and design.width <= NEWTON_WIDTH
+    path = (_newton_path if narrow else _lbfgs_path)(design, loss, penalty == "l1", costs, positives, splits)
+    kept = None
+    for iteration, weights in enumerate(islice(path, caps.max()), start=1):
+        going = caps >= iteration
+        if kept is None:
+            kept = weights.map(lambda new: new[:, columns])
+        else:
+            kept = weights.map(lambda new, old, going=going: np.where(going, new[:, columns], old), kept)
+    return LinearModels(settings, kept, _intercepts(kept, _penalised(kept, design.width)))
+
+
+def _penalised(weights: SlotArray, width: int) -> SlotArray:
+    """1 for the features, and 0 for the intercept, which is kept in the slot after them."""
+    return weights.like(lambda slots: (slots < width).astype(float)[:, None])
+
+
+def _intercepts(weights: SlotArray, penalised: SlotArray) -> np.ndarray:
+    return weights.total(lambda values, mask: (values * (1 - mask)).sum(axis=0), penalised)
+
+
+def _newton_path(
+    design: Design, loss: Loss, lasso: bool, costs: np.ndarray, positives: np.ndarray, splits: Collection[str]
+) -> Iterator[SlotArray]:
+    size = design.width + 1
+
+    def kernel(block: RowBlock, weights: dict[int, np.ndarray]) -> dict | None:
+        if block.split not in splits:
+            return None
+        matrix = block.to_dense(size)
+        matrix[:, -1] = 1
+        found = {}
+        for problem, column in weights.items():
+            signs = np.where(block.labels == positives[problem], 1.0, -1.0)
+            values, slopes, curvatures = (costs[problem] * part for part in loss(signs * (matrix @ column)))
+            weighted = matrix * np.sqrt(curvatures)[:, None]
+            found[problem] = values.sum(), matrix.T @ (signs * slopes), weighted.T @ weighted
+        return found
+
+    def evaluate(weights: dict[int, np.ndarray]) -> dict:
+        return design.blocks.aggregate(kernel, weights, result_bytes=8 * size * size * len(weights))
+
+    return map(HeldSlots, solvers.newton(evaluate, size, len(costs), lasso))
+
+
+def _lbfgs_path(
+    design: AnyDesign, loss: Loss, lasso: bool, costs: np.ndarray, positives: np.ndarray, splits: Collection[str]
+) -> Iterator[SlotArray]:
+    count = len(costs)
+    # The solver keeps a history of arrays of this shape, and all must fit where one does.
+    zeros = design.new_weights(8 * count * solvers.ARRAYS_KEPT, lambda slots: np.zeros((len(slots), count)), 1)
+    penalised = _penalised(zeros, design.width)
+
+    def kernel(block: RowBlock, weights: np.ndarray, intercepts: np.ndarray) -> tuple:
+        signs = np.where(block.labels[:, None] == positives, 1.0, -1.0)
+        values, slopes, _ = loss(signs * (block.times(weights) + intercepts))
+        pulls = costs * signs * slopes
+        return block.add_transposed(pulls, np.zeros_like(weights)), (costs * values.sum(axis=0), pulls.sum(axis=0))
+
+    def evaluate(weights: SlotArray) -> tuple[np.ndarray, SlotArray]:
+        gradient, (values, pull) = design.sweep(kernel, weights, _intercepts(weights, penalised), splits)
+        return values, gradient.map(lambda own, mask: own + (1 - mask) * pull, penalised)
+
+    rows, bend = sum(map(design.size, splits)), costs * loss(np.zeros(1))[2]
+    squares = design.column_squares(splits, zeros)
+    curvature = squares.map(lambda own, mask: 1 + bend * np.where(mask > 0, own, rows), penalised)
+    return solvers.lbfgs(evaluate, zeros, curvature, penalised, lasso)

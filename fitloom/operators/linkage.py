@@ -1,0 +1,140 @@
+"""Linkage costs and the order of merges for a bounded number of clusters, as computed inside a task."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+# The least, greatest and mean distance between two clusters' points; the squared error of their
+# union; and the rise in squared error that their union brings.
+LINKAGES = ("single", "complete", "average", "merged_sse", "ward")
+_BY_MEANS = ("merged_sse", "ward")
+_SLAB_CELLS = 1 << 20
+
+
+class Clusters(NamedTuple):
+    """Clusters in order of their names, with their sizes, means and squared errors."""
+
+    names: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    errors: np.ndarray
+
+    @staticmethod
+    def of_points(names: np.ndarray, positions: np.ndarray, weights: np.ndarray | None = None) -> Clusters:
+        """Every point as a cluster of its own."""
+        sizes = np.ones(len(names)) if weights is None else weights.astype(float)
+        return Clusters(names, sizes, positions, np.zeros(len(names)))
+
+    def take(self, rows: np.ndarray | slice) -> Clusters:
+        """Some of the clusters."""
+        return Clusters(*(values[rows] for values in self))
+
+    def pooled(self, groups: np.ndarray) -> Clusters:
+        """One cluster per group number, which must count from 0 without gaps."""
+        names = np.full(groups.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(names, groups, self.names)
+        anchors = np.empty((len(names), self.means.shape[1]))
+        anchors[groups] = self.means
+        sizes = np.bincount(groups, self.sizes)
+        offsets = [np.bincount(groups, self.sizes * column) / sizes for column in (self.means - anchors[groups]).T]
+        means = anchors + np.column_stack(offsets)
+        spread = self.sizes * np.square(self.means - means[groups]).sum(axis=1)
+        return Clusters(names, sizes, means, np.bincount(groups, self.errors + spread))
+
+
+class Merges(NamedTuple):
+    """Merges in order: the places ``a < b`` of the two clusters, their joint size and the cost."""
+
+    a: np.ndarray
+    b: np.ndarray
+    sizes: np.ndarray
+    costs: np.ndarray
+
+
+def check_linkage(linkage: str) -> None:
+    """Raise unless ``linkage`` is known."""
+    if linkage not in LINKAGES:
+        raise ValueError(f"linkage must be one of {LINKAGES}, not {linkage!r}")
+
+
+def summary_costs(first: Clusters, second: Clusters, linkage: str) -> np.ndarray:
+    """Costs from means alone: exact for the two error linkages, and for the others between points."""
+    squared = sum(np.square(p[:, None] - q) for p, q in zip(first.means.T, second.means.T))
+    if linkage not in _BY_MEANS:
+        return np.sqrt(squared)
+    rise = first.sizes[:, None] * second.sizes / (first.sizes[:, None] + second.sizes) * squared
+    return rise if linkage == "ward" else rise + (first.errors[:, None] + second.errors)
+
+
+def member_costs(first: Clusters, second: Clusters, linkage: str) -> tuple[Clusters, Clusters, np.ndarray]:
+    """Exact costs between clusters given point by point, each point under its cluster's name."""
+    (_, rows), (starts, columns) = (np.unique(side.names, True, True)[1:] for side in (first, second))
+    left, right = first.pooled(rows), second.pooled(columns)
+    if linkage in _BY_MEANS:
+        return left, right, summary_costs(left, right, linkage)
+
+    combine = {"single": np.minimum, "complete": np.maximum, "average": np.add}[linkage]
+    costs = np.full((len(left.names), len(right.names)), np.inf if linkage == "single" else 0.0)
+    step = max(1, _SLAB_CELLS // len(columns))
+    for start in range(0, len(rows), step):
+        slab = first.take(slice(start, start + step))
+        distances = summary_costs(slab, second, linkage)
+        if linkage == "average":
+            distances *= slab.sizes[:, None] * second.sizes
+        owners, firsts = np.unique(rows[start : start + step], return_index=True)
+        reduced = combine.reduceat(combine.reduceat(distances, starts, axis=1), firsts, axis=0)
+        costs[owners] = combine(costs[owners], reduced)
+    return left, right, costs / (left.sizes[:, None] * right.sizes) if linkage == "average" else costs
+
+
+def merge_order(clusters: Clusters, linkage: str, remaining: int = 1, costs: np.ndarray | None = None) -> Merges:
+    """Merge the cheapest pair until ``remaining`` clusters are left; equal costs go by the lowest names.
+
+    Each cluster remembers its cheapest partner, so a merge rescans only the rows that it affects.
+    """
+    largest = np.finfo(float).max
+    state = Clusters(clusters.names, *(values.astype(float) for values in clusters[1:]))
+    with np.errstate(over="ignore", invalid="ignore"):
+        costs = np.fmin(summary_costs(state, state, linkage) if costs is None else costs, largest)
+        np.fill_diagonal(costs, np.inf)
+        gone = np.zeros(len(costs), bool)
+        partner, cheapest = costs.argmin(axis=1), costs.min(axis=1)
+
+        count = max(len(costs) - remaining, 0)
+        merges = Merges(np.empty(count, np.intp), np.empty(count, np.intp), np.empty(count), np.empty(count))
+        for step in range(count):
+            a = cheapest.argmin()
+            b = partner[a]
+            merges.a[step], merges.b[step], merges.costs[step] = a, b, cheapest[a]
+            row = np.fmin(_absorb(state, costs, a, b, linkage), largest)
+            merges.sizes[step] = state.sizes[a]
+
+            gone[b] = True
+            row[gone] = row[a] = costs[:, b] = cheapest[b] = np.inf
+            costs[a] = costs[:, a] = row
+            stale = np.flatnonzero(((partner == a) | (partner == b)) & (row > cheapest))
+            partner[(row < cheapest) | ((row == cheapest) & (partner > a))] = a
+            np.minimum(cheapest, row, out=cheapest)
+            partner[stale] = costs[stale].argmin(axis=1)
+            cheapest[stale] = costs[stale, partner[stale]]
+    # These linkages never get cheaper; this removes dips in the last digit.
+    return merges._replace(costs=np.maximum.accumulate(merges.costs))
+
+
+def _absorb(state: Clusters, costs: np.ndarray, a: int, b: int, linkage: str) -> np.ndarray:
+    """Make cluster ``a`` the union of ``a`` and ``b``, and give its cost against every cluster."""
+    size = state.sizes[a]
+    state.sizes[a] += state.sizes[b]
+    share = state.sizes[b] / state.sizes[a]
+    if linkage == "single":
+        return np.minimum(costs[a], costs[b])
+    if linkage == "complete":
+        return np.maximum(costs[a], costs[b])
+    if linkage == "average":
+        return costs[a] + (costs[b] - costs[a]) * share
+    gap = state.means[b] - state.means[a]
+    state.errors[a] += state.errors[b] + size * share * (gap @ gap)
+    state.means[a] += gap * share
+    return summary_costs(state.take(slice(a, a + 1)), state, linkage)[0]

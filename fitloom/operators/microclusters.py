@@ -1,0 +1,118 @@
+"""Approximate agglomerative clustering of a whole table, through a summary of bounded size.
+
+One pass reduces the points to the occupied cells of the finest grid that has at most ``MAX_CELLS`` of
+them, each with its size, mean and squared error (after Zhang, Ramakrishnan and Livny, 1996). The
+cells are merged exactly, and every point takes the cluster of its cell. With no more distinct
+positions than cells, nothing is approximated.
+"""
+
+from __future__ import annotations
+
+import bisect
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators.blocks import spread, sum_over_tasks, total
+from fitloom.operators.bounded import small_frame
+from fitloom.operators.hierarchy import cut_labels
+from fitloom.operators.kmeans import nearest
+from fitloom.operators.linkage import Clusters, check_linkage
+
+MAX_CELLS = 2000
+_LEVELS = range(-1000, 1023)
+_WHOLE = 2.0**52
+_POLISH_STEPS = 100
+
+
+@dataclass(frozen=True)
+class GridSummary:
+    """The occupied cells of side ``2 ** level``, with their ``corners`` as complex numbers.
+
+    The grids are nested, so summaries can be added, and the sum does not depend on partitioning.
+    """
+
+    max_cells: int
+    level: int
+    corners: np.ndarray
+    cells: Clusters
+
+    @staticmethod
+    def of(max_cells: int, lowest_level: int, corners: np.ndarray, cells: Clusters) -> GridSummary:
+        """Coarsen cells, or points, just enough."""
+        levels = range(lowest_level, _LEVELS.stop)
+
+        def fits(level: int) -> bool:
+            return len(np.unique(_snap(corners, level), sorted=False)) <= max_cells
+
+        level = lowest_level if fits(lowest_level) else levels[bisect.bisect_left(levels[:-1], True, key=fits)]
+        snapped, groups = np.unique(_snap(corners, level), return_inverse=True)
+        return GridSummary(max_cells, level, snapped, cells.pooled(groups))
+
+    def __add__(self, other: GridSummary) -> GridSummary:
+        cells = Clusters(*map(np.concatenate, zip(self.cells, other.cells)))
+        corners = np.concatenate([self.corners, other.corners])
+        return GridSummary.of(self.max_cells, max(self.level, other.level), corners, cells)
+
+
+def summarise(points: DataFrame) -> GridSummary | None:
+    """The grid summary of finite ``(point_id, x, y)``; None if there are no points."""
+    max_cells = MAX_CELLS
+
+    def of_batch(batch: pa.RecordBatch) -> GridSummary:
+        ids, x, y = (column.to_numpy() for column in batch.columns)
+        return GridSummary(max_cells, _LEVELS.start, x + 1j * y, Clusters.of_points(ids, np.column_stack([x, y])))
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> GridSummary | None:
+        summary = total(map(of_batch, batches))
+        return summary and GridSummary.of(max_cells, summary.level, summary.corners, summary.cells)
+
+    return sum_over_tasks(spread(points.select("point_id", "x", "y"), "point_id"), of_task)
+
+
+def agglomerate(points: DataFrame, k: int, linkages: Sequence[str]) -> DataFrame:
+    """Add a column ``<linkage>_cluster`` per linkage: at most ``k`` clusters, from 0 by lowest point id."""
+    for linkage in linkages:
+        check_linkage(linkage)
+    summary = summarise(points)
+    if summary is None:
+        return points.withColumns({f"{linkage}_cluster": F.lit(None).cast("int") for linkage in linkages})
+
+    order = np.argsort(summary.cells.names)
+    cells, corners = summary.cells.take(order), summary.corners[order]
+    labels = [cut_labels(cells, k, linkage) for linkage in linkages]
+    if cells.errors.any():
+        labels = [_polish(cells, cut) if linkage == "ward" else cut for linkage, cut in zip(linkages, labels)]
+
+    names = [f"{linkage}_cluster" for linkage in linkages]
+    rows = zip(*(values.tolist() for values in (corners.real, corners.imag, *labels)))
+    lookup = small_frame(points.sparkSession, rows, "_x double, _y double, " + ", ".join(f"{n} int" for n in names))
+    placed = points.withColumns({f"_{axis}": _corner(F.col(axis), summary.level) for axis in "xy"})
+    # The lookup has at most MAX_CELLS rows.
+    return placed.join(F.broadcast(lookup), ["_x", "_y"]).select(*points.columns, *names)
+
+
+def _polish(cells: Clusters, labels: np.ndarray) -> np.ndarray:
+    """Move cells to their nearest cluster mean, which wins back squared error that the grid has cost."""
+    for _ in range(_POLISH_STEPS):
+        moved = nearest(cells.means, cells.pooled(labels).means)[0]
+        if np.array_equal(moved, labels) or len(np.unique(moved)) <= labels.max():
+            break
+        labels = moved
+    return np.argsort(np.argsort(cells.pooled(labels).names))[labels]
+
+
+def _snap(positions: np.ndarray, level: int) -> np.ndarray:
+    values, side = positions.view(float), 2.0**level
+    with np.errstate(over="ignore"):
+        cells = values / side
+    return (np.where(np.abs(cells) < _WHOLE, np.floor(cells) * side, values) + 0.0).view(complex)
+
+
+def _corner(value: Column, level: int) -> Column:
+    cell = value / 2.0**level
+    return F.when(F.abs(cell) < _WHOLE, F.floor(cell) * 2.0**level).otherwise(value)

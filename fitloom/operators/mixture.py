@@ -1,0 +1,163 @@
+"""Full-covariance Gaussian mixtures, fitted by expectation-maximisation at one pass per step."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import add
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.functions.vectors import argmax_class
+from fitloom.operators.blocks import Blocks, matrix_of, sum_over_tasks, total
+from fitloom.operators.kmeans import Points, nearest
+from fitloom.operators.moments import Moments
+
+RIDGE = 1e-6
+MAX_STEPS = 100
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """Weights, means and covariances of the components. No variance is taken as below ``floor``."""
+
+    weights: np.ndarray
+    means: np.ndarray
+    covariances: np.ndarray
+    floor: float = np.finfo(float).tiny
+
+    @staticmethod
+    def around(means: np.ndarray, spread: Moments) -> Mixture | None:
+        """Equal components that all have the points' sample covariance; None if that is singular."""
+        variances = np.diag(spread.scatter)
+        if not np.isfinite(spread.scatter).all() or (variances <= 0).any():
+            return None
+        deviations = np.sqrt(variances)
+        if np.linalg.eigvalsh(spread.scatter / np.outer(deviations, deviations))[0] <= 1e-13:
+            return None
+        k = len(means)
+        return Mixture(np.full(k, 1 / k), means, np.array([spread.sample_covariance] * k))
+
+    def refitted(self, moments: Sequence[Moments | None]) -> Mixture:
+        """The mixture with these moments and a ridge. A component without mass keeps its place at weight 0."""
+        masses = np.array([0.0 if part is None else part.mass for part in moments])
+        means, covariances = self.means.copy(), self.covariances.copy()
+        for number, part in enumerate(moments):
+            if part is not None:
+                means[number], covariances[number] = part.mean, part.covariance + RIDGE * np.eye(len(part.mean))
+        return Mixture(masses / masses.sum(), means, covariances, RIDGE)
+
+    @cached_property
+    def _whitening(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per component, the map to a standard normal and the log of its weighted density at the mean."""
+        variances, axes = np.linalg.eigh(self.covariances)
+        variances = np.maximum(variances, self.floor)
+        with np.errstate(divide="ignore"):
+            peaks = np.log(self.weights) - np.log(2 * np.pi * variances).sum(axis=1) / 2
+        return axes / np.sqrt(variances)[:, None, :], peaks
+
+    def log_densities(self, vectors: np.ndarray) -> np.ndarray:
+        """The log of weight times density, with one row per component and one column per vector."""
+        maps, peaks = self._whitening
+        squared = [np.square(whiten.T @ (vectors - mean).T).sum(axis=0) for whiten, mean in zip(maps, self.means)]
+        return peaks[:, None] - np.array(squared) / 2
+
+    def log_density_columns(self, columns: Sequence[str]) -> list[Column]:
+        """:meth:`log_densities` as one expression per component, over a few coordinate columns."""
+        logs = []
+        for mean, whiten, peak in zip(self.means, *self._whitening):
+            gaps = [F.col(name) - centre for name, centre in zip(columns, mean.tolist())]
+            along = [reduce(add, (gap * factor for gap, factor in zip(gaps, axis))) for axis in whiten.T.tolist()]
+            logs.append(float(peak) - reduce(add, (value * value for value in along)) / 2)
+        return logs
+
+    def likeliest(self, columns: Sequence[str]) -> Column:
+        """The first component with the largest weighted density."""
+        return argmax_class(F.array(*self.log_density_columns(columns)))
+
+    def score(self, points: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add the likeliest ``component``, ``log_density`` and ``responsibilities``; none can underflow."""
+        logs = {f"_log_{number}": log for number, log in enumerate(self.log_density_columns(columns))}
+        top = F.array_max(F.array(*logs))
+        odds = {f"_odds_{number}": F.exp(F.col(name) - F.col("_top")) for number, name in enumerate(logs)}
+        staged = points.withColumns(logs).withColumn("_top", top).withColumns(odds)
+        summed = reduce(add, map(F.col, odds))
+        return staged.select(
+            *points.columns,
+            argmax_class(F.array(*logs)).alias("component"),
+            (F.col("_top") + F.log(summed)).alias("log_density"),
+            F.array(*(F.col(name) / summed for name in odds)).alias("responsibilities"),
+        )
+
+
+class Expectation(NamedTuple):
+    """What one pass finds under a mixture: soft moments, hard cluster sizes and the log-likelihood."""
+
+    moments: list[Moments | None]
+    sizes: np.ndarray
+    log_likelihood: float
+
+
+class MixtureFit(NamedTuple):
+    """A fitted mixture, with the sizes and log-likelihood of that final model."""
+
+    mixture: Mixture
+    steps: int
+    sizes: np.ndarray
+    log_likelihood: float
+
+
+def expectation(blocks: Blocks, mixture: Mixture) -> Expectation:
+    """Weigh every cached point by its responsibilities."""
+    return Expectation(*blocks.aggregate(lambda block, sent: _expect(block.vectors, sent), mixture))
+
+
+def expectation_of_rows(points: DataFrame, vector: Column, mixture: Mixture) -> Expectation:
+    """The same for a single pass, which is not worth a cache."""
+    vectors = points.select(vector.alias("vector"))
+    return Expectation(*sum_over_tasks(vectors, lambda found: total(_expect(matrix_of(b[0]), mixture) for b in found)))
+
+
+def _expect(vectors: np.ndarray, mixture: Mixture) -> tuple:
+    logs = mixture.log_densities(vectors)
+    top = logs.max(axis=0)
+    odds = np.exp(logs - top)
+    summed = odds.sum(axis=0)
+    moments = [Moments.of(vectors, responsibilities) for responsibilities in odds / summed]
+    return moments, np.bincount(logs.argmax(axis=0), minlength=len(logs)), float((top + np.log(summed)).sum())
+
+
+def fit_from_means(blocks: Blocks, means: np.ndarray, tolerance: float = 1e-4) -> MixtureFit | None:
+    """Fit from equal, broad components at ``means``, until the total log-likelihood settles."""
+    start = Mixture.around(means, blocks.aggregate(lambda block, _: Moments.of(block.vectors)))
+    return None if start is None else fit_mixture(blocks, start, tolerance)
+
+
+def fit_from_clusters(blocks: Blocks, centres: np.ndarray, tolerance_per_point: float = 1e-3) -> MixtureFit:
+    """Fit from the share, mean and covariance of the points nearest to each centre."""
+
+    def cluster_moments(block: Points, _: None) -> list[Moments | None]:
+        labels = nearest(block.vectors, centres)[0]
+        return [Moments.of(block.vectors[labels == number]) for number in range(len(centres))]
+
+    moments = blocks.aggregate(cluster_moments)
+    k, dimensions = centres.shape
+    start = Mixture(np.zeros(k), centres, np.array([RIDGE * np.eye(dimensions)] * k)).refitted(moments)
+    return fit_mixture(blocks, start, tolerance_per_point * sum(part.mass for part in moments if part))
+
+
+def fit_mixture(blocks: Blocks, start: Mixture, tolerance: float, max_steps: int = MAX_STEPS) -> MixtureFit:
+    """Step until two successive steps' total log-likelihoods differ by less than ``tolerance``."""
+    mixture, found = start, expectation(blocks, start)
+    steps, previous = 0, -np.inf
+    while steps < max_steps:
+        mixture = mixture.refitted(found.moments)
+        found, steps = expectation(blocks, mixture), steps + 1
+        if abs(found.log_likelihood - previous) < tolerance:
+            break
+        previous = found.log_likelihood
+    return MixtureFit(mixture, steps, found.sizes, found.log_likelihood)

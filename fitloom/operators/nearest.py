@@ -1,0 +1,141 @@
+"""An exact nearest-neighbour join in a plane, for tables of centres that grow with the data."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fitloom.functions.numeric import uniform_hash
+from fitloom.operators.blocks import map_batches
+from fitloom.operators.grid import bounding_box
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.ranking import first_rows
+from fitloom.storage import materialize, materialize_counted
+
+BROADCAST_CENTRES = 200_000
+TILE_CENTRES = 4096
+TASK_POINTS = 500_000
+_DIRECT_PAIRS = 1 << 15
+
+
+def nearest_centre(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add to ``(point_id, x, y, ...)`` the closest ``centre_id`` of ``(centre_id, x, y)`` and its ``distance``.
+
+    The lowest id wins ties. Up to ``BROADCAST_CENTRES`` centres are broadcast, and the points are not
+    shuffled. More centres are cut into tiles around a few of their own number. The nearest of those
+    few bounds a point's distance, and the point visits only the tiles within that bound.
+    """
+    centres, count = materialize_counted(centres.groupBy("x", "y").agg(F.min("centre_id").alias("centre_id")))
+    if count <= BROADCAST_CENTRES:
+        return _against_broadcast(points, centres)
+
+    tile_count = min(BROADCAST_CENTRES, count // TILE_CENTRES + 1)
+    pivots = materialize(centres.orderBy(uniform_hash(0, "centre_id")).limit(tile_count))
+    members = _against_broadcast(centres.withColumnRenamed("centre_id", "member"), pivots)
+    tiled = materialize(members.selectExpr("centre_id AS tile", "member AS centre_id", "x", "y"))
+    visits = materialize(_visits(_against_broadcast(points, pivots), tiled.groupBy("tile").agg(*bounding_box())))
+
+    # A tile with many visitors is copied into several lanes, each with a share of them.
+    lanes = materialize(visits.groupBy("tile").agg(F.ceil(F.count("*") / TASK_POINTS).alias("lanes")))
+    asking = lookup_join(visits, lanes, "tile").withColumn("lane", F.pmod(F.xxhash64("point_id"), F.col("lanes")))
+    offered = lookup_join(tiled, lanes, "tile").withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+    columns = points.columns
+    grouped = asking.groupBy("tile", "lane").cogroup(offered.groupBy("tile", "lane"))
+    found = grouped.applyInArrow(lambda asked, tile: _with_nearest(asked.select(columns), tile), _schema(points))
+    return first_rows(found, ["point_id"], ["distance", "centre_id"]).select(*found.columns)
+
+
+def _schema(points: DataFrame) -> StructType:
+    return StructType([*points.schema]).add("centre_id", "long").add("distance", "double")
+
+
+def _against_broadcast(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """The join for centres that the caller knows to number at most ``BROADCAST_CENTRES``."""
+    shared = points.sparkSession.sparkContext.broadcast(centres.toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if len(shared.value):
+            for table in _gathered(batches, len(shared.value)):
+                yield from _with_nearest(table, shared.value).to_batches()
+
+    return map_batches(points, search, _schema(points))
+
+
+def _visits(bounded: DataFrame, boxes: DataFrame) -> DataFrame:
+    """One row per point and ``tile`` whose box lies within the point's ``distance``; there is a box per pivot."""
+    shared = bounded.sparkSession.sparkContext.broadcast(boxes.toArrow())
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        low, high = _positions(shared.value, "x0", "y0"), _positions(shared.value, "x1", "y1")
+        for table in _gathered(batches, len(low)):
+            queries, reach = _positions(table), table["distance"].to_numpy()
+            for rows, tiles in _candidates(queries, low, high, reach):
+                at = queries[rows, None]
+                row, tile = np.nonzero(_gap(at, at, low[tiles], high[tiles]) <= reach[rows, None])
+                visitors = table.drop_columns(["centre_id", "distance"]).take(rows[row])
+                yield from visitors.append_column("tile", shared.value["tile"].take(tiles[tile])).to_batches()
+
+    return map_batches(bounded, route, bounded.drop("centre_id", "distance").schema.add("tile", "long"))
+
+
+def _with_nearest(points: pa.Table, centres: pa.Table) -> pa.Table:
+    centres = centres.sort_by("centre_id")
+    queries, targets = _positions(points), _positions(centres)
+    winners, distances = np.zeros(len(queries), np.intp), np.zeros(len(queries))
+    for rows, candidates in _candidates(queries, targets, targets):
+        measured = _length(queries[rows, None] - targets[candidates])
+        winners[rows], distances[rows] = candidates[measured.argmin(axis=1)], measured.min(axis=1)
+    named = points.append_column("centre_id", centres["centre_id"].take(winners))
+    return named.append_column("distance", pa.array(distances))
+
+
+def _candidates(
+    queries: np.ndarray, low: np.ndarray, high: np.ndarray, reach: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve the queries until each part has few boxes that can be nearest, or within ``reach``."""
+    pending = [(np.arange(len(queries)), np.arange(len(low)))] if len(queries) else []
+    while pending:
+        rows, boxes = pending.pop()
+        part = queries[rows]
+        least, most = part.min(axis=0), part.max(axis=0)
+        if reach is None:
+            bound = _length(np.maximum(most - low[boxes], high[boxes] - least)).min()
+        else:
+            bound = reach[rows].max()
+        boxes = boxes[_gap(least, most, low[boxes], high[boxes]) <= bound]
+        if len(rows) == 1 or len(rows) * len(boxes) <= _DIRECT_PAIRS:
+            yield rows, boxes
+        else:
+            half = len(rows) // 2
+            rows = rows[np.argpartition(part[:, np.argmax(most - least)], half)]
+            pending += [(rows[:half], boxes), (rows[half:], boxes)]
+
+
+def _gap(low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.ndarray) -> np.ndarray:
+    return _length(np.maximum(np.maximum(low_b - high_a, low_a - high_b), 0))
+
+
+def _length(offsets: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return np.sqrt(np.square(offsets[..., 0]) + np.square(offsets[..., 1]))
+
+
+def _positions(table: pa.Table, x: str = "x", y: str = "y") -> np.ndarray:
+    return np.column_stack([table[x].to_numpy(), table[y].to_numpy()])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of at least ``rows`` rows, so that sifting the centres is paid for by enough points."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()

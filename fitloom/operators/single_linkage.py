@@ -1,0 +1,256 @@
+"""Exact single-linkage clustering of any number of points in a plane.
+
+Only the last few merges decide the result, so the spanning tree is never built. Ever finer grids
+bracket the distance at which ``k`` clusters remain. Everything much closer is merged by grid
+adjacency into *pieces*, and exact distances are measured only between nearby pieces.
+"""
+
+from __future__ import annotations
+
+import bisect
+import heapq
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from fitloom.operators.blocks import map_groups
+from fitloom.operators.components import connected_components, lowest_connected
+from fitloom.operators.grid import CellIndex, bounding_box, cell_of, cells_within, distinct_sites, length_of
+from fitloom.operators.groups import split_by_size
+from fitloom.operators.joins import lookup_join, star_join
+from fitloom.operators.ranking import first_rows, with_position
+from fitloom.operators.reshape import union_all
+from fitloom.storage import materialize, materialize_measured
+
+TASK_EDGES = 1_000_000
+_LEVELS_PER_PASS = 12
+_LOWEST_LEVEL = -1000
+# Pieces are made two levels below the coarsest grid that has k groups of adjacent cells. In their
+# cells, the last merge is longer than 4, a merge inside a piece is shorter than 2 * sqrt(2), and all
+# needed merges are shorter than 16 * sqrt(2), the reach of adjacency in a grid with too few groups.
+_PIECE_LEVELS = 2
+_REACH = 23
+_EDGE_ORDER = ["distance", "low", "high"]
+
+
+def single_linkage(points: DataFrame, k: int, ties_by_name: bool = False) -> DataFrame:
+    """Name every finite point ``(layer, point_id, x, y)`` by the lowest id in its cluster (``name``).
+
+    Each layer is cut into ``k`` clusters; a layer with fewer points gives no rows. Of equally distant
+    pairs, that with the lowest point ids merges first, or with ``ties_by_name`` that whose clusters
+    have the lowest names.
+    """
+    points = points.select("layer", "point_id", "x", "y")
+    sites = materialize(distinct_sites(points))
+    sizes = sites.groupBy("layer").agg(F.count("*").alias("n_sites"), F.sum("weight").alias("n"), *bounding_box())
+    layers, found = materialize_measured(
+        sizes.where(F.col("n") >= k), few=F.bool_or(F.col("n_sites") <= k), many=F.bool_or(F.col("n_sites") > k)
+    )
+    named = [points.selectExpr("layer", "point_id", "point_id AS name").limit(0)]
+    if found["few"]:
+        named.append(_name_by_position(points, sites, layers.where(F.col("n_sites") <= k), k))
+    if found["many"]:
+        cells, levels = _piece_cells(sites, layers.where(F.col("n_sites") > k), k)
+        links = _shortest_links(_piece_distances(sites, cells, levels, k), ties_by_name)
+        clusters = connected_components(links, ["layer"]).withColumnRenamed("node", "piece")
+        names = lookup_join(cells, clusters, ["layer", "piece"], "left")
+        names = materialize(names.selectExpr("layer", "cx", "cy", "coalesce(component, piece) AS name"))
+        labelled = lookup_join(_in_cells(points, levels), names, ["layer", "cx", "cy"])
+        named.append(labelled.select("layer", "point_id", "name"))
+    return union_all(named)
+
+
+def _name_by_position(points: DataFrame, sites: DataFrame, layers: DataFrame, k: int) -> DataFrame:
+    """With at most ``k`` positions each is a cluster, and the copies that would merge last stay alone."""
+    few = lookup_join(points, layers.select("layer", "n_sites"), "layer")
+    placed = lookup_join(few, sites, ["layer", "x", "y"])
+    from_end = F.row_number().over(Window.partitionBy("layer").orderBy(F.desc("site"), F.desc("point_id")))
+    last = placed.where("point_id != site").withColumn("from_end", from_end).where(F.col("from_end") <= k)
+    alone = materialize(last.where(f"from_end <= {k} - n_sites").selectExpr("layer", "point_id", "true AS alone"))
+    marked = lookup_join(placed, alone, ["layer", "point_id"], "left")
+    return marked.selectExpr("layer", "point_id", "if(alone, point_id, site) AS name")
+
+
+def _in_cells(rows: DataFrame, levels: DataFrame) -> DataFrame:
+    """Scale ``x`` and ``y`` to the cells of side ``2 ** level`` of their layer, and add ``cx`` and ``cy``."""
+    scaled = lookup_join(rows, levels.selectExpr("layer", "level", "pow(2, -level) AS scale"), "layer")
+    scaled = scaled.withColumns({axis: F.col(axis) * F.col("scale") for axis in "xy"}).drop("scale")
+    return scaled.selectExpr("*", f"{cell_of('x')} AS cx", f"{cell_of('y')} AS cy")
+
+
+def _piece_cells(sites: DataFrame, layers: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Each layer's occupied cells with their ``piece``, and the layer's ``level`` and ``n_pieces``."""
+    half_span = "greatest(x1 / 2 - x0 / 2, y1 / 2 - y0 / 2, 1e-320)"
+    searching = layers.selectExpr("layer", f"int(ceil(log2({half_span}))) + 2 - {_LEVELS_PER_PASS} AS level")
+    cells, levels = [], []
+    while True:
+        pyramid = _adjacent_groups(_in_cells(sites, searching))
+        span = F.expr("greatest(max(x1) - min(x0), max(y1) - min(y0), 1e-320) AS span")
+        pieces = pyramid.groupBy("layer", "level", "piece").agg(span)
+        grids = pieces.groupBy("layer", "level").agg(F.count("*").alias("n_pieces"), F.max("span").alias("span"))
+        # No grid coarser than the widest piece can split one, so the next pass starts there.
+        verdicts = grids.groupBy("layer").agg(
+            F.expr(f"max(if(n_pieces >= {k}, level, null)) AS enough"),
+            F.expr("min(level) AS finest"),
+            F.expr("min(level) + int(least(0, ceil(log2(min_by(span, level))))) AS unsplit"),
+            F.expr("map_from_entries(collect_list(struct(level, n_pieces))) AS counts"),
+        )
+        verdicts, state = materialize_measured(
+            verdicts.selectExpr("*", f"coalesce(enough - {_PIECE_LEVELS} >= finest, false) AS settled"),
+            settled=F.bool_and("settled"),
+            lowest=F.min(F.when(~F.col("settled"), F.col("finest"))),
+        )
+        level = f"enough - {_PIECE_LEVELS}"
+        levels.append(verdicts.where("settled").selectExpr("layer", f"{level} AS level", f"counts[{level}] AS n_pieces"))
+        cells.append(lookup_join(pyramid, levels[-1], ["layer", "level"], "left_semi"))
+        if state["settled"]:
+            return union_all(cells), union_all(levels)
+        if state["lowest"] < _LOWEST_LEVEL:
+            raise ValueError("the points lie too close together to be told apart")
+        top = f"coalesce(enough, unsplit) + 1 - {_LEVELS_PER_PASS}"
+        searching = verdicts.where("NOT settled").selectExpr("layer", f"{top} AS level")
+
+
+def _adjacent_groups(placed: DataFrame) -> DataFrame:
+    """The occupied cells of the given level and the coarser ones, each with its group of adjacent cells."""
+    finest = placed.groupBy("layer", "level", "cx", "cy").agg(F.min("site").alias("node"), F.count("*").alias("size"), *bounding_box())
+    box = [f"{edge} / pow(2, up) AS {edge}" for edge in ("x0", "x1", "y0", "y1")]
+    raised = finest.selectExpr("*", f"explode(sequence(0, {_LEVELS_PER_PASS - 1})) AS up")
+    raised = raised.selectExpr("layer", "level + up AS level", "node", "size", *box)
+    merged = [F.expr(f"{pick}({name}) AS {name}") for pick, name in zip(["min", "max"] * 2, ("x0", "x1", "y0", "y1"))]
+    keys = ["layer", "level", "cx", "cy"]
+    coarse = raised.selectExpr("*", f"{cell_of('x0')} AS cx", f"{cell_of('y0')} AS cy").groupBy(*keys)
+    cells = materialize(coarse.agg(F.min("node").alias("node"), F.sum("size").alias("size"), *merged))
+
+    steps = "inline(array(struct(0, 0), struct(0, 1), struct(1, -1), struct(1, 0), struct(1, 1))) AS (dx, dy)"
+    beside = cells.selectExpr("*", steps).selectExpr("layer", "level", "cx + dx AS cx", "cy + dy AS cy", "node AS a")
+    groups = connected_components(beside.join(cells.withColumnRenamed("node", "b"), keys), ["layer", "level"])
+    return materialize(cells.join(groups.withColumnRenamed("component", "piece"), ["layer", "level", "node"]))
+
+
+def _piece_distances(sites: DataFrame, cells: DataFrame, levels: DataFrame, k: int) -> DataFrame:
+    """The closest two sites of every two pieces ``a < b`` within reach, and the merges still ``needed``."""
+    pair = ["layer", "a", "b"]
+
+    def contenders(bounds: DataFrame) -> DataFrame:
+        best = materialize(bounds.groupBy(*pair).agg(F.min("far").alias("best")))
+        kept = lookup_join(bounds, best, pair).where("near <= best")
+        return kept.withColumn("radius", F.least("radius", "best")).drop("best")
+
+    asks = contenders(materialize(_cell_pairs(cells).withColumn("radius", F.lit(float(_REACH)))))
+    asks = materialize(asks.drop("near", "far"))
+    placed = _in_cells(sites, levels)
+    wanted = asks.selectExpr("layer", "to_cx AS cx", "to_cy AS cy")
+    targets = lookup_join(placed, wanted.distinct(), ["layer", "cx", "cy"], "left_semi")
+    index = CellIndex(targets.selectExpr("layer", "x", "y", "site", "weight", "0d AS radius"))
+
+    queries = lookup_join(placed, asks, ["layer", "cx", "cy"])
+    met = index.inside(queries.selectExpr(*pair, "x", "y", "site", "radius", "to_cx AS cx", "to_cy AS cy"), contenders)
+    distance = length_of("x - site_x", "y - site_y")
+    close = met.selectExpr(*pair, "x", "y", "site", "radius", "inline(sites)").where(f"{distance} <= radius")
+    ends = ["least(site, site_id) AS low", "greatest(site, site_id) AS high"]
+    closest = first_rows(close.selectExpr(*pair, f"{distance} AS distance", *ends), pair, _EDGE_ORDER)
+    return lookup_join(closest, levels.selectExpr("layer", f"n_pieces - {k} AS needed"), "layer")
+
+
+def _cell_pairs(cells: DataFrame) -> DataFrame:
+    """Cells of different pieces within reach, from the emptier ``(cx, cy)`` to ``(to_cx, to_cy)``."""
+    cell, side = "struct(piece, size, cx, cy, x0, x1, y0, y1)", 8
+    x, y, reach = f"x0 / {side}", f"y0 / {side}", f"{_REACH + 1} / {side}"
+    first = cells.selectExpr("layer", f"{cell} AS p", f"{cell_of(x)} AS gx", f"{cells_within(y, y, reach)} AS gy")
+    second = cells.selectExpr("layer", f"{cell} AS q", f"{cells_within(x, x, reach)} AS gx", f"{cell_of(y)} AS gy")
+    near = length_of("greatest(p.x0 - q.x1, q.x0 - p.x1, 0d)", "greatest(p.y0 - q.y1, q.y0 - p.y1, 0d)")
+    far = length_of("greatest(p.x1 - q.x0, q.x1 - p.x0)", "greatest(p.y1 - q.y0, q.y1 - p.y0)")
+    pairs = first.join(second, ["layer", "gx", "gy"]).where(f"p.piece < q.piece AND {near} <= {_REACH}")
+    return pairs.selectExpr(
+        "layer",
+        "p.piece AS a",
+        "q.piece AS b",
+        f"{near} AS near",
+        f"{far} AS far",
+        *(f"if(p.size <= q.size, p.{axis}, q.{axis}) AS {axis}" for axis in ("cx", "cy")),
+        *(f"if(p.size <= q.size, q.{axis}, p.{axis}) AS to_{axis}" for axis in ("cx", "cy")),
+    )
+
+
+def _shortest_links(edges: DataFrame, ties_by_name: bool) -> DataFrame:
+    """The links ``(layer, a, b)`` that make exactly the ``needed`` merges when taken shortest first.
+
+    While a layer has too many edges for one task, its shorter half is tried. If that merges too much,
+    the longer half is dropped; otherwise it is accepted and the longer half is contracted along it.
+    """
+    schema = edges.select("layer", "a", "b").schema
+    links = []
+    while True:
+        few, many = split_by_size(materialize(edges), ["layer"], TASK_EDGES)
+        links.append(map_groups(few, ["layer"], partial(_link_in_memory, ties_by_name=ties_by_name), schema))
+        if many is None:
+            return union_all(links)
+
+        halved = materialize(_mark_shorter_half(many))
+        merged = connected_components(halved.where("short"), ["layer"]).where("node != component")
+        merges = materialize(merged.groupBy("layer").agg(F.count("*").alias("merges")))
+        tried = lookup_join(halved, merges, "layer")
+        accepted = materialize(tried.where("merges <= needed").select("layer").distinct())
+        links.append(lookup_join(merged, accepted, "layer").selectExpr("layer", "component AS a", "node AS b"))
+
+        renames = [(merged.selectExpr("layer", f"node AS {end}", f"component AS new_{end}"), ["layer", end]) for end in "ab"]
+        longer = star_join(tried.where("merges < needed AND NOT short"), renames)
+        a, b = "coalesce(new_a, a)", "coalesce(new_b, b)"
+        contracted = longer.where(f"{a} != {b}").selectExpr(
+            "layer", f"least({a}, {b}) AS a", f"greatest({a}, {b}) AS b", *_EDGE_ORDER, "needed - merges AS needed"
+        )
+        shorter = tried.where("merges > needed AND short").select(*contracted.columns)
+        edges = shorter.unionByName(first_rows(contracted, ["layer", "a", "b"], _EDGE_ORDER))
+
+
+def _mark_shorter_half(edges: DataFrame) -> DataFrame:
+    """Mark as ``short`` the edges below the median distance; equal edges part only if half are equal."""
+    ranked = with_position(edges, _EDGE_ORDER, by=["layer"])
+    sizes = ranked.groupBy("layer").agg(F.expr("count(*) div 2 AS middle"), F.min("distance").alias("least"))
+    ranked = materialize(lookup_join(ranked, materialize(sizes), "layer"))
+    medians = materialize(ranked.where("position = middle").selectExpr("layer", "distance AS median"))
+    short = F.expr("if(median = least, position <= middle, distance < median)")
+    return lookup_join(ranked, medians, "layer").select(*edges.columns, short.alias("short"))
+
+
+def _link_in_memory(table: pa.Table, ties_by_name: bool) -> pa.Table:
+    table = table.sort_by([(name, "ascending") for name in _EDGE_ORDER])
+    nodes, (a, b) = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
+    own, needed = np.arange(len(nodes)), table["needed"][0].as_py()
+
+    def roots_after(count: int) -> np.ndarray:
+        return lowest_connected(len(nodes), a[:count], b[:count])
+
+    taken = bisect.bisect_left(range(len(table)), needed, key=lambda count: (roots_after(count) != own).sum())
+    roots = roots_after(taken)
+    if ties_by_name and taken:
+        distances = table["distance"].to_numpy()
+        tied = np.flatnonzero(distances == distances[taken - 1])
+        roots = roots_after(tied[0])
+        merges = _merges_by_name(roots[a[tied]].tolist(), roots[b[tied]].tolist())
+        for keeper, absorbed in islice(merges, needed - int((roots != own).sum())):
+            roots[absorbed] = keeper
+    return pa.table({"layer": table["layer"].take(np.zeros_like(own)), "a": nodes[roots], "b": nodes})
+
+
+def _merges_by_name(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
+    """Along equally long edges, the lowest-named cluster keeps absorbing its lowest-named neighbour."""
+    neighbours = defaultdict(list)
+    for one, other in zip(a + b, b + a):
+        neighbours[one].append(other)
+    for keeper in sorted(neighbours):
+        frontier = [keeper]
+        while frontier:
+            node = heapq.heappop(frontier)
+            if node in neighbours:
+                if node != keeper:
+                    yield keeper, node
+                for neighbour in neighbours.pop(node):
+                    heapq.heappush(frontier, neighbour)

@@ -1,0 +1,154 @@
+"""Arrays with one row per feature slot: weights, gradients, singular vectors.
+
+With one-hot ids the number of slots grows with the data. An array within ``BROADCAST_BYTES`` is held
+by the application and broadcast for each pass. A larger one stays on the cluster, cut into shards of
+consecutive slots. Both kinds have the same methods, so a fit is written once for either.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.operators import blocks
+from fitloom.operators.blocks import PARCELS, map_batches, open_parcels, pack_parcels
+from fitloom.operators.reshape import tagged_union
+from fitloom.storage import checkpoint
+
+BROADCAST_BYTES = 384 << 20
+SHARD_BYTES = 8 << 20
+
+
+@dataclass(frozen=True)
+class HeldSlots:
+    """The whole array, in memory."""
+
+    values: np.ndarray
+
+    def map(self, function: Callable[..., np.ndarray], *others: HeldSlots) -> HeldSlots:
+        """A new array from ``function`` of the same slots of this array and the others."""
+        return HeldSlots(self.total(function, *others))
+
+    def total(self, function: Callable[..., Any], *others: HeldSlots) -> Any:
+        """The sum, over all shards, of a small result of the same slots of this array and the others."""
+        return function(self.values, *(other.values for other in others))
+
+    def like(self, fill: Callable[[np.ndarray], np.ndarray]) -> HeldSlots:
+        """An array that is cut like this one, with the rows that ``fill`` gives for some slot numbers."""
+        return HeldSlots(fill(np.arange(len(self.values))))
+
+    def by_slot(self, spark: SparkSession) -> DataFrame:
+        """An array of one number per slot as a table ``(slot, value)``."""
+        return spark.createDataFrame(pa.table({"slot": np.arange(len(self.values)), "value": self.values}))
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The array as a table ``(shard, array)`` of NumPy files, for saving."""
+        return spark.createDataFrame(pa.table({"shard": [0], "array": [_to_bytes(self.values)]}))
+
+    def from_frame(self, saved: DataFrame) -> HeldSlots:
+        """The saved form of an array of this shape."""
+        values = _from_bytes(saved.select("array").first()[0])
+        if values.shape != self.values.shape:
+            raise ValueError(f"the saved array has shape {values.shape}, not {self.values.shape}")
+        return HeldSlots(values)
+
+
+@dataclass(frozen=True)
+class ShardedSlots:
+    """The array as one parcel per ``shard_slots`` consecutive slots, keyed by shard number."""
+
+    parcels: DataFrame
+    width: int
+    shard_slots: int
+
+    def map(self, function: Callable[..., np.ndarray], *others: ShardedSlots) -> ShardedSlots:
+        """See :meth:`HeldSlots.map`."""
+        return self.with_parcels(self._zip(function, others))
+
+    def total(self, function: Callable[..., Any], *others: ShardedSlots) -> Any:
+        """See :meth:`HeldSlots.total`."""
+        return blocks.sum_parcels(self._zip(function, others), 4 * SHARD_BYTES)
+
+    def like(self, fill: Callable[[np.ndarray], np.ndarray]) -> ShardedSlots:
+        """See :meth:`HeldSlots.like`."""
+        return _fill_shards(self.parcels.sparkSession, self.width, self.shard_slots, fill)
+
+    def by_slot(self, spark: SparkSession) -> DataFrame:
+        """See :meth:`HeldSlots.by_slot`."""
+        shard_slots = self.shard_slots
+
+        def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, _, values in open_parcels(batches):
+                yield pa.record_batch({"slot": shard * shard_slots + np.arange(len(values)), "value": values})
+
+        return map_batches(self.parcels, unfold, "slot bigint, value double")
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """See :meth:`HeldSlots.to_frame`."""
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, _, values in open_parcels(batches):
+                yield pa.record_batch({"shard": [shard], "array": [_to_bytes(values)]})
+
+        return map_batches(self.parcels, encode, "shard bigint, array binary")
+
+    def from_frame(self, saved: DataFrame) -> ShardedSlots:
+        """See :meth:`HeldSlots.from_frame`."""
+
+        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                yield from pack_parcels([(row["shard"], 0, _from_bytes(row["array"]))]).to_batches()
+
+        return self.with_parcels(map_batches(saved, decode, PARCELS))
+
+    def with_parcels(self, parcels: DataFrame) -> ShardedSlots:
+        """An array that is cut like this one, checkpointed so that iterations build up no lineage."""
+        return ShardedSlots(checkpoint(parcels), self.width, self.shard_slots)
+
+    def _zip(self, function: Callable, others: tuple[ShardedSlots, ...]) -> DataFrame:
+        ranked = tagged_union(dict(enumerate(array.parcels for array in (self, *others))), "rank")
+        return blocks.regroup(ranked, lambda group: [(group[0][0], 0, function(*(value for *_, value in group)))])
+
+
+SlotArray = HeldSlots | ShardedSlots
+
+
+def slot_array(spark: SparkSession, width: int, row_bytes: int, fill: Callable[[np.ndarray], np.ndarray]) -> SlotArray:
+    """An array whose rows ``fill`` gives for some slot numbers: held if it is small, otherwise sharded."""
+    if width * row_bytes <= BROADCAST_BYTES:
+        return HeldSlots(fill(np.arange(width)))
+    return _fill_shards(spark, width, max(1, SHARD_BYTES // row_bytes), fill)
+
+
+def uniform_rows(slots: np.ndarray, columns: int, *seed: int) -> np.ndarray:
+    """Random rows in [-1, 1) for consecutive slots, the same however the slots are cut into shards."""
+    stream = np.random.PCG64(seed).advance(int(slots[0]) * columns)
+    return np.random.Generator(stream).random((len(slots), columns)) * 2 - 1
+
+
+def _fill_shards(spark: SparkSession, width: int, shard_slots: int, fill: Callable) -> ShardedSlots:
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
+            slots = np.arange(shard * shard_slots, min((shard + 1) * shard_slots, width))
+            yield from pack_parcels([(shard, 0, fill(slots))]).to_batches()
+
+    parcels = map_batches(spark.range(math.ceil(width / shard_slots)), build, PARCELS)
+    return ShardedSlots(checkpoint(parcels), width, shard_slots)
+
+
+def _to_bytes(values: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.save(buffer, values, allow_pickle=False)
+    return buffer.getvalue()
+
+
+def _from_bytes(content: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(content), allow_pickle=False)

@@ -1,0 +1,186 @@
+"""The model-sized arithmetic between two passes over the data.
+
+Each solver minimises several penalised convex problems at once, one per column. It asks ``evaluate``
+for the loss at trial weights, which is one pass, and yields the best weights after every iteration
+until all problems have converged.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+
+from fitloom.operators.slots import SlotArray
+
+TOLERANCE = 1e-9
+HISTORY = 10
+ARRAYS_KEPT = 2 * HISTORY + 8
+LEARNING_RATE = 0.001
+
+_SHORTEST_STEP = 1e-9
+_LASSO_STEPS = 20_000
+
+
+def newton(evaluate: Callable[[dict], dict], size: int, problems: int, lasso: bool) -> Iterator[np.ndarray]:
+    """Newton's method with step halving. The last of the ``size`` weights is an unpenalised intercept.
+
+    ``evaluate`` maps ``{problem: weights}`` to ``{problem: (loss, gradient, hessian)}``.
+    """
+    weights, directions = np.zeros((2, problems, size))
+    objectives, lengths = np.full(problems, np.inf), np.ones(problems)
+    active, first = set(range(problems)), True
+    while active:
+        trials = {problem: weights[problem] + lengths[problem] * directions[problem] for problem in sorted(active)}
+        for problem, (loss, gradient, hessian) in evaluate(trials).items():
+            objective = loss + _penalty(trials[problem][:-1], lasso)
+            if objective < objectives[problem]:
+                weights[problem], objectives[problem], lengths[problem] = trials[problem], objective, 1
+                directions[problem], gain = _newton_step(trials[problem], gradient, hessian, lasso)
+                settled = gain <= TOLERANCE * objective
+            else:
+                lengths[problem] /= 2
+                settled = lengths[problem] < _SHORTEST_STEP
+            if settled:
+                active.remove(problem)
+        if not first or not active:
+            yield weights.T.copy()
+        first = False
+
+
+def _penalty(weights: np.ndarray, lasso: bool) -> np.ndarray:
+    return np.abs(weights).sum(axis=0) if lasso else np.square(weights).sum(axis=0) / 2
+
+
+def _newton_step(at: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lasso: bool) -> tuple[np.ndarray, float]:
+    """The step to the minimum of the penalised quadratic model, and the fall that the model promises."""
+    # Solving for the intercept first centres the features, and dividing by the diagonal scales them.
+    pivot, edge = max(hessian[-1, -1], 1e-12), hessian[:-1, -1]
+    curvature = hessian[:-1, :-1] - np.outer(edge, edge) / pivot
+    slope = gradient[:-1] - edge * gradient[-1] / pivot
+    scale = 1 / np.sqrt(np.maximum(np.diag(curvature), 0) + 1)
+    scaled = curvature * np.outer(scale, scale)
+    if lasso:
+        moves = scale * _lasso_minimum(scaled, scale * slope, at[:-1] / scale, scale) - at[:-1]
+    else:
+        moves = -scale * np.linalg.solve(scaled + np.diag(scale**2 + 1e-14), scale * (slope + at[:-1]))
+    step = np.append(moves, -(gradient[-1] + edge @ moves) / pivot)
+    relief = _penalty(at[:-1], lasso) - _penalty(at[:-1] + moves, lasso)
+    return step, relief - gradient @ step - step @ hessian @ step / 2
+
+
+def _lasso_minimum(curvature: np.ndarray, slope: np.ndarray, start: np.ndarray, prices: np.ndarray) -> np.ndarray:
+    """Accelerated soft thresholding with restarts (Beck and Teboulle, 2009; O'Donoghue and Candès, 2015)."""
+    rate = 1 / max(np.linalg.eigvalsh(curvature)[-1], 1e-6)
+    current, ahead, streak = start, start, 0
+    for _ in range(_LASSO_STEPS):
+        moved = ahead - rate * (slope + curvature @ (ahead - start))
+        following = np.sign(moved) * np.maximum(np.abs(moved) - rate * prices, 0)
+        if np.abs(following - ahead).max() < 1e-10:
+            return following
+        streak = 0 if (ahead - following) @ (following - current) > 0 else streak + 1
+        current, ahead = following, following + streak / (streak + 3) * (following - current)
+    return current
+
+
+def lbfgs(
+    evaluate: Callable[[SlotArray], tuple[np.ndarray, SlotArray]],
+    weights: SlotArray,
+    curvature: SlotArray,
+    penalised: SlotArray,
+    lasso: bool,
+) -> Iterator[SlotArray]:
+    """L-BFGS from zero ``weights``, scaled by a diagonal ``curvature``.
+
+    The lasso is handled orthant by orthant (Andrew and Gao, 2007). A rejected trial still yields a
+    valid curvature pair for a convex problem, so no pass is spent on line search alone.
+    """
+    objectives, gradient = evaluate(weights)
+    lengths, ridge = np.ones(len(objectives)), 0.0 if lasso else 1.0
+    moves: list[SlotArray] = []
+    changes: list[SlotArray] = []
+    while True:
+        slope = gradient.map(_steepest_lasso_slope, weights, penalised) if lasso else gradient
+        direction, steepness = _lbfgs_direction(slope, curvature, moves, changes)
+        lengths[(steepness <= TOLERANCE * objectives) | (lengths < _SHORTEST_STEP)] = 0
+        if not lengths.any():
+            yield weights
+            return
+
+        def advance(at: np.ndarray, towards: np.ndarray, own_slope: np.ndarray, mask: np.ndarray) -> np.ndarray:
+            moved = at + lengths * towards
+            orthant = np.sign(np.where(at != 0, at, -own_slope))
+            return np.where((mask > 0) & (np.sign(moved) != orthant), 0, moved) if lasso else moved
+
+        trial = weights.map(advance, direction, slope, penalised)
+        losses, found = evaluate(trial)
+        found = found.map(lambda own, at, mask: own + ridge * mask * at, trial, penalised)
+        reached = losses + trial.total(lambda at, mask: _penalty(at * mask, lasso), penalised)
+
+        moves = [*moves, trial.map(np.subtract, weights)][-HISTORY:]
+        changes = [*changes, found.map(np.subtract, gradient)][-HISTORY:]
+        better = reached < objectives
+        weights = trial.map(lambda new, old: np.where(better, new, old), weights)
+        gradient = found.map(lambda new, old: np.where(better, new, old), gradient)
+        objectives, lengths = np.where(better, reached, objectives), np.where(better, 1, lengths / 2)
+        yield weights
+
+
+def _steepest_lasso_slope(gradient: np.ndarray, weights: np.ndarray, mask: np.ndarray) -> np.ndarray:
+    at_zero = np.sign(gradient) * np.maximum(np.abs(gradient) - mask, 0)
+    return np.where(weights != 0, gradient + mask * np.sign(weights), at_zero)
+
+
+def _lbfgs_direction(
+    slope: SlotArray, curvature: SlotArray, moves: list[SlotArray], changes: list[SlotArray]
+) -> tuple[SlotArray, np.ndarray]:
+    """The search direction and the squared scaled slope, from inner products only (Chen et al., 2014)."""
+    pairs = len(moves)
+
+    def scaled(bend: np.ndarray, *arrays: np.ndarray) -> np.ndarray:
+        root = np.sqrt(bend)
+        return np.stack([(own * root if no < pairs else own / root).T for no, own in enumerate(arrays)], axis=1)
+
+    def inner_products(*arrays: np.ndarray) -> np.ndarray:
+        vectors = scaled(*arrays)
+        return vectors @ vectors.transpose(0, 2, 1)
+
+    products = curvature.total(inner_products, *moves, *changes, slope)
+    mixes = np.array([_two_loops(own, pairs) for own in products])
+
+    def mixed(bend: np.ndarray, *arrays: np.ndarray) -> np.ndarray:
+        terms = [own * share for own, share in zip(arrays, mixes.T)]
+        return sum(terms[:pairs]) + sum(terms[pairs:]) / bend
+
+    return curvature.map(mixed, *moves, *changes, slope), products[:, -1, -1]
+
+
+def _two_loops(products: np.ndarray, pairs: int) -> np.ndarray:
+    """The direction as a mix of the moves, the gradient changes and the slope, in that order."""
+    mix = np.zeros(len(products))
+    mix[-1] = -1
+    usable = [no for no in range(pairs) if products[no, pairs + no] > 1e-12 * products[no, no]]
+    shares = {}
+    for no in reversed(usable):
+        shares[no] = products[no] @ mix / products[no, pairs + no]
+        mix[pairs + no] -= shares[no]
+    if usable:
+        newest = usable[-1]
+        mix *= products[newest, pairs + newest] / products[pairs + newest, pairs + newest]
+    for no in usable:
+        mix[no] += shares[no] - products[pairs + no] @ mix / products[no, pairs + no]
+    return mix
+
+
+def adam_moments(moments: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Adam's two running means, stacked on the first axis, after one more gradient (Kingma and Ba, 2015)."""
+    updated = np.empty_like(moments)
+    np.add(0.9 * moments[0], 0.1 * gradient, out=updated[0])
+    np.add(0.999 * moments[1], 0.001 * np.square(gradient), out=updated[1])
+    return updated
+
+
+def adam_weights(weights: np.ndarray, moments: np.ndarray, step: int) -> np.ndarray:
+    """The weights after Adam's step of that number, counted from 1."""
+    spread = np.sqrt(moments[1] / (1 - 0.999**step)) + 1e-8
+    return weights - LEARNING_RATE / (1 - 0.9**step) * moments[0] / spread
