@@ -7,10 +7,11 @@ and keeps them cached, because converting rows to Arrow costs more than most pas
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from typing import Any, Self
 
 import numpy as np
@@ -26,7 +27,8 @@ from fitloom.storage import checkpoint
 MAX_STATE_BYTES = 1 << 30
 MERGE_BYTES = 768 << 20
 MAX_FAN_IN = 512
-_CLOSURE_BYTES = 32 << 10
+_CLOSURE_BYTES = 64 << 10
+_ARROW_RESULT_BYTES = 256 << 10
 
 # A parcel is a Python value with a key, by which it is grouped, and a rank, which orders its group.
 Parcel = tuple[int, int, Any]
@@ -90,13 +92,18 @@ def open_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
             yield key, rank, pickle.loads(payload.as_buffer())
 
 
+def by_rank(batches: Iterable[pa.RecordBatch]) -> list[Parcel]:
+    """All parcels of a bounded group, in rank order."""
+    return sorted(open_parcels(batches), key=lambda parcel: parcel[1])
+
+
 def regroup(
     parcels: DataFrame, function: Callable[[list[Parcel]], Iterable[Parcel]], lane: Column | None = None
 ) -> DataFrame:
     """Give ``function`` each key's parcels in rank order. A ``lane`` splits a key into smaller groups."""
 
     def apply(table: pa.Table) -> pa.Table:
-        return pack_parcels(function(sorted(open_parcels(table.to_batches()), key=lambda parcel: parcel[1])))
+        return pack_parcels(function(by_rank(table.to_batches())))
 
     return map_groups(parcels.withColumn("lane", F.lit(0) if lane is None else lane), ["key", "lane"], apply, PARCELS)
 
@@ -132,7 +139,9 @@ def sum_over_tasks(
 
     partitions = frame.rdd.getNumPartitions() if partitions is None else partitions
     partials = merge_tree(map_batches(frame, run, PARCELS), partitions, fan_in(result_bytes), total)
-    return total(pickle.loads(row.payload) for row in sorted(partials.collect(), key=lambda row: row.rank))
+    if result_bytes <= _ARROW_RESULT_BYTES:
+        return total(pickle.loads(row.payload) for row in sorted(partials.collect(), key=lambda row: row.rank))
+    return total(value for *_, value in by_rank(partials.toArrow().to_batches()))
 
 
 def sum_parcels(parcels: DataFrame, result_bytes: int = 0) -> Any:
@@ -187,6 +196,7 @@ class Blocks:
 
         def run_with(load: Callable[[], bytes]) -> Any:
             def run(batches: Iterator[pa.RecordBatch]) -> Any:
+                _exempt_imports_from_collection()
                 return task((block for _, _, block in open_parcels(batches)), pickle.loads(load()))
 
             return sum_over_tasks(self.parcels, run, max(result_bytes, len(payload)), self.partitions)
@@ -202,3 +212,9 @@ class Blocks:
     def numbered(self) -> DataFrame:
         """The parcels, each under a key of its own and with rank -1."""
         return self.parcels.selectExpr(f"rank * {self.partitions} + key AS key", "-1L AS rank", "payload")
+
+
+@cache
+def _exempt_imports_from_collection() -> None:
+    """A worker collects garbage after every task, and walking its imports costs more than a light pass."""
+    gc.freeze()

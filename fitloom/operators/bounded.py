@@ -23,11 +23,6 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= threshold
 
 
-def is_literal(frame: DataFrame) -> bool:
-    """Whether ``frame`` holds nothing but local values, as those of :func:`small_frame` do."""
-    return frame._jdf.queryExecution().optimizedPlan().nodeName() == "LocalRelation"
-
-
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect rows that describe a schema or a model. Too many are an error, never a shorter result."""
     rows = frame.limit(limit + 1).collect()
@@ -37,12 +32,12 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Model-sized results, such as weights or learning curves, as a DataFrame that needs no Python task."""
+    """Model-sized results, such as weights or learning curves, as a DataFrame that is written as one file."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     if not records:
         return empty_frame(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

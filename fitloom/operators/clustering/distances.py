@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import euclidean_distance, squared_distance
 from fitloom.operators.blocks import spread
-from fitloom.operators.grid import cell_of, cells_within
+from fitloom.operators.clustering.grid import cell_of, cells_within
 from fitloom.operators.groups import across_tasks, tile_sides
 from fitloom.operators.joins import lookup_join, star_join
 from fitloom.operators.metrics import centroids

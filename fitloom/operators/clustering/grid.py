@@ -20,7 +20,7 @@ from fitloom.operators.reshape import union_all
 from fitloom.storage import materialize, materialize_counted
 
 LEAF_SITES = 256
-_PARTS_PER_SIDE = 4
+_SPLIT = 8
 _BOX = ("x0", "x1", "y0", "y1")
 
 
@@ -66,21 +66,20 @@ class CellIndex:
         keys = ["layer", "radius", "cx", "cy"]
         placed = sites.selectExpr("*", f"{cell_of('x')} AS cx", f"{cell_of('y')} AS cy")
         while True:
-            crowded = placed.groupBy(*keys).agg(*summary, F.count("*").alias("size")).where(f"size > {LEAF_SITES}")
-            if crowded.isEmpty():
+            sized = placed.groupBy(*keys).agg(*summary, F.count("*").alias("size"))
+            crowded, count = materialize_counted(sized.where(F.col("size") > LEAF_SITES).drop("size"))
+            if count == 0:
                 self._leaves.append(materialize(placed.groupBy(*keys).agg(*summary, members.alias("sites"))))
                 return
-            crowded = materialize(crowded.drop("size"))
-            self._crowded.append(crowded)
             marked = materialize(lookup_join(placed, crowded.withColumnRenamed("node", "crowd"), keys, "left"))
-            light = marked.where("crowd IS NULL").groupBy(*keys)
-            self._leaves.append(materialize(light.agg(*summary, members.alias("sites"))))
+            self._crowded.append(crowded)
+            self._leaves.append(marked.where("crowd IS NULL").groupBy(*keys).agg(*summary, members.alias("sites")))
 
             keys = ["layer", "parent", "cx", "cy"]
-            part = f"least(floor(({{0}} - {{0}}0) / greatest(x1 - x0, y1 - y0) * {_PARTS_PER_SIDE}), {_PARTS_PER_SIDE - 1})"
-            placed = marked.where("crowd IS NOT NULL").selectExpr(
-                "layer", "x", "y", "site", "weight", "crowd AS parent", *(f"{part.format(a)} AS c{a}" for a in "xy")
-            )
+            shares = {axis: f"({axis} - {axis}0) / greatest(x1 - x0, y1 - y0)" for axis in "xy"}
+            parts = [f"least(floor({share} * {_SPLIT}), {_SPLIT - 1}) AS c{axis}" for axis, share in shares.items()]
+            inside = marked.where("crowd IS NOT NULL")
+            placed = inside.selectExpr("layer", "x", "y", "site", "weight", "crowd AS parent", *parts)
 
     def cells(self) -> DataFrame:
         """Every occupied cell ``(layer, cx, cy)`` with its ``node`` and ``mass``."""
@@ -121,9 +120,10 @@ class CellIndex:
 
         meetings = [meet(self._leaves[0], 0, "sites")]
         for depth, crowded in enumerate(self._crowded):
-            frontier, count = materialize_counted(meet(crowded, depth, "node"))
+            frontier = meet(crowded, depth, "node")
+            meetings.append(frontier.drop("node"))
+            queries, count = materialize_counted(open_nodes(frontier).selectExpr(*asked, "root", "node AS parent"))
             if count == 0:
                 break
-            queries = open_nodes(frontier).selectExpr(*asked, "root", "node AS parent")
-            meetings += [frontier.drop("node"), meet(self._leaves[depth + 1], depth + 1, "sites")]
+            meetings.append(meet(self._leaves[depth + 1], depth + 1, "sites"))
         return union_all(meetings)

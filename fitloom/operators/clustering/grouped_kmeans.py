@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import squared_distance
 from fitloom.operators.blocks import map_groups
+from fitloom.operators.clustering.kmeans import nearest
 from fitloom.operators.groups import across_tasks, split_by_size
 from fitloom.operators.joins import lookup_join
-from fitloom.operators.kmeans import nearest
 from fitloom.storage import materialize, materialize_measured
 
 TASK_POINTS = 250_000

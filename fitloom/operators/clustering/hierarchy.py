@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import PARCELS, map_groups, open_parcels, pack_parcels
-from fitloom.operators.components import connected_components, lowest_connected
-from fitloom.operators.grid import distinct_sites
+from fitloom.operators.clustering.components import connected_components, lowest_connected
+from fitloom.operators.clustering.grid import distinct_sites
+from fitloom.operators.clustering.linkage import Clusters, check_linkage, member_costs, merge_order
+from fitloom.operators.clustering.single_linkage import single_linkage
 from fitloom.operators.groups import across_tasks, split_by_size, tile_sides
 from fitloom.operators.joins import lookup_join
-from fitloom.operators.linkage import Clusters, check_linkage, member_costs, merge_order
 from fitloom.operators.ranking import first_rows, with_position
 from fitloom.operators.reshape import tagged_union, union_all
-from fitloom.operators.single_linkage import single_linkage
 from fitloom.storage import materialize, materialize_counted
 
 TASK_CLUSTERS = 3000

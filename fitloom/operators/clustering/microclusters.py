@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import spread, sum_over_tasks, total
 from fitloom.operators.bounded import small_frame
-from fitloom.operators.hierarchy import cut_labels
-from fitloom.operators.kmeans import nearest
-from fitloom.operators.linkage import Clusters, check_linkage
+from fitloom.operators.clustering.hierarchy import cut_labels
+from fitloom.operators.clustering.kmeans import nearest
+from fitloom.operators.clustering.linkage import Clusters, check_linkage
 
 MAX_CELLS = 2000
 _LEVELS = range(-1000, 1023)

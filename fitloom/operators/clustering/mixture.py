@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import argmax_class
 from fitloom.operators.blocks import Blocks, matrix_of, sum_over_tasks, total
-from fitloom.operators.kmeans import Points, nearest
+from fitloom.operators.clustering.kmeans import Points, nearest
 from fitloom.operators.moments import Moments
 
 RIDGE = 1e-6

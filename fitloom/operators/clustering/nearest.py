@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.functions.numeric import uniform_hash
 from fitloom.operators.blocks import map_batches
-from fitloom.operators.grid import bounding_box
+from fitloom.operators.clustering.grid import bounding_box
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import first_rows
 from fitloom.storage import materialize, materialize_counted
@@ -45,7 +45,7 @@ def nearest_centre(points: DataFrame, centres: DataFrame) -> DataFrame:
     asking = lookup_join(visits, lanes, "tile").withColumn("lane", F.pmod(F.xxhash64("point_id"), F.col("lanes")))
     offered = lookup_join(tiled, lanes, "tile").withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
     columns = points.columns
-    grouped = asking.groupBy("tile", "lane").cogroup(offered.groupBy("tile", "lane"))
+    grouped = asking.drop("lanes").groupBy("tile", "lane").cogroup(offered.drop("lanes").groupBy("tile", "lane"))
     found = grouped.applyInArrow(lambda asked, tile: _with_nearest(asked.select(columns), tile), _schema(points))
     return first_rows(found, ["point_id"], ["distance", "centre_id"]).select(*found.columns)
 

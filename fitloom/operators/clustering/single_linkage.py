@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import map_groups
-from fitloom.operators.components import connected_components, lowest_connected
-from fitloom.operators.grid import CellIndex, bounding_box, cell_of, cells_within, distinct_sites, length_of
+from fitloom.operators.clustering.components import connected_components, lowest_connected
+from fitloom.operators.clustering.grid import CellIndex, bounding_box, cell_of, cells_within, distinct_sites, length_of
 from fitloom.operators.groups import split_by_size
 from fitloom.operators.joins import lookup_join, star_join
 from fitloom.operators.ranking import first_rows, with_position

@@ -14,11 +14,16 @@ from fitloom.storage import materialize
 
 def split_by_size(rows: DataFrame, by: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of larger groups, or None if there are none."""
-    large = rows.groupBy(*by).count().where(F.col("count") > limit).select(*by)
-    if large.isEmpty():
+    return split_off(rows, rows.groupBy(*by).count().where(F.col("count") > limit).select(*by))
+
+
+def split_off(rows: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows outside some ``groups``, and those inside them, or None if no group is listed."""
+    if groups.isEmpty():
         return rows, None
-    large = materialize(large)
-    return lookup_join(rows, large, by, "left_anti"), lookup_join(rows, large, by, "left_semi")
+    groups, by = materialize(groups), groups.columns
+    outside, inside = (lookup_join(rows, groups, by, how).select(*rows.columns) for how in ("left_anti", "left_semi"))
+    return outside, inside
 
 
 def tile_sides(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +16,15 @@ from fitloom.session import task_slots
 HOT_KEYS = 256
 PROBE_FRACTION = 0.01
 PROBE_HITS = 10
+PARTS_PER_TASK = 32
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` with few rows per key.
 
     A lookup within the broadcast threshold is broadcast. A larger one is shuffled: the rows of the
-    most frequent keys are then salted over all partitions, and only those keys' lookup rows are
-    copied to each. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    most frequent keys are then salted into small parts, and only those keys' lookup rows are
+    copied to each part. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     return star_join(rows, [(lookup, on)], how)
 
@@ -39,7 +41,7 @@ def star_join(
         if fits_broadcast(lookup):
             joined = joined.join(F.broadcast(lookup), keys, how)
         else:
-            joined = _salted_join(joined, lookup, keys, how, _hot_key_hashes(facts, keys))
+            joined = _salted_join(joined, lookup, keys, how, _salts_of_hot_keys(facts, keys))
     return joined
 
 
@@ -47,21 +49,27 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The most frequent keys of a sample. They only decide where rows go, never which rows match."""
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the hashes of a sample's most frequent keys, into how many parts to cut each.
+
+    The sample only decides where rows go, never which rows match.
+    """
     sample = rows.select(_key_hash(rows, keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    frequent = sample.groupBy("key").count().where(F.col("count") >= PROBE_HITS)
-    return [row.key for row in frequent.orderBy(F.desc("count")).limit(HOT_KEYS).collect()]
+    frequent = sample.rollup("key").count().where(F.col("count") >= PROBE_HITS)
+    hits = dict(frequent.orderBy(F.desc("count")).limit(HOT_KEYS + 1).collect())
+    part_size = hits.pop(None, 0) / (PARTS_PER_TASK * task_slots(rows.sparkSession))
+    return {key: math.ceil(count / part_size) for key, count in hits.items() if count > part_size}
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: list[int]) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: dict[int, int]) -> DataFrame:
     if not hot:
         return rows.join(lookup, keys, how)
-    salts = task_slots(rows.sparkSession)
-    is_hot = _key_hash(rows, keys).isin(hot)
+    key = _key_hash(rows, keys)
+    salts_by_key = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
+    salts = F.when(key.isin(list(hot)), F.element_at(salts_by_key, key)).otherwise(1)
     # The salt comes from the row's own ids and measures, so a retried task repeats it.
     numbers = [as_column(field.name) for field in rows.schema if isinstance(field.dataType, NumericType)]
-    salt = F.when(is_hot, F.pmod(F.xxhash64(F.lit(0), *numbers), F.lit(salts)).cast("int")).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salt = F.pmod(F.xxhash64(F.lit(0), *numbers), salts).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), salts - 1))
     salted = rows.withColumn("_salt", salt).join(lookup.withColumn("_salt", copies), [*keys, "_salt"], how)
     return salted.drop("_salt")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fitloom.operators import blocks
 from fitloom.operators.blocks import PARCELS, Blocks, Parcel, add_up, matrix_of, open_parcels, pack_parcels
-from fitloom.operators.slots import SHARD_BYTES, HeldSlots, ShardedSlots, SlotArray, slot_array
+from fitloom.operators.learning.slots import SHARD_BYTES, HeldSlots, ShardedSlots, SlotArray, slot_array
+from fitloom.operators.splits import TRAIN
 from fitloom.storage import checkpoint
 
 PARTITION_ROWS = 1_000_000
@@ -77,13 +78,20 @@ class RowBlock:
             into[used[alike]] += values[rows[order[starts[alike, None] + np.arange(count)]]].sum(axis=1)
         return into
 
-    def to_dense(self, width: int) -> np.ndarray:
-        """All ``width`` columns, for narrow matrices."""
-        matrix = np.zeros((len(self), width))
-        matrix[:, : self.dense.shape[1]] = self.dense
-        rows, fields = np.nonzero(self.codes >= 0)
-        matrix[rows, self.slots[self.codes[rows, fields]]] = 1
-        return matrix
+    def columns(self, slots: np.ndarray) -> np.ndarray:
+        """The columns of a few slots as a dense matrix."""
+        _, wanted, own = np.intersect1d(slots, self.slots, assume_unique=True, return_indices=True)
+        # Everything else, including the code -1, goes to one spare column.
+        places = np.full(len(self.slots) + 1, len(slots))
+        places[own] = wanted
+        matrix = np.zeros((len(self), len(slots) + 1))
+        matrix[:, places[: self.dense.shape[1]]] = self.dense
+        np.put_along_axis(matrix, places[self.codes], 1, axis=1)
+        return matrix[:, :-1]
+
+    def with_constant(self, slots: np.ndarray) -> np.ndarray:
+        """The same, followed by a column of ones for an intercept."""
+        return np.column_stack([self.columns(slots), np.ones(len(self))])
 
 
 # A kernel takes a block, the weights of its slots and some small state. It returns a result per slot
@@ -144,6 +152,15 @@ class Design:
 
         return self.sweep(kernel, like, None, splits)[0]
 
+    def gram(self, slots: np.ndarray, splits: Collection[str]) -> np.ndarray:
+        """The summed products of every two of a few features and a constant."""
+
+        def kernel(block: RowBlock, _: None) -> np.ndarray | None:
+            matrix = block.with_constant(slots) if block.split in splits else None
+            return None if matrix is None else matrix.T @ matrix
+
+        return self.blocks.aggregate(kernel, result_bytes=8 * len(slots) ** 2)
+
     def sweep(self, kernel: Kernel, weights: SlotArray, state: Any, splits: Collection[str]) -> tuple[SlotArray, Any]:
         """One pass over the blocks of some splits, summing the kernel's per-slot results and its totals."""
         if isinstance(weights, ShardedSlots):
@@ -164,8 +181,7 @@ class Design:
         if isinstance(weights, ShardedSlots):
 
             def score_group(table: pa.Table) -> pa.Table:
-                group = sorted(open_parcels(table.to_batches()), key=lambda parcel: parcel[1])
-                return pa.table(scored(*_block_with_weights(group)))
+                return pa.table(scored(*_block_with_weights(blocks.by_rank(table.to_batches()))))
 
             return blocks.map_groups(self._with_weights(weights), ["key"], score_group, schema)
 
@@ -234,7 +250,7 @@ class Design:
 
 @dataclass(frozen=True)
 class ProjectedDesign:
-    """A design projected onto a ``basis``, whose columns have the given ``squares`` in training.
+    """A design projected onto a ``basis``, with orthogonal columns of these training ``sums`` and ``squares``.
 
     The dense projection ``X @ V`` is never built. ``(X @ V) @ W`` is taken as ``X @ (V @ W)``, which
     costs a few additions per row instead of one multiplication per component.
@@ -242,6 +258,7 @@ class ProjectedDesign:
 
     source: Design
     basis: SlotArray
+    sums: np.ndarray
     squares: np.ndarray
 
     @property
@@ -267,6 +284,12 @@ class ProjectedDesign:
         squares[: self.width] = self.squares[:, None]
         return HeldSlots(squares)
 
+    def gram(self, slots: np.ndarray, splits: Collection[str]) -> np.ndarray:
+        """See :meth:`Design.gram`."""
+        products = np.diag(np.append(self.squares[slots], self.size(TRAIN)))
+        products[-1, :-1] = products[:-1, -1] = self.sums[slots]
+        return products
+
     def sweep(self, kernel: Kernel, weights: HeldSlots, state: Any, splits: Collection[str]) -> tuple[HeldSlots, Any]:
         """See :meth:`Design.sweep`."""
         per_slot, totals = self.source.sweep(kernel, self._expanded(weights), state, splits)
@@ -293,11 +316,11 @@ class ResidentDesign:
     @staticmethod
     def of(found: list[RowBlock], width: int) -> ResidentDesign:
         """Join the blocks of each split into one dense block."""
-        joined = []
+        joined, slots = [], np.arange(width)
         for split in sorted({block.split for block in found}):
-            parts = [(b.ids, b.labels, b.to_dense(width).astype(np.float32)) for b in found if b.split == split]
+            parts = [(b.ids, b.labels, b.columns(slots).astype(np.float32)) for b in found if b.split == split]
             ids, labels, dense = map(np.concatenate, zip(*parts))
-            joined.append(RowBlock(split, ids, labels, dense, np.empty((len(ids), 0), np.int32), np.arange(width)))
+            joined.append(RowBlock(split, ids, labels, dense, np.empty((len(ids), 0), np.int32), slots))
         return ResidentDesign(joined, width)
 
     def new_weights(self, row_bytes: int, fill: Callable, extra_slots: int = 0) -> HeldSlots:

@@ -14,10 +14,10 @@ from itertools import islice
 import numpy as np
 from pyspark.sql import DataFrame
 
-from fitloom.operators import solvers
 from fitloom.operators.blocks import arrays_of
-from fitloom.operators.design import AnyDesign, Design, RowBlock
-from fitloom.operators.slots import HeldSlots, SlotArray
+from fitloom.operators.learning import solvers
+from fitloom.operators.learning.design import AnyDesign, Design, RowBlock
+from fitloom.operators.learning.slots import HeldSlots, SlotArray, heaviest_slots
 from fitloom.operators.splits import TRAIN
 
 NEWTON_WIDTH = 256
@@ -135,9 +135,7 @@ def _newton_path(
     def kernel(block: RowBlock, weights: dict[int, np.ndarray]) -> dict | None:
         if block.split not in splits:
             return None
-        matrix = block.to_dense(size)
-        matrix[:, -1] = 1
-        found = {}
+        matrix, found = block.with_constant(np.arange(size - 1)), {}
         for problem, column in weights.items():
             signs = np.where(block.labels == positives[problem], 1.0, -1.0)
             values, slopes, curvatures = (costs[problem] * part for part in loss(signs * (matrix @ column)))
@@ -169,7 +167,37 @@ def _lbfgs_path(
         gradient, (values, pull) = design.sweep(kernel, weights, _intercepts(weights, penalised), splits)
         return values, gradient.map(lambda own, mask: own + (1 - mask) * pull, penalised)
 
-    rows, bend = sum(map(design.size, splits)), costs * loss(np.zeros(1))[2]
-    squares = design.column_squares(splits, zeros)
-    curvature = squares.map(lambda own, mask: 1 + bend * np.where(mask > 0, own, rows), penalised)
-    return solvers.lbfgs(evaluate, zeros, curvature, penalised, lasso)
+    bend = costs * loss(np.zeros(1))[2]
+    precondition = _preconditioner(design, splits, zeros, bend, 0 if lasso else NEWTON_WIDTH)
+    return solvers.lbfgs(evaluate, precondition, zeros, penalised, lasso)
+
+
+def _preconditioner(
+    design: AnyDesign, splits: Collection[str], like: SlotArray, bend: np.ndarray, head_size: int
+) -> Callable[[SlotArray], SlotArray]:
+    """The inverse Hessian at zero: exact among the heaviest features and the intercept, diagonal elsewhere.
+
+    Frequent indicators nearly add up to each other and to the intercept. Left to a diagonal, that
+    costs more iterations the more rows there are.
+    """
+    squares, numbers = design.column_squares(splits, like), like.like(lambda slots: slots)
+    head = np.append(np.sort(heaviest_slots(squares, head_size, design.width)), design.width)
+    gram = design.gram(head[:-1], splits)
+    inverses = np.linalg.inv(bend[:, None, None] * gram + np.diag(1 + 1e-12 * bend.max() * np.diag(gram)))
+
+    def gather(values: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        held, found = (head >= slots[0]) & (head <= slots[-1]), np.zeros((len(head), len(bend)))
+        found[held] = values[head[held] - slots[0]]
+        return found
+
+    def precondition(array: SlotArray) -> SlotArray:
+        solved = np.einsum("kij,jk->ik", inverses, array.total(gather, numbers))
+
+        def scatter(values: np.ndarray, own_squares: np.ndarray, slots: np.ndarray) -> np.ndarray:
+            held, scaled = (head >= slots[0]) & (head <= slots[-1]), values / (1 + bend * own_squares)
+            scaled[head[held] - slots[0]] = solved[held]
+            return scaled
+
+        return array.map(scatter, squares, numbers)
+
+    return precondition

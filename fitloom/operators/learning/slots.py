@@ -16,7 +16,6 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitloom.operators import blocks
 from fitloom.operators.blocks import PARCELS, map_batches, open_parcels, pack_parcels
@@ -134,6 +133,32 @@ def uniform_rows(slots: np.ndarray, columns: int, *seed: int) -> np.ndarray:
     return np.random.Generator(stream).random((len(slots), columns)) * 2 - 1
 
 
+def heaviest_slots(squares: SlotArray, count: int, width: int) -> np.ndarray:
+    """Of the slots below ``width``, the ``count`` with the largest values in the first column."""
+
+    def candidates(values: np.ndarray, slots: np.ndarray) -> _Heaviest:
+        return _Heaviest.of(count, values[slots < width, 0], slots[slots < width])
+
+    return squares.total(candidates, squares.like(lambda slots: slots)).slots
+
+
+@dataclass(frozen=True)
+class _Heaviest:
+    """At most ``count`` slots by falling value; adding two keeps the heaviest of both."""
+
+    count: int
+    values: np.ndarray
+    slots: np.ndarray
+
+    @staticmethod
+    def of(count: int, values: np.ndarray, slots: np.ndarray) -> _Heaviest:
+        kept = np.lexsort((slots, -values))[:count]
+        return _Heaviest(count, values[kept], slots[kept])
+
+    def __add__(self, other: _Heaviest) -> _Heaviest:
+        return _Heaviest.of(self.count, np.append(self.values, other.values), np.append(self.slots, other.slots))
+
+
 def _fill_shards(spark: SparkSession, width: int, shard_slots: int, fill: Callable) -> ShardedSlots:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):

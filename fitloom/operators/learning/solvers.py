@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from fitloom.operators.slots import SlotArray
+from fitloom.operators.learning.slots import SlotArray
 
 TOLERANCE = 1e-9
 HISTORY = 10
@@ -85,12 +85,12 @@ def _lasso_minimum(curvature: np.ndarray, slope: np.ndarray, start: np.ndarray,
 
 def lbfgs(
     evaluate: Callable[[SlotArray], tuple[np.ndarray, SlotArray]],
+    precondition: Callable[[SlotArray], SlotArray],
     weights: SlotArray,
-    curvature: SlotArray,
     penalised: SlotArray,
     lasso: bool,
 ) -> Iterator[SlotArray]:
-    """L-BFGS from zero ``weights``, scaled by a diagonal ``curvature``.
+    """L-BFGS from zero ``weights``; ``precondition`` multiplies by a guess at the inverse Hessian.
 
     The lasso is handled orthant by orthant (Andrew and Gao, 2007). A rejected trial still yields a
     valid curvature pair for a convex problem, so no pass is spent on line search alone.
@@ -101,8 +101,9 @@ def lbfgs(
     changes: list[SlotArray] = []
     while True:
         slope = gradient.map(_steepest_lasso_slope, weights, penalised) if lasso else gradient
-        direction, steepness = _lbfgs_direction(slope, curvature, moves, changes)
-        lengths[(steepness <= TOLERANCE * objectives) | (lengths < _SHORTEST_STEP)] = 0
+        direction = _lbfgs_direction(slope, precondition, moves, changes)
+        gains = -_inner_products([slope], [direction])[0, 0]
+        lengths[(gains <= TOLERANCE * objectives) | (lengths < _SHORTEST_STEP)] = 0
         if not lengths.any():
             yield weights
             return
@@ -132,44 +133,41 @@ def _steepest_lasso_slope(gradient: np.ndarray, weights: np.ndarray, mask: np.nd
 
 
 def _lbfgs_direction(
-    slope: SlotArray, curvature: SlotArray, moves: list[SlotArray], changes: list[SlotArray]
-) -> tuple[SlotArray, np.ndarray]:
-    """The search direction and the squared scaled slope, from inner products only (Chen et al., 2014)."""
-    pairs = len(moves)
-
-    def scaled(bend: np.ndarray, *arrays: np.ndarray) -> np.ndarray:
-        root = np.sqrt(bend)
-        return np.stack([(own * root if no < pairs else own / root).T for no, own in enumerate(arrays)], axis=1)
-
-    def inner_products(*arrays: np.ndarray) -> np.ndarray:
-        vectors = scaled(*arrays)
-        return vectors @ vectors.transpose(0, 2, 1)
-
-    products = curvature.total(inner_products, *moves, *changes, slope)
-    mixes = np.array([_two_loops(own, pairs) for own in products])
-
-    def mixed(bend: np.ndarray, *arrays: np.ndarray) -> np.ndarray:
-        terms = [own * share for own, share in zip(arrays, mixes.T)]
-        return sum(terms[:pairs]) + sum(terms[pairs:]) / bend
-
-    return curvature.map(mixed, *moves, *changes, slope), products[:, -1, -1]
-
-
-def _two_loops(products: np.ndarray, pairs: int) -> np.ndarray:
-    """The direction as a mix of the moves, the gradient changes and the slope, in that order."""
-    mix = np.zeros(len(products))
-    mix[-1] = -1
-    usable = [no for no in range(pairs) if products[no, pairs + no] > 1e-12 * products[no, no]]
-    shares = {}
-    for no in reversed(usable):
-        shares[no] = products[no] @ mix / products[no, pairs + no]
-        mix[pairs + no] -= shares[no]
-    if usable:
-        newest = usable[-1]
-        mix *= products[newest, pairs + newest] / products[pairs + newest, pairs + newest]
-    for no in usable:
-        mix[no] += shares[no] - products[pairs + no] @ mix / products[no, pairs + no]
-    return mix
+    slope: SlotArray, precondition: Callable, moves: list[SlotArray], changes: list[SlotArray]
+) -> SlotArray:
+    """The two-loop recursion on inner products, so that sharded arrays are read only a few times."""
+    if not moves:
+        return precondition(slope).map(np.negative)
+    products = _inner_products(moves, [*changes, slope])
+    bends = np.einsum("iik->ik", products[:, :-1])
+    inverses = np.divide(1, bends, out=np.zeros_like(bends), where=bends > 1e-300)
+
+    shares = np.zeros_like(bends)
+    for no in reversed(range(len(moves))):
+        shares[no] = inverses[no] * (products[no, -1] - (products[no, :-1] * shares).sum(axis=0))
+    guess = precondition(_combined([slope, *changes], [1, *-shares]))
+    spread = _inner_products(changes[-1:], [precondition(changes[-1])])[0, 0]
+    scale = np.divide(bends[-1], spread, out=np.ones_like(spread), where=inverses[-1] > 0)
+
+    along, mix = scale * _inner_products(changes, [guess])[:, 0], np.zeros_like(bends)
+    for no in range(len(moves)):
+        mix[no] = shares[no] - inverses[no] * (along[no] + (products[:, no] * mix).sum(axis=0))
+    return _combined([guess, *moves], [-scale, *-mix])
+
+
+def _inner_products(left: list[SlotArray], right: list[SlotArray]) -> np.ndarray:
+    """The inner product of every left array with every right one, per problem."""
+    count = len(left)
+
+    def products(*arrays: np.ndarray) -> np.ndarray:
+        stacked = np.stack([own.T for own in arrays], axis=1)
+        return (stacked[:, :count] @ stacked[:, count:].transpose(0, 2, 1)).transpose(1, 2, 0)
+
+    return left[0].total(products, *left[1:], *right)
+
+
+def _combined(arrays: list[SlotArray], factors: list) -> SlotArray:
+    return arrays[0].map(lambda *own: sum(map(np.multiply, own, factors)), *arrays[1:])
 
 
 def adam_moments(moments: np.ndarray, gradient: np.ndarray) -> np.ndarray:

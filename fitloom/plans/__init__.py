@@ -7,12 +7,19 @@ state a job's result, a ``.sql`` file of the same name lies beside its code.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable
 from importlib import resources
 
+_INCLUDE = re.compile(r"^-- include: (\S+)$", re.MULTILINE)
+
 
 def result_sql(job: Callable) -> str:
-    """DuckDB SQL over the input tables that states what ``job`` returns."""
-    package = sys.modules[job.__module__].__package__
-    return resources.files(package).joinpath(f"{job.__name__}.sql").read_text(encoding="utf-8")
+    """DuckDB SQL over the input tables that states what ``job`` returns.
+
+    A line ``-- include: <path>`` stands for common table expressions that several files share.
+    """
+    beside_job = resources.files(sys.modules[job.__module__].__package__)
+    text = beside_job.joinpath(f"{job.__name__}.sql").read_text(encoding="utf-8")
+    return _INCLUDE.sub(lambda line: resources.files(__package__).joinpath(line[1]).read_text(encoding="utf-8"), text)

@@ -18,6 +18,8 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 from fitloom.storage import materialize
 
+__all__ = ["distinct_profile", "distinct_values", "scale_zscore", "census_design_matrix"]
+
 FIELDS = [field.name for field in CENSUS_FIELDS]
 NUMERIC = [field.name for field in CENSUS_FIELDS if field.data_type != "string"]
 CATEGORIES = [name for name in FIELDS if name not in (*NUMERIC, "income")]

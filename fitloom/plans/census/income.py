@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import sigmoid
 from fitloom.operators.bounded import empty_frame, small_frame
-from fitloom.operators.design import Design
 from fitloom.operators.encoding import Encoder, fit_encoder
-from fitloom.operators.linear import LinearSetting, fit_linear
+from fitloom.operators.learning.design import Design
+from fitloom.operators.learning.linear import LinearSetting, fit_linear
 from fitloom.operators.splits import TEST, TRAIN
 from fitloom.plans.census.fields import CATEGORIES, NUMERIC, distinct_profile, is_usable, labelled
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 
+__all__ = ["income_logistic_l2", "income_logistic_l1", "income_sweep_job", "income_penalty_curves"]
+
 # The iteration caps of the sweep.
 ITERATION_CAPS = (20, 50, 100, 500, 1000, 2000, 4000, 7000)
 _TO_CONVERGENCE = LinearSetting(max_iter=ITERATION_CAPS[-1])

@@ -10,6 +10,8 @@ from fitloom.sources.files import read_csv, read_delimited
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 
+__all__ = ["write_table_csv", "write_point_matrix"]
+
 
 def write_table_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the movies as the CSV ``movies``, keeping spaces, quotes, backslashes and line breaks in titles."""

@@ -21,6 +21,15 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import SCHEMAS, genre_names, read_table
 
+__all__ = [
+    "read_point_files",
+    "read_census_files",
+    "read_rating_files",
+    "read_movie_files",
+    "read_organism_files",
+    "upsert_viewer_files",
+]
+
 
 def read_point_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load white-space-separated coordinate files. Writes ``rejected_lines``."""

@@ -5,15 +5,17 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.operators import kmeans
 from fitloom.operators.blocks import Blocks
 from fitloom.operators.bounded import empty_frame, small_frame
-from fitloom.operators.grouped_kmeans import kmeans_by_set
-from fitloom.operators.kmeans import Run
+from fitloom.operators.clustering import kmeans
+from fitloom.operators.clustering.grouped_kmeans import kmeans_by_set
+from fitloom.operators.clustering.kmeans import Run
 from fitloom.plans.points.inputs import CLUSTERS, XY, finite_points, first_positions, position
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.progress import Progress
 
+__all__ = ["kmeans_given_start", "kmeans_restarts", "kmeans_per_set"]
+
 RESTARTS = 10
 SEEDED_STEPS = 300
 

@@ -10,16 +10,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators import kmeans, microclusters, mixture
 from fitloom.operators.bounded import empty_frame, small_frame
-from fitloom.operators.dbscan import Density, density_clusters
-from fitloom.operators.kmeans import Run, cluster_column
+from fitloom.operators.clustering import kmeans, microclusters, mixture
+from fitloom.operators.clustering.dbscan import density_clusters
+from fitloom.operators.clustering.density import Density
+from fitloom.operators.clustering.kmeans import Run, cluster_column
 from fitloom.operators.reshape import project_rename
 from fitloom.operators.scaling import fit_scaler
 from fitloom.plans.points.centres import RESTARTS, SEEDED_STEPS, point_blocks, with_centres
 from fitloom.plans.points.inputs import CLUSTERS, STANDARD, TIGHT, WIDE, XY, validated_points
 from fitloom.sources.outputs import OutputFolder
 
+__all__ = ["cluster_points_job", "kmeans_density_comparison_job", "kmeans_plus_plus_job", "clustering_methods_job"]
+
 BOX_STEPS = 10
 PLUS_PLUS_STEPS = 50
 SAMPLE_STEPS = 100

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.labels import cluster_name
-from fitloom.operators.dbscan import Density, density_clusters, density_summaries
+from fitloom.operators.clustering.dbscan import density_clusters, density_summaries
+from fitloom.operators.clustering.density import Density
 from fitloom.operators.metrics import centroids
 from fitloom.plans.points.inputs import STANDARD, TIGHT, WIDE, XY, finite_points
 from fitloom.sources.outputs import OutputFolder
 
+__all__ = ["dbscan", "dbscan_cluster_profile", "dbscan_setting_scan"]
+
 
 def dbscan(spark: SparkSession, data_dir: str, density: Density = STANDARD) -> DataFrame:
     """Give every point its number of neighbours, its role (core, border or noise) and its cluster."""

@@ -8,16 +8,26 @@ from pyspark.sql import functions as F
 from fitloom.functions.labels import NOISE
 from fitloom.functions.vectors import squared_distance
 from fitloom.operators import ranking
-from fitloom.operators.distances import cluster_distances, distance_table, radius_pairs
+from fitloom.operators.clustering.distances import cluster_distances, distance_table, radius_pairs
+from fitloom.operators.clustering.nearest import nearest_centre
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.metrics import centroids
-from fitloom.operators.nearest import nearest_centre
 from fitloom.operators.scaling import fit_scaler
 from fitloom.operators.splits import SEED
 from fitloom.plans.points.inputs import STANDARD, XY, finite_points
 from fitloom.sources.formats import cluster_records
 from fitloom.sources.tables import read_table
 
+__all__ = [
+    "scale_range",
+    "set_centroids",
+    "nearest_centroid",
+    "radius_neighbors",
+    "pairwise_distances",
+    "linkage_distances",
+    "weighted_draw",
+]
+
 
 def scale_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale each coordinate from 0 to 1 over its finite values; other values become null."""

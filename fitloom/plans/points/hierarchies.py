@@ -5,12 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators import hierarchy, microclusters
-from fitloom.operators.single_linkage import single_linkage
+from fitloom.operators.clustering import hierarchy, microclusters
+from fitloom.operators.clustering.single_linkage import single_linkage
 from fitloom.plans.points.inputs import CLUSTERS, finite_points, has_position
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 
+__all__ = [
+    "agglomerative_per_set",
+    "ward_merge_tree",
+    "ward_per_set",
+    "single_linkage_clusters",
+    "ward_clusters",
+    "agglomerative_large",
+]
+
 
 def agglomerative_per_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = CLUSTERS

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite
-from fitloom.operators.dbscan import Density
+from fitloom.operators.clustering.density import Density
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 

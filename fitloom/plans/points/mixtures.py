@@ -8,14 +8,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators import kmeans, mixture
 from fitloom.operators.bounded import empty_frame, small_frame
-from fitloom.operators.mixture import Mixture, MixtureFit
+from fitloom.operators.clustering import kmeans, mixture
+from fitloom.operators.clustering.mixture import Mixture, MixtureFit
 from fitloom.operators.moments import vector_moments
 from fitloom.plans.points.centres import SEEDED_STEPS, point_blocks
 from fitloom.plans.points.inputs import CLUSTERS, XY, finite_points, first_positions, position
 from fitloom.sources.outputs import OutputFolder
 
+__all__ = ["mixture_responsibilities", "mixture_weighted_moments", "gaussian_mixture", "gaussian_mixture_kmeans"]
+
 _MOMENTS = "mean_x double, mean_y double, var_x double, cov_xy double, var_y double"
 
 

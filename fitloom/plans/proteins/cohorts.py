@@ -15,6 +15,14 @@ from fitloom.plans.proteins.embeddings import has_vector
 from fitloom.sources import proteins
 from fitloom.sources.tables import read_table
 
+__all__ = [
+    "temperature_cohorts",
+    "cohort_record_audit",
+    "organisms_without_proteins",
+    "page_chain_audit",
+    "embedding_coverage",
+]
+
 # Best growth temperature of each cohort, in degrees Celsius with both ends included.
 COHORT_RANGES = {"low": (-math.inf, 10), "med": (20, 40)}
 MEDIUM_DOWNLOADS = 50

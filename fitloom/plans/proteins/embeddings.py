@@ -8,16 +8,27 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import unique_names
 from fitloom.functions.labels import label_by_value
 from fitloom.functions.vectors import feature_name, is_finite_vector
-from fitloom.operators import kmeans, splits
+from fitloom.operators import splits
 from fitloom.operators.bounded import MAX_COLUMNS, collect_bounded, empty_frame, small_frame
+from fitloom.operators.clustering import kmeans
+from fitloom.operators.learning.svd import dense_spectrum, project_vectors
 from fitloom.operators.moments import vector_moments
 from fitloom.operators.profiling import value_stats
 from fitloom.operators.reshape import embedding_elements
 from fitloom.operators.splits import TEST, VAL
-from fitloom.operators.svd import dense_spectrum, project_vectors
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 
+__all__ = [
+    "column_stats",
+    "covariance_matrix",
+    "embedding_svd_projection",
+    "kmeans_embeddings",
+    "random_split",
+    "stratified_split",
+    "embedding_table_job",
+]
+
 EMBEDDING = "mean_representations"
 LAYER, WIDTH = "6", 64
 LABELS = {"low": 0, "med": 1}

@@ -19,6 +19,15 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.stored import StoredTable
 from fitloom.storage import materialize, materialize_counted
 
+__all__ = [
+    "read_fasta_records",
+    "read_json_records",
+    "taxon_mismatches",
+    "cohort_fasta_job",
+    "cohort_json_job",
+    "protein_catalog_upsert",
+]
+
 # Column titles of the protein tables made from FASTA text and from JSON pages.
 FASTA_TITLES = {name: name for name in (*HEADER_FIELDS, "raw_header")} | {"sequence": "Sequence"}
 JSON_TITLES = {

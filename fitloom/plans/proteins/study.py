@@ -19,6 +19,8 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.progress import Progress
 from fitloom.sources.tables import read_table
 
+__all__ = ["protein_study_job"]
+
 
 def protein_study_job(
     spark: SparkSession,

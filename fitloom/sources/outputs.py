@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fitloom import storage
 from fitloom.functions.numeric import scientific
-from fitloom.operators.bounded import is_literal
 from fitloom.sources.files import CSV_DIALECT
 
+_SPARK_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+
 
 class OutputFolder:
     """Named outputs below one folder. Each is a folder of part files, written in parallel.
@@ -33,7 +34,7 @@ class OutputFolder:
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Write Parquet and return the written table, so that later steps do not compute it again."""
-        _writer(frame).parquet(self.path(name))
+        frame.write.mode("overwrite").parquet(self._replaceable(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def set_aside(self, name: str, frame: DataFrame, usable: Column) -> DataFrame:
@@ -47,17 +48,19 @@ class OutputFolder:
 
     def write_csv(self, name: str, frame: DataFrame) -> str:
         """Write UTF-8 CSV with a header and doubled quotes, and return its path."""
-        writer = _writer(frame).options(**CSV_DIALECT, header=True, emptyValue="", lineSep="\n")
-        writer.csv(self.path(name))
+        writer = frame.write.mode("overwrite").options(**CSV_DIALECT, header=True, emptyValue="", lineSep="\n")
+        writer.csv(self._replaceable(name))
         return self.path(name)
 
     def write_matrix(self, name: str, frame: DataFrame) -> str:
         """Write numeric columns without a header, in lossless scientific notation, and return the path."""
         texts = frame.select(*(scientific(column).alias(column) for column in frame.columns))
-        _writer(texts).csv(self.path(name))
+        texts.write.mode("overwrite").csv(self._replaceable(name))
         return self.path(name)
 
-
-def _writer(frame: DataFrame) -> DataFrameWriter:
-    """A short report built from local values makes one file; Spark would deal its rows out to every core."""
-    return (frame.coalesce(1) if is_literal(frame) else frame).write.mode("overwrite")
+    def _replaceable(self, name: str) -> str:
+        """The path of an output, once it is certain that only an earlier write of Spark's can lie there."""
+        path = self.path(name)
+        if not all(entry.startswith(_SPARK_FILES) for entry in storage.list_names(self.spark, path)):
+            raise ValueError(f"{path} holds files that no job has written; choose another output folder")
+        return path

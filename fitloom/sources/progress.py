@@ -32,24 +32,20 @@ class Progress:
         self._folder = OutputFolder(output.spark, f"{output.path(name)}/{digest}")
 
     def save(self, step: int, state: Any, table: DataFrame | None = None) -> None:
-        """Save a step. The JSON file is written last, and the step counts only if it is whole."""
+        """Save a step. It counts only once its empty marker file, which is written last, is there."""
         if table is not None:
-            self._folder.write_table(_step_name(step), table)
-        storage.write_bytes(self.spark, self._folder.path(f"{_step_name(step)}.json"), json.dumps([step, state]).encode())
+            self._folder.write_table(f"table-{step:08d}", table)
+        storage.write_bytes(self.spark, self._folder.path(f"state-{step:08d}.json"), json.dumps(state).encode())
+        storage.write_bytes(self.spark, self._folder.path(f"saved-{step:08d}"), b"")
 
     def latest(self) -> SavedStep | None:
         """The last step that was saved completely, if any."""
-        for name in reversed(storage.list_names(self.spark, f"{self._folder.root}/step-*.json")):
-            try:
-                return SavedStep(*json.loads(storage.read_bytes(self.spark, self._folder.path(name))))
-            except json.JSONDecodeError:
-                continue
-        return None
+        markers = storage.list_names(self.spark, self._folder.root, "saved-")
+        if not markers:
+            return None
+        step = int(markers[-1].removeprefix("saved-"))
+        return SavedStep(step, json.loads(storage.read_bytes(self.spark, self._folder.path(f"state-{step:08d}.json"))))
 
     def table(self, step: int) -> DataFrame:
         """The table that was saved with a step."""
-        return self._folder.read_table(_step_name(step))
-
-
-def _step_name(step: int) -> str:
-    return f"step-{step:08d}"
+        return self._folder.read_table(f"table-{step:08d}")

@@ -61,7 +61,7 @@ class StoredTable:
         return batches if snapshot < 0 else [_part_name("snapshot", snapshot), *batches]
 
     def _numbers(self, kind: str) -> list[int]:
-        names = storage.list_names(self._spark, f"{self._folder.root}/{kind}-*")
+        names = storage.list_names(self._spark, self._folder.root, f"{kind}-")
         return [int(name.removeprefix(f"{kind}-")) for name in names]
 
     def _last_complete(self, kind: str, numbers: list[int]) -> int:

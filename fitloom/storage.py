@@ -92,10 +92,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def list_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted last path components of everything that matches a glob."""
-    system, location = _locate(spark, pattern)
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+def list_names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """The sorted names in a folder that start with ``prefix``; for a file, its own name."""
+    system, location = _locate(spark, path)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    return sorted(name for status in statuses if (name := status.getPath().getName()).startswith(prefix))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

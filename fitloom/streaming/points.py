@@ -14,6 +14,8 @@ from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import stream_table
 from fitloom.streaming.runner import catch_up, summed_by
 
+__all__ = ["stream_cluster_assignment"]
+
 
 def stream_cluster_assignment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, centres: np.ndarray | None = None

@@ -13,6 +13,8 @@ from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table, stream_table
 from fitloom.streaming.runner import catch_up, summed_by
 
+__all__ = ["stream_download_audit", "stream_embedding_scoring"]
+
 
 def stream_download_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count responses, records and mismatches per requested taxon while FASTA downloads arrive.

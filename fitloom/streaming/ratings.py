@@ -13,6 +13,8 @@ from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table, stream_table
 from fitloom.streaming.runner import catch_up, summed_by
 
+__all__ = ["stream_rating_files", "stream_model_metrics"]
+
 
 def stream_rating_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the valid lines of arriving rating files, with viewer and movie attributes, exactly once.

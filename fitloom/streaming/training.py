@@ -15,6 +15,8 @@ from fitloom.sources.tables import stream_table
 from fitloom.storage import materialize
 from fitloom.streaming.runner import catch_up
 
+__all__ = ["stream_training_monitor"]
+
 
 def stream_training_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Watch training runs as their epochs are logged, and flag those whose validation loss has stalled.
