@@ -37,7 +37,8 @@ def parser() -> argparse.ArgumentParser:
     commands = top.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="folder that holds <table>.parquet for each input table")
         command.add_argument("--output", required=True, help="folder for the result; use it again to resume")
         command.add_argument("--master", help="Spark master URL, unless spark-submit sets one")

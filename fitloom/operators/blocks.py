@@ -155,12 +155,6 @@ def total(partials: Iterable[Any]) -> Any:
     return reduce(add_up, partials, None)
 
 
-def spread(frame: DataFrame, key: str) -> DataFrame:
-    """Shuffle a scan that has fewer partitions than the cluster has cores; leave a larger one alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() >= cores else frame.repartition(cores, key).sortWithinPartitions(key)
-
-
 class Blocks:
     """A table as cached blocks of NumPy arrays. Use it in a ``with`` block, which frees the cache.
 
@@ -190,20 +184,20 @@ class Blocks:
 
     def aggregate_tasks(self, task: Callable[[Iterator, Any], Any], state: Any = None, result_bytes: int = 0) -> Any:
         """One pass: the sum of ``task(blocks, state)`` over all partitions."""
-        payload = pickle.dumps(state, pickle.HIGHEST_PROTOCOL)
-        if len(payload) > MAX_STATE_BYTES:
-            raise ValueError(f"a model of {len(payload)} bytes is too large to send to every task")
+        size = _pickled_bytes(state)
+        if size > MAX_STATE_BYTES:
+            raise ValueError(f"a model of {size} bytes is too large to send to every task")
 
-        def run_with(load: Callable[[], bytes]) -> Any:
+        def run_with(load: Callable[[], Any]) -> Any:
             def run(batches: Iterator[pa.RecordBatch]) -> Any:
                 _exempt_imports_from_collection()
-                return task((block for _, _, block in open_parcels(batches)), pickle.loads(load()))
+                return task((block for _, _, block in open_parcels(batches)), load())
 
-            return sum_over_tasks(self.parcels, run, max(result_bytes, len(payload)), self.partitions)
+            return sum_over_tasks(self.parcels, run, max(result_bytes, size), self.partitions)
 
-        if len(payload) <= _CLOSURE_BYTES:
-            return run_with(lambda: payload)
-        broadcast = self.spark.sparkContext.broadcast(payload)
+        if size <= _CLOSURE_BYTES:
+            return run_with(lambda: state)
+        broadcast = self.spark.sparkContext.broadcast(state)
         try:
             return run_with(lambda: broadcast.value)
         finally:
@@ -214,6 +208,12 @@ class Blocks:
         return self.parcels.selectExpr(f"rank * {self.partitions} + key AS key", "-1L AS rank", "payload")
 
 
+def _pickled_bytes(value: Any) -> int:
+    arrays: list[pickle.PickleBuffer] = []
+    rest = pickle.dumps(value, pickle.HIGHEST_PROTOCOL, buffer_callback=arrays.append)
+    return len(rest) + sum(array.raw().nbytes for array in arrays)
+
+
 @cache
 def _exempt_imports_from_collection() -> None:
     """A worker collects garbage after every task, and walking its imports costs more than a light pass."""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import map_groups
@@ -26,6 +26,13 @@ def connected_components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     return materialize(_components(edges.select(*by, "a", "b"), list(by), depth=0))
 
 
+def number_clusters(named: DataFrame, by: str, member: str) -> DataFrame:
+    """Replace ``name``, the lowest ``member`` of a cluster, by its place among its group's few names, from 0."""
+    place = F.row_number().over(Window.partitionBy(by).orderBy("name")) - 1
+    numbers = named.where(F.col(member) == F.col("name")).select(by, "name", place.alias("cluster"))
+    return materialize(lookup_join(named, numbers, [by, "name"]).drop("name"))
+
+
 def _components(edges: DataFrame, by: list[str], depth: int) -> DataFrame:
     edges, count = materialize_counted(edges)
     if count <= TASK_EDGES:

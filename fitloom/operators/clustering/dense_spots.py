@@ -18,6 +18,8 @@ from fitloom.operators.groups import across_tasks
 from fitloom.operators.joins import lookup_join
 from fitloom.storage import materialize
 
+LEAF_SITES = 256
+
 _COLUMNS = ("layer", "radius", "x", "y", "site", "weight")
 # The cores of a cell act as one; any other site acts alone.
 _ACTOR = {"own_cx": cell_of("x"), "own_cy": cell_of("y"), "alone": "if(core, array(), array(site))"}
@@ -55,7 +57,7 @@ def _classified_sites(positions: DataFrame, densities: Sequence[Density], count_
         for number, density in enumerate(densities)
     ]
     sites = materialize(positions.select("site", "weight", F.inline(F.array(*layers))))
-    index = CellIndex(sites)
+    index = CellIndex(sites, LEAF_SITES)
     needed = F.get(F.lit([density.min_points for density in densities]), F.col("layer"))
     if count_all:
         counted = _count_neighbors(sites, index)
@@ -83,10 +85,12 @@ def _contacts(sites: DataFrame) -> DataFrame:
     keys = ["layer", *_ACTOR]
 
     def undecided(crowded: DataFrame) -> DataFrame:
-        linked = crowded.where("far <= radius").select(*keys, "root").distinct()
+        linked = crowded.where("within <= radius").select(*keys, "root").distinct()
         return lookup_join(crowded, materialize(linked), [*keys, "root"], "left_anti")
 
-    met = CellIndex(sites.where("core").select(*_COLUMNS)).around(sites.drop("weight", "n_neighbors"), undecided)
-    touched = met.where(f"far <= radius OR exists(sites, s -> {length_of('x - s.site_x', 'y - s.site_y')} <= radius)")
+    cores = CellIndex(sites.where("core").select(*_COLUMNS), LEAF_SITES)
+    met = cores.around(sites.drop("weight", "n_neighbors"), undecided)
+    distance = length_of("x - other.site_x", "y - other.site_y")
+    touched = met.where(f"within <= radius OR exists(sites, other -> {distance} <= radius)")
     grouped = touched.groupBy(*keys, "core").agg(F.min("site").alias("node"), F.collect_set("root").alias("roots"))
     return materialize(grouped)

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.vectors import euclidean_distance, squared_distance
-from fitloom.operators.blocks import spread
 from fitloom.operators.clustering.grid import cell_of, cells_within
-from fitloom.operators.groups import across_tasks, tile_sides
+from fitloom.operators.groups import across_tasks, spread, tile_sides
 from fitloom.operators.joins import lookup_join, star_join
 from fitloom.operators.metrics import centroids
 from fitloom.storage import materialize
@@ -32,9 +31,8 @@ def radius_pairs(points: DataFrame, radius: float) -> DataFrame:
     queries = spread(points.select("point_id", "x", "y"), "point_id").selectExpr(
         "*", f"{cell_of(x)} AS cx", f"{cells_within(y, y, reach)} AS cy"
     )
-    others = points.selectExpr(
-        "point_id AS neighbor_id", "x AS other_x", "y AS other_y", f"{cells_within(x, x, reach)} AS cx", f"{cell_of(y)} AS cy"
-    )
+    renamed = "point_id AS neighbor_id", "x AS other_x", "y AS other_y"
+    others = points.selectExpr(*renamed, f"{cells_within(x, x, reach)} AS cx", f"{cell_of(y)} AS cy")
     distance = euclidean_distance(["x", "y"], ["other_x", "other_y"])
     pairs = lookup_join(queries, others, ["cx", "cy"]).where(distance <= radius)
     return pairs.select("point_id", "neighbor_id", distance.alias("distance"))

@@ -19,9 +19,7 @@ from fitloom.operators.joins import lookup_join
 from fitloom.operators.reshape import union_all
 from fitloom.storage import materialize, materialize_counted
 
-LEAF_SITES = 256
 _SPLIT = 8
-_BOX = ("x0", "x1", "y0", "y1")
 
 
 def cell_of(coordinate: str) -> str:
@@ -51,23 +49,24 @@ def bounding_box() -> list[Column]:
 
 
 class CellIndex:
-    """Sites ``(layer, x, y, site, weight, radius)`` gathered into nodes of bounded size.
+    """Sites ``(layer, x, y, site, weight, radius)`` gathered into nodes of at most ``leaf_sites``.
 
     The nodes of depth 0 are the cells. A node is named by its lowest site, and ``radius`` is the
     farthest that :meth:`around` will look in its layer.
     """
 
-    def __init__(self, sites: DataFrame) -> None:
+    def __init__(self, sites: DataFrame, leaf_sites: int) -> None:
         self._leaves: list[DataFrame] = []
         self._crowded: list[DataFrame] = []
-        summary = [F.expr("min(site) AS node"), F.expr("sum(weight) AS mass"), *bounding_box()]
+        first = [F.min("site").alias("node"), *(F.min_by(axis, "site").alias(f"node_{axis}") for axis in "xy")]
+        summary = [*first, F.sum("weight").alias("mass"), *bounding_box()]
         members = F.expr("collect_list(struct(x AS site_x, y AS site_y, weight AS site_weight, site AS site_id))")
 
         keys = ["layer", "radius", "cx", "cy"]
         placed = sites.selectExpr("*", f"{cell_of('x')} AS cx", f"{cell_of('y')} AS cy")
         while True:
             sized = placed.groupBy(*keys).agg(*summary, F.count("*").alias("size"))
-            crowded, count = materialize_counted(sized.where(F.col("size") > LEAF_SITES).drop("size"))
+            crowded, count = materialize_counted(sized.where(F.col("size") > leaf_sites).drop("size"))
             if count == 0:
                 self._leaves.append(materialize(placed.groupBy(*keys).agg(*summary, members.alias("sites"))))
                 return
@@ -100,9 +99,10 @@ class CellIndex:
     def inside(self, queries: DataFrame, open_nodes: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Meet each query with the nodes within its radius in the one cell ``(cx, cy)`` that it names.
 
-        A meeting has the query's columns, the node's ``mass``, the node of its cell (``root``), and
-        the ``near`` and ``far`` bounds on the distance to its sites. A small node lists its ``sites``.
-        A crowded one does not; ``open_nodes`` picks the meetings whose parts are to be met next.
+        A meeting has the query's columns, the node's ``mass`` and the node of its cell (``root``).
+        All the node's sites lie from ``near`` to ``far`` away, and at least one lies ``within`` a third
+        distance. A small node lists its ``sites``. A crowded one does not; ``open_nodes`` picks the
+        meetings whose parts are to be met next.
         """
         return self._search(queries, lambda cells: cells, open_nodes)
 
@@ -110,13 +110,14 @@ class CellIndex:
         asked = [name for name in queries.columns if name not in ("cx", "cy")]
         near = length_of("greatest(x0 - x, x - x1, 0d)", "greatest(y0 - y, y - y1, 0d)")
         far = length_of("greatest(x - x0, x1 - x)", "greatest(y - y0, y1 - y)")
+        bounds = f"{near} AS near", f"{far} AS far", f"{length_of('x - node_x', 'y - node_y')} AS within"
 
         def meet(nodes: DataFrame, depth: int, detail: str) -> DataFrame:
             keys = ["layer", "parent"] if depth else ["layer", "cx", "cy"]
-            columns = [*keys, *_BOX, "mass", detail]
+            columns = [*keys, "x0", "x1", "y0", "y1", "node_x", "node_y", "mass", detail]
             lookup = nodes.select(*columns) if depth else place(nodes).selectExpr(*columns, "node AS root")
             met = lookup_join(queries, lookup, keys).where(f"{near} <= radius")
-            return met.selectExpr(*asked, "root", "mass", f"{near} AS near", f"{far} AS far", detail)
+            return met.selectExpr(*asked, "root", "mass", *bounds, detail)
 
         meetings = [meet(self._leaves[0], 0, "sites")]
         for depth, crowded in enumerate(self._crowded):

@@ -12,11 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import PARCELS, map_groups, open_parcels, pack_parcels
-from fitloom.operators.clustering.components import connected_components, lowest_connected
+from fitloom.operators.clustering.components import connected_components, lowest_connected, number_clusters
 from fitloom.operators.clustering.grid import distinct_sites
 from fitloom.operators.clustering.linkage import Clusters, check_linkage, member_costs, merge_order
 from fitloom.operators.clustering.single_linkage import single_linkage
@@ -55,15 +55,8 @@ def cut_trees(points: DataFrame, trees: DataFrame, k: int) -> DataFrame:
     kept = lookup_join(trees, ends, "set_id").where(F.col("step") <= F.col("last_step") - (k - 1))
     names = connected_components(kept.selectExpr("set_id", "name_a AS a", "name_b AS b"), ["set_id"])
     joined = points.join(names.withColumnRenamed("node", "point_id"), ["set_id", "point_id"], "left")
-    return number_clusters(joined.selectExpr("set_id", "point_id", "coalesce(component, point_id) AS name"), "set_id")
-
-
-def number_clusters(named: DataFrame, by: str) -> DataFrame:
-    """Replace each point's cluster ``name`` by its place among its group's few names, from 0."""
-    named = materialize(named)
-    place = F.row_number().over(Window.partitionBy(by).orderBy("name")) - 1
-    numbers = named.where("point_id = name").select(by, "name", place.alias("cluster"))
-    return lookup_join(named, materialize(numbers), [by, "name"]).drop("name")
+    named = materialize(joined.selectExpr("set_id", "point_id", "coalesce(component, point_id) AS name"))
+    return number_clusters(named, "set_id", "point_id")
 
 
 def agglomerate_sets(points: DataFrame, k: int, linkages: Sequence[str]) -> DataFrame:
@@ -104,8 +97,8 @@ def cut_labels(clusters: Clusters, k: int, linkage: str) -> np.ndarray:
 def _cut_large_sets(points: DataFrame, k: int, linkage: str) -> DataFrame:
     if linkage != "single":
         return cut_trees(points, _large_trees(points, linkage), k)
-    named = single_linkage(points.withColumnRenamed("set_id", "layer"), k, ties_by_name=True)
-    return number_clusters(named.withColumnRenamed("layer", "set_id"), "set_id")
+    labelled = single_linkage(points.withColumnRenamed("set_id", "layer"), k, ties_by_name=True)
+    return labelled.withColumnRenamed("layer", "set_id")
 
 
 def _large_trees(points: DataFrame, linkage: str) -> DataFrame:
@@ -115,7 +108,8 @@ def _large_trees(points: DataFrame, linkage: str) -> DataFrame:
     # Copies of a position merge into its first point at no cost, one after the other.
     copies = lookup_join(points, members, ["set_id", "x", "y"]).where("point_id != site")
     queued = with_position(copies.select("set_id", "site", "point_id"), ["point_id"], by=["set_id", "site"])
-    merges = [queued.selectExpr("set_id", "site AS name_a", "point_id AS name_b", "position + 1 AS n_points", "0d AS cost")]
+    names = "site AS name_a", "point_id AS name_b"
+    merges = [queued.selectExpr("set_id", *names, "position + 1 AS n_points", "0d AS cost")]
 
     while True:
         sizes = members.where("site = name").groupBy("set_id").count()
@@ -173,7 +167,7 @@ def _mutual_pairs(members: DataFrame, linkage: str) -> DataFrame:
         return pa.concat_tables(offers)
 
     choices = first_rows(map_groups(_tile_pairs(members), _TILE_KEYS, cheapest, schema), names[:2], ["cost", "other"])
-    pairs = choices.groupBy("set_id", F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b"))
+    pairs = choices.groupBy("set_id", F.expr("least(name, other) AS name_a"), F.expr("greatest(name, other) AS name_b"))
     counted = pairs.agg(F.max("n_points").alias("n_points"), F.max("cost").alias("cost"), F.count("*").alias("votes"))
     return counted.where("votes = 2").drop("votes")
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName, as_column
 from fitloom.functions.vectors import squared_distance
-from fitloom.operators.blocks import Blocks, map_batches, matrix_of, spread
+from fitloom.operators.blocks import Blocks, map_batches, matrix_of
+from fitloom.operators.groups import spread
 from fitloom.operators.splits import SEED
 
 _NARROW = 8

@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.blocks import spread, sum_over_tasks, total
+from fitloom.operators.blocks import sum_over_tasks, total
 from fitloom.operators.bounded import small_frame
 from fitloom.operators.clustering.hierarchy import cut_labels
 from fitloom.operators.clustering.kmeans import nearest
 from fitloom.operators.clustering.linkage import Clusters, check_linkage
+from fitloom.operators.groups import spread
 
 MAX_CELLS = 2000
 _LEVELS = range(-1000, 1023)

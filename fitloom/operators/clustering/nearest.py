@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from fitloom.functions.numeric import uniform_hash
 from fitloom.operators.blocks import map_batches
 from fitloom.operators.clustering.grid import bounding_box
+from fitloom.operators.groups import spread
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import first_rows
 from fitloom.storage import materialize, materialize_counted
@@ -26,13 +27,13 @@ _DIRECT_PAIRS = 1 << 15
 def nearest_centre(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Add to ``(point_id, x, y, ...)`` the closest ``centre_id`` of ``(centre_id, x, y)`` and its ``distance``.
 
-    The lowest id wins ties. Up to ``BROADCAST_CENTRES`` centres are broadcast, and the points are not
-    shuffled. More centres are cut into tiles around a few of their own number. The nearest of those
+    The lowest id wins ties. Up to ``BROADCAST_CENTRES`` centres are broadcast to the points.
+    More centres are cut into tiles around a few of their own number. The nearest of those
     few bounds a point's distance, and the point visits only the tiles within that bound.
     """
     centres, count = materialize_counted(centres.groupBy("x", "y").agg(F.min("centre_id").alias("centre_id")))
     if count <= BROADCAST_CENTRES:
-        return _against_broadcast(points, centres)
+        return _against_broadcast(spread(points, "point_id"), centres)
 
     tile_count = min(BROADCAST_CENTRES, count // TILE_CENTRES + 1)
     pivots = materialize(centres.orderBy(uniform_hash(0, "centre_id")).limit(tile_count))

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.blocks import map_groups
-from fitloom.operators.clustering.components import connected_components, lowest_connected
+from fitloom.operators.blocks import map_batches, map_groups
+from fitloom.operators.clustering.components import connected_components, lowest_connected, number_clusters
 from fitloom.operators.clustering.grid import CellIndex, bounding_box, cell_of, cells_within, distinct_sites, length_of
 from fitloom.operators.groups import split_by_size
 from fitloom.operators.joins import lookup_join, star_join
@@ -29,6 +29,8 @@ from fitloom.operators.reshape import union_all
 from fitloom.storage import materialize, materialize_measured
 
 TASK_EDGES = 1_000_000
+LEAF_SITES = 2048
+
 _LEVELS_PER_PASS = 12
 _LOWEST_LEVEL = -1000
 # Pieces are made two levels below the coarsest grid that has k groups of adjacent cells. In their
@@ -40,41 +42,35 @@ _EDGE_ORDER = ["distance", "low", "high"]
 
 
 def single_linkage(points: DataFrame, k: int, ties_by_name: bool = False) -> DataFrame:
-    """Name every finite point ``(layer, point_id, x, y)`` by the lowest id in its cluster (``name``).
+    """Give every finite point ``(layer, point_id, x, y)`` its ``cluster``, from 0 by lowest point id.
 
     Each layer is cut into ``k`` clusters; a layer with fewer points gives no rows. Of equally distant
     pairs, that with the lowest point ids merges first, or with ``ties_by_name`` that whose clusters
     have the lowest names.
     """
     points = points.select("layer", "point_id", "x", "y")
-    sites = materialize(distinct_sites(points))
-    sizes = sites.groupBy("layer").agg(F.count("*").alias("n_sites"), F.sum("weight").alias("n"), *bounding_box())
-    layers, found = materialize_measured(
-        sizes.where(F.col("n") >= k), few=F.bool_or(F.col("n_sites") <= k), many=F.bool_or(F.col("n_sites") > k)
-    )
-    named = [points.selectExpr("layer", "point_id", "point_id AS name").limit(0)]
-    if found["few"]:
-        named.append(_name_by_position(points, sites, layers.where(F.col("n_sites") <= k), k))
-    if found["many"]:
-        cells, levels = _piece_cells(sites, layers.where(F.col("n_sites") > k), k)
-        links = _shortest_links(_piece_distances(sites, cells, levels, k), ties_by_name)
-        clusters = connected_components(links, ["layer"]).withColumnRenamed("node", "piece")
-        names = lookup_join(cells, clusters, ["layer", "piece"], "left")
-        names = materialize(names.selectExpr("layer", "cx", "cy", "coalesce(component, piece) AS name"))
-        labelled = lookup_join(_in_cells(points, levels), names, ["layer", "cx", "cy"])
-        named.append(labelled.select("layer", "point_id", "name"))
-    return union_all(named)
-
-
-def _name_by_position(points: DataFrame, sites: DataFrame, layers: DataFrame, k: int) -> DataFrame:
-    """With at most ``k`` positions each is a cluster, and the copies that would merge last stay alone."""
-    few = lookup_join(points, layers.select("layer", "n_sites"), "layer")
-    placed = lookup_join(few, sites, ["layer", "x", "y"])
+    layers = points.groupBy("layer").agg(F.count("*").alias("size"), *bounding_box()).where(F.col("size") >= k)
+    cells, levels, short = _piece_cells(points, layers, k)
+
+    links = _shortest_links(_piece_distances(points, cells, levels, k), ties_by_name)
+    pieces = cells.where("node = piece").selectExpr("layer", "piece AS a", "piece AS b")
+    clusters = connected_components(links.unionByName(pieces), ["layer"])
+    numbers = number_clusters(clusters.selectExpr("layer", "node AS piece", "component AS name"), "layer", "piece")
+    numbered = materialize(lookup_join(cells, numbers, ["layer", "piece"]).select("layer", "cx", "cy", "cluster"))
+    labelled = lookup_join(_in_cells(points, levels), numbered, ["layer", "cx", "cy"])
+    labelled = labelled.select("layer", "point_id", "cluster")
+    return labelled if short is None else labelled.unionByName(_split_copies(lookup_join(points, short, "layer"), k))
+
+
+def _split_copies(points: DataFrame, k: int) -> DataFrame:
+    """With fewer than ``k`` positions each is a cluster, and the copies that would merge last stay alone."""
+    placed = lookup_join(points, materialize(distinct_sites(points)), ["layer", "x", "y"])
     from_end = F.row_number().over(Window.partitionBy("layer").orderBy(F.desc("site"), F.desc("point_id")))
     last = placed.where("point_id != site").withColumn("from_end", from_end).where(F.col("from_end") <= k)
     alone = materialize(last.where(f"from_end <= {k} - n_sites").selectExpr("layer", "point_id", "true AS alone"))
     marked = lookup_join(placed, alone, ["layer", "point_id"], "left")
-    return marked.selectExpr("layer", "point_id", "if(alone, point_id, site) AS name")
+    named = materialize(marked.selectExpr("layer", "point_id", "if(alone, point_id, site) AS name"))
+    return number_clusters(named, "layer", "point_id")
 
 
 def _in_cells(rows: DataFrame, levels: DataFrame) -> DataFrame:
@@ -84,49 +80,63 @@ def _in_cells(rows: DataFrame, levels: DataFrame) -> DataFrame:
     return scaled.selectExpr("*", f"{cell_of('x')} AS cx", f"{cell_of('y')} AS cy")
 
 
-def _piece_cells(sites: DataFrame, layers: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
-    """Each layer's occupied cells with their ``piece``, and the layer's ``level`` and ``n_pieces``."""
-    half_span = "greatest(x1 / 2 - x0 / 2, y1 / 2 - y0 / 2, 1e-320)"
-    searching = layers.selectExpr("layer", f"int(ceil(log2({half_span}))) + 2 - {_LEVELS_PER_PASS} AS level")
-    cells, levels = [], []
+def _piece_cells(points: DataFrame, layers: DataFrame, k: int) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Search ever finer grids, a dozen per pass, for the first with ``k`` groups of adjacent cells.
+
+    Gives the occupied cells with their ``piece``; each layer's ``level`` and ``n_pieces``; and, if there
+    are any, the layers with fewer than ``k`` distinct positions and their ``n_sites``.
+    """
+    half_span = "greatest(x1 / 2 - x0 / 2, y1 / 2 - y0 / 2)"
+    start = f"int(coalesce(ceil(log2({half_span})), 0)) + 2 - {_LEVELS_PER_PASS} AS level"
+    searching, cells, levels, short = materialize(layers.selectExpr("layer", start)), [], [], []
     while True:
-        pyramid = _adjacent_groups(_in_cells(sites, searching))
-        span = F.expr("greatest(max(x1) - min(x0), max(y1) - min(y0), 1e-320) AS span")
-        pieces = pyramid.groupBy("layer", "level", "piece").agg(span)
-        grids = pieces.groupBy("layer", "level").agg(F.count("*").alias("n_pieces"), F.max("span").alias("span"))
-        # No grid coarser than the widest piece can split one, so the next pass starts there.
-        verdicts = grids.groupBy("layer").agg(
-            F.expr(f"max(if(n_pieces >= {k}, level, null)) AS enough"),
-            F.expr("min(level) AS finest"),
-            F.expr("min(level) + int(least(0, ceil(log2(min_by(span, level))))) AS unsplit"),
-            F.expr("map_from_entries(collect_list(struct(level, n_pieces))) AS counts"),
-        )
-        verdicts, state = materialize_measured(
-            verdicts.selectExpr("*", f"coalesce(enough - {_PIECE_LEVELS} >= finest, false) AS settled"),
-            settled=F.bool_and("settled"),
-            lowest=F.min(F.when(~F.col("settled"), F.col("finest"))),
+        pyramid = _adjacent_groups(_in_cells(points, searching))
+        verdicts, found = materialize_measured(
+            _verdicts(pyramid, k), short=F.bool_or("short"), lowest=F.expr("min(if(settled OR short, null, finest))")
         )
         level = f"enough - {_PIECE_LEVELS}"
-        levels.append(verdicts.where("settled").selectExpr("layer", f"{level} AS level", f"counts[{level}] AS n_pieces"))
-        cells.append(lookup_join(pyramid, levels[-1], ["layer", "level"], "left_semi"))
-        if state["settled"]:
-            return union_all(cells), union_all(levels)
-        if state["lowest"] < _LOWEST_LEVEL:
+        settled = verdicts.where("settled").selectExpr("layer", f"{level} AS level", f"counts[{level}] AS n_pieces")
+        levels.append(settled)
+        cells.append(lookup_join(pyramid, settled, ["layer", "level"], "left_semi"))
+        if found["short"]:
+            short.append(verdicts.where("short").selectExpr("layer", "counts[finest] AS n_sites"))
+        if found["lowest"] is None:
+            return union_all(cells), union_all(levels), union_all(short) if short else None
+        if found["lowest"] < _LOWEST_LEVEL:
             raise ValueError("the points lie too close together to be told apart")
-        top = f"coalesce(enough, unsplit) + 1 - {_LEVELS_PER_PASS}"
-        searching = verdicts.where("NOT settled").selectExpr("layer", f"{top} AS level")
+        lower = f"coalesce(enough, unsplit) + 1 - {_LEVELS_PER_PASS} AS level"
+        searching = verdicts.where("NOT (settled OR short)").selectExpr("layer", lower)
+
+
+def _verdicts(pyramid: DataFrame, k: int) -> DataFrame:
+    """Per layer: the coarsest level with ``enough`` groups, or else the finest sure to leave them ``unsplit``."""
+    span = F.expr("greatest(max(x1) - min(x0), max(y1) - min(y0)) AS span")
+    pieces = pyramid.groupBy("layer", "level", "piece").agg(span)
+    grids = pieces.groupBy("layer", "level").agg(F.count("*").alias("n_pieces"), F.max("span").alias("span"))
+    layers = grids.groupBy("layer").agg(
+        F.expr(f"max(if(n_pieces >= {k}, level, null)) AS enough"),
+        F.expr("min(level) AS finest"),
+        F.expr("min_by(span, level) AS widest"),
+        F.expr("map_from_entries(collect_list(struct(level, n_pieces))) AS counts"),
+    )
+    return layers.selectExpr(
+        "*",
+        "finest + int(least(0, ceil(log2(widest)))) AS unsplit",
+        f"coalesce(enough - {_PIECE_LEVELS} >= finest, false) AS settled",
+        "enough IS NULL AND widest = 0 AS short",
+    )
 
 
 def _adjacent_groups(placed: DataFrame) -> DataFrame:
     """The occupied cells of the given level and the coarser ones, each with its group of adjacent cells."""
-    finest = placed.groupBy("layer", "level", "cx", "cy").agg(F.min("site").alias("node"), F.count("*").alias("size"), *bounding_box())
-    box = [f"{edge} / pow(2, up) AS {edge}" for edge in ("x0", "x1", "y0", "y1")]
-    raised = finest.selectExpr("*", f"explode(sequence(0, {_LEVELS_PER_PASS - 1})) AS up")
-    raised = raised.selectExpr("layer", "level + up AS level", "node", "size", *box)
-    merged = [F.expr(f"{pick}({name}) AS {name}") for pick, name in zip(["min", "max"] * 2, ("x0", "x1", "y0", "y1"))]
-    keys = ["layer", "level", "cx", "cy"]
+    keys, edges = ["layer", "level", "cx", "cy"], {"x0": "min", "x1": "max", "y0": "min", "y1": "max"}
+    finest = placed.groupBy(*keys).agg(F.min("point_id").alias("node"), F.count("*").alias("size"), *bounding_box())
+    raised = finest.selectExpr("*", f"explode(sequence(0, {_LEVELS_PER_PASS - 1})) AS up").selectExpr(
+        "layer", "level + up AS level", "node", "size", *(f"{edge} / pow(2, up) AS {edge}" for edge in edges)
+    )
     coarse = raised.selectExpr("*", f"{cell_of('x0')} AS cx", f"{cell_of('y0')} AS cy").groupBy(*keys)
-    cells = materialize(coarse.agg(F.min("node").alias("node"), F.sum("size").alias("size"), *merged))
+    merged = {"node": "min", "size": "sum", **edges}
+    cells = materialize(coarse.agg(*(F.expr(f"{pick}({name}) AS {name}") for name, pick in merged.items())))
 
     steps = "inline(array(struct(0, 0), struct(0, 1), struct(1, -1), struct(1, 0), struct(1, 1))) AS (dx, dy)"
     beside = cells.selectExpr("*", steps).selectExpr("layer", "level", "cx + dx AS cx", "cy + dy AS cy", "node AS a")
@@ -134,23 +144,22 @@ def _adjacent_groups(placed: DataFrame) -> DataFrame:
     return materialize(cells.join(groups.withColumnRenamed("component", "piece"), ["layer", "level", "node"]))
 
 
-def _piece_distances(sites: DataFrame, cells: DataFrame, levels: DataFrame, k: int) -> DataFrame:
+def _piece_distances(points: DataFrame, cells: DataFrame, levels: DataFrame, k: int) -> DataFrame:
     """The closest two sites of every two pieces ``a < b`` within reach, and the merges still ``needed``."""
     pair = ["layer", "a", "b"]
 
     def contenders(bounds: DataFrame) -> DataFrame:
-        best = materialize(bounds.groupBy(*pair).agg(F.min("far").alias("best")))
+        best = materialize(bounds.groupBy(*pair).agg(F.min("within").alias("best")))
         kept = lookup_join(bounds, best, pair).where("near <= best")
         return kept.withColumn("radius", F.least("radius", "best")).drop("best")
 
-    asks = contenders(materialize(_cell_pairs(cells).withColumn("radius", F.lit(float(_REACH)))))
-    asks = materialize(asks.drop("near", "far"))
-    placed = _in_cells(sites, levels)
-    wanted = asks.selectExpr("layer", "to_cx AS cx", "to_cy AS cy")
-    targets = lookup_join(placed, wanted.distinct(), ["layer", "cx", "cy"], "left_semi")
-    index = CellIndex(targets.selectExpr("layer", "x", "y", "site", "weight", "0d AS radius"))
+    placed = _in_cells(points, levels).select("layer", "cx", "cy", "point_id", "x", "y")
+    sites = distinct_sites(_outlines(placed)).selectExpr("*", f"{cell_of('x')} AS cx", f"{cell_of('y')} AS cy")
+    sites = materialize(_outlines(sites.sortWithinPartitions("layer", "cx", "cy")))
+    index = CellIndex(sites.drop("cx", "cy").withColumn("radius", F.lit(0.0)), LEAF_SITES)
 
-    queries = lookup_join(placed, asks, ["layer", "cx", "cy"])
+    asks = materialize(contenders(_cell_pairs(cells).withColumn("radius", F.lit(float(_REACH)))).drop("near", "within"))
+    queries = lookup_join(sites, asks, ["layer", "cx", "cy"])
     met = index.inside(queries.selectExpr(*pair, "x", "y", "site", "radius", "to_cx AS cx", "to_cy AS cy"), contenders)
     distance = length_of("x - site_x", "y - site_y")
     close = met.selectExpr(*pair, "x", "y", "site", "radius", "inline(sites)").where(f"{distance} <= radius")
@@ -159,6 +168,27 @@ def _piece_distances(sites: DataFrame, cells: DataFrame, levels: DataFrame, k: i
     return lookup_join(closest, levels.selectExpr("layer", f"n_pieces - {k} AS needed"), "layer")
 
 
+def _outlines(placed: DataFrame) -> DataFrame:
+    return map_batches(placed, lambda batches: map(_outermost, batches), placed.schema)
+
+
+def _outermost(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Drop the points that have another point of their cell in each of eight directions.
+
+    For any position beyond the cell's diameter, one of those eight is closer. Such a point therefore
+    ends no edge that can decide the result, and a dense cell shrinks to its outline before any shuffle.
+    """
+    x, y = (batch[axis].to_numpy() - np.floor(batch[axis].to_numpy()) for axis in "xy")
+    cell = batch.select(["layer", "cx", "cy"]).to_pandas().groupby(["layer", "cx", "cy"]).ngroup().to_numpy()
+    kept = np.zeros(len(batch), bool)
+    for along, across in ((x, y), (x, -y), (-x, y), (-x, -y), (y, x), (y, -x), (-y, x), (-y, -x)):
+        # Another point lies in this octant if it is ahead both sideways and diagonally.
+        order = np.argsort(8 * cell - across)
+        diagonal = (8 * cell + along - across)[order]
+        kept[order[np.append(True, diagonal[1:] >= np.maximum.accumulate(diagonal)[:-1] - 1e-9)]] = True
+    return batch.filter(kept)
+
+
 def _cell_pairs(cells: DataFrame) -> DataFrame:
     """Cells of different pieces within reach, from the emptier ``(cx, cy)`` to ``(to_cx, to_cy)``."""
     cell, side = "struct(piece, size, cx, cy, x0, x1, y0, y1)", 8
@@ -173,7 +203,7 @@ def _cell_pairs(cells: DataFrame) -> DataFrame:
         "p.piece AS a",
         "q.piece AS b",
         f"{near} AS near",
-        f"{far} AS far",
+        f"{far} AS within",
         *(f"if(p.size <= q.size, p.{axis}, q.{axis}) AS {axis}" for axis in ("cx", "cy")),
         *(f"if(p.size <= q.size, q.{axis}, p.{axis}) AS to_{axis}" for axis in ("cx", "cy")),
     )
@@ -200,7 +230,9 @@ def _shortest_links(edges: DataFrame, ties_by_name: bool) -> DataFrame:
         accepted = materialize(tried.where("merges <= needed").select("layer").distinct())
         links.append(lookup_join(merged, accepted, "layer").selectExpr("layer", "component AS a", "node AS b"))
 
-        renames = [(merged.selectExpr("layer", f"node AS {end}", f"component AS new_{end}"), ["layer", end]) for end in "ab"]
+        renames = [
+            (merged.selectExpr("layer", f"node AS {end}", f"component AS new_{end}"), ["layer", end]) for end in "ab"
+        ]
         longer = star_join(tried.where("merges < needed AND NOT short"), renames)
         a, b = "coalesce(new_a, a)", "coalesce(new_b, b)"
         contracted = longer.where(f"{a} != {b}").selectExpr(

@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.bounded import estimated_bytes
 from fitloom.operators.joins import lookup_join
 from fitloom.session import task_slots
 from fitloom.storage import materialize
 
+BYTES_PER_CORE = 32 << 20
+
 
 def split_by_size(rows: DataFrame, by: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups with at most ``limit`` rows, and those of larger groups, or None if there are none."""
@@ -47,3 +50,11 @@ def tile_sides(
 def across_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition by ``keys`` over all task slots, for stages whose work is far larger than their input."""
     return rows.repartition(task_slots(rows.sparkSession), *keys)
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before heavy work, deal out a table with too few Parquet row groups for the cores; leave a larger one alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) >= cores * BYTES_PER_CORE:
+        return rows
+    return rows.repartition(cores, key).sortWithinPartitions(key)

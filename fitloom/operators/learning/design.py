@@ -47,8 +47,8 @@ class RowBlock:
     def slabs(self, size: int) -> Iterator[RowBlock]:
         """The block in parts of at most ``size`` rows, which keep its slots."""
         for start in range(0, len(self), size):
-            rows = slice(start, start + size)
-            yield replace(self, ids=self.ids[rows], labels=self.labels[rows], dense=self.dense[rows], codes=self.codes[rows])
+            parts = (values[start : start + size] for values in (self.ids, self.labels, self.dense, self.codes))
+            yield RowBlock(self.split, *parts, self.slots)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """``X @ W``, given the rows of ``W`` for this block's slots."""
@@ -238,8 +238,8 @@ class Design:
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, _, block in open_parcels(batches):
-                parts = _by_shard(block.slots, shard_slots)
-                yield from pack_parcels((no, number, block.slots[rows] % shard_slots) for no, rows in parts).to_batches()
+                parts, places = _by_shard(block.slots, shard_slots), block.slots % shard_slots
+                yield from pack_parcels((shard, number, places[rows]) for shard, rows in parts).to_batches()
 
         if shard_slots not in self._requests:
             numbered = self.blocks.numbered()

@@ -183,7 +183,7 @@ def _preconditioner(
     squares, numbers = design.column_squares(splits, like), like.like(lambda slots: slots)
     head = np.append(np.sort(heaviest_slots(squares, head_size, design.width)), design.width)
     gram = design.gram(head[:-1], splits)
-    inverses = np.linalg.inv(bend[:, None, None] * gram + np.diag(1 + 1e-12 * bend.max() * np.diag(gram)))
+    inverses = np.array([solvers.symmetric_inverse(own * gram + np.eye(len(head))) for own in bend])
 
     def gather(values: np.ndarray, slots: np.ndarray) -> np.ndarray:
         held, found = (head >= slots[0]) & (head <= slots[-1]), np.zeros((len(head), len(bend)))

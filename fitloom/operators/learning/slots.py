@@ -22,7 +22,7 @@ from fitloom.operators.blocks import PARCELS, map_batches, open_parcels, pack_pa
 from fitloom.operators.reshape import tagged_union
 from fitloom.storage import checkpoint
 
-BROADCAST_BYTES = 384 << 20
+BROADCAST_BYTES = 96 << 20
 SHARD_BYTES = 8 << 20
 
 

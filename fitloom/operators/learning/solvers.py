@@ -54,21 +54,32 @@ def _penalty(weights: np.ndarray, lasso: bool) -> np.ndarray:
 
 def _newton_step(at: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lasso: bool) -> tuple[np.ndarray, float]:
     """The step to the minimum of the penalised quadratic model, and the fall that the model promises."""
-    # Solving for the intercept first centres the features, and dividing by the diagonal scales them.
+    # Solving for the intercept first centres the features.
     pivot, edge = max(hessian[-1, -1], 1e-12), hessian[:-1, -1]
     curvature = hessian[:-1, :-1] - np.outer(edge, edge) / pivot
     slope = gradient[:-1] - edge * gradient[-1] / pivot
-    scale = 1 / np.sqrt(np.maximum(np.diag(curvature), 0) + 1)
-    scaled = curvature * np.outer(scale, scale)
     if lasso:
+        scale = 1 / np.sqrt(np.maximum(np.diag(curvature), 0) + 1)
+        scaled = curvature * np.outer(scale, scale)
         moves = scale * _lasso_minimum(scaled, scale * slope, at[:-1] / scale, scale) - at[:-1]
     else:
-        moves = -scale * np.linalg.solve(scaled + np.diag(scale**2 + 1e-14), scale * (slope + at[:-1]))
+        moves = -symmetric_inverse(curvature + np.eye(len(slope))) @ (slope + at[:-1])
     step = np.append(moves, -(gradient[-1] + edge @ moves) / pivot)
     relief = _penalty(at[:-1], lasso) - _penalty(at[:-1] + moves, lasso)
     return step, relief - gradient @ step - step @ hessian @ step / 2
 
 
+def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix whose rows may differ widely in scale.
+
+    ``np.linalg.inv`` must not be used here: in OpenBLAS 0.3.30 its threaded LU factorisation deadlocks
+    in a process that has forked, as every PySpark application has to start its JVM.
+    """
+    roots = np.sqrt(np.maximum(np.diag(matrix), 1e-12))
+    values, axes = np.linalg.eigh(matrix / np.outer(roots, roots))
+    return (axes / np.maximum(values, 1e-14)) @ axes.T / np.outer(roots, roots)
+
+
 def _lasso_minimum(curvature: np.ndarray, slope: np.ndarray, start: np.ndarray, prices: np.ndarray) -> np.ndarray:
     """Accelerated soft thresholding with restarts (Beck and Teboulle, 2009; O'Donoghue and Candès, 2015)."""
     rate = 1 / max(np.linalg.eigvalsh(curvature)[-1], 1e-6)

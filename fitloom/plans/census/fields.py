@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.labels import binary_label
 from fitloom.operators import profiling
 from fitloom.operators.encoding import fit_encoder
+from fitloom.operators.groups import spread
 from fitloom.operators.scaling import fit_scaler
 from fitloom.operators.splits import TEST, TRAIN
 from fitloom.sources.formats import CENSUS_FIELDS
@@ -33,7 +34,7 @@ def distinct_profile(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes the list as CSV to ``distinct_profile``.
     """
-    census = read_table(spark, data_dir, "census")
+    census = spread(read_table(spark, data_dir, "census"), "row_id")
     profile = materialize(profiling.distinct_profile(census, FIELDS, "row_id", F.col("origin") == TRAIN))
     OutputFolder(spark, output_dir).write_csv("distinct_profile", profile.orderBy("position").select(*FIELDS))
     return profile
@@ -57,7 +58,7 @@ def scale_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode training and test rows together: one row per person and feature that is not 0."""
     rows = labelled(read_table(spark, data_dir, "census").where(is_usable()))
-    entries = fit_encoder(rows, NUMERIC, CATEGORIES).entries(rows, ["row_id", "origin", "label"])
+    entries = fit_encoder(rows, NUMERIC, CATEGORIES).entries(spread(rows, "row_id"), ["row_id", "origin", "label"])
     return entries.select("row_id", "slot", "feature", "value", "origin", "label")
 
 

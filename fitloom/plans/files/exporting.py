@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.operators.groups import spread
 from fitloom.operators.reshape import project_rename
 from fitloom.plans.points.inputs import XY, finite_points
 from fitloom.sources.files import read_csv, read_delimited
@@ -22,5 +23,5 @@ def write_table_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def write_point_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the coordinates as the headerless matrix ``points``, in scientific notation that loses nothing."""
-    points = finite_points(spark, data_dir).select(*XY)
+    points = spread(finite_points(spark, data_dir), "point_id").select(*XY)
     return read_delimited(spark, OutputFolder(spark, output_dir).write_matrix("points", points), points.schema)

@@ -48,8 +48,8 @@ def ward_per_set(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataF
 
 def single_linkage_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
     """Cut all points together into the six clusters that lie farthest apart, exactly."""
-    named = single_linkage(finite_points(spark, data_dir).withColumn("layer", F.lit(0)), k)
-    return hierarchy.number_clusters(named, "layer").select("point_id", "cluster")
+    one_layer = finite_points(spark, data_dir).withColumn("layer", F.lit(0))
+    return single_linkage(one_layer, k).select("point_id", "cluster")
 
 
 def ward_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:

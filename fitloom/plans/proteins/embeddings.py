@@ -11,6 +11,7 @@ from fitloom.functions.vectors import feature_name, is_finite_vector
 from fitloom.operators import splits
 from fitloom.operators.bounded import MAX_COLUMNS, collect_bounded, empty_frame, small_frame
 from fitloom.operators.clustering import kmeans
+from fitloom.operators.groups import spread
 from fitloom.operators.learning.svd import dense_spectrum, project_vectors
 from fitloom.operators.moments import vector_moments
 from fitloom.operators.profiling import value_stats
@@ -96,9 +97,9 @@ def embedding_table_job(spark: SparkSession, data_dir: str, output_dir: str | No
     output = OutputFolder(spark, output_dir)
     has_values = F.exists(F.map_values(EMBEDDING), lambda vector: F.size(vector) > 0)
     usable = output.set_aside("rejected_records", _records(spark, data_dir), label().isNotNull() & has_values)
-    records = usable.select("record_id", label().alias("label"), EMBEDDING)
+    records = spread(usable.select("record_id", label().alias("label"), EMBEDDING), "record_id")
 
-    vectors = records.select(F.explode(EMBEDDING).alias("layer", "vector")).where(F.size("vector") > 0)
+    vectors = usable.select(F.explode(EMBEDDING).alias("layer", "vector")).where(F.size("vector") > 0)
     lengths = collect_bounded(vectors.groupBy("layer").agg(F.max(F.size("vector"))), MAX_COLUMNS, "layers")
     output.write_csv("labelled_features", wide_table(records, dict(sorted(lengths))))
 

@@ -82,7 +82,7 @@ def agglomerate(positions, k, linkage):
 
 
 def kruskal(positions, k):
-    """Single linkage through all pairs by distance and then ids: each point's lowest fellow member."""
+    """Single linkage through all pairs by distance and then ids: labels from 0 by first member."""
     low, high = np.triu_indices(len(positions), 1)
     names, left = np.arange(len(positions)), len(positions)
     for pair in np.argsort(distances(positions, positions)[low, high], kind="stable"):
@@ -91,7 +91,7 @@ def kruskal(positions, k):
         a, b = sorted((names[low[pair]], names[high[pair]]))
         if a != b:
             names[names == b], left = a, left - 1
-    return names
+    return np.unique_inverse(names)[1]
 
 
 def weighted_log_densities(vectors, weights, means, covariances):

@@ -66,7 +66,9 @@ _FILES = {
     "odd/empty_organisms.csv": b"",
     "odd/named_clusters.csv": b'label,y,x,x\n"a,b", 1 ,2,9\nB,3,4,9\nB,3,4,9\n,1,1,1\n-1,0,0,0\n -1,5,5,5\nB,inf,1,1\n',
     "odd/narrow_clusters.csv": b"x,y\n1,2\n",
-    "odd/SvM_logreg/a_best_test_accuracies.csv": b'Test Accuracy,Experiment,Best Hyperparameter\n 2 ,,""\n,a,b\n-1,\xc3\xa9,b',
+    "odd/SvM_logreg/a_best_test_accuracies.csv": (
+        b'Test Accuracy,Experiment,Best Hyperparameter\n 2 ,,""\n,a,b\n-1,\xc3\xa9,b'
+    ),
     "odd/b_best_test_accuracies.csv": b"Experiment,Test Accuracy\na,1\n",
     "odd/results_summary_SVD.csv": _SUMMARY + b"tied,1,1,0.9,1,1,0.1\n,1,1, 0.2 ,1,1,0.05\nlong,1,1,1,1,1,1,1\n",
     "odd/results_summary_noSVD.csv": _SUMMARY + b"\nbad,1,1,x,1,1,0\ntied,1,1,0.9,1,1,0.1\ntied,1,1,0.9,1,1,0.1\n",
@@ -79,8 +81,9 @@ _PROTEIN = {
     "genes": [{"geneName": {"value": ""}}, {}, {"geneName": {"value": "é\n"}}, None, {"geneName": {"value": "b"}}],
     "organism": {"taxonId": TAXON},
 }
+_PADDED_RECORD = f" \t{header('T1')} more \x0b\r\n AC \r\n\r\nG T\x0c\n"
 _BODIES = [
-    ("fasta", 1, f"note\r\n \t{header('T1')} more \x0b\r\n AC \r\n\r\nG T\x0c\n>\n>> x>y\nAA\n{header('T1', version=2)}"),
+    ("fasta", 1, f"note\r\n{_PADDED_RECORD}>\n>> x>y\nAA\n{header('T1', version=2)}"),
     ("fasta", 1, f"{header('T2', '0555')}\nA>C\n{header('T3', name='a OS=b OX=1 c')}\n{header('É')}\n{header('t1')}"),
     ("fasta", 1, header("T4", name="line and\rbreak").replace(" OX", "\t\x0bOX") + "\n" + "M" * 30_000),
     ("fasta", 1, header("T5").replace(" GN=tst", "")),

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fitloom.operators.bounded import small_frame
-from fitloom.operators.clustering import components, dbscan, grid, nearest
+from fitloom.operators.clustering import components, dbscan, dense_spots, nearest
 from fitloom.operators.clustering.dbscan import cluster_members, density_clusters
 from fitloom.operators.clustering.density import Density
 from fitloom.operators.clustering.distances import distance_table, radius_pairs
@@ -37,7 +37,7 @@ def awkward():
 def test_tile_edges_and_dense_spots_change_nothing(spark, awkward, monkeypatch, density, counted, tile_work):
     monkeypatch.setattr(dbscan, "TILE_BITS", 3)
     monkeypatch.setattr(dbscan, "TILE_WORK", tile_work)
-    monkeypatch.setattr(grid, "LEAF_SITES", 12)
+    monkeypatch.setattr(dense_spots, "LEAF_SITES", 12)
     found = fetched(density_clusters(point_frame(spark, awkward), density, counted))
     counts, roles, clusters = brute_force.dbscan(awkward, density)
     assert found.role.tolist() == roles.tolist() and found.cluster.tolist() == clusters.tolist()
@@ -46,7 +46,7 @@ def test_tile_edges_and_dense_spots_change_nothing(spark, awkward, monkeypatch,
 
 def test_dbscan_job(spark, odd_dir, no_broadcast):
     points = brute_force.finite_points(odd_dir)
-    expected = zip(points.point_id, *(part.tolist() for part in brute_force.dbscan(points[["x", "y"]].to_numpy(), STANDARD)))
+    expected = zip(points.point_id, *brute_force.dbscan(points[["x", "y"]].to_numpy(), STANDARD))
     assert_same_rows(jobs.dbscan(spark, odd_dir), expected)
 
 
@@ -68,8 +68,10 @@ def test_setting_scan(spark, odd_dir, monkeypatch):
     positions, expected = brute_force.finite_points(odd_dir)[["x", "y"]].to_numpy(), []
     for eps, least in ((8, 20), (15, 4), (22, 6)):
         for rule in ("inclusive", "strict", "strict_more"):
-            _, roles, clusters = brute_force.dbscan(positions, Density(eps, least + (rule == "strict_more"), rule == "inclusive"))
-            expected.append((eps, least, rule, clusters.max(), *((roles == role).sum() for role in ("core", "border", "noise"))))
+            density = Density(eps, least + (rule == "strict_more"), rule == "inclusive")
+            _, roles, clusters = brute_force.dbscan(positions, density)
+            counts = [(roles == role).sum() for role in ("core", "border", "noise")]
+            expected.append((eps, least, rule, clusters.max(), *counts))
     assert_same_rows(jobs.dbscan_setting_scan(spark, odd_dir), expected)
 
 
@@ -109,5 +111,6 @@ def test_nearest_centre_with_ties_and_outliers(spark, monkeypatch, broadcast_cen
     centres = chance.integers(0, 40, (700, 2)) * 2.0
     positions = np.vstack([chance.integers(-9, 90, (2000, 2)), np.zeros((1000, 2)), chance.normal(0, 1e7, (20, 2))])
     lookup = point_frame(spark, centres).withColumnRenamed("point_id", "centre_id")
-    found, gaps = fetched(nearest.nearest_centre(point_frame(spark, positions), lookup)), brute_force.distances(positions, centres)
+    found = fetched(nearest.nearest_centre(point_frame(spark, positions), lookup))
+    gaps = brute_force.distances(positions, centres)
     assert np.array_equal(found.centre_id, gaps.argmin(axis=1)) and np.array_equal(found.distance, gaps.min(axis=1))

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from fitloom.operators.clustering import grid, hierarchy, microclusters, single_linkage
+from fitloom.operators.clustering import hierarchy, microclusters, single_linkage
 from fitloom.operators.clustering.linkage import LINKAGES, Clusters
 from fitloom.plans.points import hierarchies as jobs
 from tests import brute_force
@@ -52,7 +52,8 @@ def test_equal_costs_merge_by_name(linkage):
 
 
 def test_sets_are_cut_alone(spark, sets, either_way, tmp_path):
-    found = fetched(jobs.agglomerative_per_set(spark, write_tables(tmp_path, points=as_rows(sets)), str(tmp_path / "out")))
+    data_dir = write_tables(tmp_path, points=as_rows(sets))
+    found = fetched(jobs.agglomerative_per_set(spark, data_dir, str(tmp_path / "out")))
     for linkage in ("single", "complete", "average", "merged_sse"):
         expected = np.concatenate([brute_force.agglomerate(own, 6, linkage)[0] for own in sets[:3]])
         assert np.array_equal(found[f"{linkage}_cluster"], expected), linkage
@@ -70,43 +71,46 @@ def test_ward_trees(spark, sets, either_way, tmp_path):
 
 def test_a_tree_can_be_cut_later(spark, sets, tmp_path):
     data_dir = write_tables(tmp_path, points=as_rows(sets[:3]))
-    cut = hierarchy.cut_trees(spark.read.parquet(f"{data_dir}/points.parquet"), jobs.ward_merge_tree(spark, data_dir), 4)
+    cut = hierarchy.cut_trees(jobs.finite_points(spark, data_dir), jobs.ward_merge_tree(spark, data_dir), 4)
     assert_same_rows(cut.select("point_id", "set_id", "cluster"), jobs.ward_per_set(spark, data_dir, k=4))
 
 
 def test_single_linkage_job(spark, tiny_dir):
-    names = brute_force.kruskal(brute_force.finite_points(tiny_dir)[["x", "y"]].to_numpy(), 6)
-    assert np.array_equal(fetched(jobs.single_linkage_clusters(spark, tiny_dir)).cluster, np.unique_inverse(names)[1])
+    labels = brute_force.kruskal(brute_force.finite_points(tiny_dir)[["x", "y"]].to_numpy(), 6)
+    assert np.array_equal(fetched(jobs.single_linkage_clusters(spark, tiny_dir)).cluster, labels)
 
 
 def test_single_linkage_of_awkward_layers(spark, sets, monkeypatch):
     monkeypatch.setattr(single_linkage, "TASK_EDGES", 1500)
-    monkeypatch.setattr(grid, "LEAF_SITES", 12)
+    monkeypatch.setattr(single_linkage, "LEAF_SITES", 12)
     chance = np.random.default_rng(0)
     layers = [
         chance.uniform(-1, 1, (200, 2)),
         chance.permutation([(i, j) for i in range(9) for j in range(9)]).astype(float),
         np.repeat(chance.uniform(0, 1e4, (9, 2)), 40, axis=0) + chance.normal(size=(360, 2)),
         np.vstack([chance.normal(0, 1e-3, (50, 2)), [(1e30, 0), (0, -1e12)]]),
+        np.array([(t + 300 * line, t) for line in range(7) for t in chance.uniform(0, 20, 40)]),
+        np.ones((7, 2)),
         *sets[1:],
     ]
     points = point_frame(spark, np.vstack(layers), np.repeat(range(len(layers)), [len(own) for own in layers]))
     found = fetched(single_linkage.single_linkage(points.withColumnRenamed("set_id", "layer"), 6), "point_id")
     assert found.layer.max() == len(layers) - 2
     for layer, own in found.groupby("layer"):
-        assert np.array_equal(own.name - own.point_id.min(), brute_force.kruskal(layers[layer], 6)), layer
+        assert np.array_equal(own.cluster, brute_force.kruskal(layers[layer], 6)), layer
 
 
 def test_single_linkage_can_break_ties_by_cluster_name(spark):
     lattice = np.random.default_rng(0).permutation([(i, j) for i in range(6) for j in range(6)]).astype(float)
     points = point_frame(spark, lattice).withColumnRenamed("set_id", "layer")
     found = fetched(single_linkage.single_linkage(points, 6, ties_by_name=True), "point_id")
-    assert np.array_equal(np.unique_inverse(found.name)[1], brute_force.agglomerate(lattice, 6, "single")[0])
+    assert np.array_equal(found.cluster, brute_force.agglomerate(lattice, 6, "single")[0])
 
 
 def test_few_positions_are_not_approximated(spark, sets, tmp_path):
     data_dir = write_tables(tmp_path / "many", points=as_rows(sets[:1]))
-    found = fetched(jobs.agglomerative_large(spark, data_dir)).assign(ward_cluster=fetched(jobs.ward_clusters(spark, data_dir)).cluster)
+    found = fetched(jobs.agglomerative_large(spark, data_dir))
+    found["ward_cluster"] = fetched(jobs.ward_clusters(spark, data_dir)).cluster
     for linkage in ("complete", "average", "merged_sse", "ward"):
         assert np.array_equal(found[f"{linkage}_cluster"], brute_force.agglomerate(sets[0], 6, linkage)[0])
     copies = fetched(jobs.ward_clusters(spark, write_tables(tmp_path / "few", points=as_rows(sets[1:2]))))
@@ -117,7 +121,9 @@ def test_summarised_ward_is_nearly_as_tight_and_ignores_partitioning(spark, monk
     monkeypatch.setattr(microclusters, "MAX_CELLS", 200)
     positions = np.random.default_rng(0).normal(size=(1500, 2)) * [1, 3]
     points = point_frame(spark, positions)
-    found, other = (fetched(microclusters.agglomerate(p, 6, ["ward"])).ward_cluster for p in (points, points.repartition(11)))
+    found = fetched(microclusters.agglomerate(points, 6, ["ward"])).ward_cluster
+    monkeypatch.setattr("fitloom.operators.groups.BYTES_PER_CORE", 0)
+    other = fetched(microclusters.agglomerate(points.repartition(11), 6, ["ward"])).ward_cluster
     exact = hierarchy.cut_labels(Clusters.of_points(np.arange(1500), positions), 6, "ward")
     errors = [sum(brute_force.sse(positions[labels == no]) for no in range(6)) for labels in (found, exact)]
     assert errors[0] <= 1.1 * errors[1] and found.equals(other) and found.unique().tolist() == list(range(6))

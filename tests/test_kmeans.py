@@ -73,7 +73,8 @@ def test_restarts(spark, tiny_dir, points, tmp_path):
 def test_sets_are_clustered_alone_whatever_their_size(spark, monkeypatch, task_points):
     monkeypatch.setattr(grouped_kmeans, "TASK_POINTS", task_points)
     chance = np.random.default_rng(0)
-    sets = [chance.normal(size=(40, 2)), np.tile([(1.0, 1.0), (0.0, 2.0)], (20, 1)), chance.normal(size=(9, 2)), np.ones((1, 2))]
+    two_positions = np.tile([(1.0, 1.0), (0.0, 2.0)], (20, 1))
+    sets = [chance.normal(size=(40, 2)), two_positions, chance.normal(size=(9, 2)), np.ones((1, 2))]
     set_ids = np.repeat(range(len(sets)), [len(own) for own in sets])
     found = fetched(grouped_kmeans.kmeans_by_set(point_frame(spark, np.vstack(sets), set_ids), 6))
     for set_id, own in enumerate(sets):
@@ -97,7 +98,8 @@ def test_three_scalings_beside_density(spark, tiny_dir, points, tmp_path):
     saved = written_table(tmp_path / "centres")
     for draw, (name, view) in enumerate(views.items()):
         labels, centres = brute_force.lloyd(view, kmeans.box_start(view.min(0), view.max(0), 6, draw), 10)
-        assert np.array_equal(found[f"cluster_{name}"], labels) and np.allclose(saved[saved.run == name][CENTRE], centres)
+        assert np.array_equal(found[f"cluster_{name}"], labels)
+        assert np.allclose(saved[saved.run == name][CENTRE], centres)
     for name, column in (("density_clusters", "density_cluster"), ("kmeans_clusters", "cluster_raw")):
         header, records = written_csv(tmp_path / name)
         assert header == ["X", "Y", "Cluster"]
@@ -109,8 +111,8 @@ def test_two_starts_beside_density(spark, tiny_dir, points):
     assert np.array_equal(found.density_cluster, brute_force.dbscan(raw, STANDARD)[2])
     for name in ("sample", "seeded"):
         means = points.groupby(found[f"{name}_cluster"].to_numpy()).mean()
-        assert found[f"{name}_converged"].all()
-        assert np.array_equal(found[f"{name}_cluster"], means.index[brute_force.distances(raw, means.to_numpy()).argmin(1)])
+        nearest = means.index[brute_force.distances(raw, means.to_numpy()).argmin(axis=1)]
+        assert found[f"{name}_converged"].all() and np.array_equal(found[f"{name}_cluster"], nearest)
 
 
 def test_plus_plus_beside_density(spark, tiny_dir, points):

@@ -16,7 +16,8 @@ from tests.support import fetched, read_rows, write_tables, written_csv, written
 def census(odd_dir):
     rows, features = brute_force.census_matrix(odd_dir)
     train = (rows.origin == "train").to_numpy()
-    exact = brute_force.logistic_probabilities(features[train].to_numpy(), rows.label[train].to_numpy(), features.to_numpy())
+    matrix = features.to_numpy()
+    exact = brute_force.logistic_probabilities(matrix[train], rows.label[train].to_numpy(), matrix)
     return rows.assign(exact=exact), features, train
 
 
@@ -67,7 +68,8 @@ def test_one_label_gives_no_model(spark, tmp_path):
 def test_one_versus_rest(spark, odd_dir):
     found, (rows, matrix) = fetched(rating_one_vs_rest(spark, odd_dir)), brute_force.rating_matrix(odd_dir)
     train, stars = (rows.split == "train").to_numpy(), rows.rating.to_numpy()
-    exact = np.array([brute_force.logistic_probabilities(matrix[train], stars[train] == no, matrix) for no in range(1, 6)])
+    chances = [brute_force.logistic_probabilities(matrix[train], stars[train] == no, matrix) for no in range(1, 6)]
+    exact = np.array(chances)
     assert np.array_equal(found[["rating_id", "split", "rating"]], rows[["rating_id", "split", "rating"]])
     assert np.abs(found.probability - exact.max(axis=0)).max() < 2e-3
     assert np.abs(found.probability - exact[found.predicted - 1, range(len(rows))]).max() < 2e-3

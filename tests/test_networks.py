@@ -161,13 +161,16 @@ def test_a_stopped_training_resumes_and_keeps_its_best_epoch(spark, design, tmp_
     assert fetched(resumed.best.predict(design)).query("split == 'val'").eval("label == predicted").mean() == max(curve)
 
 
-def test_network_predictions_are_about_as_good_as_linear_ones(spark, odd_dir):
-    found, (records, vectors) = fetched(classifiers.protein_mlp_predictions(spark, odd_dir)), brute_force.embedding_matrix(odd_dir)
+def test_network_predictions_are_about_as_good_as_linear_ones(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    found = fetched(classifiers.protein_mlp_predictions(spark, data_dir))
+    records, vectors = brute_force.embedding_matrix(data_dir)
     vectors, train = vectors[records.label >= 0], (found.split == "train").to_numpy()
     linear_chances = brute_force.logistic_probabilities(vectors[train], found.label[train].to_numpy(), vectors)
     assert np.array_equal(found.label, records.label[records.label >= 0])
     assert np.array_equal(found.predicted, found.probability > 0.5)
-    assert (found.predicted == found.label)[~train].mean() > ((linear_chances > 0.5) == found.label)[~train].mean() - 0.06
+    linear_accuracy = ((linear_chances > 0.5) == found.label)[~train].mean()
+    assert (found.predicted == found.label)[~train].mean() > linear_accuracy - 0.02
 
 
 def test_network_study_combines_its_winners(spark, odd_dir, tmp_path):

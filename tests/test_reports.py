@@ -75,7 +75,8 @@ def test_variant_comparison(spark, odd_dir, tmp_path):
             for record_no, (model, *texts) in enumerate(records, start=1):
                 metrics = [number(text) for text in texts]
                 if path.split("/")[-1] == name and len(metrics) == 6 and None not in metrics:
-                    folders[path.removesuffix(name)].append((path, record_no, model, svd, f"{model} ({svd} SVD)", *metrics))
+                    row = (path, record_no, model, svd, f"{model} ({svd} SVD)", *metrics)
+                    folders[path.removesuffix(name)].append(row)
     expected = [
         (*row, row is max(rows, key=lambda other: other[7]), row is min(rows, key=lambda other: other[10]))
         for rows in folders.values()

@@ -35,7 +35,8 @@ def test_csv_records_equal_those_of_the_standard_library(spark):
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     content = b'a\n"' + b'x""\n' * 200_000 + b'"'
-    parsed = landed.csv_records(landed.csv_files(small_frame(spark, [("", content)], "file_path string, file_bytes binary")))
+    file = small_frame(spark, [("", content)], "file_path string, file_bytes binary")
+    parsed = landed.csv_records(landed.csv_files(file))
     assert parsed.first().fields == ['x"\n' * 200_000]
 
 
@@ -90,7 +91,8 @@ def test_labelled_features_come_from_the_header(spark, tmp_path):
 def test_a_real_folder_reads_like_landed_files(spark, tmp_path):
     (tmp_path / "day").mkdir()
     (tmp_path / "day" / "a.dat").write_text("1 2 \n\n3\t4 # note\n")
-    assert formats.point_lines(landed.read_drop_folder(spark, str(tmp_path))).select("x", "y").collect() == [(1, 2), (3, 4)]
+    lines = formats.point_lines(landed.read_drop_folder(spark, str(tmp_path)))
+    assert lines.select("x", "y").collect() == [(1, 2), (3, 4)]
     assert files.read_points(spark, str(tmp_path / "day")).collect() == [([1, 2],), ([3, 4],)]
 
 
@@ -106,7 +108,8 @@ def test_result_files_keep_their_paths(spark, tmp_path):
     for name in "ab":
         (tmp_path / f"{name}.csv").write_text(f'name,score\r\n"{name}, too",0.5\r\n')
     rows = files.read_result_files(spark, f"{tmp_path}/*.csv", "name string, score double").collect()
-    assert sorted((name, score, path[-5:]) for name, score, path in rows) == [("a, too", 0.5, "a.csv"), ("b, too", 0.5, "b.csv")]
+    found = sorted((name, score, path[-5:]) for name, score, path in rows)
+    assert found == [("a, too", 0.5, "a.csv"), ("b, too", 0.5, "b.csv")]
     assert files.read_csv(spark, str(tmp_path / "a.csv")).dtypes == [("name", "string"), ("score", "double")]
 
 
@@ -137,7 +140,8 @@ def test_exported_csv_is_standard_and_replaces_earlier_output(spark, odd_dir, tm
     write_table_csv(spark, odd_dir, str(tmp_path))
     header, records = written_csv(tmp_path / "movies")
     assert header == ["movie_id", "title", "release_date", "url"] and (tmp_path / "notes.txt").exists()
-    assert_same_rows(records, [(str(row[0]), row[1] or "", row[2] or "", row[4] or "") for row in read_rows(odd_dir, "movies")])
+    movies = read_rows(odd_dir, "movies")
+    assert_same_rows(records, [(str(row[0]), row[1] or "", row[2] or "", row[4] or "") for row in movies])
 
 
 def test_an_output_never_replaces_a_folder_with_other_files(spark, tmp_path):

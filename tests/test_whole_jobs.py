@@ -1,5 +1,9 @@
 """Jobs of several stages: their outputs, and what happens when they are stopped and run again."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -11,7 +15,7 @@ from fitloom.plans.proteins import classifiers, embeddings, ingest, study
 from fitloom.plans.ratings import models
 from fitloom.sources.stored import StoredTable
 from tests import brute_force, odd_rows
-from tests.support import assert_matches_sql, fetched, read_rows, write_tables, written_csv, written_table
+from tests.support import assert_matches_sql, fetched, read_pandas, read_rows, write_tables, written_csv, written_table
 
 
 def stop(*_, **__):
@@ -31,16 +35,19 @@ def test_rating_jobs_report_both_models(spark, tiny_dir, tmp_path, small_network
     train, stars = (rows.split == "train").to_numpy(), rows.rating.to_numpy()
     if "n_components" in found:
         matrix = matrix @ np.linalg.svd(matrix[train], full_matrices=False)[2][: found.n_components.max()].T
-        assert [record[-1] for record in written_csv(tmp_path / "explained_variance")[1]].count("true") == matrix.shape[1]
+        kept = [record[-1] for record in written_csv(tmp_path / "explained_variance")[1]]
+        assert kept.count("true") == matrix.shape[1]
     chances = [brute_force.logistic_probabilities(matrix[train], stars[train] == no, matrix) for no in range(1, 6)]
     for split, misses in (np.argmax(chances, axis=0) + 1 - rows.rating).groupby(rows.split):
         row = found.loc["Logistic Regression", split]
-        assert [row.n_rows, row.accuracy, row.rmse] == pytest.approx([len(misses), (misses == 0).mean(), (misses**2).mean() ** 0.5])
+        expected = [len(misses), (misses == 0).mean(), (misses**2).mean() ** 0.5]
+        assert [row.n_rows, row.accuracy, row.rmse] == pytest.approx(expected)
 
     header, curves = written_csv(tmp_path / "learning_curves")
     assert found.accuracy["Neural Network", "val"] == max(float(epoch[header.index("val_acc")]) for epoch in curves)
     _, summary = written_csv(tmp_path / "summary")
-    assert [(line[0], line[3]) for line in summary] == [(m, f"{found.accuracy[m, 'test']:.3f}") for m in found.index.levels[0]]
+    tested = found.accuracy[:, "test"].map("{:.3f}".format)
+    assert [(line[0], line[3]) for line in summary] == list(tested.items())
 
 
 def test_rating_network_stops_fifty_epochs_after_its_best(spark, tiny_dir, tmp_path):
@@ -58,7 +65,7 @@ def test_ingest_writes_a_table_per_cohort_and_its_reports(spark, odd_dir, tmp_pa
         header, records = written_csv(tmp_path / f"{cohort}_proteins")
         assert (len(header), len(records)) == (titles, size)
     assert len(written_table(tmp_path / "mismatches")) == found.mismatch.sum()
-    listed = {row[0] for row in read_rows(odd_dir, "organisms") if row[-1] is not None and (row[-1] <= 10 or 20 <= row[-1] <= 40)}
+    listed = set(read_pandas(odd_dir, "organisms").query("topt_ave <= 10 or 20 <= topt_ave <= 40").row_id)
     assert set(written_table(tmp_path / "organisms_without_proteins").row_id) == listed - set(found.row_id)
 
 
@@ -76,10 +83,13 @@ def test_wide_embedding_table_holds_the_long_one(spark, odd_dir, tmp_path):
 
 
 def test_saved_network_scores(spark, odd_dir):
-    found, (records, outputs) = fetched(classifiers.score_saved_network(spark, odd_dir)), brute_force.saved_logits(odd_dir)
+    found = fetched(classifiers.score_saved_network(spark, odd_dir))
+    records, outputs = brute_force.saved_logits(odd_dir)
     scored = found.dropna()
-    assert len(found) == len(read_rows(odd_dir, "protein_embeddings")) and np.array_equal(scored.record_id, records.record_id)
-    assert np.allclose(scored[["logit_0", "logit_1"]], outputs) and np.array_equal(scored.predicted, outputs.argmax(axis=1))
+    assert len(found) == len(read_rows(odd_dir, "protein_embeddings"))
+    assert np.array_equal(scored.record_id, records.record_id)
+    assert np.allclose(scored[["logit_0", "logit_1"]], outputs)
+    assert np.array_equal(scored.predicted, outputs.argmax(axis=1))
 
 
 def test_catalog_survives_a_stop_and_late_older_downloads(spark, odd_dir, tmp_path, monkeypatch):
@@ -115,8 +125,17 @@ def test_study_resumes_at_its_first_unfinished_stage(spark, odd_dir, tmp_path, m
     assert board.test_accuracy.min() > 0.7 and board.relative_score.between(0, 1).all()
 
 
-def test_command_line_runs_a_job_into_its_output_folder(spark, tiny_dir, tmp_path):
-    options = cli.parser().parse_args(["convergence_table_job", "--input", tiny_dir, "--output", str(tmp_path)])
-    assert_matches_sql(cli.run_job(spark, options.job, options.input, options.output), options.job, tiny_dir)
+def test_a_job_writes_its_result_beside_its_own_outputs(spark, tiny_dir, tmp_path):
+    job = cli.jobs()["convergence_table_job"]
+    assert_matches_sql(cli.run_job(spark, job, tiny_dir, str(tmp_path)), job, tiny_dir)
     assert {path.name for path in tmp_path.iterdir()} == {"convergence", "rejected_lines", "result"}
-    assert "dbscan" in cli.parser().format_help()
+    assert "convergence_table_job" in cli.parser().format_help()
+
+
+def test_command_line_fits_a_wide_model_in_a_fresh_process(data_root, tmp_path):
+    """Its first matrix inverse is also the process's first threaded call into BLAS, which once hung."""
+    arguments = ["rating_linear_metrics", "--input", data_root / "sf0.01", "--output", tmp_path, "--master", "local[2]"]
+    project = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-m", "fitloom", *arguments], check=True, timeout=300, cwd=project)
+    metrics = written_table(tmp_path / "result")
+    assert sorted(metrics.split) == ["test", "train", "val"] and metrics.accuracy.min() > 0.3
