@@ -25,32 +25,38 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
-def run_job(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, output_dir: str) -> DataFrame:
+def run_job(
+    spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, output_dir: str, **settings: float
+) -> DataFrame:
     """Run a job and write the table that it returns to ``result``, beside the job's own outputs."""
     own_outputs = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    return OutputFolder(spark, output_dir).write_table("result", job(spark, data_dir, **own_outputs))
+    return OutputFolder(spark, output_dir).write_table("result", job(spark, data_dir, **own_outputs, **settings))
 
 
 def parser() -> argparse.ArgumentParser:
-    """One subcommand per job, described by the job's docstring."""
+    """One subcommand per job, described by its docstring, with an option for each numeric parameter."""
     top = argparse.ArgumentParser(prog="fitloom", description="Run one job over a folder of Parquet tables.")
     commands = top.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--input", required=True, help="folder that holds <table>.parquet for each input table")
-        command.add_argument("--output", required=True, help="folder for the result; use it again to resume")
+        command.add_argument("--input", dest="data_dir", required=True, help="folder with a <table>.parquet per table")
+        command.add_argument("--output", dest="output_dir", required=True, help="folder to write to, or to resume in")
         command.add_argument("--master", help="Spark master URL, unless spark-submit sets one")
+        for setting in inspect.signature(job).parameters.values():
+            if kind := {"int": int, "float": float}.get(setting.annotation):
+                flag = "--" + setting.name.replace("_", "-")
+                command.add_argument(flag, type=kind, default=setting.default, help="default: %(default)s")
         command.set_defaults(job=job)
     return top
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
-    options = parser().parse_args(arguments)
-    with build_session(options.master) as spark:
+    options = vars(parser().parse_args(arguments))
+    with build_session(options.pop("master")) as spark:
         try:
-            run_job(spark, options.job, options.input, options.output).show(truncate=40)
+            run_job(spark, **options).show(truncate=40)
         finally:
             storage.clear_scratch(spark)

@@ -34,6 +34,12 @@ def euclidean_distance(a: Coordinates, b: Coordinates) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
+def vector_distance(a: ColumnOrName, b: ColumnOrName) -> Column:
+    """Euclidean distance between two arrays; null if their lengths differ."""
+    gaps = F.zip_with(as_column(a), as_column(b), lambda p, q: p.cast("double") - q)
+    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda summed, gap: summed + gap * gap))
+
+
 def _coordinate(value: ColumnOrName | float) -> Column:
     return as_column(value) if isinstance(value, (str, Column)) else F.lit(float(value))
 
@@ -44,22 +50,17 @@ def argmax_class(scores: ColumnOrName, first_class: int = 0) -> Column:
     return (F.array_position(scores, F.array_max(scores)) + (first_class - 1)).cast("int")
 
 
-def log_sum_exp(values: Sequence[Column]) -> Column:
-    """``log(sum(exp(values)))`` without overflow or underflow."""
-    top, rest = _split_log_sum_exp(values)
-    return top + rest
-
-
 def cross_entropy(logits: ColumnOrName, true_class: Column, classes: int) -> Column:
-    """Softmax cross-entropy of one row of logits, for a true class counted from 0."""
+    """Softmax cross-entropy of one row of logits, for a true class counted from 0. It cannot overflow."""
     logits = as_column(logits)
-    top, rest = _split_log_sum_exp([F.get(logits, i).cast("double") for i in range(classes)])
-    return (top - F.get(logits, true_class).cast("double")) + rest
+    top = F.array_max(logits).cast("double")
+    odds = reduce(add, (F.exp(F.get(logits, number) - top) for number in range(classes)))
+    return (top - F.get(logits, true_class)) + F.log(odds)
 
 
-def _split_log_sum_exp(values: Sequence[Column]) -> tuple[Column, Column]:
-    top = F.greatest(*values) if len(values) > 1 else values[0]
-    return top, F.log(reduce(add, (F.exp(value - top) for value in values)))
+def flat_vector(embedding: ColumnOrName) -> Column:
+    """All vectors of an embedding map as one array, in the order of their keys."""
+    return F.flatten(F.array_compact(F.sort_array(F.map_entries(as_column(embedding)))["value"]))
 
 
 def feature_name(layer: ColumnOrName, position: ColumnOrName) -> Column:

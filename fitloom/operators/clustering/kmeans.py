@@ -19,6 +19,7 @@ from fitloom.functions.columns import ColumnOrName, as_column
 from fitloom.functions.vectors import squared_distance
 from fitloom.operators.blocks import Blocks, map_batches, matrix_of
 from fitloom.operators.groups import spread
+from fitloom.operators.hashing import summed_hash, uniform_draws
 from fitloom.operators.splits import SEED
 
 _NARROW = 8
@@ -62,14 +63,7 @@ def point_blocks(frame: DataFrame, key: str, vector: ColumnOrName, transform: Tr
 
 def fingerprint(blocks: Blocks) -> int:
     """A hash of all points that does not depend on their order."""
-
-    def kernel(block: Points, _: None) -> int:
-        hashes = block.ids.view(np.uint64)
-        for column in block.vectors.T:
-            hashes = _mix(hashes) ^ column.view(np.uint64)
-        return int(_mix(hashes).sum())
-
-    return (blocks.aggregate(kernel) or 0) % 2**64
+    return blocks.aggregate(lambda block, _: summed_hash(*block))
 
 
 def box_start(low: Sequence[float], high: Sequence[float], k: int, draw: int = 0, seed: int = SEED) -> np.ndarray:
@@ -80,7 +74,7 @@ def box_start(low: Sequence[float], high: Sequence[float], k: int, draw: int = 0
 
 def sample_start(blocks: Blocks, k: int, seed: int = SEED) -> Points | None:
     """``k`` different points drawn uniformly; None if there are fewer."""
-    drawn = blocks.aggregate(lambda block, _: _Earliest.of(k, _uniform(block.ids, seed), block))
+    drawn = blocks.aggregate(lambda block, _: _Earliest.of(k, uniform_draws(block.ids, seed), block))
     return drawn.points if drawn is not None and len(drawn.waits) == k else None
 
 
@@ -97,7 +91,7 @@ def plus_plus_starts(
     def draw(block: Points, earlier: list[Points], number: int) -> _Earliest:
         rates = nearest(block.vectors, np.vstack([p.vectors for p in earlier]))[1] if earlier else 1.0
         with np.errstate(divide="ignore"):
-            waits = np.log(-np.log(_uniform(block.ids, seed, number + 1, len(earlier)))) - np.log(rates)
+            waits = np.log(-np.log(uniform_draws(block.ids, seed, number + 1, len(earlier)))) - np.log(rates)
         return _Earliest.of(1, waits, block)
 
     chosen: list[list[Points]] = [[] for _ in range(count)]
@@ -132,12 +126,11 @@ def _tally(block: Points, run: Run) -> tuple:
     labels, squared = nearest(vectors, run.centres)
     sums = np.column_stack([np.bincount(labels, column, k) for column in vectors.T])
     # A sum of hashes tells whether any point changed its cluster without storing the assignments.
-    assignment_hash = int((_mix(block.ids.view(np.uint64)) * labels.astype(np.uint64)).sum())
+    assignment_hash = summed_hash(block.ids, labels)
     return np.bincount(labels, minlength=k), sums, np.bincount(labels, squared, k), assignment_hash
 
 
 def _advance(run: Run, sizes: np.ndarray, sums: np.ndarray, sse: np.ndarray, assignment_hash: int) -> Run:
-    assignment_hash %= 2**64
     if run.steps >= run.max_steps:
         return replace(run, sizes=sizes, sse=sse)
     if assignment_hash == run.assignment_hash:
@@ -218,16 +211,3 @@ class _Earliest:
     def __add__(self, other: _Earliest) -> _Earliest:
         both = Points(*map(np.concatenate, zip(self.points, other.points)))
         return _Earliest.of(self.k, np.concatenate([self.waits, other.waits]), both)
-
-
-def _uniform(ids: np.ndarray, *stream: int) -> np.ndarray:
-    salt = np.random.SeedSequence(stream).generate_state(1, np.uint64)
-    return ((_mix(_mix(ids.view(np.uint64)) ^ salt) >> 12) + 0.5) / 2.0**52
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 scrambler (Steele, Lea and Flood, 2014)."""
-    values = values + 0x9E3779B97F4A7C15
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)

@@ -48,7 +48,9 @@ class Mixture:
         means, covariances = self.means.copy(), self.covariances.copy()
         for number, part in enumerate(moments):
             if part is not None:
-                means[number], covariances[number] = part.mean, part.covariance + RIDGE * np.eye(len(part.mean))
+                # Beside a huge variance the ridge would vanish, and a component on two outliers be singular.
+                ridge = np.maximum(RIDGE, 1e-14 * np.diag(part.covariance))
+                means[number], covariances[number] = part.mean, part.covariance + np.diag(ridge)
         return Mixture(masses / masses.sum(), means, covariances, RIDGE)
 
     @cached_property

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators import blocks
 from fitloom.operators.blocks import PARCELS, Blocks, Parcel, add_up, matrix_of, open_parcels, pack_parcels
+from fitloom.operators.hashing import summed_hash
 from fitloom.operators.learning.slots import SHARD_BYTES, HeldSlots, ShardedSlots, SlotArray, slot_array
 from fitloom.operators.splits import TRAIN
 from fitloom.storage import checkpoint
@@ -139,6 +140,15 @@ class Design:
         """The labels that occur in a split, in order."""
         return sorted(self.label_counts.get(split, {}))
 
+    def fingerprint(self) -> list[tuple[str, int]]:
+        """A hash of each split's rows that does not depend on their order."""
+
+        def kernel(block: RowBlock, _: None) -> dict[str, int]:
+            indicators = np.append(block.slots, -1)[block.codes]
+            return {block.split: summed_hash(block.ids, block.labels, block.dense, indicators)}
+
+        return sorted(self.blocks.aggregate(kernel).items())
+
     def new_weights(self, row_bytes: int, fill: Callable, extra_slots: int = 0) -> SlotArray:
         """An array with a row per feature, and some rows after those that no block uses."""
         return slot_array(self.spark, self.width + extra_slots, row_bytes, fill)
@@ -274,6 +284,11 @@ class ProjectedDesign:
         """See :meth:`Design.labels`."""
         return self.source.labels(split)
 
+    def fingerprint(self) -> list[tuple[str, int]]:
+        """See :meth:`Design.fingerprint`. Weights are only valid for the very basis they were fitted on."""
+        slots = self.basis.like(lambda numbers: numbers)
+        return [*self.source.fingerprint(), ("basis", slots.total(summed_hash, self.basis))]
+
     def new_weights(self, row_bytes: int, fill: Callable, extra_slots: int = 0) -> HeldSlots:
         """See :meth:`Design.new_weights`. The number of components does not grow with the data."""
         return HeldSlots(fill(np.arange(self.width + extra_slots)))
@@ -336,7 +351,9 @@ class ResidentDesign:
 AnyDesign = Design | ProjectedDesign
 
 
-def sweep_blocks(found, kernel: Kernel, weights: np.ndarray, state: Any, splits: Collection[str]) -> tuple:
+def sweep_blocks(
+    found: Iterable[RowBlock], kernel: Kernel, weights: np.ndarray, state: Any, splits: Collection[str]
+) -> tuple[np.ndarray, Any]:
     """The part of a pass that one task makes over its own blocks."""
     per_slot, totals = np.zeros_like(weights), None
     for block in found:

@@ -72,7 +72,7 @@ def _newton_step(at: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lass
 def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
     """The inverse of a positive definite matrix whose rows may differ widely in scale.
 
-    ``np.linalg.inv`` must not be used here: in OpenBLAS 0.3.30 its threaded LU factorisation deadlocks
+    ``np.linalg.inv`` must not be used here: in OpenBLAS 0.3.30 its threaded LU factorisation can deadlock
     in a process that has forked, as every PySpark application has to start its JVM.
     """
     roots = np.sqrt(np.maximum(np.diag(matrix), 1e-12))

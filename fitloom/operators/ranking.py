@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -46,7 +46,7 @@ def with_position(
 
 
 def first_rows(frame: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], *extra: Column) -> DataFrame:
-    """Each group's lowest row in the given order, plus any ``extra`` aggregates.
+    """Each group's lowest row in an order without ties, plus any ``extra`` aggregates.
 
     It is an aggregate rather than a window, so a hot group shrinks before the shuffle.
     """
@@ -58,12 +58,14 @@ def last_rows(frame: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrNa
     return _extreme_rows(F.max_by, frame, by, order_by, extra)
 
 
-def _extreme_rows(pick, frame, by, order_by, extra) -> DataFrame:
-    values = [name for name in frame.columns if name not in by]
-    row = pick(F.struct(*map(as_column, values)), F.struct(*map(as_column, order_by)))
-    picked = frame.groupBy(*by).agg(row.alias("_row"), *extra)
-    added = picked.columns[len(by) + 1 :]
-    return picked.select(*by, *(F.col("_row")[name].alias(name) for name in values if name not in added), *added)
+def _extreme_rows(
+    pick: Callable, frame: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], extra: Sequence[Column]
+) -> DataFrame:
+    # With one ordering column and only numbers to keep, Spark can aggregate by hashing instead of sorting.
+    order = F.struct(*map(as_column, order_by)) if len(order_by) > 1 else as_column(order_by[0])
+    skipped = {*by, *frame.select(*extra).columns}
+    picked = [pick(as_column(name), order).alias(name) for name in frame.columns if name not in skipped]
+    return frame.groupBy(*by).agg(*picked, *extra)
 
 
 def weighted_draw(frame: DataFrame, by: Sequence[str], key: str, weight: str, seed: int) -> DataFrame:
@@ -73,4 +75,4 @@ def weighted_draw(frame: DataFrame, by: Sequence[str], key: str, weight: str, se
     (Efraimidis and Spirakis, 2006). That needs no running sum and does not depend on row order.
     """
     wait = -F.log(uniform_hash(seed, key)) / F.col(weight)
-    return first_rows(frame.where(F.col(weight) > 0), by, [wait, key], F.sum(weight).alias("total_weight"))
+    return first_rows(frame.where(F.col(weight) > 0), by, [wait], F.sum(weight).alias("total_weight"))

@@ -7,18 +7,19 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.bounded import collect_bounded, small_frame
-from fitloom.operators.ranking import number_rows
+from fitloom.operators.bounded import small_frame
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.ranking import number_rows, with_position
 
 TRAIN, VAL, TEST = "train", "val", "test"
 SPLITS = (TRAIN, VAL, TEST)
 SEED = 42
 
-MAX_CLASSES = 1000
-_BUCKET_BITS = 14
+FEW_CLASSES = 100
+_BUCKET_BITS = 16
 
 
 class Split(NamedTuple):
@@ -60,28 +61,23 @@ def stratified_split(
 ) -> Split:
     """Hold out, in turn, ``ceil(share)`` of the rows still left, keeping the shares of the classes.
 
-    By default a tenth is the test split and 11% of the rest validate. Rows are ordered by a hash of
-    their unique integer ``key``. Only the hash at each cut is looked for; the rows themselves are
-    then labelled by comparison, without a shuffle.
+    By default a tenth is the test split and 11% of the rest validate. Within a class, rows are taken
+    in the order of a hash of their unique integer ``key``; distinct 64-bit keys never share one.
     """
     holdouts = holdouts or {TEST: 0.1, VAL: 0.11}
-    # As JSON, a null label is a class like any other. Distinct 64-bit keys never share a hash.
-    stratum = F.to_json(F.array(label))
-    draw = F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
-    draws = frame.select(stratum.alias("stratum"), draw.alias("draw"))
-
-    counts = dict(sorted(collect_bounded(draws.groupBy("stratum").count(), MAX_CLASSES, "classes")))
-    left = dict(counts)
-    sizes, ranks = {}, []
+    # As JSON, a null label is a class like any other.
+    stratum, draw = F.to_json(F.array(label)), F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
+    drawn = frame.withColumns({"_stratum": stratum, "_draw": draw})
+    classes = frame.groupBy(label).count().select(stratum.alias("_stratum"), "count")
+    counts = dict(sorted(classes.limit(FEW_CLASSES + 1).collect()))
+    few = len(counts) <= FEW_CLASSES
+
+    left, sizes = sum(counts.values()) if few else frame.count(), {}
     for split, share in holdouts.items():
-        sizes[split] = math.ceil(_exact(share) * sum(left.values()))
-        for name, quota in largest_remainder(left, sizes[split]).items():
-            left[name] -= quota
-            ranks.append((name, split, counts[name] - left[name]))
-
-    cuts = _draws_at(draws, ranks)
-    choices = [F.when(draw <= F.try_element_at(cuts[split], stratum), split) for split in holdouts if split in cuts]
-    return Split(frame.withColumn("split", F.coalesce(*choices, F.lit(TRAIN))), {TRAIN: sum(left.values()), **sizes})
+        sizes[split] = math.ceil(_exact(share) * left)
+        left -= sizes[split]
+    labelled = _split_at_draws(drawn, counts, sizes) if few else _split_by_position(drawn, classes, sizes, left)
+    return Split(labelled.select(*frame.columns, "split"), {TRAIN: left, **sizes})
 
 
 def largest_remainder(counts: Mapping[str, int], places: int) -> dict[str, int]:
@@ -94,28 +90,54 @@ def largest_remainder(counts: Mapping[str, int], places: int) -> dict[str, int]:
     return quotas
 
 
-def _draws_at(draws: DataFrame, ranks: list[tuple[str, str, int]]) -> dict:
-    """Per split, a map from stratum to the draw of the wanted rank.
+def _split_at_draws(drawn: DataFrame, counts: Mapping[str, int], sizes: Mapping[str, int]) -> DataFrame:
+    """With few classes only the draw at each cut is looked for, and rows are labelled without a shuffle."""
+    left, ranks = dict(counts), []
+    for split, size in sizes.items():
+        for name, quota in largest_remainder(left, size).items():
+            left[name] -= quota
+            ranks.append((name, split, counts[name] - left[name]))
+    cuts: dict[str, list[Column]] = {split: [] for split in sizes}
+    for split, name, draw in _draws_at(drawn.select("_stratum", "_draw"), ranks):
+        cuts[split] += [F.lit(name), F.lit(draw).cast("bigint")]
+    last_draws = {split: F.try_element_at(F.create_map(*pairs), "_stratum") for split, pairs in cuts.items() if pairs}
+    choices = [F.when(F.col("_draw") <= last, split) for split, last in last_draws.items()]
+    return drawn.withColumn("split", F.coalesce(*choices, F.lit(TRAIN)))
+
+
+def _draws_at(draws: DataFrame, ranks: list[tuple[str, str, int]]) -> list[Row]:
+    """The ``(split, stratum, draw)`` for each wanted ``(stratum, split, rank)``.
 
     A histogram of the hashes' top bits finds the bucket that holds each rank, and only those
     buckets are sorted. Hashes are uniform, so a bucket is a fixed sliver of even the largest class.
     """
-    if not ranks:
-        return {}
-    wanted = small_frame(draws.sparkSession, ranks, "stratum string, split string, rank bigint")
-    bucketed = draws.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
-    before = F.sum("count").over(Window.partitionBy("stratum").orderBy("bucket")) - F.col("count")
-    histogram = bucketed.groupBy("stratum", "bucket").count().withColumn("before", before)
+    wanted = small_frame(draws.sparkSession, ranks, "_stratum string, split string, rank bigint")
+    bucketed = draws.withColumn("bucket", F.shiftright("_draw", 64 - _BUCKET_BITS))
+    before = F.sum("count").over(Window.partitionBy("_stratum").orderBy("bucket")) - F.col("count")
+    histogram = bucketed.groupBy("_stratum", "bucket").count().withColumn("before", before)
     # Both broadcast sides have one row per class and holdout.
-    located = histogram.join(F.broadcast(wanted), "stratum").withColumn("place", F.col("rank") - F.col("before"))
+    located = histogram.join(F.broadcast(wanted), "_stratum").withColumn("place", F.col("rank") - F.col("before"))
     cut_buckets = located.where(F.col("place").between(1, F.col("count")))
-    place = F.row_number().over(Window.partitionBy("stratum", "split", "bucket").orderBy("draw"))
-    candidates = bucketed.join(F.broadcast(cut_buckets), ["stratum", "bucket"]).withColumn("found", place)
-
-    entries: dict[str, list] = {}
-    for row in candidates.where("found = place").select("split", "stratum", "draw").collect():
-        entries.setdefault(row.split, []).extend([F.lit(row.stratum), F.lit(row.draw).cast("bigint")])
-    return {split: F.create_map(*pairs) for split, pairs in entries.items()}
+    place = F.row_number().over(Window.partitionBy("_stratum", "split", "bucket").orderBy("_draw"))
+    candidates = bucketed.join(F.broadcast(cut_buckets), ["_stratum", "bucket"]).withColumn("found", place)
+    return candidates.where("found = place").select("split", "_stratum", "_draw").collect()
+
+
+def _split_by_position(drawn: DataFrame, classes: DataFrame, sizes: Mapping[str, int], n_train: int) -> DataFrame:
+    """With many classes the quotas stay a table, and every row is ranked within its class."""
+    quotas, available = classes.withColumn("left", F.col("count")), n_train + sum(sizes.values())
+    for split, size in sizes.items():
+        product, whole = f"cast(left AS decimal(19)) * {size}", max(available, 1)
+        shares = quotas.selectExpr("*", f"{product} div {whole} AS quota", f"{product} % {whole} AS remainder")
+        ranked, _ = number_rows(shares, [F.desc("remainder"), "_stratum"])
+        spare = size - ranked.agg(F.sum("quota")).first()[0]
+        left = F.col("left") - F.col("quota") - (F.col("position") <= spare).cast("int")
+        taken = ranked.withColumns({"left": left, f"_through_{split}": F.col("count") - left})
+        quotas, available = taken.drop("quota", "remainder", "position"), available - size
+    placed = with_position(drawn, ["_draw"], by=["_stratum"], name="_place")
+    choices = [F.when(F.col("_place") <= F.col(f"_through_{split}"), split) for split in sizes]
+    joined = lookup_join(placed, quotas.drop("count", "left"), "_stratum")
+    return joined.withColumn("split", F.coalesce(*choices, F.lit(TRAIN)))
 
 
 def _exact(share: float) -> Fraction:

@@ -21,19 +21,25 @@ SEEDED_STEPS = 300
 
 
 def kmeans_given_start(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_steps: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: np.ndarray | None = None,
+    max_steps: int = 100,
 ) -> DataFrame:
-    """Run k-means from the six points with the lowest ids until it settles, and label every point.
+    """Run k-means from given centres, by default the six lowest-numbered points, until it settles.
 
     The centres are saved to ``centres`` after every step, and a rerun goes on from the last of them.
     """
     points = finite_points(spark, data_dir)
-    start = first_positions(points)
-    if len(start) < CLUSTERS:
-        return empty_frame(spark, "point_id bigint, cluster int, centre_x double, centre_y double")
+    if start is None:
+        start = first_positions(points)
+        if len(start) < CLUSTERS:
+            return empty_frame(spark, "point_id bigint, cluster int, centre_x double, centre_y double")
 
     with point_blocks(points) as blocks:
-        progress = Progress(OutputFolder(spark, output_dir), "centres", f"{max_steps} {kmeans.fingerprint(blocks)}")
+        identity = f"{start.tolist()} {max_steps} {kmeans.fingerprint(blocks)}"
+        progress = Progress(OutputFolder(spark, output_dir), "centres", identity)
         run = Run(start, max_steps)
         if saved := progress.latest():
             centres = np.array(saved.state["centres"])

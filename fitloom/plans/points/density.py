@@ -15,9 +15,11 @@ from fitloom.sources.outputs import OutputFolder
 __all__ = ["dbscan", "dbscan_cluster_profile", "dbscan_setting_scan"]
 
 
-def dbscan(spark: SparkSession, data_dir: str, density: Density = STANDARD) -> DataFrame:
+def dbscan(
+    spark: SparkSession, data_dir: str, eps: float = STANDARD.eps, min_points: int = STANDARD.min_points
+) -> DataFrame:
     """Give every point its number of neighbours, its role (core, border or noise) and its cluster."""
-    labelled = density_clusters(finite_points(spark, data_dir), density, count_neighbors=True)
+    labelled = density_clusters(finite_points(spark, data_dir), Density(eps, min_points), count_neighbors=True)
     return labelled.select("point_id", "n_neighbors", "role", "cluster")
 
 

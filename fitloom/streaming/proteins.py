@@ -11,7 +11,7 @@ from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.proteins import fasta_counts
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table, stream_table
-from fitloom.streaming.runner import catch_up, summed_by
+from fitloom.streaming.runner import catch_up, first_deliveries, summed_by
 
 __all__ = ["stream_download_audit", "stream_embedding_scoring"]
 
@@ -26,7 +26,7 @@ def stream_download_audit(spark: SparkSession, data_dir: str, output_dir: str |
     counts = StoredTable(output, "taxon_counts", schema, summed_by(["requested_taxon"]))
 
     downloads = stream_table(spark, data_dir, "protein_responses").where("body_format = 'fasta'")
-    once = fasta_counts(downloads).dropDuplicates(["response_id"])
+    once = first_deliveries(fasta_counts(downloads), "response_id")
     tallies = once.selectExpr("*", "1 AS n_responses", "int(n_records = 0) AS n_empty")
     catch_up(tallies, output, lambda batch, batch_no: counts.put(batch_no, batch))
     return counts.read()

@@ -11,7 +11,7 @@ from fitloom.sources import formats, landed
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table, stream_table
-from fitloom.streaming.runner import catch_up, summed_by
+from fitloom.streaming.runner import catch_up, first_deliveries, summed_by
 
 __all__ = ["stream_rating_files", "stream_model_metrics"]
 
@@ -51,7 +51,7 @@ def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
     scores = usable_scores(stream_table(spark, data_dir, "model_scores"))
     errors = scores.select("score_id", "model_id", "scored_at", (predicted_rating() - F.col("rating")).alias("error"))
     counts = "1 AS n_rows", "int(error = 0) AS n_correct", "error * error AS squared_error"
-    tallies = errors.dropDuplicates(["score_id"]).selectExpr("model_id", "date(scored_at) AS day", *counts)
+    tallies = first_deliveries(errors, "score_id").selectExpr("model_id", "date(scored_at) AS day", *counts)
     catch_up(tallies, output, lambda batch, batch_no: metrics.put(batch_no, batch))
     measures = "n_correct / n_rows AS accuracy", "sqrt(squared_error / n_rows) AS rmse"
     return metrics.read().selectExpr("model_id", "day", "n_rows", *measures)

@@ -1,12 +1,15 @@
-"""Running a stream until it has caught up, and the stored tables into which streams add their counts."""
+"""What the streams share: catching up exactly once, dropping second deliveries, and adding up counts."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.blocks import map_batches
 from fitloom.sources.outputs import OutputFolder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -35,6 +38,19 @@ def catch_up(stream: DataFrame, output: OutputFolder, store_batch: Callable[[Dat
         query.stop()
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, however late its copies come; rows with the same key must be equal.
+
+    Spark's stateful step has no partial stage, so each task first drops the copies within its own
+    batches. A row that is delivered very often then does not flood the one task that holds its key.
+    """
+
+    def drop_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return map_batches(stream, lambda batches: map(drop_copies, batches), stream.schema).dropDuplicates([key])
+
+
 def summed_by(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """The fold of a stored table whose other columns are all counts and sums."""
 

@@ -43,6 +43,7 @@ def test_fit_from_kmeans(spark, positions, tmp_path):
 def test_far_outliers_cause_no_nan(spark, tiny_dir):
     found = fetched(jobs.gaussian_mixture(spark, tiny_dir))
     assert np.isfinite(found.to_numpy(float)).all() and found.weight.sum() == pytest.approx(1)
+    assert (found.var_x * found.var_y > found.cov_xy**2).all()
 
 
 def test_scores_stay_finite_where_densities_underflow(spark):

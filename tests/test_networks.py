@@ -16,6 +16,7 @@ from fitloom.operators.learning.selection import NetworkSetting
 from fitloom.operators.stopping import StopRule
 from fitloom.plans.proteins import classifiers
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.tables import read_table
 from tests import brute_force
 from tests.support import fetched, written_csv
 
@@ -196,8 +197,14 @@ def test_an_oversized_combination_is_listed_without_accuracies(design, monkeypat
     assert trials[-1][2:] == (NetworkSetting(64, 3, 1), None, None, True, None) and curve == {}
 
 
-def test_convolutional_run_learns_and_stops_early(spark, odd_dir):
-    found = fetched(classifiers.protein_cnn_job(spark, odd_dir))
+def test_convolutional_run_learns_and_stops_early(spark, odd_dir, tmp_path):
+    found = fetched(classifiers.protein_cnn_job(spark, odd_dir, str(tmp_path)))
     assert found.n_val[0] == -(-(found.n_train[0] + found.n_val[0]) // 5)
     assert found.epoch.tolist() == list(range(1, min(100, found.val_loss.idxmin() + 11) + 1))
     assert found.val_acc.max() > 0.75 and found.train_loss.iloc[-1] < found.train_loss[0]
+
+    saved = convolution.ConvolutionalNetwork.from_table(spark.read.parquet(str(tmp_path / "network")))
+    records = read_table(spark, odd_dir, "protein_embeddings").where(classifiers.is_trainable())
+    with classifiers.stratified_design(classifiers.as_examples(records)) as everything:
+        correct = saved.predict(everything).where("predicted = label").count()
+    assert correct == pytest.approx(found.eval("n_train * train_acc + n_val * val_acc").iloc[-1])

@@ -48,3 +48,11 @@ def test_split_ignores_partitioning_and_takes_null_as_a_class(spark):
     found = fetched(one.rows)
     assert one.sizes == {"train": 279, "val": 21} and found.equals(fetched(other.rows))
     assert (found[found.label.isna()].split == "val").sum() == 7
+
+
+def test_many_classes_are_split_like_few(spark, monkeypatch):
+    rows = spark.range(700).selectExpr("id", "if(id < 250, 0, int(sqrt(id))) AS label")
+    few = splits.stratified_split(rows, "id", "label")
+    monkeypatch.setattr(splits, "FEW_CLASSES", 3)
+    many = splits.stratified_split(rows, "id", "label")
+    assert many.sizes == few.sizes and fetched(many.rows).equals(fetched(few.rows))

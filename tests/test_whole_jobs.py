@@ -129,7 +129,11 @@ def test_a_job_writes_its_result_beside_its_own_outputs(spark, tiny_dir, tmp_pat
     job = cli.jobs()["convergence_table_job"]
     assert_matches_sql(cli.run_job(spark, job, tiny_dir, str(tmp_path)), job, tiny_dir)
     assert {path.name for path in tmp_path.iterdir()} == {"convergence", "rejected_lines", "result"}
-    assert "convergence_table_job" in cli.parser().format_help()
+
+
+def test_numeric_parameters_are_options():
+    options = cli.parser().parse_args(["dbscan", "--input", "a", "--output", "b", "--eps", "2.5"])
+    assert (options.eps, options.min_points) == (2.5, 4) and "dbscan" in cli.parser().format_help()
 
 
 def test_command_line_fits_a_wide_model_in_a_fresh_process(data_root, tmp_path):
