@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import ColumnOrName, as_column
 
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-NUMBER_PATTERN = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+NUMBER_PATTERN = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -30,7 +30,7 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
 
 
 def parse_number(text: Column, data_type: str = "double") -> Column:
-    """A finite decimal number; null for anything else, such as ``nan``, ``1d`` or ``0x1p3``."""
+    """An integer with an optional fraction and exponent, if finite; null for ``nan``, ``1d`` and the like."""
     return F.when(text.rlike(NUMBER_PATTERN), finite_or_null(text.try_cast(data_type)))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import map_groups
-from fitloom.operators.joins import lookup_join, star_join
+from fitloom.operators.joins import lookup_join, measured, star_join
 from fitloom.storage import materialize, materialize_counted
 
 TASK_EDGES = 1_000_000
@@ -30,7 +30,7 @@ def number_clusters(named: DataFrame, by: str, member: str) -> DataFrame:
     """Replace ``name``, the lowest ``member`` of a cluster, by its place among its group's few names, from 0."""
     place = F.row_number().over(Window.partitionBy(by).orderBy("name")) - 1
     numbers = named.where(F.col(member) == F.col("name")).select(by, "name", place.alias("cluster"))
-    return materialize(lookup_join(named, numbers, [by, "name"]).drop("name"))
+    return materialize(lookup_join(named, measured(numbers), [by, "name"]).drop("name"))
 
 
 def _components(edges: DataFrame, by: list[str], depth: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.bounded import estimated_bytes
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, measured
 from fitloom.session import task_slots
 from fitloom.storage import materialize
 
@@ -40,7 +40,7 @@ def tile_sides(
     """
     tile_counts = rows.groupBy(*by).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
     tile = F.pmod(F.xxhash64(*together), F.col("_tiles"))
-    tiled = materialize(lookup_join(rows, tile_counts, by).withColumn("_tile", tile))
+    tiled = materialize(lookup_join(rows, measured(tile_counts), by).withColumn("_tile", tile))
     later, earlier = F.sequence("_tile", F.col("_tiles") - 1), F.sequence(F.lit(0).cast("bigint"), "_tile")
     first = tiled.select(*rows.columns, F.col("_tile").alias("tile_a"), F.explode(later).alias("tile_b"))
     second = tiled.select(*rows.columns, F.explode(earlier).alias("tile_a"), F.col("_tile").alias("tile_b"))

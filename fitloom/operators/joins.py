@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType
 from fitloom.functions.columns import as_column
 from fitloom.operators.bounded import fits_broadcast
 from fitloom.session import task_slots
+from fitloom.storage import materialize
 
 HOT_KEYS = 256
 PROBE_FRACTION = 0.01
@@ -45,6 +46,15 @@ def star_join(
     return joined
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup whose size can be trusted.
+
+    Spark takes an aggregate or a filter of a large table to be large too. Storing it first may show
+    that it can be broadcast after all, which spares the other side its shuffle.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(as_column(key).try_cast(rows.schema[key].dataType) for key in keys))
 

@@ -4,101 +4,23 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, replace
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators import blocks
-from fitloom.operators.blocks import PARCELS, Blocks, Parcel, add_up, matrix_of, open_parcels, pack_parcels
+from fitloom.operators.blocks import Blocks, map_batches, open_parcels
 from fitloom.operators.hashing import summed_hash
-from fitloom.operators.learning.slots import SHARD_BYTES, HeldSlots, ShardedSlots, SlotArray, slot_array
-from fitloom.operators.splits import TRAIN
-from fitloom.storage import checkpoint
+from fitloom.operators.learning.routing import Routes
+from fitloom.operators.learning.rows import Kernel, RowBlock, Scorer, row_blocks, sweep_blocks
+from fitloom.operators.learning.slots import HeldSlots, ShardedSlots, SlotArray, slot_array
 
 PARTITION_ROWS = 1_000_000
 MIN_PARTITION_ROWS = 500
-BLOCKS_PER_LANE = 256
-_FEW_COLUMNS = 16
-
-
-@dataclass(frozen=True)
-class RowBlock:
-    """Rows of one split. The block uses only its ``slots``, so it needs only their rows of any weights.
-
-    The ``dense`` columns are the first slots. ``codes`` has, per indicator field, a place in ``slots``
-    or -1 for none.
-    """
-
-    split: str
-    ids: np.ndarray
-    labels: np.ndarray
-    dense: np.ndarray
-    codes: np.ndarray
-    slots: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.ids)
-
-    def slabs(self, size: int) -> Iterator[RowBlock]:
-        """The block in parts of at most ``size`` rows, which keep its slots."""
-        for start in range(0, len(self), size):
-            parts = (values[start : start + size] for values in (self.ids, self.labels, self.dense, self.codes))
-            yield RowBlock(self.split, *parts, self.slots)
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """``X @ W``, given the rows of ``W`` for this block's slots."""
-        product = self.dense.astype(weights.dtype, copy=False) @ weights[: self.dense.shape[1]]
-        for codes in self.codes.T:
-            picked = weights[codes]
-            picked[codes < 0] = 0
-            product += picked
-        return product
-
-    def add_transposed(self, values: np.ndarray, into: np.ndarray) -> np.ndarray:
-        """Add ``X.T @ values`` to ``into``, which has a row for each of this block's slots, and return it."""
-        into[: self.dense.shape[1]] += self.dense.astype(values.dtype, copy=False).T @ values
-        if self.codes.size == 0:
-            return into
-        rows, fields = np.nonzero(self.codes >= 0)
-        codes = self.codes[rows, fields]
-        if values.shape[1] <= _FEW_COLUMNS:
-            for number, column in enumerate(values.T):
-                into[:, number] += np.bincount(codes, column[rows], len(into))
-            return into
-        # Slots that occur equally often are summed together, as one rectangular gather.
-        order = np.argsort(codes, kind="stable")
-        used, starts, counts = np.unique(codes[order], return_index=True, return_counts=True)
-        for count in np.unique(counts):
-            alike = counts == count
-            into[used[alike]] += values[rows[order[starts[alike, None] + np.arange(count)]]].sum(axis=1)
-        return into
-
-    def columns(self, slots: np.ndarray) -> np.ndarray:
-        """The columns of a few slots as a dense matrix."""
-        _, wanted, own = np.intersect1d(slots, self.slots, assume_unique=True, return_indices=True)
-        # Everything else, including the code -1, goes to one spare column.
-        places = np.full(len(self.slots) + 1, len(slots))
-        places[own] = wanted
-        matrix = np.zeros((len(self), len(slots) + 1))
-        matrix[:, places[: self.dense.shape[1]]] = self.dense
-        np.put_along_axis(matrix, places[self.codes], 1, axis=1)
-        return matrix[:, :-1]
-
-    def with_constant(self, slots: np.ndarray) -> np.ndarray:
-        """The same, followed by a column of ones for an intercept."""
-        return np.column_stack([self.columns(slots), np.ones(len(self))])
-
-
-# A kernel takes a block, the weights of its slots and some small state. It returns a result per slot
-# in the shape of those weights, or None, and small totals.
-Kernel = Callable[[RowBlock, np.ndarray, Any], tuple[np.ndarray | None, Any]]
-Scorer = Callable[[RowBlock, np.ndarray], dict[str, np.ndarray]]
 
 
 class Design:
@@ -121,10 +43,10 @@ class Design:
             "features",
             slots.cast("array<bigint>").alias("slots"),
         )
-        self.blocks = Blocks(columns.repartition(partitions, "id").sortWithinPartitions("split", "id"), _build_blocks)
+        self.blocks = Blocks(columns.repartition(partitions, "id").sortWithinPartitions("split", "id"), row_blocks)
         found = self.blocks.aggregate(lambda block, _: {block.split: dict(Counter(block.labels.tolist()))})
         self.label_counts: dict[str, dict[int, int]] = found or {}
-        self._requests: dict[int, tuple[DataFrame, int]] = {}
+        self._routes: dict[int, Routes] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -174,7 +96,7 @@ class Design:
     def sweep(self, kernel: Kernel, weights: SlotArray, state: Any, splits: Collection[str]) -> tuple[SlotArray, Any]:
         """One pass over the blocks of some splits, summing the kernel's per-slot results and its totals."""
         if isinstance(weights, ShardedSlots):
-            return self._sweep_sharded(kernel, weights, state, splits)
+            return self._routes_for(weights).sweep(kernel, weights, state, splits)
         per_slot, totals = self.blocks.aggregate_tasks(
             lambda found, sent: sweep_blocks(found, kernel, *sent, splits), (weights.values, state)
         )
@@ -189,136 +111,19 @@ class Design:
             return pa.record_batch(known | scorer(block, own_weights))
 
         if isinstance(weights, ShardedSlots):
-
-            def score_group(table: pa.Table) -> pa.Table:
-                return pa.table(scored(*_block_with_weights(blocks.by_rank(table.to_batches()))))
-
-            return blocks.map_groups(self._with_weights(weights), ["key"], score_group, schema)
+            return self._routes_for(weights).score(scored, weights, schema)
 
         shared = self.spark.sparkContext.broadcast(weights.values)
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (scored(block, shared.value[block.slots]) for *_, block in open_parcels(batches))
 
-        return blocks.map_batches(self.blocks.parcels, score_blocks, schema)
-
-    def _sweep_sharded(
-        self, kernel: Kernel, weights: ShardedSlots, state: Any, splits: Collection[str]
-    ) -> tuple[SlotArray, Any]:
-        """Each block is sent the weights that it uses, and sends its results back to their shards."""
-        shard_slots = weights.shard_slots
-
-        def apply(group: list[Parcel]) -> Iterator[Parcel]:
-            number, (block, own_weights) = group[0][0], _block_with_weights(group)
-            if block.split in splits:
-                per_slot, totals = kernel(block, own_weights, state)
-                yield -1, number, totals
-                for shard, rows in _by_shard(block.slots, shard_slots) if per_slot is not None else ():
-                    yield shard, number, (block.slots[rows] % shard_slots, per_slot[rows])
-
-        def fill_shard(group: list[Parcel]) -> list[Parcel]:
-            (shard, _, template), *pieces = group
-            summed = np.zeros_like(template)
-            for *_, (places, values) in pieces:
-                summed[places] += values
-            return [(shard, 0, summed)]
-
-        results = checkpoint(blocks.regroup(self._with_weights(weights), apply))
-        block_count, fan_in = self._slot_requests(shard_slots)[1], blocks.fan_in(SHARD_BYTES)
-        pieces = blocks.merge_tree(results.where("key >= 0"), block_count, fan_in, _merge_pieces)
-        per_slot = blocks.regroup(weights.parcels.withColumn("rank", F.lit(-1)).unionByName(pieces), fill_shard)
-        return weights.with_parcels(per_slot), blocks.sum_parcels(results.where("key < 0"), SHARD_BYTES)
-
-    def _with_weights(self, weights: ShardedSlots) -> DataFrame:
-        """Under each block's number: the block, then the rows it uses of one shard after the other."""
-
-        def serve(group: list[Parcel]) -> list[Parcel]:
-            (shard, _, values), *asking = group
-            return [(number, shard, values[places]) for _, number, places in asking]
-
-        # Every block asks for the hottest slots, so a shard is copied into lanes that each serve a few.
-        requests, _ = self._slot_requests(weights.shard_slots)
-        lanes = requests.selectExpr("key", f"-1 - rank div {BLOCKS_PER_LANE} AS rank").distinct()
-        copies = lanes.join(weights.parcels.drop("rank").hint("merge"), "key")
-        lane = F.expr(f"if(rank < 0, -1 - rank, rank div {BLOCKS_PER_LANE})")
-        return self.blocks.numbered().unionByName(blocks.regroup(copies.unionByName(requests), serve, lane))
-
-    def _slot_requests(self, shard_slots: int) -> tuple[DataFrame, int]:
-        """Which rows of which shard each block uses, and a bound on the block numbers."""
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, _, block in open_parcels(batches):
-                parts, places = _by_shard(block.slots, shard_slots), block.slots % shard_slots
-                yield from pack_parcels((shard, number, places[rows]) for shard, rows in parts).to_batches()
-
-        if shard_slots not in self._requests:
-            numbered = self.blocks.numbered()
-            requests = checkpoint(blocks.map_batches(numbered, ask, PARCELS))
-            self._requests[shard_slots] = requests, numbered.agg(F.max("key")).first()[0] + 1
-        return self._requests[shard_slots]
-
-
-@dataclass(frozen=True)
-class ProjectedDesign:
-    """A design projected onto a ``basis``, with orthogonal columns of these training ``sums`` and ``squares``.
-
-    The dense projection ``X @ V`` is never built. ``(X @ V) @ W`` is taken as ``X @ (V @ W)``, which
-    costs a few additions per row instead of one multiplication per component.
-    """
-
-    source: Design
-    basis: SlotArray
-    sums: np.ndarray
-    squares: np.ndarray
+        return map_batches(self.blocks.parcels, score_blocks, schema)
 
-    @property
-    def width(self) -> int:
-        """The number of components."""
-        return len(self.squares)
-
-    def size(self, split: str) -> int:
-        """See :meth:`Design.size`."""
-        return self.source.size(split)
-
-    def labels(self, split: str) -> list[int]:
-        """See :meth:`Design.labels`."""
-        return self.source.labels(split)
-
-    def fingerprint(self) -> list[tuple[str, int]]:
-        """See :meth:`Design.fingerprint`. Weights are only valid for the very basis they were fitted on."""
-        slots = self.basis.like(lambda numbers: numbers)
-        return [*self.source.fingerprint(), ("basis", slots.total(summed_hash, self.basis))]
-
-    def new_weights(self, row_bytes: int, fill: Callable, extra_slots: int = 0) -> HeldSlots:
-        """See :meth:`Design.new_weights`. The number of components does not grow with the data."""
-        return HeldSlots(fill(np.arange(self.width + extra_slots)))
-
-    def column_squares(self, splits: Collection[str], like: HeldSlots) -> HeldSlots:
-        """See :meth:`Design.column_squares`."""
-        squares = np.zeros(like.values.shape)
-        squares[: self.width] = self.squares[:, None]
-        return HeldSlots(squares)
-
-    def gram(self, slots: np.ndarray, splits: Collection[str]) -> np.ndarray:
-        """See :meth:`Design.gram`."""
-        products = np.diag(np.append(self.squares[slots], self.size(TRAIN)))
-        products[-1, :-1] = products[:-1, -1] = self.sums[slots]
-        return products
-
-    def sweep(self, kernel: Kernel, weights: HeldSlots, state: Any, splits: Collection[str]) -> tuple[HeldSlots, Any]:
-        """See :meth:`Design.sweep`."""
-        per_slot, totals = self.source.sweep(kernel, self._expanded(weights), state, splits)
-        projected = np.zeros_like(weights.values)
-        projected[: self.width] = self.basis.total(lambda basis, values: basis.T @ values, per_slot)
-        return HeldSlots(projected), totals
-
-    def score(self, scorer: Scorer, weights: HeldSlots, schema: str) -> DataFrame:
-        """See :meth:`Design.score`."""
-        return self.source.score(scorer, self._expanded(weights), schema)
-
-    def _expanded(self, weights: HeldSlots) -> SlotArray:
-        values = weights.values[: self.width]
-        return self.basis.map(lambda basis: basis @ values)
+    def _routes_for(self, weights: ShardedSlots) -> Routes:
+        if weights.shard_slots not in self._routes:
+            self._routes[weights.shard_slots] = Routes(self.blocks, weights.shard_slots)
+        return self._routes[weights.shard_slots]
 
 
 @dataclass(frozen=True)
@@ -346,47 +151,3 @@ class ResidentDesign:
         """See :meth:`Design.sweep`."""
         per_slot, totals = sweep_blocks(self.blocks, kernel, weights.values, state, splits)
         return HeldSlots(per_slot), totals
-
-
-AnyDesign = Design | ProjectedDesign
-
-
-def sweep_blocks(
-    found: Iterable[RowBlock], kernel: Kernel, weights: np.ndarray, state: Any, splits: Collection[str]
-) -> tuple[np.ndarray, Any]:
-    """The part of a pass that one task makes over its own blocks."""
-    per_slot, totals = np.zeros_like(weights), None
-    for block in found:
-        if block.split in splits:
-            own, block_totals = kernel(block, weights[block.slots], state)
-            totals = add_up(totals, block_totals)
-            if own is not None:
-                per_slot[block.slots] += own
-    return per_slot, totals
-
-
-def _build_blocks(batch: pa.RecordBatch) -> Iterator[RowBlock]:
-    for split in batch["split"].unique():
-        part = batch.filter(pc.equal(batch["split"], split))
-        dense, indicators = matrix_of(part["features"], None), matrix_of(part["slots"], np.int64)
-        slots = np.union1d(np.arange(dense.shape[1]), indicators[indicators >= 0])
-        codes = np.where(indicators >= 0, np.searchsorted(slots, indicators), -1).astype(np.int32)
-        yield RowBlock(split.as_py(), part["id"].to_numpy(), part["label"].to_numpy(), dense, codes, slots)
-
-
-def _by_shard(slots: np.ndarray, shard_slots: int) -> Iterator[tuple[int, slice]]:
-    shards, starts, counts = np.unique(slots // shard_slots, return_index=True, return_counts=True)
-    return zip(shards.tolist(), map(slice, starts, starts + counts))
-
-
-def _block_with_weights(group: list[Parcel]) -> tuple[RowBlock, np.ndarray]:
-    block, *pieces = (value for *_, value in group)
-    return block, np.concatenate(pieces)
-
-
-def _merge_pieces(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    places = np.unique(np.concatenate([own for own, _ in pieces]))
-    summed = np.zeros((len(places), pieces[0][1].shape[1]), pieces[0][1].dtype)
-    for own, values in pieces:
-        summed[np.searchsorted(places, own)] += values
-    return places, summed

@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame
 
 from fitloom.operators.blocks import arrays_of
 from fitloom.operators.learning import solvers
-from fitloom.operators.learning.design import AnyDesign, Design, RowBlock
+from fitloom.operators.learning.design import Design
+from fitloom.operators.learning.projection import AnyDesign
+from fitloom.operators.learning.rows import RowBlock
 from fitloom.operators.learning.slots import HeldSlots, SlotArray, heaviest_slots
 from fitloom.operators.splits import TRAIN
 
 NEWTON_WIDTH = 256
+# L-BFGS keeps some thirty arrays like the weights, so these are sharded at a quarter of the usual size.
+BYTES_PER_WEIGHT = 4 * 8
 
 # A loss maps margins to its values and its first and second derivatives.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -153,8 +157,7 @@ def _lbfgs_path(
     design: AnyDesign, loss: Loss, lasso: bool, costs: np.ndarray, positives: np.ndarray, splits: Collection[str]
 ) -> Iterator[SlotArray]:
     count = len(costs)
-    # The solver keeps a history of arrays of this shape, and all must fit where one does.
-    zeros = design.new_weights(8 * count * solvers.ARRAYS_KEPT, lambda slots: np.zeros((len(slots), count)), 1)
+    zeros = design.new_weights(BYTES_PER_WEIGHT * count, lambda slots: np.zeros((len(slots), count)), extra_slots=1)
     penalised = _penalised(zeros, design.width)
 
     def kernel(block: RowBlock, weights: np.ndarray, intercepts: np.ndarray) -> tuple:

@@ -1,0 +1,101 @@
+"""Passes with sharded weights: each block is sent the rows that it uses and returns its results to their shards."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Iterator
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fitloom.operators import blocks
+from fitloom.operators.blocks import PARCELS, Blocks, Parcel, open_parcels, pack_parcels
+from fitloom.operators.groups import across_tasks
+from fitloom.operators.learning.rows import Kernel, RowBlock
+from fitloom.operators.learning.slots import SHARD_BYTES, ShardedSlots
+from fitloom.storage import checkpoint
+
+BLOCKS_PER_LANE = 64
+
+
+class Routes:
+    """Which rows of which shard each block of a design uses. They are worked out once for all passes."""
+
+    def __init__(self, cached: Blocks, shard_slots: int) -> None:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, _, block in open_parcels(batches):
+                parts, places = _by_shard(block.slots, shard_slots), block.slots % shard_slots
+                yield from pack_parcels((shard, number, places[rows]) for shard, rows in parts).to_batches()
+
+        self._blocks = cached.numbered()
+        self._block_count = self._blocks.agg(F.max("key")).first()[0] + 1
+        self._requests = checkpoint(blocks.map_batches(self._blocks, ask, PARCELS))
+
+    def sweep(
+        self, kernel: Kernel, weights: ShardedSlots, state: Any, splits: Collection[str]
+    ) -> tuple[ShardedSlots, Any]:
+        """The kernel's per-slot results, summed per shard, and its totals, which travel under key -1."""
+        shard_slots = weights.shard_slots
+
+        def apply(group: list[Parcel]) -> Iterator[Parcel]:
+            number, (block, own_weights) = group[0][0], _block_with_weights(group)
+            if block.split in splits:
+                per_slot, totals = kernel(block, own_weights, state)
+                yield -1, number, totals
+                for shard, rows in _by_shard(block.slots, shard_slots) if per_slot is not None else ():
+                    yield shard, number, (block.slots[rows] % shard_slots, per_slot[rows])
+
+        def fill_shard(group: list[Parcel]) -> list[Parcel]:
+            (shard, _, template), *pieces = group
+            summed = np.zeros_like(template)
+            for *_, (places, values) in pieces:
+                summed[places] += values
+            return [(shard, 0, summed)]
+
+        results = checkpoint(blocks.regroup(self._with_weights(weights), apply))
+        fan_in = blocks.fan_in(SHARD_BYTES)
+        pieces = blocks.merge_tree(results.where("key >= 0"), self._block_count, fan_in, _merge_pieces)
+        per_slot = blocks.regroup(weights.parcels.withColumn("rank", F.lit(-1)).unionByName(pieces), fill_shard)
+        return weights.with_parcels(per_slot), blocks.sum_parcels(results.where("key < 0"), SHARD_BYTES)
+
+    def score(self, scored: Callable[..., pa.RecordBatch], weights: ShardedSlots, schema: str) -> DataFrame:
+        """The rows that ``scored`` makes of each block and its weights."""
+
+        def score_group(table: pa.Table) -> pa.Table:
+            return pa.table(scored(*_block_with_weights(blocks.by_rank(table.to_batches()))))
+
+        return blocks.map_groups(self._with_weights(weights), ["key"], score_group, schema)
+
+    def _with_weights(self, weights: ShardedSlots) -> DataFrame:
+        """Under each block's number: the block, then the rows it uses of one shard after the other."""
+
+        def serve(group: list[Parcel]) -> list[Parcel]:
+            (shard, _, values), *asking = group
+            return [(number, shard, values[places]) for _, number, places in asking]
+
+        # Every block asks for the hottest slots, so a shard is copied into lanes that each serve a few.
+        lanes = self._requests.selectExpr("key", f"-1 - rank div {BLOCKS_PER_LANE} AS rank").distinct()
+        copies = lanes.join(weights.parcels.drop("rank").hint("merge"), "key")
+        lane = F.expr(f"if(rank < 0, -1 - rank, rank div {BLOCKS_PER_LANE})")
+        queued = across_tasks(copies.unionByName(self._requests).withColumn("lane", lane), ["key", "lane"])
+        return self._blocks.unionByName(blocks.regroup(queued, serve, F.col("lane")))
+
+
+def _by_shard(slots: np.ndarray, shard_slots: int) -> Iterator[tuple[int, slice]]:
+    shards, starts, counts = np.unique(slots // shard_slots, return_index=True, return_counts=True)
+    return zip(shards.tolist(), map(slice, starts, starts + counts))
+
+
+def _block_with_weights(group: list[Parcel]) -> tuple[RowBlock, np.ndarray]:
+    block, *pieces = (value for *_, value in group)
+    return block, np.concatenate(pieces)
+
+
+def _merge_pieces(pieces: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    places = np.unique(np.concatenate([own for own, _ in pieces]))
+    summed = np.zeros((len(places), pieces[0][1].shape[1]), pieces[0][1].dtype)
+    for own, values in pieces:
+        summed[np.searchsorted(places, own)] += values
+    return places, summed

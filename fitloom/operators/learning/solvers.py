@@ -15,7 +15,6 @@ from fitloom.operators.learning.slots import SlotArray
 
 TOLERANCE = 1e-9
 HISTORY = 10
-ARRAYS_KEPT = 2 * HISTORY + 8
 LEARNING_RATE = 0.001
 
 _SHORTEST_STEP = 1e-9

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import ColumnOrName, as_column
 from fitloom.functions.numeric import uniform_hash
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, measured
 from fitloom.storage import materialize
 
 # monotonically_increasing_id puts the partition above this many bits of row number.
@@ -41,7 +41,7 @@ def with_position(
     if not by:
         return numbered
     firsts = numbered.groupBy(*by).agg(F.min(name).alias("_first"))
-    joined = lookup_join(numbered, firsts, by)
+    joined = lookup_join(numbered, measured(firsts), by)
     return joined.select(*map(as_column, frame.columns), (F.col(name) - F.col("_first") + 1).alias(name))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fitloom.operators.bounded import small_frame
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import number_rows, with_position
+from fitloom.storage import materialize
 
 TRAIN, VAL, TEST = "train", "val", "test"
 SPLITS = (TRAIN, VAL, TEST)
@@ -67,16 +68,21 @@ def stratified_split(
     holdouts = holdouts or {TEST: 0.1, VAL: 0.11}
     # As JSON, a null label is a class like any other.
     stratum, draw = F.to_json(F.array(label)), F.xxhash64(F.lit(seed), F.col(key).cast("bigint"))
-    drawn = frame.withColumns({"_stratum": stratum, "_draw": draw})
-    classes = frame.groupBy(label).count().select(stratum.alias("_stratum"), "count")
+    marks = {"_stratum": stratum, "_draw": draw}
+    # The cuts take three passes over the keys, which should not repeat a filter on wide feature columns.
+    keys = materialize(frame.select(key, label)) if len(frame.columns) > 2 else frame
+    classes = keys.groupBy(label).count().select(stratum.alias("_stratum"), "count")
     counts = dict(sorted(classes.limit(FEW_CLASSES + 1).collect()))
     few = len(counts) <= FEW_CLASSES
 
-    left, sizes = sum(counts.values()) if few else frame.count(), {}
+    left, sizes = sum(counts.values()) if few else keys.count(), {}
     for split, share in holdouts.items():
         sizes[split] = math.ceil(_exact(share) * left)
         left -= sizes[split]
-    labelled = _split_at_draws(drawn, counts, sizes) if few else _split_by_position(drawn, classes, sizes, left)
+    if few:
+        labelled = frame.withColumns(marks).withColumn("split", _split_at_draws(keys.withColumns(marks), counts, sizes))
+    else:
+        labelled = _split_by_position(frame.withColumns(marks), classes, sizes, left)
     return Split(labelled.select(*frame.columns, "split"), {TRAIN: left, **sizes})
 
 
@@ -90,7 +96,7 @@ def largest_remainder(counts: Mapping[str, int], places: int) -> dict[str, int]:
     return quotas
 
 
-def _split_at_draws(drawn: DataFrame, counts: Mapping[str, int], sizes: Mapping[str, int]) -> DataFrame:
+def _split_at_draws(drawn: DataFrame, counts: Mapping[str, int], sizes: Mapping[str, int]) -> Column:
     """With few classes only the draw at each cut is looked for, and rows are labelled without a shuffle."""
     left, ranks = dict(counts), []
     for split, size in sizes.items():
@@ -102,7 +108,7 @@ def _split_at_draws(drawn: DataFrame, counts: Mapping[str, int], sizes: Mapping[
         cuts[split] += [F.lit(name), F.lit(draw).cast("bigint")]
     last_draws = {split: F.try_element_at(F.create_map(*pairs), "_stratum") for split, pairs in cuts.items() if pairs}
     choices = [F.when(F.col("_draw") <= last, split) for split, last in last_draws.items()]
-    return drawn.withColumn("split", F.coalesce(*choices, F.lit(TRAIN)))
+    return F.coalesce(*choices, F.lit(TRAIN))
 
 
 def _draws_at(draws: DataFrame, ranks: list[tuple[str, str, int]]) -> list[Row]:

@@ -6,7 +6,7 @@ WITH
     WHERE ends_with(file_path, '.dat')
 ), checked AS (
     SELECT *, len(f) = 2 AND list_bool_and([
-               regexp_full_match(t, '[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?')
+               regexp_full_match(t, '[+-]?\d+(\.\d+)?([eE][+-]?\d+)?')
                    AND coalesce(isfinite(try_cast(t AS DOUBLE)), false) FOR t IN f]) AS ok
     FROM split
     WHERE len(f) > 0

@@ -10,7 +10,7 @@ from fitloom.functions.vectors import squared_distance
 from fitloom.operators import ranking
 from fitloom.operators.clustering.distances import cluster_distances, distance_table, radius_pairs
 from fitloom.operators.clustering.nearest import nearest_centre
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, measured
 from fitloom.operators.metrics import centroids
 from fitloom.operators.scaling import fit_scaler
 from fitloom.operators.splits import SEED
@@ -71,6 +71,6 @@ def weighted_draw(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataF
         F.min("point_id").alias("first_id"), *(F.min_by(axis, "point_id").alias(f"first_{axis}") for axis in XY)
     )
     weight = squared_distance(XY, ["first_x", "first_y"]).alias("weight")
-    weighted = lookup_join(points, firsts, "set_id").select("set_id", "first_id", "point_id", weight)
+    weighted = lookup_join(points, measured(firsts), "set_id").select("set_id", "first_id", "point_id", weight)
     drawn = ranking.weighted_draw(weighted, ["set_id"], "point_id", "weight", seed)
     return drawn.selectExpr("set_id", "first_id", "total_weight", "point_id AS drawn_id", "weight")

@@ -68,7 +68,7 @@ def cohort_fasta_job(spark: SparkSession, data_dir: str, output_dir: str | None
     ``organisms_without_proteins``.
     """
     organisms = cohort_organisms(spark, data_dir)
-    records = proteins.fasta_records(_bodies(_requested_for(organisms, responses(spark, data_dir, "fasta"))))
+    records = proteins.fasta_records(_bodies_for(organisms, responses(spark, data_dir, "fasta")))
     written = _write_cohorts(organisms, records, FASTA_TITLES, OutputFolder(spark, output_dir))
     fields = "accession", "protein_name", "gene_name", "tax_id", "raw_header", "sequence"
     return written.select("row_id", "response_id", "record_no", "cohort", "taxonomy_id", *fields, "mismatch")
@@ -80,9 +80,10 @@ def cohort_json_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes the same outputs as the FASTA job, and ``unreadable_pages``.
     """
     output, organisms = OutputFolder(spark, output_dir), cohort_organisms(spark, data_dir)
-    pages = proteins.json_pages(_bodies(_requested_for(organisms, responses(spark, data_dir, "json"))))
+    pages = proteins.json_pages(_bodies_for(organisms, responses(spark, data_dir, "json")))
     pages = materialize(pages.withColumn("body", F.when(F.col("results").isNull(), F.col("body"))))
-    output.write_table("unreadable_pages", pages.where("results IS NULL").drop("results"))
+    unreadable = pages.where("results IS NULL").select("response_id", "taxonomy_id", "body")
+    output.write_table("unreadable_pages", unreadable.distinct())
     written = _write_cohorts(organisms, proteins.page_records(pages), JSON_TITLES, output)
     return written.select("row_id", "response_id", "record_no", "cohort", *JSON_TITLES, "mismatch")
 
@@ -145,18 +146,16 @@ def _bodies(saved: DataFrame) -> DataFrame:
     return saved.select("response_id", "requested_taxon", "body").dropDuplicates(["response_id"])
 
 
-def _requested_for(organisms: DataFrame, saved: DataFrame) -> DataFrame:
-    taxa = organisms.selectExpr("taxonomy_id AS requested_taxon").distinct()
-    return lookup_join(saved, taxa, "requested_taxon", "left_semi")
+def _bodies_for(organisms: DataFrame, saved: DataFrame) -> DataFrame:
+    # Responses are matched on the taxon that was requested, so records that name another one stay visible.
+    requests = saved.selectExpr("response_id", "requested_taxon AS taxonomy_id", "body")
+    return lookup_join(requests, organisms.drop("topt_ave"), "taxonomy_id").dropDuplicates(["row_id", "response_id"])
 
 
 def _write_cohorts(
     organisms: DataFrame, records: DataFrame, titles: Mapping[str, str], output: OutputFolder
 ) -> DataFrame:
-    # Records are matched on the taxon that was requested, so those that name another one stay visible.
-    by_request = records.withColumnRenamed("requested_taxon", "taxonomy_id")
-    joined = lookup_join(by_request, organisms.drop("topt_ave"), "taxonomy_id")
-    written = output.write_table("records", joined.withColumn("mismatch", key_mismatch("tax_id", "taxonomy_id")))
+    written = output.write_table("records", records.withColumn("mismatch", key_mismatch("tax_id", "taxonomy_id")))
     for cohort in COHORT_RANGES:
         output.write_csv(f"{cohort}_proteins", project_rename(written.where(F.col("cohort") == cohort), titles))
     place = "row_id", "response_id", "record_no", "cohort", "taxonomy_id"

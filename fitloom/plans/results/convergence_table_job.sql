@@ -2,7 +2,7 @@ WITH
 -- include: files/_lines.sql
 , numbers AS (
     SELECT file_path, line_no, [
-               if(regexp_full_match(t, ' *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *'), try_cast(t AS DOUBLE), NULL)
+               if(regexp_full_match(t, ' *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *'), try_cast(t AS DOUBLE), NULL)
                FOR t IN string_split(text, ',')] AS f
     FROM lines
     WHERE ends_with(file_path, '_sweep.csv')

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, measured
 from fitloom.operators.ranking import last_rows
 from fitloom.operators.stopping import LOSS_PATIENCE
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import stream_table
-from fitloom.storage import materialize
 from fitloom.streaming.runner import catch_up
 
 __all__ = ["stream_training_monitor"]
@@ -36,7 +35,7 @@ def stream_training_monitor(spark: SparkSession, data_dir: str, output_dir: str
 
     def store(logs: DataFrame, batch_no: int) -> None:
         touched = epochs.put(batch_no, logs).select("run_id").distinct()
-        current = lookup_join(epochs.read(), touched, "run_id", "left_semi")
+        current = lookup_join(epochs.read(), measured(touched), "run_id", "left_semi")
         states.put(batch_no, run_states(current).withColumn("batch_no", F.lit(batch_no)))
 
     logs = stream_table(spark, data_dir, "epoch_logs").select("run_id", "epoch_no", "log_id", "val_loss")
@@ -48,7 +47,7 @@ def run_states(epochs: DataFrame) -> DataFrame:
     """From one row per run and epoch: each run's length, its best epoch and how many have followed it."""
     best = F.min(F.when(is_finite("val_loss"), F.struct("val_loss", "epoch_no")))
     bests = epochs.groupBy("run_id").agg(best["epoch_no"].alias("best_epoch"), best["val_loss"].alias("best_loss"))
-    compared = lookup_join(epochs, materialize(bests), "run_id")
+    compared = lookup_join(epochs, measured(bests), "run_id")
     since_best = F.count_if(F.expr("best_epoch IS NULL OR epoch_no > best_epoch"))
     return compared.groupBy("run_id", "best_epoch", "best_loss").agg(
         F.count("*").alias("n_epochs"),

@@ -8,10 +8,10 @@ import pytest
 
 from fitloom.operators import blocks
 from fitloom.operators.bounded import small_frame
-from fitloom.operators.learning import convolution, linear, network, selection, slots, svd, training
-from fitloom.operators.learning import design as designs
-from fitloom.operators.learning.design import Design, ResidentDesign, RowBlock
+from fitloom.operators.learning import convolution, linear, network, routing, selection, slots, svd, training
+from fitloom.operators.learning.design import Design, ResidentDesign
 from fitloom.operators.learning.network import Architecture
+from fitloom.operators.learning.rows import RowBlock
 from fitloom.operators.learning.selection import NetworkSetting
 from fitloom.operators.stopping import StopRule
 from fitloom.plans.proteins import classifiers
@@ -45,7 +45,7 @@ def design(spark, block):
 def shard_everything(monkeypatch, row_bytes):
     monkeypatch.setattr(slots, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(slots, "SHARD_BYTES", 12 * row_bytes)
-    monkeypatch.setattr(designs, "BLOCKS_PER_LANE", 4)
+    monkeypatch.setattr(routing, "BLOCKS_PER_LANE", 4)
 
 
 def numeric_gradient(loss, values):
@@ -125,7 +125,7 @@ def test_sharded_linear_weights_equal_broadcast_ones(spark, design, monkeypatch)
     settings = [linear.LinearSetting(max_iter=2, positive=3)]
     names = spark.range(WIDTH).selectExpr("id AS slot", "string(id) AS feature")
     held = fetched(linear.fit_linear(design, settings).named_weights(names))
-    shard_everything(monkeypatch, 8 * linear.solvers.ARRAYS_KEPT)
+    shard_everything(monkeypatch, linear.BYTES_PER_WEIGHT)
     assert np.allclose(fetched(linear.fit_linear(design, settings).named_weights(names)).weight, held.weight)
 
 
