@@ -7,28 +7,20 @@ adjacency into *pieces*, and exact distances are measured only between nearby pi
 
 from __future__ import annotations
 
-import bisect
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial
-from itertools import islice
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.blocks import map_batches, map_groups
-from fitloom.operators.clustering.components import connected_components, lowest_connected, number_clusters
+from fitloom.operators.blocks import map_batches
+from fitloom.operators.clustering.components import connected_components, number_clusters
 from fitloom.operators.clustering.grid import CellIndex, bounding_box, cell_of, cells_within, distinct_sites, length_of
-from fitloom.operators.groups import split_by_size
-from fitloom.operators.joins import lookup_join, star_join
-from fitloom.operators.ranking import first_rows, with_position
+from fitloom.operators.clustering.spanning import EDGE_ORDER, shortest_links
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.ranking import first_rows
 from fitloom.operators.reshape import union_all
 from fitloom.storage import materialize, materialize_measured
 
-TASK_EDGES = 1_000_000
 LEAF_SITES = 2048
 
 _LEVELS_PER_PASS = 12
@@ -38,7 +30,6 @@ _LOWEST_LEVEL = -1000
 # needed merges are shorter than 16 * sqrt(2), the reach of adjacency in a grid with too few groups.
 _PIECE_LEVELS = 2
 _REACH = 23
-_EDGE_ORDER = ["distance", "low", "high"]
 
 
 def single_linkage(points: DataFrame, k: int, ties_by_name: bool = False) -> DataFrame:
@@ -52,7 +43,7 @@ def single_linkage(points: DataFrame, k: int, ties_by_name: bool = False) -> Dat
     layers = points.groupBy("layer").agg(F.count("*").alias("size"), *bounding_box()).where(F.col("size") >= k)
     cells, levels, short = _piece_cells(points, layers, k)
 
-    links = _shortest_links(_piece_distances(points, cells, levels, k), ties_by_name)
+    links = shortest_links(_piece_distances(points, cells, levels, k), ties_by_name)
     pieces = cells.where("node = piece").selectExpr("layer", "piece AS a", "piece AS b")
     clusters = connected_components(links.unionByName(pieces), ["layer"])
     numbers = number_clusters(clusters.selectExpr("layer", "node AS piece", "component AS name"), "layer", "piece")
@@ -164,7 +155,7 @@ def _piece_distances(points: DataFrame, cells: DataFrame, levels: DataFrame, k:
     distance = length_of("x - site_x", "y - site_y")
     close = met.selectExpr(*pair, "x", "y", "site", "radius", "inline(sites)").where(f"{distance} <= radius")
     ends = ["least(site, site_id) AS low", "greatest(site, site_id) AS high"]
-    closest = first_rows(close.selectExpr(*pair, f"{distance} AS distance", *ends), pair, _EDGE_ORDER)
+    closest = first_rows(close.selectExpr(*pair, f"{distance} AS distance", *ends), pair, EDGE_ORDER)
     return lookup_join(closest, levels.selectExpr("layer", f"n_pieces - {k} AS needed"), "layer")
 
 
@@ -207,82 +198,3 @@ def _cell_pairs(cells: DataFrame) -> DataFrame:
         *(f"if(p.size <= q.size, p.{axis}, q.{axis}) AS {axis}" for axis in ("cx", "cy")),
         *(f"if(p.size <= q.size, q.{axis}, p.{axis}) AS to_{axis}" for axis in ("cx", "cy")),
     )
-
-
-def _shortest_links(edges: DataFrame, ties_by_name: bool) -> DataFrame:
-    """The links ``(layer, a, b)`` that make exactly the ``needed`` merges when taken shortest first.
-
-    While a layer has too many edges for one task, its shorter half is tried. If that merges too much,
-    the longer half is dropped; otherwise it is accepted and the longer half is contracted along it.
-    """
-    schema = edges.select("layer", "a", "b").schema
-    links = []
-    while True:
-        few, many = split_by_size(materialize(edges), ["layer"], TASK_EDGES)
-        links.append(map_groups(few, ["layer"], partial(_link_in_memory, ties_by_name=ties_by_name), schema))
-        if many is None:
-            return union_all(links)
-
-        halved = materialize(_mark_shorter_half(many))
-        merged = connected_components(halved.where("short"), ["layer"]).where("node != component")
-        merges = materialize(merged.groupBy("layer").agg(F.count("*").alias("merges")))
-        tried = lookup_join(halved, merges, "layer")
-        accepted = materialize(tried.where("merges <= needed").select("layer").distinct())
-        links.append(lookup_join(merged, accepted, "layer").selectExpr("layer", "component AS a", "node AS b"))
-
-        renames = [
-            (merged.selectExpr("layer", f"node AS {end}", f"component AS new_{end}"), ["layer", end]) for end in "ab"
-        ]
-        longer = star_join(tried.where("merges < needed AND NOT short"), renames)
-        a, b = "coalesce(new_a, a)", "coalesce(new_b, b)"
-        contracted = longer.where(f"{a} != {b}").selectExpr(
-            "layer", f"least({a}, {b}) AS a", f"greatest({a}, {b}) AS b", *_EDGE_ORDER, "needed - merges AS needed"
-        )
-        shorter = tried.where("merges > needed AND short").select(*contracted.columns)
-        edges = shorter.unionByName(first_rows(contracted, ["layer", "a", "b"], _EDGE_ORDER))
-
-
-def _mark_shorter_half(edges: DataFrame) -> DataFrame:
-    """Mark as ``short`` the edges below the median distance; equal edges part only if half are equal."""
-    ranked = with_position(edges, _EDGE_ORDER, by=["layer"])
-    sizes = ranked.groupBy("layer").agg(F.expr("count(*) div 2 AS middle"), F.min("distance").alias("least"))
-    ranked = materialize(lookup_join(ranked, materialize(sizes), "layer"))
-    medians = materialize(ranked.where("position = middle").selectExpr("layer", "distance AS median"))
-    short = F.expr("if(median = least, position <= middle, distance < median)")
-    return lookup_join(ranked, medians, "layer").select(*edges.columns, short.alias("short"))
-
-
-def _link_in_memory(table: pa.Table, ties_by_name: bool) -> pa.Table:
-    table = table.sort_by([(name, "ascending") for name in _EDGE_ORDER])
-    nodes, (a, b) = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-    own, needed = np.arange(len(nodes)), table["needed"][0].as_py()
-
-    def roots_after(count: int) -> np.ndarray:
-        return lowest_connected(len(nodes), a[:count], b[:count])
-
-    taken = bisect.bisect_left(range(len(table)), needed, key=lambda count: (roots_after(count) != own).sum())
-    roots = roots_after(taken)
-    if ties_by_name and taken:
-        distances = table["distance"].to_numpy()
-        tied = np.flatnonzero(distances == distances[taken - 1])
-        roots = roots_after(tied[0])
-        merges = _merges_by_name(roots[a[tied]].tolist(), roots[b[tied]].tolist())
-        for keeper, absorbed in islice(merges, needed - int((roots != own).sum())):
-            roots[absorbed] = keeper
-    return pa.table({"layer": table["layer"].take(np.zeros_like(own)), "a": nodes[roots], "b": nodes})
-
-
-def _merges_by_name(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """Along equally long edges, the lowest-named cluster keeps absorbing its lowest-named neighbour."""
-    neighbours = defaultdict(list)
-    for one, other in zip(a + b, b + a):
-        neighbours[one].append(other)
-    for keeper in sorted(neighbours):
-        frontier = [keeper]
-        while frontier:
-            node = heapq.heappop(frontier)
-            if node in neighbours:
-                if node != keeper:
-                    yield keeper, node
-                for neighbour in neighbours.pop(node):
-                    heapq.heappush(frontier, neighbour)

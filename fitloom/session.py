@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Mapping
 from importlib import resources
@@ -21,6 +22,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Both cut the fixed cost of a pass, which iterative fits pay hundreds of times.
     "spark.python.unix.domain.socket.enabled": "true",
@@ -44,7 +46,9 @@ def ship_library(spark: SparkSession) -> None:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
         _add_sources(archive, resources.files(__package__), __package__)
-    path = storage.scratch_path(spark, __package__) + ".zip"
+    # Executors that start later fetch it too, so it must outlive the scratch tables.
+    storage.shared_folder(spark)
+    path = f"{context.getCheckpointDir()}/{__package__}-{uuid.uuid4().hex}.zip"
     storage.write_bytes(spark, path, buffer.getvalue())
     context.addPyFile(path)
     _shipped.add(context)

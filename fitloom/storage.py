@@ -40,7 +40,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this application made. Call it last: results may read from it."""
+    """Remove the scratch folder that this application made. Results returned so far may read from it."""
     root = _scratch_roots.pop(spark.sparkContext, None)
     if root is not None:
         system, location = _locate(spark, root)

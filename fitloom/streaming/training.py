@@ -35,7 +35,9 @@ def stream_training_monitor(spark: SparkSession, data_dir: str, output_dir: str
 
     def store(logs: DataFrame, batch_no: int) -> None:
         touched = epochs.put(batch_no, logs).select("run_id").distinct()
-        current = lookup_join(epochs.read(), measured(touched), "run_id", "left_semi")
+        # Runs that are under way have ids close together, so this range lets Parquet skip the old ones.
+        nearby = F.col("run_id").between(*touched.agg(F.min("run_id"), F.max("run_id")).first())
+        current = lookup_join(epochs.read().where(nearby), measured(touched), "run_id", "left_semi")
         states.put(batch_no, run_states(current).withColumn("batch_no", F.lit(batch_no)))
 
     logs = stream_table(spark, data_dir, "epoch_logs").select("run_id", "epoch_no", "log_id", "val_loss")
@@ -59,4 +61,4 @@ def run_states(epochs: DataFrame) -> DataFrame:
 
 def _latest_epochs(logs: DataFrame) -> DataFrame:
     latest = F.max("log_id").alias("log_id"), F.max_by("val_loss", "log_id").alias("val_loss")
-    return logs.groupBy("run_id", "epoch_no").agg(*latest)
+    return logs.groupBy("run_id", "epoch_no").agg(*latest).sortWithinPartitions("run_id")

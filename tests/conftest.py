@@ -12,8 +12,15 @@ from tests.support import read_rows, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.log.level": "FATAL"}
-    with build_session("local[*]", settings) as session:
+    """A session in which a task may fail once, as on a cluster."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.log.level": "FATAL",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny queries never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    with build_session("local[*,2]", settings) as session:
         yield session
 
 

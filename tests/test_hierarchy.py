@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from fitloom.operators.clustering import hierarchy, microclusters, single_linkage
+from fitloom.operators.clustering import hierarchy, microclusters, single_linkage, spanning
 from fitloom.operators.clustering.linkage import LINKAGES, Clusters
 from fitloom.plans.points import hierarchies as jobs
 from tests import brute_force
@@ -81,7 +81,7 @@ def test_single_linkage_job(spark, tiny_dir):
 
 
 def test_single_linkage_of_awkward_layers(spark, sets, monkeypatch):
-    monkeypatch.setattr(single_linkage, "TASK_EDGES", 1500)
+    monkeypatch.setattr(spanning, "TASK_EDGES", 1500)
     monkeypatch.setattr(single_linkage, "LEAF_SITES", 12)
     chance = np.random.default_rng(0)
     layers = [
