@@ -2,7 +2,7 @@
 
 The plane is cut into square tiles, each with a margin of two radii, so that a task can tell the cores
 of its own tile and of everything they touch. It names each local cluster by its lowest core, and the
-few cores that touch across a tile's edge link those names into the final clusters (He et al., 2011).
+few cores with a neighbour across a tile's edge link those names into clusters (He et al., 2011).
 Tiles that are too crowded for a task go to :mod:`fitloom.operators.clustering.dense_spots` instead.
 """
 
@@ -92,18 +92,28 @@ def _local_clusters(points: DataFrame, densities: Sequence[Density], count_all:
     members = found.where("home").drop("links")
     links = found.where("links").selectExpr("setting", "point_id AS a", "name AS b")
     if crowded is not None:
-        region = materialize(crowded.groupBy(*points.columns).agg(F.bool_or("home").alias("home")))
-        named, cell_links = cluster_dense_spots(region, densities, count_all)
-        exploded = {"name": F.explode_outer("names"), "shared": F.expr("coalesce(size(names) > 1, false)")}
-        dense = materialize(named.where("home").withColumns(exploded).drop("names"))
-        ends = dense.where("core").selectExpr("setting", "point_id AS a", "name AS b")
-        # Cells in the margin belong to other tiles, and must not make clusters of their own here.
-        own_links = cell_links.join(ends.where("a = b"), ["setting", "a"], "left_semi")
-        links = union_all([links, own_links, ends.join(links, ["setting", "a"], "left_semi")])
+        dense, links = _with_dense_spots(crowded, links, densities, count_all)
         members = members.unionByName(dense)
     return members, connected_components(links, ["setting"])
 
 
+def _with_dense_spots(
+    crowded: DataFrame, tile_links: DataFrame, densities: Sequence[Density], count_all: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the crowded tiles, and all links: those of the other tiles, their own, and between the two."""
+    columns = crowded.drop(*_TILE, "cx", "cy", "home").columns
+    region = materialize(crowded.groupBy(*columns).agg(F.bool_or("home").alias("home")))
+    named, cell_links = cluster_dense_spots(region, densities, count_all)
+    exploded = {"name": F.explode_outer("names"), "shared": F.expr("coalesce(size(names) > 1, false)")}
+    found = materialize(named.withColumns(exploded).drop("names"))
+
+    cores = found.where("core").selectExpr("setting", "point_id AS a", "name AS b", "home")
+    bridges = cores.drop("home").join(tile_links, ["setting", "a"], "left_semi")
+    # Cells in the margin belong to other tiles, and must not make clusters of their own here.
+    own_links = cell_links.join(cores.where("home AND a = b"), ["setting", "a"], "left_semi")
+    return found.where("home"), union_all([tile_links, own_links, bridges])
+
+
 def _tile_copies(points: DataFrame, widest: Density) -> DataFrame:
     """Each point in its ``home`` tile and in any other whose margin it lies in."""
     margin = 2 * widest.reach
@@ -127,9 +137,10 @@ def _cluster_tile(table: pa.Table, densities: Sequence[Density], widest: Density
         both, mixed = core[a] & core[b], core[a] != core[b]
         roots = lowest_connected(size, a[both], b[both])
 
-        # A name is linked to itself, so that it is a node, and to its cores that touch across the edge.
-        links, crossing = core & home & (roots == np.arange(size)), both & (home[a] != home[b])
+        # A name is linked to itself, so that it is a node, and to its cores with a neighbour across the edge.
+        links, crossing = home & (roots == np.arange(size)), home[a] != home[b]
         links[a[crossing]] = links[b[crossing]] = True
+        links &= core
 
         a, b = a[mixed], b[mixed]
         bordering, bordered = np.divmod(np.unique(np.where(core[a], b * size + roots[a], a * size + roots[b])), size)

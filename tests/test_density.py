@@ -44,6 +44,18 @@ def test_tile_edges_and_dense_spots_change_nothing(spark, awkward, monkeypatch,
     assert not counted or found.n_neighbors.tolist() == counts.tolist()
 
 
+@pytest.mark.parametrize("tile_work", [10**6, 1500])
+def test_borders_find_cores_that_lie_only_across_a_tile_edge(spark, monkeypatch, tile_work):
+    monkeypatch.setattr(dbscan, "TILE_BITS", 3)
+    monkeypatch.setattr(dbscan, "TILE_WORK", tile_work)
+    chance = np.random.default_rng(5)
+    spots = chance.uniform(-150, 150, (25, 2)).repeat(40, axis=0)
+    positions = chance.permutation(np.vstack([chance.integers(-150, 150, (3000, 2)), spots]))
+    found = fetched(density_clusters(point_frame(spark, positions), Density(5, 5)))
+    _, roles, clusters = brute_force.dbscan(positions, Density(5, 5))
+    assert found.role.tolist() == roles.tolist() and found.cluster.tolist() == clusters.tolist()
+
+
 def test_dbscan_job(spark, odd_dir, no_broadcast):
     points = brute_force.finite_points(odd_dir)
     expected = zip(points.point_id, *brute_force.dbscan(points[["x", "y"]].to_numpy(), STANDARD))
