@@ -24,6 +24,7 @@ from fitloom.operators.groups import across_tasks, split_by_size, tile_sides
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import first_rows, with_position
 from fitloom.operators.reshape import tagged_union, union_all
+from fitloom.session import concurrently
 from fitloom.storage import materialize, materialize_counted
 
 TASK_CLUSTERS = 3000
@@ -74,7 +75,8 @@ def agglomerate_sets(points: DataFrame, k: int, linkages: Sequence[str]) -> Data
         return labelled
 
     large = materialize(large)
-    stacked = tagged_union({linkage: _cut_large_sets(large, k, linkage) for linkage in linkages}, "linkage")
+    cuts = concurrently(points.sparkSession, *(partial(_cut_large_sets, large, k, linkage) for linkage in linkages))
+    stacked = tagged_union(dict(zip(linkages, cuts)), "linkage")
     columns = [F.max(F.when(F.col("linkage") == name, F.col("cluster"))).alias(f"{name}_cluster") for name in linkages]
     return labelled.unionByName(stacked.groupBy("point_id", "set_id").agg(*columns))
 

@@ -14,6 +14,7 @@ from fitloom.operators.learning.design import Design
 from fitloom.operators.learning.linear import LinearSetting, fit_linear
 from fitloom.operators.splits import TEST, TRAIN
 from fitloom.plans.census.fields import CATEGORIES, NUMERIC, distinct_profile, is_usable, labelled
+from fitloom.session import concurrently
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 
@@ -59,8 +60,9 @@ def income_sweep_job(
     Writes ``rejected_rows``, the ``distinct_profile`` as CSV, and ``accuracies`` as a headerless matrix.
     """
     output = OutputFolder(spark, output_dir)
-    distinct_profile(spark, data_dir, output.root)
-    design, _ = _encode(output.set_aside("rejected_rows", read_table(spark, data_dir, "census"), is_usable()))
+    usable = output.set_aside("rejected_rows", read_table(spark, data_dir, "census"), is_usable())
+    encoded, _ = concurrently(spark, lambda: _encode(usable), lambda: distinct_profile(spark, data_dir, output.root))
+    design, _ = encoded
     with design:
         sizes = design.size(TRAIN), design.size(TEST), design.width
         rows = [(cap, *sizes, *accuracies) for cap, *accuracies in _sweep(design, caps, "l2")]

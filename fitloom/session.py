@@ -1,16 +1,18 @@
-"""Starting a Spark session, and making this package importable in its Python workers."""
+"""Starting a Spark session, shipping this package to its workers, and keeping its cores busy."""
 
 from __future__ import annotations
 
 import io
 import uuid
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
+from typing import Any
 from weakref import WeakSet
 
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from fitloom import storage
@@ -65,3 +67,10 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) ->
 def task_slots(spark: SparkSession) -> int:
     """How many partitions keep the cluster busy in a stage whose cost is not shown by its input size."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that one's stages fill the gaps between another's."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

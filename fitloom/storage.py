@@ -35,7 +35,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside this application's own corner of the shared folder."""
     context = spark.sparkContext
     if context not in _scratch_roots:
-        _scratch_roots[context] = f"{shared_folder(spark)}/fitloom-{uuid.uuid4().hex}"
+        _scratch_roots.setdefault(context, f"{shared_folder(spark)}/fitloom-{uuid.uuid4().hex}")
     return f"{_scratch_roots[context]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
