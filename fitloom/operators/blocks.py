@@ -10,7 +10,9 @@ from __future__ import annotations
 import gc
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import cache, reduce
 from typing import Any, Self
 
@@ -25,7 +27,8 @@ from fitloom.session import ship_library
 from fitloom.storage import checkpoint
 
 MAX_STATE_BYTES = 1 << 30
-MERGE_BYTES = 768 << 20
+MERGE_BYTES = 320 << 20
+PIECE_BYTES = 16 << 20
 MAX_FAN_IN = 512
 _CLOSURE_BYTES = 64 << 10
 _ARROW_RESULT_BYTES = 256 << 10
@@ -113,14 +116,16 @@ def fan_in(parcel_bytes: int) -> int:
     return max(2, min(MAX_FAN_IN, MERGE_BYTES // max(parcel_bytes, 1)))
 
 
-def merge_tree(parcels: DataFrame, ranks: int, width: int, merge: Callable[[list], Any]) -> DataFrame:
-    """Merge each key's parcels, whose ranks lie below ``ranks``, until at most ``width`` are left."""
+def merge_tree(
+    parcels: DataFrame, ranks: int, width: int, merge: Callable[[list], Any], left: int = MAX_FAN_IN
+) -> DataFrame:
+    """Merge each key's parcels, ranked below ``ranks``, ``width`` at a time until that many or ``left`` remain."""
 
     def merge_lane(group: list[Parcel]) -> list[Parcel]:
         key, rank, _ = group[0]
         return [(key, rank // width, merge([value for _, _, value in group]))]
 
-    while ranks > width:
+    while ranks > max(1, min(width, left)):
         parcels = regroup(parcels, merge_lane, F.expr(f"rank div {width}"))
         ranks = math.ceil(ranks / width)
     return parcels
@@ -132,16 +137,54 @@ def sum_over_tasks(
     result_bytes: int = 0,
     partitions: int | None = None,
 ) -> Any:
-    """Run ``task`` on the batches of every partition and add the results up, always in the same order."""
+    """Run ``task`` on the batches of every partition and add the results up, always in the same order.
+
+    Large arrays travel in pieces that are added up side by side, so no Spark row holds a whole model.
+    """
+    piece_bytes = PIECE_BYTES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from pack_parcels([(0, TaskContext.get().partitionId(), task(batches))]).to_batches()
+        pieces: dict[str, Any] = {}
+        pieces[""] = _cut_out(task(batches), "", pieces, piece_bytes)
+        for name, piece in pieces.items():
+            parcel = zlib.crc32(name.encode()), TaskContext.get().partitionId(), {name: piece}
+            yield from pack_parcels([parcel]).to_batches()
 
     partitions = frame.rdd.getNumPartitions() if partitions is None else partitions
-    partials = merge_tree(map_batches(frame, run, PARCELS), partitions, fan_in(result_bytes), total)
+    width, left = fan_in(min(result_bytes, piece_bytes)), MERGE_BYTES // max(result_bytes, 1)
+    partials = merge_tree(map_batches(frame, run, PARCELS), partitions, width, total, left)
     if result_bytes <= _ARROW_RESULT_BYTES:
-        return total(pickle.loads(row.payload) for row in sorted(partials.collect(), key=lambda row: row.rank))
-    return total(value for *_, value in by_rank(partials.toArrow().to_batches()))
+        summed = total(pickle.loads(row.payload) for row in sorted(partials.collect(), key=lambda row: row.rank))
+    else:
+        summed = total(value for *_, value in by_rank(partials.toArrow().to_batches()))
+    return summed and _put_back(summed[""], summed)
+
+
+@dataclass(frozen=True)
+class _Gap:
+    """Stands in a partial result for an array that travels as the named pieces."""
+
+    shape: tuple[int, ...]
+    names: list[str]
+
+    def __add__(self, other: _Gap) -> _Gap:
+        return self
+
+
+def _cut_out(value: Any, path: str, pieces: dict[str, Any], piece_bytes: int) -> Any:
+    if isinstance(value, (list, tuple)):
+        return [_cut_out(part, f"{path}/{number}", pieces, piece_bytes) for number, part in enumerate(value)]
+    if not isinstance(value, np.ndarray) or value.nbytes <= piece_bytes:
+        return value
+    names = [f"{path}:{number}" for number in range(math.ceil(value.nbytes / piece_bytes))]
+    pieces.update(zip(names, np.array_split(value.ravel(), len(names))))
+    return _Gap(value.shape, names)
+
+
+def _put_back(value: Any, pieces: dict[str, Any]) -> Any:
+    if isinstance(value, _Gap):
+        return np.concatenate([pieces[name] for name in value.names]).reshape(value.shape)
+    return [_put_back(part, pieces) for part in value] if isinstance(value, list) else value
 
 
 def sum_parcels(parcels: DataFrame, result_bytes: int = 0) -> Any:

@@ -6,6 +6,7 @@ argument, and all randomness is a hash of the point ids, so a result does not de
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from fitloom.operators.groups import spread
 from fitloom.operators.hashing import summed_hash, uniform_draws
 from fitloom.operators.splits import SEED
 
+log = logging.getLogger(__name__)
+
 _NARROW = 8
 
 Transform = Callable[[np.ndarray], np.ndarray]
@@ -118,6 +121,7 @@ def lloyd(blocks: Blocks, runs: Sequence[Run], on_step: Callable[[list[Run]], No
             runs[no] = _advance(run, *tallies[no])
         if on_step is not None:
             on_step(runs)
+    log.info("k-means runs ended after %s steps", [run.steps for run in runs])
     return runs
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -17,6 +18,8 @@ from fitloom.operators.blocks import Blocks, matrix_of, sum_over_tasks, total
 from fitloom.operators.clustering.kmeans import Points, nearest
 from fitloom.operators.moments import Moments
 
+log = logging.getLogger(__name__)
+
 RIDGE = 1e-6
 MAX_STEPS = 100
 
@@ -159,6 +162,7 @@ def fit_mixture(blocks: Blocks, start: Mixture, tolerance: float, max_steps: int
     while steps < max_steps:
         mixture = mixture.refitted(found.moments)
         found, steps = expectation(blocks, mixture), steps + 1
+        log.info("mixture step %d: log-likelihood %f", steps, found.log_likelihood)
         if abs(found.log_likelihood - previous) < tolerance:
             break
         previous = found.log_likelihood

@@ -7,6 +7,7 @@ needs about ten passes even for unscaled features; wide ones by L-BFGS.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
@@ -22,6 +23,8 @@ from fitloom.operators.learning.rows import RowBlock
 from fitloom.operators.learning.slots import HeldSlots, SlotArray, heaviest_slots
 from fitloom.operators.splits import TRAIN
 
+log = logging.getLogger(__name__)
+
 NEWTON_WIDTH = 256
 # L-BFGS keeps some thirty arrays like the weights, so these are sharded at a quarter of the usual size.
 BYTES_PER_WEIGHT = 4 * 8
@@ -119,6 +122,7 @@ def fit_linear(
             kept = weights.map(lambda new: new[:, columns])
         else:
             kept = weights.map(lambda new, old, going=going: np.where(going, new[:, columns], old), kept)
+    log.info("fitted %d linear models in %d of at most %d iterations", len(settings), iteration, caps.max())
     return LinearModels(settings, kept, _intercepts(kept, _penalised(kept, design.width)))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -21,6 +22,8 @@ from fitloom.sources.tables import read_table
 
 __all__ = ["protein_study_job"]
 
+log = logging.getLogger(__name__)
+
 
 def protein_study_job(
     spark: SparkSession,
@@ -66,6 +69,7 @@ def protein_study_job(
     finished = progress.latest()
     for number, (name, stage) in enumerate(stages.items(), start=1):
         if finished is None or number > finished.step:
+            log.info("stage %d of %d: %s", number, len(stages), name)
             stage()
             progress.save(number, name)
     return output.read_table("ranking")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from fitloom import storage
 from fitloom.functions.numeric import scientific
 from fitloom.sources.files import CSV_DIALECT
 
+log = logging.getLogger(__name__)
+
 _SPARK_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
@@ -63,4 +67,5 @@ class OutputFolder:
         path = self.path(name)
         if not all(entry.startswith(_SPARK_FILES) for entry in storage.list_names(self.spark, path)):
             raise ValueError(f"{path} holds files that no job has written; choose another output folder")
+        log.info("writing %s", path)
         return path

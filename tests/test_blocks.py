@@ -29,10 +29,12 @@ def test_a_pass_is_repeated_exactly_after_lost_blocks_and_failed_tasks(spark, nu
     assert numbers.aggregate(flaky, 0.1) == before == pytest.approx(49950 / 7)
 
 
-def test_large_results_meet_in_a_tree(numbers, monkeypatch):
-    monkeypatch.setattr(blocks, "MERGE_BYTES", 1 << 20)
-    found = numbers.aggregate(lambda block, ones: {"rows": len(block) * ones, "nothing": None}, np.ones(60_000))
-    assert (found["rows"] == 1000).all() and found["nothing"] is None
+def test_large_results_meet_in_a_tree_piece_by_piece(numbers, monkeypatch):
+    monkeypatch.setattr(blocks, "MERGE_BYTES", 300_000)
+    monkeypatch.setattr(blocks, "PIECE_BYTES", 100_000)
+    matrix = np.arange(60_000).reshape(3, -1)
+    summed, small = numbers.aggregate(lambda block, sent: (len(block) * sent, {"rows": len(block), "no": None}), matrix)
+    assert np.array_equal(summed, 1000 * matrix) and small == {"rows": 1000, "no": None}
 
 
 def test_an_oversized_model_is_not_broadcast(numbers, monkeypatch):
