@@ -27,8 +27,8 @@ from fitloom.session import ship_library
 from fitloom.storage import checkpoint
 
 MAX_STATE_BYTES = 1 << 30
-MERGE_BYTES = 320 << 20
-PIECE_BYTES = 16 << 20
+MERGE_BYTES = 128 << 20
+PIECE_BYTES = 4 << 20
 MAX_FAN_IN = 512
 _CLOSURE_BYTES = 64 << 10
 _ARROW_RESULT_BYTES = 256 << 10

@@ -26,17 +26,18 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Both cut the fixed cost of a pass, which iterative fits pay hundreds of times.
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# This halves the fixed cost of a pass. Cluster containers often have paths too long for such sockets.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Any other session gives the same results."""
-    builder = SparkSession.builder.appName("fitloom").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | LOCAL_SETTINGS if master and master.startswith("local") else SETTINGS
+    builder = SparkSession.builder.appName("fitloom").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
