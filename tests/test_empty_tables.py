@@ -1,10 +1,10 @@
-"""Every job copes with tables that have no rows."""
+"""Every job copes with tables that have no rows, and fits with too little to work on give none."""
 
 import pytest
 
 from fitloom.cli import jobs
 from fitloom.sources.tables import SCHEMAS
-from tests.support import write_tables
+from tests.support import point_rows, write_tables
 
 ALWAYS_REPORTED = {"approx_distinct_counts": 4, "dbscan_setting_scan": 9}
 
@@ -17,3 +17,25 @@ def empty_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", jobs())
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     assert len(jobs()[name](spark, empty_dir).collect()) == ALWAYS_REPORTED.get(name, 0)
+
+
+@pytest.mark.parametrize(
+    "name", ["kmeans_given_start", "kmeans_density_comparison_job", "single_linkage_clusters", "gaussian_mixture"]
+)
+def test_five_points_make_no_six_clusters(spark, tmp_path, name):
+    points = point_rows([(0, 0), (1, 0), (0, 1), (5, 5), (9, 2)])
+    assert jobs()[name](spark, write_tables(tmp_path, points=points)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"), [("kmeans_restarts", 0), ("gaussian_mixture_kmeans", 0), ("kmeans_density_comparison_job", 12)]
+)
+def test_seeds_need_distinct_positions_unless_they_may_repeat(spark, tmp_path, name, rows):
+    points = point_rows([(0, 0), (1, 0), (0, 1)] * 4)
+    assert jobs()[name](spark, write_tables(tmp_path, points=points)).count() == rows
+
+
+@pytest.mark.parametrize("name", ["protein_linear_svm", "protein_svm_job", "protein_mlp_job", "protein_cnn_job"])
+def test_a_single_class_trains_nothing(spark, tmp_path, name):
+    records = [(number, None, None, "low", [("6", [float(number)] * 64)]) for number in range(20)]
+    assert jobs()[name](spark, write_tables(tmp_path, protein_embeddings=records)).isEmpty()
