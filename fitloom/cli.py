@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +16,13 @@ from fitloom import plans, storage, streaming
 from fitloom.session import build_session
 from fitloom.sources.outputs import OutputFolder
 
+JOB_PACKAGES = (plans, streaming)
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the functions that the modules of ``plans`` and ``streaming`` list in ``__all__``."""
+
+def jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job by name: the functions that the modules of these packages list in ``__all__``."""
     found = {}
-    for package in (plans, streaming):
+    for package in packages:
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
             found |= {name: getattr(module, name) for name in getattr(module, "__all__", ())}
@@ -34,11 +37,11 @@ def run_job(
     return OutputFolder(spark, output_dir).write_table("result", job(spark, data_dir, **own_outputs, **settings))
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring, with an option for each numeric parameter."""
     top = argparse.ArgumentParser(prog="fitloom", description="Run one job over a folder of Parquet tables.")
     commands = top.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(jobs(packages).items()):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -53,9 +56,9 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
     """Run the job that the arguments name, and show the first rows of its result."""
-    options = vars(parser().parse_args(arguments))
+    options = vars(parser(packages).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     with build_session(options.pop("master")) as spark:

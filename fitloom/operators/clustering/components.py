@@ -16,14 +16,14 @@ from fitloom.storage import materialize, materialize_counted
 TASK_EDGES = 1_000_000
 
 
-def connected_components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+def connected_components(edges: DataFrame, by: Sequence[str], task_edges: int | None = None) -> DataFrame:
     """Name each ``node`` of the undirected ``edges (a, b)`` by the lowest node of its ``component``.
 
     Every value of the ``by`` columns is a graph of its own. While the graphs are large, each node
     merges into the neighbour with the lowest hash, which shrinks a graph by a constant factor
-    whatever its diameter. The last ``TASK_EDGES`` edges or fewer are closed in memory.
+    whatever its diameter. The last ``task_edges`` edges, by default ``TASK_EDGES``, are closed in memory.
     """
-    return materialize(_components(edges.select(*by, "a", "b"), list(by), depth=0))
+    return materialize(_components(edges.select(*by, "a", "b"), list(by), task_edges or TASK_EDGES, depth=0))
 
 
 def number_clusters(named: DataFrame, by: str, member: str) -> DataFrame:
@@ -33,9 +33,9 @@ def number_clusters(named: DataFrame, by: str, member: str) -> DataFrame:
     return materialize(lookup_join(named, measured(numbers), [by, "name"]).drop("name"))
 
 
-def _components(edges: DataFrame, by: list[str], depth: int) -> DataFrame:
+def _components(edges: DataFrame, by: list[str], task_edges: int, depth: int) -> DataFrame:
     edges, count = materialize_counted(edges)
-    if count <= TASK_EDGES:
+    if count <= task_edges:
         schema = edges.selectExpr(*by, "a AS node", "b AS component").schema
         return map_groups(edges, by, _close_graph, schema)
 
@@ -46,7 +46,7 @@ def _components(edges: DataFrame, by: list[str], depth: int) -> DataFrame:
     renames = [(hubs.selectExpr(*by, f"node AS {end}", f"hub AS hub_{end}"), [*by, end]) for end in "ab"]
     renamed = star_join(edges, renames, "inner").where("hub_a != hub_b")
     contracted = renamed.selectExpr(*by, "least(hub_a, hub_b) AS a", "greatest(hub_a, hub_b) AS b").distinct()
-    merged = materialize(_components(contracted, by, depth + 1)).withColumnRenamed("node", "hub")
+    merged = materialize(_components(contracted, by, task_edges, depth + 1)).withColumnRenamed("node", "hub")
 
     joined = lookup_join(hubs, merged, [*by, "hub"], "left")
     grouped = materialize(joined.selectExpr(*by, "node", "coalesce(component, hub) AS hub"))
