@@ -56,7 +56,7 @@ def _components(edges: DataFrame, by: list[str], task_edges: int, depth: int) ->
 
 def _close_graph(table: pa.Table) -> pa.Table:
     nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-    keys = table.drop_columns(["a", "b"]).take(np.zeros(len(nodes), np.intp))
+    keys = table.take(np.zeros(len(nodes), np.intp)).drop_columns(["a", "b"])
     components = nodes[lowest_connected(len(nodes), *ends)]
     return keys.append_column("node", pa.array(nodes)).append_column("component", pa.array(components))
 
