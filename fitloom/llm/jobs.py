@@ -7,23 +7,32 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm.corpus import read_corpus_table, words_of
+from fitloom.llm.corpus import held_out, read_corpus_table, words_of
 from fitloom.llm.decontamination import LeakLimits, find_leaks
+from fitloom.llm.identifier_patterns import VALIDATED
+from fitloom.llm.language import fit_languages, identify_languages
+from fitloom.llm.licences import scan_licences
 from fitloom.llm.minhash import Similarity
 from fitloom.llm.mixing import Level, Recipe, mix_sources
 from fitloom.llm.near_duplicates import near_duplicate_classes
+from fitloom.llm.personal_data import find_personal_data, label_by_patterns, train_tagger
 from fitloom.llm.quality import assess_quality
 from fitloom.llm.repeated_passages import remove_repeats
 from fitloom.llm.token_files import read_token_files, write_token_files
+from fitloom.llm.toxicity import fit_toxicity, score_toxicity
 from fitloom.sources.outputs import OutputFolder
 
 __all__ = [
     "benchmark_leaks",
+    "language_predictions",
+    "licence_findings",
     "near_duplicates",
+    "personal_data_spans",
     "quality_verdicts",
     "repeated_passage_removal",
     "source_mixture",
     "token_export",
+    "toxicity_scores",
 ]
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
@@ -53,6 +62,18 @@ def benchmark_leaks(spark: SparkSession, data_dir: str, window: int = 10) -> Dat
     )
 
 
+def licence_findings(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Find the licence notices in each document, and name the most restrictive one."""
+    return scan_licences(read_corpus_table(spark, data_dir), threshold=threshold).select(
+        "doc_id",
+        "licence",
+        "category",
+        "dice",
+        F.size("matches").cast("bigint").alias("n_matches"),
+        F.concat_ws(",", _spelt_spans("matches", "licence")).alias("matches"),
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2, threshold: float = 0.8) -> DataFrame:
     """Give each document the lowest id among its near-duplicates, and mark the one of each class to keep."""
     return near_duplicate_classes(read_corpus_table(spark, data_dir), Similarity(shingle_words, threshold))
@@ -74,6 +95,23 @@ def source_mixture(
     return mixed.select("document.doc_id", *levels, "epoch", "n_tokens", "draw")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locate personal data in each document, as ``kind:start:end``; count and digest the validated identifiers.
+
+    The tagger learns from excerpts of the corpus that are labelled by patterns.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    found = find_personal_data(docs, train_tagger(label_by_patterns(docs)))
+    kinds = F.col("pattern_spans.kind")
+    return found.select(
+        "doc_id",
+        *((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in VALIDATED),
+        _digest(_spelt_spans("pattern_spans", "kind"), ",").alias("base_sha256"),
+        F.concat_ws(",", _spelt_spans("spans", "kind")).alias("spans"),
+        (F.size("spans") - F.size(kinds)).cast("bigint").alias("n_tagged"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each text, and reject short and repetitive ones and the outliers of their language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
@@ -81,6 +119,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each document's language with a model that has not seen the held-out third of the ids."""
+    docs = read_corpus_table(spark, data_dir)
+    predictions = identify_languages(docs, fit_languages(docs.where(~held_out())))
+    return predictions.select("doc_id", held_out(), "lang_pred", "score", "rejected")
+
+
 def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write ``docs`` to ``<output_dir>/tokens`` and describe each document as it reads back from there.
 
@@ -103,5 +148,17 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str, window: int = 2
     return cleaned.select("doc_id", "n_words", "n_removed", _digest(words_of(F.col("text")), " ").alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Score each document's toxicity with a model that has not seen the labels of the held-out third of the ids."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out(), "score", predicted, "n_hits", "n_misspelt", "n_cited")
+
+
+def _spelt_spans(spans: str, label: str) -> Column:
+    return F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
+
+
 def _digest(strings: Column, separator: str) -> Column:
     return F.sha2(F.concat_ws(separator, strings), 256)
