@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.functions.columns import as_column
 from fitloom.llm.batches import Columns, chunks, map_columns
-from fitloom.llm.corpus import doc_id, store, whole_row, whole_text
+from fitloom.llm.corpus import doc_id, store, whole_text
 from fitloom.llm.suffix_automaton import SuffixAutomaton
 from fitloom.llm.words import LOWER_CASE, NOT_ALPHANUMERIC, Words, replace_spans, true_runs
 
@@ -69,9 +69,11 @@ def decontaminate(
     ``n_chars``, if present, follows a changed text. Rows without a leak, null and empty texts and
     repeated rows among them, come back unchanged with all their columns.
     """
-    rows = docs.select(whole_row(docs.withColumn("text", F.col("text").isNotNull())), whole_text())
+    # The text travels beside the other columns, among which only a mark says whether it was null.
+    others = [(F.isnotnull(name) if name == "text" else as_column(name)).alias(name) for name in docs.columns]
+    rows = docs.select(F.struct(*others).alias("document"), whole_text())
     kept = _scan(rows, benchmark, limits, cut=True).where(F.col("n_hit") <= max_coverage * F.col("n_words"))
-    document = as_column("document")
+    document = F.col("document")
     changed = {
         "text": F.when(document["text"], F.col("text")),
         "n_chars": F.when(F.col("n_hit") > 0, F.length("text")).otherwise(document["n_chars"]),

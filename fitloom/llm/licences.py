@@ -101,13 +101,15 @@ class TemplateIndex:
         """The best passage from each run of the template's bigrams. Starting inside a run never scores higher."""
         size, shared = self.sizes[number], np.isin(bigrams, self.sets[number])
         longest = int(size * (2 - self.threshold) / self.threshold)
-        for start in true_runs(shared)[0].tolist():
-            # Repeated bigrams do not add to a passage's size, so allow for as many again.
-            reach = slice(start, start + 2 * longest)
-            new = previous[reach] < start
-            dice = 2 * np.cumsum(new & shared[reach]) / (np.cumsum(new) + size)
+        starts, ends = true_runs(shared)
+        for start in starts.tolist():
+            # Repeated bigrams do not add to a passage's size, so it may reach further.
+            new = previous[start : start + longest] < start
+            while new.sum() <= longest and start + len(new) < len(bigrams):
+                new = previous[start : start + 2 * len(new)] < start
+            dice = 2 * np.cumsum(new & shared[start : start + len(new)]) / (np.cumsum(new) + size)
             if dice[last := dice.argmax()] >= self.threshold:
-                yield start, start + last + 2, float(dice[last]), number
+                yield start, ends[np.searchsorted(ends, start + last, "right")] + 1, float(dice[last]), number
 
     def _best_disjoint(self, passages: list[tuple[int, int, float, int]]) -> list[tuple[int, int, float, int]]:
         chosen: list[tuple[int, int, float, int]] = []
