@@ -38,7 +38,7 @@ def run_job(
 
 
 def parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
-    """One subcommand per job, described by its docstring, with an option for each numeric parameter."""
+    """One subcommand per job, described by its docstring, with an option for each number or text parameter."""
     top = argparse.ArgumentParser(prog="fitloom", description="Run one job over a folder of Parquet tables.")
     commands = top.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(jobs(packages).items()):
@@ -49,7 +49,7 @@ def parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentPa
         command.add_argument("--output", dest="output_dir", required=True, help="folder to write to, or to resume in")
         command.add_argument("--master", help="Spark master URL, unless spark-submit sets one")
         for setting in inspect.signature(job).parameters.values():
-            if kind := {"int": int, "float": float}.get(setting.annotation):
+            if kind := setting.name != "data_dir" and {"int": int, "float": float, "str": str}.get(setting.annotation):
                 flag = "--" + setting.name.replace("_", "-")
                 command.add_argument(flag, type=kind, default=setting.default, help="default: %(default)s")
         command.set_defaults(job=job)

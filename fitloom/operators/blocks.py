@@ -19,7 +19,7 @@ from typing import Any, Self
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -100,33 +100,22 @@ def by_rank(batches: Iterable[pa.RecordBatch]) -> list[Parcel]:
     return sorted(open_parcels(batches), key=lambda parcel: parcel[1])
 
 
-def regroup(
-    parcels: DataFrame, function: Callable[[list[Parcel]], Iterable[Parcel]], lane: Column | None = None
-) -> DataFrame:
-    """Give ``function`` each key's parcels in rank order. A ``lane`` splits a key into smaller groups."""
-
-    def apply(table: pa.Table) -> pa.Table:
-        return pack_parcels(function(by_rank(table.to_batches())))
-
-    return map_groups(parcels.withColumn("lane", F.lit(0) if lane is None else lane), ["key", "lane"], apply, PARCELS)
-
-
 def fan_in(parcel_bytes: int) -> int:
     """How many parcels of this size may meet in one place."""
     return max(2, min(MAX_FAN_IN, MERGE_BYTES // max(parcel_bytes, 1)))
 
 
-def merge_tree(
-    parcels: DataFrame, ranks: int, width: int, merge: Callable[[list], Any], left: int = MAX_FAN_IN
-) -> DataFrame:
-    """Merge each key's parcels, ranked below ``ranks``, ``width`` at a time until that many or ``left`` remain."""
+def merge_tree(parcels: DataFrame, ranks: int, width: int, left: int) -> DataFrame:
+    """Add up each key's parcels, ranked below ``ranks``, ``width`` at a time until that many or ``left`` remain."""
 
-    def merge_lane(group: list[Parcel]) -> list[Parcel]:
+    def merge_lane(table: pa.Table) -> pa.Table:
+        group = by_rank(table.to_batches())
         key, rank, _ = group[0]
-        return [(key, rank // width, merge([value for _, _, value in group]))]
+        return pack_parcels([(key, rank // width, total(value for _, _, value in group))])
 
     while ranks > max(1, min(width, left)):
-        parcels = regroup(parcels, merge_lane, F.expr(f"rank div {width}"))
+        lanes = parcels.withColumn("lane", F.expr(f"rank div {width}"))
+        parcels = map_groups(lanes, ["key", "lane"], merge_lane, PARCELS)
         ranks = math.ceil(ranks / width)
     return parcels
 
@@ -152,7 +141,7 @@ def sum_over_tasks(
 
     partitions = frame.rdd.getNumPartitions() if partitions is None else partitions
     width, left = fan_in(min(result_bytes, piece_bytes)), MERGE_BYTES // max(result_bytes, 1)
-    partials = merge_tree(map_batches(frame, run, PARCELS), partitions, width, total, left)
+    partials = merge_tree(map_batches(frame, run, PARCELS), partitions, width, left)
     if result_bytes <= _ARROW_RESULT_BYTES:
         summed = total(pickle.loads(row.payload) for row in sorted(partials.collect(), key=lambda row: row.rank))
     else:
@@ -187,12 +176,6 @@ def _put_back(value: Any, pieces: dict[str, Any]) -> Any:
     return [_put_back(part, pieces) for part in value] if isinstance(value, list) else value
 
 
-def sum_parcels(parcels: DataFrame, result_bytes: int = 0) -> Any:
-    """The sum of the values of all parcels."""
-    stored = checkpoint(parcels)
-    return sum_over_tasks(stored, lambda batches: total(value for *_, value in open_parcels(batches)), result_bytes)
-
-
 def total(partials: Iterable[Any]) -> Any:
     """The sum of any number of partial results; None if there are none."""
     return reduce(add_up, partials, None)
@@ -227,7 +210,7 @@ class Blocks:
 
     def aggregate_tasks(self, task: Callable[[Iterator, Any], Any], state: Any = None, result_bytes: int = 0) -> Any:
         """One pass: the sum of ``task(blocks, state)`` over all partitions."""
-        size = _pickled_bytes(state)
+        size = pickled_bytes(state)
         if size > MAX_STATE_BYTES:
             raise ValueError(f"a model of {size} bytes is too large to send to every task")
 
@@ -247,11 +230,12 @@ class Blocks:
             broadcast.destroy()
 
     def numbered(self) -> DataFrame:
-        """The parcels, each under a key of its own and with rank -1."""
-        return self.parcels.selectExpr(f"rank * {self.partitions} + key AS key", "-1L AS rank", "payload")
+        """The parcels, each under a key of its own."""
+        return self.parcels.withColumn("key", F.col("rank") * self.partitions + F.col("key"))
 
 
-def _pickled_bytes(value: Any) -> int:
+def pickled_bytes(value: Any) -> int:
+    """The size of a value when it is sent between tasks, found without copying its arrays."""
     arrays: list[pickle.PickleBuffer] = []
     rest = pickle.dumps(value, pickle.HIGHEST_PROTOCOL, buffer_callback=arrays.append)
     return len(rest) + sum(array.raw().nbytes for array in arrays)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Collection, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import replace
+from threading import Lock
 from typing import Any, Self
 
 import numpy as np
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import Blocks, map_batches, open_parcels
 from fitloom.operators.hashing import summed_hash
-from fitloom.operators.learning.routing import Routes
 from fitloom.operators.learning.rows import Kernel, RowBlock, Scorer, row_blocks, sweep_blocks
-from fitloom.operators.learning.slots import HeldSlots, ShardedSlots, SlotArray, slot_array
+from fitloom.operators.learning.slot_join import SlotJoin
+from fitloom.operators.learning.slots import Slots, SlotTable
 
 PARTITION_ROWS = 1_000_000
-MIN_PARTITION_ROWS = 500
+MIN_PARTITION_ROWS = 1_024
 
 
 class Design:
@@ -46,12 +47,15 @@ class Design:
         self.blocks = Blocks(columns.repartition(partitions, "id").sortWithinPartitions("split", "id"), row_blocks)
         found = self.blocks.aggregate(lambda block, _: {block.split: dict(Counter(block.labels.tolist()))})
         self.label_counts: dict[str, dict[int, int]] = found or {}
-        self._routes: dict[int, Routes] = {}
+        self._join: SlotJoin | None = None
+        self._join_lock = Lock()
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
+        if self._join is not None:
+            self._join.release()
         self.blocks.__exit__(*error)
 
     def size(self, split: str) -> int:
@@ -71,18 +75,14 @@ class Design:
 
         return sorted(self.blocks.aggregate(kernel).items())
 
-    def new_weights(self, row_bytes: int, fill: Callable, extra_slots: int = 0) -> SlotArray:
-        """An array with a row per feature, and some rows after those that no block uses."""
-        return slot_array(self.spark, self.width + extra_slots, row_bytes, fill)
-
-    def column_squares(self, splits: Collection[str], like: SlotArray) -> SlotArray:
-        """Each feature's sum of squares, repeated across the columns of an array shaped ``like``."""
+    def with_squares(self, slots: Slots, splits: Collection[str]) -> Slots:
+        """Add ``squares``: each feature's sum of squares, repeated across the columns of ``weights``."""
 
         def kernel(block: RowBlock, weights: np.ndarray, _: None) -> tuple[np.ndarray, None]:
             squared = replace(block, dense=np.square(block.dense, dtype=float))
             return squared.add_transposed(np.ones((len(block), weights.shape[1])), np.zeros(weights.shape)), None
 
-        return self.sweep(kernel, like, None, splits)[0]
+        return self.sweep(kernel, slots, None, splits, into="squares")[0]
 
     def gram(self, slots: np.ndarray, splits: Collection[str]) -> np.ndarray:
         """The summed products of every two of a few features and a constant."""
@@ -93,16 +93,21 @@ class Design:
 
         return self.blocks.aggregate(kernel, result_bytes=8 * len(slots) ** 2)
 
-    def sweep(self, kernel: Kernel, weights: SlotArray, state: Any, splits: Collection[str]) -> tuple[SlotArray, Any]:
-        """One pass over the blocks of some splits, summing the kernel's per-slot results and its totals."""
-        if isinstance(weights, ShardedSlots):
-            return self._routes_for(weights).sweep(kernel, weights, state, splits)
+    def sweep(
+        self, kernel: Kernel, slots: Slots, state: Any, splits: Collection[str], into: str | None = None
+    ) -> tuple[Slots, Any]:
+        """One pass of the array ``weights`` over the blocks of some splits.
+
+        Returns ``slots`` with the sum of the kernel's per-slot results as the array ``into``, and its summed totals.
+        """
+        if isinstance(slots, SlotTable):
+            return self._slot_join().sweep(kernel, slots, state, splits, into)
         per_slot, totals = self.blocks.aggregate_tasks(
-            lambda found, sent: sweep_blocks(found, kernel, *sent, splits), (weights.values, state)
+            lambda found, sent: sweep_blocks(found, kernel, *sent, splits), (slots["weights"], state)
         )
-        return HeldSlots(per_slot), totals
+        return slots.assign(lambda **_: {into: per_slot} if into else {}), totals
 
-    def score(self, scorer: Scorer, weights: SlotArray, schema: str) -> DataFrame:
+    def score(self, scorer: Scorer, slots: Slots, schema: str) -> DataFrame:
         """Every row's key, ``split`` and ``label``, with the columns of ``schema`` from the scorer."""
         key, schema = self.key, f"{self.key} bigint, split string, label int, {schema}"
 
@@ -110,44 +115,17 @@ class Design:
             known = {key: block.ids, "split": pa.repeat(block.split, len(block)), "label": block.labels}
             return pa.record_batch(known | scorer(block, own_weights))
 
-        if isinstance(weights, ShardedSlots):
-            return self._routes_for(weights).score(scored, weights, schema)
+        if isinstance(slots, SlotTable):
+            return self._slot_join().apply(scored, slots, schema)
 
-        shared = self.spark.sparkContext.broadcast(weights.values)
+        shared = self.spark.sparkContext.broadcast(slots["weights"])
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (scored(block, shared.value[block.slots]) for *_, block in open_parcels(batches))
 
         return map_batches(self.blocks.parcels, score_blocks, schema)
 
-    def _routes_for(self, weights: ShardedSlots) -> Routes:
-        if weights.shard_slots not in self._routes:
-            self._routes[weights.shard_slots] = Routes(self.blocks, weights.shard_slots)
-        return self._routes[weights.shard_slots]
-
-
-@dataclass(frozen=True)
-class ResidentDesign:
-    """The blocks of a small design inside one task, where a pass costs no Spark job."""
-
-    blocks: list[RowBlock]
-    width: int
-
-    @staticmethod
-    def of(found: list[RowBlock], width: int) -> ResidentDesign:
-        """Join the blocks of each split into one dense block."""
-        joined, slots = [], np.arange(width)
-        for split in sorted({block.split for block in found}):
-            parts = [(b.ids, b.labels, b.columns(slots).astype(np.float32)) for b in found if b.split == split]
-            ids, labels, dense = map(np.concatenate, zip(*parts))
-            joined.append(RowBlock(split, ids, labels, dense, np.empty((len(ids), 0), np.int32), slots))
-        return ResidentDesign(joined, width)
-
-    def new_weights(self, row_bytes: int, fill: Callable, extra_slots: int = 0) -> HeldSlots:
-        """See :meth:`Design.new_weights`."""
-        return HeldSlots(fill(np.arange(self.width + extra_slots)))
-
-    def sweep(self, kernel: Kernel, weights: HeldSlots, state: Any, splits: Collection[str]) -> tuple[HeldSlots, Any]:
-        """See :meth:`Design.sweep`."""
-        per_slot, totals = sweep_blocks(self.blocks, kernel, weights.values, state, splits)
-        return HeldSlots(per_slot), totals
+    def _slot_join(self) -> SlotJoin:
+        with self._join_lock:
+            self._join = self._join or SlotJoin(self.blocks)
+            return self._join

@@ -1,32 +1,35 @@
 """Penalised linear classifiers: logistic regression and the squared-hinge support vector machine.
 
 A model minimises its penalty plus ``c`` times the summed loss, with an unpenalised intercept. Any
-number of models share each pass over the rows. Narrow matrices are solved by Newton's method, which
-needs about ten passes even for unscaled features; wide ones by L-BFGS.
+number of models share each pass over the rows. The caller names the solver, and with it what an
+iteration is: ``newton`` needs about ten even for unscaled features, but a matrix of the squared
+width in each; ``lbfgs`` needs a few dozen and takes any width.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.blocks import arrays_of
 from fitloom.operators.learning import solvers
 from fitloom.operators.learning.design import Design
-from fitloom.operators.learning.projection import AnyDesign
 from fitloom.operators.learning.rows import RowBlock
-from fitloom.operators.learning.slots import HeldSlots, SlotArray, heaviest_slots
+from fitloom.operators.learning.slots import Arrays, HeldSlots, Slots, heaviest_slots, new_slots
+from fitloom.operators.learning.solvers import Path
 from fitloom.operators.splits import TRAIN
 
 log = logging.getLogger(__name__)
 
-NEWTON_WIDTH = 256
-# L-BFGS keeps some thirty arrays like the weights, so these are sharded at a quarter of the usual size.
+# L-BFGS is given the exact curvature among this many of the heaviest features.
+HEAD_SLOTS = 256
+MAX_HESSIAN_BYTES = 512 << 20
+# L-BFGS keeps some thirty arrays like the weights, so these become a table at a quarter of the usual size.
 BYTES_PER_WEIGHT = 4 * 8
 
 # A loss maps margins to its values and its first and second derivatives.
@@ -61,28 +64,37 @@ class LinearSetting:
 
 @dataclass(frozen=True)
 class LinearModels:
-    """Fitted models side by side: a column of ``weights`` and one of the ``intercepts`` for each."""
+    """Fitted models side by side: a column of the array ``weights`` for each, with its intercept in the last slot."""
 
     settings: Sequence[LinearSetting]
-    weights: SlotArray
+    slots: Slots
     intercepts: np.ndarray
 
-    def margins(self, design: AnyDesign) -> DataFrame:
+    @staticmethod
+    def of(settings: Sequence[LinearSetting], slots: Slots, width: int) -> LinearModels:
+        """Models of ``width`` features with these weights."""
+        return LinearModels(settings, slots, slots.total(lambda slot, weights: weights[slot == width].sum(axis=0)))
+
+    @staticmethod
+    def load(settings: Sequence[LinearSetting], saved: DataFrame, width: int) -> LinearModels:
+        """The models whose ``slots`` were saved as a table."""
+        return LinearModels.of(settings, _zero_weights(saved.sparkSession, width, len(settings)).from_frame(saved), width)
+
+    def margins(self, design: Design) -> DataFrame:
         """Every row's key, ``split``, ``label`` and ``margins``, one per model; positive means "yes"."""
         intercepts = self.intercepts
 
         def scorer(block: RowBlock, weights: np.ndarray) -> dict:
             return {"margins": arrays_of(block.times(weights) + intercepts)}
 
-        return design.score(scorer, self.weights, "margins array<double>")
+        return design.score(scorer, self.slots, "margins array<double>")
 
     def named_weights(self, names: DataFrame, model: int = 0) -> DataFrame:
         """One model's ``weight`` for every ``feature`` of ``names (slot, feature)``, and its intercept."""
-        weights = self.weights.map(lambda values: values[:, model]).by_slot(names.sparkSession)
-        named = weights.join(names, "slot", "left")
-        return named.selectExpr("coalesce(feature, 'intercept') AS feature", "value AS weight")
+        named = self.slots.to_frame(names.sparkSession).join(names, "slot", "left")
+        return named.selectExpr("coalesce(feature, 'intercept') AS feature", f"weights[{model}] AS weight")
 
-    def accuracies(self, design: AnyDesign, splits: Collection[str]) -> dict[str, list[float | None]]:
+    def accuracies(self, design: Design, splits: Collection[str]) -> dict[str, list[float | None]]:
         """Per split, each model's share of correct predictions; None for a split without rows."""
         intercepts, positives = self.intercepts, np.array([setting.positive for setting in self.settings])
 
@@ -90,14 +102,15 @@ class LinearModels:
             correct = (block.times(weights) + intercepts > 0) == (block.labels[:, None] == positives)
             return None, {block.split: correct.sum(axis=0)}
 
-        correct = design.sweep(kernel, self.weights, None, splits)[1] or {}
+        correct = design.sweep(kernel, self.slots, None, splits)[1] or {}
         missing = [None] * len(positives)
         return {s: (correct[s] / design.size(s)).tolist() if s in correct else missing for s in splits}
 
 
 def fit_linear(
-    design: AnyDesign,
+    design: Design,
     settings: Sequence[LinearSetting],
+    solver: str,
     loss: Loss = logistic_loss,
     penalty: str = "l2",
     splits: Collection[str] = (TRAIN,),
@@ -106,39 +119,47 @@ def fit_linear(
 
     Settings that differ only in their iteration cap are stops along the same path, which is walked once.
     """
-    if penalty not in ("l1", "l2"):
-        raise ValueError(f"the penalty must be 'l1' or 'l2', not {penalty!r}")
+    if penalty not in ("l1", "l2") or solver not in ("newton", "lbfgs"):
+        raise ValueError(f"the penalty must be l1 or l2, and the solver newton or lbfgs, not {penalty} and {solver}")
     problems = list(dict.fromkeys((setting.c, setting.positive) for setting in settings))
     columns = [problems.index((setting.c, setting.positive)) for setting in settings]
     caps = np.array([setting.max_iter for setting in settings])
     costs, positives = map(np.array, zip(*problems))
 
-    narrow = isinstance(design, Design) and design.width <= NEWTON_WIDTH
-    path = (_newton_path if narrow else _lbfgs_path)(design, loss, penalty == "l1", costs, positives, splits)
-    kept = None
-    for iteration, weights in enumerate(islice(path, caps.max()), start=1):
-        going = caps >= iteration
-        if kept is None:
-            kept = weights.map(lambda new: new[:, columns])
-        else:
-            kept = weights.map(lambda new, old, going=going: np.where(going, new[:, columns], old), kept)
-    log.info("fitted %d linear models in %d of at most %d iterations", len(settings), iteration, caps.max())
-    return LinearModels(settings, kept, _intercepts(kept, _penalised(kept, design.width)))
+    path = (_newton_path if solver == "newton" else _lbfgs_path)(design, loss, penalty == "l1", costs, positives, splits)
+    state = None
+    for iteration in range(1, caps.max() + 1):
+        try:
+            state = path.send(state).assign(partial(_keep, columns, caps >= iteration))
+        except StopIteration:
+            log.info("%d linear models converged in %d iterations", len(settings), iteration - 1)
+            break
+    else:
+        log.info("%d linear models ended at their cap of %d iterations", len(settings), caps.max())
+    fitted = state.assign(lambda kept, **_: {"weights": kept}).select("weights").stored()
+    return LinearModels.of(settings, fitted, design.width)
+
 
+def quickest_solver(width: int) -> str:
+    """A solver for fits that run until they converge, where both give the same model."""
+    return "newton" if width <= HEAD_SLOTS else "lbfgs"
 
-def _penalised(weights: SlotArray, width: int) -> SlotArray:
-    """1 for the features, and 0 for the intercept, which is kept in the slot after them."""
-    return weights.like(lambda slots: (slots < width).astype(float)[:, None])
 
+def _keep(columns: list[int], going: np.ndarray, best: np.ndarray, kept: np.ndarray = 0.0, **_: np.ndarray) -> Arrays:
+    return {"kept": np.where(going, best[:, columns], kept)}
 
-def _intercepts(weights: SlotArray, penalised: SlotArray) -> np.ndarray:
-    return weights.total(lambda values, mask: (values * (1 - mask)).sum(axis=0), penalised)
+
+def _zero_weights(spark: SparkSession, width: int, count: int) -> Slots:
+    slots = new_slots(spark, width + 1, BYTES_PER_WEIGHT * count)
+    return slots.assign(lambda slot: {"weights": np.zeros((len(slot), count))})
 
 
 def _newton_path(
     design: Design, loss: Loss, lasso: bool, costs: np.ndarray, positives: np.ndarray, splits: Collection[str]
-) -> Iterator[SlotArray]:
+) -> Path:
     size = design.width + 1
+    if 8 * size * size * len(costs) > MAX_HESSIAN_BYTES:
+        raise ValueError(f"{design.width} features are too many for Newton's method; choose the solver lbfgs")
 
     def kernel(block: RowBlock, weights: dict[int, np.ndarray]) -> dict | None:
         if block.split not in splits:
@@ -154,57 +175,38 @@ def _newton_path(
     def evaluate(weights: dict[int, np.ndarray]) -> dict:
         return design.blocks.aggregate(kernel, weights, result_bytes=8 * size * size * len(weights))
 
-    return map(HeldSlots, solvers.newton(evaluate, size, len(costs), lasso))
+    state = HeldSlots.of(size)
+    for best in solvers.newton(evaluate, size, len(costs), lasso):
+        state = yield HeldSlots(state.arrays | {"best": best})
 
 
 def _lbfgs_path(
-    design: AnyDesign, loss: Loss, lasso: bool, costs: np.ndarray, positives: np.ndarray, splits: Collection[str]
-) -> Iterator[SlotArray]:
-    count = len(costs)
-    zeros = design.new_weights(BYTES_PER_WEIGHT * count, lambda slots: np.zeros((len(slots), count)), extra_slots=1)
-    penalised = _penalised(zeros, design.width)
-
-    def kernel(block: RowBlock, weights: np.ndarray, intercepts: np.ndarray) -> tuple:
-        signs = np.where(block.labels[:, None] == positives, 1.0, -1.0)
-        values, slopes, _ = loss(signs * (block.times(weights) + intercepts))
-        pulls = costs * signs * slopes
-        return block.add_transposed(pulls, np.zeros_like(weights)), (costs * values.sum(axis=0), pulls.sum(axis=0))
-
-    def evaluate(weights: SlotArray) -> tuple[np.ndarray, SlotArray]:
-        gradient, (values, pull) = design.sweep(kernel, weights, _intercepts(weights, penalised), splits)
-        return values, gradient.map(lambda own, mask: own + (1 - mask) * pull, penalised)
-
-    bend = costs * loss(np.zeros(1))[2]
-    precondition = _preconditioner(design, splits, zeros, bend, 0 if lasso else NEWTON_WIDTH)
-    return solvers.lbfgs(evaluate, precondition, zeros, penalised, lasso)
-
-
-def _preconditioner(
-    design: AnyDesign, splits: Collection[str], like: SlotArray, bend: np.ndarray, head_size: int
-) -> Callable[[SlotArray], SlotArray]:
-    """The inverse Hessian at zero: exact among the heaviest features and the intercept, diagonal elsewhere.
+    design: Design, loss: Loss, lasso: bool, costs: np.ndarray, positives: np.ndarray, splits: Collection[str]
+) -> Path:
+    """The inverse Hessian is guessed as that at zero: exact among the heaviest features and the intercept.
 
     Frequent indicators nearly add up to each other and to the intercept. Left to a diagonal, that
-    costs more iterations the more rows there are.
+    would cost more iterations the more rows there are.
     """
-    squares, numbers = design.column_squares(splits, like), like.like(lambda slots: slots)
-    head = np.append(np.sort(heaviest_slots(squares, head_size, design.width)), design.width)
+    width, bend = design.width, costs * loss(np.zeros(1))[2]
+    state = design.with_squares(_zero_weights(design.spark, width, len(costs)), splits)
+    head = np.append(np.sort(heaviest_slots(state, "squares", 0 if lasso else HEAD_SLOTS, width)), width)
     gram = design.gram(head[:-1], splits)
     inverses = np.array([solvers.symmetric_inverse(own * gram + np.eye(len(head))) for own in bend])
 
-    def gather(values: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        held, found = (head >= slots[0]) & (head <= slots[-1]), np.zeros((len(head), len(bend)))
-        found[held] = values[head[held] - slots[0]]
-        return found
-
-    def precondition(array: SlotArray) -> SlotArray:
-        solved = np.einsum("kij,jk->ik", inverses, array.total(gather, numbers))
+    def describe(slot: np.ndarray, squares: np.ndarray, **_: np.ndarray) -> Arrays:
+        outside = ~np.isin(slot, head)[:, None]
+        return {"diagonal": outside / (1 + bend * squares), "penalised": (slot < width).astype(float)[:, None]}
 
-        def scatter(values: np.ndarray, own_squares: np.ndarray, slots: np.ndarray) -> np.ndarray:
-            held, scaled = (head >= slots[0]) & (head <= slots[-1]), values / (1 + bend * own_squares)
-            scaled[head[held] - slots[0]] = solved[held]
-            return scaled
+    def kernel(block: RowBlock, weights: np.ndarray, intercepts: np.ndarray) -> tuple:
+        signs = np.where(block.labels[:, None] == positives, 1.0, -1.0)
+        values, slopes, _ = loss(signs * (block.times(weights) + intercepts))
+        pulls = costs * signs * slopes
+        return block.add_transposed(pulls, np.zeros_like(weights)), (costs * values.sum(axis=0), pulls.sum(axis=0))
 
-        return array.map(scatter, squares, numbers)
+    def evaluate(at: Slots, intercepts: np.ndarray) -> tuple[Slots, np.ndarray]:
+        found, (values, pull) = design.sweep(kernel, at, intercepts, splits, into="gradient")
+        return found.assign(lambda gradient, penalised, **_: {"gradient": gradient + (1 - penalised) * pull}), values
 
-    return precondition
+    start = state.assign(describe).select("weights", "diagonal", "penalised")
+    return solvers.lbfgs(evaluate, start, solvers.Preconditioner(head, inverses), lasso)

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from fitloom.operators.blocks import add_up, matrix_of
 
 _FEW_COLUMNS = 16
+_BLOCK_VALUES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -90,13 +91,15 @@ Scorer = Callable[[RowBlock, np.ndarray], dict[str, np.ndarray]]
 
 
 def row_blocks(batch: pa.RecordBatch) -> Iterator[RowBlock]:
-    """One block per split of a batch of ``(id, label, split, features, slots)``."""
+    """Blocks of one split each, and of bounded size, from a batch of ``(id, label, split, features, slots)``."""
+    step = max(1, _BLOCK_VALUES // (1 + len(batch["features"][0])))
     for split in batch["split"].unique():
-        part = batch.filter(pc.equal(batch["split"], split))
-        dense, indicators = matrix_of(part["features"], None), matrix_of(part["slots"], np.int64)
-        slots = np.union1d(np.arange(dense.shape[1]), indicators[indicators >= 0])
-        codes = np.where(indicators >= 0, np.searchsorted(slots, indicators), -1).astype(np.int32)
-        yield RowBlock(split.as_py(), part["id"].to_numpy(), part["label"].to_numpy(), dense, codes, slots)
+        rows = batch.filter(pc.equal(batch["split"], split))
+        for part in (rows.slice(start, step) for start in range(0, len(rows), step)):
+            dense, indicators = matrix_of(part["features"], None), matrix_of(part["slots"], np.int64)
+            slots = np.union1d(np.arange(dense.shape[1]), indicators[indicators >= 0])
+            codes = np.where(indicators >= 0, np.searchsorted(slots, indicators), -1).astype(np.int32)
+            yield RowBlock(split.as_py(), part["id"].to_numpy(), part["label"].to_numpy(), dense, codes, slots)
 
 
 def sweep_blocks(

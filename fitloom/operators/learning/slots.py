@@ -1,16 +1,17 @@
-"""Arrays with one row per feature slot: weights, gradients, singular vectors.
+"""Named arrays with one row per feature slot: weights, gradients, optimiser state, singular vectors.
 
-With one-hot ids the number of slots grows with the data. An array within ``BROADCAST_BYTES`` is held
-by the application and broadcast for each pass. A larger one stays on the cluster, cut into shards of
-consecutive slots. Both kinds have the same methods, so a fit is written once for either.
+With one-hot ids the number of slots grows with the data. Arrays within ``BROADCAST_BYTES`` are held by
+the application and broadcast for each pass. Larger ones are the array columns of one table keyed by
+``slot``. Both kinds have the same methods, so a fit is written once for either. Its functions get the
+arrays of any subset of the slots, with their numbers under ``slot``, as keyword arguments.
 """
 
 from __future__ import annotations
 
-import io
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -18,128 +19,141 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators import blocks
-from fitloom.operators.blocks import PARCELS, map_batches, open_parcels, pack_parcels
-from fitloom.operators.reshape import tagged_union
+from fitloom.operators.blocks import arrays_of, map_batches, matrix_of
 from fitloom.storage import checkpoint
 
 BROADCAST_BYTES = 96 << 20
-SHARD_BYTES = 8 << 20
+PARTITION_BYTES = 32 << 20
+
+Arrays = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
 class HeldSlots:
-    """The whole array, in memory."""
+    """All arrays, in memory."""
 
-    values: np.ndarray
+    arrays: Arrays
+
+    def __getitem__(self, name: str) -> np.ndarray:
+        return self.arrays[name]
+
+    @staticmethod
+    def of(width: int) -> HeldSlots:
+        """That many slots, without arrays yet."""
+        return HeldSlots({"slot": np.arange(width)})
 
-    def map(self, function: Callable[..., np.ndarray], *others: HeldSlots) -> HeldSlots:
-        """A new array from ``function`` of the same slots of this array and the others."""
-        return HeldSlots(self.total(function, *others))
+    def assign(self, function: Callable[..., Arrays]) -> HeldSlots:
+        """Add or replace the arrays that ``function`` returns."""
+        return HeldSlots(self.arrays | function(**self.arrays))
 
-    def total(self, function: Callable[..., Any], *others: HeldSlots) -> Any:
-        """The sum, over all shards, of a small result of the same slots of this array and the others."""
-        return function(self.values, *(other.values for other in others))
+    def select(self, *names: str) -> HeldSlots:
+        """Only these arrays."""
+        return HeldSlots({name: self.arrays[name] for name in ("slot", *names)})
 
-    def like(self, fill: Callable[[np.ndarray], np.ndarray]) -> HeldSlots:
-        """An array that is cut like this one, with the rows that ``fill`` gives for some slot numbers."""
-        return HeldSlots(fill(np.arange(len(self.values))))
+    def total(self, function: Callable[..., Any]) -> Any:
+        """The sum of a model-sized result over all slots."""
+        return function(**self.arrays)
 
-    def by_slot(self, spark: SparkSession) -> DataFrame:
-        """An array of one number per slot as a table ``(slot, value)``."""
-        return spark.createDataFrame(pa.table({"slot": np.arange(len(self.values)), "value": self.values}))
+    def stored(self) -> HeldSlots:
+        """The same arrays, computed once for many uses."""
+        return self
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The array as a table ``(shard, array)`` of NumPy files, for saving."""
-        return spark.createDataFrame(pa.table({"shard": [0], "array": [_to_bytes(self.values)]}))
+        """A table of ``slot`` and an array column per name."""
+        return spark.createDataFrame(pa.table(_as_batch(self.arrays)))
 
     def from_frame(self, saved: DataFrame) -> HeldSlots:
-        """The saved form of an array of this shape."""
-        values = _from_bytes(saved.select("array").first()[0])
-        if values.shape != self.values.shape:
-            raise ValueError(f"the saved array has shape {values.shape}, not {self.values.shape}")
-        return HeldSlots(values)
+        """Arrays of the same names and shapes from the table of :meth:`to_frame`."""
+        table = saved.select(*self.arrays).toArrow().sort_by("slot")
+        if len(table) != len(self["slot"]):
+            raise ValueError(f"the saved table has {len(table)} slots, not {len(self['slot'])}")
+        return HeldSlots(_as_arrays(table, self.arrays))
 
 
 @dataclass(frozen=True)
-class ShardedSlots:
-    """The array as one parcel per ``shard_slots`` consecutive slots, keyed by shard number."""
+class SlotTable:
+    """A table of arrays, and the row-wise ``steps`` still to be applied to it. See :class:`HeldSlots` for the methods.
 
-    parcels: DataFrame
-    width: int
-    shard_slots: int
+    Steps cost no Spark job: they run together wherever the table is next read. ``layout`` and ``result``
+    are the arrays before and after them for no slots at all, which gives their names, types and shapes.
+    """
 
-    def map(self, function: Callable[..., np.ndarray], *others: ShardedSlots) -> ShardedSlots:
-        """See :meth:`HeldSlots.map`."""
-        return self.with_parcels(self._zip(function, others))
+    frame: DataFrame
+    layout: Arrays
+    result: HeldSlots
+    steps: tuple[Callable[[HeldSlots], HeldSlots], ...] = ()
 
-    def total(self, function: Callable[..., Any], *others: ShardedSlots) -> Any:
-        """See :meth:`HeldSlots.total`."""
-        return blocks.sum_parcels(self._zip(function, others), 4 * SHARD_BYTES)
+    def assign(self, function: Callable[..., Arrays]) -> SlotTable:
+        return self._then(lambda held: held.assign(function))
 
-    def like(self, fill: Callable[[np.ndarray], np.ndarray]) -> ShardedSlots:
-        """See :meth:`HeldSlots.like`."""
-        return _fill_shards(self.parcels.sparkSession, self.width, self.shard_slots, fill)
+    def select(self, *names: str) -> SlotTable:
+        return self._then(lambda held: held.select(*names))
 
-    def by_slot(self, spark: SparkSession) -> DataFrame:
-        """See :meth:`HeldSlots.by_slot`."""
-        shard_slots = self.shard_slots
+    def total(self, function: Callable[..., Any]) -> Any:
+        read, size = self._reader(), blocks.pickled_bytes(self.result.total(function))
+        return blocks.sum_over_tasks(self.frame, lambda found: blocks.total(read(b).total(function) for b in found), size)
 
-        def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, _, values in open_parcels(batches):
-                yield pa.record_batch({"slot": shard * shard_slots + np.arange(len(values)), "value": values})
-
-        return map_batches(self.parcels, unfold, "slot bigint, value double")
+    def stored(self) -> SlotTable:
+        return self.from_frame(checkpoint(self.to_frame(self.frame.sparkSession)))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """See :meth:`HeldSlots.to_frame`."""
+        if not self.steps:
+            return self.frame
+        read = self._reader()
+
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_as_batch(read(batch).arrays) for batch in batches)
 
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard, _, values in open_parcels(batches):
-                yield pa.record_batch({"shard": [shard], "array": [_to_bytes(values)]})
+        return map_batches(self.frame, apply, ", ".join(f"{name} {self.type_of(name)}" for name in self.result.arrays))
 
-        return map_batches(self.parcels, encode, "shard bigint, array binary")
+    def from_frame(self, saved: DataFrame) -> SlotTable:
+        return SlotTable(saved.select(*self.result.arrays), self.result.arrays, self.result)
 
-    def from_frame(self, saved: DataFrame) -> ShardedSlots:
-        """See :meth:`HeldSlots.from_frame`."""
+    def type_of(self, name: str) -> str:
+        """The SQL type of an array's column."""
+        return "bigint" if name == "slot" else f"array<{'float' if self.result[name].itemsize == 4 else 'double'}>"
 
-        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                yield from pack_parcels([(row["shard"], 0, _from_bytes(row["array"]))]).to_batches()
+    def _then(self, step: Callable[[HeldSlots], HeldSlots]) -> SlotTable:
+        return replace(self, result=step(self.result), steps=(*self.steps, step))
 
-        return self.with_parcels(map_batches(saved, decode, PARCELS))
+    def _reader(self) -> Callable[[pa.RecordBatch], HeldSlots]:
+        layout, steps = self.layout, self.steps
 
-    def with_parcels(self, parcels: DataFrame) -> ShardedSlots:
-        """An array that is cut like this one, checkpointed so that iterations build up no lineage."""
-        return ShardedSlots(checkpoint(parcels), self.width, self.shard_slots)
+        def read(batch: pa.RecordBatch) -> HeldSlots:
+            held = HeldSlots(_as_arrays(batch, layout))
+            for step in steps:
+                held = step(held)
+            return held
 
-    def _zip(self, function: Callable, others: tuple[ShardedSlots, ...]) -> DataFrame:
-        ranked = tagged_union(dict(enumerate(array.parcels for array in (self, *others))), "rank")
-        return blocks.regroup(ranked, lambda group: [(group[0][0], 0, function(*(value for *_, value in group)))])
+        return read
 
 
-SlotArray = HeldSlots | ShardedSlots
+Slots = HeldSlots | SlotTable
 
 
-def slot_array(spark: SparkSession, width: int, row_bytes: int, fill: Callable[[np.ndarray], np.ndarray]) -> SlotArray:
-    """An array whose rows ``fill`` gives for some slot numbers: held if it is small, otherwise sharded."""
+def new_slots(spark: SparkSession, width: int, row_bytes: int) -> Slots:
+    """That many slots, without arrays yet: held if rows of this size are few enough, otherwise a table."""
     if width * row_bytes <= BROADCAST_BYTES:
-        return HeldSlots(fill(np.arange(width)))
-    return _fill_shards(spark, width, max(1, SHARD_BYTES // row_bytes), fill)
+        return HeldSlots.of(width)
+    numbers, nothing = spark.range(width, numPartitions=math.ceil(width * row_bytes / PARTITION_BYTES)), HeldSlots.of(0)
+    return SlotTable(numbers.toDF("slot"), nothing.arrays, nothing)
 
 
 def uniform_rows(slots: np.ndarray, columns: int, *seed: int) -> np.ndarray:
-    """Random rows in [-1, 1) for consecutive slots, the same however the slots are cut into shards."""
-    stream = np.random.PCG64(seed).advance(int(slots[0]) * columns)
-    return np.random.Generator(stream).random((len(slots), columns)) * 2 - 1
+    """Random rows between -1 and 1 that depend only on the seed and the slot."""
+    rows, starts = np.empty((len(slots), columns)), np.flatnonzero(np.diff(slots, prepend=-2) != 1)
+    for start, end in pairwise([*starts, len(slots)]):
+        np.random.Generator(np.random.PCG64(seed).advance(int(slots[start]) * columns)).random(out=rows[start:end])
+    return rows * 2 - 1
 
 
-def heaviest_slots(squares: SlotArray, count: int, width: int) -> np.ndarray:
-    """Of the slots below ``width``, the ``count`` with the largest values in the first column."""
+def heaviest_slots(slots: Slots, name: str, count: int, width: int) -> np.ndarray:
+    """Of the slots below ``width``, the ``count`` with the largest values in the first column of an array."""
 
-    def candidates(values: np.ndarray, slots: np.ndarray) -> _Heaviest:
-        return _Heaviest.of(count, values[slots < width, 0], slots[slots < width])
+    def candidates(slot: np.ndarray, **arrays: np.ndarray) -> _Heaviest:
+        return _Heaviest.of(count, arrays[name][slot < width, 0], slot[slot < width])
 
-    return squares.total(candidates, squares.like(lambda slots: slots)).slots
+    return slots.total(candidates).slots
 
 
 @dataclass(frozen=True)
@@ -159,21 +173,12 @@ class _Heaviest:
         return _Heaviest.of(self.count, np.append(self.values, other.values), np.append(self.slots, other.slots))
 
 
-def _fill_shards(spark: SparkSession, width: int, shard_slots: int, fill: Callable) -> ShardedSlots:
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            slots = np.arange(shard * shard_slots, min((shard + 1) * shard_slots, width))
-            yield from pack_parcels([(shard, 0, fill(slots))]).to_batches()
-
-    parcels = map_batches(spark.range(math.ceil(width / shard_slots)), build, PARCELS)
-    return ShardedSlots(checkpoint(parcels), width, shard_slots)
-
+def _as_batch(arrays: Arrays) -> pa.RecordBatch:
+    return pa.record_batch({n: a if n == "slot" else arrays_of(a.reshape(len(a), -1)) for n, a in arrays.items()})
 
-def _to_bytes(values: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, values, allow_pickle=False)
-    return buffer.getvalue()
 
+def _as_arrays(rows: pa.RecordBatch | pa.Table, layout: Arrays) -> Arrays:
+    def shaped(name: str, like: np.ndarray) -> np.ndarray:
+        return matrix_of(rows[name], like.dtype).reshape(len(rows), *like.shape[1:])
 
-def _from_bytes(content: bytes) -> np.ndarray:
-    return np.load(io.BytesIO(content), allow_pickle=False)
+    return {name: rows[name].to_numpy() if name == "slot" else shaped(name, like) for name, like in layout.items()}

@@ -7,11 +7,13 @@ until all problems have converged.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Generator, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
-from fitloom.operators.learning.slots import SlotArray
+from fitloom.operators.learning.slots import Arrays, Slots
 
 TOLERANCE = 1e-9
 HISTORY = 10
@@ -20,6 +22,10 @@ LEARNING_RATE = 0.001
 _SHORTEST_STEP = 1e-9
 _LASSO_STEPS = 20_000
 
+# The state after each iteration, whose array ``best`` is the result so far. The caller sends it back, and
+# may add arrays of its own, which then stay with it.
+Path = Generator[Slots, Slots, None]
+
 
 def newton(evaluate: Callable[[dict], dict], size: int, problems: int, lasso: bool) -> Iterator[np.ndarray]:
     """Newton's method with step halving. The last of the ``size`` weights is an unpenalised intercept.
@@ -52,7 +58,10 @@ def _penalty(weights: np.ndarray, lasso: bool) -> np.ndarray:
 
 
 def _newton_step(at: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lasso: bool) -> tuple[np.ndarray, float]:
-    """The step to the minimum of the penalised quadratic model, and the fall that the model promises."""
+    """The step to the minimum of the penalised quadratic model, and the fall that the model promises.
+
+    If that minimum was not quite reached, the promise is infinite, so that the caller goes on.
+    """
     # Solving for the intercept first centres the features.
     pivot, edge = max(hessian[-1, -1], 1e-12), hessian[:-1, -1]
     curvature = hessian[:-1, :-1] - np.outer(edge, edge) / pivot
@@ -60,12 +69,13 @@ def _newton_step(at: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, lass
     if lasso:
         scale = 1 / np.sqrt(np.maximum(np.diag(curvature), 0) + 1)
         scaled = curvature * np.outer(scale, scale)
-        moves = scale * _lasso_minimum(scaled, scale * slope, at[:-1] / scale, scale) - at[:-1]
+        minimum, reached = _lasso_minimum(scaled, scale * slope, at[:-1] / scale, scale)
+        moves = scale * minimum - at[:-1]
     else:
-        moves = -symmetric_inverse(curvature + np.eye(len(slope))) @ (slope + at[:-1])
+        moves, reached = -symmetric_inverse(curvature + np.eye(len(slope))) @ (slope + at[:-1]), True
     step = np.append(moves, -(gradient[-1] + edge @ moves) / pivot)
     relief = _penalty(at[:-1], lasso) - _penalty(at[:-1] + moves, lasso)
-    return step, relief - gradient @ step - step @ hessian @ step / 2
+    return step, relief - gradient @ step - step @ hessian @ step / 2 if reached else np.inf
 
 
 def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
@@ -79,7 +89,9 @@ def symmetric_inverse(matrix: np.ndarray) -> np.ndarray:
     return (axes / np.maximum(values, 1e-14)) @ axes.T / np.outer(roots, roots)
 
 
-def _lasso_minimum(curvature: np.ndarray, slope: np.ndarray, start: np.ndarray, prices: np.ndarray) -> np.ndarray:
+def _lasso_minimum(
+    curvature: np.ndarray, slope: np.ndarray, start: np.ndarray, prices: np.ndarray
+) -> tuple[np.ndarray, bool]:
     """Accelerated soft thresholding with restarts (Beck and Teboulle, 2009; O'Donoghue and Candès, 2015)."""
     rate = 1 / max(np.linalg.eigvalsh(curvature)[-1], 1e-6)
     current, ahead, streak = start, start, 0
@@ -87,97 +99,125 @@ def _lasso_minimum(curvature: np.ndarray, slope: np.ndarray, start: np.ndarray,
         moved = ahead - rate * (slope + curvature @ (ahead - start))
         following = np.sign(moved) * np.maximum(np.abs(moved) - rate * prices, 0)
         if np.abs(following - ahead).max() < 1e-10:
-            return following
+            return following, True
         streak = 0 if (ahead - following) @ (following - current) > 0 else streak + 1
         current, ahead = following, following + streak / (streak + 3) * (following - current)
-    return current
+    return current, False
+
+
+class Preconditioner(NamedTuple):
+    """A guess at each problem's inverse Hessian: full ``inverses`` among the sorted ``head`` slots.
+
+    For all other slots it is their entry of the array ``diagonal``, which is 0 in the head.
+    """
+
+    head: np.ndarray
+    inverses: np.ndarray
 
 
 def lbfgs(
-    evaluate: Callable[[SlotArray], tuple[np.ndarray, SlotArray]],
-    precondition: Callable[[SlotArray], SlotArray],
-    weights: SlotArray,
-    penalised: SlotArray,
-    lasso: bool,
-) -> Iterator[SlotArray]:
-    """L-BFGS from zero ``weights``; ``precondition`` multiplies by a guess at the inverse Hessian.
-
-    The lasso is handled orthant by orthant (Andrew and Gao, 2007). A rejected trial still yields a
-    valid curvature pair for a convex problem, so no pass is spent on line search alone.
+    evaluate: Callable[[Slots, np.ndarray], tuple[Slots, np.ndarray]], state: Slots, guess: Preconditioner, lasso: bool
+) -> Path:
+    """L-BFGS from a ``state`` with zero ``weights``.
+
+    The state also has ``diagonal``, and ``penalised``, which is 0 for the intercept. ``evaluate`` takes
+    it and the intercepts, adds the ``gradient`` of the loss at ``weights``, and gives the losses.
+
+    Besides that pass, an iteration reads the state only twice, as its direction is worked out on
+    inner products (Chen, Wang and Zhou, 2014). The lasso is handled orthant by orthant (Andrew and
+    Gao, 2007). A rejected trial still yields a valid curvature pair for a convex problem, so no pass
+    is spent on line search alone.
     """
-    objectives, gradient = evaluate(weights)
-    lengths, ridge = np.ones(len(objectives)), 0.0 if lasso else 1.0
-    moves: list[SlotArray] = []
-    changes: list[SlotArray] = []
+    state, objectives = evaluate(state, np.zeros(len(guess.inverses)))
+    state, lengths = state.assign(_without_history), np.ones(len(objectives))
     while True:
-        slope = gradient.map(_steepest_lasso_slope, weights, penalised) if lasso else gradient
-        direction = _lbfgs_direction(slope, precondition, moves, changes)
-        gains = -_inner_products([slope], [direction])[0, 0]
-        lengths[(gains <= TOLERANCE * objectives) | (lengths < _SHORTEST_STEP)] = 0
+        state = state.assign(partial(_steepest_slope, lasso))
+        direction, gains = _two_loops(*state.total(partial(_inner_products, guess.head)), guess)
+        lengths = np.where((gains <= TOLERANCE * objectives) | (lengths < _SHORTEST_STEP), 0, lengths)
         if not lengths.any():
-            yield weights
+            yield state
             return
+        state = state.assign(partial(_trial, direction, guess.head, lengths, lasso))
+        intercepts, penalties = state.total(partial(_intercepts_and_penalties, lasso))
+        state, losses = evaluate(state, intercepts)
+        better = losses + penalties < objectives
+        objectives, lengths = np.where(better, losses + penalties, objectives), np.where(better, 1, lengths / 2)
+        state = yield state.assign(partial(_remember, better, lasso))
 
-        def advance(at: np.ndarray, towards: np.ndarray, own_slope: np.ndarray, mask: np.ndarray) -> np.ndarray:
-            moved = at + lengths * towards
-            orthant = np.sign(np.where(at != 0, at, -own_slope))
-            return np.where((mask > 0) & (np.sign(moved) != orthant), 0, moved) if lasso else moved
-
-        trial = weights.map(advance, direction, slope, penalised)
-        losses, found = evaluate(trial)
-        found = found.map(lambda own, at, mask: own + ridge * mask * at, trial, penalised)
-        reached = losses + trial.total(lambda at, mask: _penalty(at * mask, lasso), penalised)
-
-        moves = [*moves, trial.map(np.subtract, weights)][-HISTORY:]
-        changes = [*changes, found.map(np.subtract, gradient)][-HISTORY:]
-        better = reached < objectives
-        weights = trial.map(lambda new, old: np.where(better, new, old), weights)
-        gradient = found.map(lambda new, old: np.where(better, new, old), gradient)
-        objectives, lengths = np.where(better, reached, objectives), np.where(better, 1, lengths / 2)
-        yield weights
-
-
-def _steepest_lasso_slope(gradient: np.ndarray, weights: np.ndarray, mask: np.ndarray) -> np.ndarray:
-    at_zero = np.sign(gradient) * np.maximum(np.abs(gradient) - mask, 0)
-    return np.where(weights != 0, gradient + mask * np.sign(weights), at_zero)
-
-
-def _lbfgs_direction(
-    slope: SlotArray, precondition: Callable, moves: list[SlotArray], changes: list[SlotArray]
-) -> SlotArray:
-    """The two-loop recursion on inner products, so that sharded arrays are read only a few times."""
-    if not moves:
-        return precondition(slope).map(np.negative)
-    products = _inner_products(moves, [*changes, slope])
-    bends = np.einsum("iik->ik", products[:, :-1])
-    inverses = np.divide(1, bends, out=np.zeros_like(bends), where=bends > 1e-300)
 
-    shares = np.zeros_like(bends)
-    for no in reversed(range(len(moves))):
-        shares[no] = inverses[no] * (products[no, -1] - (products[no, :-1] * shares).sum(axis=0))
-    guess = precondition(_combined([slope, *changes], [1, *-shares]))
-    spread = _inner_products(changes[-1:], [precondition(changes[-1])])[0, 0]
-    scale = np.divide(bends[-1], spread, out=np.ones_like(spread), where=inverses[-1] > 0)
+class _Direction(NamedTuple):
+    """The guess applied to a mix of the changes and the slope, which is ``in_head`` there, plus a mix of the moves."""
 
-    along, mix = scale * _inner_products(changes, [guess])[:, 0], np.zeros_like(bends)
-    for no in range(len(moves)):
-        mix[no] = shares[no] - inverses[no] * (along[no] + (products[:, no] * mix).sum(axis=0))
-    return _combined([guess, *moves], [-scale, *-mix])
+    guessed: np.ndarray
+    in_head: np.ndarray
+    of_moves: np.ndarray
 
 
-def _inner_products(left: list[SlotArray], right: list[SlotArray]) -> np.ndarray:
-    """The inner product of every left array with every right one, per problem."""
-    count = len(left)
+def _without_history(weights: np.ndarray, gradient: np.ndarray, **_: np.ndarray) -> Arrays:
+    none_yet = np.zeros((*weights.shape, 0))
+    return {"best": weights, "best_gradient": gradient, "moves": none_yet, "changes": none_yet}
 
-    def products(*arrays: np.ndarray) -> np.ndarray:
-        stacked = np.stack([own.T for own in arrays], axis=1)
-        return (stacked[:, :count] @ stacked[:, count:].transpose(0, 2, 1)).transpose(1, 2, 0)
 
-    return left[0].total(products, *left[1:], *right)
+def _steepest_slope(
+    lasso: bool, best: np.ndarray, best_gradient: np.ndarray, penalised: np.ndarray, **_: np.ndarray
+) -> Arrays:
+    if not lasso:
+        return {"slope": best_gradient}
+    at_zero = np.sign(best_gradient) * np.maximum(np.abs(best_gradient) - penalised, 0)
+    return {"slope": np.where(best != 0, best_gradient + penalised * np.sign(best), at_zero)}
 
 
-def _combined(arrays: list[SlotArray], factors: list) -> SlotArray:
-    return arrays[0].map(lambda *own: sum(map(np.multiply, own, factors)), *arrays[1:])
+def _inner_products(
+    head: np.ndarray, slot: np.ndarray, moves: np.ndarray, changes: np.ndarray, slope: np.ndarray, **state: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per problem, for the changes and the slope: products with the moves and under the diagonal, and the head's rows."""
+    columns, inside = np.dstack([changes, slope]).transpose(1, 0, 2).copy(), np.isin(slot, head)
+    in_head = np.zeros((len(columns), len(head), columns.shape[2]))
+    in_head[:, np.searchsorted(head, slot[inside])] = columns[:, inside]
+    return moves.transpose(1, 2, 0) @ columns, (state["diagonal"].T[:, :, None] * columns).mT @ columns, in_head
+
+
+def _two_loops(
+    with_moves: np.ndarray, under_diagonal: np.ndarray, in_head: np.ndarray, guess: Preconditioner
+) -> tuple[_Direction, np.ndarray]:
+    """The search direction, and the fall along it that the slope promises."""
+    solved = guess.inverses @ in_head
+    under_guess = under_diagonal + in_head.mT @ solved
+    bends = np.einsum("kii->ki", with_moves[:, :, :-1])
+    inverses = np.divide(1, bends, out=np.zeros_like(bends), where=bends > 1e-300)
+    shares, mix, scale = np.zeros_like(bends), np.zeros_like(bends), np.ones(len(bends))
+    for no in reversed(range(bends.shape[1])):
+        shares[:, no] = inverses[:, no] * (with_moves[:, no, -1] - np.vecdot(with_moves[:, no, :-1], shares))
+    if bends.size:
+        np.divide(bends[:, -1], under_guess[:, -2, -2], out=scale, where=inverses[:, -1] > 0)
+    guessed = scale[:, None] * np.column_stack([-shares, np.ones(len(bends))])
+    along = np.matvec(under_guess, guessed)
+    for no in range(bends.shape[1]):
+        mix[:, no] = shares[:, no] - inverses[:, no] * (along[:, no] + np.vecdot(with_moves[:, :, no], mix))
+    return _Direction(-guessed, -np.matvec(solved, guessed), -mix), along[:, -1] + np.vecdot(with_moves[:, :, -1], mix)
+
+
+def _trial(direction: _Direction, head: np.ndarray, lengths: np.ndarray, lasso: bool, **state: np.ndarray) -> Arrays:
+    best, slope, inside = state["best"], state["slope"], np.isin(state["slot"], head)
+    towards = state["diagonal"] * np.vecdot(np.dstack([state["changes"], slope]), direction.guessed)
+    towards[inside] = direction.in_head.T[np.searchsorted(head, state["slot"][inside])]
+    moved = best + lengths * (towards + np.vecdot(state["moves"], direction.of_moves))
+    leaves_orthant = (state["penalised"] > 0) & (np.sign(moved) != np.sign(np.where(best != 0, best, -slope)))
+    return {"weights": np.where(leaves_orthant, 0, moved) if lasso else moved}
+
+
+def _intercepts_and_penalties(lasso: bool, weights: np.ndarray, penalised: np.ndarray, **_: np.ndarray) -> tuple:
+    return (weights * (1 - penalised)).sum(axis=0), _penalty(weights * penalised, lasso)
+
+
+def _remember(better: np.ndarray, lasso: bool, weights: np.ndarray, best: np.ndarray, **state: np.ndarray) -> Arrays:
+    gradient = state["gradient"] if lasso else state["gradient"] + state["penalised"] * weights
+    return {
+        "moves": np.dstack([state["moves"], weights - best])[:, :, -HISTORY:],
+        "changes": np.dstack([state["changes"], gradient - state["best_gradient"]])[:, :, -HISTORY:],
+        "best": np.where(better, weights, best),
+        "best_gradient": np.where(better, gradient, state["best_gradient"]),
+    }
 
 
 def adam_moments(moments: np.ndarray, gradient: np.ndarray) -> np.ndarray:

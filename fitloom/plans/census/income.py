@@ -11,7 +11,7 @@ from fitloom.functions.numeric import sigmoid
 from fitloom.operators.bounded import empty_frame, small_frame
 from fitloom.operators.encoding import Encoder, fit_encoder
 from fitloom.operators.learning.design import Design
-from fitloom.operators.learning.linear import LinearSetting, fit_linear
+from fitloom.operators.learning.linear import LinearSetting, fit_linear, quickest_solver
 from fitloom.operators.splits import TEST, TRAIN
 from fitloom.plans.census.fields import CATEGORIES, NUMERIC, distinct_profile, is_usable, labelled
 from fitloom.session import concurrently
@@ -32,7 +32,7 @@ def income_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
         if len(design.labels(TRAIN)) < 2:
             schema = "row_id bigint, origin string, label boolean, probability double, predicted boolean"
             return empty_frame(spark, schema)
-        scored = fit_linear(design, [_TO_CONVERGENCE]).margins(design)
+        scored = fit_linear(design, [_TO_CONVERGENCE], quickest_solver(design.width)).margins(design)
     probability = sigmoid(F.col("margins")[0])
     return scored.select(
         "row_id",
@@ -49,15 +49,21 @@ def income_logistic_l1(spark: SparkSession, data_dir: str) -> DataFrame:
     with design:
         if len(design.labels(TRAIN)) < 2:
             return empty_frame(spark, "feature string, weight double")
-        return fit_linear(design, [_TO_CONVERGENCE], penalty="l1").named_weights(encoder.feature_names())
+        model = fit_linear(design, [_TO_CONVERGENCE], quickest_solver(design.width), penalty="l1")
+    return model.named_weights(encoder.feature_names())
 
 
 def income_sweep_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, caps: Sequence[int] = ITERATION_CAPS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    caps: Sequence[int] = ITERATION_CAPS,
+    solver: str = "lbfgs",
 ) -> DataFrame:
     """Profile and encode the census, and give the ridge model's accuracy under each iteration cap.
 
-    Writes ``rejected_rows``, the ``distinct_profile`` as CSV, and ``accuracies`` as a headerless matrix.
+    The caps count iterations of the ``solver``, ``lbfgs`` or ``newton``. Writes ``rejected_rows``, the
+    ``distinct_profile`` as CSV, and ``accuracies`` as a headerless matrix.
     """
     output = OutputFolder(spark, output_dir)
     usable = output.set_aside("rejected_rows", read_table(spark, data_dir, "census"), is_usable())
@@ -65,7 +71,7 @@ def income_sweep_job(
     design, _ = encoded
     with design:
         sizes = design.size(TRAIN), design.size(TEST), design.width
-        rows = [(cap, *sizes, *accuracies) for cap, *accuracies in _sweep(design, caps, "l2")]
+        rows = [(cap, *sizes, *accuracies) for cap, *accuracies in _sweep(design, caps, solver, "l2")]
     schema = "max_iter int, n_train bigint, n_test bigint, n_features bigint, train_acc double, test_acc double"
     result = small_frame(spark, rows, schema)
     output.write_matrix("accuracies", result.select("max_iter", "train_acc", "test_acc"))
@@ -73,15 +79,15 @@ def income_sweep_job(
 
 
 def income_penalty_curves(
-    spark: SparkSession, data_dir: str, caps: Sequence[int] = (1, 2, 3, 5, 10, *ITERATION_CAPS)
+    spark: SparkSession, data_dir: str, caps: Sequence[int] = (1, 2, 3, 5, 10, *ITERATION_CAPS), solver: str = "newton"
 ) -> DataFrame:
-    """Show how ridge and lasso models converge: accuracy by penalty, iteration cap and split."""
+    """Show how ridge and lasso models converge under a ``solver``: accuracy by penalty, iteration cap and split."""
     design, _ = _encode(read_table(spark, data_dir, "census").where(is_usable()))
     with design:
         rows = [
             (penalty, cap, split, accuracy)
             for penalty in ("l1", "l2")
-            for cap, *accuracies in _sweep(design, caps, penalty)
+            for cap, *accuracies in _sweep(design, caps, solver, penalty)
             for split, accuracy in zip((TRAIN, TEST), accuracies)
         ]
     return small_frame(spark, rows, "penalty string, max_iter int, split string, accuracy double")
@@ -93,9 +99,9 @@ def _encode(usable: DataFrame) -> tuple[Design, Encoder]:
     return Design(encoder.with_slots(rows), "row_id", encoder.width, rows.count()), encoder
 
 
-def _sweep(design: Design, caps: Sequence[int], penalty: str) -> list[tuple]:
+def _sweep(design: Design, caps: Sequence[int], solver: str, penalty: str) -> list[tuple]:
     if len(design.labels(TRAIN)) < 2:
         return []
-    models = fit_linear(design, [LinearSetting(max_iter=cap) for cap in caps], penalty=penalty)
+    models = fit_linear(design, [LinearSetting(max_iter=cap) for cap in caps], solver, penalty=penalty)
     accuracies = models.accuracies(design, (TRAIN, TEST))
     return list(zip(caps, accuracies[TRAIN], accuracies[TEST]))

@@ -56,7 +56,7 @@ def embedding_svd_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     spectrum = dense_spectrum(vectors, "features")
     if spectrum is None:
         return empty_frame(spark, "record_id bigint, component int, value double")
-    projected = project_vectors(vectors, "features", spectrum.vectors.values[:, : spectrum.count_reaching()])
+    projected = project_vectors(vectors, "features", spectrum.vectors["weights"][:, : spectrum.count_reaching()])
     return projected.select("record_id", F.posexplode("features").alias("component", "value"))
 
 

@@ -11,7 +11,7 @@ from fitloom.plans.proteins.embeddings import stratified_split
 from fitloom.plans.ratings.models import rating_one_vs_rest
 from fitloom.sources.tables import read_table
 from tests import brute_force, odd_rows
-from tests.support import fetched, read_rows, write_tables, written_csv, written_table
+from tests.support import assert_same_rows, fetched, read_rows, write_tables, written_csv, written_table
 
 
 @pytest.fixture(scope="module")
@@ -23,9 +23,9 @@ def census(odd_dir):
     return rows.assign(exact=exact), features, train
 
 
-@pytest.mark.parametrize("newton_width", [256, 100])
-def test_ridge_probabilities(spark, odd_dir, census, monkeypatch, newton_width):
-    monkeypatch.setattr(linear, "NEWTON_WIDTH", newton_width)
+@pytest.mark.parametrize("head_slots", [256, 100], ids=["newton", "lbfgs"])
+def test_ridge_probabilities(spark, odd_dir, census, monkeypatch, head_slots):
+    monkeypatch.setattr(linear, "HEAD_SLOTS", head_slots)
     found, rows = fetched(income.income_logistic_l2(spark, odd_dir)), census[0]
     assert found[["row_id", "origin", "label"]].equals(rows[["row_id", "origin", "label"]])
     assert np.abs(found.probability - rows.exact).max() < 1e-3
@@ -69,6 +69,13 @@ def test_both_penalties_improve_with_iterations(spark, odd_dir):
     assert list(curves.index) == ["l1", "l2"] and (curves[1] < curves[50]).all()
 
 
+def test_more_categories_do_not_change_what_an_iteration_is(spark, odd_dir, tmp_path):
+    strangers = [odd_rows.person(1000 + number, "test", workclass=f"class {number}") for number in range(300)]
+    wider = write_tables(tmp_path, census=read_rows(odd_dir, "census") + strangers)
+    curves = [income.income_penalty_curves(spark, own, caps=(1, 2)).where("split = 'train'") for own in (odd_dir, wider)]
+    assert_same_rows(*curves, tolerance=1e-3)
+
+
 def test_one_label_gives_no_model(spark, tmp_path):
     people = [odd_rows.person(0, "train"), odd_rows.person(1, "test", income="<=50K")]
     assert income.income_logistic_l2(spark, write_tables(tmp_path, census=people)).isEmpty()

@@ -1,24 +1,24 @@
 """Neural classifiers: gradients, equality of the ways to distribute them, and what they learn."""
 
-from dataclasses import replace
+import logging
 from itertools import islice
 
 import numpy as np
 import pytest
 
-from fitloom.operators import blocks
 from fitloom.operators.bounded import small_frame
-from fitloom.operators.learning import convolution, linear, network, routing, selection, slots, svd, training
-from fitloom.operators.learning.design import Design, ResidentDesign
+from fitloom.operators.learning import convolution, linear, network, selection, slot_join, slots, svd, training
+from fitloom.operators.learning.design import Design
 from fitloom.operators.learning.network import Architecture
 from fitloom.operators.learning.rows import RowBlock
 from fitloom.operators.learning.selection import NetworkSetting
+from fitloom.operators.splits import random_split
 from fitloom.operators.stopping import StopRule
 from fitloom.plans.proteins import classifiers
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 from tests import brute_force
-from tests.support import fetched, written_csv
+from tests.support import fetched, written_csv, written_table
 
 WIDTH = 32
 SHAPE = Architecture((20, 5), (1, 2, 3))
@@ -42,10 +42,10 @@ def design(spark, block):
         yield built
 
 
-def shard_everything(monkeypatch, row_bytes):
-    monkeypatch.setattr(slots, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(slots, "SHARD_BYTES", 12 * row_bytes)
-    monkeypatch.setattr(routing, "BLOCKS_PER_LANE", 4)
+@pytest.fixture
+def as_tables(monkeypatch):
+    """Call it to treat all later weights as too many to broadcast."""
+    return lambda: monkeypatch.setattr(slots, "BROADCAST_BYTES", 0)
 
 
 def numeric_gradient(loss, values):
@@ -63,8 +63,8 @@ def test_sparse_products_equal_dense_ones(block, columns):
 
 
 def test_network_gradient(block):
-    start = network.new_network(ResidentDesign([block], WIDTH), SHAPE)
-    first, upper, rows = start.first.values.astype(float), start.upper.astype(float), next(block.slabs(40))
+    start = network.untrained(slots.HeldSlots.of(WIDTH), WIDTH, SHAPE)
+    first, upper, rows = start.first["weights"].astype(float), start.upper.astype(float), next(block.slabs(40))
 
     def loss(own_first, own_upper):
         return network.summed_gradient(SHAPE, rows, own_first, own_upper)[1][1]["train"][1]
@@ -90,61 +90,86 @@ def test_convolution_gradient(inputs):
     assert np.allclose(0.01 * directions @ model.gradient(vectors, labels), numeric_gradient(loss, np.zeros(8)))
 
 
-def test_adam_first_moves_every_weight_by_the_learning_rate(block):
-    resident = ResidentDesign([block], WIDTH)
-    start = network.new_network(resident, SHAPE)
-    stepped, _ = next(network.train(resident, start))
-    moves = np.abs(stepped.first.values - start.first.values)
+def test_adam_first_moves_every_weight_by_the_learning_rate(design):
+    start = network.new_network(design, SHAPE)
+    stepped, _ = next(network.train(design, start))
+    moves = np.abs(stepped.first["weights"] - start.first["weights"])
     assert np.median(moves) == pytest.approx(0.001, rel=0.01) and moves.max() < 0.00101
 
 
-def test_passes_and_tasks_train_the_same_network(design, monkeypatch):
-    stops = {SHAPE: {2, 8}, replace(SHAPE, hidden=(4,)): {3}}
-    in_tasks = selection.learning_curves(design, stops)
-    monkeypatch.setattr(selection, "RESIDENT_VALUES", 0)
-    for shape, curve in selection.learning_curves(design, stops).items():
-        assert set(curve) == stops[shape]
-        for epoch, scores in curve.items():
-            assert np.allclose([scores["train"], scores["val"]], [in_tasks[shape][epoch][s] for s in ("train", "val")])
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_networks_that_share_their_passes_learn_as_they_would_alone(spark, block, partitions):
+    rows = zip(block.ids, block.labels, np.where(block.ids < 240, "train", "val"), block.columns(np.arange(WIDTH)))
+    frame = small_frame(spark, rows, "id bigint, label int, split string, features array<double>")
+    stops = {SHAPE: {2, 5}, Architecture((4,), SHAPE.classes): {3}}
+    with Design(frame, "id", WIDTH, 300, partitions) as dense:
+        for shape, curve in selection.learning_curves(dense, stops).items():
+            alone = [scores for _, scores in islice(network.train(dense, network.new_network(dense, shape)), max(curve))]
+            assert set(curve) == stops[shape]
+            assert all(np.allclose(curve[no][split], alone[no - 1][split]) for no in curve for split in ("train", "val"))
 
 
-def test_a_sharded_network_equals_a_broadcast_one(spark, design, monkeypatch):
+@pytest.mark.parametrize("few_columns", [0, 32])
+def test_a_network_in_a_table_equals_a_broadcast_one(spark, design, as_tables, monkeypatch, few_columns):
     held, held_scores = next(islice(network.train(design, network.new_network(design, SHAPE)), 1, None))
-    shard_everything(monkeypatch, 80)
-    monkeypatch.setattr(blocks, "MAX_FAN_IN", 3)
+    as_tables()
+    monkeypatch.setattr(slot_join, "_FEW_COLUMNS", few_columns)
     start = network.new_network(design, SHAPE)
-    sharded, scores = next(islice(network.train(design, start), 1, None))
-    assert isinstance(sharded.first, slots.ShardedSlots) and np.allclose(scores["val"], held_scores["val"])
-    restored = training.with_saved_weights(start, training.weights_table(sharded, spark))
+    trained, scores = next(islice(network.train(design, start), 1, None))
+    assert isinstance(trained.first, slots.SlotTable) and np.allclose(scores["val"], held_scores["val"])
+    restored = training.with_saved_weights(start, training.weights_table(trained, spark))
     found, expected = (np.vstack(fetched(own.predict(design)).probabilities) for own in (restored, held))
     assert np.allclose(found, expected, atol=1e-5)
 
 
-def test_sharded_linear_weights_equal_broadcast_ones(spark, design, monkeypatch):
-    monkeypatch.setattr(linear, "NEWTON_WIDTH", 14)
-    settings = [linear.LinearSetting(max_iter=2, positive=3)]
-    names = spark.range(WIDTH).selectExpr("id AS slot", "string(id) AS feature")
-    held = fetched(linear.fit_linear(design, settings).named_weights(names))
-    shard_everything(monkeypatch, linear.BYTES_PER_WEIGHT)
-    assert np.allclose(fetched(linear.fit_linear(design, settings).named_weights(names)).weight, held.weight)
+def test_linear_weights_in_a_table_reach_the_minimum_in_ten_jobs_per_iteration(
+    spark, design, block, as_tables, monkeypatch
+):
+    tracker, job_counts, sweep = spark.sparkContext.statusTracker(), [], design.sweep
+    as_tables()
+    monkeypatch.setattr(linear, "HEAD_SLOTS", 14)
+    monkeypatch.setattr(design, "sweep", lambda *a, **k: job_counts.append(max(tracker.getJobIdsForGroup())) or sweep(*a, **k))
+    margins = fetched(linear.fit_linear(design, [linear.LinearSetting(max_iter=12, positive=3)], "lbfgs").margins(design))
+    matrix = block.columns(np.arange(WIDTH))
+    exact = brute_force.logistic_probabilities(matrix[:240], block.labels[:240] == 3, matrix)
+    assert 1 / (1 + np.exp(-np.concatenate(margins.margins))) == pytest.approx(exact, abs=0.005)
+    assert np.median(np.diff(job_counts)) <= 10
+
+
+def test_a_pass_with_a_table_shuffles_only_weights(spark, design, as_tables):
+    as_tables()
+    weights = slots.new_slots(spark, WIDTH, 8).assign(lambda slot: {"weights": np.ones((len(slot), 1))})
+    scored = design.score(lambda block, own: {"total": block.times(own)[:, 0]}, weights, "total double")
+    plan = scored._jdf.queryExecution().executedPlan().initialPlan()
+    pending, shuffled = [plan], []
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(no) for no in range(node.children().size())]
+        shuffled += [list(node.schema().fieldNames())] if node.nodeName() == "Exchange" else []
+    assert len(shuffled) == 2 and all("weights" in columns and "payload" not in columns for columns in shuffled)
+
+
+def test_a_spectrum_in_a_table_equals_a_broadcast_one(design, as_tables):
+    held = svd.design_spectrum(design, max_components=4)
+    as_tables()
+    found = svd.design_spectrum(design, max_components=4)
+    assert isinstance(found.vectors, slots.SlotTable)
+    assert np.allclose([found.singular_values, found.shares], [held.singular_values, held.shares], rtol=1e-4)
 
 
-def test_a_sharded_spectrum_equals_a_broadcast_one(design, monkeypatch):
-    held = svd.design_spectrum(design, max_components=4)
-    shard_everything(monkeypatch, 96)
-    sharded = svd.design_spectrum(design, max_components=4)
-    assert np.allclose([sharded.singular_values, sharded.shares], [held.singular_values, held.shares], rtol=1e-4)
+def test_a_spectrum_that_does_not_settle_is_an_error(design, monkeypatch):
+    monkeypatch.setattr(svd, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        svd.design_spectrum(design, max_components=4)
 
 
-def test_both_solvers_find_the_same_lasso_minimum(design, block, monkeypatch):
-    def objective():
-        weights = linear.fit_linear(design, [linear.LinearSetting(positive=2)], penalty="l1").weights.values[:, 0]
+def test_both_solvers_find_the_same_lasso_minimum(design, block):
+    def objective(solver):
+        weights = linear.fit_linear(design, [linear.LinearSetting(positive=2)], solver, penalty="l1").slots["weights"][:, 0]
         margins = (block.with_constant(np.arange(WIDTH)) @ weights * np.where(block.labels == 2, 1, -1))[:240]
         return np.abs(weights[:-1]).sum() + np.logaddexp(0, -margins).sum()
 
-    by_newton = objective()
-    monkeypatch.setattr(linear, "NEWTON_WIDTH", 0)
-    assert objective() == pytest.approx(by_newton, rel=1e-5)
+    assert objective("lbfgs") == pytest.approx(objective("newton"), rel=1e-5)
 
 
 def test_a_stopped_training_resumes_and_keeps_its_best_epoch(spark, design, tmp_path, monkeypatch):
@@ -170,8 +195,8 @@ def test_network_predictions_are_about_as_good_as_linear_ones(spark, data_root):
     linear_chances = brute_force.logistic_probabilities(vectors[train], found.label[train].to_numpy(), vectors)
     assert np.array_equal(found.label, records.label[records.label >= 0])
     assert np.array_equal(found.predicted, found.probability > 0.5)
-    linear_accuracy = ((linear_chances > 0.5) == found.label)[~train].mean()
-    assert (found.predicted == found.label)[~train].mean() > linear_accuracy - 0.02
+    bar = ((linear_chances > 0.5) == found.label)[~train].mean() - 0.02
+    assert (found.predicted == found.label)[~train].mean() > bar
 
 
 def test_network_study_combines_its_winners(spark, odd_dir, tmp_path):
@@ -191,10 +216,48 @@ def test_network_study_combines_its_winners(spark, odd_dir, tmp_path):
     assert written_csv(tmp_path / "mlp_best_test_accuracies")[1][-1][:2] == ["optimal-all sweep", name]
 
 
-def test_an_oversized_combination_is_listed_without_accuracies(design, monkeypatch):
-    monkeypatch.setattr(selection, "MAX_DENSE_WEIGHTS", 1000)
-    trials, curve = selection.network_study(design, *([NetworkSetting(*own, 1)] for own in ((64, 1), (4, 3), (4, 1))))
-    assert trials[-1][2:] == (NetworkSetting(64, 3, 1), None, None, True, None) and curve == {}
+def test_the_default_sweeps_have_26_settings_and_an_oversized_combination_is_reported(spark, tiny_dir, tmp_path, caplog):
+    with caplog.at_level(logging.WARNING):
+        found = classifiers.protein_mlp_job(spark, tiny_dir, str(tmp_path), max_weights=1000).toArrow().to_pandas()
+    assert found[["neurons", "layers", "epochs"]][:25].to_numpy().tolist() == [
+        *([16 << doubling, 1, 50] for doubling in range(11)),
+        *([64, 1 << doubling, 50] for doubling in range(6)),
+        *([64, 2, epochs] for epochs in (10, 20, 50, 100, 200, 500, 1000, 10000)),
+    ]
+    assert found.val_acc.isna().tolist() == [False] * 25 + [True] and "max_weights is 1000" in caplog.text
+    assert np.array_equal(written_table(tmp_path / "skipped_settings"), found[["neurons", "layers", "epochs"]][25:])
+
+
+def linear_accuracy(data_dir, split_rows, scored_on):
+    records, vectors = brute_force.embedding_matrix(data_dir)
+    rows = fetched(split_rows.select("record_id", "split", "label"))
+    vectors, train = vectors[records.label >= 0], (rows.split == "train").to_numpy()
+    chances = brute_force.logistic_probabilities(vectors[train], rows.label[train].to_numpy(), vectors)
+    return ((chances > 0.5) == rows.label)[rows.split == scored_on].mean()
+
+
+def examples(spark, data_dir):
+    return classifiers.as_examples(read_table(spark, data_dir, "protein_embeddings").where(classifiers.is_trainable()))
+
+
+def test_each_sweep_has_a_setting_near_logistic_regression_on_many_records(spark, data_root):
+    """A sweep's winner is at least as good as any one of its settings."""
+    data_dir = str(data_root / "sf0.1")
+    settings = [sweep[no] for sweep, no in zip(classifiers.NETWORK_SWEEPS, (5, 2, 3))]
+    with classifiers.stratified_design(examples(spark, data_dir)) as many:
+        curves = selection.learning_curves(many, {own.architecture: {own.epochs} for own in settings})
+    split = classifiers.splits.stratified_split(examples(spark, data_dir), "record_id", "label").rows
+    bar = linear_accuracy(data_dir, split, "val") - 0.03
+    assert many.blocks.partitions > 1 and all(curves[s.architecture][s.epochs]["val"].accuracy >= bar for s in settings)
+
+
+@pytest.mark.parametrize(("shards", "batches_per_average", "epochs"), [(40, 256, 30), (4, 8, 6)])
+def test_the_convolutional_network_is_near_logistic_regression(spark, data_root, shards, batches_per_average, epochs):
+    data_dir = str(data_root / "sf0.1")
+    rows, sizes = random_split(examples(spark, data_dir), "record_id", holdout="val")
+    with Design(rows, "record_id", 64, sum(sizes.values()), shards) as many:
+        _, history = convolution.fit_convolutional(many, (0, 1), epochs, batches_per_average=batches_per_average)
+    assert max(scores["val"].accuracy for scores in history) >= linear_accuracy(data_dir, rows, "val") - 0.05
 
 
 def test_convolutional_run_learns_and_stops_early(spark, odd_dir, tmp_path):

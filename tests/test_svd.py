@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from fitloom.operators.bounded import small_frame
-from fitloom.operators.learning import svd
+from fitloom.operators.learning import slots, svd
+from fitloom.operators.learning.design import Design
 from fitloom.operators.learning.linear import LinearSetting, fit_linear
 from fitloom.plans.proteins.embeddings import embedding_svd_projection
 from fitloom.plans.ratings.features import rating_design, usable_ratings
@@ -48,8 +49,8 @@ def test_truncated_spectrum_and_a_fit_on_its_projection(spark, odd_dir):
     values, basis, shares = exact_spectrum(matrix[train])
     with rating_design(spark, odd_dir, usable_ratings(spark, odd_dir)) as design:
         spectrum = svd.design_spectrum(design, max_components=120)
-        projected = spectrum.project(design, 20)
-        margins = fetched(fit_linear(projected, [LinearSetting(positive=4)]).margins(projected)).margins
+        with svd.project_design(design, spectrum.basis(20), 20) as projected:
+            margins = fetched(fit_linear(projected, [LinearSetting(positive=4)], "lbfgs").margins(projected)).margins
     assert np.allclose(spectrum.singular_values, values[:120], rtol=0.02)
     assert np.allclose(spectrum.shares.cumsum(), shares[:120].cumsum(), atol=0.002)
     assert spectrum.count_reaching(0.99) == 120
@@ -57,3 +58,22 @@ def test_truncated_spectrum_and_a_fit_on_its_projection(spark, odd_dir):
     reduced = matrix @ basis[:, :20]
     exact = brute_force.logistic_probabilities(reduced[train], rows.rating[train].to_numpy() == 4, reduced)
     assert 1 / (1 + np.exp(-np.concatenate(margins))) == pytest.approx(exact, abs=0.005)
+
+
+def test_a_matrix_wider_than_the_basis_meets_both_error_bounds(spark, monkeypatch):
+    chance, sizes = np.random.default_rng(0), []
+    codes = (chance.random((9000, 2)) ** 2 * 1000).astype(int) + [1, 1001]
+    matrix = np.zeros((len(codes), 2001))
+    matrix[:, 0] = chance.normal(size=len(codes))
+    np.put_along_axis(matrix, codes, 1, axis=1)
+    rows = [(no, 0, "train", matrix[no, :1], own) for no, own in enumerate(codes)]
+    frame = small_frame(spark, rows, "id bigint, label int, split string, features array<double>, slots array<bigint>")
+    monkeypatch.setattr(svd, "new_slots", lambda *arguments: sizes.append(arguments[2]) or slots.new_slots(*arguments))
+    with Design(frame, "id", 2001, len(rows)) as design:
+        spectrum = svd.design_spectrum(design)
+
+    squares, vectors = (part[..., ::-1][..., :1500] for part in np.linalg.eigh(matrix.T @ matrix))
+    shares = (squares / len(matrix) - (matrix.mean(axis=0) @ vectors) ** 2) / matrix.var(axis=0).sum()
+    assert np.allclose(spectrum.singular_values, np.sqrt(squares), rtol=0.1)
+    assert np.allclose(spectrum.shares.cumsum(), shares.cumsum(), atol=0.01)
+    assert sizes == [1650 * 4], "the size check covers all columns of the basis"
