@@ -10,18 +10,21 @@ Cholesky factor ``l0_0, l1_0, ...`` of the covariance, and its ``log_det``.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.corpus import store
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ranking import first_rows
 
+log = logging.getLogger(__name__)
+
 # The steps end when no log-determinant falls by more than this.
 TOLERANCE = 0.01
 # Rows are ranked by rings of distance, so many to a factor of e, instead of being sorted.
@@ -43,16 +46,17 @@ def fit_concentrated(rows: DataFrame, strata: int, floors: Sequence[float], supp
     while gain > TOLERANCE:
         estimates = store(_factored(_concentrate(rows, estimates, len(floors), support), floors).coalesce(tasks))
         gain = estimates.agg(F.max(F.col("lowest_before") - F.col("log_det"))).first()[0] or 0
+        log.info("a concentration step lowered a log-determinant by up to %.3g", gain)
     best = first_rows(estimates, ["stratum"], ["log_det", "start"])
     return store(best.drop("start", "step", "lowest_before").coalesce(tasks))
 
 
 def with_distance(rows: DataFrame, width: int) -> DataFrame:
     """Add ``distance2``, the squared Mahalanobis distance, to rows that are joined with their estimates."""
-    for i in range(width):
-        known = sum(F.col(f"l{i}_{j}") * F.col(f"z{j}") for j in range(i))
-        rows = rows.withColumn(f"z{i}", (F.col(f"x{i}") - F.col(f"m{i}") - known) / F.col(f"l{i}_{i}"))
-    return rows.withColumn("distance2", sum(F.col(f"z{i}") * F.col(f"z{i}") for i in range(width)))
+    whitened = [
+        f"({_less(f'x{i} - m{i}', *(f'l{i}_{j} * z{j}' for j in range(i)))}) / l{i}_{i} AS z{i}" for i in range(width)
+    ]
+    return rows.selectExpr("*", *whitened, " + ".join(f"z{i} * z{i}" for i in range(width)) + " AS distance2")
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -68,35 +72,37 @@ def _pairs(width: int) -> list[tuple[int, int]]:
     return [(i, j) for j, i in combinations_with_replacement(range(width), 2)]
 
 
+def _less(first: str, *others: str) -> str:
+    return " - ".join([first, *others])
+
+
 def _starts(rows: DataFrame, width: int) -> DataFrame:
-    def start(number: int, centres: list[Column], covariances: list[Column]) -> Column:
-        means = [centre.alias(f"m{i}") for i, centre in enumerate(centres)]
-        spreads = [value.alias(f"c{i}_{j}") for (i, j), value in zip(_pairs(width), covariances)]
-        return F.struct(F.lit(number).alias("start"), *means, *spreads)
+    def start(number: int, centre: str, covariance: str) -> str:
+        means = [f"{centre.format(i)} AS m{i}" for i in range(width)]
+        spreads = [f"{covariance.format(i, j)} AS c{i}_{j}" for i, j in _pairs(width)]
+        return f"struct({number} AS start, {', '.join(means + spreads)})"
 
     # Rounding bounds the distinct values that an exact median has to count.
-    medians = start(0, [F.median(F.rint(F.col(f"x{i}") * 100) / 100) for i in range(width)], [F.lit(0.0)] * width**2)
-    plain = start(1, [F.avg(f"x{i}") for i in range(width)], [F.covar_pop(f"x{i}", f"x{j}") for i, j in _pairs(width)])
-    starts = rows.groupBy("stratum").agg(F.array(medians, plain).alias("starts"))
+    medians, plain = start(0, "median(rint(x{} * 100) / 100)", "0D"), start(1, "avg(x{})", "covar_pop(x{}, x{})")
+    starts = rows.groupBy("stratum").agg(F.expr(f"array({medians}, {plain}) AS starts"))
     return starts.selectExpr("stratum", "inline(starts)", "0 AS step", "double('inf') AS lowest_before")
 
 
 def _concentrate(rows: DataFrame, estimates: DataFrame, width: int, support: float) -> DataFrame:
     """The mean and covariance of the rows nearest to each estimate, scaled to be unbiased for normal data."""
-    sums = {"n": F.lit(1)} | {f"s{i}": F.col(f"x{i}") for i in range(width)}
-    sums |= {f"s{i}_{j}": F.col(f"x{i}") * F.col(f"x{j}") for i, j in _pairs(width)}
+    terms = {f"s{i}": f"x{i}" for i in range(width)} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in _pairs(width)}
     # A start is not the covariance of any subset, so its determinant sets no record.
-    lowest = F.least("lowest_before", F.when(F.col("step") > 0, F.col("log_det")))
+    lowest = F.expr("least(lowest_before, if(step > 0, log_det, NULL))")
     advanced = estimates.withColumns({"lowest_before": lowest, "step": F.col("step") + 1})
     fit = ["stratum", "start", "step", "lowest_before"]
 
     scored = with_distance(lookup_join(rows, advanced, "stratum"), width)
-    ring = F.floor(F.log(F.col("distance2") + 1e-4) * _RINGS / 2).alias("ring")
-    rings = scored.groupBy(*fit, ring).agg(*(F.sum(term).alias(name) for name, term in sums.items()))
+    by_ring = scored.groupBy(*fit, F.expr(f"floor(ln(distance2 + 1e-4) * {_RINGS} / 2) AS ring"))
+    rings = by_ring.agg(F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
     whole = Window.partitionBy("stratum", "start")
     inside = F.sum("n").over(whole.orderBy("ring")) - F.col("n") < support * F.sum("n").over(whole)
     nearest = rings.withColumn("inside", inside).where("inside").groupBy(*fit)
-    moments = nearest.agg(*((F.sum(name) / F.sum("n")).alias(name) for name in sums))
+    moments = nearest.agg(*(F.expr(f"sum({name}) / sum(n) AS {name}") for name in terms))
 
     edge = chi_square_quantile(support, width) / (width + 2)
     consistency = support / _cube_root_law(width + 2).cdf(edge ** (1 / 3))
@@ -105,9 +111,9 @@ def _concentrate(rows: DataFrame, estimates: DataFrame, width: int, support: flo
 
 
 def _factored(moments: DataFrame, floors: Sequence[float]) -> DataFrame:
-    pairs = _pairs(len(floors))
+    pairs, factor = _pairs(len(floors)), []
     for i, j in pairs:
-        rest = F.col(f"c{i}_{j}") - sum(F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}") for k in range(j))
-        moments = moments.withColumn(f"l{i}_{j}", F.sqrt(rest + floors[i] ** 2) if i == j else rest / F.col(f"l{j}_{j}"))
-    log_det = 2 * sum(F.log(f"l{i}_{i}") for i in range(len(floors)))
-    return moments.withColumn("log_det", log_det).drop(*(f"c{i}_{j}" for i, j in pairs))
+        rest = _less(f"c{i}_{j}", *(f"l{i}_{k} * l{j}_{k}" for k in range(j)))
+        factor.append((f"sqrt({rest} + {floors[i] ** 2}D)" if i == j else f"({rest}) / l{j}_{j}") + f" AS l{i}_{j}")
+    log_det = " + ".join(f"2 * ln(l{i}_{i})" for i in range(len(floors)))
+    return moments.selectExpr("*", *factor, f"{log_det} AS log_det").drop(*(f"c{i}_{j}" for i, j in pairs))
