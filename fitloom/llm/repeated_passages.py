@@ -4,7 +4,7 @@
    Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal anchors, so only stretches of
    windows whose anchor recurs can hold a repeat. This shuffles a fraction of the windows, and no text.
 2. Those stretches meet by anchor, where the recurring passages are confirmed word for word.
-3. Documents are dealt into shards. Each compiles automata of the passages that can occur in it and
+3. Documents are dealt into shards. Each compiles automata of the passages that recur in it and
    streams all its documents through them. No automaton grows with the corpus, and a passage that
    is everywhere goes to each shard once.
 """
@@ -29,23 +29,14 @@ from fitloom.llm.corpus import LAST_ID, doc_id, store, whole_text, words_of
 from fitloom.llm.words import Words, offsets_of, string_array, window_hashes
 from fitloom.operators.joins import lookup_join
 
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 AUTOMATON_WORDS = 250_000
-STRETCHES_PER_GROUP = 5_000
-# The stretches of a more frequent anchor are cut into single windows, which meet by their own hash.
-HOT_ANCHOR = 64
+STRETCHES_PER_GROUP = 4_000
+# The stretches of a more frequent anchor are cut into single windows, which an aggregate confirms.
+HOT_ANCHOR = 2_000
 
 _ROW_BYTES = 64
-_PASSAGES = "key bigint, text string, first_doc bigint, first_word bigint, occurrences bigint"
-
-
-def recurring_passages(docs: DataFrame, window: int = 20) -> DataFrame:
-    """Passages of ``window`` words or more that occur twice or more: ``text``, where it is first, and how often.
-
-    Every recurring window lies in exactly one of them; a long repeat comes as several that overlap.
-    Odd rows count as in :func:`remove_repeats`.
-    """
-    return _confirmed(_suspect_stretches(_keyed(docs), window), window).drop("key")
+_PASSAGES = "shard bigint, doc_id bigint, text string, first_word bigint"
 
 
 def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -56,43 +47,36 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     null id counts as the highest. Windows are judged on the input. A removed word takes the white
     space after it along, and a null text comes back empty. Other columns are ignored.
     """
-    rows = _keyed(docs)
-    stretches = _suspect_stretches(rows, window)
-    passages = _confirmed(stretches, window)
-
+    if window < 1:
+        raise ValueError("a window needs at least one word")
+    rows = docs.select(doc_id(), whole_text()).withColumn("row_key", F.xxhash64("doc_id", "text"))
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    shard = F.pmod("row_key", F.lit(math.ceil(size / SHARD_BYTES))).alias("shard")
-    patterns = stretches.select(shard, "key").distinct().join(passages, "key")
-    both = rows.select(shard, "doc_id", "text", F.lit(-1).alias("first_word")).union(
-        patterns.select("shard", "first_doc", "text", "first_word")
-    )
+    rows = rows.withColumn("shard", F.pmod("row_key", F.lit(math.ceil(size / SHARD_BYTES))))
+
+    passages = _confirmed_passages(_suspect_stretches(rows, window), window)
+    both = rows.selectExpr("shard", "doc_id", "text", "-1 AS first_word").union(passages)
     schema = "doc_id bigint, n_words bigint, n_removed bigint, text string"
     return map_keyed(both, "shard", partial(_clean_shard, AUTOMATON_WORDS), schema)
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(doc_id(), whole_text()).withColumn("row_key", F.xxhash64("doc_id", "text"))
-
-
 def _suspect_stretches(rows: DataFrame, window: int) -> DataFrame:
     """The words of all stretches whose anchor recurs, under a ``key`` that equal windows share."""
-    if window < 1:
-        raise ValueError("a window needs at least one word")
     schema = "row_key bigint, anchor bigint, start int, windows int"
-    anchored = store(map_texts(rows.drop("doc_id"), partial(_anchor, window), schema))
+    anchored = store(map_texts(rows.select("row_key", "text"), partial(_anchor, window), schema))
     counts = anchored.groupBy("anchor").count().where("count > 1")
     recurring = store(counts.select("anchor", (F.col("count") > HOT_ANCHOR).alias("hot")))
     suspects = lookup_join(anchored, recurring, "anchor").groupBy("row_key")
-    listed = store(suspects.agg(F.collect_set(F.struct("anchor", "start", "windows", "hot")).alias("suspects")))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "windows", "anchor", "hot")))
+    listed = store(suspects.agg(in_order.alias("suspects")))
 
     split = rows.join(listed, "row_key").withColumn("words", computed_once(words_of(F.col("text"))))
-    stretches = split.select("row_key", "doc_id", "words", F.inline(F.col("suspects")))
+    stretches = split.select("shard", "doc_id", "words", F.inline(F.col("suspects")))
     pieces = stretches.selectExpr("*", "explode(sequence(start, start + if(hot, windows - 1, 0))) AS first_word")
     length = F.when(F.col("hot"), 1).otherwise(F.col("windows")) + window - 1
     spelt = pieces.withColumn("text", F.concat_ws(" ", F.slice("words", F.col("first_word") + 1, length)))
-    key = F.when(F.col("hot"), F.xxhash64("text")).otherwise(F.col("anchor"))
-    first_doc = F.coalesce("doc_id", F.lit(LAST_ID))
-    return store(spelt.select(key.alias("key"), "row_key", first_doc.alias("first_doc"), "first_word", "text"))
+    key = F.when(F.col("hot"), F.xxhash64("text")).otherwise(F.col("anchor")).alias("key")
+    rank = F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id")
+    return store(spelt.select("shard", rank, "text", "first_word", key, "hot"))
 
 
 def _anchor(window: int, chunk: pa.RecordBatch) -> Columns:
@@ -102,45 +86,52 @@ def _anchor(window: int, chunk: pa.RecordBatch) -> Columns:
     if not len(starts):
         return [[]]
     phrase_words = math.ceil(0.4 * window)
-    phrases = window_hashes(words.hashes(), phrase_words)
-    chosen = starts + sliding_window_view(phrases, window - phrase_words + 1).argmin(axis=1)[starts]
+    phrases, slack = window_hashes(words.hashes(), phrase_words).view(np.int64), window - phrase_words
+    chosen = starts + sliding_window_view(phrases, slack + 1).argmin(axis=1)[starts]
     opening = np.flatnonzero(np.diff(chosen, prepend=-1))
-    owners = words.owners[starts[opening]]
-    anchors, first_words = phrases[chosen[opening]].view(np.int64), starts[opening] - words.offsets[owners]
-    return chunk["row_key"].take(owners), anchors, first_words, np.diff(opening, append=len(starts))
+    anchors, firsts, windows = phrases[chosen[opening]], starts[opening], np.diff(opening, append=len(starts))
+    owners = words.owners[firsts]
 
+    # Two copies of a stretch in one text prove that it recurs, and the automaton finds all the others.
+    covering = [phrases[end + shift] for end in (firsts, firsts + windows - 1) for shift in (0, slack // 2, slack)]
+    kinds = _number_rows(np.column_stack([owners, windows, *covering]))
+    order = np.argsort(kinds, kind="stable")
+    needed = np.delete(np.arange(len(kinds)), order[2:][kinds[order[2:]] == kinds[order[:-2]]])
+    places = firsts - words.offsets[owners]
+    return chunk["row_key"].take(owners[needed]), anchors[needed], places[needed], windows[needed]
 
-def _confirmed(stretches: DataFrame, window: int) -> DataFrame:
-    first = F.min(F.struct("first_doc", "first_word")).alias("first")
-    distinct = stretches.groupBy("key", "text").agg(first, F.count("*").alias("copies"))
-    group = F.pmod("key", F.lit(stretches.count() // STRETCHES_PER_GROUP + 1)).alias("group")
-    grouped = distinct.select(group, "key", "text", "first.*", "copies")
-    return store(map_keyed(grouped, "group", partial(_confirm, window), _PASSAGES))
+
+def _confirmed_passages(stretches: DataFrame, window: int) -> DataFrame:
+    """Each passage with a ``shard`` in which it recurs, and the ``doc_id`` and ``first_word`` at which it is first."""
+    usual, hot = stretches.where("NOT hot"), stretches.where("hot")
+    grouped = usual.withColumn("key", F.pmod("key", F.lit(usual.count() // STRETCHES_PER_GROUP + 1)))
+    of_usual = map_keyed(grouped, "key", partial(_confirm, window), _PASSAGES)
+
+    first = F.min(F.struct("doc_id", "first_word")).alias("at")
+    firsts = hot.groupBy("key", "text").agg(first, F.count("*").alias("n"))
+    of_hot = hot.select("shard", "key").distinct().join(firsts.where("n > 1"), "key")
+    return store(of_usual.union(of_hot.select("shard", "at.doc_id", "text", "at.first_word")))
 
 
 def _confirm(window: int, group: pa.RecordBatch) -> Columns:
-    """The recurring windows of some stretches. Neighbours that never occur apart are joined into one passage."""
+    """The longest runs of a stretch's windows whose first occurrences lie earlier, and follow each other there."""
     words = Words(group["text"])
     starts = words.window_starts(window)
     owners = words.owners[starts]
-    docs, places, copies = (column[owners] for column in numbers(group, "first_doc", "first_word", "copies"))
+    docs, places = (column[owners] for column in numbers(group, "doc_id", "first_word"))
     places = places + starts - words.offsets[owners]
-    kinds = _number_rows(sliding_window_view(words.codes, window)[starts])
-    occurrences = np.bincount(kinds, copies).astype(np.int64)[kinds]
-
-    order = np.lexsort((places, docs, kinds))
-    chosen = np.zeros(len(starts), bool)
-    chosen[order[np.diff(kinds[order], prepend=-1) > 0]] = True
-    chosen &= occurrences > 1
-
-    adjacent = owners[1:] == owners[:-1]
-    pairs = _number_rows(np.column_stack([kinds[:-1], kinds[1:]]))
-    together = np.bincount(pairs, copies[1:] * adjacent)[pairs]
-    joined = adjacent & chosen[:-1] & chosen[1:] & (together == occurrences[:-1]) & (together == occurrences[1:])
-    opening, closing = chosen & ~np.append(False, joined), chosen & ~np.append(joined, False)
+
+    kinds, order = _number_rows(sliding_window_view(words.codes, window)[starts]), np.lexsort((places, docs))
+    ranks = np.full(len(kinds), len(kinds))
+    np.minimum.at(ranks, kinds[order], np.arange(len(kinds)))
+    first = order[ranks[kinds]]
+    later = (docs != docs[first]) | (places != places[first])
+
+    joined = later[:-1] & later[1:] & (np.diff(owners) == 0) & (np.diff(first) == 1) & (np.diff(owners[first]) == 0)
+    opening, closing = later & ~np.append(False, joined), later & ~np.append(joined, False)
     bounds = zip(words.starts[starts[opening]].tolist(), words.ends[starts[closing] + window - 1].tolist())
     texts = [words.raw[start:end] for start, end in bounds]
-    return group["key"].take(owners[opening]), texts, docs[opening], places[opening], occurrences[opening]
+    return group["shard"].take(owners[opening]), docs[first[opening]], texts, places[first[opening]]
 
 
 def _number_rows(matrix: np.ndarray) -> np.ndarray:
