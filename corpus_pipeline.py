@@ -38,7 +38,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every row's token ids, and return its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` as read back."""
+    """Write every row's token ids, and read back its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
     return export_tokens(docs, output_dir)
 
 

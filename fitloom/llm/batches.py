@@ -22,7 +22,7 @@ Columns = Sequence[Sequence | np.ndarray | pa.Array]
 
 
 def chunks(batch: pa.RecordBatch, size: int = CHUNK_BYTES, row_bytes: int = _ROW_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of whole rows with about ``size`` bytes of ``text``, each row counting ``row_bytes`` more."""
+    """Runs of whole rows with about ``size`` bytes of ``text``, each row counting ``row_bytes`` more."""
     for start, end in runs_of_size(pc.binary_length(batch["text"]).to_numpy() + row_bytes, size):
         yield batch.slice(start, end - start)
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 
 class Pattern(NamedTuple):
-    """Group 1 of ``expression`` is an identifier if ``is_valid`` accepts it. Only texts with a ``sign`` can have one."""
+    """Group 1 of ``expression`` is an identifier if ``is_valid`` accepts it. It always contains the ``sign``."""
 
     sign: str
     expression: str

@@ -103,9 +103,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir)
     found = find_personal_data(docs, train_tagger(label_by_patterns(docs)))
     kinds = F.col("pattern_spans.kind")
+    counts = {kind: F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in VALIDATED}
     return found.select(
         "doc_id",
-        *((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in VALIDATED),
+        *(count.cast("bigint").alias(f"n_{kind}") for kind, count in counts.items()),
         _digest(_spelt_spans("pattern_spans", "kind"), ",").alias("base_sha256"),
         F.concat_ws(",", _spelt_spans("spans", "kind")).alias("spans"),
         (F.size("spans") - F.size(kinds)).cast("bigint").alias("n_tagged"),

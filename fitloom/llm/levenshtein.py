@@ -1,4 +1,4 @@
-"""The intersection of Levenshtein automata with a trie of terms (Schulz and Mihov, 2002), run over many words at once."""
+"""Levenshtein automata intersected with a trie of terms (Schulz and Mihov, 2002), run over many words at once."""
 
 from __future__ import annotations
 

@@ -57,7 +57,8 @@ class Context:
 
         # An odd number of marks in the line so far opens a quotation. It counts if it also closes in that line.
         data = np.frombuffer(words.raw, np.uint8)
-        marks, breaks = np.flatnonzero(data == ord('"')), np.union1d(np.flatnonzero(data == ord("\n")), words.text_offsets)
+        marks = np.flatnonzero(data == ord('"'))
+        breaks = np.union1d(np.flatnonzero(data == ord("\n")), words.text_offsets)
         line = np.searchsorted(breaks, words.starts[hits], "right")
         at_start, at_hit, at_end = np.searchsorted(marks, [breaks[line - 1], words.starts[hits], breaks[line]])
         quoted = ((at_hit - at_start) % 2 == 1) & (at_end > at_hit)

@@ -29,6 +29,9 @@ _SPELLINGS = {"licence": "license", "Licence": "License", "LICENCE": "LICENSE"}
 _MATCH = "struct<licence: string, category: string, dice: double, start: bigint, end: bigint>"
 _ROUNDING = 1e-9
 
+# The first word, the word after the last, the Dice coefficient and the number of the template.
+_Passage = tuple[int, int, float, int]
+
 
 def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.85) -> DataFrame:
     """Per row: all ``matches`` in text order, and the ``licence``, ``category`` and ``dice`` of the most restrictive.
@@ -92,12 +95,13 @@ class TemplateIndex:
         starts = words.window_starts(2)
         places = pc.index_in(bigrams[starts], pa.array(self.known)).fill_null(-1).to_numpy()
         hits = places >= 0
-        rows, places = np.divmod(np.unique(words.owners[starts[hits]] * len(self.known) + places[hits]), len(self.known))
+        distinct = np.unique(words.owners[starts[hits]] * len(self.known) + places[hits])
+        rows, places = np.divmod(distinct, len(self.known))
         holders = np.diff(self.holder_offsets)[places]
         cells = np.repeat(rows, holders) * len(self.sets) + self.holders[ranges(self.holder_offsets[places], holders)]
         return np.bincount(cells, minlength=len(words.counts) * len(self.sets)).reshape(-1, len(self.sets))
 
-    def _passages(self, bigrams: np.ndarray, previous: np.ndarray, number: int) -> Iterator[tuple[int, int, float, int]]:
+    def _passages(self, bigrams: np.ndarray, previous: np.ndarray, number: int) -> Iterator[_Passage]:
         """The best passage from each run of the template's bigrams. Starting inside a run never scores higher."""
         size, shared = self.sizes[number], np.isin(bigrams, self.sets[number])
         longest = int(size * (2 - self.threshold) / self.threshold)
@@ -111,8 +115,8 @@ class TemplateIndex:
             if dice[last := dice.argmax()] >= self.threshold:
                 yield start, ends[np.searchsorted(ends, start + last, "right")] + 1, float(dice[last]), number
 
-    def _best_disjoint(self, passages: list[tuple[int, int, float, int]]) -> list[tuple[int, int, float, int]]:
-        chosen: list[tuple[int, int, float, int]] = []
+    def _best_disjoint(self, passages: list[_Passage]) -> list[_Passage]:
+        chosen: list[_Passage] = []
         for passage in sorted(passages, key=lambda p: (-p[2], -self.sizes[p[3]], p[3], p[0])):
             place = bisect(chosen, passage)
             if all(other[1] <= passage[0] or passage[1] <= other[0] for other in chosen[max(place - 1, 0) : place + 1]):

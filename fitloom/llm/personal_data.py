@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.batches import Columns, map_texts
 from fitloom.llm.corpus import doc_id, store, training_sample, whole_text
-from fitloom.llm.identifier_patterns import EXAMPLES, pattern_spans
+from fitloom.llm.identifier_patterns import EXAMPLES, VALIDATED, pattern_spans
 from fitloom.llm.shape_tagger import ShapeTagger, Span
 from fitloom.llm.words import replace_spans, true_runs
 
@@ -55,7 +55,7 @@ def train_tagger(
 
 
 def find_personal_data(docs: DataFrame, tagger: ShapeTagger) -> DataFrame:
-    """Per row: the ``pattern_spans``, all ``spans``, and the ``text`` with each replaced by its kind, as in ``<EMAIL>``.
+    """Per row: the ``pattern_spans``, all ``spans``, and the ``text`` with each masked by its kind, as in ``<EMAIL>``.
 
     Pattern spans are e-mail and IPv4 addresses, card numbers that pass the Luhn check, and international
     phone numbers. They always stay; the tagger adds its spans that they do not already cover. Spans
@@ -95,4 +95,5 @@ def _combined(text: str, certain: list[Span], tagged: list[Span]) -> list[Span]:
     covered = np.zeros(len(text), bool)
     for _, start, end in certain:
         covered[start:end] = True
-    return sorted(certain + [span for span in tagged if not covered[span[1] : span[2]].all()], key=lambda s: s[1])
+    added = [span for span in tagged if not covered[span[1] : span[2]].all()]
+    return sorted(certain + added, key=lambda span: (span[1], [*VALIDATED, span[0]].index(span[0])))

@@ -71,7 +71,8 @@ def write_token_files(
     order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
     ordered = docs.select(doc_id(), whole_text()).repartitionByRange(*order).sortWithinPartitions(*order)
     tokenize = partial(_tokenize, spark.sparkContext.broadcast(definition), end_id, id_type)
-    tokens = store(map_columns(ordered, tokenize, "doc_id bigint, part int, offset bigint, n_tokens bigint, ids binary"))
+    schema = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids binary"
+    tokens = store(map_columns(ordered, tokenize, schema))
 
     ids_by_rank = _ids_by_frequency(tokens, id_count, id_type)
     storage.write_bytes(spark, f"{folder}/ranks.bin", ids_by_rank.astype("<u4").tobytes())
@@ -179,4 +180,5 @@ def _read_files(ids_by_rank: np.ndarray, packed: bool, batches: Iterator[pa.Reco
             own, offsets = documents[first:end], bounds[first : end + 1] - bounds[first]
             ids = ids_by_rank[ranks[bounds[first] : bounds[end]]]
             lists = _packed(ids, offsets) if packed else pa.LargeListArray.from_arrays(offsets, ids)
-            yield pa.array(own["doc_id"].copy(), mask=~own["has_id"]), start + bounds[first:end], np.diff(offsets), lists
+            doc_ids = pa.array(own["doc_id"].copy(), mask=~own["has_id"])
+            yield doc_ids, start + bounds[first:end], np.diff(offsets), lists

@@ -71,7 +71,8 @@ def fit_toxicity(
     examples = docs.select(doc_id(), whole_text()).join(F.broadcast(chosen), "doc_id")
 
     uses = map_texts(examples, _word_uses, "word string, setting bigint, clean bigint", size=4 << 20)
-    vocabulary = store(uses.groupBy("word").agg(F.count_distinct("setting").alias("toxic"), F.sum("clean").alias("clean")))
+    tallies = F.count_distinct("setting").alias("toxic"), F.sum("clean").alias("clean")
+    vocabulary = store(uses.groupBy("word").agg(*tallies))
     toxic, clean = vocabulary.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return ToxicityModel(Lexicon.of([]), context)

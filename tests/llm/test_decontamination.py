@@ -44,7 +44,8 @@ def test_overlapping_items_in_one_or_several_shards(spark, monkeypatch, coverage
     chance = random.Random(0)
     texts = [" ".join(chance.choices(["a", "B,", "c", "é"], k=chance.randrange(40))) for _ in range(150)]
     items = [(number or None, " ".join(chance.choices("abcé", k=chance.randint(3, 16)))) for number in range(12)]
-    found = find_leaks(frame(spark, documents(texts)), small_frame(spark, items, SCHEMAS["benchmark"]), LeakLimits(6, coverage))
+    benchmark = small_frame(spark, items, SCHEMAS["benchmark"])
+    found = find_leaks(frame(spark, documents(texts)), benchmark, LeakLimits(6, coverage))
     expected = plain.leaks(texts, items, lambda length: min(6, math.ceil(coverage * length)))
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), [(n, *e) for n, e in enumerate(expected)])
 

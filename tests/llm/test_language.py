@@ -50,7 +50,8 @@ def test_a_language_in_two_scripts_and_unknown_languages(spark):
     both = documents(written_in(LATIN, range(40)) + written_in(CYRILLIC, range(40)), lang="two scripts")
     model = fit_languages(frame(spark, both + documents(written_in(GREEK, range(40)), 100, lang="one script")))
     texts = [text for letters in (LATIN, CYRILLIC, GREEK, OTHER_LATIN) for text in written_in(letters, (500, 549))]
-    found = identify_languages(frame(spark, documents([*texts, "漢字" * 50, prose(1, 8)])), model).orderBy("doc_id").collect()
+    unseen = frame(spark, documents([*texts, "漢字" * 50, prose(1, 8)]))
+    found = identify_languages(unseen, model).orderBy("doc_id").collect()
     assert [row.lang_pred for row in found[:6]] == ["two scripts"] * 4 + ["one script"] * 2
     assert min(row.score for row in found[:6]) > 0.55
     assert [row.rejected for row in found] == [False] * 6 + [True] * 3 + [False]

@@ -52,10 +52,11 @@ def test_every_template_is_told_from_all_the_others():
 def test_reworded_and_combined_notices(spark):
     wording = max((own.text for own in standard_templates() if own.licence == "MIT"), key=len)
     commented = " ".join(wording.split()).upper().replace("DOCUMENTATION", "HELP").replace(", ", ",\n// ")
-    texts = [f"😀 {commented}", "«Released under the MIT Licence». All rights reserved.", "Rights were reserved under it."]
+    texts = [f"😀 {commented}", "«Released under the MIT Licence». All rights reserved.", "Rights were reserved."]
     full, both, neither = scan_licences(frame(spark, documents(texts))).orderBy("doc_id").collect()
     assert full.licence == "MIT" and 0.95 < full.dice < 1 and full.matches[0][3:] == (2, len(texts[0]) - 1)
-    assert [texts[1][m.start : m.end] for m in both.matches] == ["Released under the MIT Licence", "All rights reserved"]
+    passages = [texts[1][match.start : match.end] for match in both.matches]
+    assert passages == ["Released under the MIT Licence", "All rights reserved"]
     assert both.category == "proprietary" and neither[1:] == (None, None, None, [])
 
 

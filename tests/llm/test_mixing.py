@@ -75,7 +75,8 @@ def test_the_job_meets_its_domain_weights_without_python(spark, data_root, monke
     tokens = Counter()
     for row in jobs.source_mixture(spark, str(data_root / "sf0.1")).collect():
         tokens[row.domain] += row.n_tokens
-    assert {name: count / tokens.total() for name, count in tokens.items()} == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=0.02)
+    shares = {name: count / tokens.total() for name, count in tokens.items()}
+    assert shares == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=0.02)
 
 
 def test_negative_weights_are_refused():

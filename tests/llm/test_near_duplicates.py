@@ -26,7 +26,8 @@ def signatures(texts):
 
 
 def overlapping_pairs(shared, own, count):
-    texts = [" ".join(f"{n}-{w}" for w in range(first, first + shared + own)) for n in range(count) for first in (0, own)]
+    sides = range(shared + own), range(own, shared + 2 * own)
+    texts = [" ".join(f"{pair}-{word}" for word in side) for pair in range(count) for side in sides]
     return signatures(texts), np.arange(0, 2 * count, 2), np.arange(1, 2 * count, 2)
 
 

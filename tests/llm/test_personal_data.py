@@ -18,7 +18,7 @@ from tests.llm import plain
 from tests.llm.samples import documents, frame, prose
 from tests.support import assert_same_rows, read_rows
 
-PIECES = ["a", "_", "@", "b.c", ".", "-", " ", "+", "(", ")", "1", "007", "256", "1.2.3", "4111111111111111", "+1 555 0100"]
+PIECES = [*"a_@.- +()1", "b.c", "007", "256", "1.2.3", "4111111111111111", "+1 555 0100"]
 
 
 def spelt(spans):
@@ -43,7 +43,8 @@ def test_inference_equals_enumeration():
     best, likely, moves = [], [], np.zeros((3, 3))
     for chain in np.split(emissions, lengths.cumsum()[:-1]):
         paths = np.array(list(product(range(3), repeat=len(chain))))
-        odds = np.exp(chain[range(len(chain)), paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        scores = chain[range(len(chain)), paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        odds = np.exp(scores)
         best += paths[odds.argmax()].tolist()
         likely += [np.bincount(labels, odds / odds.sum()) for labels in paths.T]
         for before, after in pairwise(paths.T):

@@ -17,7 +17,8 @@ from tests.support import assert_same_rows, fetched
 
 def test_counts_of_repetitive_texts(spark):
     chance = random.Random(0)
-    texts = ["".join(chance.choices(["a ", "b ", "😀 ", "\n", " ", "#", "\r"], [9, 9, 1, 3, 1, 1, 1], k=n)) for n in range(120)]
+    pieces = {"a ": 9, "b ": 9, "😀 ": 1, "\n": 3, " ": 1, "#": 1, "\r": 1}
+    texts = ["".join(chance.choices([*pieces], pieces.values(), k=length)) for length in range(120)]
     counted = small_frame(spark, enumerate(texts), "id int, text string").select("id", text_statistics(F.col("text")))
     assert [own[:5] for _, own in sorted(counted.collect())] == list(map(plain.text_counts, texts))
 

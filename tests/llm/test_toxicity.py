@@ -1,4 +1,4 @@
-"""Fuzzy matching against edit distances, context scores, and held-out accuracy. The insults are made up for the tests."""
+"""Fuzzy matching, context scores and held-out accuracy. The insults are made up for the tests."""
 
 import zlib
 
@@ -24,7 +24,8 @@ TERMS = st.tuples(st.text("abé", min_size=1, max_size=5), st.sampled_from(["",
 def test_the_automaton_finds_the_nearest_allowed_term(terms, words):
     def nearest(word):
         for number, (term, ending, allowed) in enumerate(terms):
-            edits = min(plain.edit_distance(term, word[:end]) for end in range(0 if ending else len(word), len(word) + 1))
+            ends = range(len(word) + 1) if ending else [len(word)]
+            edits = min(plain.edit_distance(term, word[:end]) for end in ends)
             if edits <= allowed:
                 yield edits, number
 
@@ -45,7 +46,7 @@ def scores(spark, model, texts):
 
 def test_abuse_outweighs_quotation_and_misspellings_are_caught(spark):
     model = ToxicityModel(Lexicon.of(["Nitwit", "loser", "dunderhead", "blockhead*"], innocent=["closer"]))
-    abusive = ["you nitwit", "YOU N1TWIT, l*ser", "you dundrhaad and nitwt", 'a 5" nail, you nitwit', "blockheaded loser"]
+    abusive = ["you nitwit", "YOU N1TWIT, l*ser", "you dundrhaad, nitwt", 'a 5" nail, you nitwit', "blockheaded loser"]
     cited = ["the sign read “nitwit” there", "they said nitwit", 'she wrote "you nitwit, you loser"']
     clean = ["come closer, you", None, ""]
     found = scores(spark, model, abusive + cited + clean)
