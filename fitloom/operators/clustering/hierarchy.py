@@ -1,12 +1,14 @@
 """Exact agglomerative clustering inside each of many sets of points in a plane.
 
 A set of up to ``TASK_CLUSTERS`` points is merged in one task. A larger set is first shrunk to that
-many clusters by merging all mutually nearest pairs at once, over and over, which gives the same tree
-for these linkages (Murtagh, 1983). Its costs are computed tile by tile across the cluster.
+many clusters in rounds. Mutually nearest pairs may merge in any order for these linkages (Murtagh,
+1983), so each compact tile of the set makes, in one task, all the merges that nothing outside it can
+forestall. Only if that gains little are all pairs of tiles compared, which always finds a merge.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -18,7 +20,15 @@ from pyspark.sql import functions as F
 from fitloom.operators.blocks import PARCELS, map_groups, open_parcels, pack_parcels
 from fitloom.operators.clustering.components import connected_components, lowest_connected, number_clusters
 from fitloom.operators.clustering.grid import distinct_sites
-from fitloom.operators.clustering.linkage import Clusters, check_linkage, member_costs, merge_order
+from fitloom.operators.clustering.linkage import (
+    Clusters,
+    check_linkage,
+    comparable,
+    least_costs,
+    member_costs,
+    merge_order,
+)
+from fitloom.operators.clustering.neighbourhoods import TILE, distances_to_outside, in_compact_tiles
 from fitloom.operators.clustering.single_linkage import single_linkage
 from fitloom.operators.groups import across_tasks, split_by_size, tile_sides
 from fitloom.operators.joins import lookup_join
@@ -27,6 +37,8 @@ from fitloom.operators.reshape import tagged_union, union_all
 from fitloom.session import concurrently
 from fitloom.storage import materialize, materialize_counted
 
+log = logging.getLogger(__name__)
+
 TASK_CLUSTERS = 3000
 TILE_SITES = 2000
 
@@ -113,15 +125,20 @@ def _large_trees(points: DataFrame, linkage: str) -> DataFrame:
     names = "site AS name_a", "point_id AS name_b"
     merges = [queued.selectExpr("set_id", *names, "position + 1 AS n_points", "0d AS cost")]
 
+    stuck = False
     while True:
         sizes = members.where("site = name").groupBy("set_id").count()
         crowded, count = materialize_counted(sizes.where(F.col("count") > TASK_CLUSTERS))
         if count == 0:
             break
-        merges.append(materialize(_mutual_pairs(lookup_join(members, crowded, "set_id", "left_semi"), linkage)))
-        renames = merges[-1].selectExpr("set_id", "name_b AS name", "name_a")
+        merge = _mutual_pairs if stuck or linkage == "single" else _merges_inside_tiles
+        found, count = materialize_counted(merge(lookup_join(members, crowded, "set_id", "left_semi"), linkage))
+        log.info("a round of %s linkage made %d merges", linkage, count)
+        merges.append(found.drop("new_name"))
+        stuck = not stuck and count < TILE_SITES / 10
+        renames = found.selectExpr("set_id", "name_b AS name", "new_name")
         renamed = lookup_join(members, renames, ["set_id", "name"], "left")
-        members = materialize(renamed.withColumn("name", F.coalesce("name_a", "name")).drop("name_a"))
+        members = materialize(renamed.withColumn("name", F.coalesce("new_name", "name")).drop("new_name"))
 
     def measure(table: pa.Table) -> pa.Table:
         found = _tile_costs(table, linkage)
@@ -133,6 +150,22 @@ def _large_trees(points: DataFrame, linkage: str) -> DataFrame:
     return ordered.withColumn("step", F.col("step").cast("int"))
 
 
+def _merges_inside_tiles(members: DataFrame, linkage: str) -> DataFrame:
+    """Merges that may build on each other, each with the ``new_name`` under which its clusters end the round."""
+
+    def merge(table: pa.Table) -> pa.Table:
+        sites = _as_clusters(table.sort_by([(name, "ascending") for name in ("name", "x", "y")]), "name")
+        with np.errstate(over="ignore", invalid="ignore"):
+            clusters, _, costs = member_costs(sites, sites, linkage)
+            limits = least_costs(clusters, distances_to_outside(clusters.means, table["around"][0].as_py()), linkage)
+        tree = _tree_table(table["set_id"][0].as_py(), clusters, linkage, np.fmin(costs, costs.T), limits)
+        a, b = (np.searchsorted(clusters.names, tree[side]) for side in ("name_a", "name_b"))
+        return tree.append_column("new_name", pa.array(clusters.names[lowest_connected(len(limits), a, b)[a]]))
+
+    tiles = across_tasks(in_compact_tiles(members, TILE_SITES), TILE)
+    return map_groups(tiles, TILE, merge, f"{_TREE_SCHEMA}, new_name bigint").drop("step")
+
+
 def _tile_pairs(members: DataFrame) -> DataFrame:
     first, second = tile_sides(members.drop("site"), ["set_id"], ["name"], TILE_SITES)
     return across_tasks(tagged_union({0: first, 1: second}, "side"), _TILE_KEYS)
@@ -160,7 +193,7 @@ def _mutual_pairs(members: DataFrame, linkage: str) -> DataFrame:
     def cheapest(table: pa.Table) -> pa.Table:
         offers = [pa.table([np.empty(0, np.int64)] * 4 + [np.empty(0)], names=names)]
         if found := _tile_costs(table, linkage):
-            first, second, matrix = found
+            first, second, matrix = *found[:2], comparable(found[2], linkage)
             for own, others, costs in ((first, second, matrix), (second, first, matrix.T)):
                 best = others.take(costs.argmin(axis=1))
                 set_ids = np.full(len(costs), table["set_id"][0].as_py())
@@ -171,7 +204,7 @@ def _mutual_pairs(members: DataFrame, linkage: str) -> DataFrame:
     choices = first_rows(map_groups(_tile_pairs(members), _TILE_KEYS, cheapest, schema), names[:2], ["cost", "other"])
     pairs = choices.groupBy("set_id", F.expr("least(name, other) AS name_a"), F.expr("greatest(name, other) AS name_b"))
     counted = pairs.agg(F.max("n_points").alias("n_points"), F.max("cost").alias("cost"), F.count("*").alias("votes"))
-    return counted.where("votes = 2").drop("votes")
+    return counted.where("votes = 2").drop("votes").withColumn("new_name", F.col("name_a"))
 
 
 def _finish_tree(table: pa.Table, linkage: str) -> pa.Table:
@@ -193,8 +226,10 @@ def _as_clusters(table: pa.Table, name: str) -> Clusters:
     return Clusters.of_points(table[name].to_numpy(), positions, weights)
 
 
-def _tree_table(set_id: int, clusters: Clusters, linkage: str, costs: np.ndarray | None = None) -> pa.Table:
-    merges = merge_order(clusters, linkage, costs=costs)
+def _tree_table(
+    set_id: int, clusters: Clusters, linkage: str, costs: np.ndarray | None = None, limits: np.ndarray | None = None
+) -> pa.Table:
+    merges = merge_order(clusters, linkage, costs=costs, limits=limits)
     return pa.table(
         {
             "set_id": np.full(len(merges.a), set_id),

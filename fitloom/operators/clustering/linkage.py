@@ -1,4 +1,8 @@
-"""Linkage costs and the order of merges for a bounded number of clusters, as computed inside a task."""
+"""Linkage costs and the order of merges for a bounded number of clusters, as computed inside a task.
+
+Equal costs must be recognised as equal. So the error linkages work on sums and divide only once,
+at the end, which is exact for points on a lattice; and mean distances are compared without their last bits.
+"""
 
 from __future__ import annotations
 
@@ -11,21 +15,33 @@ import numpy as np
 LINKAGES = ("single", "complete", "average", "merged_sse", "ward")
 _BY_MEANS = ("merged_sse", "ward")
 _SLAB_CELLS = 1 << 20
+_COMPARED_BITS = 38
 
 
 class Clusters(NamedTuple):
-    """Clusters in order of their names, with their sizes, means and squared errors."""
+    """Clusters in order of their names. ``sums`` and ``squares`` add up offsets from one member, the anchor."""
 
     names: np.ndarray
     sizes: np.ndarray
-    means: np.ndarray
-    errors: np.ndarray
+    anchors: np.ndarray
+    sums: np.ndarray
+    squares: np.ndarray
 
     @staticmethod
     def of_points(names: np.ndarray, positions: np.ndarray, weights: np.ndarray | None = None) -> Clusters:
         """Every point as a cluster of its own."""
         sizes = np.ones(len(names)) if weights is None else weights.astype(float)
-        return Clusters(names, sizes, positions, np.zeros(len(names)))
+        return Clusters(names, sizes, positions, np.zeros(positions.shape), np.zeros(len(names)))
+
+    @property
+    def means(self) -> np.ndarray:
+        """Each cluster's mean position."""
+        return self.anchors + self.sums / self.sizes[:, None]
+
+    @property
+    def pair_squares(self) -> np.ndarray:
+        """The summed squared distances between a cluster's points, which is its size times its squared error."""
+        return np.maximum(self.sizes * self.squares - np.vecdot(self.sums, self.sums), 0)
 
     def take(self, rows: np.ndarray | slice) -> Clusters:
         """Some of the clusters."""
@@ -35,13 +51,17 @@ class Clusters(NamedTuple):
         """One cluster per group number, which must count from 0 without gaps."""
         names = np.full(groups.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(names, groups, self.names)
-        anchors = np.empty((len(names), self.means.shape[1]))
-        anchors[groups] = self.means
-        sizes = np.bincount(groups, self.sizes)
-        offsets = [np.bincount(groups, self.sizes * column) / sizes for column in (self.means - anchors[groups]).T]
-        means = anchors + np.column_stack(offsets)
-        spread = self.sizes * np.square(self.means - means[groups]).sum(axis=1)
-        return Clusters(names, sizes, means, np.bincount(groups, self.errors + spread))
+        anchors, naming = np.empty((len(names), self.anchors.shape[1])), self.names == names[groups]
+        anchors[groups[naming]] = self.anchors[naming]
+        sums, squares = self.around(anchors[groups])
+        summed = np.column_stack([np.bincount(groups, column) for column in sums.T])
+        return Clusters(names, np.bincount(groups, self.sizes), anchors, summed, np.bincount(groups, squares))
+
+    def around(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums and squares of the offsets from other anchors."""
+        shifts = self.anchors - anchors
+        sums = self.sums + self.sizes[..., None] * shifts
+        return sums, self.squares + np.vecdot(shifts, sums + self.sums)
 
 
 class Merges(NamedTuple):
@@ -60,12 +80,20 @@ def check_linkage(linkage: str) -> None:
 
 
 def summary_costs(first: Clusters, second: Clusters, linkage: str) -> np.ndarray:
-    """Costs from means alone: exact for the two error linkages, and for the others between points."""
-    squared = sum(np.square(p[:, None] - q) for p, q in zip(first.means.T, second.means.T))
-    if linkage not in _BY_MEANS:
-        return np.sqrt(squared)
-    rise = first.sizes[:, None] * second.sizes / (first.sizes[:, None] + second.sizes) * squared
-    return rise if linkage == "ward" else rise + (first.errors[:, None] + second.errors)
+    """Costs from sums alone: exact for the two error linkages, and for the others between points."""
+    left, right = first.sizes[:, None], second.sizes
+    pairs = left * right
+    # The squared distance between the means, times the squared number of pairs.
+    gaps = sum(
+        np.square(pairs * (p[:, None] - q) + (right * s[:, None] - left * t))
+        for p, q, s, t in zip(first.anchors.T, second.anchors.T, first.sums.T, second.sums.T)
+    )
+    if linkage == "ward":
+        return gaps / (pairs * (left + right))
+    if linkage == "merged_sse":
+        own, other = first.pair_squares[:, None], second.pair_squares
+        return (own + other + (right**2 * own + left**2 * other + gaps) / pairs) / (left + right)
+    return np.sqrt(gaps / pairs**2)
 
 
 def member_costs(first: Clusters, second: Clusters, linkage: str) -> tuple[Clusters, Clusters, np.ndarray]:
@@ -80,7 +108,7 @@ def member_costs(first: Clusters, second: Clusters, linkage: str) -> tuple[Clust
     step = max(1, _SLAB_CELLS // len(columns))
     for start in range(0, len(rows), step):
         slab = first.take(slice(start, start + step))
-        distances = summary_costs(slab, second, linkage)
+        distances = np.sqrt(sum(np.square(p[:, None] - q) for p, q in zip(slab.anchors.T, second.anchors.T)))
         if linkage == "average":
             distances *= slab.sizes[:, None] * second.sizes
         owners, firsts = np.unique(rows[start : start + step], return_index=True)
@@ -89,29 +117,41 @@ def member_costs(first: Clusters, second: Clusters, linkage: str) -> tuple[Clust
     return left, right, costs / (left.sizes[:, None] * right.sizes) if linkage == "average" else costs
 
 
-def merge_order(clusters: Clusters, linkage: str, remaining: int = 1, costs: np.ndarray | None = None) -> Merges:
+def merge_order(
+    clusters: Clusters,
+    linkage: str,
+    remaining: int = 1,
+    costs: np.ndarray | None = None,
+    limits: np.ndarray | None = None,
+) -> Merges:
     """Merge the cheapest pair until ``remaining`` clusters are left; equal costs go by the lowest names.
 
     Each cluster remembers its cheapest partner, so a merge rescans only the rows that it affects.
+    If the clusters are part of a larger set, ``limits`` has the least cost at which each could merge
+    with one of the others. Only merges that those others cannot forestall are then made (Dhulipala et al., 2023).
     """
-    largest = np.finfo(float).max
+    largest, count = np.finfo(float).max, len(clusters.names)
     state = Clusters(clusters.names, *(values.astype(float) for values in clusters[1:]))
+    limits = np.full(count, np.inf) if limits is None else limits.copy()
+    gone, waiting, merges = np.zeros(count, bool), np.zeros(count), []
     with np.errstate(over="ignore", invalid="ignore"):
-        costs = np.fmin(summary_costs(state, state, linkage) if costs is None else costs, largest)
+        exact = np.fmin(summary_costs(state, state, linkage) if costs is None else costs, largest)
+        costs = comparable(exact, linkage)
         np.fill_diagonal(costs, np.inf)
-        gone = np.zeros(len(costs), bool)
         partner, cheapest = costs.argmin(axis=1), costs.min(axis=1)
 
-        count = max(len(costs) - remaining, 0)
-        merges = Merges(np.empty(count, np.intp), np.empty(count, np.intp), np.empty(count), np.empty(count))
-        for step in range(count):
-            a = cheapest.argmin()
-            b = partner[a]
-            merges.a[step], merges.b[step], merges.costs[step] = a, b, cheapest[a]
-            row = np.fmin(_absorb(state, costs, a, b, linkage), largest)
-            merges.sizes[step] = state.sizes[a]
-
-            gone[b] = True
+        while len(merges) < count - remaining:
+            a = (cheapest + waiting).argmin()
+            b, cost = partner[a], cheapest[a] + waiting[a]
+            if cost == np.inf:
+                break
+            if waiting[b] or partner[b] != a or not cost < min(limits[a], limits[b]):
+                waiting[a] = np.inf
+                continue
+            exact[a] = exact[:, a] = row = np.fmin(_absorb(state, exact, a, b, linkage), largest)
+            merges.append((a, b, state.sizes[a], cost))
+
+            row, gone[b], limits[a] = comparable(row, linkage), True, min(limits[a], limits[b])
             row[gone] = row[a] = costs[:, b] = cheapest[b] = np.inf
             costs[a] = costs[:, a] = row
             stale = np.flatnonzero(((partner == a) | (partner == b)) & (row > cheapest))
@@ -119,22 +159,39 @@ def merge_order(clusters: Clusters, linkage: str, remaining: int = 1, costs: np.
             np.minimum(cheapest, row, out=cheapest)
             partner[stale] = costs[stale].argmin(axis=1)
             cheapest[stale] = costs[stale, partner[stale]]
+    a, b, sizes, paid = np.array(merges).reshape(-1, 4).T
     # These linkages never get cheaper; this removes dips in the last digit.
-    return merges._replace(costs=np.maximum.accumulate(merges.costs))
+    return Merges(a.astype(np.intp), b.astype(np.intp), sizes, np.maximum.accumulate(paid))
+
+
+def comparable(costs: np.ndarray, linkage: str) -> np.ndarray:
+    """Costs as they are compared. The last bits of a mean distance depend on the order of its sum."""
+    if linkage != "average":
+        return costs
+    fractions, exponents = np.frexp(costs)
+    with np.errstate(over="ignore"):
+        rounded = np.ldexp(np.rint(np.ldexp(fractions, _COMPARED_BITS)), exponents - _COMPARED_BITS)
+    return np.where(rounded < np.inf, rounded, costs)
+
+
+def least_costs(clusters: Clusters, distances: np.ndarray, linkage: str) -> np.ndarray:
+    """What each cluster's merge with another must cost at least, if their means are these ``distances`` apart."""
+    if linkage in _BY_MEANS:
+        own = clusters.pair_squares / clusters.sizes if linkage == "merged_sse" else 0
+        return own + clusters.sizes / (clusters.sizes + 1) * np.square(distances)
+    return np.zeros(len(distances)) if linkage == "single" else distances
 
 
 def _absorb(state: Clusters, costs: np.ndarray, a: int, b: int, linkage: str) -> np.ndarray:
     """Make cluster ``a`` the union of ``a`` and ``b``, and give its cost against every cluster."""
-    size = state.sizes[a]
     state.sizes[a] += state.sizes[b]
-    share = state.sizes[b] / state.sizes[a]
     if linkage == "single":
         return np.minimum(costs[a], costs[b])
     if linkage == "complete":
         return np.maximum(costs[a], costs[b])
     if linkage == "average":
-        return costs[a] + (costs[b] - costs[a]) * share
-    gap = state.means[b] - state.means[a]
-    state.errors[a] += state.errors[b] + size * share * (gap @ gap)
-    state.means[a] += gap * share
+        return costs[a] + (costs[b] - costs[a]) * (state.sizes[b] / state.sizes[a])
+    sums, squares = state.take(b).around(state.anchors[a])
+    state.sums[a] += sums
+    state.squares[a] += squares
     return summary_costs(state.take(slice(a, a + 1)), state, linkage)[0]

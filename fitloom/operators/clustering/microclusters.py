@@ -1,119 +1,192 @@
-"""Approximate agglomerative clustering of a whole table, through a summary of bounded size.
+"""Approximate agglomerative clustering of a whole table, in any dimension, through a summary of bounded size.
 
-One pass reduces the points to the occupied cells of the finest grid that has at most ``MAX_CELLS`` of
-them, each with its size, mean and squared error (after Zhang, Ramakrishnan and Livny, 1996). The
-cells are merged exactly, and every point takes the cluster of its cell. With no more distinct
+Space is cut into cells, pass by pass, by splitting those that hold the most squared error. So heavy
+groups are told apart however many strays there are. The cells are then merged exactly, as clusters
+with their sizes and sums (after Zhang, Ramakrishnan and Livny, 1996). With no more distinct
 positions than cells, nothing is approximated.
 """
 
 from __future__ import annotations
 
-import bisect
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from fitloom.operators.blocks import sum_over_tasks, total
-from fitloom.operators.bounded import small_frame
+from fitloom.functions.columns import ColumnOrName, as_column
+from fitloom.operators.blocks import Blocks, map_batches, matrix_of
 from fitloom.operators.clustering.hierarchy import cut_labels
-from fitloom.operators.clustering.kmeans import nearest
+from fitloom.operators.clustering.kmeans import Points, nearest, point_blocks
 from fitloom.operators.clustering.linkage import Clusters, check_linkage
-from fitloom.operators.groups import spread
 
-MAX_CELLS = 2000
-_LEVELS = range(-1000, 1023)
-_WHOLE = 2.0**52
-_POLISH_STEPS = 100
+log = logging.getLogger(__name__)
 
+CELLS = 2000
+# Ward clusters are tightened until a step wins less than this share of their squared error.
+_SETTLED = 1e-3
 
-@dataclass(frozen=True)
-class GridSummary:
-    """The occupied cells of side ``2 ** level``, with their ``corners`` as complex numbers.
-
-    The grids are nested, so summaries can be added, and the sum does not depend on partitioning.
-    """
-
-    max_cells: int
-    level: int
-    corners: np.ndarray
-    cells: Clusters
-
-    @staticmethod
-    def of(max_cells: int, lowest_level: int, corners: np.ndarray, cells: Clusters) -> GridSummary:
-        """Coarsen cells, or points, just enough."""
-        levels = range(lowest_level, _LEVELS.stop)
-
-        def fits(level: int) -> bool:
-            return len(np.unique(_snap(corners, level), sorted=False)) <= max_cells
-
-        level = lowest_level if fits(lowest_level) else levels[bisect.bisect_left(levels[:-1], True, key=fits)]
-        snapped, groups = np.unique(_snap(corners, level), return_inverse=True)
-        return GridSummary(max_cells, level, snapped, cells.pooled(groups))
+Labeller = Callable[[np.ndarray], np.ndarray]
 
-    def __add__(self, other: GridSummary) -> GridSummary:
-        cells = Clusters(*map(np.concatenate, zip(self.cells, other.cells)))
-        corners = np.concatenate([self.corners, other.corners])
-        return GridSummary.of(self.max_cells, max(self.level, other.level), corners, cells)
 
+class Clustering(NamedTuple):
+    """A function from vectors to their clusters, numbered from 0 by lowest id, and the clusters' means."""
 
-def summarise(points: DataFrame) -> GridSummary | None:
-    """The grid summary of finite ``(point_id, x, y)``; None if there are no points."""
-    max_cells = MAX_CELLS
+    label: Labeller
+    means: np.ndarray
 
-    def of_batch(batch: pa.RecordBatch) -> GridSummary:
-        ids, x, y = (column.to_numpy() for column in batch.columns)
-        return GridSummary(max_cells, _LEVELS.start, x + 1j * y, Clusters.of_points(ids, np.column_stack([x, y])))
 
-    def of_task(batches: Iterator[pa.RecordBatch]) -> GridSummary | None:
-        summary = total(map(of_batch, batches))
-        return summary and GridSummary.of(max_cells, summary.level, summary.corners, summary.cells)
+def agglomerate(
+    rows: DataFrame, key: str, vector: ColumnOrName, k: int, linkages: Sequence[str], cells: int = CELLS
+) -> DataFrame:
+    """Add per linkage ``<linkage>_cluster``, one of at most ``k``, and the ``<linkage>_distance`` from its mean."""
+    with point_blocks(rows, key, vector) as blocks:
+        return with_clusters(rows, vector, fit_clusterings(blocks, k, linkages, cells))
 
-    return sum_over_tasks(spread(points.select("point_id", "x", "y"), "point_id"), of_task)
 
-
-def agglomerate(points: DataFrame, k: int, linkages: Sequence[str]) -> DataFrame:
-    """Add a column ``<linkage>_cluster`` per linkage: at most ``k`` clusters, from 0 by lowest point id."""
+def fit_clusterings(
+    blocks: Blocks, k: int, linkages: Sequence[str], cells: int = CELLS
+) -> dict[str, Clustering | None]:
+    """Cut the points into ``k`` clusters under each linkage, through the same ``cells``. None without points."""
     for linkage in linkages:
         check_linkage(linkage)
-    summary = summarise(points)
-    if summary is None:
-        return points.withColumns({f"{linkage}_cluster": F.lit(None).cast("int") for linkage in linkages})
-
-    order = np.argsort(summary.cells.names)
-    cells, corners = summary.cells.take(order), summary.corners[order]
-    labels = [cut_labels(cells, k, linkage) for linkage in linkages]
-    if cells.errors.any():
-        labels = [_polish(cells, cut) if linkage == "ward" else cut for linkage, cut in zip(linkages, labels)]
-
-    names = [f"{linkage}_cluster" for linkage in linkages]
-    rows = zip(*(values.tolist() for values in (corners.real, corners.imag, *labels)))
-    lookup = small_frame(points.sparkSession, rows, "_x double, _y double, " + ", ".join(f"{n} int" for n in names))
-    placed = points.withColumns({f"_{axis}": _corner(F.col(axis), summary.level) for axis in "xy"})
-    # The lookup has at most MAX_CELLS rows.
-    return placed.join(F.broadcast(lookup), ["_x", "_y"]).select(*points.columns, *names)
-
-
-def _polish(cells: Clusters, labels: np.ndarray) -> np.ndarray:
-    """Move cells to their nearest cluster mean, which wins back squared error that the grid has cost."""
-    for _ in range(_POLISH_STEPS):
-        moved = nearest(cells.means, cells.pooled(labels).means)[0]
-        if np.array_equal(moved, labels) or len(np.unique(moved)) <= labels.max():
-            break
-        labels = moved
-    return np.argsort(np.argsort(cells.pooled(labels).names))[labels]
-
-
-def _snap(positions: np.ndarray, level: int) -> np.ndarray:
-    values, side = positions.view(float), 2.0**level
-    with np.errstate(over="ignore"):
-        cells = values / side
-    return (np.where(np.abs(cells) < _WHOLE, np.floor(cells) * side, values) + 0.0).view(complex)
-
-
-def _corner(value: Column, level: int) -> Column:
-    cell = value / 2.0**level
-    return F.when(F.abs(cell) < _WHOLE, F.floor(cell) * 2.0**level).otherwise(value)
+    if not 1 <= k <= cells:
+        raise ValueError(f"{cells} cells cannot be merged into {k} clusters")
+    tree = _Tree(np.zeros((1, 2), np.intp), np.zeros((1, 2)), np.zeros(1, np.intp))
+    found = _summarise(blocks, tree.leaves)
+    if found is None:
+        return dict.fromkeys(linkages)
+    while len(chosen := _worst_cells(found, cells)):
+        tree = tree.split(found, chosen)
+        found = _summarise(blocks, tree.leaves)
+
+    clusterings, order = {}, np.argsort(found.clusters.names)
+    for linkage in linkages:
+        labels = np.zeros(len(tree.children), np.int32)
+        labels[found.numbers[order]] = cut_labels(found.clusters.take(order), k, linkage)
+        clusters = found.clusters.pooled(labels[found.numbers])
+        inside, whole = _error(found.clusters), _error(clusters)
+        log.info("%s linkage: of a squared error of %g, %g lies inside cells", linkage, whole, inside)
+        clusterings[linkage] = Clustering(lambda vectors, labels=labels: labels[tree.leaves(vectors)], clusters.means)
+        if linkage == "ward" and inside > 0:
+            clusterings[linkage] = _tightened(blocks, clusterings[linkage], whole)
+    return clusterings
+
+
+def with_clusters(rows: DataFrame, vector: ColumnOrName, clusterings: Mapping[str, Clustering | None]) -> DataFrame:
+    """Add the columns of :func:`agglomerate`."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, labelled = matrix_of(batch["_vector"]), batch.drop_columns("_vector")
+            for name, clustering in clusterings.items():
+                labels = clustering.label(vectors)
+                labelled = labelled.append_column(f"{name}_cluster", pa.array(labels, pa.int32()))
+                distances = np.linalg.norm(vectors - clustering.means[labels], axis=1)
+                labelled = labelled.append_column(f"{name}_distance", pa.array(distances))
+            yield labelled
+
+    added = StructType.fromDDL(", ".join(f"{name}_cluster int, {name}_distance double" for name in clusterings))
+    return map_batches(rows.withColumn("_vector", as_column(vector)), label, StructType([*rows.schema, *added]))
+
+
+@dataclass(frozen=True)
+class _Groups:
+    """The points under each of some ``numbers``, with their squared error and their extent along every axis."""
+
+    numbers: np.ndarray
+    clusters: Clusters
+    errors: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    def pooled(self) -> _Groups:
+        numbers, groups = np.unique(self.numbers, return_inverse=True)
+        clusters, order = self.clusters.pooled(groups), np.argsort(groups, kind="stable")
+        errors = self.errors + self.clusters.sizes[:, None] * np.square(self.clusters.means - clusters.means[groups])
+        starts = np.searchsorted(groups[order], np.arange(len(numbers)))
+        combined = zip((np.add, np.minimum, np.maximum), (errors, self.low, self.high))
+        return _Groups(numbers, clusters, *(combine.reduceat(values[order], starts) for combine, values in combined))
+
+    def __add__(self, other: _Groups) -> _Groups:
+        mine, theirs = ((own.numbers, own.errors, own.low, own.high) for own in (self, other))
+        numbers, *rest = map(np.concatenate, zip(mine, theirs))
+        return _Groups(numbers, Clusters(*map(np.concatenate, zip(self.clusters, other.clusters))), *rest).pooled()
+
+
+class _Tree(NamedTuple):
+    """Each inner node cuts two ``axes`` at ``thresholds`` into four consecutive ``children``. A leaf's are 0."""
+
+    axes: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+
+    def leaves(self, vectors: np.ndarray) -> np.ndarray:
+        nodes, rows = np.zeros(len(vectors), np.intp), np.arange(len(vectors))
+        while len(rows := rows[self.children[nodes[rows]] > 0]):
+            above = vectors[rows[:, None], self.axes[nodes[rows]]] > self.thresholds[nodes[rows]]
+            nodes[rows] = self.children[nodes[rows]] + above @ [1, 2]
+        return nodes
+
+    def split(self, cells: _Groups, chosen: np.ndarray) -> _Tree:
+        """Cut cells at their mean along the axis with the most error, and along the next if that has nearly as much."""
+        errors = np.where(cells.low < cells.high, _coarse(cells.errors), -1)[chosen]
+        axes = np.argsort(-errors, axis=1, kind="stable")[:, [0, min(1, errors.shape[1] - 1)]]
+        low, high, means = (values[chosen[:, None], axes] for values in (cells.low, cells.high, cells.clusters.means))
+        thresholds = np.fmin(low + _coarse(np.maximum(means - low, 0)), np.nextafter(high, -np.inf))
+        first, second = np.take_along_axis(errors, axes, axis=1).T
+        thresholds[second < first / 4, 1] = np.inf
+
+        grown = _Tree(*(np.concatenate([own, np.zeros((4 * len(chosen), *own.shape[1:]), own.dtype)]) for own in self))
+        nodes = cells.numbers[chosen]
+        grown.axes[nodes], grown.thresholds[nodes] = axes, thresholds
+        grown.children[nodes] = len(self.children) + 4 * np.arange(len(chosen))
+        return grown
+
+
+def _summarise(blocks: Blocks, label: Labeller) -> _Groups | None:
+    def of_block(block: Points, _: None) -> _Groups:
+        points, vectors = Clusters.of_points(*block), block.vectors
+        return _Groups(label(vectors), points, np.zeros(vectors.shape), vectors, vectors).pooled()
+
+    return blocks.aggregate(of_block, result_bytes=4 << 20)
+
+
+def _worst_cells(found: _Groups, cells: int) -> np.ndarray:
+    """The cells to split next: all while there is plenty of room, then those with the most error that still fit."""
+    errors, room = _coarse(found.errors.sum(axis=1)), cells - len(found.numbers)
+    divisible = np.flatnonzero((found.low < found.high).any(axis=1))
+    ranked = divisible[np.argsort(-errors[divisible], kind="stable")]
+    if len(ranked) and 16 * len(ranked) > room:
+        ranked = ranked[errors[ranked] >= errors[ranked].mean() / 2]
+    return ranked[: max(0, -(-room // 2))]
+
+
+def _tightened(blocks: Blocks, clustering: Clustering, error: float) -> Clustering:
+    """Move points to their nearest cluster mean, which wins back the squared error that the cells have cost."""
+    while True:
+        centres = clustering.means
+        moved = _summarise(blocks, lambda vectors: nearest(vectors, centres)[0]).clusters
+        if len(moved.names) < len(centres) or not _error(moved) < (1 - _SETTLED) * error:
+            return clustering
+        order, error = np.argsort(moved.names), _error(moved)
+        clustering = Clustering(_nearest_of(centres, np.argsort(order)), moved.means[order])
+
+
+def _nearest_of(centres: np.ndarray, numbers: np.ndarray) -> Labeller:
+    return lambda vectors: numbers[nearest(vectors, centres)[0]]
+
+
+def _error(clusters: Clusters) -> float:
+    return (clusters.pair_squares / clusters.sizes).sum()
+
+
+def _coarse(values: np.ndarray) -> np.ndarray:
+    """Values to about three digits, so that a decision does not depend on the order in which they were summed."""
+    fractions, exponents = np.frexp(np.fmin(values, 1e300))
+    # The offset keeps round numbers, such as the means of a lattice, off the rounding boundaries.
+    return np.ldexp(np.rint(fractions * 1024 + 0.0137), exponents - 10)

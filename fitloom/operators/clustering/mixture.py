@@ -139,7 +139,7 @@ def _expect(vectors: np.ndarray, mixture: Mixture) -> tuple:
 def fit_from_means(blocks: Blocks, means: np.ndarray, tolerance: float = 1e-4) -> MixtureFit | None:
     """Fit from equal, broad components at ``means``, until the total log-likelihood settles."""
     start = Mixture.around(means, blocks.aggregate(lambda block, _: Moments.of(block.vectors)))
-    return None if start is None else fit_mixture(blocks, start, tolerance)
+    return None if start is None else fit_mixture(blocks, start, tolerance, compare_start=False)
 
 
 def fit_from_clusters(blocks: Blocks, centres: np.ndarray, tolerance_per_point: float = 1e-3) -> MixtureFit:
@@ -152,13 +152,19 @@ def fit_from_clusters(blocks: Blocks, centres: np.ndarray, tolerance_per_point:
     moments = blocks.aggregate(cluster_moments)
     k, dimensions = centres.shape
     start = Mixture(np.zeros(k), centres, np.array([RIDGE * np.eye(dimensions)] * k)).refitted(moments)
-    return fit_mixture(blocks, start, tolerance_per_point * sum(part.mass for part in moments if part))
+    tolerance = tolerance_per_point * sum(part.mass for part in moments if part)
+    return fit_mixture(blocks, start, tolerance, compare_start=True)
 
 
-def fit_mixture(blocks: Blocks, start: Mixture, tolerance: float, max_steps: int = MAX_STEPS) -> MixtureFit:
-    """Step until two successive steps' total log-likelihoods differ by less than ``tolerance``."""
+def fit_mixture(
+    blocks: Blocks, start: Mixture, tolerance: float, compare_start: bool, max_steps: int = MAX_STEPS
+) -> MixtureFit:
+    """Step until the total log-likelihood changes by less than ``tolerance``.
+
+    With ``compare_start``, for a start that is already a fit, the first step can be the last.
+    """
     mixture, found = start, expectation(blocks, start)
-    steps, previous = 0, -np.inf
+    steps, previous = 0, found.log_likelihood if compare_start else -np.inf
     while steps < max_steps:
         mixture = mixture.refitted(found.moments)
         found, steps = expectation(blocks, mixture), steps + 1

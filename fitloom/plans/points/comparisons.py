@@ -131,12 +131,13 @@ def clustering_methods_job(spark: SparkSession, data_dir: str, output_dir: str |
             "mixture": mixture.fit_from_means(blocks, kmeans.sample_start(blocks, CLUSTERS).vectors),
             "seeded_mixture": mixture.fit_from_clusters(blocks, runs["best_of_ten"].centres),
         }
+        ward = microclusters.fit_clusterings(blocks, CLUSTERS, ["ward"])
     _write_centres(output, runs)
 
     labels = {name: cluster_column(XY, run.centres) for name, run in runs.items()} | {"ward": F.col("ward_cluster")}
     labels |= {name: fit.mixture.likeliest(XY) if fit else F.lit(None).cast("int") for name, fit in fits.items()}
     columns = [labels[method].alias(f"{method}_cluster") for method in methods]
-    labelled = microclusters.agglomerate(points, CLUSTERS, ["ward"]).select("point_id", *columns)
+    labelled = microclusters.with_clusters(points, F.array(*XY), ward).select("point_id", *columns)
     return output.write_table("assignments", labelled)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.clustering import hierarchy, microclusters
+from fitloom.operators.clustering.microclusters import CELLS
 from fitloom.operators.clustering.single_linkage import single_linkage
-from fitloom.plans.points.inputs import CLUSTERS, finite_points, has_position
+from fitloom.plans.points.inputs import CLUSTERS, finite_points, has_position, position
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 
@@ -52,17 +53,17 @@ def single_linkage_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTER
     return single_linkage(one_layer, k).select("point_id", "cluster")
 
 
-def ward_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
-    """Cut all points together into six Ward clusters: exactly if they are few, else through a grid summary."""
-    labelled = microclusters.agglomerate(finite_points(spark, data_dir), k, ["ward"])
+def ward_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, cells: int = CELLS) -> DataFrame:
+    """Cut all points together into six Ward clusters: exactly if they are few, else through summary ``cells``."""
+    labelled = microclusters.agglomerate(finite_points(spark, data_dir), "point_id", position(), k, ["ward"], cells)
     return labelled.selectExpr("point_id", "ward_cluster AS cluster")
 
 
-def agglomerative_large(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
+def agglomerative_large(spark: SparkSession, data_dir: str, k: int = CLUSTERS, cells: int = CELLS) -> DataFrame:
     """Cut all points together into six clusters under complete, average and merged-error linkage.
 
-    The result is approximate once there are more distinct positions than the grid summary has cells.
+    The result is approximate once there are more distinct positions than summary ``cells``.
     """
     linkages = ["complete", "average", "merged_sse"]
-    labelled = microclusters.agglomerate(finite_points(spark, data_dir), k, linkages)
+    labelled = microclusters.agglomerate(finite_points(spark, data_dir), "point_id", position(), k, linkages, cells)
     return labelled.select("point_id", *(f"{linkage}_cluster" for linkage in linkages))

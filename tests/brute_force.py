@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import re
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -62,16 +63,28 @@ def linkage_cost(a, b, linkage):
     return {"single": np.min, "complete": np.max, "average": np.mean}[linkage](distances(a, b))
 
 
-def agglomerate(positions, k, linkage):
+def lattice_cost(a, b, linkage):
+    """The cost between clusters of whole-number points, as a fraction or rounded so that ties are ties."""
+
+    def error(points):
+        whole = points.astype(int)
+        return int(np.square(whole).sum()) - Fraction(int(np.square(whole.sum(axis=0)).sum()), len(whole))
+
+    if linkage in ("merged_sse", "ward"):
+        return error(np.vstack([a, b])) - (error(a) + error(b) if linkage == "ward" else 0)
+    return round(linkage_cost(a, b, linkage), 10)
+
+
+def agglomerate(positions, k, linkage, cost_of=linkage_cost):
     """Labels from 0 by first member, and the merges as (name, name, size, cost)."""
     members, merges = {no: [no] for no in range(len(positions))}, []
-    costs = {(a, b): linkage_cost(positions[[a]], positions[[b]], linkage) for a, b in combinations(members, 2)}
+    costs = {(a, b): cost_of(positions[[a]], positions[[b]], linkage) for a, b in combinations(members, 2)}
     while len(members) > k:
         cost, (a, b) = min((cost, pair) for pair, cost in costs.items())
         members[a] += members.pop(b)
         merges.append((a, b, len(members[a]), float(cost)))
         costs = {
-            (p, q): linkage_cost(positions[members[p]], positions[members[q]], linkage) if a in (p, q) else cost
+            (p, q): cost_of(positions[members[p]], positions[members[q]], linkage) if a in (p, q) else cost
             for (p, q), cost in costs.items()
             if b not in (p, q)
         }
@@ -111,9 +124,10 @@ def moments(vectors, shares):
     return shares.mean(axis=0), np.array(means), np.array(covariances)
 
 
-def expectation_maximisation(vectors, model, tolerance):
+def expectation_maximisation(vectors, model, tolerance, compare_start):
     """The final model, its steps and its log-likelihood."""
-    logs, previous = weighted_log_densities(vectors, *model), -np.inf
+    logs = weighted_log_densities(vectors, *model)
+    previous = np.logaddexp.reduce(logs, axis=1).sum() if compare_start else -np.inf
     for step in range(1, 101):
         model = moments(vectors, np.exp(logs - np.logaddexp.reduce(logs, axis=1, keepdims=True)))
         logs = weighted_log_densities(vectors, *model)

@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from fitloom.operators.bounded import small_frame
-from fitloom.operators.clustering import components, dbscan, dense_spots, nearest
+from fitloom.operators.clustering import components, dbscan, dense_spots, nearest, vector_density
 from fitloom.operators.clustering.dbscan import cluster_members, density_clusters
 from fitloom.operators.clustering.density import Density
 from fitloom.operators.clustering.distances import distance_table, radius_pairs
 from fitloom.plans.points import density as jobs
 from fitloom.plans.points.inputs import STANDARD, TIGHT
+from fitloom.plans.proteins.embeddings import dbscan_embeddings
 from tests import brute_force
 from tests.support import assert_same_rows, fetched, point_frame
 
@@ -126,3 +127,22 @@ def test_nearest_centre_with_ties_and_outliers(spark, monkeypatch, broadcast_cen
     found = fetched(nearest.nearest_centre(point_frame(spark, positions), lookup))
     gaps = brute_force.distances(positions, centres)
     assert np.array_equal(found.centre_id, gaps.argmin(axis=1)) and np.array_equal(found.distance, gaps.min(axis=1))
+
+
+@pytest.mark.parametrize("tile_vectors", [2000, 90])
+def test_embeddings_are_clustered_exactly(spark, odd_dir, monkeypatch, tile_vectors):
+    monkeypatch.setattr(vector_density, "TILE_VECTORS", tile_vectors)
+    found = fetched(dbscan_embeddings(spark, odd_dir, eps=4.5))
+    counts, roles, clusters = brute_force.dbscan(brute_force.embedding_matrix(odd_dir)[1], Density(4.5, 4))
+    assert np.array_equal(found.n_neighbors, counts) and np.array_equal(found.cluster, clusters)
+    assert np.array_equal(found.role, roles) and len(set(roles)) == 3
+
+
+def test_vectors_at_exactly_the_radius_with_copies_and_outliers(spark, monkeypatch):
+    monkeypatch.setattr(vector_density, "TILE_VECTORS", 30)
+    lattice = np.random.default_rng(0).integers(0, 4, (250, 5)) * 3.5 + 1e6
+    vectors = np.vstack([lattice, lattice[:1].repeat(120, axis=0), [[3e38] * 5, [-0.0] * 5, [0.0] * 5]])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
+    found = fetched(vector_density.cluster_vectors(rows, "id", "vector", Density(3.5, 4)))
+    expected = brute_force.dbscan(vectors, Density(3.5, 4))
+    assert all(map(np.array_equal, (found.n_neighbors, found.role, found.cluster), expected))

@@ -1,11 +1,14 @@
 """Agglomerative clustering, against merging one pair at a time."""
 
+import logging
+
 import numpy as np
 import pytest
 
 from fitloom.operators.clustering import hierarchy, microclusters, single_linkage, spanning
 from fitloom.operators.clustering.linkage import LINKAGES, Clusters
 from fitloom.plans.points import hierarchies as jobs
+from fitloom.plans.proteins.embeddings import ward_embeddings
 from tests import brute_force
 from tests.support import assert_same_rows, fetched, point_frame, point_rows, write_tables, written_table
 
@@ -43,12 +46,43 @@ def test_merge_order(linkage, k):
         assert np.array_equal(labels, brute_force.agglomerate(positions, k, linkage)[0])
 
 
-@pytest.mark.parametrize("linkage", ["single", "complete"])
+def lattices():
+    return [np.random.default_rng(seed).integers(0, 6, (30, 2)).astype(float) for seed in range(40)]
+
+
+def squared_error(positions, labels):
+    return sum(brute_force.sse(positions[labels == number]) for number in set(labels))
+
+
+@pytest.mark.parametrize("linkage", LINKAGES)
 def test_equal_costs_merge_by_name(linkage):
-    for seed in range(20):
-        positions = np.random.default_rng(seed).integers(0, 6, (30, 2)).astype(float)
-        labels = hierarchy.cut_labels(Clusters.of_points(np.arange(30), positions), 6, linkage)
-        assert np.array_equal(labels, brute_force.agglomerate(positions, 6, linkage)[0])
+    for positions in lattices():
+        labels = hierarchy.cut_labels(Clusters.of_points(np.arange(30), positions + 4e5), 6, linkage)
+        assert np.array_equal(labels, brute_force.agglomerate(positions, 6, linkage, brute_force.lattice_cost)[0])
+
+
+@pytest.mark.parametrize("linkage", ["ward", "merged_sse"])
+@pytest.mark.parametrize("task_clusters", [30, 17], ids=["in one task", "in tiles"])
+def test_trees_of_lattices_equal_those_in_exact_fractions(spark, monkeypatch, linkage, task_clusters):
+    monkeypatch.setattr(hierarchy, "TASK_CLUSTERS", task_clusters)
+    monkeypatch.setattr(hierarchy, "TILE_SITES", 15)
+    trees = [brute_force.agglomerate(own, 1, linkage, brute_force.lattice_cost)[1] for own in lattices()]
+    expected = [
+        (number, step, 30 * number + a, 30 * number + b, size, cost)
+        for number, tree in enumerate(trees)
+        for step, (a, b, size, cost) in enumerate(tree, start=1)
+    ]
+    points = point_frame(spark, np.vstack(lattices()), np.repeat(range(40), 30))
+    assert_same_rows(hierarchy.merge_trees(points, linkage), expected)
+
+
+def test_a_long_even_trail_needs_few_rounds(spark, caplog):
+    trail = np.column_stack([np.arange(6000.0), np.zeros(6000)])
+    with caplog.at_level(logging.INFO, hierarchy.log.name):
+        found = fetched(hierarchy.merge_trees(point_frame(spark, trail), "ward"), "step")
+    assert caplog.text.count("a round of") <= 4 and len(found) == 5999 and found.n_points.iloc[-1] == 6000
+    assert found.name_a[:4500].tolist() == [*range(0, 6000, 2), *range(0, 6000, 4)]
+    assert found.cost.sum() == pytest.approx(brute_force.sse(trail))
 
 
 def test_sets_are_cut_alone(spark, sets, either_way, tmp_path):
@@ -118,12 +152,45 @@ def test_few_positions_are_not_approximated(spark, sets, tmp_path):
 
 
 def test_summarised_ward_is_nearly_as_tight_and_ignores_partitioning(spark, monkeypatch):
-    monkeypatch.setattr(microclusters, "MAX_CELLS", 200)
+    def labels(points):
+        return fetched(microclusters.agglomerate(points, "point_id", jobs.position(), 6, ["ward"], 200)).ward_cluster
+
     positions = np.random.default_rng(0).normal(size=(1500, 2)) * [1, 3]
-    points = point_frame(spark, positions)
-    found = fetched(microclusters.agglomerate(points, 6, ["ward"])).ward_cluster
+    found = labels(point_frame(spark, positions))
     monkeypatch.setattr("fitloom.operators.groups.BYTES_PER_CORE", 0)
-    other = fetched(microclusters.agglomerate(points.repartition(11), 6, ["ward"])).ward_cluster
     exact = hierarchy.cut_labels(Clusters.of_points(np.arange(1500), positions), 6, "ward")
-    errors = [sum(brute_force.sse(positions[labels == no]) for no in range(6)) for labels in (found, exact)]
-    assert errors[0] <= 1.1 * errors[1] and found.equals(other) and found.unique().tolist() == list(range(6))
+    assert squared_error(positions, found) <= 1.1 * squared_error(positions, exact)
+    assert found.equals(labels(point_frame(spark, positions).repartition(5))) and found.unique().tolist() == [*range(6)]
+
+
+def test_two_heavy_spots_among_many_strays_stay_apart(spark):
+    sites = np.vstack([np.random.default_rng(0).uniform(0, 60_000, (4000, 2)), [(28_700, 28_700), (30_700, 30_700)]])
+    copies = np.append(np.ones(4000, int), [250_000, 250_000])
+    spots = spark.range(4000, 504_000).selectExpr("id", "0L", *["if(id < 254000, 28700d, 30700d)"] * 2)
+    points = point_frame(spark, sites[:4000]).union(spots)
+    found = fetched(microclusters.agglomerate(points, "point_id", jobs.position(), 6, ["ward"]))
+    exact = hierarchy.cut_labels(Clusters.of_points(np.arange(4002), sites, copies), 6, "ward")
+    assert (found.ward_distance**2).sum() <= 1.1 * squared_error(np.repeat(sites, copies, 0), np.repeat(exact, copies))
+
+
+def test_summarised_linkages_find_the_exact_clusters_of_separate_groups(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    positions = chance.normal(size=(900, 2)) + 40 * chance.choice([(0, 0), (0, 1), (1, 0), (2, 2), (5, 0), (9, 9)], 900)
+    found = fetched(jobs.agglomerative_large(spark, write_tables(tmp_path, points=point_rows(positions)), cells=60))
+    for linkage in ("complete", "average", "merged_sse"):
+        exact = hierarchy.cut_labels(Clusters.of_points(np.arange(900), positions), 6, linkage)
+        assert np.array_equal(found[f"{linkage}_cluster"], exact)
+
+
+def test_ward_clusters_of_embeddings(spark, odd_dir):
+    records, vectors = brute_force.embedding_matrix(odd_dir)
+    exact = hierarchy.cut_labels(Clusters.of_points(np.arange(len(vectors)), vectors), 6, "ward")
+    found = fetched(ward_embeddings(spark, odd_dir))
+    assert np.array_equal(found[["record_id", "cluster"]], np.column_stack([records.record_id, exact]))
+
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
+    coarse = fetched(microclusters.agglomerate(rows, "id", "vector", 6, ["ward"], cells=50))
+    means = np.array([vectors[coarse.ward_cluster == number].mean(axis=0) for number in range(6)])
+    assert np.allclose(coarse.ward_distance, np.linalg.norm(vectors - means[coarse.ward_cluster], axis=1))
+    assert (coarse.ward_distance**2).sum() <= 1.1 * squared_error(vectors, exact)
+    assert coarse.ward_cluster.unique().tolist() == [*range(6)]

@@ -15,8 +15,8 @@ def positions():
     return np.tile(chance.uniform(0, 300, (6, 2)), (50, 1)) + chance.normal(size=(300, 2)) @ [[2, 1], [0, 1]]
 
 
-def assert_fit(found, positions, start, tolerance, labels):
-    model, steps, likelihood = brute_force.expectation_maximisation(positions, start, tolerance)
+def assert_fit(found, positions, start, tolerance, labels, compare_start=False):
+    model, steps, likelihood = brute_force.expectation_maximisation(positions, start, tolerance, compare_start)
     likeliest = brute_force.weighted_log_densities(positions, *model).argmax(axis=1)
     assert (found.n_steps == steps).all() and np.allclose(found.log_likelihood, likelihood)
     assert np.allclose(found.weight, model[0]) and np.allclose(found[["mean_x", "mean_y"]], model[1])
@@ -37,7 +37,8 @@ def test_fit_from_kmeans(spark, positions, tmp_path):
     found = fetched(jobs.gaussian_mixture_kmeans(spark, data_dir, str(tmp_path)))
     clusters = brute_force.distances(positions, found[["start_x", "start_y"]].to_numpy()).argmin(axis=1)
     start = brute_force.moments(positions, np.eye(6)[clusters])
-    assert_fit(found, positions, start, 1e-3 * len(positions), written_table(tmp_path / "labels"))
+    assert_fit(found, positions, start, 1e-3 * len(positions), written_table(tmp_path / "labels"), compare_start=True)
+    assert (found.n_steps == 1).all()
 
 
 def test_far_outliers_cause_no_nan(spark, tiny_dir):
