@@ -11,16 +11,16 @@ from fitloom.functions.labels import join_names
 HEADER_FIELDS = ("db", "accession", "entry_name", "protein_name", "organism", "tax_id", "gene_name", "pe", "sv")
 HEADER_LAYOUT = r"(\w+)\|(\w+)\|(\S+)\s+(.+?)\s+OS=(.+?)\s+OX=(\d+)\s+GN=(\S+)\s+PE=(\d+)\s+SV=(\d+)"
 
-# The parts of a JSON page that are read.
-PAGE_SCHEMA = """struct<
-    results: array<struct<
-        primaryAccession: string,
-        uniProtkbId: string,
-        proteinDescription: struct<recommendedName: struct<fullName: struct<value: string>>>,
-        genes: array<struct<geneName: struct<value: string>>>,
-        organism: struct<scientificName: string, taxonId: bigint>,
-        sequence: struct<length: int>>>>"""
-PAGE_OUTLINE_SCHEMA = "struct<results: array<string>, links: string>"
+# The parts of a JSON page that are read. A string field would take any JSON value, so texts are first read as variants.
+_RESULTS = """array<struct<
+    primaryAccession: {text},
+    uniProtkbId: {text},
+    proteinDescription: struct<recommendedName: struct<fullName: struct<value: {text}>>>,
+    genes: array<struct<geneName: struct<value: {text}>>>,
+    organism: struct<scientificName: {text}, taxonId: bigint>,
+    sequence: struct<length: int>>>"""
+PAGE_FIELDS = f"results: {_RESULTS.format(text='variant')}"
+PAGE_OUTLINE_FIELDS = "results: array<string>, links: string"
 
 _FULL_HEADER = rf"(?s)\A{HEADER_LAYOUT}"
 _RECORD_START = r"\n[ \t\x0B\f\r]*+>"
@@ -65,19 +65,35 @@ def header_field(header: Column, name: str) -> Column:
     return F.regexp_extract(header, _FULL_HEADER, HEADER_FIELDS.index(name) + 1)
 
 
-def parse_json(body: Column, schema: str) -> Column:
-    """Parse a whole JSON document; pass the result, computed once, to :func:`json_value`.
+def parse_json(body: Column, fields: str) -> Column:
+    """Parse a text that must be exactly one JSON object; pass the result, computed once, to :func:`json_value`.
 
-    ``from_json`` ignores whatever follows the first value. Inside an envelope that must reach its
-    own last key, trailing text makes the document invalid, as it should.
+    ``from_json`` ignores whatever follows the first value. So the text is put into an array between
+    two seals, which it cannot forge as they hold its own hash. Anything but one value displaces a seal.
     """
-    envelope = F.concat(F.lit('{"value":'), body, F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"value {schema}, closed boolean, corrupt string", _STRICT_JSON)
+    seal = F.concat(F.lit('{"_seal":'), F.xxhash64(body), F.lit("}"))
+    envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), body, F.lit(","), seal, F.lit("]}"))
+    return F.from_json(envelope, f"items array<struct<{fields}, _seal: bigint>>, corrupt string", _STRICT_JSON)
 
 
-def json_value(parsed: Column) -> Column:
-    """The document of :func:`parse_json`; null unless it was valid JSON that fits the schema."""
-    return F.when(parsed["closed"] & parsed["corrupt"].isNull(), parsed["value"])
+def json_value(parsed: Column, body: Column) -> Column:
+    """The object of :func:`parse_json`; null unless the body was valid JSON that fits the fields."""
+    seals = F.array(F.xxhash64(body), F.lit(None), F.xxhash64(body))
+    return F.when(parsed["corrupt"].isNull() & (parsed["items"]["_seal"] == seals), F.get(parsed["items"], 1))
+
+
+def page_results(page: Column) -> Column:
+    """The results of a page that was parsed with ``PAGE_FIELDS``; null if any text is some other JSON value."""
+
+    def is_text(value: Column) -> Column:
+        return value.isNull() | F.schema_of_variant(value).isin("STRING", "VOID")
+
+    def has_texts(result: Column) -> Column:
+        name = result["proteinDescription"]["recommendedName"]["fullName"]["value"]
+        texts = F.array(result["primaryAccession"], result["uniProtkbId"], name, result["organism"]["scientificName"])
+        return F.forall(F.concat(texts, F.coalesce(result["genes"]["geneName"]["value"], F.array())), is_text)
+
+    return F.when(F.forall(page["results"], has_texts), page["results"].cast(_RESULTS.format(text="string")))
 
 
 def flat_protein_fields(result: Column) -> dict[str, Column]:

@@ -34,12 +34,6 @@ def euclidean_distance(a: Coordinates, b: Coordinates) -> Column:
     return F.sqrt(squared_distance(a, b))
 
 
-def vector_distance(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """Euclidean distance between two arrays; null if their lengths differ."""
-    gaps = F.zip_with(as_column(a), as_column(b), lambda p, q: p.cast("double") - q)
-    return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda summed, gap: summed + gap * gap))
-
-
 def _coordinate(value: ColumnOrName | float) -> Column:
     return as_column(value) if isinstance(value, (str, Column)) else F.lit(float(value))
 
@@ -58,11 +52,6 @@ def cross_entropy(logits: ColumnOrName, true_class: Column, classes: int) -> Col
     return (top - F.get(logits, true_class)) + F.log(odds)
 
 
-def flat_vector(embedding: ColumnOrName) -> Column:
-    """All vectors of an embedding map as one array, in the order of their keys."""
-    return F.flatten(F.array_compact(F.sort_array(F.map_entries(as_column(embedding)))["value"]))
-
-
 def feature_name(layer: ColumnOrName, position: ColumnOrName) -> Column:
     """The name ``feature_<layer>_<position>`` of one element of an embedding map."""
     return F.concat(F.lit("feature_"), as_column(layer), F.lit("_"), as_column(position).cast("string"))

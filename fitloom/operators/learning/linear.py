@@ -78,7 +78,8 @@ class LinearModels:
     @staticmethod
     def load(settings: Sequence[LinearSetting], saved: DataFrame, width: int) -> LinearModels:
         """The models whose ``slots`` were saved as a table."""
-        return LinearModels.of(settings, _zero_weights(saved.sparkSession, width, len(settings)).from_frame(saved), width)
+        slots = _zero_weights(saved.sparkSession, width, len(settings)).from_frame(saved)
+        return LinearModels.of(settings, slots, width)
 
     def margins(self, design: Design) -> DataFrame:
         """Every row's key, ``split``, ``label`` and ``margins``, one per model; positive means "yes"."""
@@ -126,7 +127,8 @@ def fit_linear(
     caps = np.array([setting.max_iter for setting in settings])
     costs, positives = map(np.array, zip(*problems))
 
-    path = (_newton_path if solver == "newton" else _lbfgs_path)(design, loss, penalty == "l1", costs, positives, splits)
+    walk = _newton_path if solver == "newton" else _lbfgs_path
+    path = walk(design, loss, penalty == "l1", costs, positives, splits)
     state = None
     for iteration in range(1, caps.max() + 1):
         try:

@@ -53,7 +53,8 @@ class SlotJoin:
             return pa.table(function(block, matrix_of(weights.sort_by("slot")["weights"], None)))
 
         weights = slots.select("weights").to_frame(self.uses.sparkSession).hint("merge")
-        return self.blocks.groupBy("key").cogroup(self.uses.join(weights, "slot").groupBy("block")).applyInArrow(run, schema)
+        by_block = self.uses.join(weights, "slot").groupBy("block")
+        return self.blocks.groupBy("key").cogroup(by_block).applyInArrow(run, schema)
 
     def sweep(
         self, kernel: Kernel, slots: SlotTable, state: Any, splits: Collection[str], into: str | None
@@ -64,8 +65,8 @@ class SlotJoin:
         def run(block: RowBlock, weights: np.ndarray) -> pa.Table:
             per_slot, totals = kernel(block, weights, state) if block.split in splits else (None, None)
             per_slot = weights[:0] if per_slot is None else per_slot.astype(weights.dtype, copy=False)
-            parts = {"slot": block.slots[: len(per_slot)], "part": arrays_of(per_slot)}, {"totals": [pickle.dumps(totals)]}
-            return pa.concat_tables(map(pa.table, parts), promote_options="default")
+            parts = pa.table({"slot": block.slots[: len(per_slot)], "part": arrays_of(per_slot)})
+            return pa.concat_tables([parts, pa.table({"totals": [pickle.dumps(totals)]})], promote_options="default")
 
         def add_totals(batches: Iterator[pa.RecordBatch]) -> Any:
             return blocks.total(pickle.loads(own.as_buffer()) for batch in batches for own in batch["totals"])

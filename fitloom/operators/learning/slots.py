@@ -91,7 +91,11 @@ class SlotTable:
 
     def total(self, function: Callable[..., Any]) -> Any:
         read, size = self._reader(), blocks.pickled_bytes(self.result.total(function))
-        return blocks.sum_over_tasks(self.frame, lambda found: blocks.total(read(b).total(function) for b in found), size)
+
+        def of_task(batches: Iterator[pa.RecordBatch]) -> Any:
+            return blocks.total(read(batch).total(function) for batch in batches)
+
+        return blocks.sum_over_tasks(self.frame, of_task, size)
 
     def stored(self) -> SlotTable:
         return self.from_frame(checkpoint(self.to_frame(self.frame.sparkSession)))

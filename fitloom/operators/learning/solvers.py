@@ -170,7 +170,7 @@ def _steepest_slope(
 def _inner_products(
     head: np.ndarray, slot: np.ndarray, moves: np.ndarray, changes: np.ndarray, slope: np.ndarray, **state: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per problem, for the changes and the slope: products with the moves and under the diagonal, and the head's rows."""
+    """For the changes and the slope: their products with the moves and under the diagonal, and the head's rows."""
     columns, inside = np.dstack([changes, slope]).transpose(1, 0, 2).copy(), np.isin(slot, head)
     in_head = np.zeros((len(columns), len(head), columns.shape[2]))
     in_head[:, np.searchsorted(head, slot[inside])] = columns[:, inside]

@@ -16,31 +16,6 @@ def project_rename(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return frame.select(*(as_column(old).alias(new) for old, new in names.items()))
 
 
-def conform_columns(frame: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Keep the required columns if all exist; otherwise give their names to the first columns."""
-    if set(required) <= set(frame.columns):
-        return frame.select(*map(as_column, required))
-    if len(frame.columns) < len(required):
-        raise ValueError(f"need at least {len(required)} columns, found {frame.columns}")
-    return project_rename(frame, dict(zip(frame.columns, required)))
-
-
-def align_columns(frame: DataFrame, training_columns: Sequence[str]) -> DataFrame:
-    """Give scoring data the training layout: missing columns are 0 and unseen ones are dropped."""
-    present = set(frame.columns)
-    return frame.select(*(as_column(name) if name in present else F.lit(0).alias(name) for name in training_columns))
-
-
-def cast_numeric(frame: DataFrame, columns: Sequence[str], data_type: str = "double") -> DataFrame:
-    """Cast columns to a numeric type. A value that does not convert fails the job and is named."""
-    casts = {}
-    for name in columns:
-        value = as_column(name)
-        problem = F.concat(F.lit(f"column {name} holds a value that is no {data_type}: "), value.cast("string"))
-        casts[name] = F.when(value.isNotNull(), F.coalesce(value.try_cast(data_type), F.raise_error(problem)))
-    return frame.withColumns(casts)
-
-
 def features_and_label(frame: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
     """Gather every column but the label and the kept ones into a ``features`` array, in table order."""
     features = [as_column(name) for name in frame.columns if name != label and name not in keep]

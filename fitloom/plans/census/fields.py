@@ -34,9 +34,14 @@ def distinct_profile(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes the list as CSV to ``distinct_profile``.
     """
-    census = spread(read_table(spark, data_dir, "census"), "row_id")
-    profile = materialize(profiling.distinct_profile(census, FIELDS, "row_id", F.col("origin") == TRAIN))
-    OutputFolder(spark, output_dir).write_csv("distinct_profile", profile.orderBy("position").select(*FIELDS))
+    return write_profile(read_table(spark, data_dir, "census"), OutputFolder(spark, output_dir))
+
+
+def write_profile(census: DataFrame, output: OutputFolder) -> DataFrame:
+    """Write and return the :func:`distinct_profile` of any census rows."""
+    is_training = F.col("origin") == TRAIN
+    profile = materialize(profiling.distinct_profile(spread(census, "row_id"), FIELDS, "row_id", is_training))
+    output.write_csv("distinct_profile", profile.orderBy("position").select(*FIELDS))
     return profile
 
 
@@ -58,7 +63,8 @@ def scale_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode training and test rows together: one row per person and feature that is not 0."""
     rows = labelled(read_table(spark, data_dir, "census").where(is_usable()))
-    entries = fit_encoder(rows, NUMERIC, CATEGORIES).entries(spread(rows, "row_id"), ["row_id", "origin", "label"])
+    encoder = fit_encoder(rows, NUMERIC, CATEGORIES)
+    entries = encoder.entries(encoder.with_slots(spread(rows, "row_id")), ["row_id", "origin", "label"])
     return entries.select("row_id", "slot", "feature", "value", "origin", "label")
 
 

@@ -12,13 +12,17 @@ from fitloom.operators.bounded import empty_frame, small_frame
 from fitloom.operators.encoding import Encoder, fit_encoder
 from fitloom.operators.learning.design import Design
 from fitloom.operators.learning.linear import LinearSetting, fit_linear, quickest_solver
+from fitloom.operators.ranking import number_rows
 from fitloom.operators.splits import TEST, TRAIN
-from fitloom.plans.census.fields import CATEGORIES, NUMERIC, distinct_profile, is_usable, labelled
+from fitloom.plans.census.fields import CATEGORIES, NUMERIC, distinct_profile, is_usable, labelled, write_profile
+from fitloom.plans.results.reports import convergence_table
 from fitloom.session import concurrently
+from fitloom.sources import formats
+from fitloom.sources.landed import read_drop_folder
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 
-__all__ = ["income_logistic_l2", "income_logistic_l1", "income_sweep_job", "income_penalty_curves"]
+__all__ = ["income_logistic_l2", "income_logistic_l1", "income_sweep_job", "income_penalty_curves", "income_files_job"]
 
 # The iteration caps of the sweep.
 ITERATION_CAPS = (20, 50, 100, 500, 1000, 2000, 4000, 7000)
@@ -93,6 +97,42 @@ def income_penalty_curves(
     return small_frame(spark, rows, "penalty string, max_iter int, split string, accuracy double")
 
 
+def income_files_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_dir: str = "", solver: str = "lbfgs"
+) -> DataFrame:
+    """Go from raw census files to a saved ridge model, and give every usable line's probability of high income.
+
+    The files are those of ``files_dir``, or else ``landed_files``. Lines whose income ends in a full
+    stop are the test split. Writes ``rejected_lines``, the ``distinct_profile``, the ``accuracies`` by
+    iteration cap and their ``convergence`` table, and the last ``model`` with its ``feature_layout``.
+    """
+    output = OutputFolder(spark, output_dir)
+    files = read_drop_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "landed_files")
+    lines = output.quarantine("rejected_lines", formats.census_lines(files, require_numbers=True)).where("ok")
+    origin = F.when(F.col("income").endswith("."), TEST).otherwise(TRAIN)
+    census, count = number_rows(lines.withColumn("origin", origin), ["file_path", "line_no"], "row_id")
+    rows = labelled(census).withColumnRenamed("origin", "split")
+    encoder = fit_encoder(rows.where(F.col("split") == TRAIN), NUMERIC, CATEGORIES)
+    write_profile(census, output)
+    encoder.save(output)
+
+    sweep, weights = [], empty_frame(spark, "feature string, weight double")
+    scored = empty_frame(spark, "row_id bigint, split string, label int, margins array<double>")
+    with Design(encoder.with_slots(rows), "row_id", encoder.width, count) as design:
+        if len(design.labels(TRAIN)) > 1:
+            models = fit_linear(design, [LinearSetting(max_iter=cap) for cap in ITERATION_CAPS], solver)
+            sweep = zip(ITERATION_CAPS, *models.accuracies(design, (TRAIN, TEST)).values())
+            weights = models.named_weights(encoder.feature_names(), len(ITERATION_CAPS) - 1)
+            scored = models.margins(design)
+    output.write_table("model", weights)
+    output.write_matrix("accuracies", small_frame(spark, sweep, "max_iter int, train_acc double, test_acc double"))
+    convergence_table(formats.sweep_lines(output.as_landed("accuracies", f"l2_{solver}_sweep.csv")), output)
+
+    probability = sigmoid(F.element_at("margins", -1))
+    outcome = F.col("label").cast("boolean"), probability.alias("probability"), (probability > 0.5).alias("predicted")
+    return census.join(scored, "row_id").select("file_path", "line_no", "split", *outcome)
+
+
 def _encode(usable: DataFrame) -> tuple[Design, Encoder]:
     rows = labelled(usable).withColumnRenamed("origin", "split")
     encoder = fit_encoder(rows, NUMERIC, CATEGORIES)

@@ -14,12 +14,13 @@ from fitloom.functions.numeric import parse_integer, parse_number
 from fitloom.functions.vectors import is_finite_vector
 from fitloom.operators.ranking import last_rows
 from fitloom.operators.reshape import features_and_label, union_all
-from fitloom.sources import formats, landed
+from fitloom.sources import formats
 from fitloom.sources.files import CSV_DIALECT
 from fitloom.sources.landed import Field
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import SCHEMAS, genre_names, read_table
+from fitloom.storage import materialize
 
 __all__ = [
     "read_point_files",
@@ -30,6 +31,9 @@ __all__ = [
     "upsert_viewer_files",
 ]
 
+_PLACE = ("file_path", "line_no", "ok")
+_WIDE_CSV = CSV_DIALECT | {"header": True, "maxColumns": 1 << 20}
+
 
 def read_point_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load white-space-separated coordinate files. Writes ``rejected_lines``."""
@@ -55,12 +59,12 @@ def read_movie_files(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes ``movies``, with one flag column per genre, and ``rejected_lines``.
     """
     output, genres = OutputFolder(spark, output_dir), genre_names(spark, data_dir)
-    lines = formats.movie_lines(read_table(spark, data_dir, "landed_files"), len(genres))
+    parsed = formats.movie_lines(read_table(spark, data_dir, "landed_files"), len(genres))
+    lines = output.quarantine("rejected_lines", parsed)
     fixed = [field.name for field in formats.MOVIE_FIELDS]
     flags = [F.get("genre_flags", index) for index in range(len(genres))]
     output.write_table("movies", lines.where("ok").select(*fixed, *flags).toDF(*unique_names([*fixed, *genres])))
-    named = lines.withColumn("genre_names", F.when(F.col("ok"), flagged_names(flags, genres)))
-    return _checked_lines(named, [*formats.MOVIE_FIELDS, Field("genre_names")], output)
+    return lines.select(*_PLACE, *fixed, F.when(F.col("ok"), flagged_names(flags, genres)).alias("genre_names"))
 
 
 def read_organism_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +72,7 @@ def read_organism_files(spark: SparkSession, data_dir: str, output_dir: str | No
     output = OutputFolder(spark, output_dir)
     records, bad_files = formats.organism_records(read_table(spark, data_dir, "landed_files"))
     output.write_table("rejected_files", bad_files)
-    output.write_table("rejected_records", landed.rejected(records))
+    records = output.quarantine("rejected_records", records)
     return records.select("file_path", "record_no", "ok", *(field.name for field in formats.ORGANISM_FIELDS))
 
 
@@ -86,8 +90,7 @@ def upsert_viewer_files(spark: SparkSession, data_dir: str, output_dir: str | No
         return last_rows(rows, ["user_id"], version, F.bool_or("original").alias("original"))
 
     stored = StoredTable(output, "viewers", schema, latest)
-    lines = formats.viewer_lines(read_table(spark, data_dir, "landed_files"))
-    output.write_table("rejected_lines", landed.rejected(lines))
+    lines = output.quarantine("rejected_lines", formats.viewer_lines(read_table(spark, data_dir, "landed_files")))
     changes = [lines.where("ok").select(*columns, *version, F.lit(False).alias("original"))]
     batch_no = stored.next_batch_no()
     if batch_no == 0:
@@ -95,7 +98,7 @@ def upsert_viewer_files(spark: SparkSession, data_dir: str, output_dir: str | No
     stored.put(batch_no, union_all(changes))
 
     action = "CASE WHEN file_path IS NULL THEN 'kept' WHEN original THEN 'updated' ELSE 'inserted' END AS action"
-    return stored.read().selectExpr(*columns, action)
+    return stored.publish(*columns, action)
 
 
 def load_labelled_features(
@@ -105,14 +108,15 @@ def load_labelled_features(
 
     A line with a missing or non-numeric value has ``ok = false`` and is written to ``rejected_lines``.
     """
-    reader = spark.read.options(**CSV_DIALECT, header=True, enforceSchema=False, columnNameOfCorruptRecord="_uneven")
-    header = reader.csv(path).columns
+    header = _csv_header(spark, path)
+    reader = spark.read.options(**_WIDE_CSV, enforceSchema=False, columnNameOfCorruptRecord="_uneven")
     lines = reader.csv(path, StructType([StructField(name, StringType()) for name in (*header, "_uneven")]))
     texts = features_and_label(lines, label, keep=[key, "_uneven"]).withColumnRenamed("features", "texts")
     numbers = F.transform("texts", lambda text: parse_number(F.trim(text), "float"))
     number = parse_integer(F.trim(as_column(label)), "int")
     ok = F.col("_uneven").isNull() & number.isNotNull() & is_finite_vector("numbers", len(header) - 2)
     checked = texts.select("*", computed_once(numbers).alias("numbers")).withColumn("ok", ok)
+    checked = materialize(checked.withColumn("texts", F.when(~F.col("ok"), F.col("texts"))))
 
     OutputFolder(spark, output_dir).write_table("rejected_lines", checked.where("NOT ok").select(key, label, "texts"))
     return checked.select(
@@ -123,6 +127,14 @@ def load_labelled_features(
     )
 
 
+def feature_titles(spark: SparkSession, path: str, key: str = "record_id", label: str = "label") -> list[str]:
+    """The names of the ``features`` of :func:`load_labelled_features`, in order."""
+    return [name for name in _csv_header(spark, path) if name not in (key, label)]
+
+
+def _csv_header(spark: SparkSession, path: str) -> list[str]:
+    return spark.read.options(**_WIDE_CSV).csv(path).columns
+
+
 def _checked_lines(lines: DataFrame, fields: Sequence[Field], output: OutputFolder) -> DataFrame:
-    output.write_table("rejected_lines", landed.rejected(lines))
-    return lines.select("file_path", "line_no", "ok", *(field.name for field in fields))
+    return output.quarantine("rejected_lines", lines).select(*_PLACE, *(field.name for field in fields))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import unique_names
 from fitloom.functions.labels import label_by_value
 from fitloom.functions.vectors import feature_name, is_finite_vector
 from fitloom.operators import splits
-from fitloom.operators.bounded import MAX_COLUMNS, collect_bounded, empty_frame, small_frame
-from fitloom.operators.clustering import kmeans
+from fitloom.operators.bounded import collect_bounded, empty_frame, small_frame
+from fitloom.operators.clustering import kmeans, microclusters
+from fitloom.operators.clustering.density import Density
+from fitloom.operators.clustering.vector_density import cluster_vectors
 from fitloom.operators.groups import spread
 from fitloom.operators.learning.svd import dense_spectrum, project_vectors
 from fitloom.operators.moments import vector_moments
@@ -19,12 +20,15 @@ from fitloom.operators.reshape import embedding_elements
 from fitloom.operators.splits import TEST, VAL
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
+from fitloom.sources.wide_csv import wide_lines
 
 __all__ = [
     "column_stats",
     "covariance_matrix",
     "embedding_svd_projection",
     "kmeans_embeddings",
+    "dbscan_embeddings",
+    "ward_embeddings",
     "random_split",
     "stratified_split",
     "embedding_table_job",
@@ -33,6 +37,8 @@ __all__ = [
 EMBEDDING = "mean_representations"
 LAYER, WIDTH = "6", 64
 LABELS = {"low": 0, "med": 1}
+# The layers make up the header of a wide table, which every task needs whole.
+MAX_LAYERS = 1_000_000
 
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +81,19 @@ def kmeans_embeddings(spark: SparkSession, data_dir: str, k: int = 6, max_steps:
     return labelled.select("record_id", seed_no, "cluster", "distance")
 
 
+def dbscan_embeddings(
+    spark: SparkSession, data_dir: str, eps: float = 3.5, min_points: int = 4, width: int = WIDTH
+) -> DataFrame:
+    """Find dense groups of similar embeddings, exactly, and tell their cores and borders from the noise."""
+    return cluster_vectors(_vectors(spark, data_dir, width), "record_id", "features", Density(eps, min_points))
+
+
+def ward_embeddings(spark: SparkSession, data_dir: str, k: int = 6, width: int = WIDTH) -> DataFrame:
+    """Cut all embeddings into Ward clusters, approximately if they are many; give each one's distance from its mean."""
+    labelled = microclusters.agglomerate(_vectors(spark, data_dir, width), "record_id", "features", k, ["ward"])
+    return labelled.selectExpr("record_id", "ward_cluster AS cluster", "ward_distance AS distance")
+
+
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a fifth of all records, at random but repeatably."""
     rows, sizes = splits.random_split(_records(spark, data_dir).select("record_id"), "record_id")
@@ -100,22 +119,16 @@ def embedding_table_job(spark: SparkSession, data_dir: str, output_dir: str | No
     records = spread(usable.select("record_id", label().alias("label"), EMBEDDING), "record_id")
 
     vectors = usable.select(F.explode(EMBEDDING).alias("layer", "vector")).where(F.size("vector") > 0)
-    lengths = collect_bounded(vectors.groupBy("layer").agg(F.max(F.size("vector"))), MAX_COLUMNS, "layers")
-    output.write_csv("labelled_features", wide_table(records, dict(sorted(lengths))))
+    lengths = collect_bounded(vectors.groupBy("layer").agg(F.max(F.size("vector"))), MAX_LAYERS, "layers")
+    output.write_lines("labelled_features", labelled_lines(records, dict(sorted(lengths))))
 
     name, value = feature_name("layer", "position").alias("feature"), F.nanvl("value", F.lit(None)).alias("value")
     return embedding_elements(records, EMBEDDING).select("record_id", name, "label", value)
 
 
-def wide_table(records: DataFrame, lengths: dict[str, int]) -> DataFrame:
-    """``record_id``, a column for each position up to the given length of each layer, and ``label``."""
-    if sum(lengths.values()) > MAX_COLUMNS:
-        raise ValueError(f"a table cannot have a column for each of {sum(lengths.values())} features")
-    vectors = [F.try_element_at(EMBEDDING, F.lit(layer)).alias(f"_{no}") for no, layer in enumerate(lengths)]
-    cells = [f"nanvl(double(get(_{no}, {i})), null)" for no, size in enumerate(lengths.values()) for i in range(size)]
-    names = [f"feature_{layer}_{i}" for layer, size in lengths.items() for i in range(size)]
-    wide = records.select("record_id", "label", *vectors).selectExpr("record_id", *cells, "label")
-    return wide.toDF(*unique_names(["record_id", *names, "label"]))
+def labelled_lines(records: DataFrame, lengths: dict[str, int]) -> DataFrame:
+    """CSV lines of ``record_id``, each position up to the given length of each layer, and ``label``."""
+    return wide_lines(records, "record_id", EMBEDDING, "label", lengths)
 
 
 def features() -> Column:
@@ -123,9 +136,9 @@ def features() -> Column:
     return F.try_element_at(EMBEDDING, F.lit(LAYER))
 
 
-def has_vector() -> Column:
+def has_vector(width: int = WIDTH) -> Column:
     """Whether that vector is there, with all its values finite."""
-    return is_finite_vector(features(), WIDTH)
+    return is_finite_vector(features(), width)
 
 
 def label() -> Column:
@@ -142,5 +155,5 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "protein_embeddings")
 
 
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _records(spark, data_dir).where(has_vector()).select("record_id", features().alias("features"))
+def _vectors(spark: SparkSession, data_dir: str, width: int = WIDTH) -> DataFrame:
+    return _records(spark, data_dir).where(has_vector(width)).select("record_id", features().alias("features"))

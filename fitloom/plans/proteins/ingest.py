@@ -102,7 +102,7 @@ def protein_catalog_upsert(
         ends = [first + (last - first) * number // batches for number in range(batches + 1)]
         for start, end in pairwise(F.lit(time.isoformat()).cast("timestamp_ntz") for time in ends):
             catalog.merge(saved.where(F.col("fetched_at").between(start, end)))
-    return catalog.read()
+    return catalog.publish()
 
 
 class ProteinCatalog:
@@ -131,10 +131,10 @@ class ProteinCatalog:
         # Written last: after a stop before this point, the next batch takes this number and replaces the above.
         self._merged.put(batch_no, fresh)
 
-    def read(self) -> DataFrame:
-        """One row per accession, with how many of its records have been merged."""
-        newest = self._proteins.read(before=self._merged.next_batch_no())
-        return newest.select("accession", "response_id", "tax_id", "gene_name", "sv", "sequence", "n_seen")
+    def publish(self) -> DataFrame:
+        """Write and return ``catalog``: one row per accession, with how many of its records have been merged."""
+        columns = "accession", "response_id", "tax_id", "gene_name", "sv", "sequence", "n_seen"
+        return self._proteins.publish(*columns, before=self._merged.next_batch_no())
 
 
 def _newest_records(records: DataFrame) -> DataFrame:

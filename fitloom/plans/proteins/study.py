@@ -2,40 +2,38 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitloom.operators.joins import lookup_join
+from fitloom.operators.reshape import union_all
 from fitloom.plans.proteins import classifiers
 from fitloom.plans.proteins.embeddings import is_trainable
 from fitloom.plans.proteins.ingest import cohort_fasta_job
 from fitloom.plans.results.reports import leaderboard
 from fitloom.sources.formats import best_result_records
-from fitloom.sources.landed import read_drop_folder
 from fitloom.sources.outputs import OutputFolder
-from fitloom.sources.progress import Progress
-from fitloom.sources.tables import read_table
+from fitloom.sources.progress import run_stage
+from fitloom.sources.tables import read_table, table_fingerprints
 
 __all__ = ["protein_study_job"]
 
-log = logging.getLogger(__name__)
-
 
 def protein_study_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     sweeps: classifiers.NetworkSweeps = classifiers.NETWORK_SWEEPS,
+    max_weights: int = classifiers.MAX_WEIGHTS,
 ) -> DataFrame:
     """Ingest the cohorts' proteins, sweep three classifiers on their embeddings, and rank the winners.
 
     The training table holds the usable embeddings of proteins that were downloaded for an organism of
-    the same cohort. Every stage writes below the output folder and is then recorded as finished; a
-    rerun starts at the first stage that is not.
+    the same cohort. Every stage writes below the output folder, and a rerun skips those that have
+    finished on the same input. Winners without a test accuracy, such as a combined network of more
+    than ``max_weights``, are written to ``unranked``.
     """
     output = OutputFolder(spark, output_dir)
     ingest, results = OutputFolder(spark, output.path("ingest")), OutputFolder(spark, output.path("results"))
@@ -51,25 +49,18 @@ def protein_study_job(
             study(design, results)
 
     def rank() -> None:
-        # Each result is a folder of one part file, and takes that folder's name.
-        name = F.concat(F.element_at(F.split("file_path", "/"), -2), F.lit(".csv"))
-        files = read_drop_folder(spark, results.root).withColumn("file_path", name)
-        board = leaderboard(best_result_records(files).records.where("ok"), output)
+        names = [f"{algorithm}_best_test_accuracies" for algorithm in ("logreg", "svm", "mlp")]
+        files = union_all(results.as_landed(name, f"{name}.csv") for name in names)
+        board = leaderboard(output.quarantine("unranked", best_result_records(files).records).where("ok"), output)
         output.write_table("ranking", board.drop("file_path", "record_no"))
 
-    stages = {
-        "ingest": partial(cohort_fasta_job, spark, data_dir, ingest.root),
-        "training table": build_training_table,
-        "logistic regression": partial(sweep, classifiers.logistic_study),
-        "support vector classifier": partial(sweep, classifiers.svm_study),
-        "network": partial(sweep, partial(classifiers.mlp_study, sweeps=sweeps)),
-        "leaderboard": rank,
-    }
-    progress = Progress(output, "finished_stages", f"{data_dir} {sweeps}")
-    finished = progress.latest()
-    for number, (name, stage) in enumerate(stages.items(), start=1):
-        if finished is None or number > finished.step:
-            log.info("stage %d of %d: %s", number, len(stages), name)
-            stage()
-            progress.save(number, name)
+    downloads = table_fingerprints(spark, data_dir, "organisms", "protein_responses")
+    examples = downloads | table_fingerprints(spark, data_dir, "protein_embeddings")
+    networks = {"sweeps": sweeps, "max_weights": max_weights}
+    run_stage(output, "ingest", downloads, partial(cohort_fasta_job, spark, data_dir, ingest.root))
+    run_stage(output, "training_table", examples, build_training_table)
+    run_stage(output, "logistic_regression", examples, partial(sweep, classifiers.logistic_study))
+    run_stage(output, "support_vector_classifier", examples, partial(sweep, classifiers.svm_study))
+    run_stage(output, "network", examples | networks, partial(sweep, partial(classifiers.mlp_study, **networks)))
+    run_stage(output, "leaderboard", examples | networks, rank)
     return output.read_table("ranking")

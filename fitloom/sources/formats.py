@@ -89,10 +89,11 @@ def point_lines(files: DataFrame) -> DataFrame:
     return parse_fields(lines, F.split(content, r"[ \t]+"), POINT_FIELDS)
 
 
-def census_lines(files: DataFrame) -> DataFrame:
+def census_lines(files: DataFrame, require_numbers: bool = False) -> DataFrame:
     """``*census.txt``: the fifteen census fields, comma-separated and padded with spaces."""
+    fields = [field._replace(required=require_numbers and field.data_type != "string") for field in CENSUS_FIELDS]
     texts = F.split(F.trim("text"), " *+, *+")
-    return parse_fields(text_lines(files_ending(files, "census.txt")), texts, CENSUS_FIELDS)
+    return parse_fields(text_lines(files_ending(files, "census.txt")), texts, fields)
 
 
 def rating_lines(files: DataFrame) -> DataFrame:
@@ -159,13 +160,16 @@ def best_result_records(files: DataFrame) -> ParsedCsv:
     return ParsedCsv(parse_fields(named, F.array(F.trim(accuracy)), fields, landed.fills_header()), bad_files)
 
 
-def summary_records(files: DataFrame) -> DataFrame:
-    """Model summaries made with or without reduction (``svd``): a model and six metrics, by position."""
+def summary_records(files: DataFrame, allow_empty: bool = False) -> DataFrame:
+    """Model summaries made with or without reduction (``svd``): a model and six metrics, by position.
+
+    With ``allow_empty``, a metric may be missing, as it is for a split without rows.
+    """
     variant = label_by_value(landed.file_name(), SUMMARY_VARIANTS)
     records = landed.csv_records(landed.csv_files(files_ending(files, "SVD.csv").where(variant.isNotNull())))
     named = records.withColumns({"svd": variant, "model": F.get("fields", 0)})
     metrics = F.transform(F.slice("fields", 2, F.size("fields")), lambda text: F.trim(text))
-    return parse_fields(named, metrics, [Field(name, "double", required=True) for name in SUMMARY_TITLES])
+    return parse_fields(named, metrics, [Field(name, "double", required=not allow_empty) for name in SUMMARY_TITLES])
 
 
 def _split_by_header(files: DataFrame, usable: Column) -> ParsedCsv:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom import storage
 from fitloom.functions.numeric import scientific
+from fitloom.sources import landed
 from fitloom.sources.files import CSV_DIALECT
 
 log = logging.getLogger(__name__)
@@ -46,6 +48,20 @@ class OutputFolder:
         self.write_table(name, frame.where(~usable.eqNullSafe(True)))
         return frame.where(usable)
 
+    def quarantine(self, name: str, parsed: DataFrame, key: str | None = None) -> DataFrame:
+        """Parse lines or records once, write those that are not ``ok`` to the named table, and return all.
+
+        With a ``key``, that column gives each a unique number.
+        """
+        numbers = {key: F.monotonically_increasing_id()} if key else {}
+        stored = storage.materialize(parsed.withColumns({"text": F.when(~F.col("ok"), F.col("text")), **numbers}))
+        self.write_table(name, landed.rejected(stored))
+        return stored
+
+    def as_landed(self, name: str, file_name: str) -> DataFrame:
+        """A small text output as a landed file of that name, so that the reports can read it like any other."""
+        return landed.read_drop_folder(self.spark, self.path(name)).withColumn("file_path", F.lit(file_name))
+
     def read_table(self, name: str) -> DataFrame:
         """A table written earlier."""
         return self.spark.read.parquet(self.path(name))
@@ -56,6 +72,12 @@ class OutputFolder:
         writer.csv(self._replaceable(name))
         return self.path(name)
 
+    def write_lines(self, name: str, lines: DataFrame) -> str:
+        """Write one column of finished CSV lines, with its name as each file's header, and return the path."""
+        writer = lines.write.mode("overwrite").options(**CSV_DIALECT, header=True, escapeQuotes=False, sep="\x1f")
+        writer.csv(self._replaceable(name), lineSep="\n")
+        return self.path(name)
+
     def write_matrix(self, name: str, frame: DataFrame) -> str:
         """Write numeric columns without a header, in lossless scientific notation, and return the path."""
         texts = frame.select(*(scientific(column).alias(column) for column in frame.columns))

@@ -1,9 +1,11 @@
-"""Saved steps of an iterative fit, from the last of which a stopped run goes on."""
+"""Finished stages of a study and saved steps of an iterative fit, from which a stopped run goes on."""
 
 from __future__ import annotations
 
 import hashlib
 import json
+import logging
+from collections.abc import Callable
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +13,23 @@ from pyspark.sql import DataFrame
 from fitloom import storage
 from fitloom.sources.outputs import OutputFolder
 
+log = logging.getLogger(__name__)
+
+
+def run_stage(output: OutputFolder, name: str, inputs: object, action: Callable[[], object]) -> None:
+    """Run a stage, unless its last run in this folder finished and had the same ``inputs``.
+
+    ``inputs`` describes everything that the stage depends on, directly or through earlier stages.
+    """
+    marker, digest = f"{output.path('finished_stages')}/{name}", hashlib.sha256(repr(inputs).encode()).digest()
+    if storage.exists(output.spark, marker) and storage.read_bytes(output.spark, marker) == digest:
+        log.info("stage %s is up to date", name)
+        return
+    log.info("running stage %s", name)
+    storage.write_bytes(output.spark, marker, b"")
+    action()
+    storage.write_bytes(output.spark, marker, digest)
+
 
 class SavedStep(NamedTuple):
     """The number of a step and the small state that was saved with it."""

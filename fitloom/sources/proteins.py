@@ -1,8 +1,8 @@
-"""Protein records from FASTA text and JSON pages, whether these are table cells or files."""
+"""Protein records from FASTA text and JSON pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions import proteins
@@ -19,20 +19,6 @@ def fasta_records(bodies: DataFrame) -> DataFrame:
     return _parse_entries(entries.select(*kept, (F.col("index") + 1).alias("record_no"), "entry"))
 
 
-def read_fasta(spark: SparkSession, path: str) -> DataFrame:
-    """The records of FASTA files, with ``file_path``. Spark splits large files between records.
-
-    Each file must open with a record, blank lines or a ``;`` comment. Free text before the first
-    record cannot be told from a header here; :func:`fasta_records` skips it in whole bodies.
-    """
-    chunks = spark.read.text(path, lineSep="\n>")
-    # The separator takes the ">" of every record except one that opens its file.
-    opens_file = F.col("value").rlike(r"\A\s*+(?:[>;]|\z)") & (F.col("_metadata.file_block_start") == 0)
-    body = F.when(opens_file, F.col("value")).otherwise(F.concat(F.lit(">"), "value"))
-    entries = F.explode(proteins.fasta_entries(body))
-    return _parse_entries(chunks.select(F.col("_metadata.file_path").alias("file_path"), entries.alias("entry")))
-
-
 def _parse_entries(entries: DataFrame) -> DataFrame:
     kept = [name for name in entries.columns if name != "entry"]
     header = proteins.fasta_header(F.col("entry"))
@@ -66,8 +52,8 @@ def fasta_counts(responses: DataFrame) -> DataFrame:
 
 def json_pages(bodies: DataFrame) -> DataFrame:
     """Add the typed ``results`` of each ``body``; null if the body is not a page of protein records."""
-    parsed = computed_once(proteins.parse_json(F.col("body"), proteins.PAGE_SCHEMA))
-    results = proteins.json_value(F.col("parsed"))["results"]
+    parsed = computed_once(proteins.parse_json(F.col("body"), proteins.PAGE_FIELDS))
+    results = proteins.page_results(proteins.json_value(F.col("parsed"), F.col("body")))
     return bodies.select("*", parsed.alias("parsed")).select(*bodies.columns, results.alias("results"))
 
 
@@ -82,17 +68,10 @@ def page_records(pages: DataFrame) -> DataFrame:
 def page_outlines(bodies: DataFrame) -> DataFrame:
     """Replace ``body`` by ``n_results`` (null unless it has a results array) and ``has_next``."""
     kept = [name for name in bodies.columns if name != "body"]
-    parsed = computed_once(proteins.parse_json(F.col("body"), proteins.PAGE_OUTLINE_SCHEMA))
-    page = proteins.json_value(F.col("parsed"))
-    return bodies.select(*kept, parsed.alias("parsed")).select(
+    parsed = computed_once(proteins.parse_json(F.col("body"), proteins.PAGE_OUTLINE_FIELDS))
+    page = proteins.json_value(F.col("parsed"), F.col("body"))
+    return bodies.select("*", parsed.alias("parsed")).select(
         *kept,
         F.array_size(page["results"]).alias("n_results"),
         F.get_json_object(page["links"], "$.next").isNotNull().alias("has_next"),
     )
-
-
-def read_json_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The flat records of saved JSON pages, one page per file, with ``file_path``."""
-    files = spark.read.text(path, wholetext=True)
-    bodies = files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("body"))
-    return page_records(json_pages(bodies))

@@ -20,14 +20,18 @@ class StoredTable:
     A batch that is written again replaces itself, which makes a replay after a stop harmless.
     ``fold`` merges rows that share a key, for example by summing them or keeping the newest; it
     must be associative. A write thus costs as much as its batch, not as much as the table. Every
-    few batches the folded rows are saved as a snapshot, so that reads stay short.
+    few batches the folded rows are saved as a snapshot, sorted by their first column, so that reads
+    stay short and can skip files.
+
+    Any Parquet reader can read the folder ``name``. Without a fold it holds the batches, as
+    partitions. With one it holds what :meth:`publish` last wrote, and the batches lie in ``<name>_log``.
     """
 
     def __init__(
         self, output: OutputFolder, name: str, schema: str, fold: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        self._spark = output.spark
-        self._folder = OutputFolder(output.spark, output.path(name))
+        self._spark, self._output, self._name = output.spark, output, name
+        self._folder = OutputFolder(output.spark, output.path(name if fold is None else f"{name}_log"))
         self._schema = StructType.fromDDL(schema)
         self._fold = fold
 
@@ -38,13 +42,18 @@ class StoredTable:
             rows = self._fold(rows)
             earlier = self._parts(before=batch_no)
             if len(earlier) >= BATCHES_PER_SNAPSHOT:
-                self._folder.write_table(_part_name("snapshot", batch_no - 1), self._read(earlier))
+                snapshot = self._read(earlier).orderBy(self._schema.names[0])
+                self._folder.write_table(_part_name("snapshot", batch_no - 1), snapshot)
         return self._folder.write_table(_part_name("batch", batch_no), rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as of its last complete batch, or as it was ``before`` a batch."""
         return self._read(self._parts(self.next_batch_no() if before is None else before))
 
+    def publish(self, *columns: str, before: int | None = None) -> DataFrame:
+        """Write these SQL expressions of a folded table's current rows, or all their columns, and return them."""
+        return self._output.write_table(self._name, self.read(before).selectExpr(*columns or "*"))
+
     def next_batch_no(self) -> int:
         """The number after that of the last complete batch."""
         return self._last_complete("batch", self._numbers("batch")) + 1
@@ -61,12 +70,12 @@ class StoredTable:
         return batches if snapshot < 0 else [_part_name("snapshot", snapshot), *batches]
 
     def _numbers(self, kind: str) -> list[int]:
-        names = storage.list_names(self._spark, self._folder.root, f"{kind}-")
-        return [int(name.removeprefix(f"{kind}-")) for name in names]
+        names = storage.list_names(self._spark, self._folder.root, f"{kind}=")
+        return [int(name.removeprefix(f"{kind}=")) for name in names]
 
     def _last_complete(self, kind: str, numbers: list[int]) -> int:
         return next((no for no in reversed(numbers) if self._folder.has(_part_name(kind, no))), -1)
 
 
 def _part_name(kind: str, number: int) -> str:
-    return f"{kind}-{number:010d}"
+    return f"{kind}={number:010d}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.operators.bounded import MAX_COLUMNS, collect_bounded
 
@@ -47,6 +48,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_fingerprints(spark: SparkSession, data_dir: str, *names: str) -> dict[str, str]:
+    """For each table a sum of hashes of its rows, which changes with them but not with their order or files."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28)")
+    return {name: str(read_table(spark, data_dir, name).agg(F.sum(row_hash)).first()[0]) for name in names}
+
+
 def genre_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the genre flags, in the order of the flags."""
     genres = collect_bounded(read_table(spark, data_dir, "genres"), MAX_COLUMNS, "genres")

@@ -46,4 +46,4 @@ def stream_cluster_assignment(
         assigned = with_centres(stream_table(spark, data_dir, "points").where(has_position()), centres)
         catch_up(assigned.withColumn("squared_distance", squared_distance(XY, ["centre_x", "centre_y"])), output, store)
     means = "sum_x / n_points AS mean_x", "sum_y / n_points AS mean_y"
-    return totals.read().selectExpr("cluster", "n_points", *means, "sse")
+    return totals.publish("cluster", "n_points", *means, "sse")

@@ -29,7 +29,7 @@ def stream_download_audit(spark: SparkSession, data_dir: str, output_dir: str |
     once = first_deliveries(fasta_counts(downloads), "response_id")
     tallies = once.selectExpr("*", "1 AS n_responses", "int(n_records = 0) AS n_empty")
     catch_up(tallies, output, lambda batch, batch_no: counts.put(batch_no, batch))
-    return counts.read()
+    return counts.publish()
 
 
 def stream_embedding_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,4 +49,4 @@ def stream_embedding_scoring(spark: SparkSession, data_dir: str, output_dir: str
         counts = "1 AS n_records", "1 - predicted AS n_predicted_low", "int(predicted = label) AS n_correct"
         tallies = scored.selectExpr("taxonomy_id", *counts)
         catch_up(tallies, output, lambda batch, batch_no: results.put(batch_no, batch))
-    return results.read().selectExpr("taxonomy_id", "n_records", "n_predicted_low", "n_correct / n_records AS accuracy")
+    return results.publish("taxonomy_id", "n_records", "n_predicted_low", "n_correct / n_records AS accuracy")

@@ -11,6 +11,7 @@ from fitloom.sources import formats, landed
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.stored import StoredTable
 from fitloom.sources.tables import read_table, stream_table
+from fitloom.storage import materialize
 from fitloom.streaming.runner import catch_up, first_deliveries, summed_by
 
 __all__ = ["stream_rating_files", "stream_model_metrics"]
@@ -29,7 +30,8 @@ def stream_rating_files(spark: SparkSession, data_dir: str, output_dir: str | No
     ratings = StoredTable(output, "ratings", schema)
     rejected = StoredTable(output, "rejected_lines", "file_path string, line_no bigint, text string")
 
-    def store(lines: DataFrame, batch_no: int) -> None:
+    def store(batch: DataFrame, batch_no: int) -> None:
+        lines = materialize(batch)
         viewers = read_table(lines.sparkSession, data_dir, "viewers").select("user_id", "gender", "occupation")
         movies = read_table(lines.sparkSession, data_dir, "movies").select("movie_id", "movie_title")
         ratings.put(batch_no, star_join(lines.where("ok"), [(viewers, "user_id"), (movies, "movie_id")]))
@@ -54,4 +56,4 @@ def stream_model_metrics(spark: SparkSession, data_dir: str, output_dir: str | N
     tallies = first_deliveries(errors, "score_id").selectExpr("model_id", "date(scored_at) AS day", *counts)
     catch_up(tallies, output, lambda batch, batch_no: metrics.put(batch_no, batch))
     measures = "n_correct / n_rows AS accuracy", "sqrt(squared_error / n_rows) AS rmse"
-    return metrics.read().selectExpr("model_id", "day", "n_rows", *measures)
+    return metrics.publish("model_id", "day", "n_rows", *measures)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import is_finite
@@ -21,7 +24,7 @@ def stream_training_monitor(spark: SparkSession, data_dir: str, output_dir: str
     """Watch training runs as their epochs are logged, and flag those whose validation loss has stalled.
 
     An epoch that is logged again replaces the earlier row, even by a worse one, so a run's best epoch
-    can move back. All ``epochs`` are therefore stored, and each batch works out the ``run_states`` of
+    can move back. All epochs are therefore stored, and each batch works out the ``run_states`` of
     just the runs that it touches.
     """
     output = OutputFolder(spark, output_dir)
@@ -35,14 +38,26 @@ def stream_training_monitor(spark: SparkSession, data_dir: str, output_dir: str
 
     def store(logs: DataFrame, batch_no: int) -> None:
         touched = epochs.put(batch_no, logs).select("run_id").distinct()
-        # Runs that are under way have ids close together, so this range lets Parquet skip the old ones.
-        nearby = F.col("run_id").between(*touched.agg(F.min("run_id"), F.max("run_id")).first())
-        current = lookup_join(epochs.read().where(nearby), measured(touched), "run_id", "left_semi")
+        nearby = epochs.read().where(covering_ranges(touched, "run_id"))
+        current = lookup_join(nearby, measured(touched), "run_id", "left_semi")
         states.put(batch_no, run_states(current).withColumn("batch_no", F.lit(batch_no)))
 
     logs = stream_table(spark, data_dir, "epoch_logs").select("run_id", "epoch_no", "log_id", "val_loss")
     catch_up(logs, output, store)
-    return states.read().drop("batch_no")
+    return states.publish("* EXCEPT (batch_no)")
+
+
+def covering_ranges(ids: DataFrame, column: str, most: int = 32) -> Column:
+    """A filter of up to ``most`` tight ranges that cover all ``ids``, with which Parquet can skip other rows.
+
+    Runs that are under way have ids close together, and a late row of an old run adds only its own range.
+    """
+    low, high = ids.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return F.lit(False)
+    stretch = F.floor((F.col(column).cast("double") - float(low)) * (most - 1) / float(high - low + 1))
+    bounds = ids.groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(first, last) for _, first, last in bounds))
 
 
 def run_states(epochs: DataFrame) -> DataFrame:

@@ -59,15 +59,6 @@ def test_distance_to_a_fixed_position(over):
     assert over(vectors.euclidean_distance([V, V], [0, 1]), "double", [4.0]) == [5.0]
 
 
-def test_distance_between_arrays(over):
-    assert over(vectors.vector_distance(V, F.lit([1.0, 1.0])), "array<float>", [[4.0, 5.0], [1.0]]) == [5.0, None]
-
-
-def test_embedding_layers_are_flattened_in_key_order(over):
-    layers = [("6", [3.0]), ("4", None), ("5", [1.0, 2.0])]
-    assert over(vectors.flat_vector(V), "map<string, array<float>>", [layers]) == [[1.0, 2.0, 3.0]]
-
-
 def test_cohort_ranges_include_their_ends(over):
     cohort = labels.range_cohort(V, {"low": (-inf, 10), "med": (20, 40)})
     assert over(cohort, "double", [10.0, 15.0, 20.0, 40.0, nan, None]) == ["low", None, "med", "med", None, None]

@@ -3,13 +3,11 @@
 import numpy as np
 import pytest
 
-from fitloom.operators.encoding import fit_encoder
 from fitloom.operators.learning import linear
-from fitloom.plans.census import fields, income
+from fitloom.plans.census import income
 from fitloom.plans.proteins import classifiers
 from fitloom.plans.proteins.embeddings import stratified_split
 from fitloom.plans.ratings.models import rating_one_vs_rest
-from fitloom.sources.tables import read_table
 from tests import brute_force, odd_rows
 from tests.support import assert_same_rows, fetched, read_rows, write_tables, written_csv, written_table
 
@@ -32,13 +30,6 @@ def test_ridge_probabilities(spark, odd_dir, census, monkeypatch, head_slots):
     assert found.predicted.equals(found.probability > 0.5)
 
 
-def test_encoded_rows_are_available_as_spark_ml_vectors(spark, odd_dir, census):
-    rows = fields.labelled(read_table(spark, odd_dir, "census").where(fields.is_usable()))
-    encoded = fit_encoder(rows, fields.NUMERIC, fields.CATEGORIES).with_vectors(rows)
-    vectors = np.array([row.features.toArray() for row in encoded.orderBy("row_id").collect()])
-    assert np.array_equal(vectors, census[1])
-
-
 def test_lasso_weights_are_optimal(spark, odd_dir, census):
     rows, features, train = census
     weights = fetched(income.income_logistic_l1(spark, odd_dir)).set_index("feature").weight
@@ -72,7 +63,7 @@ def test_both_penalties_improve_with_iterations(spark, odd_dir):
 def test_more_categories_do_not_change_what_an_iteration_is(spark, odd_dir, tmp_path):
     strangers = [odd_rows.person(1000 + number, "test", workclass=f"class {number}") for number in range(300)]
     wider = write_tables(tmp_path, census=read_rows(odd_dir, "census") + strangers)
-    curves = [income.income_penalty_curves(spark, own, caps=(1, 2)).where("split = 'train'") for own in (odd_dir, wider)]
+    curves = [income.income_penalty_curves(spark, own, (1, 2)).where("split = 'train'") for own in (odd_dir, wider)]
     assert_same_rows(*curves, tolerance=1e-3)
 
 

@@ -104,9 +104,9 @@ def test_networks_that_share_their_passes_learn_as_they_would_alone(spark, block
     stops = {SHAPE: {2, 5}, Architecture((4,), SHAPE.classes): {3}}
     with Design(frame, "id", WIDTH, 300, partitions) as dense:
         for shape, curve in selection.learning_curves(dense, stops).items():
-            alone = [scores for _, scores in islice(network.train(dense, network.new_network(dense, shape)), max(curve))]
+            alone = [scores for _, scores in islice(network.train(dense, network.new_network(dense, shape)), 5)]
             assert set(curve) == stops[shape]
-            assert all(np.allclose(curve[no][split], alone[no - 1][split]) for no in curve for split in ("train", "val"))
+            assert all(np.allclose(curve[no][own], alone[no - 1][own]) for no in curve for own in ("train", "val"))
 
 
 @pytest.mark.parametrize("few_columns", [0, 32])
@@ -126,10 +126,16 @@ def test_linear_weights_in_a_table_reach_the_minimum_in_ten_jobs_per_iteration(
     spark, design, block, as_tables, monkeypatch
 ):
     tracker, job_counts, sweep = spark.sparkContext.statusTracker(), [], design.sweep
+
+    def counted_sweep(*arguments, **options):
+        job_counts.append(max(tracker.getJobIdsForGroup()))
+        return sweep(*arguments, **options)
+
     as_tables()
     monkeypatch.setattr(linear, "HEAD_SLOTS", 14)
-    monkeypatch.setattr(design, "sweep", lambda *a, **k: job_counts.append(max(tracker.getJobIdsForGroup())) or sweep(*a, **k))
-    margins = fetched(linear.fit_linear(design, [linear.LinearSetting(max_iter=12, positive=3)], "lbfgs").margins(design))
+    monkeypatch.setattr(design, "sweep", counted_sweep)
+    model = linear.fit_linear(design, [linear.LinearSetting(max_iter=12, positive=3)], "lbfgs")
+    margins = fetched(model.margins(design))
     matrix = block.columns(np.arange(WIDTH))
     exact = brute_force.logistic_probabilities(matrix[:240], block.labels[:240] == 3, matrix)
     assert 1 / (1 + np.exp(-np.concatenate(margins.margins))) == pytest.approx(exact, abs=0.005)
@@ -165,7 +171,8 @@ def test_a_spectrum_that_does_not_settle_is_an_error(design, monkeypatch):
 
 def test_both_solvers_find_the_same_lasso_minimum(design, block):
     def objective(solver):
-        weights = linear.fit_linear(design, [linear.LinearSetting(positive=2)], solver, penalty="l1").slots["weights"][:, 0]
+        model = linear.fit_linear(design, [linear.LinearSetting(positive=2)], solver, penalty="l1")
+        weights = model.slots["weights"][:, 0]
         margins = (block.with_constant(np.arange(WIDTH)) @ weights * np.where(block.labels == 2, 1, -1))[:240]
         return np.abs(weights[:-1]).sum() + np.logaddexp(0, -margins).sum()
 
@@ -216,7 +223,7 @@ def test_network_study_combines_its_winners(spark, odd_dir, tmp_path):
     assert written_csv(tmp_path / "mlp_best_test_accuracies")[1][-1][:2] == ["optimal-all sweep", name]
 
 
-def test_the_default_sweeps_have_26_settings_and_an_oversized_combination_is_reported(spark, tiny_dir, tmp_path, caplog):
+def test_the_default_sweeps_have_26_rows_and_report_an_oversized_combination(spark, tiny_dir, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         found = classifiers.protein_mlp_job(spark, tiny_dir, str(tmp_path), max_weights=1000).toArrow().to_pandas()
     assert found[["neurons", "layers", "epochs"]][:25].to_numpy().tolist() == [

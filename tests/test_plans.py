@@ -35,3 +35,19 @@ def test_json_is_parsed_once_per_page(spark, tiny_dir, capsys):
 def test_large_inputs_need_no_broadcast_product_python_or_single_task(spark, tiny_dir, no_broadcast, capsys, name):
     plan = plan_of(jobs()[name](spark, tiny_dir), capsys)
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|InArrow", plan)
+
+
+def test_the_ratings_are_joined_once_to_viewers_and_once_to_movies(spark, tiny_dir, no_broadcast):
+    store = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext.setJobDescription("design matrix")
+    try:
+        jobs()["rating_design_matrix"](spark, tiny_dir).collect()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = store.executionsList().takeRight(50).toList()
+    runs = map(recent.apply, range(recent.size()))
+    plans = [run.physicalPlanDescription() for run in runs if run.description() == "design matrix"]
+    *earlier, last = [plan for plan in plans if "ratings.parquet" in plan and "Join" in plan]
+    assert len(earlier) == 1 and "rating_id" not in earlier[0], "the layout joins only the distinct ids"
+    assert last.split("== Initial Plan ==")[0].count("Join") == 2

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,13 +13,15 @@ from fitloom import storage
 from fitloom.operators.bounded import small_frame
 from fitloom.plans.files import loading
 from fitloom.plans.files.exporting import write_table_csv
-from fitloom.sources import files, formats, landed, proteins, stored
+from fitloom.plans.proteins.cohorts import organisms_without_proteins, page_chain_audit
+from fitloom.plans.proteins.ingest import cohort_json_job
+from fitloom.sources import files, formats, landed, stored
 from fitloom.sources.models import SavedNetwork
 from fitloom.sources.outputs import OutputFolder
-from fitloom.sources.progress import Progress
+from fitloom.sources.progress import Progress, run_stage
 from fitloom.streaming.runner import summed_by
 from tests import brute_force, odd_rows
-from tests.support import assert_same_rows, read_rows, written_csv, written_table
+from tests.support import assert_same_rows, read_rows, write_tables, written_csv, written_table
 
 
 def test_csv_records_equal_those_of_the_standard_library(spark):
@@ -93,44 +96,61 @@ def test_a_real_folder_reads_like_landed_files(spark, tmp_path):
     (tmp_path / "day" / "a.dat").write_text("1 2 \n\n3\t4 # note\n")
     lines = formats.point_lines(landed.read_drop_folder(spark, str(tmp_path)))
     assert lines.select("x", "y").collect() == [(1, 2), (3, 4)]
-    assert files.read_points(spark, str(tmp_path / "day")).collect() == [([1, 2],), ([3, 4],)]
 
 
-def test_delimited_files_take_column_names_from_a_lookup(spark, tmp_path):
-    (tmp_path / "names").write_text("Kids' Hour|1\nHeist|0\n\n")
-    (tmp_path / "items").write_bytes('007|"Café|0|1\n'.encode("latin-1"))
-    paths = str(tmp_path / "items"), "code string, title string", str(tmp_path / "names")
-    row = files.read_with_lookup_schema(spark, *paths, encoding="ISO-8859-1").first()
-    assert row.asDict() == {"code": "007", "title": '"Café', "Heist": 0, "Kids' Hour": 1}
-
+def test_delimited_and_quoted_files(spark, tmp_path):
+    (tmp_path / "items").write_bytes('007|"Café|1\n'.encode("latin-1"))
+    (tmp_path / "a.csv").write_text('name,score\r\n"a, too",0.5\r\n')
+    items = files.read_delimited(spark, str(tmp_path / "items"), "code string, title string, n int", "|", "ISO-8859-1")
+    assert items.collect() == [("007", '"Café', 1)]
+    assert files.read_csv(spark, str(tmp_path / "a.csv")).collect() == [("a, too", 0.5)]
+
+
+_PAGE = '{"results":[{"primaryAccession":"A"}]}'
+_TAILS = "", " \n", ',"links":{"next":"p2"}', "," + _PAGE, '],"items":[{},' + _PAGE, ",{}]}", "]"
+_MISTYPED = [
+    {"primaryAccession": {"a": 1}},
+    {"uniProtkbId": [True]},
+    {"uniProtkbId": 7},
+    {"genes": [{"geneName": {"value": True}}]},
+    {"genes": {}},
+    {"organism": {"taxonId": "7"}},
+]
+# Deliberately damaged and mistyped pages, made up for the test, among sound ones.
+BODIES = [
+    *(_PAGE + tail for tail in _TAILS),
+    *(odd_rows.page([{"primaryAccession": "A"}, result]) for result in _MISTYPED),
+    odd_rows.page([{"primaryAccession": 'é"', "uniProtkbId": None, "genes": [None, {"geneName": {"value": None}}]}]),
+    "null",
+]
+
+
+def results_of(body):
+    try:
+        return json.loads(body)["results"]
+    except (ValueError, TypeError):
+        return None
 
-def test_result_files_keep_their_paths(spark, tmp_path):
-    for name in "ab":
-        (tmp_path / f"{name}.csv").write_text(f'name,score\r\n"{name}, too",0.5\r\n')
-    rows = files.read_result_files(spark, f"{tmp_path}/*.csv", "name string, score double").collect()
-    found = sorted((name, score, path[-5:]) for name, score, path in rows)
-    assert found == [("a, too", 0.5, "a.csv"), ("b, too", 0.5, "b.csv")]
-    assert files.read_csv(spark, str(tmp_path / "a.csv")).dtypes == [("name", "string"), ("score", "double")]
 
+def is_well_typed(result):
+    genes = result.get("genes", [])
+    texts = [result.get("primaryAccession"), result.get("uniProtkbId"), *(g and g["geneName"]["value"] for g in genes)]
+    taxon = result.get("organism", {}).get("taxonId", 0)
+    return isinstance(genes, list) and isinstance(taxon, int) and all(isinstance(text, str | None) for text in texts)
 
-def test_a_fasta_file_is_split_between_records(spark, tmp_path):
-    records = [(f"A{number}", "MK" * number) for number in range(300)]
-    text = "".join(f"{odd_rows.header(key)}\r\n{letters[:60]}\r\n{letters[60:]}\r\n" for key, letters in records)
-    (tmp_path / "big.fasta").write_text("; a comment\n" + text, newline="")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    try:
-        found = proteins.read_fasta(spark, str(tmp_path))
-        assert found.rdd.getNumPartitions() > 3
-        assert_same_rows(found.select("accession", "sequence"), records)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
+def test_only_whole_and_well_typed_pages_give_records(spark, tmp_path):
+    saved = [(no, no, no, "json", 1, odd_rows.EARLY, body) for no, body in enumerate(BODIES)]
+    data_dir = write_tables(tmp_path, protein_responses=saved, organisms=[(no, no, "", "", 5.0) for no, *_ in saved])
+    readable = {no: results for no, body in enumerate(BODIES) if (results := results_of(body))}
+    typed = {no: results for no, results in readable.items() if all(map(is_well_typed, results))}
 
-def test_json_page_files(spark, tmp_path):
-    (tmp_path / "1.json").write_text(json.dumps({"results": [{"primaryAccession": "A"}, {}]}, indent=1))
-    (tmp_path / "2.json").write_text(odd_rows.page([{"organism": {"taxonId": "not a number"}}]))
-    found = proteins.read_json_pages(spark, str(tmp_path)).select("record_no", "accession", "gene_names")
-    assert found.collect() == [(1, "A", ""), (2, None, "")]
+    records = cohort_json_job(spark, data_dir, str(tmp_path)).select("response_id", "accession", "entry_name")
+    assert_same_rows(records, [(no, results[0]["primaryAccession"], None) for no, results in typed.items()])
+    assert set(written_table(tmp_path / "unreadable_pages").response_id) == set(range(len(BODIES))) - set(typed)
+    assert {row.fetch_id for row in page_chain_audit(spark, data_dir).collect() if row.complete} == set(readable)
+    lacking = organisms_without_proteins(spark, data_dir).collect()
+    assert {row.row_id for row in lacking} == set(range(len(BODIES))) - set(readable) and len(typed) == 3
 
 
 def test_exported_csv_is_standard_and_replaces_earlier_output(spark, odd_dir, tmp_path):
@@ -159,12 +179,33 @@ def test_stored_table_survives_replays_snapshots_and_a_torn_batch(spark, tmp_pat
     for batch_no in (0, 1, 2, 2, 3):
         table.put(batch_no, small_frame(spark, [(0, 1), (batch_no, 10)], "key int, n int"))
     assert_same_rows(table.read(), [(0, 14), (1, 10), (2, 10), (3, 10)])
-    assert list(tmp_path.glob("sums/snapshot-*"))
-    (tmp_path / "sums" / "batch-0000000003" / "_SUCCESS").unlink()
+    assert list(tmp_path.glob("sums_log/snapshot=*"))
+    (tmp_path / "sums_log" / "batch=0000000003" / "_SUCCESS").unlink()
     assert table.next_batch_no() == 3
     assert_same_rows(table.read(), [(0, 13), (1, 10), (2, 10)])
 
 
+def test_plain_readers_see_the_current_rows_after_twenty_batches(spark, tmp_path):
+    output, schema = OutputFolder(spark, str(tmp_path)), "key int, n bigint"
+    sums = stored.StoredTable(output, "sums", schema, summed_by(["key"]))
+    lines = stored.StoredTable(output, "lines", schema)
+    for batch_no in range(20):
+        sums.put(batch_no, lines.put(batch_no, small_frame(spark, [(batch_no % 2, 1)], schema)))
+    assert_same_rows(sums.publish(), [(0, 10), (1, 10)])
+    assert_same_rows(written_table(tmp_path / "sums").to_numpy().tolist(), [(0, 10), (1, 10)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "lines")), [(number % 2, 1, number) for number in range(20)])
+
+
+def test_a_stage_runs_again_unless_it_last_finished_on_the_same_input(spark, tmp_path):
+    output, runs = OutputFolder(spark, str(tmp_path)), []
+    for inputs in "aaba":
+        run_stage(output, "stage", inputs, partial(runs.append, inputs))
+    with pytest.raises(IndexError):
+        run_stage(output, "stage", "c", [].pop)
+    run_stage(output, "stage", "a", partial(runs.append, "a"))
+    assert runs == list("abaa")
+
+
 def test_progress_skips_a_torn_step_and_other_fits(spark, tmp_path):
     output = OutputFolder(spark, str(tmp_path))
     progress = Progress(output, "steps", "one fit")

@@ -9,7 +9,7 @@ from fitloom.sources.stored import StoredTable
 from fitloom.streaming.points import stream_cluster_assignment
 from fitloom.streaming.proteins import stream_download_audit, stream_embedding_scoring
 from fitloom.streaming.ratings import stream_model_metrics, stream_rating_files
-from fitloom.streaming.training import stream_training_monitor
+from fitloom.streaming.training import covering_ranges, stream_training_monitor
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_rows, write_tables, written_table
 
@@ -42,16 +42,25 @@ def deliver(spark, odd_dir, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "static"),
+    ("job", "table", "static", "current"),
     [
-        (stream_download_audit, "protein_responses", ()),
-        (stream_model_metrics, "model_scores", ()),
-        (stream_training_monitor, "epoch_logs", ()),
-        (stream_rating_files, "landed_files", ("viewers", "movies")),
+        (stream_download_audit, "protein_responses", (), "taxon_counts"),
+        (stream_model_metrics, "model_scores", (), "daily_metrics"),
+        (stream_training_monitor, "epoch_logs", (), "run_states"),
+        (stream_rating_files, "landed_files", ("viewers", "movies"), "ratings"),
     ],
 )
-def test_stream_ends_at_the_batch_result(deliver, odd_dir, job, table, static):
+def test_stream_ends_at_the_batch_result(spark, deliver, odd_dir, tmp_path, job, table, static, current):
     assert_matches_sql(deliver(job, table, static), job, odd_dir)
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out" / current)).drop("batch"), job, odd_dir)
+
+
+def test_one_late_run_does_not_widen_the_scan_to_all_history(spark, tmp_path, capsys):
+    spark.range(100_000).write.parquet(str(tmp_path / "history"))
+    touched = spark.range(99_900, 100_000).union(spark.range(3, 4))
+    scanned = spark.read.parquet(str(tmp_path / "history")).where(covering_ranges(touched, "id"))
+    scanned.explain("formatted")
+    assert scanned.count() == 101 and "LessThanOrEqual(id,3)" in capsys.readouterr().out
 
 
 def test_every_point_is_assigned_once(deliver, odd_dir, tmp_path):

@@ -4,7 +4,6 @@ from math import inf, nan
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fitloom.operators import ranking, reshape
@@ -80,25 +79,9 @@ def test_encoder_orders_numbers_as_numbers_and_ignores_unseen_values(spark):
     assert_same_rows(scored, [(10, "new", [2, -1]), (None, "B", [-1, 4])])
 
 
-def test_columns_are_conformed_by_name_or_else_by_position(spark):
-    frame = small_frame(spark, [(1, 2, 3, 4)], "label int, note int, y int, x int")
-    assert reshape.conform_columns(frame, ["x", "y", "label"]).first() == (4, 3, 1)
-    assert reshape.conform_columns(frame, ["X", "Y", "Z"]).first().asDict() == {"X": 1, "Y": 2, "Z": 3}
-    with pytest.raises(ValueError, match="at least 3"):
-        reshape.conform_columns(frame.select("x", "y"), ["x", "y", "label"])
-
-
-def test_scoring_data_takes_the_training_layout(spark):
-    aligned = reshape.align_columns(small_frame(spark, [(1, 2, 3)], "b int, new int, a int"), ["a", "gone", "b"])
-    assert aligned.first().asDict() == {"a": 3, "gone": 0, "b": 1}
-    assert reshape.features_and_label(aligned, "gone").first() == (0, [3, 1])
-
-
-def test_numeric_cast_names_a_bad_value(spark):
-    frame = small_frame(spark, [("1.5",), (None,), ("many",)], "size string")
-    assert reshape.cast_numeric(frame.limit(2), ["size"]).collect() == [(1.5,), (None,)]
-    with pytest.raises(PySparkException, match="size .* many"):
-        reshape.cast_numeric(frame, ["size"]).collect()
+def test_every_other_column_is_a_feature(spark):
+    frame = small_frame(spark, [(3, 0, 1)], "a int, y int, b int")
+    assert reshape.features_and_label(frame, "y").first() == (0, [3, 1])
 
 
 def test_tagged_union_fills_missing_columns(spark):

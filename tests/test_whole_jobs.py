@@ -37,6 +37,9 @@ def test_rating_jobs_report_both_models(spark, tiny_dir, tmp_path, small_network
         matrix = matrix @ np.linalg.svd(matrix[train], full_matrices=False)[2][: found.n_components.max()].T
         kept = [record[-1] for record in written_csv(tmp_path / "explained_variance")[1]]
         assert kept.count("true") == matrix.shape[1]
+        basis = np.vstack(written_table(tmp_path / "basis").weights)
+        assert len(basis) == len(written_table(tmp_path / "feature_layout"))
+        assert np.allclose(basis.T @ basis, np.eye(matrix.shape[1]), atol=1e-5)
     chances = [brute_force.logistic_probabilities(matrix[train], stars[train] == no, matrix) for no in range(1, 6)]
     for split, misses in (np.argmax(chances, axis=0) + 1 - rows.rating).groupby(rows.split):
         row = found.loc["Logistic Regression", split]
@@ -55,7 +58,7 @@ def test_rating_network_stops_fifty_epochs_after_its_best(spark, tiny_dir, tmp_p
     best = found.val_acc.idxmax()
     assert found.index[found.is_best].tolist() == [best] and len(found) == best + 51
     assert found.train_loss.iloc[-1] < found.train_loss[0] and (found.val_rmse**2 >= 1 - found.val_acc).all()
-    assert sorted(written_table(tmp_path / "network").part) == ["first", "upper"]
+    assert set(written_table(tmp_path / "network").part) == {"first", "upper"}
 
 
 @pytest.mark.parametrize(("job", "titles"), [(ingest.cohort_fasta_job, 11), (ingest.cohort_json_job, 7)])
@@ -82,6 +85,15 @@ def test_wide_embedding_table_holds_the_long_one(spark, odd_dir, tmp_path):
     assert odd_rows.ID + 4 in set(written_table(tmp_path / "rejected_records").record_id)
 
 
+def test_a_very_long_vector_is_returned_and_written(spark, tmp_path):
+    layers = [("6", [float(number) for number in range(20_001)])], [('a,"b', [0.5])]
+    data_dir = write_tables(tmp_path, protein_embeddings=[(no, "", 1, "low", own) for no, own in enumerate(layers)])
+    assert embeddings.embedding_table_job(spark, data_dir, str(tmp_path)).count() == 20_002
+    header, records = written_csv(tmp_path / "labelled_features")
+    assert header[-3:] == ["feature_6_20000", 'feature_a,"b_0', "label"]
+    assert [own[20_001:] for own in sorted(records)] == [["20000.0", "", "0"], ["", "0.5", "0"]]
+
+
 def test_saved_network_scores(spark, odd_dir):
     found = fetched(classifiers.score_saved_network(spark, odd_dir))
     records, outputs = brute_force.saved_logits(odd_dir)
@@ -113,17 +125,22 @@ def test_viewer_files_may_come_late_and_twice(spark, odd_dir, tmp_path):
     assert_matches_sql(merged, upsert_viewer_files, odd_dir)
 
 
-def test_study_resumes_at_its_first_unfinished_stage(spark, odd_dir, tmp_path, monkeypatch):
+def test_study_reruns_only_unfinished_stages_and_those_whose_input_changed(spark, odd_dir, tmp_path, monkeypatch):
     sweeps = ([NetworkSetting(64, 1, 60)],) * 3
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(classifiers, "svm_study", stop)
         study.protein_study_job(spark, odd_dir, str(tmp_path), sweeps)
     monkeypatch.setattr(study, "cohort_fasta_job", stop)
-    monkeypatch.setattr(classifiers, "logistic_study", stop)
-    board = fetched(study.protein_study_job(spark, odd_dir, str(tmp_path), sweeps))
+    with monkeypatch.context() as patch:
+        patch.setattr(classifiers, "logistic_study", stop)
+        board = fetched(study.protein_study_job(spark, odd_dir, str(tmp_path), sweeps))
     assert board.algorithm.tolist() == ["Logistic Regression"] * 2 + ["MLP"] * 4 + ["SVM"] * 2
     assert board.test_accuracy.min() > 0.7 and board.relative_score.between(0, 1).all()
 
+    downloads = {name: read_rows(odd_dir, name)[::-1] for name in ("organisms", "protein_responses")}
+    emptied = write_tables(tmp_path / "emptied", **downloads, protein_embeddings=[])
+    assert study.protein_study_job(spark, emptied, str(tmp_path), sweeps).isEmpty()
+
 
 def test_a_job_writes_its_result_beside_its_own_outputs(spark, tiny_dir, tmp_path):
     job = cli.jobs()["convergence_table_job"]
