@@ -42,6 +42,7 @@ log = logging.getLogger(__name__)
 TASK_CLUSTERS = 3000
 TILE_SITES = 2000
 
+_GOLDEN_SECTION = 0.382
 _TREE_SCHEMA = "set_id bigint, step int, name_a bigint, name_b bigint, n_points bigint, cost double"
 _TILE_KEYS = ["set_id", "tile_a", "tile_b"]
 
@@ -125,17 +126,18 @@ def _large_trees(points: DataFrame, linkage: str) -> DataFrame:
     names = "site AS name_a", "point_id AS name_b"
     merges = [queued.selectExpr("set_id", *names, "position + 1 AS n_points", "0d AS cost")]
 
-    stuck = False
+    stuck, shift = False, 0.0
     while True:
         sizes = members.where("site = name").groupBy("set_id").count()
-        crowded, count = materialize_counted(sizes.where(F.col("count") > TASK_CLUSTERS))
-        if count == 0:
+        crowded, set_count = materialize_counted(sizes.where(F.col("count") > TASK_CLUSTERS))
+        if set_count == 0:
             break
-        merge = _mutual_pairs if stuck or linkage == "single" else _merges_inside_tiles
+        merge = _mutual_pairs if stuck or linkage == "single" else partial(_merges_inside_tiles, shift=shift)
         found, count = materialize_counted(merge(lookup_join(members, crowded, "set_id", "left_semi"), linkage))
         log.info("a round of %s linkage made %d merges", linkage, count)
         merges.append(found.drop("new_name"))
-        stuck = not stuck and count < TILE_SITES / 10
+        # Moving the borders frees the clusters that had to wait along them.
+        stuck, shift = not stuck and count < set_count * TILE_SITES / 4, (shift + _GOLDEN_SECTION) % 1
         renames = found.selectExpr("set_id", "name_b AS name", "new_name")
         renamed = lookup_join(members, renames, ["set_id", "name"], "left")
         members = materialize(renamed.withColumn("name", F.coalesce("new_name", "name")).drop("new_name"))
@@ -150,7 +152,7 @@ def _large_trees(points: DataFrame, linkage: str) -> DataFrame:
     return ordered.withColumn("step", F.col("step").cast("int"))
 
 
-def _merges_inside_tiles(members: DataFrame, linkage: str) -> DataFrame:
+def _merges_inside_tiles(members: DataFrame, linkage: str, shift: float) -> DataFrame:
     """Merges that may build on each other, each with the ``new_name`` under which its clusters end the round."""
 
     def merge(table: pa.Table) -> pa.Table:
@@ -162,7 +164,7 @@ def _merges_inside_tiles(members: DataFrame, linkage: str) -> DataFrame:
         a, b = (np.searchsorted(clusters.names, tree[side]) for side in ("name_a", "name_b"))
         return tree.append_column("new_name", pa.array(clusters.names[lowest_connected(len(limits), a, b)[a]]))
 
-    tiles = across_tasks(in_compact_tiles(members, TILE_SITES), TILE)
+    tiles = across_tasks(in_compact_tiles(members, TILE_SITES, shift), TILE)
     return map_groups(tiles, TILE, merge, f"{_TREE_SCHEMA}, new_name bigint").drop("step")
 
 

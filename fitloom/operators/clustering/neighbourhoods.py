@@ -13,17 +13,18 @@ from fitloom.storage import materialize
 TILE = ["set_id", "strip", "tile"]
 
 
-def in_compact_tiles(members: DataFrame, tile_sites: int) -> DataFrame:
+def in_compact_tiles(members: DataFrame, tile_sites: int, shift: float) -> DataFrame:
     """Add the ``TILE`` of each site ``(set_id, name, x, y, weight)``, and the boxes ``around`` that tile.
 
     A tile holds whole clusters with about ``tile_sites`` sites. The mean of every cluster outside it
     lies in one of its four boxes ``x0, y0, x1, y1``, which come end to end and are null where there is nothing.
+    All borders are moved by the share ``shift`` of a tile.
     """
     means = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in "xy"]
     clusters = materialize(members.groupBy("set_id", "name").agg(*means, F.count("*").alias("sites")))
     sets = clusters.groupBy("set_id").agg(F.ceil(F.sqrt(F.sum("sites") / tile_sites)).alias("side"))
-    strips = _cut(lookup_join(clusters, measured(sets), "set_id"), TILE[:2], "xy", F.col("side") * tile_sites)
-    placed = _cut(strips, TILE, "yx", F.lit(tile_sites))
+    strips = _cut(lookup_join(clusters, measured(sets), "set_id"), TILE[:2], "xy", F.col("side") * tile_sites, shift)
+    placed = _cut(strips, TILE, "yx", F.lit(tile_sites), shift)
 
     edges = {"x0": F.min, "y0": F.min, "x1": F.max, "y1": F.max}
     boxes = placed.groupBy(*TILE).agg(*(pick(edge[0]).alias(edge) for edge, pick in edges.items()))
@@ -46,9 +47,9 @@ def distances_to_outside(means: np.ndarray, around: list[float | None]) -> np.nd
     return (1 - 1e-9) * lengths.min(axis=1, initial=np.inf, where=[edge is not None for edge in around[::4]])
 
 
-def _cut(clusters: DataFrame, keys: list[str], axes: str, capacity: Column) -> DataFrame:
+def _cut(clusters: DataFrame, keys: list[str], axes: str, capacity: Column, shift: float) -> DataFrame:
     """Number as the last key the runs of ``capacity`` sites along the axes, within each group of the other keys."""
     seats = clusters.withColumn("seat", F.explode(F.sequence(F.lit(1), "sites")))
     first_seats = with_position(seats, [*axes, "name", "seat"], by=keys[:-1]).where("seat = 1")
-    number = F.floor((F.col("position") - 1) / capacity)
+    number = F.floor((F.col("position") - 1) / capacity + shift)
     return materialize(first_seats.select(*clusters.columns, number.alias(keys[-1])))

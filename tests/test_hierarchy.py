@@ -62,7 +62,7 @@ def test_equal_costs_merge_by_name(linkage):
 
 
 @pytest.mark.parametrize("linkage", ["ward", "merged_sse"])
-@pytest.mark.parametrize("task_clusters", [30, 17], ids=["in one task", "in tiles"])
+@pytest.mark.parametrize("task_clusters", [30, 18], ids=["in one task", "in tiles"])
 def test_trees_of_lattices_equal_those_in_exact_fractions(spark, monkeypatch, linkage, task_clusters):
     monkeypatch.setattr(hierarchy, "TASK_CLUSTERS", task_clusters)
     monkeypatch.setattr(hierarchy, "TILE_SITES", 15)

@@ -258,13 +258,12 @@ def test_each_sweep_has_a_setting_near_logistic_regression_on_many_records(spark
     assert many.blocks.partitions > 1 and all(curves[s.architecture][s.epochs]["val"].accuracy >= bar for s in settings)
 
 
-@pytest.mark.parametrize(("shards", "batches_per_average", "epochs"), [(40, 256, 30), (4, 8, 6)])
-def test_the_convolutional_network_is_near_logistic_regression(spark, data_root, shards, batches_per_average, epochs):
+@pytest.mark.parametrize(("shards", "batches_per_average"), [(40, 256), (4, 16)])
+def test_the_convolutional_network_is_near_logistic_regression(spark, data_root, shards, batches_per_average):
     data_dir = str(data_root / "sf0.1")
-    rows, sizes = random_split(examples(spark, data_dir), "record_id", holdout="val")
-    with Design(rows, "record_id", 64, sum(sizes.values()), shards) as many:
-        _, history = convolution.fit_convolutional(many, (0, 1), epochs, batches_per_average=batches_per_average)
-    assert max(scores["val"].accuracy for scores in history) >= linear_accuracy(data_dir, rows, "val") - 0.05
+    found = fetched(classifiers.protein_cnn_job(spark, data_dir, None, shards, batches_per_average))
+    rows, _ = random_split(examples(spark, data_dir), "record_id", holdout="val")
+    assert found.val_acc.max() >= linear_accuracy(data_dir, rows, "val") - 0.05
 
 
 def test_convolutional_run_learns_and_stops_early(spark, odd_dir, tmp_path):

@@ -53,6 +53,15 @@ def test_rating_jobs_report_both_models(spark, tiny_dir, tmp_path, small_network
     assert [(line[0], line[3]) for line in summary] == list(tested.items())
 
 
+def test_the_full_rating_networks_are_near_logistic_regression(spark, data_root, monkeypatch):
+    """The best epoch of a whole run is at least as good as that of its beginning."""
+    monkeypatch.setattr(models, "MAX_EPOCHS", 35)
+    for job in (models.rating_prediction_job, models.rating_prediction_svd_job):
+        found = fetched(job(spark, str(data_root / "sf0.01"))).set_index(["model", "split"])
+        assert found.n_rows["Neural Network", "train"] >= 5000
+        assert found.accuracy["Neural Network", "val"] >= found.accuracy["Logistic Regression", "val"] - 0.05
+
+
 def test_rating_network_stops_fifty_epochs_after_its_best(spark, tiny_dir, tmp_path):
     found = fetched(models.rating_network_history(spark, tiny_dir, str(tmp_path)))
     best = found.val_acc.idxmax()
