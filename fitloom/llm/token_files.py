@@ -1,8 +1,9 @@
 """A tokenised corpus as binary files in which frequent tokens take one byte.
 
-A folder holds ``ranks.bin``, the token ids from the most to the least frequent as 32-bit integers;
-the Parquet table ``manifest``, which is written last; and files ``tokens-<start>.svb``, whose names
-sort in corpus order. All numbers are little-endian. A file is:
+Every write makes a new version below the folder, and names it in the file ``CURRENT`` once it is whole.
+A version holds ``ranks.bin``, the token ids from the most to the least frequent as 32-bit integers;
+the Parquet table ``manifest``; and files ``tokens-<start>.svb``, whose names sort in corpus order.
+All numbers are little-endian. A file is:
 
 =============================  =====================================================
 ``FLTOKEN1``                   the format's name
@@ -54,14 +55,14 @@ def write_token_files(
 ) -> DataFrame:
     """Tokenise every text, append ``end_id``, write all ids in ``doc_id`` order, and return the manifest.
 
-    ``folder`` must be new or empty, on a file system that PyArrow can reach from the executors. A
-    null or empty text is the end id alone. Repeated rows are all written, rows that share an id in
-    the order of their texts' hashes, and rows without an id come last. Files hold whole documents
-    and about ``file_tokens`` tokens at most. An empty table gives no files; other columns are ignored.
+    ``folder`` must be on a file system that PyArrow can reach from the executors. Earlier versions in
+    it, finished or not, are left alone, so a stopped run can be repeated. A null or empty text is the
+    end id alone. Repeated rows are all written, rows that share an id in the order of their texts'
+    hashes, and rows without an id come last. Files hold whole documents and about ``file_tokens``
+    tokens at most. An empty table gives no files; other columns are ignored.
     """
-    spark = docs.sparkSession
-    if storage.list_names(spark, folder):
-        raise ValueError(f"{folder} is not empty; choose another folder for the token files")
+    spark, name = docs.sparkSession, f"version-{uuid.uuid4().hex[:12]}"
+    version = f"{folder}/{name}"
     if os.path.getsize(tokenizer_file) > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{tokenizer_file} is too large to send to every executor")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -75,25 +76,27 @@ def write_token_files(
     tokens = store(map_columns(ordered, tokenize, schema))
 
     ids_by_rank = _ids_by_frequency(tokens, id_count, id_type)
-    storage.write_bytes(spark, f"{folder}/ranks.bin", ids_by_rank.astype("<u4").tobytes())
+    storage.write_bytes(spark, f"{version}/ranks.bin", ids_by_rank.astype("<u4").tobytes())
     sizes = sorted(tokens.groupBy("part").sum("n_tokens").collect())
     starts = dict(zip((part for part, _ in sizes), accumulate((size for _, size in sizes), initial=0)))
     ranks = np.argsort(ids_by_rank).astype(id_type)
-    write = partial(_write_files, storage.qualified(spark, folder), ranks, starts, file_tokens)
+    write = partial(_write_files, storage.qualified(spark, version), ranks, starts, file_tokens)
     manifest = map_columns(tokens, write, "file string, start bigint, n_docs bigint, n_tokens bigint, n_bytes bigint")
-    manifest.write.parquet(f"{folder}/manifest")
-    return spark.read.parquet(f"{folder}/manifest")
+    manifest.write.parquet(f"{version}/manifest")
+    storage.write_bytes(spark, f"{folder}/CURRENT", name.encode())
+    return spark.read.parquet(f"{version}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
-    """Per document of a finished folder: ``doc_id``, ``start`` (all tokens before it), ``n_tokens`` and ``ids``.
+    """Per document of the current version: ``doc_id``, ``start`` (all tokens before it), ``n_tokens`` and ``ids``.
 
     ``ids`` is an array, or if ``packed`` the bytes of little-endian 32-bit integers.
     """
-    if not storage.is_complete(spark, f"{folder}/manifest"):
+    if not storage.exists(spark, f"{folder}/CURRENT"):
         raise ValueError(f"{folder} holds no finished token files")
-    ids_by_rank = np.frombuffer(storage.read_bytes(spark, f"{folder}/ranks.bin"), "<u4")
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "tokens-*.svb").load(folder)
+    version = f"{folder}/" + storage.read_bytes(spark, f"{folder}/CURRENT").decode()
+    ids_by_rank = np.frombuffer(storage.read_bytes(spark, f"{version}/ranks.bin"), "<u4")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "tokens-*.svb").load(version)
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
     return map_columns(files.select("content"), partial(_read_files, ids_by_rank, packed), schema)
 

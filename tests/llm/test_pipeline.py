@@ -30,7 +30,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir,
     assert {row for row in cleaned if OMISSION not in row[1]} == {row for row, n in zip(unique, hits(unique)) if not n}
     assert set(mixed) < set(cleaned) and len(set(mixed)) < len(mixed)
     assert_same_rows([row[:1] for row in tokens], [row[:1] for row in mixed])
-    assert tokens[-1].start == sum(row.n_tokens for row in tokens[:-1]) and list(tmp_path.glob("tokens/*.svb"))
+    assert tokens[-1].start == sum(row.n_tokens for row in tokens[:-1]) and list(tmp_path.glob("tokens/*/*.svb"))
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus_dir):
