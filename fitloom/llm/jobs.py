@@ -58,7 +58,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str, window: int = 10) -> Dat
         F.size("item_ids").cast("bigint").alias("n_items"),
         _digest(F.col("item_ids"), ",").alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
     )
 
 

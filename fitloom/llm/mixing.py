@@ -97,8 +97,8 @@ def _described(docs: DataFrame, recipe: Recipe) -> DataFrame:
         whole_row(docs),
         F.array(*(as_column(level.column).cast("string") for level in recipe.levels)).alias("path"),
         F.coalesce(doc_id(), F.xxhash64("text")).alias("identity"),
-        computed_once(tokens.cast("bigint")).alias("token count"),
-    ).toDF("document", "path", "identity", "n_tokens").where("n_tokens > 0")
+        computed_once(tokens.cast("bigint")).alias("n_tokens"),
+    ).where("n_tokens > 0")
 
 
 def _draw(seed: int, epoch: str) -> Column:

@@ -35,7 +35,7 @@ def test_the_job_reports_every_window(spark, corpus, corpus_dir):
         for row, (n_words, n_hit, ids) in zip(rows, found)
     ]
     assert sum(row[-1] for row in expected) > 1
-    assert_same_rows(jobs.benchmark_leaks(spark, corpus_dir).drop("longest_match"), expected)
+    assert_same_rows(jobs.benchmark_leaks(spark, corpus_dir), expected)
 
 
 @pytest.mark.parametrize(("coverage", "shard_bytes"), [(1.0, 1 << 20), (0.7, 100)])
