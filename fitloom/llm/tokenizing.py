@@ -30,38 +30,31 @@ def encoder_for(definition: str) -> TextEncoder:
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A byte-level tokenizer makes no token that runs from a visible character into a space. Its texts
-    are cut there, and the ids of the pieces are remembered. Other tokenizers get each text whole.
+    A byte-level tokenizer makes no token that runs from a visible character into white space, or
+    from a letter into punctuation. Its texts are cut there, and the ids of the pieces are
+    remembered. Other tokenizers get each text whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.cuts_at_spaces = _may_cut_at_spaces(self.tokenizer)
+        self.may_cut = _may_cut(self.tokenizer)
         self.pieces = pa.array([], pa.large_string())
         self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts in them."""
         raw, text_offsets = utf8_bytes(texts)
-        cuts = self._cuts(np.frombuffer(raw, np.uint8), text_offsets)
+        boundaries = _boundaries(raw) if self.may_cut else np.zeros(len(raw) + 1, bool)
+        boundaries[text_offsets] = True
+        cuts = np.flatnonzero(boundaries)
         pieces = string_array(raw, cuts).dictionary_encode()
         ids, starts, lengths = self._look_up(pieces.dictionary)
         codes = pieces.indices.to_numpy()
         starts, lengths = starts[codes], lengths[codes]
         return ids[ranges(starts, lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
-    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-        cut = np.zeros(len(data) + 1, bool)
-        if self.cuts_at_spaces:
-            # Printable ASCII and the two-byte characters from U+00C0 on are never white space.
-            visible = (data > 0x20) & (data < 0x7F)
-            visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-            cut[1:-1] = visible[:-1] & (data[1:] == 0x20)
-        cut[text_offsets] = True
-        return np.flatnonzero(cut)
-
     def _look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """An array of ids, and the start and length of each distinct piece's ids in it."""
         found = pc.index_in(self.pieces, pieces).fill_null(-1).to_numpy()
@@ -83,12 +76,27 @@ class TextEncoder:
         return ids, offsets[slots], offsets[slots + 1] - offsets[slots]
 
 
-def _may_cut_at_spaces(tokenizer: Tokenizer) -> bool:
+def _boundaries(raw: bytes) -> np.ndarray:
+    """For each place between the bytes of UTF-8 text, whether it is known to lie between two byte-level tokens."""
+    data = np.frombuffer(raw, np.uint8)
+    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    visible = (data > ord(" ")) & (data <= ord("~"))
+    # No two-byte character from U+00C0 on is white space, and up to U+027F all but × and ÷ are letters.
+    lead, trail = data[:-1], data[1:]
+    visible[1:] |= (lead >= 0xC3) & (lead <= 0xDF)
+    letter[1:] |= (lead >= 0xC3) & (lead <= 0xC9) & (trail != 0x97) & (trail != 0xB7)
+    gap, punctuation = (trail == ord(" ")) | (trail == ord("\n")), (trail >= ord("!")) & (trail <= ord("/"))
+    boundaries = np.zeros(len(data) + 1, bool)
+    boundaries[1:-1] = (visible[:-1] & gap) | (letter[:-1] & punctuation)
+    return boundaries
+
+
+def _may_cut(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(" " in token.content or token.rstrip for token in added)
+        and not any(token.rstrip or token.single_word or _boundaries(token.content.encode()).any() for token in added)
     )
