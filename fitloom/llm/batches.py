@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +60,15 @@ def map_texts(
     return map_columns(frame, lambda batches: (function(c) for b in batches for c in chunks(b, **limits)), schema)
 
 
-def map_keyed(frame: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``function`` to the rows of each value of the integer ``key``. The caller bounds their number."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for _, parts in groupby(_keyed_parts(batches, key), itemgetter(0)):
-            yield function(pa.concat_batches([part for _, part in parts]))
+def map_keyed(
+    frame: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns], schema: str, rows: int = 1
+) -> DataFrame:
+    """Apply ``function`` to all rows of each value of the integer ``key``. The caller bounds their number.
 
-    return map_columns(frame.repartition(key).sortWithinPartitions(key), run, schema)
+    With more ``rows`` than 1, a call gets as many whole keys as have about that many rows.
+    """
+    by_key = frame.repartition(key).sortWithinPartitions(key)
+    return map_columns(by_key, lambda batches: map(function, _whole_keys(batches, key, rows)), schema)
 
 
 def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -76,11 +76,17 @@ def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
-def _keyed_parts(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _whole_keys(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        keys = batch[key].to_numpy()
-        for start, end in equal_runs(keys):
-            yield keys[start], batch.slice(start, end - start)
+        keys, start = batch[key].to_numpy(), 0
+        changes = np.flatnonzero(keys != np.append(held[-1][key][-1].as_py() if held else keys[0], keys[:-1]))
+        for cut in changes[np.diff(changes // rows, prepend=-1) > 0].tolist():
+            yield pa.concat_batches([*held, batch.slice(start, cut - start)])
+            held, start = [], cut
+        held.append(batch.slice(start))
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _typed(column: Sequence | np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:

@@ -20,7 +20,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.columns import computed_once
@@ -31,9 +31,9 @@ from fitloom.operators.joins import lookup_join
 
 SHARD_BYTES = 1 << 19
 AUTOMATON_WORDS = 250_000
-STRETCHES_PER_GROUP = 4_000
+STRETCHES_AT_ONCE = 4_000
 # The stretches of a more frequent anchor are cut into single windows, which an aggregate confirms.
-HOT_ANCHOR = 2_000
+HOT_ANCHOR = 1_000
 
 _ROW_BYTES = 64
 _PASSAGES = "shard bigint, doc_id bigint, text string, first_word bigint"
@@ -60,7 +60,7 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _suspect_stretches(rows: DataFrame, window: int) -> DataFrame:
-    """The words of all stretches whose anchor recurs, under a ``key`` that equal windows share."""
+    """The ``text`` and place of every stretch whose ``anchor`` recurs."""
     schema = "row_key bigint, anchor bigint, start int, windows int"
     anchored = store(map_texts(rows.select("row_key", "text"), partial(_anchor, window), schema))
     counts = anchored.groupBy("anchor").count().where("count > 1")
@@ -71,12 +71,13 @@ def _suspect_stretches(rows: DataFrame, window: int) -> DataFrame:
 
     split = rows.join(listed, "row_key").withColumn("words", computed_once(words_of(F.col("text"))))
     stretches = split.select("shard", "doc_id", "words", F.inline(F.col("suspects")))
-    pieces = stretches.selectExpr("*", "explode(sequence(start, start + if(hot, windows - 1, 0))) AS first_word")
-    length = F.when(F.col("hot"), 1).otherwise(F.col("windows")) + window - 1
-    spelt = pieces.withColumn("text", F.concat_ws(" ", F.slice("words", F.col("first_word") + 1, length)))
-    key = F.when(F.col("hot"), F.xxhash64("text")).otherwise(F.col("anchor")).alias("key")
+    text = _phrase(F.col("start"), F.col("windows") + window - 1)
     rank = F.coalesce("doc_id", F.lit(LAST_ID)).alias("doc_id")
-    return store(spelt.select("shard", rank, "text", "first_word", key, "hot"))
+    return store(stretches.select("shard", rank, text, F.col("start").alias("first_word"), "anchor", "hot"))
+
+
+def _phrase(start: Column, length: Column | int) -> Column:
+    return F.concat_ws(" ", F.slice("words", start + 1, length)).alias("text")
 
 
 def _anchor(window: int, chunk: pa.RecordBatch) -> Columns:
@@ -103,14 +104,22 @@ def _anchor(window: int, chunk: pa.RecordBatch) -> Columns:
 
 def _confirmed_passages(stretches: DataFrame, window: int) -> DataFrame:
     """Each passage with a ``shard`` in which it recurs, and the ``doc_id`` and ``first_word`` at which it is first."""
-    usual, hot = stretches.where("NOT hot"), stretches.where("hot")
-    grouped = usual.withColumn("key", F.pmod("key", F.lit(usual.count() // STRETCHES_PER_GROUP + 1)))
-    of_usual = map_keyed(grouped, "key", partial(_confirm, window), _PASSAGES)
+    usual = map_keyed(stretches.where("NOT hot"), "anchor", partial(_confirm, window), _PASSAGES, STRETCHES_AT_ONCE)
+    return store(usual).union(store(_recurring_windows(stretches.where("hot"), window)))
+
 
+def _recurring_windows(stretches: DataFrame, window: int) -> DataFrame:
+    """The same for stretches too many to meet in one task. Copies within a shard collapse before they are cut up."""
     first = F.min(F.struct("doc_id", "first_word")).alias("at")
-    firsts = hot.groupBy("key", "text").agg(first, F.count("*").alias("n"))
-    of_hot = hot.select("shard", "key").distinct().join(firsts.where("n > 1"), "key")
-    return store(of_usual.union(of_hot.select("shard", "at.doc_id", "text", "at.first_word")))
+    distinct = stretches.groupBy("shard", "text").agg(first, F.count("*").alias("n"))
+    split = distinct.select("shard", "at.*", "n", computed_once(F.split("text", " ")).alias("words"))
+    shifted = split.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
+    place = (F.col("first_word") + F.col("shift")).alias("first_word")
+    windows = store(shifted.select("shard", "doc_id", place, "n", _phrase(F.col("shift"), window)))
+
+    recurring = windows.groupBy("text").agg(first, F.sum("n").alias("n")).where("n > 1")
+    routed = windows.select("shard", "text").distinct().join(recurring, "text")
+    return routed.select("shard", "at.doc_id", "text", "at.first_word")
 
 
 def _confirm(window: int, group: pa.RecordBatch) -> Columns:

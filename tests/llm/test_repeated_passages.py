@@ -27,7 +27,7 @@ def test_the_job_removes_every_later_window(spark, corpus, corpus_dir):
 
 @pytest.mark.parametrize("window", [1, 8])
 def test_hot_anchors_and_many_shards_change_nothing(spark, monkeypatch, no_broadcast, window):
-    bounds = {"SHARD_BYTES": 2000, "AUTOMATON_WORDS": 300, "STRETCHES_PER_GROUP": 60, "HOT_ANCHOR": 25}
+    bounds = {"SHARD_BYTES": 2000, "AUTOMATON_WORDS": 300, "STRETCHES_AT_ONCE": 60, "HOT_ANCHOR": 25}
     for name, value in bounds.items():
         monkeypatch.setattr(repeated_passages, name, value)
     rows = repetitive_rows()

@@ -4,7 +4,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitloom.llm.batches import chunks
+from fitloom.llm.batches import _whole_keys, chunks
 from fitloom.llm.words import LOWER_CASE, NOT_ALPHANUMERIC, Words, replace_spans
 from tests.llm import plain
 
@@ -28,5 +28,13 @@ def test_chunks_hold_every_row_whole():
     assert sum(parts, []) == texts and len(parts) == 3
 
 
+@given(st.lists(st.integers(-2, 6), min_size=1).map(sorted), st.integers(1, 5), st.sampled_from([1, 3]))
+def test_a_key_is_never_split_however_batches_fall(keys, batch_rows, rows):
+    batches = pa.table({"key": keys}).to_batches(batch_rows)
+    groups = [group["key"].to_pylist() for group in _whole_keys(iter(batches), "key", rows)]
+    assert sum(groups, []) == keys and sum(len(set(group)) for group in groups) == len(set(keys))
+    assert rows > 1 or len(groups) == len(set(keys))
+
+
 def test_overlapping_spans_are_replaced_once():
     assert replace_spans("abcdefgh", [(6, 7, "Z"), (1, 4, "X"), (2, 5, "Y")]) == "aXfZh"
