@@ -65,6 +65,13 @@ class Similarity:
         hashes = words.hashes()
         return tuple(zip(*(self._sketch(hashes[start:end]) for start, end in pairwise(words.offsets))))
 
+    def first_shared_band(self, signatures: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For the pairs of rows ``a[i], b[i]``, the first band in which all hashes agree, or -1."""
+        bands = np.ascontiguousarray(signatures[:, : HASHES - HASHES % self.band_width]).view(f"V{self.band_width}")
+        values = np.unique_inverse(bands).inverse_indices.astype(np.int32)
+        shared = values[a] == values[b]
+        return np.where(shared.any(axis=1), shared.argmax(axis=1), -1)
+
     def survivors(self, signatures: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows ``a[i], b[i]`` that are not pruned. Most others fall after the first batch."""
         matches = np.zeros(len(a), np.int64)

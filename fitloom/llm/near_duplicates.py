@@ -4,10 +4,10 @@ Only the classes matter, not every link in them, which keeps large groups of cop
 
 1. Documents with equal shingle sets collapse into the one with the lowest id.
 2. Each member of a band's bucket is compared with the bucket's lowest id, its hub.
-3. Where a bucket still holds several classes, their members are compared across classes.
+3. Where the buckets of a hub still hold several classes, their members are compared across classes.
 
 Comparisons run in tiles of bounded size. A document travels to a tile once, however many partners
-it has there, and only links that join two classes leave it.
+and shared bands it has there, and only links that join two classes leave it.
 """
 
 from __future__ import annotations
@@ -28,10 +28,13 @@ from fitloom.llm.words import offsets_of, utf8_bytes
 from fitloom.operators.clustering.components import connected_components
 from fitloom.operators.joins import lookup_join
 
-TILE_SIDE = 256
+# Members per tile around a hub, and per side of a tile across classes.
+HUB_TILE, TILE_SIDE = 32, 128
 TASK_LINKS = 10_000
 # Text whose shingle sets a task keeps at a time; the sets are about 25 times as large.
 _CACHED_BYTES = 2 << 20
+# With more bands than bits, some pairs are merely compared twice.
+_BAND_BITS = 63
 _SURVIVORS = "tile bigint, doc_id bigint, component bigint, partners array<bigint>"
 
 
@@ -46,7 +49,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     texts = docs.select(doc_id(), whole_text())
     rows = _collapse_equal_sets(texts, similarity)
     sketches = rows.where(F.col("signature").isNotNull()).select("doc_id", "n_shingles", "signature")
-    members = _bucket_members(sketches, similarity.band_width)
+    members = _hub_members(sketches, similarity.band_width)
     candidates = store(members.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct())
     sketches, texts = (store(table.join(candidates, "doc_id", "left_semi")) for table in (sketches, texts))
 
@@ -87,43 +90,44 @@ def _collapse_equal_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return store(joined.select("doc_id", "n_shingles", node.alias("node"), signature.alias("signature")))
 
 
-def _bucket_members(sketches: DataFrame, width: int) -> DataFrame:
-    """Every document that shares a band's ``bucket`` with a lower id, with the bucket's ``hub`` and ``size``."""
+def _hub_members(sketches: DataFrame, width: int) -> DataFrame:
+    """Each document with every lower ``hub`` of its buckets, the largest ``size``, and their ``bands`` as bits."""
     bands = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(HASHES // width - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     bands = bands.select("doc_id", "band", bucket.alias("bucket"))
     buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
-    return store(lookup_join(bands, store(buckets.where("size > 1")), "bucket").where("doc_id != hub"))
+    members = lookup_join(bands, store(buckets.where("size > 1")), "bucket").where("doc_id != hub")
+    shared = F.expr(f"bit_or(shiftleft(1L, band % {_BAND_BITS})) AS bands")
+    return store(members.groupBy("hub", "doc_id").agg(F.max("size").alias("size"), shared))
 
 
 def _hub_tiles(members: DataFrame) -> DataFrame:
-    """Seats that put each hub to the left of its buckets' members, each pair once whatever the band."""
-    pairs = members.groupBy("hub", "doc_id").agg(F.max("size").alias("size"))
-    tiled = pairs.withColumn("tile", F.xxhash64("hub", _own_strip(F.col("size"))))
+    """Seats that put each hub to the left of its members."""
+    tiled = members.withColumn("tile", F.xxhash64("hub", _own_strip(F.col("size"), HUB_TILE)))
     seats = tiled.selectExpr("tile", "stack(2, hub, true, doc_id, false) AS (doc_id, on_left)").distinct()
-    return seats.selectExpr("*", "doc_id AS component", "false AS in_largest", "0 AS band")
+    return seats.selectExpr("*", "doc_id AS component", "false AS in_largest", "-1L AS bands")
 
 
 def _cross_class_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Seats that put those outside a bucket's largest class to the left of all its members but the hub."""
-    others = members.where("size > 2").selectExpr("bucket", "band", "doc_id", "doc_id AS node")
+    """Seats that put those of a hub's members who are outside their largest class to the left of them all."""
+    others = members.where("size > 2").selectExpr("hub", "bands", "doc_id", "doc_id AS node")
     placed = store(_rename(others, classes).withColumnRenamed("node", "component"))
-    shares = placed.groupBy("bucket", "component").count()
-    buckets = shares.groupBy("bucket").agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("top"))
-    mixed = buckets.selectExpr("bucket", "n", "n - top.count AS outside", "top.component AS largest")
-    seats = lookup_join(placed, store(mixed.where("outside > 0")), "bucket")
+    top = F.max(F.struct("count", "component")).alias("top")
+    hubs = placed.groupBy("hub", "component").count().groupBy("hub").agg(F.sum("count").alias("n"), top)
+    mixed = hubs.selectExpr("hub", "n", "n - top.count AS outside", "top.component AS largest")
+    seats = lookup_join(placed, store(mixed.where("outside > 0")), "hub")
     seats = seats.withColumn("in_largest", F.col("component") == F.col("largest"))
 
     outside, everyone = F.col("outside"), F.col("n")
     left = seats.where(~F.col("in_largest")).select("*", _own_strip(outside), _every_strip(everyone), F.lit(True))
     right = seats.select("*", _every_strip(outside), _own_strip(everyone), F.lit(False))
     both = left.union(right).toDF(*seats.columns, "row", "column", "on_left")
-    tile = F.xxhash64("bucket", "row", "column").alias("tile")
-    return both.select(tile, "doc_id", "on_left", "component", "in_largest", "band")
+    tile = F.xxhash64("hub", "row", "column").alias("tile")
+    return both.select(tile, "doc_id", "on_left", "component", "in_largest", "bands")
 
 
-def _own_strip(size: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.ceil(size / TILE_SIDE))
+def _own_strip(size: Column, per_strip: int | None = None) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.ceil(size / (per_strip or TILE_SIDE)))
 
 
 def _every_strip(size: Column) -> Column:
@@ -139,19 +143,17 @@ def _rename(rows: DataFrame, classes: DataFrame) -> DataFrame:
 def _prune(similarity: Similarity, tile: pa.RecordBatch) -> Columns:
     """The documents of a tile that have plausible partners, those on the left with a list of them."""
     ids, classes, sizes = numbers(tile, "doc_id", "component", "n_shingles")
-    on_left, in_largest, bands = numbers(tile, "on_left", "in_largest", "band")
+    on_left, in_largest, bands = numbers(tile, "on_left", "in_largest", "bands")
     signatures = np.frombuffer(utf8_bytes(tile["signature"])[0], np.uint8).reshape(len(tile), HASHES)
 
     left, right = np.flatnonzero(on_left)[:, None], np.flatnonzero(~on_left)
     sizes_allow = similarity.reaches(np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right]))
     rows, columns = np.nonzero(sizes_allow & (in_largest[right] | (classes[left] < classes[right])))
     a, b = left[rows, 0], right[columns]
-    # A pair that also shares an earlier band is decided there.
-    for start in range(0, bands.min() * similarity.band_width if len(a) else 0, similarity.band_width):
-        band = signatures[:, start : start + similarity.band_width].view(f"S{similarity.band_width}")[:, 0]
-        differ = band[a] != band[b]
-        a, b = a[differ], b[differ]
-    a, b = similarity.survivors(signatures, a, b)
+    # A pair is a candidate if it shares a band, and is decided under the hub of the first one.
+    band = similarity.first_shared_band(signatures, a, b)
+    here = (band >= 0) & (bands[a] >> band % _BAND_BITS & 1 == 1)
+    a, b = similarity.survivors(signatures, a[here], b[here])
 
     involved = np.union1d(a, b)
     partners = pa.LargeListArray.from_arrays(offsets_of(np.bincount(a, minlength=len(tile))[involved]), ids[b])
