@@ -11,11 +11,11 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.numeric import uniform_hash
-from fitloom.llm.batches import Columns, chunks, map_columns, map_keyed, map_texts
+from fitloom.llm.batches import Columns, chunks, map_columns, map_texts
 from fitloom.llm.corpus import doc_id, whole_text
 from fitloom.llm.words import code_points
 from fitloom.operators.blocks import arrays_of, matrix_of
@@ -59,17 +59,22 @@ def fit_languages(docs: DataFrame, centroids: int = 4, max_examples: int = 400)
     examples = examples.where(F.col("text").rlike(r"\p{L}"))
     sizes = sorted(collect_bounded(examples.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
     idf = _inverse_frequencies(examples, sum(size for _, size in sizes))
+    if not sizes:
+        return LanguageModel(idf, [UNDETERMINED], np.zeros((1, _SLOTS), np.float32), np.zeros((1, 3)))
 
-    shares = [(lang, number, 1.25 * max_examples / size) for number, (lang, size) in enumerate(sizes)]
+    # Each language's task is sent a little more than its sample, which it then cuts to size.
+    shares = [(lang, number, (1.2 * max_examples + 20) / size) for number, (lang, size) in enumerate(sizes)]
     known = F.broadcast(small_frame(docs.sparkSession, shares, "lang string, language int, share double"))
     drawn = examples.join(known, "lang").withColumn("draw", uniform_hash(0, F.xxhash64("doc_id", "text")))
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    sample = drawn.where("draw <= share").withColumn("place", place).where(F.col("place") <= max_examples)
+    sample = drawn.where("draw <= share").select("language", "draw", "text").distinct()
+
+    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if own := list(batches):
+            yield _cluster(idf, centroids, pa.concat_batches(own).sort_by("draw").slice(0, max_examples))
+
     schema = "language int, number int, centroid array<float>, limits array<double>"
-    found = map_keyed(sample.select("language", "place", "text"), "language", partial(_cluster, idf, centroids), schema)
+    found = map_columns(sample.repartitionById(len(sizes), "language"), cluster, schema)
     table = found.toArrow().sort_by([("language", "ascending"), ("number", "ascending")])
-    if not len(table):
-        return LanguageModel(idf, [UNDETERMINED], np.zeros((1, _SLOTS), np.float32), np.zeros((1, 3)))
     languages = [sizes[number].lang for number in table["language"].to_pylist()]
     return LanguageModel(idf, languages, matrix_of(table["centroid"], np.float32), matrix_of(table["limits"]))
 
@@ -148,7 +153,7 @@ def _log_distance(cosines: np.ndarray) -> np.ndarray:
 
 def _cluster(idf: np.ndarray, count: int, examples: pa.RecordBatch) -> Columns:
     """One language's centroids, started from its first examples, which are in a random order."""
-    parts = [_vectors(chunk["text"], idf) for chunk in chunks(examples.sort_by("place"), **_CHUNK)]
+    parts = [_vectors(chunk["text"], idf) for chunk in chunks(examples, **_CHUNK)]
     vectors, letters = (np.concatenate(columns) for columns in zip(*parts))
     sums = vectors[: max(1, min(count, len(vectors) // 5))]
     for _ in range(_KMEANS_STEPS):
