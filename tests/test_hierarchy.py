@@ -9,6 +9,7 @@ from fitloom.operators.clustering import hierarchy, microclusters, single_linkag
 from fitloom.operators.clustering.linkage import LINKAGES, Clusters
 from fitloom.plans.points import hierarchies as jobs
 from fitloom.plans.proteins.embeddings import ward_embeddings
+from fitloom.session import concurrently
 from tests import brute_force
 from tests.support import assert_same_rows, fetched, point_frame, point_rows, write_tables, written_table
 
@@ -61,19 +62,22 @@ def test_equal_costs_merge_by_name(linkage):
         assert np.array_equal(labels, brute_force.agglomerate(positions, 6, linkage, brute_force.lattice_cost)[0])
 
 
-@pytest.mark.parametrize("linkage", ["ward", "merged_sse"])
 @pytest.mark.parametrize("task_clusters", [30, 18], ids=["in one task", "in tiles"])
-def test_trees_of_lattices_equal_those_in_exact_fractions(spark, monkeypatch, linkage, task_clusters):
+def test_trees_of_lattices_equal_those_in_exact_fractions(spark, monkeypatch, task_clusters):
     monkeypatch.setattr(hierarchy, "TASK_CLUSTERS", task_clusters)
     monkeypatch.setattr(hierarchy, "TILE_SITES", 15)
-    trees = [brute_force.agglomerate(own, 1, linkage, brute_force.lattice_cost)[1] for own in lattices()]
-    expected = [
-        (number, step, 30 * number + a, 30 * number + b, size, cost)
-        for number, tree in enumerate(trees)
-        for step, (a, b, size, cost) in enumerate(tree, start=1)
-    ]
     points = point_frame(spark, np.vstack(lattices()), np.repeat(range(40), 30))
-    assert_same_rows(hierarchy.merge_trees(points, linkage), expected)
+
+    def compare(linkage):
+        trees = [brute_force.agglomerate(own, 1, linkage, brute_force.lattice_cost)[1] for own in lattices()]
+        expected = [
+            (number, step, 30 * number + a, 30 * number + b, size, cost)
+            for number, tree in enumerate(trees)
+            for step, (a, b, size, cost) in enumerate(tree, start=1)
+        ]
+        assert_same_rows(hierarchy.merge_trees(points, linkage), expected)
+
+    concurrently(spark, lambda: compare("ward"), lambda: compare("merged_sse"))
 
 
 def test_a_long_even_trail_needs_few_rounds(spark, caplog):
