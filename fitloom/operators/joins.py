@@ -14,7 +14,7 @@ from fitloom.operators.bounded import fits_broadcast
 from fitloom.session import task_slots
 from fitloom.storage import materialize
 
-HOT_KEYS = 256
+MIN_HOT_KEYS = 256
 PROBE_FRACTION = 0.01
 PROBE_HITS = 10
 PARTS_PER_TASK = 32
@@ -62,12 +62,14 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
 def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """For the hashes of a sample's most frequent keys, into how many parts to cut each.
 
-    The sample only decides where rows go, never which rows match.
+    At least twice as many keys are considered as there are tasks, so any other key holds under half
+    of a task's fair share. The sample only decides where rows go, never which rows match.
     """
+    tasks = task_slots(rows.sparkSession)
     sample = rows.select(_key_hash(rows, keys).alias("key")).sample(PROBE_FRACTION, seed=0)
     frequent = sample.rollup("key").count().where(F.col("count") >= PROBE_HITS)
-    hits = dict(frequent.orderBy(F.desc("count")).limit(HOT_KEYS + 1).collect())
-    part_size = hits.pop(None, 0) / (PARTS_PER_TASK * task_slots(rows.sparkSession))
+    hits = dict(frequent.orderBy(F.desc("count")).limit(max(MIN_HOT_KEYS, 2 * tasks) + 1).collect())
+    part_size = hits.pop(None, 0) / (PARTS_PER_TASK * tasks)
     return {key: math.ceil(count / part_size) for key, count in hits.items() if count > part_size}
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.operators import ranking, reshape
+from fitloom.operators import joins, ranking, reshape
 from fitloom.operators.bounded import collect_bounded, small_frame
 from fitloom.operators.encoding import fit_encoder
 from fitloom.operators.joins import lookup_join
@@ -14,6 +14,7 @@ from fitloom.operators.scaling import fit_scaler
 from fitloom.operators.stopping import ACCURACY_PATIENCE, StopRule
 from fitloom.plans.points.geometry import weighted_draw
 from fitloom.plans.ratings.features import approx_distinct_counts, approx_time_cutoff
+from fitloom.session import session_setting
 from tests.support import assert_same_rows, fetched, point_rows, read_pandas, write_tables
 
 
@@ -39,6 +40,15 @@ def test_salting_spreads_a_hot_key(spark, skewed, no_broadcast):
     assert max(sizes) < 1.5 * np.mean(sizes)
 
 
+def test_more_tasks_salt_more_keys(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_KEYS", 1)
+    rows = spark.range(60_000).selectExpr("id", "id % 3 AS key")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = lookup_join(rows, spark.range(3).toDF("key"), "key")
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 12_000
+
+
 def test_positions_are_exact_in_a_hot_group(skewed):
     found = fetched(ranking.with_position(skewed.dropna(), [F.desc("id")], by=["key"]), "id")
     assert found.position.tolist() == [*range(20_000, 0, -1), *[1] * 39_990]
