@@ -20,11 +20,11 @@ JOB_PACKAGES = (plans, streaming)
 
 
 def jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the functions that the modules of these packages list in ``__all__``."""
+    """Every job by name: the functions that these packages or modules, and those below them, list in ``__all__``."""
     found = {}
     for package in packages:
-        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(entry.name)
+        below = pkgutil.walk_packages(getattr(package, "__path__", []), f"{package.__name__}.")
+        for module in [package, *(importlib.import_module(entry.name) for entry in below)]:
             found |= {name: getattr(module, name) for name in getattr(module, "__all__", ())}
     return found
 
@@ -48,8 +48,8 @@ def parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentPa
         command.add_argument("--input", dest="data_dir", required=True, help="folder with a <table>.parquet per table")
         command.add_argument("--output", dest="output_dir", required=True, help="folder to write to, or to resume in")
         command.add_argument("--master", help="Spark master URL, unless spark-submit sets one")
-        for setting in inspect.signature(job).parameters.values():
-            if kind := setting.name != "data_dir" and {"int": int, "float": float, "str": str}.get(setting.annotation):
+        for setting in list(inspect.signature(job).parameters.values())[2:]:
+            if kind := {"int": int, "float": float, "str": str}.get(setting.annotation):
                 flag = "--" + setting.name.replace("_", "-")
                 command.add_argument(flag, type=kind, default=setting.default, help="default: %(default)s")
         command.set_defaults(job=job)

@@ -38,9 +38,9 @@ class OutputFolder:
         """Whether the named output was written to its end."""
         return storage.is_complete(self.spark, self.path(name))
 
-    def write_table(self, name: str, frame: DataFrame) -> DataFrame:
+    def write_table(self, name: str, frame: DataFrame, compression: str | None = None) -> DataFrame:
         """Write Parquet and return the written table, so that later steps do not compute it again."""
-        frame.write.mode("overwrite").parquet(self._replaceable(name))
+        frame.write.mode("overwrite").parquet(self._replaceable(name), compression=compression)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def set_aside(self, name: str, frame: DataFrame, usable: Column) -> DataFrame:

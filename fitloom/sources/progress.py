@@ -16,13 +16,15 @@ from fitloom.sources.outputs import OutputFolder
 log = logging.getLogger(__name__)
 
 
-def run_stage(output: OutputFolder, name: str, inputs: object, action: Callable[[], object]) -> None:
-    """Run a stage, unless its last run in this folder finished and had the same ``inputs``.
+def run_stage(
+    output: OutputFolder, name: str, inputs: object, action: Callable[[], object], force: bool = False
+) -> None:
+    """Run a stage. Without ``force``, skip it if its last run in this folder finished and had the same ``inputs``.
 
     ``inputs`` describes everything that the stage depends on, directly or through earlier stages.
     """
     marker, digest = f"{output.path('finished_stages')}/{name}", hashlib.sha256(repr(inputs).encode()).digest()
-    if storage.exists(output.spark, marker) and storage.read_bytes(output.spark, marker) == digest:
+    if not force and storage.exists(output.spark, marker) and storage.read_bytes(output.spark, marker) == digest:
         log.info("stage %s is up to date", name)
         return
     log.info("running stage %s", name)

@@ -54,6 +54,12 @@ def table_fingerprints(spark: SparkSession, data_dir: str, *names: str) -> dict[
     return {name: str(read_table(spark, data_dir, name).agg(F.sum(row_hash)).first()[0]) for name in names}
 
 
+def file_fingerprint(spark: SparkSession, path: str) -> str:
+    """A sum of hashes of the names, sizes and times of the files at ``path``, for tables too large to read for it."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(28)"))).first()[0])
+
+
 def genre_names(spark: SparkSession, data_dir: str) -> list[str]:
     """The names of the genre flags, in the order of the flags."""
     genres = collect_bounded(read_table(spark, data_dir, "genres"), MAX_COLUMNS, "genres")
