@@ -52,6 +52,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     members = _hub_members(sketches, similarity.band_width)
     candidates = store(members.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct())
     sketches, texts = (store(table.join(candidates, "doc_id", "left_semi")) for table in (sketches, texts))
+    if texts.count() > candidates.count():
+        # The repeats of a row would all sit in the same tiles, and be compared with all those of its partners.
+        sketches, texts = store(sketches.distinct()), store(texts.distinct())
 
     def classes(seats: DataFrame) -> DataFrame:
         survivors = store(map_keyed(seats.join(sketches, "doc_id"), "tile", partial(_prune, similarity), _SURVIVORS))

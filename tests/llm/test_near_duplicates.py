@@ -88,3 +88,17 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     kept = core_rows(near_duplicates.drop_near_duplicates(frame(spark, rows + ODD_ROWS)))
     later_version = max(row for row in ODD_ROWS if row[0] == 9006)
     assert_same_rows(kept, [rows[0], rows[3], *set(ODD_ROWS) - {later_version}])
+
+
+def test_a_much_repeated_row_takes_one_seat_in_a_tile(spark, monkeypatch):
+    seats, map_keyed = [], near_duplicates.map_keyed
+
+    def counted(tiles, *arguments):
+        seats.append(tiles.count())
+        return map_keyed(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_keyed", counted)
+    text = prose("repeated", 100)
+    found = near_duplicates.near_duplicate_classes(frame(spark, documents([text, f"{text} more"]) * 500))
+    assert_same_rows(found, [(0, 96, 0, True), (1, 97, 0, False)] * 500)
+    assert max(seats) == 2
