@@ -34,6 +34,8 @@ AUTOMATON_WORDS = 250_000
 STRETCHES_AT_ONCE = 4_000
 # The stretches of a more frequent anchor are cut into single windows, which an aggregate confirms.
 HOT_ANCHOR = 1_000
+# Equal rows share a shard. If an id has more rows than this, they are cleaned once and all get that result.
+ROWS_PER_ID = 16
 
 _ROW_BYTES = 64
 _PASSAGES = "shard bigint, doc_id bigint, text string, first_word bigint"
@@ -49,13 +51,24 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
-    rows = docs.select(doc_id(), whole_text()).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    rows = docs.select(doc_id(), whole_text())
+    if (rows.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0) <= ROWS_PER_ID:
+        return _clean(rows.withColumn("digest", F.lit(None).cast("string")), window).drop("digest")
+    rows = rows.withColumn("digest", F.sha2(F.format_string("%s %s", "doc_id", "text"), 256))
+    seats = store(rows.select("digest", F.monotonically_increasing_id().alias("seat")))
+    return lookup_join(seats, store(_clean(store(rows.distinct()), window)), "digest").drop("digest", "seat")
+
+
+def _clean(rows: DataFrame, window: int) -> DataFrame:
+    """The result of each row, with its ``digest`` carried along."""
+    rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     rows = rows.withColumn("shard", F.pmod("row_key", F.lit(math.ceil(size / SHARD_BYTES))))
 
     passages = _confirmed_passages(_suspect_stretches(rows, window), window)
-    both = rows.selectExpr("shard", "doc_id", "text", "-1 AS first_word").union(passages)
-    schema = "doc_id bigint, n_words bigint, n_removed bigint, text string"
+    documents = rows.selectExpr("shard", "doc_id", "text", "-1 AS first_word", "digest")
+    both = documents.unionByName(passages, allowMissingColumns=True)
+    schema = "doc_id bigint, n_words bigint, n_removed bigint, text string, digest string"
     return map_keyed(both, "shard", partial(_clean_shard, AUTOMATON_WORDS), schema)
 
 
@@ -167,8 +180,8 @@ def _clean_shard(automaton_words: int, shard: pa.RecordBatch) -> Columns:
     removed = np.flatnonzero(np.cumsum(changes))
 
     n_removed = np.bincount(words.owners[removed], minlength=len(shard))
-    texts = _without(words, removed).take(documents)
-    return shard["doc_id"].take(documents), words.counts[documents], n_removed[documents], texts
+    texts, digests = _without(words, removed).take(documents), shard["digest"].take(documents)
+    return shard["doc_id"].take(documents), words.counts[documents], n_removed[documents], texts, digests
 
 
 def _occurrences(

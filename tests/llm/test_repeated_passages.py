@@ -40,3 +40,19 @@ def test_the_layout_around_a_cut_is_kept(spark):
     rows = documents(["one two three", "Title\n\none  two\nthree\tend.\n", "last one two three "])
     found = repeated_passages.remove_repeats(frame(spark, rows), 3).orderBy("doc_id").collect()
     assert [row.text for row in found] == ["one two three", "Title\n\nend.\n", "last "]
+
+
+def test_a_much_repeated_row_enters_its_shard_once(spark, monkeypatch):
+    entered, clean = [], repeated_passages._clean
+
+    def counted(rows, window):
+        entered.append(rows.count())
+        return clean(rows, window)
+
+    monkeypatch.setattr(repeated_passages, "_clean", counted)
+    distinct = [*repetitive_rows(), (None, "x " * 60, "en", "web", 0), (None, None, None, None, None)]
+    rows = distinct + distinct[-4:] * 100
+    found = repeated_passages.remove_repeats(frame(spark, rows), 8)
+    assert found.columns == ["doc_id", "n_words", "n_removed", "text"] and entered == [len(distinct)]
+    kept = [(row.doc_id, row.n_words, plain.words(row.text)) for row in found.collect()]
+    assert_same_rows(kept, plain.without_repeats(rows, 8))
