@@ -1,13 +1,19 @@
-"""Finding and cutting benchmark passages, by streaming documents through a suffix automaton of the test items."""
+"""Finding and cutting benchmark passages, by streaming documents through a suffix automaton of the test items.
+
+A benchmark that fits one automaton goes to the documents, which are read once and not shuffled. For a
+larger one they are read twice, however large it is, and only those that seem to leak go to its shards.
+"""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.functions.columns import as_column
-from fitloom.llm.batches import Columns, chunks, map_columns
+from fitloom.llm.batches import Columns, chunks, map_columns, map_keyed, map_texts
+from fitloom.llm.benchmark_shards import ShardedBenchmark, bare_words
 from fitloom.llm.corpus import doc_id, store, whole_text
 from fitloom.llm.suffix_automaton import SuffixAutomaton
-from fitloom.llm.words import LOWER_CASE, NOT_ALPHANUMERIC, Words, replace_spans, true_runs
+from fitloom.llm.words import Words, replace_spans, true_runs
 
 # Benchmark text per automaton. An automaton takes about 100 times as much memory.
 SHARD_BYTES = 2 << 20
 # The ellipsis counts as a word, so the two sides of a cut do not join into a new match.
 OMISSION = "[…]"
 
+_LEAKS = "array<struct<first_word: bigint, end_word: bigint, longest: bigint, item_ids: array<string>>>"
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
 _FINDINGS = f"text string, n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>, spans {_SPANS}"
 
@@ -81,70 +89,92 @@ def decontaminate(
     return kept.select(*(changed.get(name, document[name]).alias(name) for name in docs.columns))
 
 
+class _Leak(NamedTuple):
+    """A run of hit words, with the ``longest`` match from one item in it."""
+
+    first_word: int
+    end_word: int
+    longest: int
+    item_ids: Iterable[str | None]
+
+
 def _scan(rows: DataFrame, benchmark: DataFrame, limits: LeakLimits, cut: bool) -> DataFrame:
-    """One pass without a shuffle per shard of the benchmark. Each adds to the findings of those before."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text())
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0]
-    shards = math.ceil((size or 1) / SHARD_BYTES)
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1)).first()[0] or 0
     schema = StructType([rows.schema["document"], *StructType.fromDDL(_FINDINGS)])
-    nothing = {"longest_match": F.lit(0), "item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
-    rows = rows.withColumns(nothing)
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).distinct()
-        sent = rows.sparkSession.sparkContext.broadcast([tuple(item) for item in own.collect()])
-        last = shard == shards - 1
-        texts = "whole" if not last else "cut" if cut else "none"
-        rows = map_columns(rows, partial(_scan_partition, sent, limits, texts), schema)
-        rows = rows if last else store(rows)
-    return rows
+    if size > SHARD_BYTES:
+        shards = ShardedBenchmark(items, math.ceil(size / SHARD_BYTES), limits.window)
+        return map_texts(_with_leaks(rows, shards, limits), partial(_report_listed, cut), schema)
+    sent = rows.sparkSession.sparkContext.broadcast([tuple(item) for item in items.distinct().collect()])
+    return map_columns(rows, partial(_scan_partition, sent, limits, cut), schema)
 
 
 def _scan_partition(
-    items: Broadcast, limits: LeakLimits, texts: str, batches: Iterator[pa.RecordBatch]
+    items: Broadcast, limits: LeakLimits, cut: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     index = None
-    for batch in batches:
-        index = index or _ItemIndex(items.value, limits)
-        yield from (_scan_chunk(index, chunk, texts) for chunk in chunks(batch))
+    for chunk in (chunk for batch in batches for chunk in chunks(batch)):
+        index, words = index or _ItemIndex(items.value, limits), bare_words(chunk["text"])
+        yield _report(chunk, words, index.leaks_in(words), cut)
+
+
+def _with_leaks(rows: DataFrame, shards: ShardedBenchmark, limits: LeakLimits) -> DataFrame:
+    """Add the ``leaks`` that any shard finds, which may overlap. They are null for rows that visited none."""
+    sifted, suspect = shards.sift(rows), F.size("hashes") > 0
+    suspects = store(sifted.where(suspect).withColumn("seat", F.monotonically_increasing_id()))
+    scan = partial(_scan_meeting, limits)
+    found = map_keyed(shards.meetings(suspects), "meeting", scan, f"seat bigint, leaks {_LEAKS}")
+    leaks = store(found.groupBy("seat").agg(F.flatten(F.collect_list("leaks")).alias("leaks")))
+    every_row = suspects.join(leaks, "seat", "left").unionByName(sifted.where(~suspect), allowMissingColumns=True)
+    return every_row.select("document", "text", "leaks")
+
 
+def _scan_meeting(limits: LeakLimits, meeting: pa.RecordBatch) -> Columns:
+    items, visitors = meeting.filter(meeting["seat"].is_null()), meeting.filter(meeting["seat"].is_valid())
+    index = _ItemIndex(list(zip(items["item_id"].to_pylist(), items["text"].to_pylist())), limits)
+    return visitors["seat"], [own for chunk in chunks(visitors) for own in index.leaks_in(bare_words(chunk["text"]))]
 
-def _scan_chunk(index: _ItemIndex, chunk: pa.RecordBatch, texts: str) -> Columns:
-    words = Words(chunk["text"], NOT_ALPHANUMERIC, LOWER_CASE)
-    longest = chunk["longest_match"].to_pylist()
-    item_ids = [set(ids) for ids in chunk["item_ids"].to_pylist()]
-    leaks = [[(span["first_word"], span["end_word"]) for span in spans] for spans in chunk["spans"].to_pylist()]
-    for row, end, matched, window, ids in index.windows_in(words):
-        longest[row] = max(longest[row], matched)
-        item_ids[row] |= ids
-        leaks[row].append((end - window, end))
 
+def _report_listed(cut: bool, chunk: pa.RecordBatch) -> Columns:
+    leaks = [_merged(_Leak(**leak) for leak in own or []) for own in chunk["leaks"].to_pylist()]
+    return _report(chunk, bare_words(chunk["text"]), leaks, cut)
+
+
+def _report(chunk: pa.RecordBatch, words: Words, leaks: list[list[_Leak]], cut: bool) -> Columns:
     spans = [
-        [(first, end, *words.character_span(offset + first, offset + end)) for first, end in _merged(own)]
+        [(first, end, *words.character_span(offset + first, offset + end)) for first, end, _, _ in own]
         for own, offset in zip(leaks, words.offsets)
     ]
-    n_hit = [sum(end - first for first, end, _, _ in own) for own in spans]
-    text = chunk["text"] if texts != "none" else pa.nulls(len(chunk))
-    if texts == "cut":
+    text = pa.nulls(len(chunk))
+    if cut:
         cuts = ([(start, end, OMISSION) for _, _, start, end in own] for own in spans)
-        text = list(map(replace_spans, text.to_pylist(), cuts))
-    return chunk["document"], text, words.counts, n_hit, longest, [sorted(ids - {None}) for ids in item_ids], spans
-
-
-def _merged(spans: list[tuple[int, int]]) -> list[list[int]]:
-    merged: list[list[int]] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    return merged
+        text = list(map(replace_spans, chunk["text"].to_pylist(), cuts))
+    n_hit = [sum(leak.end_word - leak.first_word for leak in own) for own in leaks]
+    longest = [max((leak.longest for leak in own), default=0) for own in leaks]
+    item_ids = [sorted({item_id for leak in own for item_id in leak.item_ids} - {None}) for own in leaks]
+    return chunk["document"], text, words.counts, n_hit, longest, item_ids, spans
+
+
+def _merged(leaks: Iterable[_Leak]) -> list[_Leak]:
+    """The leaks in text order, with those that overlap or touch made one."""
+    runs: list[list[_Leak]] = []
+    reach = -1
+    for leak in sorted(leaks, key=attrgetter("first_word")):
+        if leak.first_word > reach:
+            runs.append([])
+        runs[-1].append(leak)
+        reach = max(reach, leak.end_word)
+    return [
+        _Leak(firsts[0], max(ends), max(lengths), list(set().union(*item_ids)))
+        for firsts, ends, lengths, item_ids in (zip(*run) for run in runs)
+    ]
 
 
 class _ItemIndex:
     """The automaton of some test items, with each item's windows noted on the states that accept them."""
 
     def __init__(self, items: list[tuple[str | None, str]], limits: LeakLimits) -> None:
-        words = Words(pa.array([text for _, text in items], pa.string()), NOT_ALPHANUMERIC, LOWER_CASE)
+        words = bare_words(pa.array([text for _, text in items], pa.string()))
         sequences = [words.codes[start:end].tolist() for start, end in pairwise(words.offsets)]
         self.vocabulary = words.vocabulary
         self.automaton = SuffixAutomaton(sequences)
@@ -162,8 +192,15 @@ class _ItemIndex:
         for state in np.argsort(self.automaton.length)[1:].tolist():
             self.windows[state] = self.windows[self.automaton.link[state]] + tuple(own.get(state, {}).items())
 
-    def windows_in(self, words: Words) -> Iterator[tuple[int, int, int, int, set]]:
-        """Each window found: its text, its end in words, the length of the leak there, its own, and its items.
+    def leaks_in(self, words: Words) -> list[list[_Leak]]:
+        """The leaks of each text, in order."""
+        leaks: list[list[_Leak]] = [[] for _ in words.counts]
+        for row, leak in self._windows_in(words):
+            leaks[row].append(leak)
+        return list(map(_merged, leaks))
+
+    def _windows_in(self, words: Words) -> Iterator[tuple[int, _Leak]]:
+        """Each window found, with the index of its text.
 
         A word that no item has resets the automaton, so only long enough runs of known words are walked.
         """
@@ -178,4 +215,5 @@ class _ItemIndex:
                 for position, (state, matched) in enumerate(steps, first - origin + 1):
                     for window, ids in self.windows[state]:
                         if window <= matched:
-                            yield row, position, matched if matched >= self.full_window else window, window, ids
+                            longest = matched if matched >= self.full_window else window
+                            yield row, _Leak(position - window, position, longest, ids)

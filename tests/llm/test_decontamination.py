@@ -2,12 +2,14 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fitloom.llm import decontamination, jobs
+from fitloom.llm import benchmark_shards, decontamination, jobs
+from fitloom.llm.benchmark_shards import ShardedBenchmark
 from fitloom.llm.corpus import SCHEMAS
 from fitloom.llm.decontamination import OMISSION, LeakLimits, decontaminate, find_leaks
 from fitloom.llm.suffix_automaton import SuffixAutomaton
@@ -65,3 +67,39 @@ def test_leaks_are_cut_out_and_other_rows_are_left_alone(spark):
 def test_an_empty_benchmark_leaks_nothing(spark):
     cleaned = decontaminate(frame(spark, ODD_ROWS), small_frame(spark, [], SCHEMAS["benchmark"]))
     assert_same_rows(core_rows(cleaned), ODD_ROWS)
+
+
+@pytest.mark.parametrize("filter_blocks", [1, 1 << 20], ids=["a full filter", "a roomy filter"])
+def test_a_sharded_benchmark_cuts_what_one_automaton_cuts(spark, monkeypatch, no_broadcast, filter_blocks):
+    items = [(number, prose(f"item {number}", 4 + number)) for number in range(30)]
+    benchmark = small_frame(spark, [*items, items[3], (None, items[20][1]), (31, None)], SCHEMAS["benchmark"])
+    texts = [f"{prose(n, n)} {items[n % 30][1]} {items[20][1]} 😀 {prose(-n, 10)}" for n in range(60)]
+    docs = frame(spark, documents(texts) + documents(texts[-2:], 58) + ODD_ROWS)
+    expected = core_rows(decontaminate(docs, benchmark))
+    assert 20 < sum(OMISSION in (row[1] or "") for row in expected) < 60
+
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 500)
+    monkeypatch.setattr(benchmark_shards, "MEETING_BYTES", 4000)
+    monkeypatch.setattr(benchmark_shards, "FILTER_BLOCKS", filter_blocks)
+    assert_same_rows(core_rows(decontaminate(docs, benchmark)), expected)
+
+
+def test_clean_documents_stay_put_and_a_popular_shard_is_copied(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_shards, "MEETING_BYTES", 10_000)
+    items = [(str(number), prose(f"item {number}", 20)) for number in range(200)]
+    shards = ShardedBenchmark(small_frame(spark, items, "item_id string, text string"), 20, LeakLimits().window)
+    texts = [f"{prose(seat, 40)} {'' if seat % 3 else items[7][1]}" for seat in range(900)]
+    suspects = shards.sift(small_frame(spark, enumerate(texts), "seat bigint, text string")).where("size(hashes) > 0")
+    assert suspects.count() == pytest.approx(300, abs=3)
+
+    seated = shards.meetings(suspects).collect()
+    visitors = [row for row in seated if row.seat is not None]
+    assert sorted(row.seat for row in visitors) == list(range(0, 900, 3))
+    sizes = Counter(row.meeting for row in visitors)
+    assert max(sizes.values()) < 40 and set(sizes) == {row.meeting for row in seated if row.item_id == "7"}
+
+
+def test_a_sharded_benchmark_without_words_leaks_nothing(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", 2)
+    cleaned = decontaminate(frame(spark, ODD_ROWS), small_frame(spark, [(1, "?!"), (2, None)], SCHEMAS["benchmark"]))
+    assert_same_rows(core_rows(cleaned), ODD_ROWS)
