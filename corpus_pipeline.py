@@ -2,19 +2,32 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
 the last return the columns of ``docs``, extra ones included, and all give an empty table for an empty one.
+
+From the command line: ``python corpus_pipeline.py run --input DATA_DIR --output OUTPUT_DIR``.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.llm.corpus import read_corpus_table, store
+from fitloom import cli
+from fitloom.llm.corpus import read_corpus_table, store_as
 from fitloom.llm.decontamination import decontaminate
 from fitloom.llm.jobs import export_tokens, standard_recipe
 from fitloom.llm.minhash import Similarity
 from fitloom.llm.mixing import mix_sources
 from fitloom.llm.near_duplicates import drop_near_duplicates
 from fitloom.llm.quality import drop_low_quality
+from fitloom.operators.bounded import small_frame
+from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.progress import run_stage
+from fitloom.sources.tables import file_fingerprint
+
+__all__ = ["run"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,15 +62,36 @@ STAGES = [
     ("mixing", mix),
     ("token_output", write_tokens),
 ]
+# The input tables that a stage reads besides its documents.
+_OTHER_TABLES = {"decontamination": ["benchmark"]}
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage.
 
-    The token files go to ``<output_dir>/tokens``, by default below ``spark.checkpoint.dir``.
+    Below ``output_dir``, by default a new folder in ``spark.checkpoint.dir``, each stage's table has the
+    stage's name, the token files are in ``tokens``, and ``stage_sizes`` says how many rows each stage
+    took and gave. A rerun skips the stages that have finished on the same files. So a stopped run goes
+    on where it was, and a new benchmark repeats neither the quality rules nor the deduplication.
     """
-    docs = read_corpus_table(spark, sf_dir)
-    *filters, export = (stage for _, stage in STAGES)
-    for stage in filters:
-        docs = store(stage(spark, docs, sf_dir))
-    return store(export(spark, docs, sf_dir, output_dir))
+    output, source = OutputFolder(spark, output_dir), f"{sf_dir}/documents.parquet"
+    docs, sizes = spark.read.parquet(source), []
+    *filters, (last, export) = STAGES
+    for step, (name, stage) in enumerate([*filters, (last, partial(export, output_dir=output.root))], 1):
+        paths = source, *(f"{sf_dir}/{table}.parquet" for table in _OTHER_TABLES.get(name, []))
+        result = _stage_table(output, name, paths, partial(stage, spark, docs, sf_dir))
+        sizes.append((step, name, docs.count(), result.count()))
+        docs, source = result, output.path(name)
+    output.write_table("stage_sizes", small_frame(spark, sizes, "step int, stage string, n_in bigint, n_out bigint"))
+    return docs
+
+
+def _stage_table(output: OutputFolder, name: str, paths: Sequence[str], compute: Callable[[], DataFrame]) -> DataFrame:
+    """The named table, computed anew unless it is there and the files at ``paths`` are as they were."""
+    inputs = [file_fingerprint(output.spark, path) for path in paths]
+    run_stage(output, name, inputs, lambda: store_as(compute(), output, name), force=not output.has(name))
+    return output.read_table(name)
+
+
+if __name__ == "__main__":
+    cli.main(packages=[sys.modules[__name__]])

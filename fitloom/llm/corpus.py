@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import as_column
 from fitloom.session import session_setting
+from fitloom.sources.outputs import OutputFolder
 from fitloom.storage import materialize
 
 SCHEMAS = {
@@ -17,6 +18,8 @@ SCHEMAS = {
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, which may have more columns than ``SCHEMAS`` lists."""
@@ -50,10 +53,16 @@ def held_out() -> Column:
 
 def store(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into a compact table in the shared folder, and free the shuffle files that it needed."""
-    with session_setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with session_setting(frame.sparkSession, _FREE_SHUFFLES, "true"):
         return materialize(frame, compression="zstd")
 
 
+def store_as(frame: DataFrame, output: OutputFolder, name: str) -> DataFrame:
+    """Like :func:`store`, but into a named output that outlives the application."""
+    with session_setting(frame.sparkSession, _FREE_SHUFFLES, "true"):
+        return output.write_table(name, frame, compression="zstd")
+
+
 def training_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """The ``size`` rows whose keys have the lowest hashes. Only hashes, not rows, are ranked."""
     draw = F.xxhash64(key)

@@ -1,21 +1,21 @@
 """The stages one after the other, and every job on empty tables."""
 
 import corpus_pipeline
+import pyarrow.parquet as pq
 import pytest
 
 from fitloom import cli, llm
-from fitloom.llm.corpus import read_corpus_table
+from fitloom.llm.corpus import SCHEMAS, read_corpus_table
 from fitloom.llm.decontamination import OMISSION
+from fitloom.operators.bounded import small_frame
 from tests.llm import plain
-from tests.llm.samples import core_rows
+from tests.llm.samples import core_rows, documents, prose, write_corpus
 from tests.support import assert_same_rows
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir, tmp_path, monkeypatch):
-    results = []
-    store = corpus_pipeline.store
-    monkeypatch.setattr(corpus_pipeline, "store", lambda frame: results.append(store(frame)) or results[-1])
+def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir, tmp_path):
     tokens = corpus_pipeline.run(spark, corpus_dir, str(tmp_path)).orderBy("start").collect()
+    results = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES]
     assert all(result.dtypes == read_corpus_table(spark, corpus_dir).dtypes for result in results[:-1])
     good, unique, cleaned, mixed = map(core_rows, results[:-1])
 
@@ -31,6 +31,43 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir,
     assert set(mixed) < set(cleaned) and len(set(mixed)) < len(mixed)
     assert_same_rows([row[:1] for row in tokens], [row[:1] for row in mixed])
     assert tokens[-1].start == sum(row.n_tokens for row in tokens[:-1]) and list(tmp_path.glob("tokens/*/*.svb"))
+    counts = list(map(len, [corpus["documents"], good, unique, cleaned, mixed, tokens]))
+    sizes = zip(range(1, 6), dict(corpus_pipeline.STAGES), counts, counts[1:])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "stage_sizes")), sizes)
+
+
+def test_a_rerun_repeats_only_unfinished_stages_and_those_with_new_input(spark, tmp_path, monkeypatch):
+    data_dir = write_corpus(spark, tmp_path, documents=documents([prose(number, 20) for number in range(5)]))
+    names, calls, failures = list(dict(corpus_pipeline.STAGES)), [], {"mixing": OSError("lost the cluster")}
+
+    def recorded(name):
+        def stage(spark, docs, sf_dir, output_dir=None):
+            calls.append(name)
+            if name in failures:
+                raise failures.pop(name)
+            return docs
+
+        return name, stage
+
+    def stages_run():
+        calls.clear()
+        assert corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")).count() == 5
+        return calls
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(recorded, names)))
+    with pytest.raises(OSError, match="lost"):
+        stages_run()
+    assert stages_run() == ["mixing", "token_output"]
+    assert stages_run() == []
+    pq.write_table(small_frame(spark, [(1, "new")], SCHEMAS["benchmark"]).toArrow(), tmp_path / "benchmark.parquet")
+    assert stages_run() == ["decontamination", "mixing", "token_output"]
+    write_corpus(spark, tmp_path, documents=documents([prose(number, 30) for number in range(5)]))
+    assert stages_run() == names
+
+
+def test_the_pipeline_is_a_command():
+    options = cli.parser([corpus_pipeline]).parse_args(["run", "--input", "a", "--output", "b"])
+    assert vars(options) == {"job": corpus_pipeline.run, "data_dir": "a", "output_dir": "b", "master": None}
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus_dir):
