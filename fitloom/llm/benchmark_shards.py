@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.llm.batches import Columns, chunks, map_columns, map_texts
+from fitloom.llm.bloom import bloom_filter, may_hold
 from fitloom.llm.corpus import store
 from fitloom.llm.words import LOWER_CASE, NOT_ALPHANUMERIC, Words, window_hashes
 from fitloom.operators.joins import lookup_join
@@ -27,8 +28,6 @@ FILTER_BLOCKS = 1 << 23
 # Document text that meets a shard in one place. A shard with more visitors is copied.
 MEETING_BYTES = 32 << 20
 
-_BLOCKS_PER_WINDOW = 4
-_BITS_PER_WINDOW = 6
 _ROW_BYTES = 64
 
 
@@ -51,7 +50,8 @@ class ShardedBenchmark:
     def sift(self, rows: DataFrame) -> DataFrame:
         """Add the ``hashes`` of those windows of ``text`` that an item may have. This needs no shuffle of ``rows``."""
         widths = [row.width for row in self.windows.select("width").distinct().collect()]
-        sift = partial(_sift, rows.sparkSession.sparkContext.broadcast(self._filter()), widths)
+        blocks = bloom_filter(self.windows, self.windows.count(), FILTER_BLOCKS)
+        sift = partial(_sift, rows.sparkSession.sparkContext.broadcast(blocks), widths)
         return map_texts(rows, sift, StructType([*rows.schema, *StructType.fromDDL("hashes array<bigint>")]))
 
     def meetings(self, suspects: DataFrame) -> DataFrame:
@@ -72,24 +72,6 @@ class ShardedBenchmark:
         both = visitors.unionByName(hosts, allowMissingColumns=True)
         return both.select(F.xxhash64("shard", "copy").alias("meeting"), "seat", "item_id", "text")
 
-    def _filter(self) -> np.ndarray:
-        size = min(_BLOCKS_PER_WINDOW * self.windows.count() + 1, FILTER_BLOCKS)
-
-        def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            return (_marks(batch["hash"].to_numpy(), size) for batch in batches)
-
-        marked = map_columns(self.windows.select("hash"), marks, "block int, bits bigint")
-        used, bits = marked.groupBy("block").agg(F.bit_or("bits")).toArrow().columns
-        blocks = np.zeros(size, np.int64)
-        blocks[used.to_numpy()] = bits.to_numpy()
-        return blocks
-
-
-def _marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each hash, its block in a filter of this size and the bits that it sets there."""
-    bits = np.bitwise_or.reduce([1 << (hashes >> 6 * number & 63) for number in range(_BITS_PER_WINDOW)])
-    return (hashes >> 6 * _BITS_PER_WINDOW) % size, bits
-
 
 def _windows(words: Words, widths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each width, the texts and hashes of all windows."""
@@ -111,8 +93,7 @@ def _item_windows(window: Callable[[int], int], batches: Iterator[pa.RecordBatch
 def _sift(sent: Broadcast, widths: list[int], chunk: pa.RecordBatch) -> Columns:
     blocks, passed = sent.value, [set() for _ in range(len(chunk))]
     for _, owners, hashes in _windows(bare_words(chunk["text"]), widths):
-        block, bits = _marks(hashes, len(blocks))
-        known = (blocks[block] & bits) == bits
+        known = may_hold(blocks, hashes)
         for row, value in zip(owners[known].tolist(), hashes[known].tolist()):
             passed[row].add(value)
     return *chunk.columns, list(map(list, passed))

@@ -1,4 +1,4 @@
-"""Jobs over the tables ``documents``, ``benchmark`` and ``labels``. Each applies one operator to the whole corpus."""
+"""Jobs over ``documents``, ``benchmark``, ``labels`` and ``embeddings``. Each applies one operator to whole tables."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.collocations import CollocationRules, mine_collocations
 from fitloom.llm.corpus import held_out, read_corpus_table, words_of
 from fitloom.llm.decontamination import LeakLimits, find_leaks
+from fitloom.llm.hard_negatives import TripleRules, mine_hard_negatives
 from fitloom.llm.identifier_patterns import VALIDATED
 from fitloom.llm.language import fit_languages, identify_languages
 from fitloom.llm.licences import scan_licences
@@ -18,19 +20,23 @@ from fitloom.llm.near_duplicates import near_duplicate_classes
 from fitloom.llm.personal_data import find_personal_data, label_by_patterns, train_tagger
 from fitloom.llm.quality import assess_quality
 from fitloom.llm.repeated_passages import remove_repeats
+from fitloom.llm.token_counts import count_tokens
 from fitloom.llm.token_files import read_token_files, write_token_files
 from fitloom.llm.toxicity import fit_toxicity, score_toxicity
 from fitloom.sources.outputs import OutputFolder
 
 __all__ = [
     "benchmark_leaks",
+    "hard_negative_triples",
     "language_predictions",
     "licence_findings",
     "near_duplicates",
     "personal_data_spans",
+    "phrase_collocations",
     "quality_verdicts",
     "repeated_passage_removal",
     "source_mixture",
+    "token_counts",
     "token_export",
     "toxicity_scores",
 ]
@@ -126,13 +132,15 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out(), "lang_pred", "score", "rejected")
 
 
-def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write ``docs`` to ``<output_dir>/tokens`` and describe each document as it reads back from there.
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """``TOKENIZER_NAME`` in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
-    The tokenizer is ``TOKENIZER_NAME`` in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
-    """
+
+def export_tokens(docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write ``docs`` to ``<output_dir>/tokens`` and describe each document as it reads back from there."""
     folder = OutputFolder(docs.sparkSession, output_dir).path("tokens")
-    write_token_files(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
+    write_token_files(docs, folder, tokenizer_path(tokenizer_dir))
     written = read_token_files(docs.sparkSession, folder, packed=True)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -156,6 +164,37 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     return scores.select("doc_id", held_out(), "score", predicted, "n_hits", "n_misspelt", "n_cited")
 
 
+def every_nth_vector(step: int = 100) -> Column:
+    """The usual anchors: the rows whose ``vec_id`` is a multiple of ``step``."""
+    return F.col("vec_id") % step == 0
+
+
+def hard_negative_triples(
+    spark: SparkSession, data_dir: str, anchor_step: int = 100, positives: int = 5, negatives: int = 5
+) -> DataFrame:
+    """Give every hundredth embedding its best rows of the same label, and for each the closest rivals of others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, every_nth_vector(anchor_step), TripleRules(positives, negatives))
+
+
+def token_counts(spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str = "") -> DataFrame:
+    """Count each document's bytes and tokens, and mark those with more than ``limit`` tokens."""
+    counted = count_tokens(read_corpus_table(spark, data_dir), tokenizer_path(tokenizer_dir))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, top: int = 2000, min_count: int = 10, max_words: int = 3
+) -> DataFrame:
+    """Rank each language's phrases by how much more often their parts occur together than apart.
+
+    A phrase occurs ``a`` times among the language's ``n`` words, and the parts of its weakest cut ``l`` and ``r``.
+    """
+    best = mine_collocations(read_corpus_table(spark, data_dir), CollocationRules(top, min_count, max_words))
+    counts = "count AS a", "left_count AS l", "right_count AS r", "language_words AS n"
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
 def _spelt_spans(spans: str, label: str) -> Column:
     return F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"]))
 

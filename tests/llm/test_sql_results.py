@@ -15,6 +15,8 @@ def unique_dir(spark, corpus, data_root, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("unique"), documents=documents, benchmark=corpus["benchmark"])
 
 
-@pytest.mark.parametrize("job", [jobs.benchmark_leaks, jobs.near_duplicates, jobs.repeated_passage_removal])
+@pytest.mark.parametrize(
+    "job", [jobs.benchmark_leaks, jobs.near_duplicates, jobs.repeated_passage_removal, jobs.phrase_collocations]
+)
 def test_job_returns_what_its_sql_states(spark, unique_dir, job):
     assert_matches_sql(job(spark, unique_dir), job, unique_dir)
