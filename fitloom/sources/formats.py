@@ -1,7 +1,7 @@
 """The kinds of file that land in drop folders, each parsed under a declared schema.
 
-Every parser picks its own files by the end of their path and keeps bad lines, marked ``ok = false``,
-so that the caller can set them aside.
+A reader picks its own files by the end of their path. Bad lines stay, marked ``ok = false``, so that
+the caller can set them aside.
 """
 
 from __future__ import annotations
@@ -82,25 +82,37 @@ class ParsedCsv(NamedTuple):
     bad_files: DataFrame
 
 
-def point_lines(files: DataFrame) -> DataFrame:
-    """``*.dat``: two coordinates separated by spaces or tabs; ``#`` starts a comment."""
+def parse_points(lines: DataFrame) -> DataFrame:
+    """Two coordinates (``cells``) separated by spaces or tabs; ``#`` starts a comment."""
     content = F.btrim(F.substring_index("text", "#", 1), F.lit(" \t"))
-    lines = text_lines(files_ending(files, ".dat")).where(content != "")
-    return parse_fields(lines, F.split(content, r"[ \t]+"), POINT_FIELDS)
+    return parse_fields(lines.where(content != ""), F.split(content, r"[ \t]+"), POINT_FIELDS, keep_as="cells")
 
 
-def census_lines(files: DataFrame, require_numbers: bool = False) -> DataFrame:
-    """``*census.txt``: the fifteen census fields, comma-separated and padded with spaces."""
+def parse_census(lines: DataFrame, require_numbers: bool = False) -> DataFrame:
+    """The fifteen census fields (``cells``), comma-separated and padded with spaces."""
     fields = [field._replace(required=require_numbers and field.data_type != "string") for field in CENSUS_FIELDS]
-    texts = F.split(F.trim("text"), " *+, *+")
-    return parse_fields(text_lines(files_ending(files, "census.txt")), texts, fields)
+    return parse_fields(lines, F.split(F.trim("text"), " *+, *+"), fields, keep_as="cells")
 
 
-def rating_lines(files: DataFrame) -> DataFrame:
-    """``*ratings.tsv``: four tab-separated integers, the third being a rating from 1 to 5."""
+def parse_ratings(lines: DataFrame) -> DataFrame:
+    """Four tab-separated integers (``cells``), the third being a rating from 1 to 5."""
     in_range = parse_integer(F.get("texts", 2)).between(LOWEST_RATING, HIGHEST_RATING)
-    lines = text_lines(files_ending(files, "ratings.tsv"))
-    return parse_fields(lines, F.split("text", "\t"), RATING_FIELDS, in_range)
+    return parse_fields(lines, F.split("text", "\t"), RATING_FIELDS, in_range, keep_as="cells")
+
+
+def point_lines(files: DataFrame) -> DataFrame:
+    """``*.dat``, by :func:`parse_points`."""
+    return parse_points(text_lines(files_ending(files, ".dat"))).drop("cells")
+
+
+def census_lines(files: DataFrame, require_numbers: bool = False) -> DataFrame:
+    """``*census.txt``, by :func:`parse_census`."""
+    return parse_census(text_lines(files_ending(files, "census.txt")), require_numbers).drop("cells")
+
+
+def rating_lines(files: DataFrame) -> DataFrame:
+    """``*ratings.tsv``, by :func:`parse_ratings`."""
+    return parse_ratings(text_lines(files_ending(files, "ratings.tsv"))).drop("cells")
 
 
 def viewer_lines(files: DataFrame) -> DataFrame:

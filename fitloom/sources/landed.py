@@ -38,7 +38,10 @@ class Field(NamedTuple):
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below a real folder, in the shape of the ``landed_files`` table."""
+    """All files below a real folder, each whole, in the shape of the ``landed_files`` table.
+
+    This suits small files, such as reports. For lines of any number see :mod:`fitloom.sources.split_files`.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(
         F.col("path").alias("file_path"),
@@ -57,15 +60,21 @@ def file_name() -> Column:
     return F.substring_index("file_path", "/", -1)
 
 
-def file_text(charset: str = "UTF-8") -> Column:
+def file_text(charset: str = "UTF-8", content: str = "file_bytes") -> Column:
     """The content of a file as text. Bytes that are not valid UTF-8 become U+FFFD."""
     if charset == "UTF-8":
-        return F.make_valid_utf8(F.col("file_bytes").cast("string"))
-    return F.decode("file_bytes", charset)
+        return F.make_valid_utf8(F.col(content).cast("string"))
+    return F.decode(content, charset)
 
 
 def text_lines(files: DataFrame, charset: str = "UTF-8") -> DataFrame:
-    """One row per non-blank line, with its ``text``. ``line_no`` counts blank lines too, from 1."""
+    """One row per non-blank line, with its ``text``. ``line_no`` counts blank lines too, from 1.
+
+    ``files`` are whole files, or the lines of :func:`fitloom.sources.split_files.read_lines`.
+    """
+    if "line_bytes" in files.columns:
+        decoded = files.withColumn("text", file_text(charset, "line_bytes")).drop("line_bytes")
+        return decoded.where(F.col("text").rlike(_NOT_BLANK))
     kept = [name for name in files.columns if name != "file_bytes"]
     lines = files.select(*kept, F.posexplode(F.split(file_text(charset), r"\r?\n")).alias("index", "text"))
     numbered = lines.select(*kept, (F.col("index").cast("bigint") + 1).alias("line_no"), "text")
@@ -116,11 +125,14 @@ def fills_header() -> Column:
     return F.size("fields") == F.size("header")
 
 
-def parse_fields(rows: DataFrame, texts: Column, fields: Sequence[Field], check: Column | None = None) -> DataFrame:
+def parse_fields(
+    rows: DataFrame, texts: Column, fields: Sequence[Field], check: Column | None = None, keep_as: str | None = None
+) -> DataFrame:
     """Add ``ok`` and one typed column per field, read by position from the array ``texts``.
 
     A row is ``ok`` if it has exactly these fields, each fits its declaration and ``check`` holds.
     The check may use the array under the name ``texts``. Other rows stay, with every field null.
+    With ``keep_as``, the array stays too, under that name.
     """
     split = rows.select("*", computed_once(texts).alias("texts"))
     raw = [F.get("texts", index) for index in range(len(fields))]
@@ -136,7 +148,7 @@ def parse_fields(rows: DataFrame, texts: Column, fields: Sequence[Field], check:
             ok &= parsed | (raw[index] == "")
     checked = typed.withColumn("ok", F.coalesce(ok if check is None else ok & check, F.lit(False)))
     kept = [F.when(F.col("ok"), F.col(f"_{index}")).alias(field.name) for index, field in enumerate(fields)]
-    return checked.select(*rows.columns, "ok", *kept)
+    return checked.select(*rows.columns, "ok", *kept, *([F.col("texts").alias(keep_as)] if keep_as else []))
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

@@ -16,18 +16,19 @@ def fasta_records(bodies: DataFrame) -> DataFrame:
     """
     kept = [name for name in bodies.columns if name != "body"]
     entries = bodies.select(*kept, F.posexplode(proteins.fasta_entries(F.col("body"))).alias("index", "entry"))
-    return _parse_entries(entries.select(*kept, (F.col("index") + 1).alias("record_no"), "entry"))
+    parts = proteins.fasta_header(F.col("entry")), proteins.fasta_sequence(F.col("entry"))
+    records = entries.select(*kept, F.col("index") + 1, *parts).toDF(*kept, "record_no", "header", "sequence")
+    return with_header_fields(records).drop("header")
 
 
-def _parse_entries(entries: DataFrame) -> DataFrame:
-    kept = [name for name in entries.columns if name != "entry"]
-    header = proteins.fasta_header(F.col("entry"))
-    parsed = entries.select("*", computed_once(proteins.header_values(header)).alias("values"))
+def with_header_fields(records: DataFrame) -> DataFrame:
+    """Put the nine fields of each ``header``, or else the ``raw_header``, before the ``sequence``."""
+    parsed = records.select("*", computed_once(proteins.header_values(F.col("header"))).alias("values"))
     return parsed.select(
-        *kept,
+        *(name for name in records.columns if name != "sequence"),
         *(F.get("values", index).alias(name) for index, name in enumerate(proteins.HEADER_FIELDS)),
-        F.when(F.col("values").isNull(), header).alias("raw_header"),
-        proteins.fasta_sequence(F.col("entry")).alias("sequence"),
+        F.when(F.col("values").isNull(), F.col("header")).alias("raw_header"),
+        "sequence",
     )
 
 

@@ -1,4 +1,4 @@
-"""A map of vectors as a CSV table with a column per element, however many elements there are."""
+"""CSV tables with a column per feature, written and read as arrays, however many features there are."""
 
 from __future__ import annotations
 
@@ -7,10 +7,19 @@ import io
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.columns import unique_names
+from fitloom.functions.columns import computed_once, unique_names
+from fitloom.functions.vectors import is_finite_vector
+from fitloom.operators.bounded import collect_bounded
+from fitloom.operators.joins import lookup_join
+from fitloom.sources.landed import text_lines
+from fitloom.sources.split_files import Paths, read_lines
+from fitloom.storage import materialize
+
+# Spark's cast also takes spellings such as 1d and 0x1p3, none of which can do without another character.
+_NOT_IN_A_NUMBER = r"[^0-9eE+\-., \t]"
 
 
 def wide_lines(records: DataFrame, key: str, vectors: str, label: str, lengths: Mapping[str, int]) -> DataFrame:
@@ -32,3 +41,36 @@ def wide_lines(records: DataFrame, key: str, vectors: str, label: str, lengths:
     layers = F.zip_with(F.lit([*lengths]).cast("array<string>"), F.lit([*lengths.values()]).cast("array<int>"), cells)
     first, last = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in (key, label))
     return records.select(F.concat_ws(",", first, layers, last).alias(header.getvalue()))
+
+
+def read_feature_lines(spark: SparkSession, path: Paths, label: str = "label") -> tuple[list[str], DataFrame]:
+    """The features' names, and ``(file_path, line_no, text, ok, label, features)`` for every data line.
+
+    Every column of the header but ``label`` is a feature. A line is ``ok`` if it has a finite number for
+    each, and a label of 0 or 1. ``line_no`` counts the lines after the header from 1; blank ones count
+    but give no row. Several files must have the same header, and are counted on in the order of their paths.
+    """
+    raw = read_lines(spark, path).drop("landed_at")
+    headers = collect_bounded(text_lines(raw.where("line_no = 1")).select("text").distinct(), 1, "different header")
+    titles = [title.strip() for title in next(csv.reader([headers[0].text]))] if headers else [label]
+    if titles.count(label) != 1 or (headers and len(titles) == 1):
+        raise ValueError(f"the header of {path} must have features and one column {label!r}")
+
+    sizes = raw.groupBy("file_path").agg((F.count("*") - 1).alias("size"))
+    earlier = sizes.select("file_path", (F.sum("size").over(Window.orderBy("file_path")) - F.col("size")).alias("past"))
+    lines = lookup_join(text_lines(raw.where("line_no > 1")), materialize(earlier), "file_path")
+
+    text, place = F.col("text"), titles.index(label)
+    plain = F.when(text.contains('"'), F.regexp_replace(text, '"([^",]*)"', "$1")).otherwise(text)
+    numbers = F.when(~plain.rlike(_NOT_IN_A_NUMBER), F.split(plain, ",").try_cast("array<double>"))
+    ok = is_finite_vector("numbers", len(titles)) & F.get("numbers", place).isin(0, 1)
+    features = F.concat(F.slice("numbers", 1, place), F.slice("numbers", place + 2, len(titles)))
+    parsed = lines.select("*", computed_once(numbers).alias("numbers")).select(
+        "file_path",
+        (F.col("past") + F.col("line_no") - 1).alias("line_no"),
+        "text",
+        ok.alias("ok"),
+        F.when(ok, F.get("numbers", place).cast("int")).alias("label"),
+        F.when(ok, features).alias("features"),
+    )
+    return [title for title in titles if title != label], parsed
