@@ -134,7 +134,7 @@ def sum_over_tasks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces: dict[str, Any] = {}
-        pieces[""] = _cut_out(task(batches), "", pieces, piece_bytes)
+        pieces[""] = cut_out(task(batches), "", pieces, piece_bytes)
         for name, piece in pieces.items():
             parcel = zlib.crc32(name.encode()), TaskContext.get().partitionId(), {name: piece}
             yield from pack_parcels([parcel]).to_batches()
@@ -146,7 +146,7 @@ def sum_over_tasks(
         summed = total(pickle.loads(row.payload) for row in sorted(partials.collect(), key=lambda row: row.rank))
     else:
         summed = total(value for *_, value in by_rank(partials.toArrow().to_batches()))
-    return summed and _put_back(summed[""], summed)
+    return summed and put_back(summed[""], summed)
 
 
 @dataclass(frozen=True)
@@ -160,9 +160,10 @@ class _Gap:
         return self
 
 
-def _cut_out(value: Any, path: str, pieces: dict[str, Any], piece_bytes: int) -> Any:
+def cut_out(value: Any, path: str, pieces: dict[str, Any], piece_bytes: int) -> Any:
+    """A partial result with gaps for its large arrays, whose named pieces are added to ``pieces``."""
     if isinstance(value, (list, tuple)):
-        return [_cut_out(part, f"{path}/{number}", pieces, piece_bytes) for number, part in enumerate(value)]
+        return [cut_out(part, f"{path}/{number}", pieces, piece_bytes) for number, part in enumerate(value)]
     if not isinstance(value, np.ndarray) or value.nbytes <= piece_bytes:
         return value
     names = [f"{path}:{number}" for number in range(math.ceil(value.nbytes / piece_bytes))]
@@ -170,10 +171,11 @@ def _cut_out(value: Any, path: str, pieces: dict[str, Any], piece_bytes: int) ->
     return _Gap(value.shape, names)
 
 
-def _put_back(value: Any, pieces: dict[str, Any]) -> Any:
+def put_back(value: Any, pieces: dict[str, Any]) -> Any:
+    """The result of :func:`cut_out` with its gaps filled."""
     if isinstance(value, _Gap):
         return np.concatenate([pieces[name] for name in value.names]).reshape(value.shape)
-    return [_put_back(part, pieces) for part in value] if isinstance(value, list) else value
+    return [put_back(part, pieces) for part in value] if isinstance(value, list) else value
 
 
 def total(partials: Iterable[Any]) -> Any:
@@ -191,12 +193,15 @@ class Blocks:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = (block for batch in batches for block in build(batch))
             for number, block in enumerate(blocks):
-                yield from pack_parcels([(TaskContext.get().partitionId(), number, block)]).to_batches()
+                packed = pack_parcels([(TaskContext.get().partitionId(), number, block)])
+                size.add(packed.nbytes)
+                yield from packed.to_batches()
 
-        self.spark = rows.sparkSession
+        self.spark, size = rows.sparkSession, rows.sparkSession.sparkContext.accumulator(0)
         stored = checkpoint(map_batches(rows, pack, PARCELS))
-        self.partitions = stored.rdd.getNumPartitions()
+        self.partitions, self.stored_bytes = stored.rdd.getNumPartitions(), size.value
         self.parcels = stored.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._dealt = {self.partitions: self.parcels}
 
     def __enter__(self) -> Self:
         return self
@@ -233,6 +238,14 @@ class Blocks:
         """The parcels, each under a key of its own."""
         return self.parcels.withColumn("key", F.col("rank") * self.partitions + F.col("key"))
 
+    def dealt(self, partitions: int) -> DataFrame:
+        """The parcels dealt evenly to so many partitions, always in the same way."""
+        if partitions not in self._dealt:
+            hand = F.expr(f"int((key + rank) % {partitions})")
+            shuffled = self.parcels.repartitionById(partitions, hand).sortWithinPartitions("rank", "key")
+            self._dealt[partitions] = checkpoint(shuffled)
+        return self._dealt[partitions]
+
 
 def pickled_bytes(value: Any) -> int:
     """The size of a value when it is sent between tasks, found without copying its arrays."""
