@@ -11,6 +11,9 @@ from fitloom.functions.labels import join_names
 HEADER_FIELDS = ("db", "accession", "entry_name", "protein_name", "organism", "tax_id", "gene_name", "pe", "sv")
 HEADER_LAYOUT = r"(\w+)\|(\w+)\|(\S+)\s+(.+?)\s+OS=(.+?)\s+OX=(\d+)\s+GN=(\S+)\s+PE=(\d+)\s+SV=(\d+)"
 
+# The one-letter codes of the twenty standard amino acids.
+RESIDUES = "ACDEFGHIKLMNPQRSTVWY"
+
 # The parts of a JSON page that are read. A string field would take any JSON value, so texts are first read as variants.
 _RESULTS = """array<struct<
     primaryAccession: {text},
@@ -54,6 +57,19 @@ def fasta_sequence(entry: Column) -> Column:
     return F.regexp_replace(F.concat(lines, F.lit("\n")), r"[ \t\x0B\f\r]*+\n\s*+", "")
 
 
+def residue_shares(sequence: Column) -> Column:
+    """For each of the ``RESIDUES``, in either ASCII case, its share of the characters; null for an empty sequence."""
+    length, size = F.length(sequence), F.octet_length(sequence)
+    # Beyond ASCII, upper would make residues of other letters, such as SS of ß.
+    capitals = F.when(length == size, F.upper(sequence)).otherwise(F.translate(sequence, RESIDUES.lower(), RESIDUES))
+
+    def shares(known: Column) -> Column:
+        counts = (size - F.octet_length(F.replace(known["text"], F.lit(letter))) for letter in RESIDUES)
+        return F.array(*(count / known["length"] for count in counts))
+
+    return F.when(size > 0, F.transform(F.array(F.struct(capitals.alias("text"), length.alias("length"))), shares)[0])
+
+
 def header_values(header: Column) -> Column:
     """The nine fields of a full header as an array; null for any other header."""
     groups = "\n".join(f"${number}" for number in range(1, len(HEADER_FIELDS) + 1))

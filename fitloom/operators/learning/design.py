@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import replace
 from threading import Lock
 from typing import Any, Self
@@ -18,24 +18,28 @@ from fitloom.operators.blocks import Blocks, map_batches, open_parcels
 from fitloom.operators.hashing import summed_hash
 from fitloom.operators.learning.rows import Kernel, RowBlock, Scorer, row_blocks, sweep_blocks
 from fitloom.operators.learning.slot_join import SlotJoin
-from fitloom.operators.learning.slots import Slots, SlotTable
+from fitloom.operators.learning.slots import HeldSlots, Slots, SlotTable
+from fitloom.operators.splits import TRAIN
 
 PARTITION_ROWS = 1_000_000
-MIN_PARTITION_ROWS = 1_024
+MIN_PARTITION_ROWS = 256
+
+# :meth:`Design.sweep`, or something that makes the same pass.
+Sweep = Callable[..., tuple[Slots, Any]]
 
 
 class Design:
     """Rows with an integer ``key`` and ``label``, a ``split``, ``features`` and perhaps indicator ``slots``.
 
     Rows are dealt to partitions by key and sorted, so sums come out the same whatever order the table
-    has. Use it in a ``with`` block, which frees the cache.
+    has. ``centre`` is the training rows' mean ``features``. Use it in a ``with`` block, which frees the cache.
     """
 
     def __init__(self, rows: DataFrame, key: str, width: int, row_count: int, partitions: int | None = None) -> None:
         self.spark, self.key, self.width = rows.sparkSession, key, width
         if partitions is None:
             busy = min(self.spark.sparkContext.defaultParallelism, math.ceil(row_count / MIN_PARTITION_ROWS))
-            partitions = max(1, busy, math.ceil(row_count / PARTITION_ROWS))
+            partitions = max(2, busy, math.ceil(row_count / PARTITION_ROWS))
         slots = F.col("slots") if "slots" in rows.columns else F.array()
         columns = rows.select(
             F.col(key).cast("bigint").alias("id"),
@@ -45,8 +49,8 @@ class Design:
             slots.cast("array<bigint>").alias("slots"),
         )
         self.blocks = Blocks(columns.repartition(partitions, "id").sortWithinPartitions("split", "id"), row_blocks)
-        found = self.blocks.aggregate(lambda block, _: {block.split: dict(Counter(block.labels.tolist()))})
-        self.label_counts: dict[str, dict[int, int]] = found or {}
+        self.label_counts, sums = self.blocks.aggregate(_description) or ({}, np.zeros(0))
+        self.centre = sums / max(self.size(TRAIN), 1)
         self._join: SlotJoin | None = None
         self._join_lock = Lock()
 
@@ -102,18 +106,14 @@ class Design:
         """
         if isinstance(slots, SlotTable):
             return self._slot_join().sweep(kernel, slots, state, splits, into)
-        per_slot, totals = self.blocks.aggregate_tasks(
-            lambda found, sent: sweep_blocks(found, kernel, *sent, splits), (slots["weights"], state)
-        )
-        return slots.assign(lambda **_: {into: per_slot} if into else {}), totals
+        return sweep_held(self.blocks.aggregate_tasks, kernel, slots, state, splits, into)
 
     def score(self, scorer: Scorer, slots: Slots, schema: str) -> DataFrame:
         """Every row's key, ``split`` and ``label``, with the columns of ``schema`` from the scorer."""
         key, schema = self.key, f"{self.key} bigint, split string, label int, {schema}"
 
         def scored(block: RowBlock, own_weights: np.ndarray) -> pa.RecordBatch:
-            known = {key: block.ids, "split": pa.repeat(block.split, len(block)), "label": block.labels}
-            return pa.record_batch(known | scorer(block, own_weights))
+            return pa.record_batch(block.identity(key) | scorer(block, own_weights))
 
         if isinstance(slots, SlotTable):
             return self._slot_join().apply(scored, slots, schema)
@@ -129,3 +129,18 @@ class Design:
         with self._join_lock:
             self._join = self._join or SlotJoin(self.blocks)
             return self._join
+
+
+def sweep_held(
+    aggregate_tasks: Callable, kernel: Kernel, slots: HeldSlots, state: Any, splits: Collection[str], into: str | None
+) -> tuple[HeldSlots, Any]:
+    """:meth:`Design.sweep` for weights that every task gets whole."""
+    per_slot, totals = aggregate_tasks(
+        lambda found, sent: sweep_blocks(found, kernel, *sent, splits), (slots["weights"], state)
+    )
+    return slots.assign(lambda **_: {into: per_slot} if into else {}), totals
+
+
+def _description(block: RowBlock, _: None) -> tuple[dict[str, dict[int, int]], np.ndarray]:
+    sums = block.dense.sum(axis=0, dtype=float, where=block.split == TRAIN)
+    return {block.split: dict(Counter(block.labels.tolist()))}, sums

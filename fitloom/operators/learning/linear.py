@@ -2,14 +2,15 @@
 
 A model minimises its penalty plus ``c`` times the summed loss, with an unpenalised intercept. Any
 number of models share each pass over the rows. The caller names the solver, and with it what an
-iteration is: ``newton`` needs about ten even for unscaled features, but a matrix of the squared
-width in each; ``lbfgs`` needs a few dozen and takes any width.
+iteration is. ``newton`` needs a few dozen at most, even for unscaled features, but a matrix of the
+squared width in each. ``newton_cg`` needs as many, of a few passes each, and no such matrix. ``lbfgs``
+takes any width, as its weights can be a table, and suits indicators better than dense features.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,11 +18,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.blocks import arrays_of
-from fitloom.operators.learning import solvers
+from fitloom.operators.learning import hessian_free, solvers
 from fitloom.operators.learning.design import Design
 from fitloom.operators.learning.rows import RowBlock
 from fitloom.operators.learning.slots import Arrays, HeldSlots, Slots, heaviest_slots, new_slots
-from fitloom.operators.learning.solvers import Path
+from fitloom.operators.learning.solvers import Loss, Path
 from fitloom.operators.splits import TRAIN
 
 log = logging.getLogger(__name__)
@@ -29,12 +30,13 @@ log = logging.getLogger(__name__)
 # L-BFGS is given the exact curvature among this many of the heaviest features.
 HEAD_SLOTS = 256
 MAX_HESSIAN_BYTES = 512 << 20
+# Up to these widths, a fit that is to converge uses ``newton`` and then ``newton_cg``.
+NEWTON_WIDTH, NEWTON_CG_WIDTH = 1 << 10, 1 << 20
+# Such a fit fails after so many iterations.
+MOST_ITERATIONS = 10_000
 # L-BFGS keeps some thirty arrays like the weights, so these become a table at a quarter of the usual size.
 BYTES_PER_WEIGHT = 4 * 8
 
-# A loss maps margins to its values and its first and second derivatives.
-Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
 
 def logistic_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``log(1 + exp(-margin))``."""
@@ -51,14 +53,17 @@ def squared_hinge_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 
 @dataclass(frozen=True)
 class LinearSetting:
-    """One model: the weight ``c`` of the loss, a cap on iterations, and the label to tell from the rest."""
+    """One model: the weight ``c`` of the loss, a cap on iterations, and the label to tell from the rest.
+
+    Without a cap the model is the minimiser: its fit converges or raises ``ArithmeticError``.
+    """
 
     c: float = 1.0
-    max_iter: int = 500
+    max_iter: int | None = 500
     positive: int = 1
 
     def __post_init__(self) -> None:
-        if self.c <= 0 or self.max_iter < 1:
+        if self.c <= 0 or (self.max_iter is not None and self.max_iter < 1):
             raise ValueError(f"c and max_iter must be positive: {self}")
 
 
@@ -120,15 +125,15 @@ def fit_linear(
 
     Settings that differ only in their iteration cap are stops along the same path, which is walked once.
     """
-    if penalty not in ("l1", "l2") or solver not in ("newton", "lbfgs"):
-        raise ValueError(f"the penalty must be l1 or l2, and the solver newton or lbfgs, not {penalty} and {solver}")
+    walks = {"newton": _newton_path, "newton_cg": _newton_cg_path, "lbfgs": _lbfgs_path}
+    if penalty not in ("l1", "l2") or solver not in walks or (solver, penalty) == ("newton_cg", "l1"):
+        raise ValueError(f"l2 goes with all of {list(walks)} and l1 with all but newton_cg: not {penalty}, {solver}")
     problems = list(dict.fromkeys((setting.c, setting.positive) for setting in settings))
     columns = [problems.index((setting.c, setting.positive)) for setting in settings]
-    caps = np.array([setting.max_iter for setting in settings])
+    caps = np.array([setting.max_iter or MOST_ITERATIONS for setting in settings])
     costs, positives = map(np.array, zip(*problems))
 
-    walk = _newton_path if solver == "newton" else _lbfgs_path
-    path = walk(design, loss, penalty == "l1", costs, positives, splits)
+    path = walks[solver](design, loss, penalty == "l1", costs, positives, splits)
     state = None
     for iteration in range(1, caps.max() + 1):
         try:
@@ -137,14 +142,18 @@ def fit_linear(
             log.info("%d linear models converged in %d iterations", len(settings), iteration - 1)
             break
     else:
+        if any(setting.max_iter is None for setting in settings):
+            raise ArithmeticError(f"the solver {solver} has not converged in {caps.max()} iterations")
         log.info("%d linear models ended at their cap of %d iterations", len(settings), caps.max())
     fitted = state.assign(lambda kept, **_: {"weights": kept}).select("weights").stored()
     return LinearModels.of(settings, fitted, design.width)
 
 
-def quickest_solver(width: int) -> str:
-    """A solver for fits that run until they converge, where both give the same model."""
-    return "newton" if width <= HEAD_SLOTS else "lbfgs"
+def quickest_solver(width: int, penalty: str = "l2") -> str:
+    """A solver for fits that run until they converge, where all give the same model."""
+    if width <= NEWTON_WIDTH:
+        return "newton"
+    return "newton_cg" if width <= NEWTON_CG_WIDTH and penalty == "l2" else "lbfgs"
 
 
 def _keep(columns: list[int], going: np.ndarray, best: np.ndarray, kept: np.ndarray = 0.0, **_: np.ndarray) -> Arrays:
@@ -161,15 +170,17 @@ def _newton_path(
 ) -> Path:
     size = design.width + 1
     if 8 * size * size * len(costs) > MAX_HESSIAN_BYTES:
-        raise ValueError(f"{design.width} features are too many for Newton's method; choose the solver lbfgs")
+        raise ValueError(f"{design.width} features are too many for Newton's method; choose newton_cg or lbfgs")
+
+    centre = design.centre
 
     def kernel(block: RowBlock, weights: dict[int, np.ndarray]) -> dict | None:
         if block.split not in splits:
             return None
-        matrix, found = block.with_constant(np.arange(size - 1)), {}
+        matrix, found = block.shifted(centre).with_constant(np.arange(size - 1)), {}
         for problem, column in weights.items():
             signs = np.where(block.labels == positives[problem], 1.0, -1.0)
-            values, slopes, curvatures = (costs[problem] * part for part in loss(signs * (matrix @ column)))
+            values, slopes, curvatures = loss(signs * (matrix @ column))
             weighted = matrix * np.sqrt(curvatures)[:, None]
             found[problem] = values.sum(), matrix.T @ (signs * slopes), weighted.T @ weighted
         return found
@@ -177,8 +188,30 @@ def _newton_path(
     def evaluate(weights: dict[int, np.ndarray]) -> dict:
         return design.blocks.aggregate(kernel, weights, result_bytes=8 * size * size * len(weights))
 
-    state = HeldSlots.of(size)
-    for best in solvers.newton(evaluate, size, len(costs), lasso):
+    return _held_path(design, solvers.newton(evaluate, size, costs, lasso, eased=loss is squared_hinge_loss))
+
+
+def _newton_cg_path(
+    design: Design, loss: Loss, lasso: bool, costs: np.ndarray, positives: np.ndarray, splits: Collection[str]
+) -> Path:
+    centre = design.centre
+
+    def kernel(block: RowBlock, requests: dict[int, hessian_free.Request]) -> dict | None:
+        centred = block.shifted(centre) if block.split in splits else None
+        return centred and {problem: request(centred) for problem, request in requests.items()}
+
+    problems = [hessian_free.Problem(loss, *own) for own in zip(costs, positives)]
+    one_pass = partial(design.blocks.aggregate, kernel)
+    return _held_path(design, hessian_free.newton_cg(one_pass, design.width, problems, loss is squared_hinge_loss))
+
+
+def _held_path(design: Design, iterates: Iterator[np.ndarray]) -> Path:
+    """The path of a solver that was shown centred features, which keeps far means from swamping their spread."""
+    state = HeldSlots.of(design.width + 1)
+    for best in iterates:
+        if not np.isfinite(best).all():
+            raise ArithmeticError("the features are too large for their squares to be summed")
+        best[-1] -= design.centre @ best[: len(design.centre)]
         state = yield HeldSlots(state.arrays | {"best": best})
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -34,12 +34,20 @@ class RowBlock:
     def __len__(self) -> int:
         return len(self.ids)
 
+    def identity(self, key: str) -> dict[str, Any]:
+        """The columns by which a scored row is known: its id, under the name ``key``, its split and its label."""
+        return {key: self.ids, "split": pa.repeat(self.split, len(self)), "label": self.labels}
+
     def slabs(self, size: int) -> Iterator[RowBlock]:
         """The block in parts of at most ``size`` rows, which keep its slots."""
         for start in range(0, len(self), size):
             parts = (values[start : start + size] for values in (self.ids, self.labels, self.dense, self.codes))
             yield RowBlock(self.split, *parts, self.slots)
 
+    def shifted(self, origin: np.ndarray) -> RowBlock:
+        """The block with its dense columns measured from ``origin``."""
+        return replace(self, dense=self.dense - origin)
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         """``X @ W``, given the rows of ``W`` for this block's slots."""
         product = self.dense.astype(weights.dtype, copy=False) @ weights[: self.dense.shape[1]]

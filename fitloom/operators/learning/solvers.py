@@ -18,41 +18,74 @@ from fitloom.operators.learning.slots import Arrays, Slots
 TOLERANCE = 1e-9
 HISTORY = 10
 LEARNING_RATE = 0.001
+# Slopes and running means below this cannot move a weight. Left to decay, they turn subnormal, which is very slow.
+NEGLIGIBLE = 1e-20
 
+_COST_GROWTH = 3.0
 _SHORTEST_STEP = 1e-9
 _LASSO_STEPS = 20_000
 
+# A loss maps margins to its values and its first and second derivatives.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 # The state after each iteration, whose array ``best`` is the result so far. The caller sends it back, and
 # may add arrays of its own, which then stay with it.
 Path = Generator[Slots, Slots, None]
 
 
-def newton(evaluate: Callable[[dict], dict], size: int, problems: int, lasso: bool) -> Iterator[np.ndarray]:
+def newton(
+    evaluate: Callable[[dict], dict], size: int, costs: np.ndarray, lasso: bool, eased: bool
+) -> Iterator[np.ndarray]:
     """Newton's method with step halving. The last of the ``size`` weights is an unpenalised intercept.
 
-    ``evaluate`` maps ``{problem: weights}`` to ``{problem: (loss, gradient, hessian)}``.
+    ``evaluate`` maps ``{problem: weights}`` to ``{problem: (loss, gradient, hessian)}``, and a problem's
+    loss counts by its entry of ``costs``. For ``eased``, see :func:`raised_cost`.
     """
-    weights, directions = np.zeros((2, problems, size))
-    objectives, lengths = np.full(problems, np.inf), np.ones(problems)
-    active, first = set(range(problems)), True
+    weights, directions = np.zeros((2, len(costs), size))
+    objectives, lengths = np.full(len(costs), np.inf), np.ones(len(costs))
+    reached, calm, active, first = costs.astype(float), np.zeros(len(costs), int), set(range(len(costs))), True
     while active:
-        trials = {problem: weights[problem] + lengths[problem] * directions[problem] for problem in sorted(active)}
-        for problem, (loss, gradient, hessian) in evaluate(trials).items():
-            objective = loss + _penalty(trials[problem][:-1], lasso)
-            if objective < objectives[problem]:
-                weights[problem], objectives[problem], lengths[problem] = trials[problem], objective, 1
-                directions[problem], gain = _newton_step(trials[problem], gradient, hessian, lasso)
-                settled = gain <= TOLERANCE * objective
+        trials = {no: weights[no] + lengths[no] * directions[no] for no in sorted(active)}
+        for no, (loss, gradient, hessian) in evaluate(trials).items():
+            penalty = _penalty(trials[no][:-1], lasso)
+            if calm[no] or reached[no] * loss + penalty < objectives[no]:
+                if eased and first:
+                    reached[no] = first_cost(costs[no], _total_variance(hessian))
+                else:
+                    reached[no] = raised_cost(costs[no], reached[no], lengths[no])
+                weights[no], objectives[no], lengths[no] = trials[no], reached[no] * loss + penalty, 1
+                directions[no], gain = _newton_step(trials[no], reached[no] * gradient, reached[no] * hessian, lasso)
+                calm[no] = calm[no] + 1 if gain <= TOLERANCE * objectives[no] else 0
             else:
-                lengths[problem] /= 2
-                settled = lengths[problem] < _SHORTEST_STEP
-            if settled:
-                active.remove(problem)
+                lengths[no] /= 2
+                calm[no] = lengths[no] < _SHORTEST_STEP
+            if calm[no] > eased and reached[no] == costs[no]:
+                active.remove(no)
         if not first or not active:
             yield weights.T.copy()
         first = False
 
 
+def first_cost(cost: float, total_variance: float) -> float:
+    """Where an eased fit starts: at a cost so low that one row pulls about as hard as the penalty."""
+    return cost / max(1.0, cost * total_variance)
+
+
+def raised_cost(cost: float, reached: float, length: float) -> float:
+    """The cost of an eased fit after a step of this length.
+
+    On rows that can be separated, the squared hinge at a high cost is a wall that stops Newton's steps at
+    each row in turn, for a thousand passes. Raising the cost step by step takes a few dozen. A tiny step can
+    still take a row out of the hinge and open up a long one, so such a fit ends only after two in a row.
+    """
+    return min(cost, _COST_GROWTH * reached) if length >= 0.5 else reached
+
+
+def _total_variance(hessian: np.ndarray) -> float:
+    """That of the features, from a Hessian in which all rows weigh the same."""
+    means = hessian[:-1, -1] / hessian[-1, -1]
+    return np.trace(hessian[:-1, :-1]) / hessian[-1, -1] - means @ means
+
+
 def _penalty(weights: np.ndarray, lasso: bool) -> np.ndarray:
     return np.abs(weights).sum(axis=0) if lasso else np.square(weights).sum(axis=0) / 2
 
@@ -225,6 +258,7 @@ def adam_moments(moments: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     updated = np.empty_like(moments)
     np.add(0.9 * moments[0], 0.1 * gradient, out=updated[0])
     np.add(0.999 * moments[1], 0.001 * np.square(gradient), out=updated[1])
+    updated[0] *= np.abs(updated[0]) > NEGLIGIBLE
     return updated
 
 

@@ -18,15 +18,15 @@ from fitloom.plans.census.fields import CATEGORIES, NUMERIC, distinct_profile, i
 from fitloom.plans.results.reports import convergence_table
 from fitloom.session import concurrently
 from fitloom.sources import formats
-from fitloom.sources.landed import read_drop_folder
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.split_files import read_lines
 from fitloom.sources.tables import read_table
 
 __all__ = ["income_logistic_l2", "income_logistic_l1", "income_sweep_job", "income_penalty_curves", "income_files_job"]
 
 # The iteration caps of the sweep.
 ITERATION_CAPS = (20, 50, 100, 500, 1000, 2000, 4000, 7000)
-_TO_CONVERGENCE = LinearSetting(max_iter=ITERATION_CAPS[-1])
+_TO_CONVERGENCE = LinearSetting(max_iter=None)
 
 
 def income_logistic_l2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def income_logistic_l1(spark: SparkSession, data_dir: str) -> DataFrame:
     with design:
         if len(design.labels(TRAIN)) < 2:
             return empty_frame(spark, "feature string, weight double")
-        model = fit_linear(design, [_TO_CONVERGENCE], quickest_solver(design.width), penalty="l1")
+        model = fit_linear(design, [_TO_CONVERGENCE], quickest_solver(design.width, "l1"), penalty="l1")
     return model.named_weights(encoder.feature_names())
 
 
@@ -107,7 +107,7 @@ def income_files_job(
     iteration cap and their ``convergence`` table, and the last ``model`` with its ``feature_layout``.
     """
     output = OutputFolder(spark, output_dir)
-    files = read_drop_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "landed_files")
+    files = read_lines(spark, files_dir, "*census.txt") if files_dir else read_table(spark, data_dir, "landed_files")
     lines = output.quarantine("rejected_lines", formats.census_lines(files, require_numbers=True)).where("ok")
     origin = F.when(F.col("income").endswith("."), TEST).otherwise(TRAIN)
     census, count = number_rows(lines.withColumn("origin", origin), ["file_path", "line_no"], "row_id")

@@ -102,7 +102,12 @@ def upsert_viewer_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def load_labelled_features(
-    spark: SparkSession, path: str, output_dir: str | None = None, key: str = "record_id", label: str = "label"
+    spark: SparkSession,
+    path: str,
+    output_dir: str | None = None,
+    key: str = "record_id",
+    label: str = "label",
+    data_type: str = "float",
 ) -> DataFrame:
     """Load wide CSV files as training input: every column of the header but the key and label is a feature.
 
@@ -112,7 +117,7 @@ def load_labelled_features(
     reader = spark.read.options(**_WIDE_CSV, enforceSchema=False, columnNameOfCorruptRecord="_uneven")
     lines = reader.csv(path, StructType([StructField(name, StringType()) for name in (*header, "_uneven")]))
     texts = features_and_label(lines, label, keep=[key, "_uneven"]).withColumnRenamed("features", "texts")
-    numbers = F.transform("texts", lambda text: parse_number(F.trim(text), "float"))
+    numbers = F.transform("texts", lambda text: parse_number(F.trim(text), data_type))
     number = parse_integer(F.trim(as_column(label)), "int")
     ok = F.col("_uneven").isNull() & number.isNotNull() & is_finite_vector("numbers", len(header) - 2)
     checked = texts.select("*", computed_once(numbers).alias("numbers")).withColumn("ok", ok)

@@ -15,13 +15,11 @@ from fitloom.operators.learning.selection import linear_study
 from fitloom.operators.reshape import union_all
 from fitloom.operators.splits import stratified_split
 from fitloom.plans.files.loading import feature_titles, load_labelled_features
-from fitloom.plans.proteins.classifiers import C_VALUES, write_winners
+from fitloom.plans.proteins.classifiers import C_VALUES, FEWEST_EXAMPLES, write_winners
 from fitloom.sources.outputs import OutputFolder
 
 log = logging.getLogger(__name__)
 
-FEWEST_LINES = 3
-_TO_CONVERGENCE = 10_000
 _SCHEMA = "record_id bigint, n_features int, label int, split string, c double, score double, predicted int"
 
 
@@ -31,15 +29,16 @@ def train_on_labelled_csv(spark: SparkSession, tables: Sequence[str], output_dir
     A table is a CSV file, folder or glob with a unique ``record_id`` and a ``label`` of 0 or 1; all
     other columns of its header are features. The penalty that does best on the validation split is
     refitted with that split. Table ``n``, from 0, writes ``rejected_lines``, ``svm_best_test_accuracies``
-    and the ``model`` below ``table_<n>``. Tables with under ``FEWEST_LINES`` of either label give no
+    and the ``model`` below ``table_<n>``. Tables with under ``FEWEST_EXAMPLES`` of either label give no
     rows and are listed in ``skipped_tables``.
     """
     output, results, skipped = OutputFolder(spark, output_dir), [empty_frame(spark, _SCHEMA)], []
     for number, path in enumerate(tables):
         own = OutputFolder(spark, output.path(f"table_{number}"))
-        lines = load_labelled_features(spark, path, own.root).where("ok AND record_id IS NOT NULL AND label IN (0, 1)")
+        loaded = load_labelled_features(spark, path, own.root, data_type="double")
+        lines = loaded.where("ok AND record_id IS NOT NULL AND label IN (0, 1)")
         counts = lines.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-        if min(counts) >= FEWEST_LINES:
+        if min(counts) >= FEWEST_EXAMPLES:
             results.append(_study(lines, feature_titles(spark, path), own))
         else:
             log.warning("%s has only %d and %d usable lines of the two labels", path, *counts)
@@ -52,7 +51,7 @@ def train_on_labelled_csv(spark: SparkSession, tables: Sequence[str], output_dir
 
 def _study(lines: DataFrame, features: Sequence[str], output: OutputFolder) -> DataFrame:
     rows, sizes = stratified_split(lines, "record_id", "label")
-    sweep = {"C sweep": [LinearSetting(c, _TO_CONVERGENCE) for c in C_VALUES]}
+    sweep = {"C sweep": [LinearSetting(c, max_iter=None) for c in C_VALUES]}
     with Design(rows, "record_id", len(features), sum(sizes.values())) as design:
         trials, model = linear_study(design, quickest_solver(design.width), squared_hinge_loss, sweep)
         scored = model.margins(design).withColumn("score", F.col("margins")[0])

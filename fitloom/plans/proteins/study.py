@@ -8,12 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.joins import lookup_join
-from fitloom.operators.reshape import union_all
 from fitloom.plans.proteins import classifiers
 from fitloom.plans.proteins.embeddings import is_trainable
 from fitloom.plans.proteins.ingest import cohort_fasta_job
-from fitloom.plans.results.reports import leaderboard
-from fitloom.sources.formats import best_result_records
+from fitloom.plans.results.reports import rank_winners
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.progress import run_stage
 from fitloom.sources.tables import read_table, table_fingerprints
@@ -26,14 +24,14 @@ def protein_study_job(
     data_dir: str,
     output_dir: str | None = None,
     sweeps: classifiers.NetworkSweeps = classifiers.NETWORK_SWEEPS,
-    max_weights: int = classifiers.MAX_WEIGHTS,
+    max_weights: int = 0,
 ) -> DataFrame:
     """Ingest the cohorts' proteins, sweep three classifiers on their embeddings, and rank the winners.
 
     The training table holds the usable embeddings of proteins that were downloaded for an organism of
     the same cohort. Every stage writes below the output folder, and a rerun skips those that have
-    finished on the same input. Winners without a test accuracy, such as a combined network of more
-    than ``max_weights``, are written to ``unranked``.
+    finished on the same input. Winners without a test accuracy, such as a combined network too large
+    for the cluster or for ``max_weights``, are written to ``unranked``.
     """
     output = OutputFolder(spark, output_dir)
     ingest, results = OutputFolder(spark, output.path("ingest")), OutputFolder(spark, output.path("results"))
@@ -49,10 +47,7 @@ def protein_study_job(
             study(design, results)
 
     def rank() -> None:
-        names = [f"{algorithm}_best_test_accuracies" for algorithm in ("logreg", "svm", "mlp")]
-        files = union_all(results.as_landed(name, f"{name}.csv") for name in names)
-        board = leaderboard(output.quarantine("unranked", best_result_records(files).records).where("ok"), output)
-        output.write_table("ranking", board.drop("file_path", "record_no"))
+        output.write_table("ranking", rank_winners(results, output).drop("file_path", "record_no"))
 
     downloads = table_fingerprints(spark, data_dir, "organisms", "protein_responses")
     examples = downloads | table_fingerprints(spark, data_dir, "protein_embeddings")

@@ -14,8 +14,8 @@ from fitloom.plans.ratings.layout import RatingLayout
 from fitloom.plans.ratings.models import likeliest_ratings, one_model_per_value
 from fitloom.sources import formats
 from fitloom.sources.formats import HIGHEST_RATING, LOWEST_RATING
-from fitloom.sources.landed import read_drop_folder
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.split_files import read_lines
 from fitloom.sources.tables import read_table
 
 __all__ = ["rating_files_scoring_job"]
@@ -32,7 +32,7 @@ def rating_files_scoring_job(
     output = OutputFolder(spark, output_dir)
     if not model_dir:
         fit_rating_model(spark, data_dir, model_dir := output.path("model"))
-    files = read_drop_folder(spark, files_dir) if files_dir else read_table(spark, data_dir, "landed_files")
+    files = read_lines(spark, files_dir, "*ratings.tsv") if files_dir else read_table(spark, data_dir, "landed_files")
     return score_rating_files(files, data_dir, model_dir, output.root)
 
 
@@ -50,7 +50,7 @@ def fit_rating_model(spark: SparkSession, data_dir: str, model_dir: str) -> None
     with _design(layout, ratings, data_dir, TRAIN) as design:
         if len(values := design.labels(TRAIN)) > 1:
             layout.save(folder)
-            models = fit_linear(design, one_model_per_value(values), "lbfgs")
+            models = fit_linear(design, one_model_per_value(values, max_iter=None), "lbfgs")
             folder.write_table("weights", models.slots.to_frame(spark))
             folder.write_table("classes", small_frame(spark, zip(values), "rating int"))
 

@@ -217,3 +217,52 @@ def number(text):
     """A finite decimal number, or None."""
     fits = re.fullmatch(r" *[+-]?\d+(\.\d+)?([eE][+-]?\d+)? *", text, re.ASCII)
     return float(text) if fits and np.isfinite(float(text)) else None
+
+
+def support_vector_scores(train, labels, scored, c):
+    """The scores of the exact squared-hinge minimiser, from its dual by an active-set method."""
+    centre, signs = train.mean(axis=0), 2.0 * labels - 1
+    signed = (train - centre) * signs[:, None]
+    kernel = signed @ signed.T + np.eye(len(train)) / (2 * c)
+    pulls, free = np.zeros(len(train)), np.isin(np.arange(len(train)), [signs.argmin(), signs.argmax()])
+    while True:
+        system = np.block([[kernel[np.ix_(free, free)], signs[free, None]], [signs[free], 0]])
+        *wanted, intercept = np.linalg.solve(system, np.append(np.ones(free.sum()), 0))
+        step = wanted - pulls[free]
+        room = np.where(np.less(wanted, 0), pulls[free], np.inf) / np.maximum(-step, 1e-300)
+        pulls[free] += min(1, room.min()) * step
+        shortfalls = np.where(free, 0, 1 - kernel @ pulls - signs * intercept)
+        if room.min() < 1:
+            free[np.flatnonzero(free)[room.argmin()]] = False
+        elif shortfalls.max() > 1e-9:
+            free[shortfalls.argmax()] = True
+        else:
+            return (scored - centre) @ (pulls @ signed) + intercept
+
+
+def ward_merges(vectors):
+    """Every merge as (name, name, size, cost), from the full table of costs by Lance and Williams' update."""
+    costs = np.array([np.square(vectors - own).sum(axis=1) / 2 for own in vectors])
+    np.fill_diagonal(costs, np.inf)
+    sizes, least, merges = np.ones(len(vectors)), costs.min(axis=1), []
+    for _ in range(len(vectors) - 1):
+        b = costs[a := least.argmin()].argmin()
+        merges.append((a, b, sizes[a] + sizes[b], costs[a, b]))
+        changed = ((costs[a] == least) | (costs[b] == least)) & (least < np.inf)
+        union = (sizes + sizes[a]) * costs[a] + (sizes + sizes[b]) * costs[b] - sizes * costs[a, b]
+        costs[a] = costs[:, a] = union / (sizes + sizes[a] + sizes[b])
+        costs[b] = costs[:, b] = np.inf
+        sizes[a] += sizes[b]
+        least[changed] = costs[changed].min(axis=1)
+    return merges
+
+
+def fasta_records(text):
+    """The line number, header and sequence of each record."""
+    records = []
+    for number, line in enumerate(text.split("\n"), 1):
+        if (line := line.strip(" \t\x0b\f\r")).startswith(">"):
+            records.append([number, line[1:], ""])
+        elif records:
+            records[-1][2] += line
+    return records

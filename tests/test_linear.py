@@ -21,9 +21,10 @@ def census(odd_dir):
     return rows.assign(exact=exact), features, train
 
 
-@pytest.mark.parametrize("head_slots", [256, 100], ids=["newton", "lbfgs"])
-def test_ridge_probabilities(spark, odd_dir, census, monkeypatch, head_slots):
-    monkeypatch.setattr(linear, "HEAD_SLOTS", head_slots)
+@pytest.mark.parametrize("solver", ["newton", "newton_cg", "lbfgs"])
+def test_ridge_probabilities(spark, odd_dir, census, monkeypatch, solver):
+    monkeypatch.setattr(linear, "HEAD_SLOTS", 100)
+    monkeypatch.setattr(income, "quickest_solver", lambda width: solver)
     found, rows = fetched(income.income_logistic_l2(spark, odd_dir)), census[0]
     assert found[["row_id", "origin", "label"]].equals(rows[["row_id", "origin", "label"]])
     assert np.abs(found.probability - rows.exact).max() < 1e-3

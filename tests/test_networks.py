@@ -6,6 +6,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
+from fitloom.operators import stints
 from fitloom.operators.bounded import small_frame
 from fitloom.operators.learning import convolution, linear, network, selection, slot_join, slots, svd, training
 from fitloom.operators.learning.design import Design
@@ -92,7 +93,7 @@ def test_convolution_gradient(inputs):
 
 def test_adam_first_moves_every_weight_by_the_learning_rate(design):
     start = network.new_network(design, SHAPE)
-    stepped, _ = next(network.train(design, start))
+    stepped, _ = next(network.train(design.sweep, start))
     moves = np.abs(stepped.first["weights"] - start.first["weights"])
     assert np.median(moves) == pytest.approx(0.001, rel=0.01) and moves.max() < 0.00101
 
@@ -104,18 +105,18 @@ def test_networks_that_share_their_passes_learn_as_they_would_alone(spark, block
     stops = {SHAPE: {2, 5}, Architecture((4,), SHAPE.classes): {3}}
     with Design(frame, "id", WIDTH, 300, partitions) as dense:
         for shape, curve in selection.learning_curves(dense, stops).items():
-            alone = [scores for _, scores in islice(network.train(dense, network.new_network(dense, shape)), 5)]
+            alone = [scores for _, scores in islice(network.train(dense.sweep, network.new_network(dense, shape)), 5)]
             assert set(curve) == stops[shape]
             assert all(np.allclose(curve[no][own], alone[no - 1][own]) for no in curve for own in ("train", "val"))
 
 
 @pytest.mark.parametrize("few_columns", [0, 32])
 def test_a_network_in_a_table_equals_a_broadcast_one(spark, design, as_tables, monkeypatch, few_columns):
-    held, held_scores = next(islice(network.train(design, network.new_network(design, SHAPE)), 1, None))
+    held, held_scores = next(islice(network.train(design.sweep, network.new_network(design, SHAPE)), 1, None))
     as_tables()
     monkeypatch.setattr(slot_join, "_FEW_COLUMNS", few_columns)
     start = network.new_network(design, SHAPE)
-    trained, scores = next(islice(network.train(design, start), 1, None))
+    trained, scores = next(islice(network.train(design.sweep, start), 1, None))
     assert isinstance(trained.first, slots.SlotTable) and np.allclose(scores["val"], held_scores["val"])
     restored = training.with_saved_weights(start, training.weights_table(trained, spark))
     found, expected = (np.vstack(fetched(own.predict(design)).probabilities) for own in (restored, held))
@@ -180,16 +181,24 @@ def test_both_solvers_find_the_same_lasso_minimum(design, block):
 
 
 def test_a_stopped_training_resumes_and_keeps_its_best_epoch(spark, design, tmp_path, monkeypatch):
-    monkeypatch.setattr(training, "EPOCHS_PER_SAVE", 3)
+    monkeypatch.setattr(stints, "STINT_STEPS", 3)
     rule, output = StopRule("val_acc", higher_is_better=True, patience=6), OutputFolder(spark, str(tmp_path))
     whole = training.fit_network(design, SHAPE, 12, rule)
-    training.fit_network(design, SHAPE, 4, rule, output)
-    starts = []
-    monkeypatch.setattr(training, "train", lambda own, start: starts.append(start.epoch) or network.train(own, start))
+    starts, run_stint = [], stints.run_stint
+
+    def stop_in_the_second(blocks, work, run, weights):
+        starts.append(run.last.epoch)
+        if len(starts) == 2:
+            raise InterruptedError
+        return run_stint(blocks, work, run, weights)
+
+    monkeypatch.setattr(stints, "run_stint", stop_in_the_second)
+    with pytest.raises(InterruptedError):
+        training.fit_network(design, SHAPE, 12, rule, output)
     resumed = training.fit_network(design, SHAPE, 12, rule, output)
 
     curve = [scores["val"].accuracy for scores in whole.history]
-    assert starts == [3] and resumed.history == whole.history and resumed.best.epoch == np.argmax(curve) + 1
+    assert starts[:3] == [0, 3, 3] and resumed.history == whole.history and resumed.best.epoch == np.argmax(curve) + 1
     assert np.array_equal(resumed.best.upper, whole.best.upper)
     assert fetched(resumed.best.predict(design)).query("split == 'val'").eval("label == predicted").mean() == max(curve)
 
