@@ -13,10 +13,14 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom import plans, storage, streaming
+from fitloom.plans.files.raw import load_raw_files
+from fitloom.plans.files.wide_study import study_wide_csv
 from fitloom.session import build_session
 from fitloom.sources.outputs import OutputFolder
 
 JOB_PACKAGES = (plans, streaming)
+# These take the path of raw files instead of a folder of tables.
+FILE_JOBS = (load_raw_files, study_wide_csv)
 
 
 def jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
@@ -39,13 +43,15 @@ def run_job(
 
 def parser(packages: Sequence[ModuleType] = JOB_PACKAGES) -> argparse.ArgumentParser:
     """One subcommand per job, described by its docstring, with an option for each number or text parameter."""
-    top = argparse.ArgumentParser(prog="fitloom", description="Run one job over a folder of Parquet tables.")
+    top = argparse.ArgumentParser(prog="fitloom", description="Run one job over Parquet tables or raw files.")
     commands = top.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs(packages).items()):
+    file_jobs = {job.__name__: job for job in FILE_JOBS if plans in packages}
+    for name, job in sorted((jobs(packages) | file_jobs).items()):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--input", dest="data_dir", required=True, help="folder with a <table>.parquet per table")
+        source = "file, folder or glob" if name in file_jobs else "folder with a <table>.parquet per table"
+        command.add_argument("--input", dest="data_dir", required=True, help=source)
         command.add_argument("--output", dest="output_dir", required=True, help="folder to write to, or to resume in")
         command.add_argument("--master", help="Spark master URL, unless spark-submit sets one")
         for setting in list(inspect.signature(job).parameters.values())[2:]:

@@ -68,7 +68,7 @@ def cohort_fasta_job(spark: SparkSession, data_dir: str, output_dir: str | None
     ``organisms_without_proteins``.
     """
     organisms = cohort_organisms(spark, data_dir)
-    records = proteins.fasta_records(_bodies_for(organisms, responses(spark, data_dir, "fasta")))
+    records = proteins.fasta_records(bodies_for(organisms, responses(spark, data_dir, "fasta")))
     written = _write_cohorts(organisms, records, FASTA_TITLES, OutputFolder(spark, output_dir))
     fields = "accession", "protein_name", "gene_name", "tax_id", "raw_header", "sequence"
     return written.select("row_id", "response_id", "record_no", "cohort", "taxonomy_id", *fields, "mismatch")
@@ -80,7 +80,7 @@ def cohort_json_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     Writes the same outputs as the FASTA job, and ``unreadable_pages``.
     """
     output, organisms = OutputFolder(spark, output_dir), cohort_organisms(spark, data_dir)
-    pages = proteins.json_pages(_bodies_for(organisms, responses(spark, data_dir, "json")))
+    pages = proteins.json_pages(bodies_for(organisms, responses(spark, data_dir, "json")))
     pages = materialize(pages.withColumn("body", F.when(F.col("results").isNull(), F.col("body"))))
     unreadable = pages.where("results IS NULL").select("response_id", "taxonomy_id", "body")
     output.write_table("unreadable_pages", unreadable.distinct())
@@ -146,8 +146,8 @@ def _bodies(saved: DataFrame) -> DataFrame:
     return saved.select("response_id", "requested_taxon", "body").dropDuplicates(["response_id"])
 
 
-def _bodies_for(organisms: DataFrame, saved: DataFrame) -> DataFrame:
-    # Responses are matched on the taxon that was requested, so records that name another one stay visible.
+def bodies_for(organisms: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each organism's responses, once. They match on the requested taxon, so records naming another stay visible."""
     requests = saved.selectExpr("response_id", "requested_taxon AS taxonomy_id", "body")
     return lookup_join(requests, organisms.drop("topt_ave"), "taxonomy_id").dropDuplicates(["row_id", "response_id"])
 
