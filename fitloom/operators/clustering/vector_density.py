@@ -1,8 +1,7 @@
 """Exact density clustering (DBSCAN) of vectors of any width.
 
-A grid prunes nothing in many dimensions, so space is cut into the cells nearest to some pivots. A
-vector meets another cell's residents only if it lies within the radius of the plane between the two
-pivots (Jacox and Samet, 2008). Equal vectors are measured once, and a crowded cell is cut into tiles.
+Equal vectors are measured once. One range join counts the neighbours, and keeps the pairs where they are few.
+Only the vectors of crowded places are joined again, once the cores are known, and leave a spanning forest.
 """
 
 from __future__ import annotations
@@ -12,24 +11,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.labels import NOISE
-from fitloom.operators.blocks import map_batches, map_groups, matrix_of
 from fitloom.operators.clustering.components import connected_components, lowest_connected
 from fitloom.operators.clustering.density import Density
-from fitloom.operators.groups import across_tasks
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.clustering.vector_pairs import Pairs, map_near_pairs
+from fitloom.operators.joins import lookup_join, star_join
 from fitloom.operators.ranking import number_rows
-from fitloom.storage import materialize, materialize_counted
+from fitloom.storage import materialize, materialize_counted, materialize_measured
 
-TILE_VECTORS = 2_000
-PIVOT_VALUES = 1 << 20
-
-_TILE = ["cell", "resident_part", "visitor_part"]
-_SLAB_VALUES = 1 << 21
+# Where two tiles meet, their pairs are kept up to so many for each vector that has any.
+PAIRS_PER_VECTOR = 16
 
 
 def cluster_vectors(rows: DataFrame, key: str, vector: str, density: Density) -> DataFrame:
@@ -39,24 +33,22 @@ def cluster_vectors(rows: DataFrame, key: str, vector: str, density: Density) ->
     its neighbouring cores, and noise takes -1.
     """
     points = rows.select(key, F.col(vector).alias("vector"))
-    distinct = points.groupBy("vector").agg(F.min(key).cast("bigint").alias("site"), F.count("*").alias("weight"))
+    distinct = points.groupBy("vector").agg(F.min(key).cast("bigint").alias("id"), F.count("*").alias("weight"))
     sites, site_count = materialize_counted(distinct)
-    seats = _seats(sites, site_count, density.radius)
-
-    def in_tiles(known: DataFrame, function: partial, schema: str) -> DataFrame:
-        return map_groups(across_tasks(seats.join(known, "site"), _TILE), _TILE, function, schema)
-
-    counts = in_tiles(sites, partial(_count, density.radius), "site bigint, n bigint").groupBy("site")
-    counted = sites.join(counts.agg(F.sum("n").alias("n_neighbors")), "site")
-    counted = materialize(counted.withColumn("core", F.col("n_neighbors") >= density.min_points))
-    found = in_tiles(counted, partial(_link, density.radius), "a bigint, b bigint, core boolean")
-    links = materialize(found.distinct())
-
-    components = connected_components(links.where("core"), [])
-    numbers, _ = number_rows(components.where("node = component").select("component"), ["component"], "cluster")
-    clusters = materialize(lookup_join(components, numbers, "component").selectExpr("node AS b", "cluster"))
-    joined = lookup_join(links, clusters, "b").groupBy(F.col("a").alias("site")).agg(F.min("cluster").alias("cluster"))
-    return lookup_join(points, counted.join(joined, "site", "left"), "vector").select(
+    count, schema = partial(_count, PAIRS_PER_VECTOR), "a bigint, b bigint, n bigint, crowded boolean"
+    found = materialize(map_near_pairs(sites, site_count, density.radius, count, schema))
+
+    others = found.where("b IS NULL").groupBy(F.col("a").alias("id"))
+    counted = sites.join(others.agg(F.sum("n").alias("n"), F.bool_or("crowded").alias("crowded")), "id", "left")
+    n_neighbors = F.col("weight") + F.coalesce("n", F.lit(0))
+    counted = counted.withColumns({"n_neighbors": n_neighbors, "core": n_neighbors >= density.min_points})
+    counted, sizes = materialize_measured(counted, crowded=F.count_if("crowded"))
+    crowded = counted.where("crowded").select("id", "vector", "core")
+    forest = map_near_pairs(crowded, sizes["crowded"], density.radius, _link, "a bigint, b bigint")
+    pairs = found.where("b IS NOT NULL").select("a", "b").union(materialize(forest) if sizes["crowded"] else forest)
+
+    labelled = counted.join(_clusters(pairs, counted.where("core").select("id")), "id", "left")
+    return lookup_join(points, labelled.select("vector", "n_neighbors", "core", "cluster"), "vector").select(
         key,
         "n_neighbors",
         F.expr("CASE WHEN core THEN 'core' WHEN cluster IS NULL THEN 'noise' ELSE 'border' END AS role"),
@@ -64,68 +56,42 @@ def cluster_vectors(rows: DataFrame, key: str, vector: str, density: Density) ->
     )
 
 
-def _seats(sites: DataFrame, site_count: int, radius: float) -> DataFrame:
-    """Each site in the tiles where it is ``resident``, and in those that it visits, at ``home`` or not."""
-    width = len(sites.first().vector) if site_count else 1
-    wanted = min(site_count // TILE_VECTORS, PIVOT_VALUES // width) + 1
-    pivots = np.array([row.vector for row in sites.orderBy(F.xxhash64("site")).limit(wanted).collect()])
-    route = partial(_route, sites.sparkSession.sparkContext.broadcast(pivots), radius)
-    visits = materialize(map_batches(sites, route, "site bigint, cell bigint, home boolean"))
-
-    sizes = {"resident": F.count_if("home"), "visitor": F.count("*")}
-    parts = visits.groupBy("cell").agg(*(F.ceil(size / TILE_VECTORS).alias(f"{side}s") for side, size in sizes.items()))
-    sized = lookup_join(visits, materialize(parts.where("residents > 0")), "cell")
-    own = {side: F.pmod(F.xxhash64("site"), f"{side}s") for side in sizes}
-    every = {side: F.explode(F.sequence(F.lit(0), F.col(f"{side}s") - 1)) for side in sizes}
-    residents = sized.where("home").select("site", "cell", own["resident"], every["visitor"], "home", F.lit(True))
-    visitors = sized.select("site", "cell", every["resident"], own["visitor"], "home", F.lit(False))
-    return residents.union(visitors).toDF("site", *_TILE, "home", "resident")
-
-
-def _route(pivots: Broadcast, radius: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every site visits its own cell, and those of the later cells that can hold a neighbour."""
-    for batch in batches:
-        centres = pivots.value - pivots.value[0]
-        norms, step = np.vecdot(centres, centres), _SLAB_VALUES // len(centres)
-        for slab in (batch.slice(start, step) for start in range(0, len(batch), step)):
-            vectors = matrix_of(slab["vector"]) - pivots.value[0]
-            scores = norms - 2 * vectors @ centres.T
-            home = scores.argmin(axis=1)
-            rounding = 1e-12 * (np.vecdot(vectors, vectors)[:, None] + radius**2 + norms + norms[home, None])
-            apart = np.sqrt(np.maximum(norms + norms[home, None] - 2 * centres[home] @ centres.T, 0) + rounding)
-            near = scores - scores.min(axis=1, keepdims=True) <= 2 * radius * apart + rounding
-            rows, cells = np.nonzero(near & (np.arange(len(centres)) >= home[:, None]))
-            yield pa.record_batch({"site": slab["site"].take(rows), "cell": cells, "home": cells == home[rows]})
-
-
-def _neighbours(radius: float, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of each visitor and resident within the radius. Pairs too close to call are measured directly."""
-    vectors, resident = matrix_of(tile["vector"]), tile["resident"].to_numpy()
-    visitors, residents, centred = np.flatnonzero(~resident), np.flatnonzero(resident), vectors - np.median(vectors, 0)
-    norms = np.vecdot(centred, centred)
-    scale = norms[visitors, None] + norms[residents]
-    excess = scale - 2 * centred[visitors] @ centred[residents].T - radius**2
-    close, rounding = excess < 0, 1e-12 * (scale + radius**2)
-    for row in np.flatnonzero((unsure := np.abs(excess) <= rounding).any(axis=1)):
-        gaps = vectors[residents[unsure[row]]] - vectors[visitors[row]]
-        close[row, unsure[row]] = np.sqrt(np.sort(np.square(gaps)).sum(axis=1)) <= radius
-    rows, columns = np.nonzero(close)
-    return visitors[rows], residents[columns]
-
-
-def _count(radius: float, tile: pa.Table) -> pa.Table:
-    """Two sites of one cell meet twice, once as each other's visitor; sites of two cells meet once."""
-    (visitors, residents), weights = _neighbours(radius, tile), tile["weight"].to_numpy()
-    abroad = weights * ~tile["home"].to_numpy()
-    counts = np.bincount(visitors, weights[residents], len(tile)) + np.bincount(residents, abroad[visitors], len(tile))
-    return pa.table({"site": tile["site"], "n": counts.astype(np.int64)}).filter(counts > 0)
-
-
-def _link(radius: float, tile: pa.Table) -> pa.Table:
-    """Each site with one core of every group of the tile's linked cores that it is in or next to."""
-    (a, b), core, size = _neighbours(radius, tile), tile["core"].to_numpy(), len(tile)
-    both = core[a] & core[b]
-    roots = lowest_connected(size, a[both], b[both])
-    touching = np.append((a * size + roots[b])[core[b]], (b * size + roots[a])[core[a]])
-    rows, cores = np.divmod(np.unique(touching), size)
-    return pa.table({"a": tile["site"].take(rows), "b": tile["site"].take(cores), "core": core[rows]})
+def _clusters(pairs: DataFrame, cores: DataFrame) -> DataFrame:
+    """The ``cluster`` of every ``id`` that is a core or paired with one."""
+    pairs = pairs.union(cores.select("id", "id"))
+    components = connected_components(star_join(pairs, [(cores.toDF(end), end) for end in "ab"], "left_semi"), [])
+    numbers, _ = number_rows(components.where("node = component").select("component"), ["component"], "cluster")
+    clusters = materialize(lookup_join(components, numbers, "component").selectExpr("node AS b", "cluster"))
+    touching = lookup_join(pairs.union(pairs.select("b", "a")), clusters, "b")
+    return touching.groupBy(F.col("a").alias("id")).agg(F.min("cluster").alias("cluster"))
+
+
+def _count(pairs_per_vector: int, sites: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
+    """A row without ``b`` for each site's ``n`` neighbours among these pairs, and the pairs unless ``crowded``."""
+    ids, weights, size = sites["id"], sites["weight"].to_numpy(), len(sites)
+    counts, seen, kept = np.zeros(size, np.int64), 0, []
+    for a, b in pairs:
+        np.add.at(counts, a, weights[b])
+        np.add.at(counts, b, weights[a])
+        if (seen := seen + len(a)) <= pairs_per_vector * size:
+            kept.append((a, b))
+    rows = np.flatnonzero(counts)
+    crowded = seen > pairs_per_vector * len(rows)
+    yield _findings(ids.take(rows), pa.nulls(len(rows), pa.int64()), counts[rows], crowded)
+    if kept and not crowded:
+        a, b = map(np.concatenate, zip(*kept))
+        yield _findings(ids.take(a), ids.take(b), np.zeros(len(a), np.int64), crowded)
+
+
+def _findings(a: pa.Array, b: pa.Array, counts: np.ndarray, crowded: bool) -> pa.RecordBatch:
+    return pa.record_batch({"a": a, "b": b, "n": counts, "crowded": np.full(len(a), crowded)})
+
+
+def _link(sites: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
+    """Each core with one of those that these pairs connect it to, and the few pairs of the other sites."""
+    ids, core, roots = sites["id"], sites["core"].to_numpy(zero_copy_only=False), np.arange(len(sites))
+    for a, b in pairs:
+        both, border = core[a] & core[b], core[a] != core[b]
+        roots = lowest_connected(len(sites), roots[a[both]], roots[b[both]])[roots]
+        yield pa.record_batch({"a": ids.take(a[border]), "b": ids.take(b[border])})
+    yield pa.record_batch({"a": ids, "b": ids.take(roots)}).filter(roots != np.arange(len(sites)))

@@ -12,6 +12,8 @@ from fitloom.operators.bounded import collect_bounded, empty_frame, small_frame
 from fitloom.operators.clustering import kmeans, microclusters
 from fitloom.operators.clustering.density import Density
 from fitloom.operators.clustering.vector_density import cluster_vectors
+from fitloom.operators.clustering.vector_pairs import vector_pairs
+from fitloom.operators.clustering.vector_ward import cut_tree, ward_tree
 from fitloom.operators.groups import spread
 from fitloom.operators.learning.svd import dense_spectrum, project_vectors
 from fitloom.operators.moments import vector_moments
@@ -27,8 +29,10 @@ __all__ = [
     "covariance_matrix",
     "embedding_svd_projection",
     "kmeans_embeddings",
+    "embedding_neighbors",
     "dbscan_embeddings",
     "ward_embeddings",
+    "embedding_merge_tree",
     "random_split",
     "stratified_split",
     "embedding_table_job",
@@ -81,6 +85,11 @@ def kmeans_embeddings(spark: SparkSession, data_dir: str, k: int = 6, max_steps:
     return labelled.select("record_id", seed_no, "cluster", "distance")
 
 
+def embedding_neighbors(spark: SparkSession, data_dir: str, radius: float = 3.0, width: int = WIDTH) -> DataFrame:
+    """List all ordered pairs of embeddings within a radius, exactly; every record is its own neighbour."""
+    return vector_pairs(_vectors(spark, data_dir, width), "record_id", "features", radius)
+
+
 def dbscan_embeddings(
     spark: SparkSession, data_dir: str, eps: float = 3.5, min_points: int = 4, width: int = WIDTH
 ) -> DataFrame:
@@ -89,11 +98,27 @@ def dbscan_embeddings(
 
 
 def ward_embeddings(spark: SparkSession, data_dir: str, k: int = 6, width: int = WIDTH) -> DataFrame:
-    """Cut all embeddings into Ward clusters, approximately if they are many; give each one's distance from its mean."""
+    """Cut all embeddings into Ward clusters, approximately if they are many; give each one's distance from its mean.
+
+    For exact clusters at any size, see the ``labels`` of :func:`embedding_merge_tree`.
+    """
     labelled = microclusters.agglomerate(_vectors(spark, data_dir, width), "record_id", "features", k, ["ward"])
     return labelled.selectExpr("record_id", "ward_cluster AS cluster", "ward_distance AS distance")
 
 
+def embedding_merge_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 6, width: int = WIDTH
+) -> DataFrame:
+    """List every Ward merge of all embeddings, exactly, with its height.
+
+    Writes ``labels``: each record's cluster when the tree is cut into ``k``.
+    """
+    vectors = _vectors(spark, data_dir, width)
+    tree = ward_tree(vectors, "record_id", "features")
+    OutputFolder(spark, output_dir).write_table("labels", cut_tree(tree, vectors, "record_id", k))
+    return tree.selectExpr("step", "name_a", "name_b", "size AS n_records", "sqrt(2 * cost) AS height")
+
+
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a fifth of all records, at random but repeatably."""
     rows, sizes = splits.random_split(_records(spark, data_dir).select("record_id"), "record_id")

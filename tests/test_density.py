@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fitloom.operators.bounded import small_frame
-from fitloom.operators.clustering import components, dbscan, dense_spots, nearest, vector_density
+from fitloom.operators.clustering import components, dbscan, dense_spots, nearest, vector_cells, vector_density
 from fitloom.operators.clustering.dbscan import cluster_members, density_clusters
 from fitloom.operators.clustering.density import Density
 from fitloom.operators.clustering.distances import distance_table, radius_pairs
@@ -131,15 +131,17 @@ def test_nearest_centre_with_ties_and_outliers(spark, monkeypatch, broadcast_cen
 
 @pytest.mark.parametrize("tile_vectors", [2000, 90])
 def test_embeddings_are_clustered_exactly(spark, odd_dir, monkeypatch, tile_vectors):
-    monkeypatch.setattr(vector_density, "TILE_VECTORS", tile_vectors)
+    monkeypatch.setattr(vector_cells, "TILE_VECTORS", tile_vectors)
     found = fetched(dbscan_embeddings(spark, odd_dir, eps=4.5))
     counts, roles, clusters = brute_force.dbscan(brute_force.embedding_matrix(odd_dir)[1], Density(4.5, 4))
     assert np.array_equal(found.n_neighbors, counts) and np.array_equal(found.cluster, clusters)
     assert np.array_equal(found.role, roles) and len(set(roles)) == 3
 
 
-def test_vectors_at_exactly_the_radius_with_copies_and_outliers(spark, monkeypatch):
-    monkeypatch.setattr(vector_density, "TILE_VECTORS", 30)
+@pytest.mark.parametrize("pairs_per_vector", [16, 0.6, 0], ids=["sparse", "partly crowded", "crowded"])
+def test_vectors_at_exactly_the_radius_with_copies_and_outliers(spark, monkeypatch, pairs_per_vector):
+    monkeypatch.setattr(vector_density, "PAIRS_PER_VECTOR", pairs_per_vector)
+    monkeypatch.setattr(vector_cells, "TILE_VECTORS", 30)
     lattice = np.random.default_rng(0).integers(0, 4, (250, 5)) * 3.5 + 1e6
     vectors = np.vstack([lattice, lattice[:1].repeat(120, axis=0), [[3e38] * 5, [-0.0] * 5, [0.0] * 5]])
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "id bigint, vector array<double>")
