@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 from fitloom.functions.columns import ColumnOrName, as_column
 from fitloom.functions.vectors import squared_distance
 from fitloom.operators.blocks import Blocks, map_batches, matrix_of
+from fitloom.operators.clustering.nearest import nearest_rows
 from fitloom.operators.groups import spread
 from fitloom.operators.hashing import summed_hash, uniform_draws
 from fitloom.operators.splits import SEED
+from fitloom.operators.stints import Passes, run_stint
 
 log = logging.getLogger(__name__)
 
 _NARROW = 8
+_FEW_CENTRES = 32
+_SLAB_PAIRS = 1 << 22
 
 Transform = Callable[[np.ndarray], np.ndarray]
 
@@ -110,21 +114,32 @@ def lloyd(blocks: Blocks, runs: Sequence[Run], on_step: Callable[[list[Run]], No
     """Step every run until a step changes no assignment or its steps are used up.
 
     A step gives each point its nearest centre, the lowest on ties, and moves each centre to the mean
-    of its points. A centre without points stays where it is.
+    of its points. A centre without points stays where it is. Unless ``on_step`` is to see each, steps run in stints.
     """
     runs = list(runs)
-    while active := {no: run for no, run in enumerate(runs) if run.sizes is None}:
-        tallies = blocks.aggregate(lambda block, sent: {no: _tally(block, run) for no, run in sent.items()}, active)
-        if tallies is None:
-            raise ValueError("k-means needs at least one point")
-        for no, run in active.items():
-            runs[no] = _advance(run, *tallies[no])
-        if on_step is not None:
-            on_step(runs)
+    while any(run.sizes is None for run in runs):
+        if on_step is None:
+            runs = run_stint(blocks, _steps, runs, weights=sum(run.centres.size for run in runs))
+        else:
+            on_step(runs := _step(blocks, runs))
     log.info("k-means runs ended after %s steps", [run.steps for run in runs])
     return runs
 
 
+def _steps(passes: Passes, runs: list[Run]) -> list[Run]:
+    while not passes.overdue and any(run.sizes is None for run in runs):
+        runs = _step(passes, runs)
+    return runs
+
+
+def _step(blocks: Blocks | Passes, runs: list[Run]) -> list[Run]:
+    active = {no: run for no, run in enumerate(runs) if run.sizes is None}
+    tallies = blocks.aggregate(lambda block, sent: {no: _tally(block, run) for no, run in sent.items()}, active)
+    if tallies is None:
+        raise ValueError("k-means needs at least one point")
+    return [_advance(run, *tallies[no]) if no in active else run for no, run in enumerate(runs)]
+
+
 def _tally(block: Points, run: Run) -> tuple:
     vectors, k = block.vectors[:, run.features], len(run.centres)
     labels, squared = nearest(vectors, run.centres)
@@ -146,8 +161,14 @@ def _advance(run: Run, sizes: np.ndarray, sums: np.ndarray, sse: np.ndarray, ass
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's nearest centre, the lowest on ties, and its squared distance from it."""
     with np.errstate(over="ignore"):
-        if vectors.shape[1] <= _NARROW:
+        if vectors.shape[1] <= _NARROW and len(centres) <= _FEW_CENTRES:
             return _nearest_exactly(vectors, centres)
+        if vectors.shape[1] <= _NARROW:
+            labels = nearest_rows(vectors, centres)[0]
+            return labels, np.square(vectors - centres[labels]).sum(axis=1)
+        if len(vectors) > 1 and len(vectors) * len(centres) > _SLAB_PAIRS:
+            halves = (nearest(half, centres) for half in np.array_split(vectors, 2))
+            return tuple(map(np.concatenate, zip(*halves)))
         # A matrix product ranks the centres quickly; rows that it cannot call are measured directly.
         norms = np.square(centres).sum(axis=1)
         scores = norms - 2 * vectors @ centres.T

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from fitloom.operators.blocks import Blocks, map_batches, matrix_of
 from fitloom.operators.clustering.hierarchy import cut_labels
 from fitloom.operators.clustering.kmeans import Points, nearest, point_blocks
 from fitloom.operators.clustering.linkage import Clusters, check_linkage
+from fitloom.operators.stints import Passes, run_stint
 
 log = logging.getLogger(__name__)
 
@@ -56,24 +58,19 @@ def fit_clusterings(
         check_linkage(linkage)
     if not 1 <= k <= cells:
         raise ValueError(f"{cells} cells cannot be merged into {k} clusters")
-    tree = _Tree(np.zeros((1, 2), np.intp), np.zeros((1, 2)), np.zeros(1, np.intp))
-    found = _summarise(blocks, tree.leaves)
-    if found is None:
+    summary = run_stint(blocks, summary_of, cells, weights=0)
+    if summary is None:
         return dict.fromkeys(linkages)
-    while len(chosen := _worst_cells(found, cells)):
-        tree = tree.split(found, chosen)
-        found = _summarise(blocks, tree.leaves)
 
-    clusterings, order = {}, np.argsort(found.clusters.names)
+    clusterings, found = {}, summary.cells.clusters
+    by_name = found.take(np.argsort(found.names))
     for linkage in linkages:
-        labels = np.zeros(len(tree.children), np.int32)
-        labels[found.numbers[order]] = cut_labels(found.clusters.take(order), k, linkage)
-        clusters = found.clusters.pooled(labels[found.numbers])
-        inside, whole = _error(found.clusters), _error(clusters)
+        labels = cut_labels(by_name, k, linkage)
+        inside, whole = _error(found), _error(by_name.pooled(labels))
         log.info("%s linkage: of a squared error of %g, %g lies inside cells", linkage, whole, inside)
-        clusterings[linkage] = Clustering(lambda vectors, labels=labels: labels[tree.leaves(vectors)], clusters.means)
+        clusterings[linkage] = summary.clustering(labels)
         if linkage == "ward" and inside > 0:
-            clusterings[linkage] = _tightened(blocks, clusterings[linkage], whole)
+            clusterings[linkage] = run_stint(blocks, partial(_tightened, whole), clusterings[linkage], weights=0)
     return clusterings
 
 
@@ -95,7 +92,7 @@ def with_clusters(rows: DataFrame, vector: ColumnOrName, clusterings: Mapping[st
 
 
 @dataclass(frozen=True)
-class _Groups:
+class Groups:
     """The points under each of some ``numbers``, with their squared error and their extent along every axis."""
 
     numbers: np.ndarray
@@ -104,18 +101,18 @@ class _Groups:
     low: np.ndarray
     high: np.ndarray
 
-    def pooled(self) -> _Groups:
+    def pooled(self) -> Groups:
         numbers, groups = np.unique(self.numbers, return_inverse=True)
         clusters, order = self.clusters.pooled(groups), np.argsort(groups, kind="stable")
         errors = self.errors + self.clusters.sizes[:, None] * np.square(self.clusters.means - clusters.means[groups])
         starts = np.searchsorted(groups[order], np.arange(len(numbers)))
         combined = zip((np.add, np.minimum, np.maximum), (errors, self.low, self.high))
-        return _Groups(numbers, clusters, *(combine.reduceat(values[order], starts) for combine, values in combined))
+        return Groups(numbers, clusters, *(combine.reduceat(values[order], starts) for combine, values in combined))
 
-    def __add__(self, other: _Groups) -> _Groups:
+    def __add__(self, other: Groups) -> Groups:
         mine, theirs = ((own.numbers, own.errors, own.low, own.high) for own in (self, other))
         numbers, *rest = map(np.concatenate, zip(mine, theirs))
-        return _Groups(numbers, Clusters(*map(np.concatenate, zip(self.clusters, other.clusters))), *rest).pooled()
+        return Groups(numbers, Clusters(*map(np.concatenate, zip(self.clusters, other.clusters))), *rest).pooled()
 
 
 class _Tree(NamedTuple):
@@ -132,7 +129,7 @@ class _Tree(NamedTuple):
             nodes[rows] = self.children[nodes[rows]] + above @ [1, 2]
         return nodes
 
-    def split(self, cells: _Groups, chosen: np.ndarray) -> _Tree:
+    def split(self, cells: Groups, chosen: np.ndarray) -> _Tree:
         """Cut cells at their mean along the axis with the most error, and along the next if that has nearly as much."""
         errors = np.where(cells.low < cells.high, _coarse(cells.errors), -1)[chosen]
         axes = np.argsort(-errors, axis=1, kind="stable")[:, [0, min(1, errors.shape[1] - 1)]]
@@ -148,17 +145,47 @@ class _Tree(NamedTuple):
         return grown
 
 
-def _summarise(blocks: Blocks, label: Labeller) -> _Groups | None:
-    def of_block(block: Points, _: None) -> _Groups:
+class Summary(NamedTuple):
+    """A ``tree`` that cuts space into ``cells``, and what is known of the points in each."""
+
+    tree: _Tree
+    cells: Groups
+
+    def clustering(self, labels: np.ndarray) -> Clustering:
+        """The clusters that the cells make, given their ``labels`` in the order of their names."""
+        by_node = np.zeros(len(self.tree.children), np.int32)
+        by_node[self.cells.numbers[np.argsort(self.cells.clusters.names)]] = labels
+        means = self.cells.clusters.pooled(by_node[self.cells.numbers]).means
+        return Clustering(partial(_label_of_leaf, self.tree, by_node), means)
+
+
+def summary_of(passes: Passes, cells: int) -> Summary | None:
+    """About so many cells, placed where the squared error is; None without points."""
+    tree = _Tree(np.zeros((1, 2), np.intp), np.zeros((1, 2)), np.zeros(1, np.intp))
+    whole = _summarise(passes, tree.leaves)
+    return whole and refined(passes, Summary(tree, whole), cells, lambda found: found.errors.sum(axis=1))
+
+
+def refined(passes: Passes, summary: Summary, cells: int, badness: Callable[[Groups], np.ndarray]) -> Summary:
+    """Split the cells of the greatest ``badness``, pass by pass, until there are about ``cells``."""
+    tree, found = summary
+    while len(chosen := _worst_cells(found, _coarse(badness(found)), cells)):
+        tree = tree.split(found, chosen)
+        found = _summarise(passes, tree.leaves)
+    return Summary(tree, found)
+
+
+def _summarise(passes: Passes, label: Labeller) -> Groups | None:
+    def of_block(block: Points, _: None) -> Groups:
         points, vectors = Clusters.of_points(*block), block.vectors
-        return _Groups(label(vectors), points, np.zeros(vectors.shape), vectors, vectors).pooled()
+        return Groups(label(vectors), points, np.zeros(vectors.shape), vectors, vectors).pooled()
 
-    return blocks.aggregate(of_block, result_bytes=4 << 20)
+    return passes.aggregate(of_block, result_bytes=4 << 20)
 
 
-def _worst_cells(found: _Groups, cells: int) -> np.ndarray:
+def _worst_cells(found: Groups, errors: np.ndarray, cells: int) -> np.ndarray:
     """The cells to split next: all while there is plenty of room, then those with the most error that still fit."""
-    errors, room = _coarse(found.errors.sum(axis=1)), cells - len(found.numbers)
+    room = cells - len(found.numbers)
     divisible = np.flatnonzero((found.low < found.high).any(axis=1))
     ranked = divisible[np.argsort(-errors[divisible], kind="stable")]
     if len(ranked) and 16 * len(ranked) > room:
@@ -166,19 +193,23 @@ def _worst_cells(found: _Groups, cells: int) -> np.ndarray:
     return ranked[: max(0, -(-room // 2))]
 
 
-def _tightened(blocks: Blocks, clustering: Clustering, error: float) -> Clustering:
+def _tightened(error: float, passes: Passes, clustering: Clustering) -> Clustering:
     """Move points to their nearest cluster mean, which wins back the squared error that the cells have cost."""
     while True:
         centres = clustering.means
-        moved = _summarise(blocks, lambda vectors: nearest(vectors, centres)[0]).clusters
+        moved = _summarise(passes, lambda vectors: nearest(vectors, centres)[0]).clusters
         if len(moved.names) < len(centres) or not _error(moved) < (1 - _SETTLED) * error:
             return clustering
         order, error = np.argsort(moved.names), _error(moved)
-        clustering = Clustering(_nearest_of(centres, np.argsort(order)), moved.means[order])
+        clustering = Clustering(partial(_label_of_centre, centres, np.argsort(order)), moved.means[order])
+
+
+def _label_of_leaf(tree: _Tree, labels: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return labels[tree.leaves(vectors)]
 
 
-def _nearest_of(centres: np.ndarray, numbers: np.ndarray) -> Labeller:
-    return lambda vectors: numbers[nearest(vectors, centres)[0]]
+def _label_of_centre(centres: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    return labels[nearest(vectors, centres)[0]]
 
 
 def _error(clusters: Clusters) -> float:

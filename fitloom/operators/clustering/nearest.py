@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -84,13 +86,18 @@ def _visits(bounded: DataFrame, boxes: DataFrame) -> DataFrame:
     return map_batches(bounded, route, bounded.drop("centre_id", "distance").schema.add("tile", "long"))
 
 
-def _with_nearest(points: pa.Table, centres: pa.Table) -> pa.Table:
-    centres = centres.sort_by("centre_id")
-    queries, targets = _positions(points), _positions(centres)
+def nearest_rows(queries: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's nearest target, the first on ties, and its distance. In few dimensions most pairs are skipped."""
     winners, distances = np.zeros(len(queries), np.intp), np.zeros(len(queries))
     for rows, candidates in _candidates(queries, targets, targets):
         measured = _length(queries[rows, None] - targets[candidates])
         winners[rows], distances[rows] = candidates[measured.argmin(axis=1)], measured.min(axis=1)
+    return winners, distances
+
+
+def _with_nearest(points: pa.Table, centres: pa.Table) -> pa.Table:
+    centres = centres.sort_by("centre_id")
+    winners, distances = nearest_rows(_positions(points), _positions(centres))
     named = points.append_column("centre_id", centres["centre_id"].take(winners))
     return named.append_column("distance", pa.array(distances))
 
@@ -123,7 +130,7 @@ def _gap(low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.nd
 
 def _length(offsets: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
-        return np.sqrt(np.square(offsets[..., 0]) + np.square(offsets[..., 1]))
+        return np.sqrt(reduce(add, map(np.square, np.moveaxis(offsets, -1, 0))))
 
 
 def _positions(table: pa.Table, x: str = "x", y: str = "y") -> np.ndarray:

@@ -10,11 +10,12 @@ from fitloom.operators.bounded import empty_frame, small_frame
 from fitloom.operators.clustering import kmeans
 from fitloom.operators.clustering.grouped_kmeans import kmeans_by_set
 from fitloom.operators.clustering.kmeans import Run
+from fitloom.operators.clustering.many_centres import fit_many_centres
 from fitloom.plans.points.inputs import CLUSTERS, XY, finite_points, first_positions, position
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.progress import Progress
 
-__all__ = ["kmeans_given_start", "kmeans_restarts", "kmeans_per_set"]
+__all__ = ["kmeans_given_start", "kmeans_restarts", "kmeans_many_clusters", "kmeans_per_set"]
 
 RESTARTS = 10
 SEEDED_STEPS = 300
@@ -78,6 +79,20 @@ def kmeans_restarts(spark: SparkSession, data_dir: str, output_dir: str | None =
     return small_frame(spark, rows, schema)
 
 
+def kmeans_many_clusters(spark: SparkSession, data_dir: str, k: int = 1000, max_steps: int = 20) -> DataFrame:
+    """Summarise all points by a thousand centres, seeded in six passes; give each point its nearest one.
+
+    Every centre has a point, and clusters are numbered by their lowest. With fewer positions, each is a centre.
+    """
+    points = finite_points(spark, data_dir).select("point_id", *XY)
+    with point_blocks(points) as blocks:
+        centres = fit_many_centres(blocks, k, max_steps)
+    if centres is None:
+        return empty_frame(spark, "point_id bigint, cluster int, centre_x double, centre_y double, distance double")
+    columns = "point_id", "cluster", "centre[0] AS centre_x", "centre[1] AS centre_y", "distance"
+    return centres.label(points, position()).selectExpr(*columns)
+
+
 def kmeans_per_set(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
     """Cluster every set on its own, starting from its first six distinct positions."""
     return kmeans_by_set(finite_points(spark, data_dir), k)

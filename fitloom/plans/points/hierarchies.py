@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.clustering import hierarchy, microclusters
+from fitloom.operators.clustering.bounded_linkage import BOUNDED_LINKAGES, agglomerate_within_bounds
+from fitloom.operators.clustering.extremes import extreme_distances
 from fitloom.operators.clustering.microclusters import CELLS
 from fitloom.operators.clustering.single_linkage import single_linkage
 from fitloom.plans.points.inputs import CLUSTERS, finite_points, has_position, position
@@ -18,6 +20,7 @@ __all__ = [
     "ward_per_set",
     "single_linkage_clusters",
     "ward_clusters",
+    "ward_cluster_gaps",
     "agglomerative_large",
 ]
 
@@ -59,11 +62,20 @@ def ward_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, cells:
     return labelled.selectExpr("point_id", "ward_cluster AS cluster")
 
 
+def ward_cluster_gaps(spark: SparkSession, data_dir: str, k: int = CLUSTERS, cells: int = CELLS) -> DataFrame:
+    """Show how well the Ward clusters of all points are separated: each two's closest and farthest pair, exactly."""
+    labelled = microclusters.agglomerate(finite_points(spark, data_dir), "point_id", position(), k, ["ward"], cells)
+    gaps = extreme_distances(labelled.selectExpr("'ward' AS linkage", "ward_cluster AS label", "x", "y"), ["linkage"])
+    return gaps.selectExpr("label_a AS cluster_a", "label_b AS cluster_b", "min_distance", "max_distance")
+
+
 def agglomerative_large(spark: SparkSession, data_dir: str, k: int = CLUSTERS, cells: int = CELLS) -> DataFrame:
     """Cut all points together into six clusters under complete, average and merged-error linkage.
 
-    The result is approximate once there are more distinct positions than summary ``cells``.
+    The result is approximate once there are more distinct positions than summary ``cells``, and says by how
+    much. No merge cost more than the linkage's ``height``, nor more than its ``slack`` above the cheapest one.
     """
-    linkages = ["complete", "average", "merged_sse"]
-    labelled = microclusters.agglomerate(finite_points(spark, data_dir), "point_id", position(), k, linkages, cells)
-    return labelled.select("point_id", *(f"{linkage}_cluster" for linkage in linkages))
+    points = finite_points(spark, data_dir)
+    labelled = agglomerate_within_bounds(points, "point_id", position(), k, BOUNDED_LINKAGES, cells)
+    columns = (f"{linkage}_{name}" for name in ("cluster", "height", "slack") for linkage in BOUNDED_LINKAGES)
+    return labelled.select("point_id", *columns)
