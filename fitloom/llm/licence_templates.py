@@ -15,6 +15,7 @@ class Template(NamedTuple):
 
 # From the least to the most restrictive.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "no_derivatives", "non_commercial", "proprietary")
+RESERVATION = "LicenseRef-All-Rights-Reserved"
 
 # Each licence's category, and the names by which one-line notices call it.
 _NAMES = {
@@ -25,8 +26,6 @@ _NAMES = {
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache 2.0 License"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License, Version 2.0"),
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
@@ -34,28 +33,18 @@ _NAMES = {
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
     "GFDL-1.3": ("copyleft", "the GNU Free Documentation License, Version 1.3"),
-    "CC-BY-ND-4.0": (
-        "no_derivatives",
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "non_commercial",
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "non_commercial",
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "non_commercial",
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "LicenseRef-All-Rights-Reserved": ("proprietary",),
+    RESERVATION: ("proprietary",),
 }
+# The Creative Commons licences: each one's category and title, and what each version is called.
+_COMMONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-ND": ("no_derivatives", "Attribution-NoDerivatives"),
+    "BY-NC": ("non_commercial", "Attribution-NonCommercial"),
+    "BY-NC-SA": ("non_commercial", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("non_commercial", "Attribution-NonCommercial-NoDerivatives"),
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 _GRANTS = ("licensed under", "released under", "distributed under", "available under")
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
@@ -96,15 +85,35 @@ _WORDINGS = {
     "GPL-2.0": _GNU.format("General", "2"),
     "GPL-3.0": _GNU.format("General", "3"),
     "AGPL-3.0": _GNU.format("Affero General", "3"),
-    "LicenseRef-All-Rights-Reserved": "All rights reserved.",
+    RESERVATION: "All rights reserved.",
+}
+# The headings of the licences' full texts.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
 }
 
 
 def standard_templates() -> list[Template]:
-    """Every licence's one-line notices, SPDX tag and own wording."""
+    """Every licence's one-line notices, SPDX tag, own wording and heading."""
     templates = []
-    for licence, (category, *names) in _NAMES.items():
+    for licence, (category, *names) in (_NAMES | _commons_names()).items():
         texts = [f"{grant} {name}" for name in names for grant in _GRANTS] + [f"SPDX-License-Identifier: {licence}"]
-        texts += [_WORDINGS[licence]] if licence in _WORDINGS else []
+        texts += [known[licence] for known in (_WORDINGS, _TITLES) if licence in known]
         templates += [Template(licence, category, text) for text in texts]
     return templates
+
+
+def _commons_names() -> dict[str, tuple[str, ...]]:
+    names = {}
+    for code, (category, title) in _COMMONS.items():
+        for version, scope in _COMMONS_VERSIONS.items():
+            spelt = title if version == "4.0" else title.replace("NoDerivatives", "NoDerivs")
+            long_name = f"a Creative Commons {spelt} {version} {scope} License"
+            names[f"CC-{code}-{version}"] = category, f"CC {code} {version}", long_name
+    return names

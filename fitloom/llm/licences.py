@@ -14,12 +14,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.batches import map_texts
 from fitloom.llm.corpus import doc_id, whole_text
-from fitloom.llm.licence_templates import CATEGORIES, Template, standard_templates
+from fitloom.llm.licence_templates import CATEGORIES, RESERVATION, Template, standard_templates
 from fitloom.llm.words import LOWER_CASE, NOT_ALPHANUMERIC, Words, offsets_of, ranges, true_runs, window_hashes
 
 MAX_TEMPLATE_CHARACTERS = 16 << 20
@@ -36,6 +36,7 @@ _Passage = tuple[int, int, float, int]
 def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.85) -> DataFrame:
     """Per row: all ``matches`` in text order, and the ``licence``, ``category`` and ``dice`` of the most restrictive.
 
+    A bare reservation of rights, with which many free licences begin, counts only where no licence is granted.
     Case, punctuation, line breaks and the spelling of "licence" are ignored. Where matches overlap,
     the higher score wins, then the longer template, then the earlier one. Spans are in code points.
     A text without a match, such as a null or empty one, has no ``matches`` and null in the other
@@ -47,11 +48,12 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
         lambda chunk: (chunk["doc_id"], index.value.matches(chunk["text"])),
         f"doc_id bigint, matches array<{_MATCH}>",
     )
-    ranked = F.transform(
-        "matches",
-        lambda m: F.struct(F.array_position(F.lit(list(CATEGORIES)), m.category), m.dice, m.alias("match")),
-    )
-    strictest = F.array_max(ranked)["match"]
+
+    def ranked(match: Column) -> Column:
+        strictness = F.array_position(F.lit(list(CATEGORIES)), match.category)
+        return F.struct(match.licence != RESERVATION, strictness, match.dice, match.alias("match"))
+
+    strictest = F.array_max(F.transform("matches", ranked))["match"]
     return scanned.select("doc_id", *(strictest[c].alias(c) for c in ("licence", "category", "dice")), "matches")
 
 

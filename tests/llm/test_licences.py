@@ -57,7 +57,28 @@ def test_reworded_and_combined_notices(spark):
     assert full.licence == "MIT" and 0.95 < full.dice < 1 and full.matches[0][3:] == (2, len(texts[0]) - 1)
     passages = [texts[1][match.start : match.end] for match in both.matches]
     assert passages == ["Released under the MIT Licence", "All rights reserved"]
-    assert both.category == "proprietary" and neither[1:] == (None, None, None, [])
+    assert both.category == "permissive" and neither[1:] == (None, None, None, [])
+
+
+def test_usual_headers_get_their_licence(spark):
+    bsd = max((own.text for own in standard_templates() if own.licence == "BSD-3-Clause"), key=len)
+    # The copyright holder is made up.
+    headers = {
+        "BSD-3-Clause": f"Copyright (c) 2020, Example Works\nAll rights reserved.\n\n{bsd}",
+        "CC-BY-NC-3.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 3.0 Unported License",
+        "GPL-3.0": "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Everyone is permitted to copy",
+        "Apache-2.0": "  Apache License\n Version 2.0, January 2004\n\nTERMS AND CONDITIONS FOR USE",
+        "CC-BY-ND-2.0": "Code released under the MIT License. Pictures licensed under CC BY-ND 2.0.",
+        "LicenseRef-All-Rights-Reserved": "Copyright 2020 Example Works. All rights reserved.",
+    }
+    found = scan_licences(frame(spark, documents(headers.values())))
+    assert_same_rows(found.select("doc_id", "licence"), enumerate(headers))
+
+
+def test_of_overlapping_matches_with_one_score_the_longer_and_then_the_earlier_template_wins():
+    wordings = {"short": "a b", "long": "a b c", "later": "b c d"}
+    index = TemplateIndex([Template(name, "permissive", text) for name, text in wordings.items()], 0.9)
+    assert [match[0] for match in index.matches(pa.array(["a b c d"]))[0]] == ["long"]
 
 
 def test_the_job_finds_the_notices_of_the_corpus_and_nothing_else(spark, corpus, corpus_dir):
