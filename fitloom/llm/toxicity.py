@@ -29,6 +29,7 @@ _STEM_FORMS = 4
 _PRIOR_LOG_ODDS, _PURITY = -9.0, 0.98
 # Density is taken over at least so many words.
 _SHORT_TEXT = 40
+_ENTRY_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -56,15 +57,14 @@ def fit_toxicity(
     labels: DataFrame,
     context: Context = Context(),
     max_examples: int = 100_000,
-    max_terms: int = 2_000,
-    max_innocent: int = 100_000,
+    max_list_bytes: int = 32 << 20,
 ) -> ToxicityModel:
     """Learn terms, their misspelling weights and the score's scale from ``labels (doc_id, toxic)``.
 
-    A sample of ``max_examples`` labelled ids is used. The lexicon takes the ``max_terms`` words and
-    stems with the most evidence, and the ``max_innocent`` commonest harmless words that resemble
-    them. Null labels and ids teach nothing, and an id that is labelled both ways is toxic. Without
-    examples of both classes the lexicon is empty and no text scores as toxic.
+    A sample of ``max_examples`` labelled ids is used. The lexicon lists all words and stems that are
+    likelier abusive than not, and all harmless words that resemble them. It is broadcast, so a list above
+    ``max_list_bytes`` is an error. Null labels and ids teach nothing, and an id that is labelled both ways is toxic.
+    Without examples of both classes the lexicon is empty and no text scores as toxic.
     """
     known = labels.select(doc_id(), F.col("toxic").cast("boolean")).dropna().groupBy("doc_id")
     chosen = training_sample(store(known.agg(F.max("toxic").alias("toxic"))), F.col("doc_id"), max_examples)
@@ -77,9 +77,9 @@ def fit_toxicity(
     if not toxic or not clean:
         return ToxicityModel(Lexicon.of([]), context)
     odds = _TermOdds(min(toxic / (toxic + clean), 0.9))
-    terms = _select_terms(vocabulary, odds, max_terms)
+    terms = _select_terms(vocabulary, odds, max_list_bytes)
     counts = np.array([(term.toxic, term.clean) for term in terms]).reshape(-1, 2)
-    spelling = _weigh_spellings(vocabulary, tuple(term.word for term in terms), max_innocent)
+    spelling = _weigh_spellings(vocabulary, tuple(term.word for term in terms), max_list_bytes)
 
     measure = partial(_unbiased_evidence, docs.sparkSession.sparkContext.broadcast(spelling), context, odds, counts)
     measured = map_texts(examples, measure, "doc_id bigint, toxic boolean, evidence double, n_words bigint")
@@ -121,16 +121,24 @@ def _word_uses(chunk: pa.RecordBatch) -> Columns:
     )
 
 
-def _select_terms(vocabulary: DataFrame, odds: _TermOdds, limit: int) -> list:
+def _select_terms(vocabulary: DataFrame, odds: _TermOdds, max_bytes: int) -> list:
     prefixes = vocabulary.withColumn("length", F.explode(F.lit(list(_STEM_LENGTHS)))).where("length <= length(word)")
     stem = F.concat(F.substring("word", 1, F.col("length")), F.lit(ANY_ENDING)).alias("word")
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(F.col("toxic") > 0).alias("forms")
     stems = prefixes.groupBy(stem).agg(*sums).where(F.col("forms") >= _STEM_FORMS).drop("forms")
     weighed = vocabulary.union(stems).withColumn("log_odds", odds.log_odds(F.col("toxic"), F.col("clean")))
-    return weighed.where("log_odds > 0").orderBy(F.desc("log_odds"), "word").limit(limit).collect()
+    return _word_list(weighed.where("log_odds > 0"), max_bytes).orderBy(F.desc("log_odds"), "word").collect()
 
 
-def _weigh_spellings(vocabulary: DataFrame, terms: tuple[str, ...], max_innocent: int) -> Lexicon:
+def _word_list(words: DataFrame, max_bytes: int) -> DataFrame:
+    """The table, stored, once it is known to be small enough to collect."""
+    words = store(words)
+    if (size := words.agg(F.sum(F.octet_length("word") + _ENTRY_BYTES)).first()[0] or 0) > max_bytes:
+        raise ValueError(f"a list of the lexicon has {size} bytes; raise max_list_bytes or lower max_examples")
+    return words
+
+
+def _weigh_spellings(vocabulary: DataFrame, terms: tuple[str, ...], max_bytes: int) -> Lexicon:
     """Run the vocabulary through the automaton, to see which near misses of the terms are just other words.
 
     Those that clean texts use repeatedly are listed as innocent. The rest stand for spellings never
@@ -143,7 +151,7 @@ def _weigh_spellings(vocabulary: DataFrame, terms: tuple[str, ...], max_innocent
             yield *batch.filter(edits > 0).columns, matched[edits > 0], edits[edits > 0]
 
     near = store(map_columns(vocabulary, near_misses, "word string, toxic bigint, clean bigint, term int, edits int"))
-    innocent = near.where("clean > 1").orderBy(F.desc("clean"), "word").limit(max_innocent).select("word")
+    innocent = _word_list(near.where("clean > 1").select("word"), max_bytes)
     others = near.join(F.broadcast(innocent), "word", "left_anti").groupBy("term", "edits").sum("toxic", "clean")
     weights = np.tile(SPELLING_WEIGHTS, (len(terms), 1))
     for term, edits, toxic, clean in others.collect():

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -62,13 +63,17 @@ def test_terms_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     labels = small_frame(spark, [(n, 1, int(n < len(toxic))) for n in range(len(toxic + clean))], SCHEMAS["labels"])
     model = fit_toxicity(frame(spark, documents(toxic + clean)), labels)
     assert set(model.lexicon.terms) == {"nitwit", "dunderhead"}
+    with pytest.raises(ValueError, match="raise max_list_bytes"):
+        fit_toxicity(frame(spark, documents(toxic + clean)), labels, max_list_bytes=50)
     found = scores(spark, model, [f"{prose('new', 50)} nytwit dunderhed", f"{prose(1, 30)} nitwig nitwig"])
     assert found.score[0] >= 0.7 and found.n_hits.tolist() == [2, 0]
 
 
 def test_held_out_accuracy(spark, data_root):
     found = fetched(jobs.toxicity_scores(spark, str(data_root / "sf0.1")))
-    held = found.merge(read_pandas(data_root / "sf0.1", "labels")).query("held_out and quality == 1")
+    held = found.merge(read_pandas(data_root / "sf0.1", "labels")).query("held_out")
+    assert held.query("toxic == 1").predicted.mean() > 0.9 and held.query("toxic == 0").predicted.mean() < 0.005
+    held = held.query("quality == 1")
     assert np.array_equal(found.predicted, found.score >= 0.7)
     assert held.query("toxic == 1").predicted.mean() > 0.97 and held.query("toxic == 0").predicted.mean() < 0.005
 
