@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+CUT_TOKENS = 16
+
 
 def chain_steps(lengths: np.ndarray) -> list[np.ndarray]:
     """For each position from the second on, the tokens at that position in all chains that are long enough."""
@@ -17,6 +19,22 @@ def chain_steps(lengths: np.ndarray) -> list[np.ndarray]:
     return [starts[:count] + position for position, count in enumerate(longer.tolist(), 1)]
 
 
+def decode(emissions: np.ndarray, transitions: np.ndarray, opens_chain: np.ndarray) -> np.ndarray:
+    """The labels of :func:`viterbi`, in few steps however long a chain is.
+
+    A token whose own score for label 0 beats all that its neighbours could offer the others has that label
+    in the best labelling. What follows it is then a chain of its own. Such a cut is tried every few tokens.
+    """
+    most_gained = (transitions - transitions[:, :1]).max(axis=0, initial=0)
+    most_gained += (transitions - transitions[:1]).max(axis=1, initial=0)
+    cuts = np.arange(CUT_TOKENS, len(emissions), CUT_TOKENS)
+    certain = (emissions[cuts - 1, :1] > (emissions[cuts - 1] + most_gained)[:, 1:]).all(axis=1)
+    cuts, emissions, opens_chain = cuts[certain & ~opens_chain[cuts]], emissions.copy(), opens_chain.copy()
+    emissions[cuts] += transitions[0]
+    emissions[cuts - 1, 1:], opens_chain[cuts] = -np.inf, True
+    return viterbi(emissions, transitions, chain_steps(np.diff(np.flatnonzero(opens_chain), append=len(emissions))))
+
+
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
     """Each token's label in the best labelling of its chain. Ties go to the lower label."""
     best = emissions.copy()

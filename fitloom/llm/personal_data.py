@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +19,11 @@ from fitloom.llm.batches import Columns, map_texts
 from fitloom.llm.corpus import doc_id, store, training_sample, whole_text
 from fitloom.llm.identifier_patterns import EXAMPLES, VALIDATED, pattern_spans
 from fitloom.llm.shape_tagger import ShapeTagger, Span
-from fitloom.llm.words import replace_spans, true_runs
+from fitloom.llm.words import WHITE_SPACE, replace_spans, true_runs
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
+_LABELLED = f"text string, spans {SPANS}"
 _CONTEXT_WORDS = 3
 _SUSPECT = "[0-9@]"
 
@@ -37,7 +40,7 @@ def label_by_patterns(docs: DataFrame, max_docs: int = 5_000) -> DataFrame:
         return texts, [pattern_spans(text, EXAMPLES) for text in texts]
 
     sample = training_sample(docs.select(doc_id(), whole_text()), F.col("doc_id"), max_docs)
-    return store(map_texts(sample, excerpts, f"text string, spans {SPANS}"))
+    return store(map_texts(sample, excerpts, _LABELLED))
 
 
 def train_tagger(
@@ -45,13 +48,18 @@ def train_tagger(
 ) -> ShapeTagger:
     """Fit the field to a table of ``text`` and its ``spans`` (kind, start, end in code points), of any kinds.
 
-    It learns from a sample of ``max_rows`` rows with at most ``max_characters`` each. Null ``spans``
-    mean none. Without any span it learns nothing and tags nothing.
+    It learns from a sample of ``max_rows`` rows. A text above ``max_characters`` counts as several rows of
+    about that length, cut between words and outside spans. Null ``spans`` mean none. Without any span
+    it learns nothing and tags nothing.
     """
-    short = labelled.select(whole_text(), F.col("spans").cast(SPANS)).where(F.length("text") <= max_characters)
-    rows = sorted(training_sample(short, F.col("text"), max_rows).collect(), key=lambda row: row.text)
-    spans = [[tuple(span) for span in row.spans or [] if span and None not in span] for row in rows]
-    return ShapeTagger.fit([row.text for row in rows], spans, penalty, epochs)
+
+    def windows(chunk: pa.RecordBatch) -> Columns:
+        rows = zip(chunk["text"].to_pylist(), chunk["spans"].to_pylist())
+        return list(zip(*(window for text, spans in rows for window in _windows(text, spans or [], max_characters))))
+
+    cut = store(map_texts(labelled.select(whole_text(), F.col("spans").cast(SPANS)), windows, _LABELLED))
+    rows = sorted(training_sample(cut, F.col("text"), max_rows).collect(), key=lambda row: row.text)
+    return ShapeTagger.fit([row.text for row in rows], [row.spans for row in rows], penalty, epochs)
 
 
 def find_personal_data(docs: DataFrame, tagger: ShapeTagger) -> DataFrame:
@@ -67,6 +75,20 @@ def find_personal_data(docs: DataFrame, tagger: ShapeTagger) -> DataFrame:
     return map_texts(docs.select(doc_id(), whole_text()), find, schema)
 
 
+def _windows(text: str, marked: list[dict | None], size: int) -> Iterator[tuple[str, list[Span]]]:
+    spans = [tuple(span.values()) for span in marked if span and None not in span.values()]
+    free = np.isin(np.frombuffer(text.encode("utf-32-le"), "<u4"), list(WHITE_SPACE))
+    for _, start, end in spans:
+        free[start:end] = False
+    gaps = np.flatnonzero(free)
+    cuts = [0, *gaps[np.diff(gaps // size, prepend=0) > 0].tolist()]
+    by_window: list[list[Span]] = [[] for _ in cuts]
+    for kind, start, end in spans:
+        number = bisect(cuts, start, lo=1) - 1
+        by_window[number].append((kind, start - cuts[number], end - cuts[number]))
+    return zip((text[start:end] for start, end in pairwise([*cuts, len(text)])), by_window)
+
+
 def _excerpts(text: str) -> Iterator[str]:
     if re.search(_SUSPECT, text):
         words = text.split()

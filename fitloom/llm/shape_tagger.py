@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from fitloom.llm.crf import chain_steps, marginals, viterbi
+from fitloom.llm.crf import chain_steps, decode, marginals
 from fitloom.llm.words import ALL_BYTES, WHITE_SPACE, Words
 
 Span = tuple[str, int, int]
@@ -46,12 +46,12 @@ class ShapeTagger:
         tagger = cls(kinds, features, np.zeros((len(_NEIGHBOURS), len(names) + 2, labels)), np.zeros((labels, labels)))
 
         ids, truth = tagger._feature_ids(lines), np.eye(labels)[_labels(lines.words, spans, kinds)]
-        following = np.flatnonzero(~lines.opens_line)
+        following, steps = np.flatnonzero(~lines.opens_line), chain_steps(lines.lengths)
         true_transitions = truth[following - 1].T @ truth[following]
         parameters = tagger.weights, tagger.transitions
         squares = [np.full_like(parameter, 1e-8) for parameter in parameters]
         for _ in range(epochs if kinds else 0):
-            likely, likely_transitions = marginals(tagger._emissions(lines, ids), tagger.transitions, lines.steps)
+            likely, likely_transitions = marginals(tagger._emissions(lines, ids), tagger.transitions, steps)
             gradients = tagger._weight_gradient(lines, ids, likely - truth), likely_transitions - true_transitions
             for parameter, gradient, square in zip(parameters, gradients, squares):
                 # Clipping keeps the huge first gradients from slowing all later steps.
@@ -64,7 +64,7 @@ class ShapeTagger:
         """The spans of the best labelling, in code points, each with the index of its text."""
         lines = _Lines(texts)
         emissions = self._emissions(lines, self._feature_ids(lines), np.float32)
-        labels = viterbi(emissions, self.transitions.astype(np.float32), lines.steps)
+        labels = decode(emissions, self.transitions.astype(np.float32), lines.opens_line)
         kinds = (labels + 1) // 2
         continues = (labels > 0) & (labels % 2 == 0) & (kinds == np.roll(kinds, 1)) & ~lines.opens_line
         firsts, lasts = (np.flatnonzero((labels > 0) & ~joined) for joined in (continues, np.roll(continues, -1)))
@@ -105,7 +105,7 @@ class _Lines:
         opens[np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n")))] = True
         opens[words.offsets] = True
         self.opens_line = opens[:-1]
-        self.steps = chain_steps(np.diff(np.flatnonzero(opens)))
+        self.lengths = np.diff(np.flatnonzero(opens))
         before = np.where(opens[:-1], len(self.shapes), np.roll(words.codes, 1))
         after = np.where(opens[1:], len(self.shapes), np.roll(words.codes, -1))
         self.neighbours = before, words.codes, after

@@ -6,6 +6,7 @@ import time
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,6 +55,14 @@ def test_inference_equals_enumeration():
     assert all(map(np.allclose, crf.marginals(emissions, transitions, steps), (likely, moves)))
 
 
+def test_cutting_chains_at_certain_tokens_changes_no_label(monkeypatch):
+    monkeypatch.setattr(crf, "CUT_TOKENS", 2)
+    chance, lengths = np.random.default_rng(0), np.array([2000, 1, 1, 998])
+    emissions, transitions = chance.normal([2, 0, 0], 2, (3000, 3)), chance.normal(size=(3, 3))
+    found = crf.decode(emissions, transitions, np.isin(np.arange(3000), lengths.cumsum() - lengths))
+    assert np.array_equal(found, crf.viterbi(emissions, transitions, crf.chain_steps(lengths)))
+
+
 def made_up_example(seed):
     chance = random.Random(seed)
     kind, value = chance.choice(
@@ -79,6 +88,17 @@ def test_the_tagger_learns_new_kinds_from_a_small_table(spark):
     assert masked.text == "Ask 😀 for <NAME>, at <EMAIL>."
 
 
+def test_long_labelled_rows_teach_too_and_a_long_line_is_tagged_quickly(spark):
+    text, spans = "", []
+    for line, own in map(made_up_example, range(300)):
+        spans += [(kind, len(text) + start, len(text) + end) for kind, start, end in own]
+        text += f"{line}\n"
+    tagger = train_tagger(small_frame(spark, [(text, spans)], f"text string, spans {SPANS}"))
+    assert len({span for _, span in tagger.tag(pa.array([text]))} ^ set(spans)) <= 2
+    line, began = prose("line", 150_000, line_words=150_000), time.thread_time()
+    assert not list(tagger.tag(pa.array([line]))) and time.thread_time() - began < 1
+
+
 def test_a_tagger_without_examples_leaves_the_patterns(spark):
     tagger = train_tagger(small_frame(spark, [], f"text string, spans {SPANS}"))
     found = find_personal_data(frame(spark, documents(["at 192.0.2.1 now", None])), tagger)
