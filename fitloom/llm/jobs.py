@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom import storage
 from fitloom.llm.collocations import CollocationRules, mine_collocations
 from fitloom.llm.corpus import held_out, read_corpus_table, words_of
 from fitloom.llm.decontamination import LeakLimits, find_leaks
@@ -84,18 +87,39 @@ def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 2,
     return near_duplicate_classes(read_corpus_table(spark, data_dir), Similarity(shingle_words, threshold))
 
 
-def standard_recipe(corpus_share: float = 0.8, max_epochs: float = 2.0, seed: int = 0) -> Recipe:
-    """Domains and languages by the weights above, and sources equally within them."""
-    domain = F.coalesce(*(F.when(F.col("source").isin(own), name) for name, own in DOMAINS.items()), F.lit("web"))
-    levels = Level(domain, DOMAIN_WEIGHTS), Level("lang", LANGUAGE_WEIGHTS, default=0.05), Level("source")
+def standard_recipe(
+    corpus_share: float = 0.8,
+    max_epochs: float = 2.0,
+    seed: int = 0,
+    domains: Mapping[str, list[str]] = DOMAINS,
+    domain_weights: Mapping[str, float] = DOMAIN_WEIGHTS,
+    language_weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
+) -> Recipe:
+    """Domains and languages by their weights, and sources equally within them. ``domains`` lists their sources."""
+    domain = F.coalesce(*(F.when(F.col("source").isin(own), name) for name, own in domains.items()), F.lit("web"))
+    levels = Level(domain, domain_weights), Level("lang", language_weights, default=0.05), Level("source")
     return Recipe(levels, corpus_share=corpus_share, max_epochs=max_epochs, seed=seed)
 
 
+def recipe_from_file(spark: SparkSession, path: str, **defaults: float) -> Recipe:
+    """:func:`standard_recipe` with the arguments in a JSON object at ``path``, if one is named."""
+    return standard_recipe(**defaults | (json.loads(storage.read_bytes(spark, path)) if path else {}))
+
+
 def source_mixture(
-    spark: SparkSession, data_dir: str, corpus_share: float = 0.8, max_epochs: float = 2.0, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    corpus_share: float = 0.8,
+    max_epochs: float = 2.0,
+    seed: int = 0,
+    recipe_file: str = "",
 ) -> DataFrame:
-    """Select documents, some twice, to meet target weights by domain, language and source: one row per use."""
-    mixed = mix_sources(read_corpus_table(spark, data_dir), standard_recipe(corpus_share, max_epochs, seed))
+    """Select documents, some twice, to meet target weights by domain, language and source: one row per use.
+
+    A JSON ``recipe_file`` may give other ``domains``, ``domain_weights`` and ``language_weights``.
+    """
+    recipe = recipe_from_file(spark, recipe_file, corpus_share=corpus_share, max_epochs=max_epochs, seed=seed)
+    mixed = mix_sources(read_corpus_table(spark, data_dir), recipe)
     levels = [F.col("path")[depth].alias(name) for depth, name in enumerate(["domain", "lang", "source"])]
     return mixed.select("document.doc_id", *levels, "epoch", "n_tokens", "draw")
 
