@@ -2,6 +2,7 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but
 the last return the columns of ``docs``, extra ones included, and all give an empty table for an empty one.
+Texts are taken whole, so a task needs memory for some fifty times its longest text.
 
 From the command line: ``python corpus_pipeline.py run --input DATA_DIR --output OUTPUT_DIR``.
 """
@@ -9,7 +10,7 @@ From the command line: ``python corpus_pipeline.py run --input DATA_DIR --output
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom import cli
 from fitloom.llm.corpus import read_corpus_table, store_as
 from fitloom.llm.decontamination import decontaminate
-from fitloom.llm.jobs import export_tokens, standard_recipe
+from fitloom.llm.jobs import export_tokens, recipe_from_file, standard_recipe, tokenizer_path
 from fitloom.llm.minhash import Similarity
-from fitloom.llm.mixing import mix_sources
+from fitloom.llm.mixing import Recipe, mix_sources
 from fitloom.llm.near_duplicates import drop_near_duplicates
 from fitloom.llm.quality import drop_low_quality
 from fitloom.operators.bounded import small_frame
@@ -35,9 +36,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return drop_low_quality(docs)
 
 
-def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the lowest id of each group of near-duplicates, and one of repeated rows. Rows without an id stay."""
-    return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
+    return drop_near_duplicates(docs, similarity)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,14 +46,16 @@ def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Select documents by the standard recipe. One that is used in two epochs comes twice; wordless ones go."""
-    return mix_sources(docs, standard_recipe()).select("document.*")
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str, recipe: Recipe | None = None) -> DataFrame:
+    """Select documents by a recipe, or the standard one. One used in two epochs comes twice; wordless ones go."""
+    return mix_sources(docs, recipe or standard_recipe()).select("document.*")
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None, tokenizer_dir: str = ""
+) -> DataFrame:
     """Write every row's token ids, and read back its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
-    return export_tokens(docs, output_dir)
+    return export_tokens(docs, output_dir, tokenizer_dir)
 
 
 STAGES = [
@@ -62,35 +65,51 @@ STAGES = [
     ("mixing", mix),
     ("token_output", write_tokens),
 ]
-# The input tables that a stage reads besides its documents.
-_OTHER_TABLES = {"decontamination": ["benchmark"]}
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    corpus_share: float = 0.8,
+    recipe_file: str = "",
+    tokenizer_dir: str = "",
+) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage.
 
+    Near-duplicates share ``threshold`` of their shingles of ``shingle_words``. The mixture has ``corpus_share``
+    of the tokens, and follows the standard recipe except where the JSON ``recipe_file`` says otherwise.
+
     Below ``output_dir``, by default a new folder in ``spark.checkpoint.dir``, each stage's table has the
     stage's name, the token files are in ``tokens``, and ``stage_sizes`` says how many rows each stage
-    took and gave. A rerun skips the stages that have finished on the same files. So a stopped run goes
-    on where it was, and a new benchmark repeats neither the quality rules nor the deduplication.
+    took and gave. A rerun skips a stage if its input files, its settings and what it wrote are unchanged. So a
+    stopped run goes on where it was, and a new benchmark, recipe or tokenizer repeats only the stages from there on.
     """
     output, source = OutputFolder(spark, output_dir), f"{sf_dir}/documents.parquet"
+    settings = {
+        "near_dedup": {"similarity": Similarity(shingle_words, threshold)},
+        "mixing": {"recipe": recipe_from_file(spark, recipe_file, corpus_share=corpus_share)},
+        "token_output": {"output_dir": output.root, "tokenizer_dir": tokenizer_dir},
+    }
+    also_reads = {"decontamination": [f"{sf_dir}/benchmark.parquet"], "token_output": [tokenizer_path(tokenizer_dir)]}
+    also_writes = {"token_output": ["tokens"]}
+
     docs, sizes = spark.read.parquet(source), []
-    *filters, (last, export) = STAGES
-    for step, (name, stage) in enumerate([*filters, (last, partial(export, output_dir=output.root))], 1):
-        paths = source, *(f"{sf_dir}/{table}.parquet" for table in _OTHER_TABLES.get(name, []))
-        result = _stage_table(output, name, paths, partial(stage, spark, docs, sf_dir))
+    for step, (name, stage) in enumerate(STAGES, 1):
+        own, files = settings.get(name, {}), [file_fingerprint(spark, at) for at in [source, *also_reads.get(name, [])]]
+        write = partial(_write_stage, partial(stage, spark, docs, sf_dir, **own), output, name)
+        run_stage(output, name, (files, own), write, writes=[name, *also_writes.get(name, [])])
+        result = output.read_table(name)
         sizes.append((step, name, docs.count(), result.count()))
         docs, source = result, output.path(name)
     output.write_table("stage_sizes", small_frame(spark, sizes, "step int, stage string, n_in bigint, n_out bigint"))
     return docs
 
 
-def _stage_table(output: OutputFolder, name: str, paths: Sequence[str], compute: Callable[[], DataFrame]) -> DataFrame:
-    """The named table, computed anew unless it is there and the files at ``paths`` are as they were."""
-    inputs = [file_fingerprint(output.spark, path) for path in paths]
-    run_stage(output, name, inputs, lambda: store_as(compute(), output, name), force=not output.has(name))
-    return output.read_table(name)
+def _write_stage(compute: Callable[[], DataFrame], output: OutputFolder, name: str) -> None:
+    store_as(compute(), output, name)
 
 
 if __name__ == "__main__":

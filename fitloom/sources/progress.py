@@ -5,32 +5,39 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from fitloom import storage
 from fitloom.sources.outputs import OutputFolder
+from fitloom.sources.tables import file_fingerprint
 
 log = logging.getLogger(__name__)
 
 
 def run_stage(
-    output: OutputFolder, name: str, inputs: object, action: Callable[[], object], force: bool = False
+    output: OutputFolder, name: str, inputs: object, action: Callable[[], object], writes: Sequence[str] = ()
 ) -> None:
-    """Run a stage. Without ``force``, skip it if its last run in this folder finished and had the same ``inputs``.
+    """Run a stage, unless its last run in this folder finished, had the same ``inputs``, and its files are intact.
 
     ``inputs`` describes everything that the stage depends on, directly or through earlier stages.
+    ``writes`` names the outputs whose files must still be as the stage left them.
     """
-    marker, digest = f"{output.path('finished_stages')}/{name}", hashlib.sha256(repr(inputs).encode()).digest()
-    if not force and storage.exists(output.spark, marker) and storage.read_bytes(output.spark, marker) == digest:
+    spark, marker = output.spark, f"{output.path('finished_stages')}/{name}"
+
+    def digest() -> bytes:
+        files = [storage.exists(spark, path) and file_fingerprint(spark, path) for path in map(output.path, writes)]
+        return hashlib.sha256("".join(map(repr, [inputs, *files])).encode()).digest()
+
+    if storage.exists(spark, marker) and storage.read_bytes(spark, marker) == digest():
         log.info("stage %s is up to date", name)
         return
     log.info("running stage %s", name)
-    storage.write_bytes(output.spark, marker, b"")
+    storage.write_bytes(spark, marker, b"")
     action()
-    storage.write_bytes(output.spark, marker, digest)
+    storage.write_bytes(spark, marker, digest())
 
 
 class SavedStep(NamedTuple):
