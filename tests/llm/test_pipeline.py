@@ -1,5 +1,7 @@
 """The stages one after the other, and every job on empty tables."""
 
+import json
+
 import corpus_pipeline
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from fitloom import cli, llm
 from fitloom.llm.corpus import SCHEMAS, read_corpus_table
 from fitloom.llm.decontamination import OMISSION
+from fitloom.llm.jobs import TOKENIZER_NAME
 from fitloom.operators.bounded import small_frame
 from tests.llm import plain
 from tests.llm.samples import core_rows, documents, prose, write_corpus
@@ -39,19 +42,24 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, corpus, corpus_dir,
 def test_a_rerun_repeats_only_unfinished_stages_and_those_with_new_input(spark, tmp_path, monkeypatch):
     data_dir = write_corpus(spark, tmp_path, documents=documents([prose(number, 20) for number in range(5)]))
     names, calls, failures = list(dict(corpus_pipeline.STAGES)), [], {"mixing": OSError("lost the cluster")}
+    token_file, recipe, settings = tmp_path / "out" / "tokens" / "shard", tmp_path / "recipe.json", {}
 
     def recorded(name):
-        def stage(spark, docs, sf_dir, output_dir=None):
+        def stage(spark, docs, sf_dir, **settings):
             calls.append(name)
             if name in failures:
                 raise failures.pop(name)
+            if name == "token_output":
+                token_file.parent.mkdir(exist_ok=True)
+                token_file.write_text("ids")
             return docs
 
         return name, stage
 
-    def stages_run():
+    def stages_run(**changes):
         calls.clear()
-        assert corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")).count() == 5
+        settings.update(changes)
+        assert corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"), **settings).count() == 5
         return calls
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(recorded, names)))
@@ -64,10 +72,21 @@ def test_a_rerun_repeats_only_unfinished_stages_and_those_with_new_input(spark,
     write_corpus(spark, tmp_path, documents=documents([prose(number, 30) for number in range(5)]))
     assert stages_run() == names
 
+    assert stages_run(threshold=0.9) == names[1:]
+    for source in "ab":
+        recipe.write_text(json.dumps({"domains": {"curated": [source]}}))
+        assert stages_run(recipe_file=str(recipe)) == ["mixing", "token_output"]
+    for definition in ("one tokenizer", "another tokenizer"):
+        (tmp_path / TOKENIZER_NAME).write_text(definition)
+        assert stages_run(tokenizer_dir=str(tmp_path)) == ["token_output"]
+    token_file.unlink()
+    assert stages_run() == ["token_output"]
+
 
 def test_the_pipeline_is_a_command():
-    options = cli.parser([corpus_pipeline]).parse_args(["run", "--input", "a", "--output", "b"])
-    assert vars(options) == {"job": corpus_pipeline.run, "data_dir": "a", "output_dir": "b", "master": None}
+    options = cli.parser([corpus_pipeline]).parse_args(["run", "--input", "a", "--output", "b", "--corpus-share", "1"])
+    assert (options.job, options.data_dir, options.output_dir, options.master) == (corpus_pipeline.run, "a", "b", None)
+    assert (options.corpus_share, options.shingle_words, options.threshold) == (1, 5, 0.8)
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus_dir):
