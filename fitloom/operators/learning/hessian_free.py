@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 import numpy as np
 
 from fitloom.operators.learning.rows import RowBlock
-from fitloom.operators.learning.solvers import TOLERANCE, Loss, first_cost, raised_cost
+from fitloom.operators.learning.solvers import TOLERANCE, Loss, first_cost, is_high_enough, raised_cost
 
 log = logging.getLogger(__name__)
 
@@ -111,8 +111,10 @@ def _iteration(fit: _Fit, scales: np.ndarray, top_rank: int) -> Dialogue:
     settled = steps < _MOST_STEPS and promise <= 2 * TOLERANCE * (loss + fit.weights @ fit.weights / 2)
     length = 1.0 if settled else (yield from _line_search(fit, moves, shift, promise))
     fit.weights, fit.intercept = fit.weights + length * moves, fit.intercept + length * shift
-    fit.calm = fit.calm + 1 if settled and fit.problem.cost == fit.cost else 0
-    fit.problem = fit.problem._replace(cost=raised_cost(fit.cost, fit.problem.cost, length))
+    arrived = is_high_enough(fit.cost, fit.problem.cost, loss / fit.problem.cost)
+    fit.calm = fit.calm + 1 if settled and arrived else 0
+    if not arrived:
+        fit.problem = fit.problem._replace(cost=raised_cost(fit.cost, fit.problem.cost, length))
     if steps > _QUICK_STEPS:
         fit.rank = min(2 * fit.rank, top_rank)
 

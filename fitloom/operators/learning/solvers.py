@@ -50,7 +50,7 @@ def newton(
             if calm[no] or reached[no] * loss + penalty < objectives[no]:
                 if eased and first:
                     reached[no] = first_cost(costs[no], _total_variance(hessian))
-                else:
+                elif not is_high_enough(costs[no], reached[no], loss):
                     reached[no] = raised_cost(costs[no], reached[no], lengths[no])
                 weights[no], objectives[no], lengths[no] = trials[no], reached[no] * loss + penalty, 1
                 directions[no], gain = _newton_step(trials[no], reached[no] * gradient, reached[no] * hessian, lasso)
@@ -58,7 +58,8 @@ def newton(
             else:
                 lengths[no] /= 2
                 calm[no] = lengths[no] < _SHORTEST_STEP
-            if calm[no] > eased and reached[no] == costs[no]:
+            if calm[no] > eased and is_high_enough(costs[no], reached[no], loss):
+                weights[no] += lengths[no] * directions[no]
                 active.remove(no)
         if not first or not active:
             yield weights.T.copy()
@@ -80,6 +81,11 @@ def raised_cost(cost: float, reached: float, length: float) -> float:
     return min(cost, _COST_GROWTH * reached) if length >= 0.5 else reached
 
 
+def is_high_enough(cost: float, reached: float, loss: float) -> bool:
+    """Whether an eased fit has its cost, or leaves so little ``loss`` that a higher one would only chase rounding."""
+    return reached == cost or loss <= TOLERANCE**2
+
+
 def _total_variance(hessian: np.ndarray) -> float:
     """That of the features, from a Hessian in which all rows weigh the same."""
     means = hessian[:-1, -1] / hessian[-1, -1]

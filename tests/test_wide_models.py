@@ -62,6 +62,15 @@ def test_hessian_free_newton_finds_the_exact_support_vector_model(spark, caplog,
     assert np.abs(found.T - exact).max() < 0.001 and caplog.records[0].args[-1] < 130
 
 
+@pytest.mark.parametrize("solver", ["newton", "newton_cg"])
+def test_separable_rows_of_a_huge_spread_get_the_hard_margin(spark, solver):
+    features, labels = unscaled(30, 40)
+    with design_of(spark, 1e6 * features, labels, 20) as design:
+        found = fetched(fit_linear(design, [LinearSetting(100, None)], solver, squared_hinge_loss).margins(design))
+    exact = brute_force.support_vector_scores(features[:20], labels[:20], features, 1e6)
+    assert np.abs(np.concatenate(found.margins) - exact).max() < 0.001
+
+
 def test_a_fit_that_must_converge_fails_if_it_does_not(spark, monkeypatch):
     monkeypatch.setattr(linear, "MOST_ITERATIONS", 3)
     with design_of(spark, *unscaled(60, 20), 60) as design:
