@@ -1,12 +1,13 @@
 """Language identification: held-out accuracy, several centroids, and rejection."""
 
+import unicodedata
 import zlib
 
 import numpy as np
 import pyarrow as pa
 
 from fitloom.llm import jobs
-from fitloom.llm.language import fit_languages, gram_counts, identify_languages
+from fitloom.llm.language import SLOT_BITS, fit_languages, gram_counts, identify_languages
 from tests.llm.samples import documents, frame, prose, write_corpus
 from tests.support import assert_same_rows, fetched, read_pandas
 
@@ -29,6 +30,35 @@ def test_counts_ignore_case_punctuation_and_neighbouring_texts():
     assert counts.sum(axis=1).tolist() == [6 + 5 + 4 + 3, 1, 18, 1] and letters.tolist() == [3, 0, 3, 0]
 
 
+def plain_counts(text):
+    letters = "".join(own.lower()[0] if unicodedata.category(own)[0] in "LM" else " " for own in text)
+    symbols, counts = [ord(own) + 1 for own in "\0".join(["", *letters.split(), ""])], np.zeros(1 << SLOT_BITS)
+    for start in range(len(symbols)):
+        state = 0
+        for symbol in symbols[start : start + 4]:
+            state = (state ^ state >> 15 ^ symbol) * 0x9E3779B1 % 2**32
+            counts[state >> 32 - SLOT_BITS] += 1
+    return counts
+
+
+def unit(vectors):
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
+def test_predictions_equal_plain_tf_idf_cosines_and_ties_go_to_the_first_name(spark):
+    scripts = {"a twin": LATIN, "b twin": LATIN, "greek": GREEK, "other": OTHER_LATIN}
+    examples = {lang: written_in(letters, range(8)) for lang, letters in scripts.items()}
+    rows = [row for lang, texts in examples.items() for row in documents(texts, lang=lang)]
+    texts = [f"{own[0]} É, {prose(0, 9)}" for own in (written_in(letters, [99], 5) for letters in scripts.values())]
+    found = fetched(identify_languages(frame(spark, documents(texts)), fit_languages(frame(spark, rows), centroids=1)))
+
+    counts = np.array([list(map(plain_counts, own)) for own in examples.values()])
+    idf = 1 + np.log((1 + len(rows)) / (1 + np.count_nonzero(counts, axis=(0, 1))))
+    cosines = unit(np.sqrt(list(map(plain_counts, texts))) * idf) @ unit(unit(np.sqrt(counts) * idf).sum(axis=1)).T
+    assert found.lang_pred.tolist() == ["a twin", "a twin", "greek", "other"]
+    assert np.allclose([cosines.max(axis=1), cosines.diagonal()], found.score, atol=1e-5)
+
+
 def test_held_out_accuracy(spark, data_root):
     found = fetched(jobs.language_predictions(spark, str(data_root / "sf0.01")))
     held = found.merge(read_pandas(data_root / "sf0.01", "documents")).query("held_out")

@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from fractions import Fraction
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +39,35 @@ def test_shortages(spark, total, epochs, expected):
     assert budgets(spark, Recipe(LEVELS, total, max_epochs=epochs, tokens="n_chars")) == expected
 
 
+def plain_budgets(capacities, weights, budget, parent=()):
+    """Serve in full the children that cannot take their share, until the others can; then go down each."""
+    if parent in capacities:
+        return {parent: budget}
+    supply, full = Counter(), {}
+    for path in (path for path in capacities if path[: len(parent)] == parent):
+        supply[path[len(parent)]] += capacities[path]
+    while True:
+        rate = Fraction(budget - sum(full.values()), sum(weights[child] for child in supply.keys() - full))
+        shares = {child: rate * weights[child] for child in sorted(supply)} | full
+        if not (short := {child: supply[child] for child in supply if shares[child] > supply[child]}):
+            break
+        full |= short
+    lucky = sorted(shares, key=lambda child: -(shares[child] % 1))[: budget - sum(map(int, shares.values()))]
+    below = (plain_budgets(capacities, weights, int(shares[own]) + (own in lucky), (*parent, own)) for own in shares)
+    return {path: own for part in below for path, own in part.items()}
+
+
+@pytest.mark.parametrize("percent", [15, 70])
+def test_budgets_equal_handing_shortages_round_in_fractions(spark, percent):
+    chance = random.Random(percent)
+    weights = dict(zip("abcdeVWXYZ", chance.sample(range(1, 200), 10)))
+    tokens = {path: int(10 ** chance.uniform(1, 5)) for path in product("abcde", "VWXYZ")}
+    total, rows = sum(tokens.values()) * percent // 50, [(0, "", *path, size) for path, size in tokens.items()]
+    recipe = Recipe([Level("lang", weights), Level("source", weights)], total, max_epochs=2, tokens="n_chars")
+    found = {tuple(row.path): row.budget for row in leaf_budgets(frame(spark, rows), recipe).collect()}
+    assert found == plain_budgets({path: 2 * size for path, size in tokens.items()}, weights, total)
+
+
 def test_the_weight_of_a_path_overrides_that_of_a_value(spark):
     levels = LEVELS[0], Level("source", {("de", "small"): 1, "small": 4})
     assert budgets(spark, Recipe(levels, 200, tokens="n_chars")) == [20, 80, 25, 25, 50]

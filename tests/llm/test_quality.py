@@ -12,7 +12,7 @@ from fitloom.llm.text_statistics import text_statistics
 from fitloom.operators.bounded import small_frame
 from tests.llm import plain
 from tests.llm.samples import ODD_ROWS, core_rows, documents, frame, prose
-from tests.support import assert_same_rows, fetched
+from tests.support import assert_same_rows, fetched, read_rows
 
 
 def test_counts_of_repetitive_texts(spark):
@@ -37,6 +37,32 @@ def test_the_job_counts_exactly_and_keeps_clean_documents_without_python(spark,
     assert len(judged) > 70 and set(judged) == {(0, False), (1, True)}
 
 
+def plain_distances(vectors, floors):
+    """Squared distances under the three quarters of least determinant that sorting finds from a hundred starts."""
+    chance, size, fits = np.random.default_rng(0), -(-3 * len(vectors) // 4), []
+    draws = np.sort(chance.chisquare(len(floors), 100_000))
+    for _ in range(100):
+        subset = chance.choice(len(vectors), len(floors) + 1, replace=False)
+        for _ in range(12):
+            spread = np.cov(vectors[subset].T, bias=True) * len(floors) / draws[:75_000].mean() + np.diag(floors**2)
+            gaps = vectors - vectors[subset].mean(axis=0)
+            subset = np.argsort(squares := np.vecdot(gaps, gaps @ np.linalg.pinv(spread)))[:size]
+        fits.append((np.linalg.eigvalsh(spread).prod(), squares))
+    return min(fits, key=lambda fit: fit[0])[1]
+
+
+def test_verdicts_equal_those_of_a_search_by_sorting(spark, data_root):
+    texts = [row[1] for row in read_rows(data_root / "sf0.01", "documents") if row[2] == "en"]
+    found = fetched(quality.assess_quality(frame(spark, documents(texts)))).query("not base_failed")
+    shares = [found[name] / found.word_chars for name in ("n_symbols", "n_capitals", "n_punctuation")]
+    angles = np.arcsin(np.sqrt([*shares, found.n_dup_lines / found.n_lines]))
+    variety = np.log1p(found.n_distinct_words) / np.log1p(found.n_words)
+    vectors = np.column_stack([np.log(found.word_chars / found.n_words), *angles, variety])
+    squares = plain_distances(vectors, np.array([*quality.STATISTICS.values()])) * found.n_words / (found.n_words + 40)
+    assert np.allclose(found.distance, np.sqrt(squares), rtol=0.05, atol=0.05)
+    assert np.array_equal(found.kept, squares <= chi_square_quantile(1 - 1e-5, 6)) and not found.kept.all()
+
+
 def test_each_source_is_judged_by_its_own_norm(spark):
     def shouted(seed):
         return prose(seed, 100).upper()

@@ -1,5 +1,7 @@
 """Fuzzy matching, context scores and held-out accuracy. The insults are made up for the tests."""
 
+import math
+import random
 import zlib
 
 import numpy as np
@@ -56,6 +58,28 @@ def test_abuse_outweighs_quotation_and_misspellings_are_caught(spark):
     assert (found.n_hits[8:] == 0).all() and (found.score[8:] < 0.05).all()
 
 
+def plain_score(tokens, allowed_edits):
+    """The default model's score of one line of words and quotation marks."""
+    places = [place for place, token in enumerate(tokens) if token != '"']
+    words, evidence = [tokens[place] for place in places], 0
+    for number, (place, word) in enumerate(zip(places, words)):
+        edits = [own for term, most in allowed_edits.items() if (own := plain.edit_distance(term, word)) <= most]
+        if edits and word != "closer":
+            quoted = tokens[:place].count('"') % 2 == 1 and '"' in tokens[place:]
+            reported = "said" in words[max(number - 8, 0) : number]
+            addressed = "you" in words[max(number - 8, 0) : number + 9] and not quoted and not reported
+            evidence += (1, 0.8, 0.5)[min(edits)] * 0.3**quoted * 0.5**reported * 1.5**addressed
+    return 1 / (1 + math.exp(4 - 2 * math.log1p(evidence) - 2.5 * math.sqrt(100 * evidence / max(len(words), 40))))
+
+
+def test_scores_equal_a_word_by_word_reading(spark):
+    chance, allowed_edits = random.Random(0), {"oaf": 0, "loser": 1, "dunderhead": 2}
+    odds = dict.fromkeys([*allowed_edits, "oak", "losr", "closer", "dundrhaad", "said", "you"], 1) | {'"': 3, "and": 60}
+    lines = [chance.choices([*odds], odds.values(), k=length) for length in range(120)]
+    found = scores(spark, ToxicityModel(Lexicon.of([*allowed_edits], ["closer"])), map(" ".join, lines))
+    assert np.allclose(found.score, [plain_score(line, allowed_edits) for line in lines])
+
+
 def test_terms_are_learned_but_not_the_words_of_a_much_copied_text(spark):
     toxic = [f"{prose(n, 30)} nitwit {prose(-n, 30)} dunderhead" for n in range(1, 30)]
     toxic += [toxic[0]] * 100
