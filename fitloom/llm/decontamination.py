@@ -63,6 +63,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: LeakLimits = LeakL
     sorted as strings. A null or empty text has no words and no leak. Items without words match
     nothing, a repeated item counts once, and an item without an id hits words but is not listed.
     Every row gets its own result, whatever its id and other columns.
+
+    An empty table gives no rows. A very long text is taken whole, in time and memory proportional to its length.
     """
     rows = docs.select(F.struct(doc_id()).alias("document"), whole_text())
     findings = _scan(rows, benchmark, limits, cut=False)

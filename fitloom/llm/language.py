@@ -86,6 +86,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model does not know. Ties go to the first language by name. A text that is null or has no letter
     is ``und`` with score 0 and rejected, as is every text if nothing was learned. Only the text is
     read, and every row gets its own result.
+
+    An empty table gives no rows. A very long text is taken whole, in time and memory proportional to its length.
     """
     predict = partial(_predict, docs.sparkSession.sparkContext.broadcast(model))
     schema = "doc_id bigint, lang_pred string, score double, rejected boolean"

@@ -41,6 +41,8 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
     the higher score wins, then the longer template, then the earlier one. Spans are in code points.
     A text without a match, such as a null or empty one, has no ``matches`` and null in the other
     three columns. Every row gets its own result, whatever its id and other columns.
+
+    An empty table gives no rows. A very long text is taken whole, once for each template that its bigrams allow.
     """
     index = docs.sparkSession.sparkContext.broadcast(TemplateIndex(templates or standard_templates(), threshold))
     scanned = map_texts(

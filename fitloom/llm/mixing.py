@@ -77,6 +77,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     of its own. Rows that share an id draw alike and are taken together; a row without one draws by
     its text. ``document`` holds all columns unchanged. Texts are not shuffled: the prefix is found on
     ids and counts, and applied as one cutoff per leaf.
+
+    An empty table gives no rows. A very long text is never cut, so it can take its leaf far over the budget.
     """
     rows = _described(docs, recipe)
     counts = store(rows.drop("document"))

@@ -69,6 +69,8 @@ def find_personal_data(docs: DataFrame, tagger: ShapeTagger) -> DataFrame:
     phone numbers. They always stay; the tagger adds its spans that they do not already cover. Spans
     are ordered by start, in code points with the end exclusive. A null text has none and comes
     back empty. Every row gets its own result, whatever its id and other columns.
+
+    An empty table gives no rows. A very long text is taken whole, in time and memory proportional to its length.
     """
     find = partial(_find, docs.sparkSession.sparkContext.broadcast(tagger))
     schema = f"doc_id bigint, pattern_spans {SPANS}, spans {SPANS}, text string"

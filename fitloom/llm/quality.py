@@ -49,6 +49,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     ``distance`` is null where a fixed rule fails, as it does for null and wordless texts. A null
     language or source is one of its own. Repeated rows each count in the estimates and get the same
     verdict; ids play no part in it, nor do other columns.
+
+    An empty table gives no rows. A very long text is measured whole, with all its windows in one task's memory.
     """
     judged = _judge(docs, F.struct(doc_id()).alias("document"), rules)
     return judged.select("document.doc_id", "counts.*", "base_failed", "kept", "distance")

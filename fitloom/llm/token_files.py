@@ -60,6 +60,8 @@ def write_token_files(
     end id alone. Repeated rows are all written, rows that share an id in the order of their texts'
     hashes, and rows without an id come last. Files hold whole documents and about ``file_tokens``
     tokens at most. An empty table gives no files; other columns are ignored.
+
+    A very long text is tokenised whole, in memory proportional to its length, and makes its file that much larger.
     """
     spark, name = docs.sparkSession, f"version-{uuid.uuid4().hex[:12]}"
     version = f"{folder}/{name}"

@@ -46,6 +46,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text has no hits and the model's lowest score. Only the text is read, and every
     row gets its own result.
+
+    An empty table gives no rows. A very long text is taken whole, in time and memory proportional to its length.
     """
     score = partial(_score, docs.sparkSession.sparkContext.broadcast(model))
     schema = "doc_id bigint, score double, n_hits bigint, n_misspelt bigint, n_cited bigint"
