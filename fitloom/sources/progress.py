@@ -59,6 +59,10 @@ class Progress:
         digest = hashlib.sha256(identity.encode()).hexdigest()[:16]
         self._folder = OutputFolder(output.spark, f"{output.path(name)}/{digest}")
 
+    def path(self, name: str) -> str:
+        """A place among this fit's steps for files of its own."""
+        return self._folder.path(name)
+
     def save(self, step: int, state: Any, table: DataFrame | None = None) -> None:
         """Save a step. It counts only once its empty marker file, which is written last, is there."""
         if table is not None:

@@ -47,14 +47,6 @@ def clear_scratch(spark: SparkSession) -> None:
         system.delete(location, True)
 
 
-def discard(spark: SparkSession, path: str) -> None:
-    """Remove one of this application's scratch paths once nothing needs it. Any other path is refused."""
-    if qualified(spark, path).rpartition("/")[0] != qualified(spark, _scratch_roots[spark.sparkContext]):
-        raise ValueError(f"{path} is not a scratch path of this application")
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-
-
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` into a reliable checkpoint that keeps its partitions as they are."""
     shared_folder(frame.sparkSession)

@@ -2,19 +2,18 @@
 
 import uuid
 from itertools import islice
-from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from fitloom import storage
 from fitloom.operators import gang, stints
 from fitloom.operators.bounded import small_frame
 from fitloom.operators.learning import network, selection, sliced
 from fitloom.operators.learning.design import Design
 from fitloom.operators.learning.network import Architecture
 from fitloom.plans.proteins import classifiers
+from fitloom.sources.outputs import OutputFolder
 from tests.support import assert_same_rows, fetched, written_csv
 
 SHAPE = Architecture((37, 20, 9), (1, 2, 3))
@@ -101,22 +100,19 @@ def test_a_sliced_network_equals_a_copied_one(design, job_by_job, four_slots, mo
     assert np.allclose(found, expected, atol=1e-5)
 
 
-def test_slices_are_taken_up_by_gangs_of_other_sizes_while_rows_stream(design, job_by_job, four_slots, monkeypatch):
-    layouts = iter([(4, 1), (3, 1), (1, 2), (2, 1)])
-    monkeypatch.setattr(sliced, "_layout", lambda *_: next(layouts))
+def test_a_stopped_network_is_taken_up_by_gangs_of_other_sizes(design, job_by_job, four_slots, tmp_path, monkeypatch):
+    """The rows do not fit the gang here, so every stint is one epoch."""
+    layouts, output = [(4, 1), (3, 1)], OutputFolder(design.spark, str(tmp_path))
+    monkeypatch.setattr(sliced, "_layout", lambda *_: layouts.pop(0))
     monkeypatch.setattr(stints, "MEMBER_BYTES", 0)
-    scratch = Path(storage.scratch_path(design.spark, "any").removeprefix("file:")).parent
-    before = len(list(scratch.glob("slices-*")))
-    curve, _ = sliced.train_sliced(design, SHAPE, [1, 2, 3])
-    assert set(curve) == {1, 2, 3} and next(layouts, None) is None
-    assert len(list(scratch.glob("slices-*"))) == before + 1
+    with pytest.raises(IndexError):
+        sliced.train_sliced(design, SHAPE, [1, 2, 3], output)
+    layouts += [(1, 2), (2, 1), (3, 1)]
+    curve, trained = sliced.train_sliced(design, SHAPE, [1, 2, 3], output)
+    assert set(curve) == {1, 2, 3} and len(list(tmp_path.glob("*/*/slices-*"))) == 2
     assert_same_curve(curve, job_by_job)
-
-
-def test_only_scratch_paths_can_be_discarded(spark, tmp_path):
-    for path in (str(tmp_path), storage.scratch_path(spark, "any") + "/../.."):
-        with pytest.raises(ValueError, match="not a scratch path"):
-            storage.discard(spark, path)
+    scored = fetched(sliced.SlicedNetwork.from_table(trained.to_table(design.spark)).predict(design))
+    assert scored.query("split == 'val'").eval("label == predicted").mean() == curve[3]["val"].accuracy
 
 
 def test_the_large_network_job_gives_the_same_curves_sliced_or_not(spark, tiny_dir, tmp_path, monkeypatch):
