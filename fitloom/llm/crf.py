@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import numpy as np
 
-CUT_TOKENS = 16
-
 
 def chain_steps(lengths: np.ndarray) -> list[np.ndarray]:
     """For each position from the second on, the tokens at that position in all chains that are long enough."""
@@ -23,16 +21,18 @@ def decode(emissions: np.ndarray, transitions: np.ndarray, opens_chain: np.ndarr
     """The labels of :func:`viterbi`, in few steps however long a chain is.
 
     A token whose own score for label 0 beats all that its neighbours could offer the others has that label
-    in the best labelling. What follows it is then a chain of its own. Such a cut is tried every few tokens.
+    in the best labelling. So only the stretches between such tokens are decoded, each as a chain of its own.
     """
     most_gained = (transitions - transitions[:, :1]).max(axis=0, initial=0)
     most_gained += (transitions - transitions[:1]).max(axis=1, initial=0)
-    cuts = np.arange(CUT_TOKENS, len(emissions), CUT_TOKENS)
-    certain = (emissions[cuts - 1, :1] > (emissions[cuts - 1] + most_gained)[:, 1:]).all(axis=1)
-    cuts, emissions, opens_chain = cuts[certain & ~opens_chain[cuts]], emissions.copy(), opens_chain.copy()
-    emissions[cuts] += transitions[0]
-    emissions[cuts - 1, 1:], opens_chain[cuts] = -np.inf, True
-    return viterbi(emissions, transitions, chain_steps(np.diff(np.flatnonzero(opens_chain), append=len(emissions))))
+    unsure = np.flatnonzero((emissions[:, 1:] + most_gained[1:] >= emissions[:, :1]).any(axis=1))
+    opens, closes, scores = opens_chain[unsure], np.append(opens_chain, True)[unsure + 1], emissions[unsure]
+    after_gap, before_gap = np.diff(unsure, prepend=-1) > 1, np.diff(unsure, append=len(emissions)) > 1
+    scores[after_gap & ~opens] += transitions[0]
+    scores[before_gap & ~closes] += transitions[:, 0]
+    labels, lengths = np.zeros(len(emissions), np.intp), np.diff(np.flatnonzero(after_gap | opens), append=len(unsure))
+    labels[unsure] = viterbi(scores, transitions, chain_steps(lengths))
+    return labels
 
 
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:

@@ -15,6 +15,7 @@ from fitloom.llm.corpus import held_out, read_corpus_table, words_of
 from fitloom.llm.decontamination import LeakLimits, find_leaks
 from fitloom.llm.hard_negatives import TripleRules, mine_hard_negatives
 from fitloom.llm.identifier_patterns import VALIDATED
+from fitloom.llm.invented_spans import invented_examples
 from fitloom.llm.language import fit_languages, identify_languages
 from fitloom.llm.licences import scan_licences
 from fitloom.llm.minhash import Similarity
@@ -127,10 +128,11 @@ def source_mixture(
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate personal data in each document, as ``kind:start:end``; count and digest the validated identifiers.
 
-    The tagger learns from excerpts of the corpus that are labelled by patterns.
+    The tagger learns from invented names, addresses and look-alikes, and from excerpts of the corpus that are
+    labelled by patterns.
     """
     docs = read_corpus_table(spark, data_dir)
-    found = find_personal_data(docs, train_tagger(label_by_patterns(docs)))
+    found = find_personal_data(docs, train_tagger(invented_examples(spark).union(label_by_patterns(docs))))
     kinds = F.col("pattern_spans.kind")
     counts = {kind: F.size(kinds) - F.size(F.array_remove(kinds, kind)) for kind in VALIDATED}
     return found.select(

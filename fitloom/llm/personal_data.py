@@ -22,8 +22,8 @@ from fitloom.llm.shape_tagger import ShapeTagger, Span
 from fitloom.llm.words import WHITE_SPACE, replace_spans, true_runs
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
+LABELLED = f"text string, spans {SPANS}"
 
-_LABELLED = f"text string, spans {SPANS}"
 _CONTEXT_WORDS = 3
 _SUSPECT = "[0-9@]"
 
@@ -40,11 +40,11 @@ def label_by_patterns(docs: DataFrame, max_docs: int = 5_000) -> DataFrame:
         return texts, [pattern_spans(text, EXAMPLES) for text in texts]
 
     sample = training_sample(docs.select(doc_id(), whole_text()), F.col("doc_id"), max_docs)
-    return store(map_texts(sample, excerpts, _LABELLED))
+    return store(map_texts(sample, excerpts, LABELLED))
 
 
 def train_tagger(
-    labelled: DataFrame, max_rows: int = 2_000, max_characters: int = 1_000, penalty: float = 0.1, epochs: int = 80
+    labelled: DataFrame, max_rows: int = 4_000, max_characters: int = 1_000, penalty: float = 0.1, epochs: int = 80
 ) -> ShapeTagger:
     """Fit the field to a table of ``text`` and its ``spans`` (kind, start, end in code points), of any kinds.
 
@@ -57,7 +57,7 @@ def train_tagger(
         rows = zip(chunk["text"].to_pylist(), chunk["spans"].to_pylist())
         return list(zip(*(window for text, spans in rows for window in _windows(text, spans or [], max_characters))))
 
-    cut = store(map_texts(labelled.select(whole_text(), F.col("spans").cast(SPANS)), windows, _LABELLED))
+    cut = store(map_texts(labelled.select(whole_text(), F.col("spans").cast(SPANS)), windows, LABELLED))
     rows = sorted(training_sample(cut, F.col("text"), max_rows).collect(), key=lambda row: row.text)
     return ShapeTagger.fit([row.text for row in rows], [row.spans for row in rows], penalty, epochs)
 

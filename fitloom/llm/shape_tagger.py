@@ -1,4 +1,4 @@
-"""A conditional random field that labels words by their shapes and those of their neighbours."""
+"""A conditional random field that labels words by their shapes and those of their neighbours, and by cue words."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from fitloom.llm.crf import chain_steps, decode, marginals
+from fitloom.llm.cue_words import cue_paths
 from fitloom.llm.words import ALL_BYTES, WHITE_SPACE, Words
 
 Span = tuple[str, int, int]
@@ -19,7 +20,8 @@ _SHAPE = re.sub(rb"[0-9]", b"9", re.sub(rb"[A-Z]", b"A", re.sub(rb"[a-z\x80-\xff
 # Punctuation around a word, which is no part of a span.
 _BEFORE, _AFTER = "\"'<[{*", "\"'>]}*.,;:!?#$%&|"
 _NEIGHBOURS = (-1, 0, 1)
-_FEATURES_PER_WORD = 7
+_SIDES = ("cue", "after", "before")
+_FEATURES_PER_WORD = 13
 _UNKNOWN, _NO_WORD = 0, 1
 
 
@@ -37,10 +39,10 @@ class ShapeTagger:
 
     @classmethod
     def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], penalty: float, epochs: int) -> ShapeTagger:
-        """Maximise the likelihood of the labelled spans, less an L2 ``penalty``, by full-batch AdaGrad."""
+        """Maximise the likelihood of the labelled spans, less an L2 ``penalty``, by full-batch AdaGrad with momentum."""
         kinds = sorted({kind for own in spans for kind, _, _ in own})
         lines = _Lines(pa.array(texts, pa.string()))
-        names = sorted({name for shape in lines.shapes for name in _features(shape)})
+        names = sorted({name for own in map(_features, lines.shapes, lines.cues) for name in own})
         features = {name: number for number, name in enumerate(names, _NO_WORD + 1)}
         labels = 2 * len(kinds) + 1
         tagger = cls(kinds, features, np.zeros((len(_NEIGHBOURS), len(names) + 2, labels)), np.zeros((labels, labels)))
@@ -49,15 +51,16 @@ class ShapeTagger:
         following, steps = np.flatnonzero(~lines.opens_line), chain_steps(lines.lengths)
         true_transitions = truth[following - 1].T @ truth[following]
         parameters = tagger.weights, tagger.transitions
-        squares = [np.full_like(parameter, 1e-8) for parameter in parameters]
+        states = [(np.full_like(parameter, 1e-8), np.zeros_like(parameter)) for parameter in parameters]
         for _ in range(epochs if kinds else 0):
             likely, likely_transitions = marginals(tagger._emissions(lines, ids), tagger.transitions, steps)
             gradients = tagger._weight_gradient(lines, ids, likely - truth), likely_transitions - true_transitions
-            for parameter, gradient, square in zip(parameters, gradients, squares):
+            for parameter, gradient, (square, speed) in zip(parameters, gradients, states):
                 # Clipping keeps the huge first gradients from slowing all later steps.
                 gradient = np.clip(gradient + penalty * parameter, -1, 1)
                 square += gradient**2
-                parameter -= 0.3 * gradient / np.sqrt(square)
+                speed += 0.2 * (gradient / np.sqrt(square) - speed)
+                parameter -= 0.6 * speed
         return tagger
 
     def tag(self, texts: pa.Array) -> Iterator[tuple[int, Span]]:
@@ -71,7 +74,7 @@ class ShapeTagger:
         words = lines.words
         for first, last in zip(firsts, lasts):
             start, end = words.character_span(first, last + 1)
-            opening, closing = lines.shapes[words.codes[first]], lines.shapes[words.codes[last]]
+            opening, closing = lines.shapes[lines.codes[first]], lines.shapes[lines.codes[last]]
             start += len(opening) - len(opening.lstrip(_BEFORE))
             end -= len(closing) - len(closing.rstrip(_AFTER))
             if start < end:
@@ -79,7 +82,10 @@ class ShapeTagger:
 
     def _feature_ids(self, lines: _Lines) -> np.ndarray:
         """A row per distinct shape, and a last one for the missing neighbour at either end of a line."""
-        rows = [[self.features.get(name, _UNKNOWN) for name in _features(shape)] for shape in lines.shapes]
+        # A way to a cue that no example had counts as none.
+        known = ([way * (f"{side} {way}" in self.features) for side, way in zip(_SIDES, own)] for own in lines.cues)
+        described = map(_features, lines.shapes, known)
+        rows = [[self.features.get(name, _UNKNOWN) for name in names] for names in described]
         return np.array([*rows, [_NO_WORD] + [_UNKNOWN] * (_FEATURES_PER_WORD - 1)])
 
     def _emissions(self, lines: _Lines, ids: np.ndarray, precision: type = np.float64) -> np.ndarray:
@@ -96,29 +102,40 @@ class ShapeTagger:
 
 
 class _Lines:
-    """The words of some texts as chains, with the shape of each word's neighbours in its line."""
+    """The words of some texts as chains, each coded by its shape and cues, with its neighbours' codes in its line."""
 
     def __init__(self, texts: pa.Array) -> None:
         self.words = words = Words(texts, WHITE_SPACE, _SHAPE)
-        self.shapes = words.vocabulary.to_pylist()
         opens = np.zeros(len(words.codes) + 1, bool)
         opens[np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.raw, np.uint8) == ord("\n")))] = True
         opens[words.offsets] = True
         self.opens_line = opens[:-1]
         self.lengths = np.diff(np.flatnonzero(opens))
-        before = np.where(opens[:-1], len(self.shapes), np.roll(words.codes, 1))
-        after = np.where(opens[1:], len(self.shapes), np.roll(words.codes, -1))
-        self.neighbours = before, words.codes, after
 
+        # Most words are far from any cue, and share the code of their shape.
+        paths = cue_paths(texts, np.cumsum(self.opens_line))
+        cued, plain = np.flatnonzero(paths @ np.ones(3, np.int32)), words.vocabulary.to_pylist()
+        settings, numbers = np.unique(np.column_stack([words.codes[cued], paths[cued]]), axis=0, return_inverse=True)
+        self.shapes = plain + [plain[code] for code in settings[:, 0]]
+        self.cues, self.codes = [[0, 0, 0]] * len(plain) + settings[:, 1:].tolist(), words.codes.copy()
+        self.codes[cued] = len(plain) + numbers
+        before = np.where(opens[:-1], len(self.shapes), np.roll(self.codes, 1))
+        after = np.where(opens[1:], len(self.shapes), np.roll(self.codes, -1))
+        self.neighbours = before, self.codes, after
 
-def _features(shape: str) -> list[str]:
+
+def _features(shape: str, cues: list[int]) -> list[str]:
     core = shape.lstrip(_BEFORE).rstrip(_AFTER)
     brief = re.sub(r"(.)\1+", r"\1", core)
     return [
         "bias",
+        f"cued {any(cues)} {brief[:1]}",
+        *(f"{side} {way}" for side, way in zip(_SIDES, cues)),
+        f"marks {shape[0] * (shape[0] in _BEFORE)} {shape[-1] * (shape[-1] in _AFTER)}",
         f"shape {core if len(core) <= 12 else 'long'}",
         f"brief {brief[:8]}",
         f"classes {''.join(sorted(set(core)))}",
+        f"signs {''.join(sorted(set(core) - set('Aa9')))}",
         f"length {(len(core) ** 2).bit_length()}",
         f"digits {min(core.count('9'), 20)}",
         f"changes {min(len(brief), 64).bit_length()}",

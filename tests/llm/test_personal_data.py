@@ -16,7 +16,7 @@ from fitloom.llm.identifier_patterns import pattern_spans
 from fitloom.llm.personal_data import SPANS, find_personal_data, train_tagger
 from fitloom.operators.bounded import small_frame
 from tests.llm import plain
-from tests.llm.samples import documents, frame, prose
+from tests.llm.samples import documents, frame, prose, write_corpus
 from tests.support import assert_same_rows, read_rows
 
 PIECES = [*"a_@.- +()1", "b.c", "007", "256", "1.2.3", "4111111111111111", "+1 555 0100"]
@@ -55,8 +55,7 @@ def test_inference_equals_enumeration():
     assert all(map(np.allclose, crf.marginals(emissions, transitions, steps), (likely, moves)))
 
 
-def test_cutting_chains_at_certain_tokens_changes_no_label(monkeypatch):
-    monkeypatch.setattr(crf, "CUT_TOKENS", 2)
+def test_cutting_chains_at_certain_tokens_changes_no_label():
     chance, lengths = np.random.default_rng(0), np.array([2000, 1, 1, 998])
     emissions, transitions = chance.normal([2, 0, 0], 2, (3000, 3)), chance.normal(size=(3, 3))
     found = crf.decode(emissions, transitions, np.isin(np.arange(3000), lengths.cumsum() - lengths))
@@ -105,6 +104,42 @@ def test_a_tagger_without_examples_leaves_the_patterns(spark):
     assert_same_rows(found.select("doc_id", "text"), [(0, "at <IP> now"), (1, "")])
 
 
+# Sentences that the job is never trained on, with their names and addresses in brackets.
+UNSEEN = """Dear [Ilse Brandt], thank you for your letter of 12 May 2021.
+The results were reviewed by Dr. [Okafor] and Prof. [Lena M. Hartwig] on Monday.
+Please contact [Tomas Reyes] before the end of the week.
+Ship the parcel to [18 Alder Road], or leave it at [407 West Maple Avenue] instead.
+Patient: [Noor Haddad], admitted 2019-11-30.
+Mr [Whitcombe] has lived at [9 Orchard Lane] since 1984.
+Kind regards, [Priya Nandakumar]
+The lease was signed by [Gareth Pyle] and witnessed by Mrs. [Ada Fenwick].
+Our office moved from [1200 Harbour Drive] to [55 Mill Street] last spring.
+Author: [Jun Takeda]
+Bitte wenden Sie sich an Frau [Annika Vogt] in der [Dorstener Straße 41].
+Lieber [Jonas Eberle], wir treffen uns am [Alten Platz 3].
+Madame [Colette Aubry] habite au [27 rue Lamartine] depuis mars.
+Cher [Marc Delorme], votre colis est arrivé.
+La señora [Inés Robledo] vive en la [Calle Mayor 16] desde enero.
+Customer name: [Olu Adeyemi]
+Hello [Sven Larsen], your order has left the warehouse.
+Ms. [Quill] asked us to write to [72 Canal Rd] in future.
+The treaty of 1984-03-02 was read out at the General Assembly in New York.
+Fixed in commit 9b1de77c04aa53f0c2e86d5b7a1f3c9e20d4b6a8 and released as v2.4.1 on 7 June 2022.
+Chapter 12 Results And Discussion
+About 300 people paid $1,250.00 each between 2018-2020."""
+
+
+def test_the_job_finds_names_and_addresses_in_unseen_sentences(spark, tmp_path):
+    marked = UNSEEN.splitlines()
+    texts = [re.sub(r"[\[\]]", "", line) for line in marked]
+    expected = {(number, own) for number, line in enumerate(marked) for own in re.findall(r"\[(.*?)\]", line)}
+    rows = jobs.personal_data_spans(spark, write_corpus(spark, tmp_path, documents=documents(texts))).collect()
+    spans = [(row.doc_id, *map(int, own)) for row in rows for own in re.findall(r"(\d+):(\d+)", row.spans)]
+    found = {(number, texts[number][start:end]) for number, start, end in spans}
+    assert len(found & expected) >= 0.9 * max(len(found), len(expected)), found ^ expected
+    assert all("[" in marked[number] for number, _ in found)
+
+
 def test_the_job_keeps_every_validated_span(spark, corpus, corpus_dir):
     found, expected = jobs.personal_data_spans(spark, corpus_dir).collect(), []
     for key, text, *_ in corpus["documents"]:
