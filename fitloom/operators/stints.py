@@ -36,9 +36,10 @@ class Passes:
         return self.aggregate_tasks(lambda blocks, sent: total(kernel(b, sent) for b in blocks), state, result_bytes)
 
     def aggregate_tasks(self, task: Callable[[Iterator, Any], Any], state: Any = None, result_bytes: int = 0) -> Any:
-        """The sum of ``task(blocks, state)`` over all tasks."""
+        """The sum of ``task(blocks, state)`` over all tasks; None if there are none."""
         late = time.monotonic() >= self._deadline
-        result, votes = self._aggregate_tasks(lambda blocks, sent: (task(blocks, sent), late), state, result_bytes)
+        summed = self._aggregate_tasks(lambda blocks, sent: (task(blocks, sent), late), state, result_bytes)
+        result, votes = summed or (None, 0)
         self.overdue = votes > 0
         return result
 
