@@ -61,9 +61,13 @@ class Similarity:
 
     def sketch(self, texts: pa.Array) -> tuple[list[int], list[bytes | None], list[bytes | None]]:
         """Each text's number of shingles, a 128-bit fingerprint of their set, and a signature of a byte per hash."""
+        return tuple(zip(*map(self._sketch, self.hashed_shingles(texts))))
+
+    def hashed_shingles(self, texts: pa.Array) -> list[np.ndarray]:
+        """The sorted 64-bit hashes of each text's distinct shingles."""
         words = Words(texts, WHITE_SPACE, LOWER_CASE)
         hashes = words.hashes()
-        return tuple(zip(*(self._sketch(hashes[start:end]) for start, end in pairwise(words.offsets))))
+        return [self._distinct_windows(hashes[start:end]) for start, end in pairwise(words.offsets)]
 
     def first_shared_band(self, signatures: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """For the pairs of rows ``a[i], b[i]``, the first band in which all hashes agree, or -1."""
@@ -94,11 +98,15 @@ class Similarity:
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
-    def _sketch(self, hashes: np.ndarray) -> tuple[int, bytes | None, bytes | None]:
+    def _distinct_windows(self, hashes: np.ndarray) -> np.ndarray:
         if not len(hashes):
-            return 0, None, None
+            return hashes
         shingles = np.sort(window_hashes(hashes, min(self.shingle_words, len(hashes))))
-        shingles = shingles[np.append(True, shingles[1:] != shingles[:-1])]
+        return shingles[np.append(True, shingles[1:] != shingles[:-1])]
+
+    def _sketch(self, shingles: np.ndarray) -> tuple[int, bytes | None, bytes | None]:
+        if not len(shingles):
+            return 0, None, None
         short = shingles.astype(np.uint32)[:, None] | 1
         lowest = np.full(HASHES, 2**32 - 1, np.uint32)
         for start in range(0, len(short), _SHINGLES_AT_ONCE):

@@ -5,6 +5,7 @@ Only the classes matter, not every link in them, which keeps large groups of cop
 1. Documents with equal shingle sets collapse into the one with the lowest id.
 2. Each member of a band's bucket is compared with the bucket's lowest id, its hub.
 3. Where the buckets of a hub still hold several classes, their members are compared across classes.
+   If they are many, an exact filter on their rarest shingles first says who can be linked at all.
 
 Comparisons run in tiles of bounded size. A document travels to a tile once, however many partners
 and shared bands it has there, and only links that join two classes leave it.
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 from fitloom.llm.batches import Columns, map_keyed, map_texts, numbers
 from fitloom.llm.corpus import doc_id, store, whole_row, whole_text
 from fitloom.llm.minhash import HASHES, Similarity
+from fitloom.llm.prefix_filter import suspects_by_rare_shingles
 from fitloom.llm.words import offsets_of, utf8_bytes
 from fitloom.operators.clustering.components import connected_components
 from fitloom.operators.joins import lookup_join
 
 # Members per tile around a hub, and per side of a tile across classes.
 HUB_TILE, TILE_SIDE = 32, 128
+# A hub with more members outside their largest class is crowded.
+CROWD = 128
 TASK_LINKS = 10_000
 # Text whose shingle sets a task keeps at a time; the sets are about 25 times as large.
 _CACHED_BYTES = 2 << 20
@@ -45,6 +49,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     with nothing. Rows that share an id are versions of one document and share its class. A row
     without an id only joins documents with exactly its shingles; failing those, its class is null
     and it is kept. Other columns are ignored.
+
+    An empty table gives no rows. A very long text is taken whole; confirming a link holds two sets 25 times as large.
     """
     texts = docs.select(doc_id(), whole_text())
     rows = _collapse_equal_sets(texts, similarity)
@@ -62,7 +68,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         return connected_components(links, [], TASK_LINKS)
 
     around_hubs = classes(_hub_tiles(members))
-    across_classes = classes(_cross_class_tiles(members, around_hubs))
+    across_classes = classes(_cross_class_tiles(members, around_hubs, texts, similarity))
     named = _rename(_rename(rows.select("doc_id", "n_shingles", "node"), around_hubs), across_classes)
     kept = F.col("doc_id").eqNullSafe(F.col("node"))
     return named.select("doc_id", "n_shingles", F.col("node").alias("component_id"), kept.alias("kept"))
@@ -108,25 +114,55 @@ def _hub_tiles(members: DataFrame) -> DataFrame:
     """Seats that put each hub to the left of its members."""
     tiled = members.withColumn("tile", F.xxhash64("hub", _own_strip(F.col("size"), HUB_TILE)))
     seats = tiled.selectExpr("tile", "stack(2, hub, true, doc_id, false) AS (doc_id, on_left)").distinct()
-    return seats.selectExpr("*", "doc_id AS component", "false AS in_largest", "-1L AS bands")
+    return seats.selectExpr("*", "doc_id AS component", "false AS only_right", "-1L AS bands")
 
 
-def _cross_class_tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """Seats that put those of a hub's members who are outside their largest class to the left of them all."""
+def _cross_class_tiles(members: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seats at which every two of a hub's members meet, if they are of different classes and can be linked."""
     others = members.where("size > 2").selectExpr("hub", "bands", "doc_id", "doc_id AS node")
     placed = store(_rename(others, classes).withColumnRenamed("node", "component"))
     top = F.max(F.struct("count", "component")).alias("top")
     hubs = placed.groupBy("hub", "component").count().groupBy("hub").agg(F.sum("count").alias("n"), top)
-    mixed = hubs.selectExpr("hub", "n", "n - top.count AS outside", "top.component AS largest")
-    seats = lookup_join(placed, store(mixed.where("outside > 0")), "hub")
-    seats = seats.withColumn("in_largest", F.col("component") == F.col("largest"))
-
-    outside, everyone = F.col("outside"), F.col("n")
-    left = seats.where(~F.col("in_largest")).select("*", _own_strip(outside), _every_strip(everyone), F.lit(True))
-    right = seats.select("*", _every_strip(outside), _own_strip(everyone), F.lit(False))
+    mixed = hubs.selectExpr("hub", "n - top.count AS n_left", "n AS n_right", "top.component AS largest")
+    mixed = store(mixed.where("n_left > 0"))
+    seats = lookup_join(placed, mixed, "hub").withColumn("outside", F.col("component") != F.col("largest"))
+    seats = seats.withColumns({"left": F.col("outside"), "right": F.lit(True)})
+    if mixed.where(F.col("n_left") > CROWD).isEmpty():
+        return _grid_tiles(seats)
+
+    # The filter also settles the crowd's smaller buckets, unless a stranger is in one.
+    crowded = store(seats.where(F.col("n_left") > CROWD).select("doc_id", "component").distinct())
+    strange = store(seats.join(crowded, "doc_id", "left_anti").select("hub").distinct())
+    usual, filtered = (lookup_join(seats, strange, "hub", how) for how in ("left_semi", "left_anti"))
+    return _grid_tiles(usual).unionByName(_crowd_tiles(filtered, crowded, texts, similarity))
+
+
+def _crowd_tiles(seats: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seats for the pairs that the rare shingles suggest, and grids for the members whom they cannot tell apart."""
+    pairs, crowd = suspects_by_rare_shingles(texts.join(classes, "doc_id"), similarity)
+
+    # One of two must lead, and one must be outside the largest class: either the same one or the other.
+    ways = F.expr("stack(2, 0, leads AND outside, true, 1, outside AND NOT leads, leads AND NOT outside)")
+    members = seats.select("hub", "bands", "doc_id", "component", "outside").join(crowd, "doc_id")
+    sided = members.select("*", ways.alias("way", "left", "right"))
+    sided = store(sided.where("left OR right").withColumn("hub", F.xxhash64("hub", "way")))
+    sizes = store(sided.groupBy("hub").agg(*(F.count_if(side).alias(f"n_{side}") for side in ("left", "right"))))
+    grids = _grid_tiles(lookup_join(sided, sizes.where("n_left > 0 AND n_right > 0"), "hub"))
+
+    counted = lookup_join(pairs, store(pairs.groupBy("doc_id").count()), "doc_id")
+    around_leaders = _hub_tiles(counted.selectExpr("doc_id AS hub", "partner AS doc_id", "count AS size"))
+    paired = lookup_join(around_leaders.drop("component"), classes, "doc_id").withColumn("only_right", F.lit(True))
+    return grids.unionByName(paired)
+
+
+def _grid_tiles(seats: DataFrame) -> DataFrame:
+    """Seats at which each of a hub's ``n_left`` members marked ``left`` meets each of those marked ``right``."""
+    n_left, n_right = F.col("n_left"), F.col("n_right")
+    left = seats.where("left").select("*", _own_strip(n_left), _every_strip(n_right), F.lit(True))
+    right = seats.where("right").select("*", _every_strip(n_left), _own_strip(n_right), F.lit(False))
     both = left.union(right).toDF(*seats.columns, "row", "column", "on_left")
     tile = F.xxhash64("hub", "row", "column").alias("tile")
-    return both.select(tile, "doc_id", "on_left", "component", "in_largest", "bands")
+    return both.select(tile, "doc_id", "on_left", "component", (~F.col("left")).alias("only_right"), "bands")
 
 
 def _own_strip(size: Column, per_strip: int | None = None) -> Column:
@@ -146,12 +182,12 @@ def _rename(rows: DataFrame, classes: DataFrame) -> DataFrame:
 def _prune(similarity: Similarity, tile: pa.RecordBatch) -> Columns:
     """The documents of a tile that have plausible partners, those on the left with a list of them."""
     ids, classes, sizes = numbers(tile, "doc_id", "component", "n_shingles")
-    on_left, in_largest, bands = numbers(tile, "on_left", "in_largest", "bands")
+    on_left, only_right, bands = numbers(tile, "on_left", "only_right", "bands")
     signatures = np.frombuffer(utf8_bytes(tile["signature"])[0], np.uint8).reshape(len(tile), HASHES)
 
     left, right = np.flatnonzero(on_left)[:, None], np.flatnonzero(~on_left)
     sizes_allow = similarity.reaches(np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right]))
-    rows, columns = np.nonzero(sizes_allow & (in_largest[right] | (classes[left] < classes[right])))
+    rows, columns = np.nonzero(sizes_allow & (only_right[right] | (classes[left] < classes[right])))
     a, b = left[rows, 0], right[columns]
     # A pair is a candidate if it shares a band, and is decided under the hub of the first one.
     band = similarity.first_shared_band(signatures, a, b)

@@ -69,7 +69,9 @@ def test_the_job_finds_every_class(spark, corpus, corpus_dir):
     assert_same_rows(jobs.near_duplicates(spark, corpus_dir), expected)
 
 
-def test_no_link_is_lost_in_large_groups_near_the_threshold(spark, monkeypatch, no_broadcast):
+@pytest.mark.parametrize("crowd", [1000, 10])
+def test_no_link_is_lost_in_large_groups_near_the_threshold(spark, monkeypatch, no_broadcast, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     monkeypatch.setattr(near_duplicates, "TILE_SIDE", 40)
     chance, page, trail = random.Random(0), prose("page", 120), prose("trail", 400).split()
     group = [edited(page, chance.randrange(12), chance) for _ in range(200)]
@@ -90,14 +92,28 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_same_rows(kept, [rows[0], rows[3], *set(ODD_ROWS) - {later_version}])
 
 
-def test_a_much_repeated_row_takes_one_seat_in_a_tile(spark, monkeypatch):
-    seats, map_keyed = [], near_duplicates.map_keyed
+@pytest.fixture
+def seats(monkeypatch):
+    """How many rows each step in tiles was given."""
+    counts, map_keyed = [], near_duplicates.map_keyed
 
     def counted(tiles, *arguments):
-        seats.append(tiles.count())
+        counts.append(tiles.count())
         return map_keyed(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "map_keyed", counted)
+    return counts
+
+
+def test_pages_of_one_template_are_not_compared_but_their_copies_are_found(spark, seats):
+    pages = [f"{prose('template', 260)} {prose(number, 45)}" for number in range(3000)]
+    copies = [" ".join(pages[number].split()[:-25] + prose(-number, 25).split()) for number in range(1000, 1030)]
+    found = near_duplicates.near_duplicate_classes(frame(spark, documents(pages + copies)), Similarity(2))
+    assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), enumerate(range(1000, 1030), 3000))
+    assert max(seats[2:]) <= 4 * len(copies)
+
+
+def test_a_much_repeated_row_takes_one_seat_in_a_tile(spark, seats):
     text = prose("repeated", 100)
     found = near_duplicates.near_duplicate_classes(frame(spark, documents([text, f"{text} more"]) * 500))
     assert_same_rows(found, [(0, 96, 0, True), (1, 97, 0, False)] * 500)
