@@ -67,7 +67,14 @@ def map_keyed(
 
     With more ``rows`` than 1, a call gets as many whole keys as have about that many rows.
     """
-    by_key = frame.repartition(key).sortWithinPartitions(key)
+    return map_dealt(frame.repartition(key), key, function, schema, rows)
+
+
+def map_dealt(
+    frame: DataFrame, key: str, function: Callable[[pa.RecordBatch], Columns], schema: str, rows: int = 1
+) -> DataFrame:
+    """Like :func:`map_keyed`, for a table whose rows of each key already lie in one partition."""
+    by_key = frame.sortWithinPartitions(key)
     return map_columns(by_key, lambda batches: map(function, _whole_keys(batches, key, rows)), schema)
 
 

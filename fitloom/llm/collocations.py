@@ -28,6 +28,7 @@ SCORE_UNIT = 1_000_000
 
 _KEY = ["lang", "phrase"]
 _HEATS = 256
+_LEVELS_PER_DOUBLING = 32
 
 
 @dataclass(frozen=True)
@@ -105,13 +106,15 @@ def _floors(nodes: DataFrame, top: int, slack: int) -> DataFrame:
     """Per language, the ``floor`` down to which bounds are worth expanding now.
 
     It is the last place's score among the phrases that are sure to survive or, if that is higher, the score
-    that ``slack`` times as many may still reach. Scores are counted first, which bounds a language's window.
+    that ``slack`` times as many may still reach. Scores are counted in levels about 2% wide, so a
+    language's window has a few hundred rows. The floor is the lowest score of its level.
     """
     hopeful = ~F.col("absorbed")
     tallies = F.count_if(hopeful).alias("hopeful"), F.count_if(hopeful & ~F.col("open")).alias("sure")
     from_best = Window.partitionBy("lang").orderBy(F.desc("score"))
     enough = (F.sum("sure").over(from_best) >= top) | (F.sum("hopeful").over(from_best) >= slack * top)
-    levels = nodes.groupBy("lang", "score").agg(*tallies).withColumn("enough", enough)
+    level = F.floor(F.log2(F.col("score") + 1) * _LEVELS_PER_DOUBLING)
+    levels = nodes.groupBy("lang", level).agg(*tallies, F.min("score").alias("score")).withColumn("enough", enough)
     return levels.groupBy("lang").agg(F.expr("max(if(enough, score, 0)) AS floor"))
 
 

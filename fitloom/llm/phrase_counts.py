@@ -19,10 +19,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.batches import Columns, chunks, map_columns, map_keyed
+from fitloom.llm.batches import Columns, chunks, map_columns, map_dealt
 from fitloom.llm.bloom import bloom_filter, may_hold
 from fitloom.llm.corpus import store, whole_text
 from fitloom.llm.words import LOWER_CASE, Words, window_hashes
+from fitloom.session import task_slots
 
 UNKNOWN_LANGUAGE = "und"
 # The characters that end a phrase, and those that only end a word.
@@ -33,6 +34,7 @@ BUCKET_BYTES = 4 << 20
 FILTER_BLOCKS = 1 << 22
 
 _CHUNK_BYTES = 4 << 20
+_BUCKETS_PER_TASK, _TASKS_PER_SLOT = 2, 64
 _IS_STOP = bytes(byte in STOPS for byte in range(256))
 _SPACE, _LINE_FEED = (pa.scalar(text, pa.large_string()) for text in " \n")
 
@@ -111,8 +113,11 @@ class PhraseCounter:
     def _count(self, choose: Choice) -> DataFrame:
         tally = partial(_tally, choose, self._buckets)
         shares = map_columns(self._texts, tally, "bucket bigint, lang string, lines string, counts array<int>")
+        # Buckets are equally large, so dealing them in turn is more even than hashing them.
+        tasks = min(math.ceil(self._buckets / _BUCKETS_PER_TASK), _TASKS_PER_SLOT * task_slots(shares.sparkSession))
+        dealt = shares.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
         add_up = partial(_add_up, self._min_count)
-        counts = map_keyed(shares, "bucket", add_up, "lang string, phrase string, count bigint")
+        counts = map_dealt(dealt, "bucket", add_up, "lang string, phrase string, count bigint")
         return store(counts.withColumn("n_words", F.expr("if(phrase = '', 0, size(split(phrase, ' ')))")))
 
 
