@@ -39,7 +39,7 @@ class ShapeTagger:
 
     @classmethod
     def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], penalty: float, epochs: int) -> ShapeTagger:
-        """Maximise the likelihood of the labelled spans, less an L2 ``penalty``, by full-batch AdaGrad with momentum."""
+        """Maximise the likelihood of the labelled spans, less an L2 ``penalty``, by AdaGrad with momentum."""
         kinds = sorted({kind for own in spans for kind, _, _ in own})
         lines = _Lines(pa.array(texts, pa.string()))
         names = sorted({name for own in map(_features, lines.shapes, lines.cues) for name in own})
