@@ -48,6 +48,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     or under the same id at an earlier word; so repeated rows do not remove each other's words. A
     null id counts as the highest. Windows are judged on the input. A removed word takes the white
     space after it along, and a null text comes back empty. Other columns are ignored.
+
+    An empty table gives no rows. A very long text is taken whole by its shard, which streams it through each automaton.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -130,8 +132,8 @@ def _recurring_windows(stretches: DataFrame, window: int) -> DataFrame:
     place = (F.col("first_word") + F.col("shift")).alias("first_word")
     windows = store(shifted.select("shard", "doc_id", place, "n", _phrase(F.col("shift"), window)))
 
-    recurring = windows.groupBy("text").agg(first, F.sum("n").alias("n")).where("n > 1")
-    routed = windows.select("shard", "text").distinct().join(recurring, "text")
+    recurring = store(windows.groupBy("text").agg(first, F.sum("n").alias("n")).where("n > 1"))
+    routed = lookup_join(store(windows.select("shard", "text").distinct()), recurring, "text")
     return routed.select("shard", "at.doc_id", "text", "at.first_word")
 
 
