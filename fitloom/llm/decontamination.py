@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 from operator import attrgetter
 from typing import NamedTuple
@@ -107,17 +107,22 @@ def _scan(rows: DataFrame, benchmark: DataFrame, limits: LeakLimits, cut: bool)
     if size > SHARD_BYTES:
         shards = ShardedBenchmark(items, math.ceil(size / SHARD_BYTES), limits.window)
         return map_texts(_with_leaks(rows, shards, limits), partial(_report_listed, cut), schema)
-    sent = rows.sparkSession.sparkContext.broadcast([tuple(item) for item in items.distinct().collect()])
+    sent = rows.sparkSession.sparkContext.broadcast(tuple(map(tuple, items.distinct().collect())))
     return map_columns(rows, partial(_scan_partition, sent, limits, cut), schema)
 
 
 def _scan_partition(
     items: Broadcast, limits: LeakLimits, cut: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    index = None
     for chunk in (chunk for batch in batches for chunk in chunks(batch)):
-        index, words = index or _ItemIndex(items.value, limits), bare_words(chunk["text"])
-        yield _report(chunk, words, index.leaks_in(words), cut)
+        words = bare_words(chunk["text"])
+        yield _report(chunk, words, _index_of(items.value, limits).leaks_in(words), cut)
+
+
+@lru_cache(maxsize=1)
+def _index_of(items: tuple, limits: LeakLimits) -> _ItemIndex:
+    """The automaton of a broadcast benchmark, which the tasks of one worker share."""
+    return _ItemIndex(items, limits)
 
 
 def _with_leaks(rows: DataFrame, shards: ShardedBenchmark, limits: LeakLimits) -> DataFrame:
