@@ -47,6 +47,16 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(*map(as_column, docs.columns)).alias("document")
 
 
+def with_new_texts(rows: DataFrame) -> DataFrame:
+    """The columns of ``document``, with its ``text`` and ``n_chars`` following ``new_text`` where that is not null."""
+    new, document = {"text": F.col("new_text"), "n_chars": F.length("new_text")}, F.col("document")
+    columns = [
+        F.coalesce(new.get(field.name, F.lit(None)).cast(field.dataType), document[field.name]).alias(field.name)
+        for field in rows.schema["document"].dataType
+    ]
+    return rows.select(columns)
+
+
 def held_out() -> Column:
     """Whether a row belongs to the third of the ids that models are tested on. A row without an id does not."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1).alias("held_out")

@@ -21,6 +21,7 @@ CUES = {
 # A cue speaks for words up to so many places away.
 REACH = 4
 
+_MARKS = "\"'().,:;!?="
 _WORDS = pa.array([word for words in CUES.values() for word in words], pa.large_string())
 _KINDS = np.array([number for number, words in enumerate(CUES.values(), 1) for _ in words] + [0])
 # How a word can begin and how it can end, apart from with a small letter. The first pattern that fits counts.
@@ -28,6 +29,11 @@ _OPENINGS = (r"^[A-Z]\.?$", r"^\p{Lu}", "^[0-9]", r"^\PL")
 _ENDINGS = (",$", ":$", "[.!?]$")
 
 
+def has_cue(text: str) -> bool:
+    """Whether any word of the text is a cue."""
+    return any(word.strip(_MARKS) in own for word in text.lower().split() for own in CUES.values())
+
+
 def cue_paths(texts: pa.Array, lines: np.ndarray) -> np.ndarray:
     """Three numbers for each word between white space: its kind of cue, and the ways to the cues before and after it.
 
@@ -35,7 +41,7 @@ def cue_paths(texts: pa.Array, lines: np.ndarray) -> np.ndarray:
     is no such cue in the word's entry of ``lines``. A word that stands beside itself is no cue.
     """
     words = Words(texts)
-    bare = pc.utf8_lower(pc.ascii_trim(words.vocabulary, "\"'().,:;!?="))
+    bare = pc.utf8_lower(pc.ascii_trim(words.vocabulary, _MARKS))
     kinds = _KINDS[pc.index_in(bare, _WORDS).fill_null(-1).to_numpy()][words.codes]
     repeats = np.flatnonzero((words.codes[1:] == words.codes[:-1]) & (lines[1:] == lines[:-1]))
     kinds[repeats] = kinds[repeats + 1] = 0

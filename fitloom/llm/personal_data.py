@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.batches import Columns, map_texts
-from fitloom.llm.corpus import doc_id, store, training_sample, whole_text
+from fitloom.llm.corpus import doc_id, store, training_sample, whole_row, whole_text, with_new_texts
+from fitloom.llm.cue_words import has_cue
 from fitloom.llm.identifier_patterns import EXAMPLES, VALIDATED, pattern_spans
 from fitloom.llm.shape_tagger import ShapeTagger, Span
 from fitloom.llm.words import WHITE_SPACE, replace_spans, true_runs
@@ -32,11 +33,12 @@ def label_by_patterns(docs: DataFrame, max_docs: int = 5_000) -> DataFrame:
     """A labelled table of ``text`` and ``spans`` for corpora that have none, from a sample of ``max_docs`` documents.
 
     Its rows are the surroundings of words with a digit or an @, labelled by loose patterns, and
-    those of the longest word of the same documents, which mostly show what is not personal data.
+    those of the longest word of the same documents, which mostly show what is not personal data. Excerpts
+    with a cue word are left out, as patterns would label the names and addresses in them harmless.
     """
 
     def excerpts(chunk: pa.RecordBatch) -> Columns:
-        texts = [excerpt for text in chunk["text"].to_pylist() for excerpt in _excerpts(text)]
+        texts = [excerpt for text in chunk["text"].to_pylist() for excerpt in _excerpts(text) if not has_cue(excerpt)]
         return texts, [pattern_spans(text, EXAMPLES) for text in texts]
 
     sample = training_sample(docs.select(doc_id(), whole_text()), F.col("doc_id"), max_docs)
@@ -77,6 +79,17 @@ def find_personal_data(docs: DataFrame, tagger: ShapeTagger) -> DataFrame:
     return map_texts(docs.select(doc_id(), whole_text()), find, schema)
 
 
+def mask_personal_data(docs: DataFrame, tagger: ShapeTagger) -> DataFrame:
+    """``docs`` with all its columns and the texts of :func:`find_personal_data`. Rows without a span are unchanged."""
+    sent, rows = docs.sparkSession.sparkContext.broadcast(tagger), docs.select(whole_row(docs), doc_id(), whole_text())
+
+    def mask(chunk: pa.RecordBatch) -> Columns:
+        *_, spans, texts = _find(sent, chunk)
+        return chunk["document"], [text if own else None for own, text in zip(spans, texts)]
+
+    return with_new_texts(map_texts(rows, mask, rows.select("document").schema.add("new_text", "string")))
+
+
 def _windows(text: str, marked: list[dict | None], size: int) -> Iterator[tuple[str, list[Span]]]:
     spans = [tuple(span.values()) for span in marked if span and None not in span.values()]
     free = np.isin(np.frombuffer(text.encode("utf-32-le"), "<u4"), list(WHITE_SPACE))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.columns import computed_once
 from fitloom.llm.batches import Columns, map_keyed, map_texts, numbers, runs_of_size
-from fitloom.llm.corpus import LAST_ID, doc_id, store, whole_text, words_of
+from fitloom.llm.corpus import LAST_ID, doc_id, store, whole_row, whole_text, with_new_texts, words_of
 from fitloom.llm.words import Words, offsets_of, string_array, window_hashes
 from fitloom.operators.joins import lookup_join
 
@@ -51,18 +51,30 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
 
     An empty table gives no rows. A very long text is taken whole by its shard, which streams it through each automaton.
     """
-    if window < 1:
-        raise ValueError("a window needs at least one word")
     rows = docs.select(doc_id(), whole_text())
     if (rows.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0) <= ROWS_PER_ID:
         return _clean(rows.withColumn("digest", F.lit(None).cast("string")), window).drop("digest")
-    rows = rows.withColumn("digest", F.sha2(F.format_string("%s %s", "doc_id", "text"), 256))
+    rows = rows.withColumn("digest", _digest())
     seats = store(rows.select("digest", F.monotonically_increasing_id().alias("seat")))
     return lookup_join(seats, store(_clean(store(rows.distinct()), window)), "digest").drop("digest", "seat")
 
 
+def cut_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
+    """``docs`` with all its columns and the texts of :func:`remove_repeats`. Rows without a repeat are unchanged."""
+    rows = docs.select(doc_id(), whole_text(), whole_row(docs)).withColumn("digest", _digest())
+    cleaned = _clean(store(rows.drop("document").distinct()), window).where("n_removed > 0")
+    seats = store(rows.select("digest", "document", F.monotonically_increasing_id().alias("seat")))
+    return with_new_texts(lookup_join(seats, store(cleaned.selectExpr("digest", "text AS new_text")), "digest", "left"))
+
+
+def _digest() -> Column:
+    return F.sha2(F.format_string("%s %s", "doc_id", "text"), 256)
+
+
 def _clean(rows: DataFrame, window: int) -> DataFrame:
     """The result of each row, with its ``digest`` carried along."""
+    if window < 1:
+        raise ValueError("a window needs at least one word")
     rows = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     rows = rows.withColumn("shard", F.pmod("row_key", F.lit(math.ceil(size / SHARD_BYTES))))

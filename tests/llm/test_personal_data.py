@@ -13,10 +13,10 @@ from hypothesis import strategies as st
 
 from fitloom.llm import crf, jobs
 from fitloom.llm.identifier_patterns import pattern_spans
-from fitloom.llm.personal_data import SPANS, find_personal_data, train_tagger
+from fitloom.llm.personal_data import SPANS, find_personal_data, mask_personal_data, train_tagger
 from fitloom.operators.bounded import small_frame
 from tests.llm import plain
-from tests.llm.samples import documents, frame, prose, write_corpus
+from tests.llm.samples import ODD_ROWS, core_rows, documents, frame, prose, write_corpus
 from tests.support import assert_same_rows, read_rows
 
 PIECES = [*"a_@.- +()1", "b.c", "007", "256", "1.2.3", "4111111111111111", "+1 555 0100"]
@@ -102,6 +102,8 @@ def test_a_tagger_without_examples_leaves_the_patterns(spark):
     tagger = train_tagger(small_frame(spark, [], f"text string, spans {SPANS}"))
     found = find_personal_data(frame(spark, documents(["at 192.0.2.1 now", None])), tagger)
     assert_same_rows(found.select("doc_id", "text"), [(0, "at <IP> now"), (1, "")])
+    masked = mask_personal_data(frame(spark, documents(["at 192.0.2.1 now"]) + ODD_ROWS), tagger)
+    assert_same_rows(core_rows(masked), documents(["at <IP> now"]) + ODD_ROWS)
 
 
 # Sentences that the job is never trained on, with their names and addresses in brackets.

@@ -6,7 +6,7 @@ import pytest
 
 from fitloom.llm import jobs, repeated_passages
 from tests.llm import plain
-from tests.llm.samples import documents, frame, prose
+from tests.llm.samples import ODD_ROWS, core_rows, documents, frame, prose
 from tests.support import assert_same_rows
 
 
@@ -56,3 +56,9 @@ def test_a_much_repeated_row_enters_its_shard_once(spark, monkeypatch):
     assert found.columns == ["doc_id", "n_words", "n_removed", "text"] and entered == [len(distinct)]
     kept = [(row.doc_id, row.n_words, plain.words(row.text)) for row in found.collect()]
     assert_same_rows(kept, plain.without_repeats(rows, 8))
+
+
+def test_cutting_keeps_all_columns_and_leaves_other_rows_alone(spark):
+    rows = documents([prose("notice", 30), f"Its own words. {prose('notice', 30)}"])
+    cut = repeated_passages.cut_repeats(frame(spark, 2 * rows + ODD_ROWS))
+    assert_same_rows(core_rows(cut), 2 * documents([prose("notice", 30), "Its own words. "]) + ODD_ROWS)
