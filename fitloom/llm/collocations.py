@@ -55,7 +55,7 @@ def mine_collocations(docs: DataFrame, rules: CollocationRules = CollocationRule
     of the weakest cut, which is the first on ties, the ``language_words`` and the ``score``. All are exact.
 
     A null ``lang`` is ``und``. Null and empty texts add nothing, repeated rows count each time, and ids
-    and other columns are not read. An empty table gives no rows. A task needs about 40 bytes of memory
+    and other columns are not read. An empty table gives no rows. A task needs about 50 bytes of memory
     for each byte of its longest text.
     """
     counter = PhraseCounter(docs, rules.min_count)
