@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.operators.blocks import arrays_of
 from fitloom.operators.clustering import vector_cells, vector_ward
 from fitloom.operators.clustering.vector_pairs import vector_pairs
+from fitloom.operators.clustering.vector_screen import Screen
 from fitloom.operators.clustering.vector_ward import ward_tree
 from fitloom.plans.proteins.embeddings import embedding_merge_tree, embedding_neighbors
 from tests import brute_force
@@ -107,3 +108,35 @@ def test_one_vector_has_no_merges_and_copies_merge_at_no_cost(spark):
     assert ward_tree(vector_frame(spark, [[1.0]]), "id", "vector").isEmpty()
     copies = ward_tree(vector_frame(spark, [[0.0], [-0.0], [0.0]]), "id", "vector")
     assert_same_rows(copies, [(1, 0, 1, 2, 0.0), (2, 0, 2, 3, 0.0)])
+
+
+@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (1, 1e9), (1e-30, 0), (1e25, 0)])
+def test_the_screen_loses_no_pair_at_its_limit_and_vouches_for_none_beyond(scale, shift):
+    chance = np.random.default_rng(0)
+    vectors = np.vstack([chance.normal(size=(600, 20)) * scale + shift, np.full((3, 20), [[3e38], [1e38], [0]])])
+    vectors[:100] += 1e4 * scale
+    shares, squares = 1 / chance.integers(1, 50, len(vectors)), np.square(vectors[:, None] - vectors).sum(axis=2)
+    costs = squares / (shares[:, None] + shares)
+    limits, (possible, certain) = np.sort(costs)[:, 5], np.zeros((2, *costs.shape), bool)
+    for rows, members, excess, doubt in Screen(np.eye(20, 12), vectors, shares).candidates(vectors, shares, limits, 250):
+        possible[np.ix_(rows, members)], certain[np.ix_(rows, members)] = excess <= 0, excess < -doubt[:, None]
+    within = costs <= limits[:, None]
+    assert possible[within].all() and within[certain].all() and possible.mean() < 0.1
+
+
+def test_a_tile_finds_its_links_with_few_pairs_in_double_precision(spark, embeddings, monkeypatch):
+    vectors, pairs, best_links = np.unique(embeddings[:4000], axis=0), [], vector_ward._Hosts._best_links
+
+    def counted(hosts, askers, offsets, floors, members):
+        pairs.append(len(askers) * len(members))
+        return best_links(hosts, askers, offsets, floors, members)
+
+    monkeypatch.setattr(vector_ward._Hosts, "_best_links", counted)
+    fields = [("id", int), ("size", int), ("nearest", int), ("cost", float), ("gone", bool)]
+    clusters, ids = np.zeros(len(vectors), [*fields, ("anchor", float, 64), ("sums", float, 64)]), np.arange(len(vectors))
+    clusters["id"], clusters["size"], clusters["cost"], clusters["anchor"] = ids, 1, np.inf, vectors
+    layout = vector_cells.fit_layout(vector_frame(spark, vectors), F.col("vector"), len(vectors))
+    linked = vector_ward._Hosts(layout, clusters).linked(clusters, ids)
+    gaps = np.vecdot(vectors, vectors) - 2 * vectors @ vectors.T
+    np.fill_diagonal(gaps, np.inf)
+    assert np.array_equal(linked["nearest"], gaps.argmin(axis=1)) and sum(pairs) < 0.1 * gaps.size
