@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fitloom.operators.bounded import small_frame
-from fitloom.operators.learning import slots, svd
+from fitloom.operators.learning import shards, slots, svd
 from fitloom.operators.learning.design import Design
 from fitloom.operators.learning.linear import LinearSetting, fit_linear
 from fitloom.plans.proteins.embeddings import embedding_svd_projection
@@ -77,3 +77,27 @@ def test_a_matrix_wider_than_the_basis_meets_both_error_bounds(spark, monkeypatc
     assert np.allclose(spectrum.singular_values, np.sqrt(squares), rtol=0.1)
     assert np.allclose(spectrum.shares.cumsum(), shares.cumsum(), atol=0.01)
     assert sizes == [1650 * 4], "the size check covers all columns of the basis"
+
+
+@pytest.mark.parametrize("heavy_share", [0.95, 0.05])
+def test_a_basis_too_large_for_a_gang_is_multiplied_only_if_its_start_falls_short(spark, monkeypatch, heavy_share):
+    chance, count = np.random.default_rng(0), 8000
+    heavy, light = (chance.random((count, 2)) ** 2 * 20).astype(int), chance.integers(20, 400, (count, 2))
+    codes, matrix = np.where(chance.random((count, 2)) < heavy_share, heavy, light) + [2, 402], np.zeros((count, 802))
+    matrix[:, :2] = chance.normal(1, 1, (count, 2))
+    np.put_along_axis(matrix, codes, 1, axis=1)
+    rows = [(no, 0, "train", matrix[no, :2], [*own, -1]) for no, own in enumerate(codes.tolist())]
+    frame = small_frame(spark, rows, "id bigint, label int, split string, features array<double>, slots array<bigint>")
+    iterated = []
+    monkeypatch.setattr(slots, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(shards, "MEMBER_BYTES", 0)
+    monkeypatch.setattr(svd, "_subspace_iteration", lambda *_: (iterated.append(True), None))
+    with Design(frame, "id", 802, count, partitions=3) as design:
+        spectrum = svd.design_spectrum(design, max_components=30)
+    assert bool(iterated) == (heavy_share < 0.5)
+    if not iterated:
+        values, _, shares = exact_spectrum(matrix)
+        basis = np.vstack(fetched(spectrum.vectors.to_frame(spark), "slot").weights)
+        assert np.allclose(spectrum.singular_values, values[:30], rtol=0.001)
+        assert np.allclose(spectrum.shares.cumsum(), shares[:30].cumsum(), atol=0.001)
+        assert np.allclose((matrix @ basis).var(axis=0) / matrix.var(axis=0).sum(), spectrum.shares, rtol=1e-4)
