@@ -49,3 +49,12 @@ def test_summaries_of_parts_add_up_to_that_of_the_whole(cut):
     whole = blocks.add_up(Moments.of(vectors[:cut]), Moments.of(vectors[cut:]))
     assert np.allclose(whole.sample_covariance, np.cov(vectors.T), atol=1e-6)
     assert summed_hash(ids[:cut], vectors[:cut]) + summed_hash(ids[cut:], vectors[cut:]) == summed_hash(ids, vectors)
+
+
+def test_the_driver_gets_one_sum_instead_of_a_model_from_every_task(spark, monkeypatch):
+    frame_type, sizes = type(spark.range(0)), []
+    to_arrow, model = frame_type.toArrow, np.ones(100_000, np.float32)
+    monkeypatch.setattr(frame_type, "toArrow", lambda frame: sizes.append((table := to_arrow(frame)).nbytes) or table)
+    with Blocks(spark.range(0, 16, numPartitions=16), lambda batch: [len(batch)]) as shards:
+        assert np.array_equal(shards.aggregate(lambda rows, sent: rows * sent, model), 16 * model)
+    assert model.nbytes < sum(sizes) < 2 * model.nbytes
