@@ -1,7 +1,9 @@
 """Exact density clustering (DBSCAN) of vectors of any width.
 
-Equal vectors are measured once. One range join counts the neighbours, and keeps the pairs where they are few.
-Only the vectors of crowded places are joined again, once the cores are known, and leave a spanning forest.
+Equal vectors are measured once. Each tile first finds the cores that its own vectors prove, and lets the lowest of
+each connected group, its root, stand for the others. One range join then counts the neighbours, and keeps the pairs
+of roots where they are few. Only the vectors of places that are crowded even so are joined again, once all cores
+are known, and leave a spanning forest.
 """
 
 from __future__ import annotations
@@ -36,18 +38,21 @@ def cluster_vectors(rows: DataFrame, key: str, vector: str, density: Density) ->
     distinct = points.groupBy("vector").agg(F.min(key).cast("bigint").alias("id"), F.count("*").alias("weight"))
     sites, site_count = materialize_counted(distinct)
     count, schema = partial(_count, PAIRS_PER_VECTOR), "a bigint, b bigint, n bigint, crowded boolean"
-    found = materialize(map_near_pairs(sites, site_count, density.radius, count, schema))
+    with_roots = partial(_with_roots, density.min_points)
+    found = materialize(map_near_pairs(sites, site_count, density.radius, count, schema, prepare=with_roots))
 
-    others = found.where("b IS NULL").groupBy(F.col("a").alias("id"))
-    counted = sites.join(others.agg(F.sum("n").alias("n"), F.bool_or("crowded").alias("crowded")), "id", "left")
+    facts = F.sum("n").alias("n"), F.min("b").alias("root"), F.bool_or("crowded").alias("crowded")
+    others = found.where("n > 0").groupBy(F.col("a").alias("id")).agg(*facts)
+    counted = sites.join(others, "id", "left").withColumn("root", F.coalesce("root", "id"))
     n_neighbors = F.col("weight") + F.coalesce("n", F.lit(0))
     counted = counted.withColumns({"n_neighbors": n_neighbors, "core": n_neighbors >= density.min_points})
     counted, sizes = materialize_measured(counted, crowded=F.count_if("crowded"))
-    crowded = counted.where("crowded").select("id", "vector", "core")
+    crowded = counted.where("crowded").select("id", "vector", "core", "root")
     forest = map_near_pairs(crowded, sizes["crowded"], density.radius, _link, "a bigint, b bigint")
-    pairs = found.where("b IS NOT NULL").select("a", "b").union(materialize(forest) if sizes["crowded"] else forest)
+    pairs = found.where("n = 0").select("a", "b").union(materialize(forest) if sizes["crowded"] else forest)
 
-    labelled = counted.join(_clusters(pairs, counted.where("core").select("id")), "id", "left")
+    clusters = _clusters(pairs, counted.where("core AND id = root").select("id"))
+    labelled = counted.join(clusters.withColumnRenamed("id", "root"), "root", "left")
     return lookup_join(points, labelled.select("vector", "n_neighbors", "core", "cluster"), "vector").select(
         key,
         "n_neighbors",
@@ -66,21 +71,36 @@ def _clusters(pairs: DataFrame, cores: DataFrame) -> DataFrame:
     return touching.groupBy(F.col("a").alias("id")).agg(F.min("cluster").alias("cluster"))
 
 
+def _with_roots(min_points: int, sites: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+    """Add ``root`` to sites in id order: the lowest that is reached through pairs of those already seen to be cores."""
+    weights, roots = sites["weight"].to_numpy(), np.arange(len(sites))
+    counts = weights.copy()
+    for a, b in pairs:
+        np.add.at(counts, a, weights[b])
+        np.add.at(counts, b, weights[a])
+        both = np.minimum(counts[a], counts[b]) >= min_points
+        roots = lowest_connected(len(sites), roots[a[both]], roots[b[both]])[roots]
+    return sites.append_column("root", sites["id"].take(roots))
+
+
 def _count(pairs_per_vector: int, sites: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
-    """A row without ``b`` for each site's ``n`` neighbours among these pairs, and the pairs unless ``crowded``."""
-    ids, weights, size = sites["id"], sites["weight"].to_numpy(), len(sites)
-    counts, seen, kept = np.zeros(size, np.int64), 0, []
+    """Each site with its root and its ``n`` neighbours among these pairs; unless ``crowded``, the pairs of roots."""
+    weights, size = sites["weight"].to_numpy(), len(sites)
+    roots, groups = np.unique(sites["root"].to_numpy(), return_inverse=True)
+    counts, links = np.zeros(size, np.int64), np.zeros(0, np.int64)
     for a, b in pairs:
         np.add.at(counts, a, weights[b])
         np.add.at(counts, b, weights[a])
-        if (seen := seen + len(a)) <= pairs_per_vector * size:
-            kept.append((a, b))
+        if len(links) <= pairs_per_vector * size:
+            a, b = groups[a], groups[b]
+            links = np.sort(np.append(links, (a * size + b)[a != b]), kind="stable")
+            links = links[np.diff(links, prepend=-1) > 0]
     rows = np.flatnonzero(counts)
-    crowded = seen > pairs_per_vector * len(rows)
-    yield _findings(ids.take(rows), pa.nulls(len(rows), pa.int64()), counts[rows], crowded)
-    if kept and not crowded:
-        a, b = map(np.concatenate, zip(*kept))
-        yield _findings(ids.take(a), ids.take(b), np.zeros(len(a), np.int64), crowded)
+    crowded = len(links) > pairs_per_vector * len(rows)
+    yield _findings(sites["id"].take(rows), sites["root"].take(rows), counts[rows], crowded)
+    if not crowded:
+        a, b = (pa.array(roots[own]) for own in np.divmod(links, size))
+        yield _findings(a, b, np.zeros(len(links), np.int64), crowded)
 
 
 def _findings(a: pa.Array, b: pa.Array, counts: np.ndarray, crowded: bool) -> pa.RecordBatch:
@@ -88,8 +108,8 @@ def _findings(a: pa.Array, b: pa.Array, counts: np.ndarray, crowded: bool) -> pa
 
 
 def _link(sites: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
-    """Each core with one of those that these pairs connect it to, and the few pairs of the other sites."""
-    ids, core, roots = sites["id"], sites["core"].to_numpy(zero_copy_only=False), np.arange(len(sites))
+    """Each core with one of those that these pairs connect it to, and the few pairs of the other sites, by root."""
+    ids, core, roots = sites["root"], sites["core"].to_numpy(zero_copy_only=False), np.arange(len(sites))
     for a, b in pairs:
         both, border = core[a] & core[b], core[a] != core[b]
         roots = lowest_connected(len(sites), roots[a[both]], roots[b[both]])[roots]

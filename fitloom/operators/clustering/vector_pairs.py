@@ -1,7 +1,7 @@
 """An exact range join of vectors of any width.
 
 Three lower bounds spare most pairs their measurement. A vector is copied only to tiles that its projection
-can reach. There it descends only into boxes of residents within reach. And it is measured in full against
+can reach. There it meets only boxes of residents within reach. And it is measured in full against
 a box only if its projection is close enough to that of one of them.
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +20,12 @@ from fitloom.functions.columns import as_column
 from fitloom.operators.blocks import matrix_of
 from fitloom.operators.bounded import empty_frame
 from fitloom.operators.clustering.vector_cells import ROUNDING, Departure, Layout, fit_layout, meet
+from fitloom.operators.clustering.vector_screen import Screen
 from fitloom.storage import materialize_counted
 
-BOX_VECTORS = 96
-
-_SLAB_VALUES = 1 << 20
+_SLAB_VALUES, _SLAB_VISITORS, _CHUNK_PAIRS = 1 << 18, 1 << 12, 1 << 16
+# Measuring a pair directly costs about as much as so many pairs of a matrix product.
+_DIRECT_COST = 64
 
 # Chunks of pairs within the radius, as two arrays of rows of a batch.
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
@@ -58,10 +58,12 @@ def map_near_pairs(
     function: Callable[[pa.RecordBatch, Pairs], Iterable[pa.RecordBatch]],
     schema: str,
     measured: Accumulator | None = None,
+    prepare: Callable[[pa.RecordBatch, Pairs], pa.RecordBatch] | None = None,
 ) -> DataFrame:
     """Show ``function`` every two of about ``count`` stored ``rows (id, vector, ...)`` within ``radius``, once.
 
     A call gets a batch of bounded size and some of the pairs among its rows, in chunks of bounded size.
+    Before that, ``prepare`` may add columns to each tile's rows, given all pairs within the tile.
     """
     if not 0 <= radius < math.inf:
         raise ValueError(f"the radius must be finite and not negative, not {radius}")
@@ -70,18 +72,20 @@ def map_near_pairs(
     layout = fit_layout(rows, F.col("vector"), count)
 
     def depart(tile: pa.RecordBatch) -> Departure:
+        if prepare is not None:
+            tile = prepare(tile, _Residents(layout, tile, radius).near_each_other())
         return Departure(tile, tile, _vectors_of(tile), np.full(len(tile), radius))
 
     def receive(tile: pa.RecordBatch, arrivals: Iterator[pa.RecordBatch | None]) -> Iterator[pa.RecordBatch]:
-        residents = _Residents(layout, _vectors_of(tile), radius)
+        residents = _Residents(layout, tile, radius)
         for visitors in arrivals:
             if visitors is None:
                 yield from function(tile, residents.near_each_other())
             else:
-                pairs = ((len(tile) + a, b) for a, b in residents.near(_vectors_of(visitors)))
+                pairs = ((len(tile) + a, b) for a, b in residents.near(visitors))
                 yield from function(pa.concat_batches([tile, visitors]), pairs)
         if measured is not None:
-            measured.add(residents.measured)
+            measured.add(residents.screen.measured)
 
     return meet(rows, layout, _vectors_of, depart, receive, schema, one_way=True)
 
@@ -95,68 +99,57 @@ def distances(first: np.ndarray, a: np.ndarray, second: np.ndarray, b: np.ndarra
     return found
 
 
-class _Box(NamedTuple):
-    """The residents ``start:end`` in tree order, their extent along the axes, and their two halves if they are many."""
-
-    start: int
-    end: int
-    low: np.ndarray
-    high: np.ndarray
-    halves: tuple[_Box, ...]
-
-
 class _Residents:
-    """The vectors of one tile in a tree of boxes. ``measured`` counts the pairs that were measured in full."""
+    """The vectors of one tile, behind a ``screen``."""
 
-    def __init__(self, layout: Layout, vectors: np.ndarray, radius: float) -> None:
-        self._layout, self._vectors, self._radius, self.measured = layout, vectors, radius, 0
-        self._places, self._order = layout.project(vectors)[0], np.arange(len(vectors))
-        self._root = self._box(0, len(vectors))
+    def __init__(self, layout: Layout, tile: pa.RecordBatch, radius: float) -> None:
+        self._vectors, self._radius = matrix_of(tile["vector"], None), radius
+        self.screen = Screen(layout.axes, self._vectors, np.zeros(len(tile)))
 
     def near_each_other(self) -> Pairs:
         """Every two residents within the radius, once."""
-        for earlier, b in self.near(self._vectors[self._order], own=True):
-            yield self._order[earlier], b
-
-    def near(self, visitors: np.ndarray, own: bool = False) -> Pairs:
-        """The rows of each visitor and resident within the radius. ``own`` visitors are the residents in tree order."""
-        places, errors = self._layout.project(visitors)
-        limits = np.square(self._radius * (1 + ROUNDING) + 2 * errors)
-        pending = [(self._root, np.arange(len(visitors)))]
-        while pending:
-            box, rows = pending.pop()
-            rows = rows[rows < box.end] if own else rows
-            gaps = places[rows]
-            gaps -= np.minimum(np.maximum(gaps, box.low), box.high)
-            if not len(rows := rows[np.einsum("ij,ij->i", gaps, gaps) <= limits[rows]]):
-                continue
-            pending += ((half, rows) for half in box.halves)
-            if not box.halves:
-                members = self._order[box.start : box.end]
-                squares, slack = _squares(places[rows], self._places[members])
-                rows = rows[~(squares.min(axis=0) - slack > limits[rows])]
-                a, b = self._within(visitors[rows], self._vectors[members])
-                if (kept := rows[a] < box.start + b if own else np.ones(len(a), bool)).any():
-                    yield rows[a[kept]], members[b[kept]]
-
-    def _box(self, start: int, end: int) -> _Box:
-        places, halves, middle = self._places[self._order[start:end]], (), (start + end) // 2
-        if len(places) > BOX_VECTORS:
-            by_side = np.argpartition(places[:, places.var(axis=0).argmax()], middle - start)
-            self._order[start:end] = self._order[start:end][by_side]
-            halves = self._box(start, middle), self._box(middle, end)
-        return _Box(start, end, places.min(axis=0), places.max(axis=0), halves)
+        for a, b in _gathered(self._near(self._vectors, own=True)):
+            once = (self.screen.box_of[a] != self.screen.box_of[b]) | (a < b)
+            yield a[once], b[once]
+
+    def near(self, visitors: pa.RecordBatch) -> Pairs:
+        """The rows of each visitor and resident within the radius."""
+        return _gathered(self._near(matrix_of(visitors["vector"], None), own=False))
+
+    def _near(self, visitors: np.ndarray, own: bool) -> Pairs:
+        shares, limits = np.ones(len(visitors)), np.full(len(visitors), self._radius**2, float)
+        for rows, members, excess, doubt in self.screen.candidates(visitors, shares, limits, _SLAB_VISITORS, own):
+            a, b = np.divmod(passed := np.flatnonzero(excess <= 0), len(members))
+            close = excess.take(passed) < -doubt[a]
+            a, b, unsure = rows[a], members[b], np.flatnonzero(~close)
+            if _DIRECT_COST * len(unsure) > excess.size:
+                a, b = self._within(visitors[rows].astype(float), self._vectors[members].astype(float))
+                yield rows[a], members[b]
+            else:
+                close[unsure] = distances(visitors, a[unsure], self._vectors, b[unsure]) <= self._radius
+                yield a[close], b[close]
 
     def _within(self, visitors: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A matrix product decides nearly all pairs. Those too close to call are measured directly."""
+        """A product in double precision decides nearly all pairs. Those too close to call are measured directly."""
         squares, slack = _squares(visitors, members)
-        self.measured += squares.size
         b, a = np.nonzero(~(squares > self._radius**2 + slack))
         close = squares[b, a] < self._radius**2 - slack[a]
         close[~close] = distances(visitors, a[~close], members, b[~close]) <= self._radius
         return a[close], b[close]
 
 
+def _gathered(pairs: Pairs) -> Pairs:
+    """The same pairs, with small chunks joined."""
+    waiting, count = [], 0
+    for chunk in pairs:
+        waiting.append(chunk)
+        if (count := count + len(chunk[0])) >= _CHUNK_PAIRS:
+            yield tuple(map(np.concatenate, zip(*waiting)))
+            waiting, count = [], 0
+    if count:
+        yield tuple(map(np.concatenate, zip(*waiting)))
+
+
 def _squares(visitors: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances with a column per visitor, and how far each column may be off."""
     visitors, members = visitors - members[0], members - members[0]

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import arrays_of
-from fitloom.operators.clustering import vector_cells, vector_ward
+from fitloom.operators.clustering import vector_cells, vector_density, vector_ward
+from fitloom.operators.clustering.density import Density
 from fitloom.operators.clustering.vector_pairs import vector_pairs
 from fitloom.operators.clustering.vector_screen import Screen
 from fitloom.operators.clustering.vector_ward import ward_tree
@@ -140,3 +141,15 @@ def test_a_tile_finds_its_links_with_few_pairs_in_double_precision(spark, embedd
     gaps = np.vecdot(vectors, vectors) - 2 * vectors @ vectors.T
     np.fill_diagonal(gaps, np.inf)
     assert np.array_equal(linked["nearest"], gaps.argmin(axis=1)) and sum(pairs) < 0.1 * gaps.size
+
+
+def test_a_dense_cloud_is_joined_once_and_leaves_fewer_links_than_vectors(spark, monkeypatch):
+    vectors, joined, links = np.random.default_rng(0).normal(size=(3000, 4)), [], []
+    join, clusters = vector_density.map_near_pairs, vector_density._clusters
+    monkeypatch.setattr(vector_density, "map_near_pairs", lambda *a, **named: joined.append(a[1]) or join(*a, **named))
+    monkeypatch.setattr(vector_density, "_clusters", lambda *a: links.append(a[0].count()) or clusters(*a))
+    found = fetched(vector_density.cluster_vectors(vector_frame(spark, vectors), "id", "vector", Density(1.5, 4)))
+    near = brute_force.distances(vectors, vectors) <= 1.5
+    assert np.array_equal(found.n_neighbors, near.sum(axis=1))
+    assert np.array_equal(found.cluster, np.where(near[:, near.sum(axis=1) >= 4].any(axis=1), 1, -1))
+    assert sum(joined) == 3000 and links[0] < 3000
