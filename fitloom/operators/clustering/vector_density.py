@@ -39,7 +39,7 @@ def cluster_vectors(rows: DataFrame, key: str, vector: str, density: Density) ->
     sites, site_count = materialize_counted(distinct)
     count, schema = partial(_count, PAIRS_PER_VECTOR), "a bigint, b bigint, n bigint, crowded boolean"
     with_roots = partial(_with_roots, density.min_points)
-    found = materialize(map_near_pairs(sites, site_count, density.radius, count, schema, prepare=with_roots))
+    found = map_near_pairs(sites, site_count, density.radius, count, schema, prepare=with_roots)
 
     facts = F.sum("n").alias("n"), F.min("b").alias("root"), F.bool_or("crowded").alias("crowded")
     others = found.where("n > 0").groupBy(F.col("a").alias("id")).agg(*facts)
@@ -49,7 +49,7 @@ def cluster_vectors(rows: DataFrame, key: str, vector: str, density: Density) ->
     counted, sizes = materialize_measured(counted, crowded=F.count_if("crowded"))
     crowded = counted.where("crowded").select("id", "vector", "core", "root")
     forest = map_near_pairs(crowded, sizes["crowded"], density.radius, _link, "a bigint, b bigint")
-    pairs = found.where("n = 0").select("a", "b").union(materialize(forest) if sizes["crowded"] else forest)
+    pairs = found.where("n = 0").select("a", "b").union(forest)
 
     clusters = _clusters(pairs, counted.where("core AND id = root").select("id"))
     labelled = counted.join(clusters.withColumnRenamed("id", "root"), "root", "left")

@@ -21,7 +21,8 @@ from fitloom.operators.blocks import matrix_of
 from fitloom.operators.bounded import empty_frame
 from fitloom.operators.clustering.vector_cells import ROUNDING, Departure, Layout, fit_layout, meet
 from fitloom.operators.clustering.vector_screen import Screen
-from fitloom.storage import materialize_counted
+from fitloom.session import small_batches
+from fitloom.storage import materialize, materialize_counted
 
 _SLAB_VALUES, _SLAB_VISITORS, _CHUNK_PAIRS = 1 << 18, 1 << 12, 1 << 16
 # Measuring a pair directly costs about as much as so many pairs of a matrix product.
@@ -42,13 +43,13 @@ def vector_pairs(
     def listed(batch: pa.RecordBatch, pairs: Pairs) -> Iterator[pa.RecordBatch]:
         ids, vectors = batch["id"].to_numpy(), matrix_of(batch["vector"], None)
         for a, b in pairs:
-            both_ways = ids[np.append(a, b)], ids[np.append(b, a)], np.tile(distances(vectors, a, vectors, b), 2)
-            yield pa.record_batch([*both_ways], names=["id", "neighbor_id", "distance"])
+            yield pa.record_batch({"id": ids[a], "neighbor_id": ids[b], "distance": distances(vectors, a, vectors, b)})
 
     columns = as_column(key).cast("bigint").alias("id"), as_column(vector).alias("vector")
     points, count = materialize_counted(rows.select(*columns))
     others = map_near_pairs(points, count, radius, listed, "id bigint, neighbor_id bigint, distance double", measured)
-    return others.union(points.select("id", "id", F.lit(0.0))).withColumnRenamed("id", key)
+    both_ways = others.union(others.select("neighbor_id", "id", "distance"))
+    return both_ways.union(points.select("id", "id", F.lit(0.0))).withColumnRenamed("id", key)
 
 
 def map_near_pairs(
@@ -63,7 +64,7 @@ def map_near_pairs(
     """Show ``function`` every two of about ``count`` stored ``rows (id, vector, ...)`` within ``radius``, once.
 
     A call gets a batch of bounded size and some of the pairs among its rows, in chunks of bounded size.
-    Before that, ``prepare`` may add columns to each tile's rows, given all pairs within the tile.
+    Before that, ``prepare`` may add columns to each tile's rows, given all pairs within the tile. The result is stored.
     """
     if not 0 <= radius < math.inf:
         raise ValueError(f"the radius must be finite and not negative, not {radius}")
@@ -87,7 +88,8 @@ def map_near_pairs(
         if measured is not None:
             measured.add(residents.screen.measured)
 
-    return meet(rows, layout, _vectors_of, depart, receive, schema, one_way=True)
+    with small_batches(rows.sparkSession):
+        return materialize(meet(rows, layout, _vectors_of, depart, receive, schema, one_way=True))
 
 
 def distances(first: np.ndarray, a: np.ndarray, second: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -119,7 +119,8 @@ def test_the_screen_loses_no_pair_at_its_limit_and_vouches_for_none_beyond(scale
     shares, squares = 1 / chance.integers(1, 50, len(vectors)), np.square(vectors[:, None] - vectors).sum(axis=2)
     costs = squares / (shares[:, None] + shares)
     limits, (possible, certain) = np.sort(costs)[:, 5], np.zeros((2, *costs.shape), bool)
-    for rows, members, excess, doubt in Screen(np.eye(20, 12), vectors, shares).candidates(vectors, shares, limits, 250):
+    screen = Screen(np.eye(20, 12), vectors, shares)
+    for rows, members, excess, doubt in screen.candidates(vectors, shares, limits, 250):
         possible[np.ix_(rows, members)], certain[np.ix_(rows, members)] = excess <= 0, excess < -doubt[:, None]
     within = costs <= limits[:, None]
     assert possible[within].all() and within[certain].all() and possible.mean() < 0.1
@@ -134,7 +135,8 @@ def test_a_tile_finds_its_links_with_few_pairs_in_double_precision(spark, embedd
 
     monkeypatch.setattr(vector_ward._Hosts, "_best_links", counted)
     fields = [("id", int), ("size", int), ("nearest", int), ("cost", float), ("gone", bool)]
-    clusters, ids = np.zeros(len(vectors), [*fields, ("anchor", float, 64), ("sums", float, 64)]), np.arange(len(vectors))
+    ids = np.arange(len(vectors))
+    clusters = np.zeros(len(ids), [*fields, ("anchor", float, 64), ("sums", float, 64)])
     clusters["id"], clusters["size"], clusters["cost"], clusters["anchor"] = ids, 1, np.inf, vectors
     layout = vector_cells.fit_layout(vector_frame(spark, vectors), F.col("vector"), len(vectors))
     linked = vector_ward._Hosts(layout, clusters).linked(clusters, ids)
@@ -153,3 +155,16 @@ def test_a_dense_cloud_is_joined_once_and_leaves_fewer_links_than_vectors(spark,
     assert np.array_equal(found.n_neighbors, near.sum(axis=1))
     assert np.array_equal(found.cluster, np.where(near[:, near.sum(axis=1) >= 4].any(axis=1), 1, -1))
     assert sum(joined) == 3000 and links[0] < 3000
+
+
+def test_a_worker_is_handed_its_visitors_a_few_at_a_time(spark, embeddings, monkeypatch):
+    each_key = vector_cells._each_key
+
+    def small(batch):
+        assert batch.slice(0, len(batch) - 1).nbytes < 60_000
+        return batch
+
+    monkeypatch.setattr("fitloom.session.SMALL_BATCH_BYTES", 50_000)
+    monkeypatch.setattr(vector_cells, "_each_key", lambda function, batches: each_key(function, map(small, batches)))
+    found = vector_pairs(vector_frame(spark, embeddings[:1500]), "id", "vector", 3.5)
+    assert_same_rows(found, all_pairs(np.arange(1500), embeddings[:1500], 3.5))
