@@ -2,6 +2,7 @@
 
 import csv
 import math
+import tracemalloc
 from pathlib import Path
 
 import duckdb
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from fitloom.operators.bounded import small_frame
+from fitloom.operators.learning.rows import RowBlock
 from fitloom.plans import result_sql
 from fitloom.sources.tables import SCHEMAS
 
@@ -122,3 +124,20 @@ def _close(a, b, tolerance):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+def dense_block(rows, width):
+    """Random training rows of two labels, without indicators."""
+    chance = np.random.default_rng(0)
+    labels, dense = chance.integers(0, 2, rows), chance.normal(size=(rows, width))
+    return RowBlock("train", np.arange(rows), labels, dense, np.zeros((rows, 0), np.int32), np.arange(width))
+
+
+def peak_bytes(action):
+    """The most memory that an action has allocated at any one time."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
