@@ -19,7 +19,7 @@ from fitloom.plans.proteins import classifiers
 from fitloom.sources.outputs import OutputFolder
 from fitloom.sources.tables import read_table
 from tests import brute_force
-from tests.support import fetched, written_csv, written_table
+from tests.support import dense_block, fetched, peak_bytes, written_csv, written_table
 
 WIDTH = 32
 SHAPE = Architecture((20, 5), (1, 2, 3))
@@ -286,3 +286,9 @@ def test_convolutional_run_learns_and_stops_early(spark, odd_dir, tmp_path):
     with classifiers.stratified_design(classifiers.as_examples(records)) as everything:
         correct = saved.predict(everything).where("predicted = label").count()
     assert correct == pytest.approx(found.eval("n_train * train_acc + n_val * val_acc").iloc[-1])
+
+
+def test_a_narrow_network_converts_wide_rows_a_few_at_a_time():
+    rows, shape = dense_block(5000, 320), Architecture((64, 64))
+    weights = np.ones((320, 64), np.float32), np.ones(shape.upper_size, np.float32)
+    assert peak_bytes(lambda: network.summed_gradient(shape, rows, *weights)) < 4 << 20
