@@ -101,3 +101,16 @@ def test_a_basis_too_large_for_a_gang_is_multiplied_only_if_its_start_falls_shor
         assert np.allclose(spectrum.singular_values, values[:30], rtol=0.001)
         assert np.allclose(spectrum.shares.cumsum(), shares[:30].cumsum(), atol=0.001)
         assert np.allclose((matrix @ basis).var(axis=0) / matrix.var(axis=0).sum(), spectrum.shares, rtol=1e-4)
+
+
+def test_a_basis_of_twenty_megabytes_is_never_iterated_by_the_driver(spark, monkeypatch):
+    chance, width = np.random.default_rng(0), 200_000
+    codes = (chance.random((3000, 2)) ** 2 * 100).astype(int) * 1000 + [1, 100_001]
+    rows = [(no, 0, "train", [chance.normal()], own) for no, own in enumerate(codes.tolist())]
+    frame = small_frame(spark, rows, "id bigint, label int, split string, features array<double>, slots array<bigint>")
+    matrix = np.column_stack([[row[3] for row in rows], (codes[:, :, None] == np.unique(codes)).any(axis=1)])
+    monkeypatch.setattr(Design, "sweep", None)
+    with Design(frame, "id", width, len(rows), partitions=3) as design:
+        spectrum = svd.design_spectrum(design, max_components=5)
+    assert isinstance(spectrum.vectors, slots.SlotTable)
+    assert np.allclose(spectrum.singular_values, exact_spectrum(matrix)[0][:5], rtol=0.001)
