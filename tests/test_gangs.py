@@ -2,6 +2,7 @@
 
 import uuid
 from itertools import islice
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark import TaskContext
 
 from fitloom.operators import gang, stints
 from fitloom.operators.bounded import small_frame
-from fitloom.operators.learning import network, selection, sliced
+from fitloom.operators.learning import network, selection, silence, sliced
 from fitloom.operators.learning.design import Design
 from fitloom.operators.learning.network import Architecture
 from fitloom.plans.proteins import classifiers
@@ -100,6 +101,21 @@ def test_a_sliced_network_equals_a_copied_one(design, job_by_job, four_slots, mo
     assert np.allclose(found, expected, atol=1e-5)
 
 
+def test_rows_in_short_ordered_slabs_give_the_same_curve(design, job_by_job, four_slots, monkeypatch):
+    monkeypatch.setattr(sliced, "_layout", lambda *_: (2, 2))
+    monkeypatch.setattr(silence, "_ORDERED_ROWS", 32)
+    curve, _ = sliced.train_sliced(design, SHAPE, [1, 7, 12])
+    assert set(curve) == {1, 7, 12} and curve[12]["test"].rows == 50
+    assert_same_curve(curve, job_by_job)
+
+
+@pytest.mark.parametrize(("cores", "layout"), [(6, (2, 3)), (8, (2, 4)), (10, (3, 3)), (12, (3, 4))])
+def test_replicas_do_not_leave_many_cores_idle(monkeypatch, cores, layout):
+    monkeypatch.setattr(sliced, "gang_slots", lambda _: cores)
+    rows = SimpleNamespace(spark=None, label_counts=["train"], size=lambda _: 80_000)
+    assert sliced._layout(rows, sliced.SlicedNetwork(Architecture((1024,) * 4), 64)) == layout
+
+
 def test_a_stopped_network_is_taken_up_by_gangs_of_other_sizes(design, job_by_job, four_slots, tmp_path, monkeypatch):
     """The rows do not fit the gang here, so every stint is one epoch."""
     layouts, output = [(4, 1), (3, 1)], OutputFolder(design.spark, str(tmp_path))
