near_duplicates: shuffle the MinHash bands once

Symptom: Finding the hub of each bucket took over half of the query's shuffle and had its largest task.
Evidence: On 0.51 GB the 11.3 million band rows were shuffled twice, 143 MB to group them and 204 MB to join the groups back; the grouping held 168 MB in a task.
Fix: A window gives each row its bucket's hub and size in one shuffle. Hot buckets bypass the window and are still grouped and looked up, so none lands in one task.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 558 -> 493 s, shuffle 0.43 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3634 -> 2476 s, shuffle 9.63 -> 6.97 GB, spill 3.73 -> 0.00 GB, read 19.54 -> 18.49 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 772 -> 304 MB; with hot keys, at 0.6 GB of input CPU 1884 -> 898 s, shuffle 1.09 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.01 GB, longest task 98 -> 24 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -28,7 +28,7 @@ from fitloom.llm.minhash import HASHES, Similarity
 from fitloom.llm.prefix_filter import suspects_by_rare_shingles
 from fitloom.llm.words import offsets_of, utf8_bytes
 from fitloom.operators.clustering.components import connected_components
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, with_aggregates
 
 # Members per tile around a hub, and per side of a tile across classes.
 HUB_TILE, TILE_SIDE = 32, 128
@@ -103,9 +103,8 @@ def _hub_members(sketches: DataFrame, width: int) -> DataFrame:
     """Each document with every lower ``hub`` of its buckets, the largest ``size``, and their ``bands`` as bits."""
     bands = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(HASHES // width - 1))))
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
-    bands = bands.select("doc_id", "band", bucket.alias("bucket"))
-    buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
-    members = lookup_join(bands, store(buckets.where("size > 1")), "bucket").where("doc_id != hub")
+    bands = bands.select(bucket.alias("bucket"), "doc_id", "band")
+    members = with_aggregates(bands, "bucket", hub=F.min("doc_id"), size=F.count("*")).where("doc_id != hub")
     shared = F.expr(f"bit_or(shiftleft(1L, band % {_BAND_BITS})) AS bands")
     return store(members.groupBy("hub", "doc_id").agg(F.max("size").alias("size"), shared))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -46,6 +46,22 @@ def star_join(
     return joined
 
 
+def with_aggregates(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
+    """Add to each row some ``aggregates`` of all rows with its ``key``, which may be hot but is never null.
+
+    A window takes one shuffle, where grouping and joining back take two. It would put a hot key into
+    one task, though, so the few hot keys are grouped and looked up instead.
+    """
+    windows = {name: column.over(Window.partitionBy(key)) for name, column in aggregates.items()}
+    hot_keys = list(_salts_of_hot_keys(rows, [key]))
+    if not hot_keys:
+        return rows.withColumns(windows)
+    is_hot = _key_hash(rows, [key]).isin(hot_keys)
+    hot, others = rows.where(is_hot), rows.where(~is_hot)
+    grouped = materialize(hot.groupBy(key).agg(*(column.alias(name) for name, column in aggregates.items())))
+    return others.withColumns(windows).unionByName(lookup_join(hot, grouped, key))
+
+
 def measured(lookup: DataFrame) -> DataFrame:
     """A lookup whose size can be trusted.
 

@@ -118,3 +118,18 @@ def test_a_much_repeated_row_takes_one_seat_in_a_tile(spark, seats):
     found = near_duplicates.near_duplicate_classes(frame(spark, documents([text, f"{text} more"]) * 500))
     assert_same_rows(found, [(0, 96, 0, True), (1, 97, 0, False)] * 500)
     assert max(seats) == 2
+
+
+def test_the_bands_are_shuffled_once(spark, monkeypatch, capsys, no_broadcast):
+    store = near_duplicates.store
+    monkeypatch.setattr(near_duplicates, "store", lambda table: table.explain() or store(table))
+    near_duplicates.near_duplicate_classes(frame(spark, documents([prose(0, 100), prose(0, 101)])))
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(bucket") == 1
+
+
+def test_odd_rows_and_empty_tables_need_no_broadcast(spark, no_broadcast):
+    text, version = prose("original", 100), prose("second version", 50)
+    rows = documents([text, text.upper(), f"{text} more", f"{version} more", prose("twice", 40)]) + ODD_ROWS
+    found = near_duplicates.near_duplicate_classes(frame(spark, [*rows, (None, text, "en", "web", 1)]))
+    assert_same_rows(found, [*plain.duplicate_classes(rows, 5), (None, 96, 0, False)])
+    assert near_duplicates.near_duplicate_classes(frame(spark, [])).isEmpty()

@@ -49,6 +49,22 @@ def test_more_tasks_salt_more_keys(spark, no_broadcast, monkeypatch):
     assert sum(sizes) == 60_000 and max(sizes) < 12_000
 
 
+@pytest.mark.parametrize("key", ["id div 3", "if(id < 20000, -1, id div 3)", "id % 2"])
+def test_aggregates_equal_grouping_and_joining_back(spark, no_broadcast, key):
+    rows = spark.range(60_000).selectExpr("id", f"{key} AS key")
+    grouped = rows.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("size"))
+    found = joins.with_aggregates(rows, "key", first=F.min("id"), size=F.count("*"))
+    assert fetched(found, "id").equals(fetched(rows.join(grouped, "key").select(found.columns), "id"))
+
+
+def test_aggregates_of_a_hot_key_fill_no_task(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = joins.with_aggregates(rows, "key", size=F.count("*"))
+        placed = fetched(found.withColumn("task", F.spark_partition_id()), "id")
+    assert placed["size"].max() == 20_000 and placed.task.value_counts().max() < 7_500
+
+
 def test_positions_are_exact_in_a_hot_group(skewed):
     found = fetched(ranking.with_position(skewed.dropna(), [F.desc("id")], by=["key"]), "id")
     assert found.position.tolist() == [*range(20_000, 0, -1), *[1] * 39_990]
