near_duplicates: keep documents without a partner out of the joins

Symptom: Shuffle jumps each time a list of ids outgrows the broadcast threshold, until every text and signature of the corpus is shuffled to pick out a few.
Evidence: The join of texts to their tiles shuffled no text by id on 0.10 GB and 74 MB on 0.51 GB. The joins of the whole corpus to its candidates and exact copies have the same plan, but still broadcast at these sizes.
Fix: Where such a list cannot be broadcast, a Bloom filter of at most 32 MB first sets aside the rows that cannot match. Exact joins still decide every result.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 558 -> 493 s, shuffle 0.43 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3634 -> 2476 s, shuffle 9.63 -> 6.97 GB, spill 3.73 -> 0.00 GB, read 19.54 -> 18.49 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 772 -> 304 MB; with hot keys, at 0.6 GB of input CPU 1884 -> 898 s, shuffle 1.09 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.01 GB, longest task 98 -> 24 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -6,6 +6,7 @@ A filter has a largest size. Beyond it, more hashes pass that were never added,
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.batches import Columns, map_columns
+from fitloom.operators.blocks import map_batches
+from fitloom.operators.bounded import fits_broadcast
 
+# A filter ahead of a join takes 32 MB at most. Beyond so many keys it would let a quarter of all strangers pass.
+SIFT_BLOCKS, SIFT_KEYS = 1 << 22, 1 << 26
+_SIFT_KEYS_PER_BLOCK = 4
 _BLOCKS_PER_HASH = 4
 _BITS_PER_HASH = 6
 
@@ -38,6 +44,33 @@ def may_hold(blocks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (blocks[block] & bits) == bits
 
 
+def sift(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose ``key`` may be in a stored ``lookup``, and the others, which a join need not shuffle.
+
+    The key has the same type in both. If the lookup can be broadcast, or is too large for a filter, all
+    rows come first and None second.
+    """
+    if fits_broadcast(lookup) or (count := lookup.count()) > SIFT_KEYS:
+        return rows, None
+    hashed, size = F.xxhash64(key), min(count // _SIFT_KEYS_PER_BLOCK + 1, SIFT_BLOCKS)
+    sent = rows.sparkSession.sparkContext.broadcast(bloom_filter(lookup.select(hashed.alias("hash")), count, size))
+
+    def sifted(passing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.drop_columns("_hash").filter(may_hold(sent.value, batch["_hash"].to_numpy()) == passing)
+
+    marked = rows.withColumn("_hash", hashed)
+    likely, others = (map_batches(marked, partial(sifted, passing), rows.schema) for passing in (True, False))
+    return likely, others
+
+
+def narrow_to(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in a stored ``lookup``, and a few others where that spares the rows a shuffle."""
+    keys = lookup.select(key)
+    likely, others = sift(rows, keys, key)
+    return rows.join(keys, key, "left_semi") if others is None else likely
+
+
 def _marks(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """For each hash, its block in a filter of this size and the bits that it sets there."""
     bits = np.bitwise_or.reduce([1 << (hashes >> 6 * number & 63) for number in range(_BITS_PER_HASH)])

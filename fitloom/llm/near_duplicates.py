@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.batches import Columns, map_keyed, map_texts, numbers
+from fitloom.llm.bloom import narrow_to, sift
 from fitloom.llm.corpus import doc_id, store, whole_row, whole_text
 from fitloom.llm.minhash import HASHES, Similarity
 from fitloom.llm.prefix_filter import suspects_by_rare_shingles
 from fitloom.llm.words import offsets_of, utf8_bytes
 from fitloom.operators.clustering.components import connected_components
 from fitloom.operators.joins import lookup_join, with_aggregates
+from fitloom.session import small_batches
 
 # Members per tile around a hub, and per side of a tile across classes.
 HUB_TILE, TILE_SIDE = 32, 128
@@ -57,14 +59,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     sketches = rows.where(F.col("signature").isNotNull()).select("doc_id", "n_shingles", "signature")
     members = _hub_members(sketches, similarity.band_width)
     candidates = store(members.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct())
-    sketches, texts = (store(table.join(candidates, "doc_id", "left_semi")) for table in (sketches, texts))
-    if texts.count() > candidates.count():
+    with small_batches(docs.sparkSession):
+        sketches, texts = (store(narrow_to(table, candidates, "doc_id")) for table in (sketches, texts))
+    if texts.count() > texts.select("doc_id").distinct().count():
         # The repeats of a row would all sit in the same tiles, and be compared with all those of its partners.
         sketches, texts = store(sketches.distinct()), store(texts.distinct())
 
     def classes(seats: DataFrame) -> DataFrame:
         survivors = store(map_keyed(seats.join(sketches, "doc_id"), "tile", partial(_prune, similarity), _SURVIVORS))
-        links = map_keyed(survivors.join(texts, "doc_id"), "tile", partial(_confirm, similarity), "a bigint, b bigint")
+        with_texts = survivors.join(narrow_to(texts, survivors, "doc_id"), "doc_id")
+        links = map_keyed(with_texts, "tile", partial(_confirm, similarity), "a bigint, b bigint")
         return connected_components(links, [], TASK_LINKS)
 
     around_hubs = classes(_hub_tiles(members))
@@ -93,7 +97,11 @@ def _collapse_equal_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "doc_id bigint, n_shingles bigint, fingerprint binary, signature binary"
     sketches = store(map_texts(texts, lambda chunk: (chunk["doc_id"], *similarity.sketch(chunk["text"])), schema))
     sets = sketches.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("fingerprint").alias("copies"))
-    joined = lookup_join(sketches, store(sets.where("copies > 1").drop("copies")), "fingerprint", "left")
+    copied = store(sets.where("copies > 1").drop("copies"))
+    likely, single = sift(sketches, copied, "fingerprint")
+    joined = lookup_join(likely, copied, "fingerprint", "left")
+    if single is not None:
+        joined = joined.unionByName(single, allowMissingColumns=True)
     node = F.coalesce("node", "doc_id")
     signature = F.when(node == F.col("doc_id"), F.col("signature"))
     return store(joined.select("doc_id", "n_shingles", node.alias("node"), signature.alias("signature")))
@@ -138,7 +146,8 @@ def _cross_class_tiles(members: DataFrame, classes: DataFrame, texts: DataFrame,
 
 def _crowd_tiles(seats: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Seats for the pairs that the rare shingles suggest, and grids for the members whom they cannot tell apart."""
-    pairs, crowd = suspects_by_rare_shingles(texts.join(classes, "doc_id"), similarity)
+    with_classes = narrow_to(texts, classes, "doc_id").join(classes, "doc_id")
+    pairs, crowd = suspects_by_rare_shingles(with_classes, similarity)
 
     # One of two must lead, and one must be outside the largest class: either the same one or the other.
     ways = F.expr("stack(2, 0, leads AND outside, true, 1, outside AND NOT leads, leads AND NOT outside)")

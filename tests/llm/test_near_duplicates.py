@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fitloom.llm import jobs, near_duplicates
+from fitloom.llm import bloom, jobs, near_duplicates
 from fitloom.llm.minhash import BATCH, HASHES, Similarity
+from fitloom.session import session_setting
 from tests.llm import plain
 from tests.llm.samples import ODD_ROWS, core_rows, documents, frame, prose
 from tests.support import assert_same_rows
@@ -127,9 +128,43 @@ def test_the_bands_are_shuffled_once(spark, monkeypatch, capsys, no_broadcast):
     assert capsys.readouterr().out.count("Exchange hashpartitioning(bucket") == 1
 
 
-def test_odd_rows_and_empty_tables_need_no_broadcast(spark, no_broadcast):
+@pytest.mark.parametrize("sift_keys", [bloom.SIFT_KEYS, 0])
+def test_odd_rows_and_empty_tables_need_no_broadcast(spark, monkeypatch, no_broadcast, sift_keys):
+    monkeypatch.setattr(bloom, "SIFT_KEYS", sift_keys)
     text, version = prose("original", 100), prose("second version", 50)
     rows = documents([text, text.upper(), f"{text} more", f"{version} more", prose("twice", 40)]) + ODD_ROWS
     found = near_duplicates.near_duplicate_classes(frame(spark, [*rows, (None, text, "en", "web", 1)]))
     assert_same_rows(found, [*plain.duplicate_classes(rows, 5), (None, 96, 0, False)])
     assert near_duplicates.near_duplicate_classes(frame(spark, [])).isEmpty()
+
+
+def shuffled_rows(plan, columns):
+    """The rows written by each shuffle of an executed plan that carries one of these columns."""
+    if plan.nodeName() == "Exchange" and columns & set(plan.schema().fieldNames()):
+        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    for child in range(plan.children().size()):
+        yield from shuffled_rows(plan.children().apply(child), columns)
+
+
+def test_texts_and_signatures_without_a_partner_are_not_shuffled(spark, monkeypatch, no_broadcast):
+    counts, store = [], near_duplicates.store
+
+    def counted(table):
+        table.collect()
+        counts.extend(shuffled_rows(table._jdf.queryExecution().executedPlan(), {"text", "signature"}))
+        return store(table)
+
+    monkeypatch.setattr(near_duplicates, "store", counted)
+    texts = [prose(number, 60) for number in range(1000)]
+    rows = documents(texts + texts[:10] + [f"{text} more" for text in texts[10:20]])
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = near_duplicates.near_duplicate_classes(store(frame(spark, rows)))
+    assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), enumerate(range(20), 1000))
+    assert 20 <= max(counts) < 100
+
+
+def test_a_full_filter_lets_strangers_pass_but_changes_no_class(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(bloom, "SIFT_BLOCKS", 1)
+    texts = [prose(number, 60) for number in range(100)]
+    rows = documents(texts + texts[:40] + [f"{text} more" for text in texts[30:70]]) + ODD_ROWS
+    assert_same_rows(near_duplicates.near_duplicate_classes(frame(spark, rows)), plain.duplicate_classes(rows, 5))
