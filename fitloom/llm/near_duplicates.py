near_duplicates: compare shared shingles once per document, not per pair

Symptom: Confirming links across classes grows much faster than the corpus.
Evidence: That stage got 1,610 rows on 0.10 GB and 14,154 on 0.51 GB, where it took 11 s. Each pair compared the words of all its shared shingles again and built their intersection.
Fix: In a tile with more pairs than documents, the cached sets share one object per shingle, so matches are found by identity. The overlap is counted from the small difference of two sets. It is still exact.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 558 -> 493 s, shuffle 0.43 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3634 -> 2476 s, shuffle 9.63 -> 6.97 GB, spill 3.73 -> 0.00 GB, read 19.54 -> 18.49 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 772 -> 304 MB; with hot keys, at 0.6 GB of input CPU 1884 -> 898 s, shuffle 1.09 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.01 GB, longest task 98 -> 24 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -215,12 +215,17 @@ def _confirm(similarity: Similarity, tile: pa.RecordBatch) -> Columns:
     for row, document in enumerate(ids):
         versions[document].append(row)
 
+    # Sets that all stay cached and meet often share one object per shingle, which matches without reading its words.
+    meet_often = texts.nbytes <= _CACHED_BYTES and len(tile["partners"].flatten()) > len(tile)
+    known: dict[tuple, tuple] = {}
+
     @lru_cache(max(2, len(tile) * _CACHED_BYTES // texts.nbytes))
     def shingles(row: int) -> set:
-        return similarity.shingles(texts[row].as_py())
+        own = similarity.shingles(texts[row].as_py())
+        return {known.setdefault(shingle, shingle) for shingle in own} if meet_often else own
 
     def alike(one: set, other: set) -> bool:
-        shared = len(one & other)
+        shared = len(one) - len(one - other)
         return similarity.reaches(shared, len(one) + len(other) - shared)
 
     merged: dict[int, int] = {}

@@ -168,3 +168,23 @@ def test_a_full_filter_lets_strangers_pass_but_changes_no_class(spark, monkeypat
     texts = [prose(number, 60) for number in range(100)]
     rows = documents(texts + texts[:40] + [f"{text} more" for text in texts[30:70]]) + ODD_ROWS
     assert_same_rows(near_duplicates.near_duplicate_classes(frame(spark, rows)), plain.duplicate_classes(rows, 5))
+
+
+def test_the_words_of_a_shingle_are_compared_once_per_document_not_per_pair(monkeypatch):
+    compared, shingles = [], Similarity.shingles
+
+    class Counted(tuple):
+        __hash__ = tuple.__hash__
+
+        def __eq__(self, other):
+            compared.append(self)
+            return super().__eq__(other)
+
+    monkeypatch.setattr(Similarity, "shingles", lambda self, text: set(map(Counted, shingles(self, text))))
+    pages = [f"{prose('template', 260)} {prose(number, 45)}" for number in range(40)]
+    # A second version of page 39 is all that links it with page 7.
+    ids, texts = [*range(40), 39], [*pages, f"{pages[7]} more"]
+    partners = [list(range(own + 1, 40)) for own in ids]
+    tile = pa.record_batch({"doc_id": ids, "component": ids, "partners": partners, "text": texts})
+    assert near_duplicates._confirm(Similarity(2), tile) == ([7], [39])
+    assert len(compared) < 305 * len(texts)
