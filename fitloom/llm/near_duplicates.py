near_duplicates: prune small tiles together

Symptom: Pruning candidates around hubs took as long as confirming them on their full texts.
Evidence: On 0.51 GB that stage took 13 s for only 73,158 rows, 1 s of it in the JVM. Most tiles hold two documents, and each paid for a full series of NumPy calls.
Fix: Whole tiles are pruned about 64 rows at a time. Pairs still form only within a tile and pass the same tests.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 558 -> 493 s, shuffle 0.43 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3634 -> 2476 s, shuffle 9.63 -> 6.97 GB, spill 3.73 -> 0.00 GB, read 19.54 -> 18.49 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 772 -> 304 MB; with hot keys, at 0.6 GB of input CPU 1884 -> 898 s, shuffle 1.09 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.01 GB, longest task 98 -> 24 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -27,7 +27,7 @@ from fitloom.llm.bloom import narrow_to, sift
 from fitloom.llm.corpus import doc_id, store, whole_row, whole_text
 from fitloom.llm.minhash import HASHES, Similarity
 from fitloom.llm.prefix_filter import suspects_by_rare_shingles
-from fitloom.llm.words import offsets_of, utf8_bytes
+from fitloom.llm.words import offsets_of, ranges, utf8_bytes
 from fitloom.operators.clustering.components import connected_components
 from fitloom.operators.joins import lookup_join, with_aggregates
 from fitloom.session import small_batches
@@ -39,6 +39,8 @@ CROWD = 128
 TASK_LINKS = 10_000
 # Text whose shingle sets a task keeps at a time; the sets are about 25 times as large.
 _CACHED_BYTES = 2 << 20
+# Most tiles have two or three seats, so small tiles are pruned together, about so many seats at a time.
+_SEATS_AT_ONCE = 64
 # With more bands than bits, some pairs are merely compared twice.
 _BAND_BITS = 63
 _SURVIVORS = "tile bigint, doc_id bigint, component bigint, partners array<bigint>"
@@ -66,7 +68,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         sketches, texts = store(sketches.distinct()), store(texts.distinct())
 
     def classes(seats: DataFrame) -> DataFrame:
-        survivors = store(map_keyed(seats.join(sketches, "doc_id"), "tile", partial(_prune, similarity), _SURVIVORS))
+        with_sketches = seats.join(sketches, "doc_id")
+        survivors = store(map_keyed(with_sketches, "tile", partial(_prune, similarity), _SURVIVORS, _SEATS_AT_ONCE))
         with_texts = survivors.join(narrow_to(texts, survivors, "doc_id"), "doc_id")
         links = map_keyed(with_texts, "tile", partial(_confirm, similarity), "a bigint, b bigint")
         return connected_components(links, [], TASK_LINKS)
@@ -187,24 +190,26 @@ def _rename(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.withColumn("node", F.coalesce("component", "node")).drop("component")
 
 
-def _prune(similarity: Similarity, tile: pa.RecordBatch) -> Columns:
-    """The documents of a tile that have plausible partners, those on the left with a list of them."""
-    ids, classes, sizes = numbers(tile, "doc_id", "component", "n_shingles")
-    on_left, only_right, bands = numbers(tile, "on_left", "only_right", "bands")
-    signatures = np.frombuffer(utf8_bytes(tile["signature"])[0], np.uint8).reshape(len(tile), HASHES)
+def _prune(similarity: Similarity, seats: pa.RecordBatch) -> Columns:
+    """The documents of whole, sorted tiles that have plausible partners, those on the left with a list of them."""
+    tiles, ids, classes, sizes = numbers(seats, "tile", "doc_id", "component", "n_shingles")
+    on_left, only_right, bands = numbers(seats, "on_left", "only_right", "bands")
+    signatures = np.frombuffer(utf8_bytes(seats["signature"])[0], np.uint8).reshape(len(seats), HASHES)
 
-    left, right = np.flatnonzero(on_left)[:, None], np.flatnonzero(~on_left)
-    sizes_allow = similarity.reaches(np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right]))
-    rows, columns = np.nonzero(sizes_allow & (only_right[right] | (classes[left] < classes[right])))
-    a, b = left[rows, 0], right[columns]
+    left, right = np.flatnonzero(on_left), np.flatnonzero(~on_left)
+    starts, ends = (np.searchsorted(tiles[right], tiles[left], side) for side in ("left", "right"))
+    a, b = np.repeat(left, ends - starts), right[ranges(starts, ends - starts)]
+    sizes_allow = similarity.reaches(np.minimum(sizes[a], sizes[b]), np.maximum(sizes[a], sizes[b]))
+    open_pairs = sizes_allow & (only_right[b] | (classes[a] < classes[b]))
+    a, b = a[open_pairs], b[open_pairs]
     # A pair is a candidate if it shares a band, and is decided under the hub of the first one.
     band = similarity.first_shared_band(signatures, a, b)
     here = (band >= 0) & (bands[a] >> band % _BAND_BITS & 1 == 1)
     a, b = similarity.survivors(signatures, a[here], b[here])
 
     involved = np.union1d(a, b)
-    partners = pa.LargeListArray.from_arrays(offsets_of(np.bincount(a, minlength=len(tile))[involved]), ids[b])
-    return tile["tile"].take(involved), ids[involved], classes[involved], partners
+    partners = pa.LargeListArray.from_arrays(offsets_of(np.bincount(a, minlength=len(seats))[involved]), ids[b])
+    return tiles[involved], ids[involved], classes[involved], partners
 
 
 def _confirm(similarity: Similarity, tile: pa.RecordBatch) -> Columns:

@@ -188,3 +188,14 @@ def test_the_words_of_a_shingle_are_compared_once_per_document_not_per_pair(monk
     tile = pa.record_batch({"doc_id": ids, "component": ids, "partners": partners, "text": texts})
     assert near_duplicates._confirm(Similarity(2), tile) == ([7], [39])
     assert len(compared) < 305 * len(texts)
+
+
+def test_tiles_that_are_pruned_together_keep_their_partners_apart():
+    signature = signatures([prose("same", 50)]).tobytes()
+    alike = {"n_shingles": 50, "only_right": False, "bands": -1, "signature": signature}
+    # Tile 3 has nobody on the right, tile 4 nobody on the left, and tile 9 has one document twice.
+    places = [(-5, 1, False), (-5, 0, True), (3, 2, True), (4, 3, False), (9, 4, True), (9, 5, False), (9, 5, False)]
+    rows = [{"tile": tile, "doc_id": own, "component": own, "on_left": left, **alike} for tile, own, left in places]
+    tiles, ids, _, partners = near_duplicates._prune(Similarity(), pa.RecordBatch.from_pylist(rows))
+    expected = [(-5, 1, []), (-5, 0, [1]), (9, 4, [5, 5]), (9, 5, []), (9, 5, [])]
+    assert list(zip(tiles.tolist(), ids.tolist(), partners.to_pylist())) == expected
