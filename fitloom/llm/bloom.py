near_duplicates: sift texts in small pieces

Symptom: The filter ahead of the joins made Python workers larger once ids were too many to broadcast.
Evidence: It got full-size batches of texts and copied all passing rows of a batch at once.
Fix: Rows are sifted 512 at a time, and the tile steps get small batches.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 558 -> 493 s, shuffle 0.43 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.84 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3634 -> 2476 s, shuffle 9.63 -> 6.97 GB, spill 3.73 -> 0.00 GB, read 19.54 -> 18.49 GB, longest task 51 -> 33 s, peak JVM execution memory of a task 772 -> 304 MB; with hot keys, at 0.6 GB of input CPU 1884 -> 898 s, shuffle 1.09 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.01 GB, longest task 98 -> 24 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -22,6 +22,8 @@ SIFT_BLOCKS, SIFT_KEYS = 1 << 22, 1 << 26
 _SIFT_KEYS_PER_BLOCK = 4
 _BLOCKS_PER_HASH = 4
 _BITS_PER_HASH = 6
+# The rows that pass are copied, so only so many are sifted at a time.
+_SIFT_ROWS = 512
 
 
 def bloom_filter(hashes: DataFrame, count: int, max_blocks: int) -> np.ndarray:
@@ -56,8 +58,8 @@ def sift(rows: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataF
     sent = rows.sparkSession.sparkContext.broadcast(bloom_filter(lookup.select(hashed.alias("hash")), count, size))
 
     def sifted(passing: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.drop_columns("_hash").filter(may_hold(sent.value, batch["_hash"].to_numpy()) == passing)
+        for part in (batch.slice(start, _SIFT_ROWS) for batch in batches for start in range(0, len(batch), _SIFT_ROWS)):
+            yield part.drop_columns("_hash").filter(may_hold(sent.value, part["_hash"].to_numpy()) == passing)
 
     marked = rows.withColumn("_hash", hashed)
     likely, others = (map_batches(marked, partial(sifted, passing), rows.schema) for passing in (True, False))

@@ -199,3 +199,11 @@ def test_tiles_that_are_pruned_together_keep_their_partners_apart():
     tiles, ids, _, partners = near_duplicates._prune(Similarity(), pa.RecordBatch.from_pylist(rows))
     expected = [(-5, 1, []), (-5, 0, [1]), (9, 4, [5, 5]), (9, 5, []), (9, 5, [])]
     assert list(zip(tiles.tolist(), ids.tolist(), partners.to_pylist())) == expected
+
+
+def test_sifting_copies_few_rows_at_a_time_and_loses_none(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(bloom, "map_batches", lambda rows, function, _: list(function(rows.toArrow().to_batches())))
+    likely, others = bloom.sift(spark.range(5000, numPartitions=1), spark.range(0, 5000, 2), "id")
+    passed, refused = ([key for part in parts for key in part["id"].to_pylist()] for parts in (likely, others))
+    assert sorted(passed + refused) == list(range(5000)) and all(key % 2 for key in refused)
+    assert len(refused) > 2400 and max(map(len, likely + others)) <= 512
